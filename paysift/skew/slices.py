@@ -1,0 +1,80 @@
+"""Ordered calculations over groups that are too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from paysift.sources.workspace import checkpoint
+
+Order = Sequence[Column | str]
+
+SLICE = "_slice"
+BEFORE_SLICE = "_before_slice"
+SLICE_TOTAL = "_slice_total"
+GROUP_TOTAL = "_group_total"
+
+
+class Slices:
+    """The rows of a bounded number of groups, cut in order into stored slices of about equal size.
+
+    Windows run inside the slices, and one row for each slice carries over what came before it. That table
+    is broadcast, since it has no more rows than there are groups and shuffle partitions together.
+    Without keys, the whole table is one group.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], order: Order):
+        self.keys = list(keys)
+        # Range bounds differ from one execution to the next. The checkpoint fixes them for every reader.
+        self.rows = checkpoint(table.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+        self._within = Window.partitionBy(*keys, SLICE).orderBy(*order)
+        self._across = Window.partitionBy(*keys).orderBy(SLICE)
+
+    def with_previous(self, column: str, name: str) -> DataFrame:
+        """Add the previous row's ``column``, which must be the first one of the order, ascending."""
+        ends = self._per_slice(F.max(column).alias("_end"))
+        rows = self._carry(ends.withColumn("_end", F.lag("_end").over(self._across)))
+        return rows.withColumn(name, F.coalesce(F.lag(column).over(self._within), "_end"))
+
+    def with_totals(self, weight: Column) -> DataFrame:
+        """Add the sums of ``weight`` over the row's slice, over the slices before it and over its group."""
+        totals = self._per_slice(F.sum(weight).alias(SLICE_TOTAL))
+        carried = {
+            BEFORE_SLICE: total_before(F.col(SLICE_TOTAL), self._across),
+            GROUP_TOTAL: F.sum(SLICE_TOTAL).over(Window.partitionBy(self.keys)),
+        }
+        return self._carry(totals.withColumns(carried))
+
+    def total_before(self, weight: Column) -> Column:
+        """The sum of ``weight`` over the group's earlier rows, for whole slices of ``with_totals``."""
+        return F.col(BEFORE_SLICE) + total_before(weight, self._within)
+
+    def total_after(self, weight: Column) -> Column:
+        """The sum of ``weight`` over the group's later rows, for any tail of ``with_totals``."""
+        rest_of_slice = F.sum(weight).over(Window.partitionBy(*self.keys, SLICE))
+        later_in_slice = rest_of_slice - total_before(weight, self._within) - weight
+        return F.col(GROUP_TOTAL) - F.col(BEFORE_SLICE) - F.col(SLICE_TOTAL) + later_in_slice
+
+    def _per_slice(self, aggregate: Column) -> DataFrame:
+        return self.rows.groupBy(*self.keys, SLICE).agg(aggregate)
+
+    def _carry(self, per_slice: DataFrame) -> DataFrame:
+        return attach_bounded(self.rows, per_slice, [*self.keys, SLICE])
+
+
+def total_before(weight: Column, ordered: WindowSpec) -> Column:
+    """The sum of ``weight`` over the earlier rows of an ordered window; 0 for the first."""
+    return F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - weight
+
+
+def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table of one row for each of a bounded number of keys. Null keys match each other."""
+    if not keys:
+        only_row = bounded.select(F.struct("*")).scalar()
+        return rows.withColumn("_only_row", only_row).select(*rows.columns, "_only_row.*")
+    aliases = {key: f"_matched_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    joined = rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), same_keys, "left")
+    return joined.drop(*aliases.values())
