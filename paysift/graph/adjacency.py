@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paysift.columns import COMPANY
 from paysift.graph.edges import NEIGHBOUR, neighbours
-from paysift.session import task_count
-from paysift.skew.joins import Salting
+from paysift.session import max_group_rows, task_count
+from paysift.skew.joins import Lookup, Salting
 
 
 class Adjacency:
@@ -17,10 +18,10 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame, edge_count: int):
-        arcs = neighbours(edges)
-        self._salting = Salting.of(arcs, [COMPANY])
-        partitions = task_count(edges.sparkSession, 2 * edge_count)
-        self._arcs = self._salting.spread(arcs).repartition(partitions, *self._salting.join_keys)
+        spark, arcs = edges.sparkSession, neighbours(edges)
+        may_have_hubs = edge_count > max_group_rows(spark)
+        [self._salting] = Salting.plan(arcs, [COMPANY]) if may_have_hubs else [Salting([COMPANY], ways=None)]
+        self._arcs = self._salting.spread(arcs).repartition(task_count(spark, 2 * edge_count), *self._salting.join_keys)
 
     def __enter__(self) -> Adjacency:
         self._arcs.persist()
@@ -29,7 +30,11 @@ class Adjacency:
     def __exit__(self, *error) -> None:
         self._arcs.unpersist()
 
-    def send(self, values: DataFrame) -> DataFrame:
+    def send(self, values: Lookup) -> DataFrame:
         """Copy each node's row of ``values`` to all its neighbours, who take its place in ``company_id``."""
-        delivered = self._salting.join(self._arcs, values.hint("shuffle_hash"), "inner")
+        if values.fits_broadcast:
+            # Matched at the far end of each edge, the rows arrive already partitioned by their receiver.
+            senders = F.broadcast(values.table.withColumnRenamed(COMPANY, NEIGHBOUR))
+            return self._arcs.select(COMPANY, NEIGHBOUR).join(senders, NEIGHBOUR).drop(NEIGHBOUR)
+        delivered = self._salting.join(self._arcs, values.table, "inner", strategy="shuffle_hash")
         return delivered.drop(COMPANY).withColumnRenamed(NEIGHBOUR, COMPANY)

@@ -7,79 +7,105 @@ Traag et al. (2011); unlike modularity, it finds the same rings however large th
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.columns import COMPANY
 from paysift.graph.edges import degrees, neighbours
 from paysift.graph.rings import with_standing
+from paysift.session import run_concurrently
 from paysift.skew.joins import Lookup, attach
 from paysift.sources.workspace import checkpoint
 
 CLUSTER = "cluster_id"
 
+# A cluster waits while its choice has a tie this many times closer, so rings close before they are bridged.
+_PATIENCE = 4
+
+
+@dataclass(frozen=True)
+class ClusterLimits:
+    """The most members that a cluster may have, and the share of possible edges that it must exceed."""
+
+    max_size: int = 50
+    min_density: float = 0.05
+
+    def allow(self, other_size: Column) -> Column:
+        """Whether a cluster of the row's ``size`` may merge with one that it shares ``weight`` edges with."""
+        size, weight = F.col("size"), F.col("weight")
+        return (size + other_size <= self.max_size) & (weight > self.min_density * size * other_size)
 
-def tight_clusters(edges: DataFrame, max_size: int = 50, min_density: float = 0.05) -> DataFrame:
+
+DEFAULT_LIMITS = ClusterLimits()
+
+
+def tight_clusters(edges: DataFrame, limits: ClusterLimits = DEFAULT_LIMITS) -> DataFrame:
     """Every node with its cluster, which is named after its smallest member, and that cluster's edges.
 
-    Each cluster is connected, has at most ``max_size`` members and is denser than ``min_density``, and no two
-    could still be merged. A node that fits nowhere, like one of a hub's many customers, stays on its own.
+    Each cluster is connected and within the limits, and no two could still be merged. A node that fits
+    nowhere, like one of a hub's many customers, stays on its own.
     """
     edges = checkpoint(edges)
-    # One row for each cluster. The lists of members are bounded by ``max_size``.
-    clusters = checkpoint(
-        degrees(edges).select(
-            F.col(COMPANY).alias("cluster"), F.array(COMPANY).alias("members"), F.col("degree").alias("volume")
-        )
-    )
+    # One row for each cluster, with its bounded list of members and the sum of their degrees.
+    singles = degrees(edges).select(COMPANY, F.array(COMPANY), "degree")
+    clusters = checkpoint(singles.toDF("cluster", "members", "volume"))
     links = neighbours(edges).toDF("cluster", "other").withColumn("weight", F.lit(1))
+    while True:
+        choices = Lookup.of(_choices(links, clusters, limits), "cluster")
+        if choices.size == 0:
+            return _members(clusters, links)
+        moves = Lookup.of(_moves(_requests(choices), limits), "cluster")
+        merged = {"clusters": _merged_clusters(clusters, moves), "links": _merged_links(links, moves)}
+        steps = {name: partial(checkpoint, table) for name, table in merged.items()}
+        clusters, links = run_concurrently(edges.sparkSession, steps).values()
 
-    def may_merge(other_size: Column) -> Column:
-        size = F.col("size")
-        return (size + other_size <= max_size) & (F.col("weight") > min_density * size * other_size)
-
-    while (moves := Lookup.of(_moves(links, clusters, may_merge, max_size), "cluster")).size:
-        clusters = checkpoint(_merged_clusters(clusters, moves))
-        links = checkpoint(_merged_links(links, moves))
-    return _members(clusters, links)
 
-
-def suspicious_clusters(edges: DataFrame, companies: DataFrame, **limits) -> DataFrame:
+def suspicious_clusters(edges: DataFrame, companies: DataFrame, limits: ClusterLimits = DEFAULT_LIMITS) -> DataFrame:
     """``tight_clusters`` with each member's standing and the cluster's flagged and unregistered members."""
     cluster = Window.partitionBy(CLUSTER)
     counts = {
         "flagged_members": F.sum("is_flagged").over(cluster),
         "unregistered_members": F.sum(1 - F.col("is_registered")).over(cluster),
     }
-    return with_standing(tight_clusters(edges, **limits), companies).withColumns(counts)
+    return with_standing(tight_clusters(edges, limits), companies).withColumns(counts)
 
 
-def _moves(links: DataFrame, clusters: DataFrame, may_merge, max_size: int) -> DataFrame:
-    """The clusters that join an ``other`` in this step. No cluster both moves and is joined."""
+def _choices(links: DataFrame, clusters: DataFrame, limits: ClusterLimits) -> DataFrame:
+    """The ``other`` cluster that each would best join: the one it shares most edges with for their degrees."""
     own = Lookup.of(clusters.select("cluster", F.size("members").alias("size"), "volume"), "cluster")
     others = own.renamed({"cluster": "other", "size": "other_size", "volume": "other_volume"})
-    ends = [F.least("cluster", "other"), F.greatest("cluster", "other")]
-    # Both ends of a link see the same distance, so choices form trees with one mutual choice at the top.
-    distance = F.struct(F.col("volume") * 1.0 * F.col("other_volume") / F.col("weight"), F.xxhash64(*ends), *ends)
-    choice = F.struct(distance.alias("distance"), "volume", "cluster", "other", "size", "other_size", "weight")
-    choices = checkpoint(
-        attach(links, own, others)
-        .where(may_merge(F.col("other_size")))
-        .groupBy("cluster")
-        .agg(F.min(choice).alias("choice"))
-        .groupBy("choice.distance")
-        .agg(F.min("choice").alias("choice"))
-        .select("choice.*")
+    # Both ends of a link see the same distance, so the only cycles of choices are mutual ones.
+    ends = "least(cluster, other), greatest(cluster, other)"
+    distance = f"struct(double(volume) * other_volume / weight AS looseness, xxhash64({ends}), {ends})"
+    choice = F.expr(f"min(struct({distance} AS distance, other, size, other_size, weight)) AS choice")
+    allowed = attach(links, own, others).where(limits.allow(F.col("other_size")))
+    return allowed.groupBy("cluster", "volume").agg(choice).select("cluster", "volume", "choice.*")
+
+
+def _requests(choices: Lookup) -> DataFrame:
+    """The choices that are due. They form trees, since of two mutual ones only the lesser cluster's is kept."""
+    answer = choices.table.selectExpr("cluster AS other", "volume AS other_volume", "distance AS other_distance")
+    return (
+        attach(choices.table, Lookup(answer, ("other",), choices.size))
+        .where(f"distance.looseness <= {_PATIENCE} * other_distance.looseness")
+        .where("distance != other_distance OR volume < other_volume OR (volume = other_volume AND cluster < other)")
     )
-    chosen = choices.select(F.col("other").alias("cluster")).distinct()
+
+
+def _moves(requests: DataFrame, limits: ClusterLimits) -> DataFrame:
+    """The requests that are granted: of clusters that nobody joins, closest first, while the limits allow."""
+    joined = requests.select(F.col("other").alias("cluster")).distinct()
     queue = Window.partitionBy("other").orderBy("distance")
     size_on_arrival = F.col("other_size") + F.sum("size").over(queue) - F.col("size")
     return (
-        choices.join(chosen, "cluster", "left_anti")
+        requests.join(joined, "cluster", "left_anti")
         # No more could fit, and Spark applies this limit before the shuffle. The rest choose again next time.
         .withColumn("place", F.row_number().over(queue))
-        .where(F.col("place") < max_size)
-        .withColumn("fits", may_merge(size_on_arrival))
+        .where(F.col("place") < limits.max_size)
+        .withColumn("fits", limits.allow(size_on_arrival))
         .where("fits")
         .select("cluster", F.col("other").alias("moved_to"))
     )

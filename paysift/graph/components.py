@@ -4,23 +4,19 @@ Every node has a home block, given by its hash, and links to a smaller node of i
 block joins up all the links that it knows of and points them further down, so a chain is done in about the
 logarithm of its length. A pass is one shuffle and no join.
 
-Nodes point at the smallest node of their own block, and only that one points outside. No node therefore draws
-more than a link or two from each block, even as the root of a component with most of the graph in it. The
-idea is that of Park et al., "Partition Aware Connected Component Computation in Distributed Systems" (2016).
+Nodes point at the smallest node of their own block, and only that one points outside. So no node draws more
+than a link or two from each block, even as the root of a component with most of the graph in it. The idea is
+that of Park et al., "Partition Aware Connected Component Computation in Distributed Systems" (2016).
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paysift.columns import COMPANY
+from paysift.graph.in_task import relink_block
 from paysift.sources.workspace import checkpoint_measuring
 
 COMPONENT = "component_id"
@@ -29,73 +25,32 @@ COMPONENT = "component_id"
 _LINKS = "node string, target string, root string, is_adopted boolean, is_new boolean"
 _PASSES_PER_CHECKPOINT = 3
 
-# The task function travels with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def connected_components(edges: DataFrame, blocks: int) -> DataFrame:
     """Each node with the smallest id of its component. A task holds about one of ``blocks`` equal shares."""
 
-    def home(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), blocks)
+    def block_of(*columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), blocks).cast("int")
+
+    schema = StructType.fromDDL(_LINKS)
+    homes = {end: block_of(end) for end in ("node", "target")}
+    at_home = [(home == F.col("block")).alias(f"{end}_at_home") for end, home in homes.items()]
 
-    def relink(links: DataFrame, destinations: Column) -> DataFrame:
-        routed = links.select("node", "target", "is_adopted", F.explode(destinations).alias("block"))
-        block = F.col("block")
-        marked = routed.withColumns(
-            {"node_at_home": home("node") == block, "target_at_home": home("target") == block}
-        )
-        placed = marked.withColumn("block", block.cast("int")).repartitionById(blocks, "block")
-        return placed.groupBy("block").applyInArrow(_relink_block, _LINKS)
+    def relink(links: DataFrame, block: Column) -> DataFrame:
+        routed = links.select("node", "target", "is_adopted", block).select("*", *at_home)
+        return routed.repartitionById(blocks, "block").groupBy("block").applyInArrow(relink_block, schema)
 
     # The edges start out in arbitrary blocks, which shares those of a hub among all of them.
-    proposals = edges.select(F.col("dst").alias("node"), F.col("src").alias("target"), F.lit(False).alias("is_adopted"))
-    links = relink(proposals, F.array(F.pmod(F.xxhash64("node", "target"), blocks)))
+    proposals = edges.select("dst", "src", F.lit(False)).toDF("node", "target", "is_adopted")
+    links = relink(proposals, block_of("node", "target").alias("block"))
 
     # A parent has to know its children in other blocks, to pass a smaller root on to them.
-    tells_parent = F.col("is_adopted") & (home("node") != home("target"))
-    destinations = F.when(tells_parent, F.array(home("node"), home("target"))).otherwise(F.array(home("node")))
+    tells_parent = F.col("is_adopted") & (homes["node"] != homes["target"])
+    destinations = F.when(tells_parent, F.array(*homes.values())).otherwise(F.array(homes["node"]))
+    each_destination = F.explode(destinations).alias("block")
     while True:
         for _ in range(_PASSES_PER_CHECKPOINT):
-            links = relink(links, destinations)
+            links = relink(links, each_destination)
         links, measured = checkpoint_measuring(links, new_links=F.count_if("is_new"))
         if measured["new_links"] == 0:
-            return links.select(F.col("node").alias(COMPANY), F.col("root").alias(COMPONENT))
-
-
-def _relink_block(links: pa.Table) -> pa.Table:
-    """One parent for each node at home in this block, and a proposal for each other node that can do better."""
-    ends = pa.chunked_array(links["node"].chunks + links["target"].chunks)
-    ids = pc.unique(ends).sort()
-    node, target = pc.index_in(ends, ids).to_numpy().reshape(2, -1)
-    itself = np.arange(len(ids))
-    root = _smallest_connected(len(ids), node, target)
-
-    at_home = np.zeros(len(ids), dtype=bool)
-    at_home[node] = links["node_at_home"].to_numpy()
-    at_home[target] = links["target_at_home"].to_numpy()
-    smallest_at_home = np.full(len(ids), len(ids))
-    np.minimum.at(smallest_at_home, root[at_home], itself[at_home])
-    leader = smallest_at_home[root]
-    parent = np.where(at_home & (leader != itself), leader, root)
-
-    adopted = links["is_adopted"].to_numpy()
-    old_parent = itself.copy()
-    old_parent[node[adopted]] = target[adopted]
-    is_new = parent != old_parent
-    relinked = pa.table(
-        {"node": ids, "target": ids.take(parent), "root": ids.take(root), "is_adopted": at_home, "is_new": is_new}
-    )
-    return relinked.filter(at_home | is_new)
-
-
-def _smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` numbered nodes, the smallest one that the links connect it to."""
-    root = np.arange(count)
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, further := root[root]):
-            root = further
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
-    return root
+            return links.select("node", "root").toDF(COMPANY, COMPONENT)

@@ -1,42 +1,83 @@
-"""How many trading steps separate each account from the nearest of a set of accounts."""
+"""How many trading steps separate each account from the nearest of a set of accounts.
 
-from __future__ import annotations
+The search is breadth-first from all sources at once and has no depth limit. A few levels cover the core of a
+trade network. What is left then are thin chains, where a level for each step would be mostly waiting. They no
+longer touch each other, so each small one is finished inside a task and only large ones are searched on.
+"""
 
-from itertools import count
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.columns import COMPANY
 from paysift.graph.adjacency import Adjacency
+from paysift.graph.components import COMPONENT
 from paysift.graph.edges import neighbours
+from paysift.graph.in_task import breadth_first
+from paysift.graph.network import Network
 from paysift.operators.frames import union_all
 from paysift.operators.parties import flagged_companies
-from paysift.sources.workspace import checkpoint, checkpoint_measuring
+from paysift.session import max_group_rows
+from paysift.skew.joins import Lookup, attach, size_in_bytes
+from paysift.sources.workspace import checkpoint, checkpoint_counting, checkpoint_measuring
+
+NEAREST = "nearest_id"
+
+_LEVELS_BEFORE_SPLITTING = 10
+
+
+def distance_to_flagged(edges: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every node's distance to the nearest fraud-flagged or blacklisted company."""
+    return distances_from(edges, flagged_companies(companies)).withColumnRenamed(NEAREST, "nearest_flagged_id")
 
 
-def distances_from(edges: DataFrame, sources: DataFrame, nearest: str = "nearest_id") -> DataFrame:
+def distances_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Every node with its fewest ``hops`` to a source and the smallest source at that distance.
 
-    Both are null for a node that no source can reach. The search is breadth-first from all sources at once
-    and has no depth limit.
+    ``sources`` lists each ``company_id`` once. Both results are null for a node that no source can reach.
     """
-    edges, measured = checkpoint_measuring(edges, edges=F.count("*"))
-    starts = sources.select(COMPANY, F.lit(0).alias("hops"), F.col(COMPANY).alias(nearest))
-    nodes = checkpoint(neighbours(edges).select(COMPANY).distinct().join(starts, COMPANY, "left"))
-    with Adjacency(edges, measured["edges"]) as adjacency:
-        for hops in count(1):
-            frontier = nodes.where(F.col("hops") == hops - 1).select(COMPANY, F.col(nearest).alias("offer"))
-            known, offer = F.min(nearest), F.min("offer")
-            advanced = union_all([nodes, adjacency.send(frontier)]).groupBy(COMPANY).agg(
-                F.coalesce(F.min("hops"), F.when(offer.isNotNull(), hops)).alias("hops"),
-                F.coalesce(known, offer).alias(nearest),
-            )
-            nodes, progress = checkpoint_measuring(advanced, reached=F.count_if(F.col("hops") == hops))
-            if progress["reached"] == 0:
-                return nodes
+    edges, edge_count = checkpoint_counting(edges)
+    starts = sources.select(COMPANY, F.lit(0).alias("hops"), F.col(COMPANY).alias(NEAREST))
+    nodes = neighbours(edges).select(COMPANY).distinct().join(starts, COMPANY, "left")
+    nodes, frontier = _with_frontier(nodes, 0)
+    hops, remote = 0, []
+    while frontier.size and edge_count:
+        with Adjacency(edges, edge_count) as adjacency:
+            last_level = hops + _LEVELS_BEFORE_SPLITTING
+            while frontier.size and hops < last_level:
+                hops += 1
+                offers = adjacency.send(frontier).withColumn("hops", F.lit(hops))
+                nodes, frontier = _with_frontier(_accepting(nodes, offers), hops)
+        if frontier.size:
+            found, large_remainders = _search_small_remainders(edges, nodes, hops)
+            remote.append(found)
+            edges, edge_count = checkpoint_counting(large_remainders)
+    return _accepting(nodes, union_all(remote)) if remote else nodes
 
 
-def distance_to_flagged(edges: DataFrame, companies: DataFrame) -> DataFrame:
-    """Every node's distance to the nearest fraud-flagged or blacklisted company."""
-    return distances_from(edges, flagged_companies(companies), "nearest_flagged_id")
+def _with_frontier(nodes: DataFrame, hops: int) -> tuple[DataFrame, Lookup]:
+    """The stored nodes, and those of them at distance ``hops``."""
+    is_frontier = F.col("hops") == hops
+    stored, measured = checkpoint_measuring(nodes, size=size_in_bytes(nodes, where=is_frontier))
+    return stored, Lookup(stored.where(is_frontier).drop("hops"), (COMPANY,), measured["size"])
+
+
+def _accepting(nodes: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each node with the best of what it has and what it is offered: fewest hops, then smallest source."""
+    best = F.min(F.when(F.col("hops").isNotNull(), F.struct("hops", NEAREST)))
+    return nodes.unionByName(offers).groupBy(COMPANY).agg(best.alias("best")).select(COMPANY, "best.*")
+
+
+def _search_small_remainders(edges: DataFrame, nodes: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
+    """Split the graph beyond level ``hops``. Returns the distances in its small parts and the other edges."""
+    is_open = F.col("hops").isNull() | (F.col("hops") == hops)
+    labels = Lookup.of(nodes.where(is_open).drop("hops"), COMPANY)
+    ends = (labels.renamed({COMPANY: end, NEAREST: f"{end}_label"}) for end in ("src", "dst"))
+    remainder = checkpoint(Network(attach(edges, *ends, how="inner")).edges_with_component())
+
+    is_small = F.col("edge_count") <= max_group_rows(edges.sparkSession)
+    small_parts = remainder.where(is_small).groupBy(COMPONENT)
+    reached = small_parts.applyInArrow(breadth_first, "node string, steps int, label string")
+    offers = reached.select("node", F.col("steps") + hops, "label").toDF(COMPANY, "hops", NEAREST)
+    return offers, remainder.where(~is_small).select("src", "dst")

@@ -1,12 +1,13 @@
 """Eigenvector centrality: an account matters as much as the accounts it trades with.
 
-The scores are the positive principal eigenvector of a connected graph's adjacency matrix, at unit length. They
-are found by Lanczos iteration. Like plain power iteration it passes the scores along the edges once in each
-step, but it needs only about the square root as many steps and does not oscillate on stars and chains.
+The scores are the positive principal eigenvector of a connected graph's adjacency matrix, at unit length.
+They are found by Lanczos iteration. Like plain power iteration it passes the scores along the edges once in
+each step, but it needs only about the square root as many steps and does not oscillate on stars and chains.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -15,51 +16,72 @@ from pyspark.sql import functions as F
 
 from paysift.columns import COMPANY
 from paysift.graph.adjacency import Adjacency
+from paysift.graph.components import COMPONENT
 from paysift.graph.edges import degrees
+from paysift.graph.in_task import principal_eigenvector
+from paysift.skew.joins import Lookup, size_in_bytes
 from paysift.sources.workspace import checkpoint_measuring
 
 SCORE = "eigenvector_centrality"
 
+# A ring of up to this many members is solved directly, inside one task.
+SMALL_RING = 256
+
 # Each node keeps one number for every step. After this many the search starts again from its best estimate.
 _RESTART_STEPS = 100
+# Sums of squares cannot tell a residual below this share of the eigenvalue from rounding noise.
+_NOISE = 1e-7
 
 
 class NotConverged(RuntimeError):
     """The scores had not settled when the allowed steps ran out."""
 
 
+def small_ring_centrality(edges: DataFrame) -> DataFrame:
+    """The scores within each ``component_id`` of ``edges``, none of which may exceed ``SMALL_RING`` members."""
+    scores = edges.groupBy(COMPONENT).applyInArrow(principal_eigenvector, "node string, score double")
+    return scores.toDF(COMPANY, SCORE)
+
+
 def eigenvector_centrality(edges: DataFrame, tolerance: float = 1e-4, max_steps: int = 1000) -> DataFrame:
-    """The score of every node of a connected graph.
+    """The score of every node of a connected graph of any size.
 
     Args:
         edges: The graph. It is read more than once, so it should be stored.
         tolerance: Stop when the estimated Euclidean distance to the true scores is below this.
         max_steps: Raise ``NotConverged`` after this many passes along the edges.
     """
-    nodes, measured = checkpoint_measuring(degrees(edges), arcs=F.zeroifnull(F.sum("degree")))
+    nodes = degrees(edges)
+    nodes, measured = checkpoint_measuring(nodes, arcs=F.zeroifnull(F.sum("degree")), size=size_in_bytes(nodes))
     # The root of the degree is the exact answer for stars and cycles, and a good guess around hubs.
     scores = nodes.select(COMPANY, F.sqrt(F.try_divide("degree", F.lit(measured["arcs"]))).alias(SCORE))
     if measured["arcs"] == 0:
         return scores
     with Adjacency(edges, measured["arcs"] // 2) as adjacency:
         for done in range(0, max_steps, _RESTART_STEPS):
-            scores, settled = _lanczos(adjacency, scores, tolerance, min(_RESTART_STEPS, max_steps - done))
+            start = Lookup(scores, (COMPANY,), measured["size"])
+            scores, settled = _lanczos(adjacency, start, tolerance, min(_RESTART_STEPS, max_steps - done))
             if settled:
                 return scores
     raise NotConverged(f"Eigenvector centrality did not settle within {max_steps} steps.")
 
 
-def _lanczos(adjacency: Adjacency, start: DataFrame, tolerance: float, steps: int) -> tuple[DataFrame, bool]:
+def _lanczos(adjacency: Adjacency, start: Lookup, tolerance: float, steps: int) -> tuple[DataFrame, bool]:
     """Improve the unit vector ``start``, and tell whether it has settled.
 
     The ``basis`` column grows by one orthonormal vector in each step, newest first. In that basis the
     adjacency matrix is tridiagonal and at most ``steps`` wide, and only that small matrix leaves the cluster.
     """
-    vectors = start.select(COMPANY, F.array(SCORE).alias("basis"))
-    tridiagonal = np.zeros((steps + 1, steps + 1))
     recent = [F.zeroifnull(F.get("basis", 1)), F.col("basis")[0], F.col("product")]
+    cells = {f"dot_{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(len(recent)), 2)}
+    measures = {name: F.sum(recent[i] * recent[j]) for name, (i, j) in cells.items()} | {"nodes": F.count("*")}
+
+    vectors, size = start.table.select(COMPANY, F.array(SCORE).alias("basis")), start.size
+    tridiagonal, dots = np.zeros((steps + 1, steps + 1)), np.zeros((len(recent), len(recent)))
     for step in range(steps):
-        state, dots = _checkpoint_with_dot_products(_multiplied(adjacency, vectors), recent)
+        state, sums = checkpoint_measuring(_multiplied(adjacency, Lookup(vectors, start.keys, size)), **measures)
+        for name, (i, j) in cells.items():
+            dots[i, j] = dots[j, i] = sums[name]
         # What the product has beyond the last two vectors is the next one.
         remainder = np.array([-dots[0, 2], -dots[1, 2], 1.0])
         length = np.sqrt(max(remainder @ dots @ remainder, 0.0))
@@ -67,29 +89,29 @@ def _lanczos(adjacency: Adjacency, start: DataFrame, tolerance: float, steps: in
 
         values, directions = np.linalg.eigh(tridiagonal[: step + 1, : step + 1])
         weights = directions[::-1, -1]
-        gap = values[-1] - values[-2] if step else tolerance * values[-1]
-        settled = length * abs(weights[0]) <= max(tolerance * gap, 1e-7 * values[-1])
+        gap = values[-1] - values[-2] if step else 0.0
+        settled = bool(length * abs(weights[0]) <= max(tolerance * gap, _NOISE * values[-1]))
         if settled:
             break
-        newest = sum(float(factor) * vector for factor, vector in zip(remainder / length, recent, strict=True))
+        newest = _weighted_sum(recent, remainder / length)
         vectors = state.select(COMPANY, F.concat(F.array(newest), "basis").alias("basis"))
+        size += 8 * sums["nodes"]
 
     terms = F.zip_with("basis", F.lit(weights.tolist()), lambda entry, weight: entry * weight)
     estimate = F.abs(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
-    return state.select(COMPANY, estimate.alias(SCORE)), bool(settled)
+    return state.select(COMPANY, estimate.alias(SCORE)), settled
 
 
-def _multiplied(adjacency: Adjacency, vectors: DataFrame) -> DataFrame:
+def _multiplied(adjacency: Adjacency, vectors: Lookup) -> DataFrame:
     """Add the ``product`` of the adjacency matrix and the newest basis vector."""
-    received = adjacency.send(vectors.select(COMPANY, F.col("basis")[0].alias("entry")))
-    product = received.groupBy(COMPANY).agg(F.sum("entry").alias("product"))
-    return vectors.join(product.hint("shuffle_hash"), COMPANY)
-
-
-def _checkpoint_with_dot_products(state: DataFrame, vectors: list[Column]) -> tuple[DataFrame, np.ndarray]:
-    cells = list(combinations_with_replacement(range(len(vectors)), 2))
-    stored, sums = checkpoint_measuring(state, **{f"dot_{i}_{j}": F.sum(vectors[i] * vectors[j]) for i, j in cells})
-    dots = np.zeros((len(vectors), len(vectors)))
-    for i, j in cells:
-        dots[i, j] = dots[j, i] = sums[f"dot_{i}_{j}"]
-    return stored, dots
+    if vectors.fits_broadcast:
+        # Both joins read the same columns, so they share one broadcast and the step needs no shuffle.
+        product = adjacency.send(vectors).groupBy(COMPANY).agg(F.expr("sum(basis[0]) AS product"))
+        return product.join(F.broadcast(vectors.table), COMPANY)
+    newest = replace(vectors, table=vectors.table.selectExpr(COMPANY, "basis[0] AS entry"))
+    product = adjacency.send(newest).groupBy(COMPANY).agg(F.sum("entry").alias("product"))
+    return vectors.table.join(product.hint("shuffle_hash"), COMPANY)
+
+
+def _weighted_sum(vectors: list[Column], weights: np.ndarray) -> Column:
+    return sum(vector * weight for vector, weight in zip(vectors, weights.tolist(), strict=True))

@@ -9,11 +9,11 @@ from paysift.columns import COMPANY
 from paysift.functions.numeric import as_flag
 from paysift.graph.components import COMPONENT, connected_components
 from paysift.graph.edges import degrees
-from paysift.graph.eigenvector import eigenvector_centrality
+from paysift.graph.eigenvector import SMALL_RING, eigenvector_centrality, small_ring_centrality
 from paysift.session import task_count
-from paysift.skew.groups import SlicedGroups
+from paysift.skew.groups import Groups, per_group
 from paysift.skew.joins import Lookup, attach
-from paysift.sources.workspace import checkpoint, checkpoint_measuring
+from paysift.sources.workspace import checkpoint, checkpoint_counting
 
 
 class Network:
@@ -23,13 +23,22 @@ class Network:
     """
 
     def __init__(self, edges: DataFrame):
-        self.edges, measured = checkpoint_measuring(edges, edges=F.count("*"))
-        components = connected_components(self.edges, task_count(edges.sparkSession, measured["edges"]))
+        self.edges, edge_count = checkpoint_counting(edges)
+        components = connected_components(self.edges, task_count(edges.sparkSession, edge_count))
         self.nodes = checkpoint(degrees(self.edges).join(components, COMPANY))
 
     def component_sizes(self) -> DataFrame:
         """The ``node_count``, ``edge_count`` and ``size_rank`` of every component."""
-        return SlicedGroups([]).with_position(self._sizes(), _largest_first(), "size_rank")
+
+        def rank(sizes: DataFrame, all_components: Groups) -> DataFrame:
+            return all_components.with_position(sizes, _largest_first(), "size_rank")
+
+        return per_group(self._sizes(), [], rank)
+
+    def edges_with_component(self) -> DataFrame:
+        """The edges with the ``component_id``, ``node_count`` and ``edge_count`` of their component."""
+        nodes = attach(self.nodes.drop("degree"), Lookup.of(self._sizes(), COMPONENT))
+        return attach(self.edges, Lookup.of(nodes.withColumnRenamed(COMPANY, "src"), "src"))
 
     def component(self, rank: int) -> Component:
         """The component of a size rank. It is empty if the graph has fewer."""
@@ -75,8 +84,8 @@ class Component:
         return attach(table, members, how="left_semi").select(name, "*")
 
     def edges(self) -> DataFrame:
-        """The component as a graph of its own."""
-        return self.rows_of_members(self._network.edges, "src").drop(COMPONENT)
+        """The component as a graph of its own, with the ``component_id`` in front."""
+        return self.rows_of_members(self._network.edges, "src")
 
     def degree_centrality(self) -> DataFrame:
         """Each member's degree, and the share of the other members that it trades with."""
@@ -85,6 +94,8 @@ class Component:
 
     def eigenvector_centrality(self, **options) -> DataFrame:
         """Each member's score; see ``paysift.graph.eigenvector``."""
+        if self.node_count <= SMALL_RING:
+            return small_ring_centrality(self.edges())
         return eigenvector_centrality(checkpoint(self.edges()), **options)
 
 

@@ -7,99 +7,95 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.columns import AMOUNT, CREATED, DATE, PAYMENT_DETAILS, UPDATED
 from paysift.functions.clock import day_of, falls_on
 from paysift.functions.numeric import FENCE_WIDTH, fences
-from paysift.operators.frames import literal_rows, union_all
-from paysift.skew.distribution import Distribution
-from paysift.skew.joins import Lookup, attach
+from paysift.operators.frames import literal_rows, overall
+from paysift.skew.distribution import Aggregates, Distribution
+from paysift.skew.groups import Groups, per_group
+from paysift.skew.joins import attach_bounded
 
 TOP_QUANTILE = 0.99
 
+AMOUNT_QUARTILES = f"{AMOUNT}_quartiles"
 _QUARTILE_NAMES = ("q1_amount", "median_amount", "q3_amount")
 
 
-def amount_summary(payments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample deviation, quartiles and extremes of the amounts, and how often the extremes occur.
-
-    With ``keys``, which must have few values, there is a row for each group that has an amount.
-    """
-    amount, count = F.col(AMOUNT), F.col("count")
-    # The median lies within one deviation of the mean, so squares taken around it do not cancel.
-    offset = amount - F.col("quartiles")[1]
-    n = F.sum(count)
-    squares = F.sum(count * offset * offset) - F.pow(F.sum(count * offset), 2) / n
-    return (
-        Distribution(payments, AMOUNT, keys)
-        .counts_with_quartiles()
-        .groupBy(*keys)
-        .agg(
-            F.zeroifnull(n).alias("amount_count"),
-            (F.sum(count * amount) / n).alias("mean_amount"),
-            F.sqrt(F.try_divide(squares, n - 1)).alias("stddev_amount"),
-            F.min(amount).alias("min_amount"),
-            *_quartile_columns(),
-            F.max(amount).alias("max_amount"),
-            F.zeroifnull(F.min_by(count, amount)).alias("min_count"),
-            F.zeroifnull(F.max_by(count, amount)).alias("max_count"),
-        )
-    )
+def amount_summary(payments: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, quartiles and extremes of the amounts, and how often the extremes occur."""
+    amounts = Distribution(payments.select(AMOUNT))
+    extremes = overall(amounts.rows, F.array(F.min(AMOUNT), F.max(AMOUNT)))
+    counts = {
+        "min_count": F.count_if(F.col(AMOUNT) == extremes[0]),
+        "max_count": F.count_if(F.col(AMOUNT) == extremes[1]),
+    }
+    return _describe(amounts, counts)
 
 
 def amount_box_stats(payments: DataFrame, width: float = FENCE_WIDTH) -> DataFrame:
     """The numbers behind a box plot: quartiles, the furthest amounts within the fences, and outliers."""
-    amount = F.col(AMOUNT)
-    is_inside = amount.between(*fences(F.col("quartiles"), width))
-    counts = Distribution(payments, AMOUNT).counts_with_quartiles()
-    return counts.agg(
-        *_quartile_columns(),
+    amount, quartiles = F.col(AMOUNT), F.col(AMOUNT_QUARTILES)
+    is_inside = amount.between(*fences(quartiles, width))
+    amounts = Distribution(payments.select(AMOUNT)).with_summary({}, quartiles=[AMOUNT])
+    return amounts.agg(
+        *(F.max(quartiles[index]).alias(name) for index, name in enumerate(_QUARTILE_NAMES)),
         F.min(F.when(is_inside, amount)).alias("lower_whisker"),
         F.max(F.when(is_inside, amount)).alias("upper_whisker"),
-        F.zeroifnull(F.sum(F.when(~is_inside, F.col("count")))).alias("outlier_count"),
+        F.count_if(~is_inside).alias("outlier_count"),
     )
 
 
 def above_quantile(payments: DataFrame, quantile: float = TOP_QUANTILE) -> DataFrame:
-    """The payments whose amount is strictly above a quantile of all amounts."""
-    return payments.where(F.col(AMOUNT) > Distribution(payments, AMOUNT).quantile(quantile))
+    """The payments strictly above a quantile of all amounts, which is added as ``threshold_amount``.
+
+    The threshold enters the plan as a constant, so the filter reaches the files.
+    """
+    threshold = F.lit(Distribution(payments.select(AMOUNT)).quantile(AMOUNT, quantile)).cast("double")
+    return payments.where(F.col(AMOUNT) > threshold).withColumn("threshold_amount", threshold)
 
 
 def largest_transactions(payments: DataFrame, quantile: float = TOP_QUANTILE) -> DataFrame:
     """The payments strictly above a quantile of all amounts, with that threshold and their rank."""
-    distribution = Distribution(payments, AMOUNT)
-    threshold = distribution.quantile(quantile)
-    largest = payments.where(F.col(AMOUNT) > threshold).select(
-        *PAYMENT_DETAILS, F.lit(threshold).cast("double").alias("threshold_amount")
-    )
-    return attach(largest, Lookup.of(distribution.ranks("amount_rank", above=threshold), AMOUNT))
+    largest = above_quantile(payments, quantile).select(*PAYMENT_DETAILS, "threshold_amount")
+    return per_group(largest, [], _with_amount_rank)
 
 
 def day_transactions(payments: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     """The payments of the given days, ranked by amount within their day. A missing amount has no rank."""
-    chosen = _on_days(payments, days)
-    ranks = Distribution(chosen, AMOUNT, [DATE]).ranks("amount_rank")
-    return attach(chosen, Lookup.of(ranks, DATE, AMOUNT))
+    return per_group(_on_days(payments, days), [DATE], _with_amount_rank)
 
 
 def day_summary(payments: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     """Amounts and time range of each given day, to tell one huge payment from a general surge."""
-    chosen = _on_days(payments, days)
-    every_day = literal_rows(payments.sparkSession, zip(days), f"{DATE} date")
-    times = (
-        union_all([chosen, every_day])
-        .groupBy(DATE)
-        .agg(
-            F.min(CREATED).alias("first_created"),
-            F.max(CREATED).alias("last_created"),
-            F.min(UPDATED).alias("first_updated"),
-            F.max(UPDATED).alias("last_updated"),
-        )
-    )
-    amounts = amount_summary(chosen, [DATE]).drop("min_count", "max_count")
-    return amounts.join(times, DATE, "right").fillna({"amount_count": 0})
+    chosen = Distribution(_on_days(payments, days).select(DATE, AMOUNT, CREATED, UPDATED), [DATE])
+    times = {
+        "first_created": F.min(CREATED),
+        "last_created": F.max(CREATED),
+        "first_updated": F.min(UPDATED),
+        "last_updated": F.max(UPDATED),
+    }
+    every_day = literal_rows(payments.sparkSession, zip(sorted(set(days))), f"{DATE} date")
+    return attach_bounded(every_day, _describe(chosen, times), [DATE]).fillna({"amount_count": 0})
+
+
+def _describe(amounts: Distribution, more: Aggregates) -> DataFrame:
+    leading = {
+        "amount_count": F.count(AMOUNT),
+        "mean_amount": F.avg(AMOUNT),
+        "stddev_amount": F.stddev_samp(AMOUNT),
+        "min_amount": F.min(AMOUNT),
+    }
+    trailing = {"max_amount": F.max(AMOUNT), **more}
+    quartiles = (F.col(AMOUNT_QUARTILES)[index].alias(name) for index, name in enumerate(_QUARTILE_NAMES))
+    summary = amounts.summary(leading | trailing, quartiles=[AMOUNT])
+    return summary.select(*amounts.keys, *leading, *quartiles, *trailing)
+
+
+def _with_amount_rank(payments: DataFrame, groups: Groups) -> DataFrame:
+    return groups.with_rank(payments, AMOUNT, "amount_rank")
 
 
 def _on_days(payments: DataFrame, days: Sequence[dt.date]) -> DataFrame:
@@ -108,7 +104,3 @@ def _on_days(payments: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     created = F.col(CREATED)
     chosen = payments.where(reduce(or_, (falls_on(created, day) for day in days)))
     return chosen.select(day_of(created).alias(DATE), "*")
-
-
-def _quartile_columns() -> list[Column]:
-    return [F.max(F.col("quartiles")[index]).alias(name) for index, name in enumerate(_QUARTILE_NAMES)]

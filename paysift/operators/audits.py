@@ -12,7 +12,7 @@ from paysift.operators.amounts import above_quantile
 from paysift.operators.exploration import FREQUENT_ABOVE, pair_frequency
 from paysift.operators.frames import overall, top, union_all
 from paysift.operators.parties import by_party
-from paysift.skew.slices import attach_bounded
+from paysift.skew.joins import attach_bounded
 
 
 def frequent_buyers(payments: DataFrame, above: int = FREQUENT_ABOVE) -> DataFrame:
@@ -32,7 +32,9 @@ def unregistered_parties(payments: DataFrame, companies: DataFrame) -> DataFrame
     party = F.col("party_id")
     counts = by_party(payments).groupBy("party_role", "party_id").agg(F.count("*").alias("transaction_count"))
     registered = companies.select(c.COMPANY).distinct()
-    return counts.where(party.isNotNull()).join(registered, party == F.col(c.COMPANY), "left_anti")
+    # Spark would move an anti join below the count, where a busy seller is one partition instead of one row.
+    matched = counts.where(party.isNotNull()).join(registered, party == F.col(c.COMPANY), "left")
+    return matched.where(F.col(c.COMPANY).isNull()).drop(c.COMPANY)
 
 
 def fraud_flag_inconsistencies(companies: DataFrame) -> DataFrame:

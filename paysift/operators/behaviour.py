@@ -89,11 +89,20 @@ def is_suspicious() -> Column:
     return (F.col("burst_amount") == 1) & ((F.col("burst_activity") == 1) | (F.col("unusual_gap") == 1))
 
 
-def _with_gaps(payments: DataFrame, buyers: Groups) -> DataFrame:
+def with_previous_payment(payments: DataFrame, buyers: Groups) -> DataFrame:
+    """Add ``previous_payment``, the created time of the buyer's payment before this one."""
     ties = [F.asc_nulls_last(column) for column in (PAYMENT_ID, SELLER, AMOUNT)]
-    gap = F.when(has_buyer(), seconds_between(F.col("_previous"), F.col(CREATED)))
-    ordered = buyers.with_previous(payments, CREATED, ties, "_previous")
-    return ordered.withColumn(GAP, F.zeroifnull(gap)).drop("_previous")
+    return buyers.with_previous(payments, CREATED, ties, "previous_payment")
+
+
+def gap_since(previous: Column) -> Column:
+    """The seconds from ``previous`` to the row's payment; 0 without that time and without a buyer."""
+    return F.zeroifnull(F.when(has_buyer(), seconds_between(previous, F.col(CREATED))))
+
+
+def _with_gaps(payments: DataFrame, buyers: Groups) -> DataFrame:
+    gap = gap_since(F.col("previous_payment")).alias(GAP)
+    return with_previous_payment(payments, buyers).select(*payments.columns, gap)
 
 
 def _baseline_columns(rule: BurstRule) -> list[Column]:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from paysift.skew.slices import Order, attach_bounded
+from paysift.skew.groups import Order
+from paysift.skew.joins import attach_bounded
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

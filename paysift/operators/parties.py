@@ -33,27 +33,27 @@ def flagged_companies(companies: DataFrame) -> DataFrame:
     return company_flags(companies).where(is_flagged())
 
 
-def with_both_sides(rows: DataFrame, per_company: DataFrame) -> DataFrame:
+def with_both_sides(rows: DataFrame, per_company: DataFrame, costly: bool = False) -> DataFrame:
     """Add a table of one row for each company twice, as ``buyer_*`` and as ``seller_*`` columns.
 
-    Rows are never multiplied. A side that the table does not list gets nulls.
+    Rows are never multiplied. A side that the table does not list gets nulls. For ``costly`` see ``attach``.
     """
     lookup = Lookup.of(per_company, COMPANY)
     sides = [
         lookup.renamed({COMPANY: party, **{old: f"{role}_{new}" for old, new in _SIDE_NAMES.items()}})
         for role, party in _ROLES.items()
     ]
-    return attach(rows, *sides)
+    return attach(rows, *sides, costly=costly)
 
 
-def with_flags(rows: DataFrame, companies: DataFrame) -> DataFrame:
+def with_flags(rows: DataFrame, companies: DataFrame, costly: bool = False) -> DataFrame:
     """Add the four ``SIDE_FLAGS``, null for a missing or unregistered id."""
-    return with_both_sides(rows, company_flags(companies))
+    return with_both_sides(rows, company_flags(companies), costly)
 
 
-def with_raised_flags(rows: DataFrame, companies: DataFrame) -> DataFrame:
+def with_raised_flags(rows: DataFrame, companies: DataFrame, costly: bool = False) -> DataFrame:
     """Add the ``SIDE_FLAGS`` of flagged companies only: enough to test for a 1, from a far smaller table."""
-    return with_both_sides(rows, flagged_companies(companies))
+    return with_both_sides(rows, flagged_companies(companies), costly)
 
 
 def side_is_fraud(role: str) -> Column:

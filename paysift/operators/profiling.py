@@ -22,16 +22,14 @@ def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> Da
 
 def profile_table(table: DataFrame) -> DataFrame:
     """The type, row count and number of filled values of every column, from one scan."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(kind).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(name).alias("non_null_count"),
-        )
-        for name, kind in table.dtypes
-    ]
-    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    names, kinds = map(list, zip(*table.dtypes, strict=True))
+    counts = table.agg(
+        F.lit(names).alias("column_name"),
+        F.lit(kinds).alias("data_type"),
+        F.array_repeat(F.count("*"), len(names)).alias("row_count"),
+        F.array(*map(F.count, names)).alias("non_null_count"),
+    )
+    return counts.select(F.inline(F.arrays_zip(*counts.columns)))
 
 
 def profile_cleaning(raw: DataFrame, name: str) -> DataFrame:
@@ -61,24 +59,23 @@ def key_conflicts(raw: DataFrame, key: str) -> DataFrame:
     )
 
 
-def shape_of(table: DataFrame, column: str) -> DataFrame:
-    """The number of values in ``column``, their sample skewness and their excess kurtosis."""
-    value = F.col(column)
-    return table.agg(
-        F.count(value).alias("value_count"),
-        sample_skewness(value).alias("sample_skewness"),
-        sample_kurtosis(value).alias("excess_kurtosis"),
-    )
+def shapes_of(table: DataFrame, **measures: Column) -> DataFrame:
+    """For each named measure, its number of values, their sample skewness and their excess kurtosis."""
+    shapes = [
+        F.struct(
+            F.lit(name).alias("measure_name"),
+            F.count(name).alias("value_count"),
+            sample_skewness(F.col(name)).alias("sample_skewness"),
+            sample_kurtosis(F.col(name)).alias("excess_kurtosis"),
+        )
+        for name in measures
+    ]
+    return table.withColumns(measures).agg(F.array(*shapes).alias("shapes")).select(F.inline("shapes"))
 
 
 def distribution_shape(payments: DataFrame) -> DataFrame:
     """The shape of pair frequencies, amounts and times, which tells whether a feature needs a log scale."""
     # Incomplete pairs are blanked instead of filtered, so that all three measures share one upstream shuffle.
-    pairs = payments.groupBy(*PAIR).agg(F.when(has_both_parties(), F.count("*")).alias("value"))
-    times = payments.select(epoch_seconds(F.col(CREATED)).alias("value"))
-    shapes = {
-        "pair_count": shape_of(pairs, "value"),
-        "amount": shape_of(payments, AMOUNT),
-        "epoch_seconds": shape_of(times, "value"),
-    }
-    return stack(shapes, "measure_name")
+    of_pairs = shapes_of(payments.groupBy(*PAIR).count(), pair_count=F.when(has_both_parties(), F.col("count")))
+    of_payments = shapes_of(payments, amount=F.col(AMOUNT), epoch_seconds=epoch_seconds(F.col(CREATED)))
+    return of_pairs.unionByName(of_payments)

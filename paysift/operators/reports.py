@@ -54,7 +54,7 @@ def monthly_fraud_reports(metrics: DataFrame, companies: DataFrame, months: Sequ
         return F.count_distinct(F.when(side_is_fraud(role), F.col(party)))
 
     is_fraud, is_pair = has_fraud_side(), has_both_parties()
-    of_interest = with_raised_flags(pairs, companies).where(is_fraud | F.col("is_suspicious"))
+    of_interest = with_raised_flags(pairs, companies, costly=True).where(is_fraud | F.col("is_suspicious"))
     return (
         union_all([of_interest, blanks])
         .groupBy(month_name(F.col("month")).alias(MONTH))
@@ -118,7 +118,10 @@ def fraud_trend_cube(payments: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def fraud_fee_impact(requests: DataFrame, payments: DataFrame, companies: DataFrame) -> DataFrame:
-    """Fee revenue by document type and by whether the request's payment is fraud, other or unmatched."""
+    """Fee revenue by document type and by whether the request's payment is fraud, other or unmatched.
+
+    Repeated payments change nothing, so raw ones will do.
+    """
     verdicts = (
         with_raised_flags(payments, companies)
         .groupBy(c.PAYMENT_ID)

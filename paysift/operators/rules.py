@@ -7,14 +7,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.columns import AMOUNT, CREATED, DATE, PAIR, PAYMENT_DETAILS, PAYMENT_ID, UPDATED
 from paysift.functions.clock import SECONDS_PER_DAY, day_of, hour_of, hour_range_name, whole_days_between
 from paysift.functions.numeric import FENCE_WIDTH, as_flag, fences
 from paysift.functions.payments import OFFICE_HOURS, has_both_parties, is_off_hours, self_payment_flag
-from paysift.operators.amounts import TOP_QUANTILE, above_quantile
+from paysift.operators.amounts import AMOUNT_QUARTILES, TOP_QUANTILE, above_quantile
 from paysift.operators.behaviour import GAP, is_suspicious
 from paysift.operators.parties import SIDE_FLAGS, has_flagged_side, has_fraud_side, with_flags, with_raised_flags
 from paysift.skew.groups import Groups, per_group
@@ -22,8 +22,6 @@ from paysift.skew.groups import Groups, per_group
 # This many payments within an hour are a burst.
 BURST_PAYMENTS = 12
 
-_AMOUNT_QUARTILES = f"{AMOUNT}_quartiles"
-
 
 def pair_amount_outliers(payments: DataFrame, width: float = FENCE_WIDTH) -> DataFrame:
     """Payments outside the fences of their buyer-seller pair.
@@ -35,7 +33,7 @@ def pair_amount_outliers(payments: DataFrame, width: float = FENCE_WIDTH) -> Dat
     def with_quartiles(rows: DataFrame, pairs: Groups) -> DataFrame:
         return pairs.with_summary(rows.select(*PAIR, AMOUNT), {}, quartiles=[AMOUNT])
 
-    lower, upper = fences(F.col(_AMOUNT_QUARTILES), width)
+    lower, upper = fences(F.col(AMOUNT_QUARTILES), width)
     priced = payments.where(has_both_parties() & F.col(AMOUNT).isNotNull())
     bounded = per_group(priced, PAIR, with_quartiles).select(
         *PAIR,
@@ -48,7 +46,7 @@ def pair_amount_outliers(payments: DataFrame, width: float = FENCE_WIDTH) -> Dat
 
 def pair_relationship_stats(payments: DataFrame, width: float = FENCE_WIDTH) -> DataFrame:
     """Every pair's number of payments, largest amount, upper fence and payments above the unrounded fence."""
-    _, fence = fences(F.col(_AMOUNT_QUARTILES), width)
+    _, fence = fences(F.col(AMOUNT_QUARTILES), width)
 
     def profile(rows: DataFrame, pairs: Groups) -> DataFrame:
         measured = pairs.with_summary(rows.select(*PAIR, AMOUNT), {}, quartiles=[AMOUNT])
@@ -139,7 +137,7 @@ def flagged_connections(payments: DataFrame, companies: DataFrame) -> DataFrame:
         last.alias("last_transaction"),
         whole_days_between(first, last).alias("first_to_last_transaction_days"),
     )
-    return with_flags(pairs, companies).where(has_flagged_side())
+    return with_flags(pairs, companies, costly=True).where(has_flagged_side())
 
 
 def flagged_user_transactions(payments: DataFrame, companies: DataFrame) -> DataFrame:
@@ -165,5 +163,6 @@ def fraud_after_dormancy(metrics: DataFrame, companies: DataFrame, idle_days: fl
     """Payments that end a buyer's long pause and have an unusual amount or a fraud-flagged side."""
     idle = F.col(GAP) / SECONDS_PER_DAY
     comebacks = metrics.where(idle >= idle_days).select(*PAYMENT_DETAILS, idle.alias("idle_days"), "burst_amount")
-    found = with_raised_flags(comebacks, companies).where((F.col("burst_amount") == 1) | has_fraud_side())
+    flagged = with_raised_flags(comebacks, companies, costly=True)
+    found = flagged.where((F.col("burst_amount") == 1) | has_fraud_side())
     return found.select(*comebacks.columns, as_flag(has_fraud_side()).alias("has_fraud_party"))

@@ -12,6 +12,7 @@ from paysift.operators.cleaning import clean
 from paysift.operators.frames import literal_rows, union_all
 from paysift.session import run_concurrently
 from paysift.sources.csv_records import HEADER_LINE, parse_export
+from paysift.sources.folders import Folder
 from paysift.sources.schemas import EXPORT_LINES, PAYMENT_TABLES, SCHEMAS, TRANSACTIONS
 from paysift.sources.tables import check_schemas, read_payment_tables, read_table
 from paysift.sources.workspace import checkpoint, output_folder
@@ -27,7 +28,7 @@ def load_raw_exports(spark: SparkSession, data_dir: str, output_dir: str | None
     Records that do not fit their table, or name no known table, go to ``rejected_records``. The output is a
     data folder for the other jobs.
     """
-    output = output_folder(spark, output_dir, "exports")
+    output = _folder_apart(spark, data_dir, output_dir, "exports")
     lines = read_table(spark, data_dir, EXPORT_LINES)
     judged = run_concurrently(spark, {table: partial(_judged_records, lines, table) for table in PAYMENT_TABLES})
     is_header = F.col("line_no") == HEADER_LINE
@@ -74,7 +75,7 @@ def clean_payment_tables(spark: SparkSession, data_dir: str, output_dir: str | N
     ``cleaning_report`` holds each table's number of rows before and after.
     """
     check_schemas(spark, data_dir)
-    output = output_folder(spark, output_dir, "cleaned")
+    output = _folder_apart(spark, data_dir, output_dir, "cleaned")
     raw = read_payment_tables(spark, data_dir)
 
     def write(name: str) -> tuple[str, int, int]:
@@ -87,3 +88,11 @@ def clean_payment_tables(spark: SparkSession, data_dir: str, output_dir: str | N
     report = literal_rows(spark, counts.values(), "table_name string, raw_rows long, cleaned_rows long")
     (output / "cleaning_report.parquet").write_parquet(report)
     return (output / f"{TRANSACTIONS}.csv").read_csv(SCHEMAS[TRANSACTIONS])
+
+
+def _folder_apart(spark: SparkSession, data_dir: str, output_dir: str | None, label: str) -> Folder:
+    """The output folder of a job whose tables are named like the input tables."""
+    output = output_folder(spark, output_dir, label)
+    if output.uri() == Folder(spark, str(data_dir)).uri():
+        raise ValueError("Writing to the data folder would replace its input tables.")
+    return output

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from paysift.dataset import load_cleaned, load_companies, load_payments
 from paysift.operators import parties, reports, rules
 from paysift.operators.behaviour import transaction_frequency_metrics
-from paysift.sources.schemas import REQUESTS
+from paysift.sources.schemas import REQUESTS, TRANSACTIONS
+from paysift.sources.tables import read_table
 
 
 def flagged_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +76,5 @@ def verification_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_fee_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fee revenue from payments of fraud-flagged companies and from others, by document type."""
     requests = load_cleaned(spark, data_dir, REQUESTS)
-    return reports.fraud_fee_impact(requests, load_payments(spark, data_dir), load_companies(spark, data_dir))
+    raw_payments = read_table(spark, data_dir, TRANSACTIONS)
+    return reports.fraud_fee_impact(requests, raw_payments, load_companies(spark, data_dir))

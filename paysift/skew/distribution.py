@@ -1,78 +1,105 @@
-"""Exact quantiles and ranks of a column that no single task could hold."""
+"""Exact quantiles of columns that no single task could hold.
+
+Spark's ``percentile`` gathers all distinct values of a group in one task. But a quantile stays the same if all
+values are first clamped to a bracket around it, and then few distinct values are left. Sketches find such
+brackets. Each pass narrows them fortyfold or more, and no pass shuffles rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.skew.slices import BEFORE_SLICE, GROUP_TOTAL, SLICE, SLICE_TOTAL, Slices, attach_bounded
+from paysift.session import max_group_rows
+from paysift.skew.joins import attach_bounded
+from paysift.sources.workspace import checkpoint_counting
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+Aggregates = Mapping[str, Column]
 
-class Distribution:
-    """How often each non-null value of a column occurs, overall or in each of a bounded number of groups.
+# A pass cuts the inside of a bracket into this many parts, and keeps the one that it needs and its neighbours.
+_PARTS = 200
+# The sketch is off by at most a quarter of a part, well within the neighbours that are kept.
+_ACCURACY = 4 * _PARTS
+_NARROWING = _PARTS // 5
+_CUTS = f"array({', '.join(f'{cut / _PARTS}D' for cut in range(_PARTS + 1))})"
 
-    Spark's ``percentile`` gathers all distinct values of a group in one task. Here they are counted, which
-    folds any number of ties into one row, and stored in ordered slices. The table is scanned only once.
-    """
 
-    def __init__(self, table: DataFrame, column: str, keys: Sequence[str] = ()):
-        self.column = column
+class Distribution:
+    """A stored copy of ``table``, to be summarised as a whole or for each of a bounded number of groups."""
+
+    def __init__(self, table: DataFrame, keys: Sequence[str] = ()):
         self.keys = list(keys)
-        counts = table.where(F.col(column).isNotNull()).groupBy(*keys, column).count()
-        self._slices = Slices(counts, keys, [column])
-
-    @property
-    def counts(self) -> DataFrame:
-        """The keys, the value and its ``count``."""
-        return self._slices.rows.drop(SLICE)
-
-    def counts_with_quartiles(self) -> DataFrame:
-        """``counts`` with the array ``quartiles`` of the row's group."""
-        return attach_bounded(self.counts, self.quantiles(QUARTILES, "quartiles"), self.keys)
-
-    def quantile(self, probability: float) -> float | None:
-        """One quantile of an ungrouped distribution; ``None`` if there are no values."""
-        return self.quantiles([probability]).first().quantiles[0]
-
-    def quantiles(self, probabilities: Sequence[float], name: str = "quantiles") -> DataFrame:
-        """An array of linearly interpolated quantiles for each group, equal to those of ``percentile``.
-
-        Only the slices that hold a wanted position are ever sorted.
-        """
-        if not all(0 <= probability <= 1 for probability in probabilities):
-            raise ValueError(f"Probabilities must lie between 0 and 1, got {probabilities}.")
-        count = F.col("count")
-        positions = [(F.col(GROUP_TOTAL) - 1) * probability for probability in probabilities]
-        wanted = [_borders_on(position, F.col(BEFORE_SLICE), F.col(SLICE_TOTAL)) for position in positions]
-
-        def interpolated(position: Column) -> Column:
-            neighbour = F.when(_borders_on(position, F.col("_before"), count), F.col(self.column))
-            below, above, fraction = F.min(neighbour), F.max(neighbour), F.max(position - F.floor(position))
-            return F.when(below == above, below).otherwise((1 - fraction) * below + fraction * above)
-
-        return (
-            self._slices.with_totals(count)
-            .where(reduce(or_, wanted))
-            .withColumn("_before", self._slices.total_before(count))
-            .groupBy(self.keys)
-            .agg(F.array(*map(interpolated, positions)).alias(name))
-        )
-
-    def ranks(self, name: str, above: float | None = None) -> DataFrame:
-        """For each value, or each one ``above`` a bound, 1 plus the number of larger ones in its group."""
-        count = F.col("count")
-        rows = self._slices.with_totals(count)
-        if above is not None:
-            rows = rows.where(F.col(self.column) > above)
-        return rows.select(*self.keys, self.column, (self._slices.total_after(count) + 1).alias(name))
-
-
-def _borders_on(position: Column, start: Column, length: Column) -> Column:
-    """Whether a run of sorted values includes the one just below or just above a fractional position."""
-    return (start <= F.ceil(position)) & (F.floor(position) < start + length)
+        self.rows, row_count = checkpoint_counting(table)
+        excess = max(row_count / max_group_rows(table.sparkSession), 1)
+        self._passes = math.ceil(math.log(excess, _NARROWING))
+
+    def quantile(self, column: str, probability: float) -> float | None:
+        """One quantile of the whole table; ``None`` if the column has no values."""
+        found = self._aggregate({}, {"quantiles": (column, [probability])})
+        return found.select(F.col("quantiles")[0]).first()[0]
+
+    def summary(self, aggregates: Aggregates, quartiles: Sequence[str]) -> DataFrame:
+        """One row for each group, with the aggregates and arrays named ``<column>_quartiles``."""
+        return self._aggregate(aggregates, {f"{column}_quartiles": (column, QUARTILES) for column in quartiles})
+
+    def with_summary(self, aggregates: Aggregates, quartiles: Sequence[str]) -> DataFrame:
+        """Every row with the ``summary`` of its group."""
+        return attach_bounded(self.rows, self.summary(aggregates, quartiles), self.keys)
+
+    def _aggregate(self, aggregates: Aggregates, wanted: Mapping[str, tuple[str, Sequence[float]]]) -> DataFrame:
+        brackets = {
+            name: [_Bracket(f"_{name}_{index}", column, p) for index, p in enumerate(probabilities)]
+            for name, (column, probabilities) in wanted.items()
+        }
+        every_bracket = [bracket for of_column in brackets.values() for bracket in of_column]
+        rows = self.rows.withColumns({bracket.name: F.lit([-math.inf, math.inf]) for bracket in every_bracket})
+        for _ in range(self._passes if every_bracket else 0):
+            narrower = rows.groupBy(self.keys).agg(*(bracket.narrowed() for bracket in every_bracket))
+            rows = attach_bounded(self.rows, narrower, self.keys)
+        measures = dict(aggregates)
+        for name, (column, _) in wanted.items():
+            quantiles = F.array(*(bracket.quantile() for bracket in brackets[name]))
+            measures[name] = F.when(F.count(column) > 0, F.array_compact(quantiles))
+        return rows.groupBy(self.keys).agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
+class _Bracket:
+    """A column ``name`` that holds a low and a high bound on the two values next to one quantile."""
+
+    def __init__(self, name: str, column: str, probability: float):
+        self.name, self._probability = name, f"{float(probability)}D"
+        self._value, self._low, self._high = f"`{column}`", f"`{name}`[0]", f"`{name}`[1]"
+        self._position = f"(count({self._value}) - 1) * {self._probability}"
+
+    def narrowed(self) -> Column:
+        """Aggregate: a tighter bracket. Ties with the bounds are only counted, so any number of them is fine."""
+        value, low, high = self._value, self._low, self._high
+        inside = f"CASE WHEN {value} > {low} AND {value} < {high} THEN {value} END"
+        cuts = f"percentile_approx({inside}, {_CUTS}, {_ACCURACY})"
+
+        def part_of(position: str) -> str:
+            return f"({position} - count_if({value} <= {low})) * {_PARTS} / nullif(count({inside}), 0)"
+
+        # Beyond the outermost cuts the sketch has no answer, and the old bound stays.
+        below = f"floor({part_of(f'floor({self._position})')}) - 1"
+        above = f"ceil({part_of(f'ceil({self._position}) + 1')}) + 1"
+        return F.expr(f"""array(
+            CASE WHEN {below} >= 0 THEN {cuts}[least({below}, {_PARTS})] ELSE max({low}) END,
+            CASE WHEN {above} <= {_PARTS} THEN {cuts}[greatest({above}, 0)] ELSE max({high}) END
+        )""").alias(self.name)
+
+    def quantile(self) -> Column:
+        """Aggregate: the exact, linearly interpolated quantile. Counts prove that the bracket holds it."""
+        value, low, high = self._value, self._low, self._high
+        clamped = f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+        return F.expr(f"""
+            CASE WHEN count_if({value} < {low}) <= floor({self._position})
+                  AND count_if({value} <= {high}) > ceil({self._position})
+                 THEN percentile({clamped}, {self._probability})
+                 ELSE raise_error('A quantile sketch was outside its error bound.') END
+        """)

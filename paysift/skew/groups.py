@@ -8,24 +8,34 @@ calculations with the same results, and ``per_group`` sends every group to the o
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paysift.skew.distribution import QUARTILES, Distribution
+from paysift.session import max_group_rows, shuffle_partitions
+from paysift.skew.distribution import QUARTILES, Aggregates, Distribution
 from paysift.skew.hot_keys import find_hot_keys
-from paysift.skew.slices import Order, Slices, attach_bounded, total_before
-from paysift.sources.workspace import checkpoint
+from paysift.skew.joins import Lookup, attach, attach_bounded
+from paysift.sources.workspace import checkpoint, checkpoint_counting
 
-Aggregates = Mapping[str, Column]
+Order = Sequence[Column | str]
+
+_SLICE = "_slice"
+_CARRIED = "_carried"
 
 
 def per_group(
     table: DataFrame, keys: Sequence[str], calculate: Callable[[DataFrame, Groups], DataFrame]
 ) -> DataFrame:
-    """Apply ``calculate`` to the ordinary groups and to the hot ones, and put the results together."""
-    is_hot = find_hot_keys(table, keys)
+    """Apply ``calculate`` to the ordinary groups and to the hot ones, and put the results together.
+
+    Without keys the table is one group, which is stored and counted to decide.
+    """
+    if not keys:
+        stored, rows = checkpoint_counting(table)
+        return calculate(stored, SlicedGroups([]) if rows > max_group_rows(table.sparkSession) else WholeGroups([]))
+    [is_hot] = find_hot_keys(table, keys)
     if is_hot is None:
         return calculate(table, WholeGroups(keys))
     ordinary = calculate(table.where(~is_hot), WholeGroups(keys))
@@ -46,6 +56,10 @@ class Groups(ABC):
     def with_total_before(self, table: DataFrame, order: Order, weight: Column, name: str) -> DataFrame:
         """Add the sum of ``weight`` over the group's earlier rows; 0 for the first."""
 
+    @abstractmethod
+    def with_rank(self, table: DataFrame, column: str, name: str) -> DataFrame:
+        """Add 1 plus the number of the group's rows with a larger ``column``; null where that is null."""
+
     @abstractmethod
     def summary(self, table: DataFrame, aggregates: Aggregates, quartiles: Sequence[str] = ()) -> DataFrame:
         """One row for each group: ``group_size``, the aggregates and arrays named ``<column>_quartiles``.
@@ -66,51 +80,86 @@ class WholeGroups(Groups):
     """For groups that fit one task. A chain of these calculations shares a single shuffle."""
 
     def with_previous(self, table, column, ties, name):
-        ordered = Window.partitionBy(self.keys).orderBy(column, *ties)
-        return table.withColumn(name, F.lag(column).over(ordered))
+        return table.withColumn(name, F.lag(column).over(self._ordered(column, *ties)))
 
     def with_total_before(self, table, order, weight, name):
-        return table.withColumn(name, total_before(weight, Window.partitionBy(self.keys).orderBy(*order)))
+        return table.withColumn(name, _total_before(weight, self._ordered(*order)))
+
+    def with_rank(self, table, column, name):
+        rank = F.rank().over(self._ordered(F.desc(column))).cast("long")
+        return table.withColumn(name, F.when(F.col(column).isNotNull(), rank))
 
     def summary(self, table, aggregates, quartiles=()):
-        return _aggregated(table, self.keys, self._measures(aggregates, quartiles))
+        measures = self._measures(aggregates, quartiles)
+        return table.groupBy(self.keys).agg(*(measure.alias(name) for name, measure in measures.items()))
 
     def with_summary(self, table, aggregates, quartiles=()):
         group = Window.partitionBy(self.keys)
         measures = self._measures(aggregates, quartiles)
         return table.withColumns({name: measure.over(group) for name, measure in measures.items()})
 
+    def _ordered(self, *order: Column | str) -> WindowSpec:
+        return Window.partitionBy(self.keys).orderBy(*order)
+
     @staticmethod
     def _measures(aggregates: Aggregates, quartiles: Sequence[str]) -> Aggregates:
         arrays = {f"{column}_quartiles": F.percentile(column, list(QUARTILES)) for column in quartiles}
-        return {"group_size": F.count("*"), **aggregates, **arrays}
+        return {**_with_size(aggregates), **arrays}
 
 
 class SlicedGroups(Groups):
-    """For a bounded number of groups of any size."""
+    """For a bounded number of groups of any size.
+
+    Range partitioning cuts the ordered rows into slices of about equal size. Windows run inside the slices,
+    and one row for each slice carries over what came before it. That table is broadcast, since it has no more
+    rows than there are groups and shuffle partitions together.
+    """
 
     def with_previous(self, table, column, ties, name):
-        slices = Slices(table, self.keys, [column, *ties])
-        return slices.with_previous(column, name).select(*table.columns, name)
+        order = [column, *ties]
+        rows = self._sliced(table, order, F.max(column), lambda end, slices: F.lag(end).over(slices))
+        previous = F.coalesce(F.lag(column).over(self._within_slice(order)), _CARRIED)
+        return rows.select(*table.columns, previous.alias(name))
 
     def with_total_before(self, table, order, weight, name):
-        slices = Slices(table, self.keys, order)
-        return slices.with_totals(weight).select(*table.columns, slices.total_before(weight).alias(name))
+        rows = self._sliced(table, order, F.sum(weight), _total_before)
+        total = F.col(_CARRIED) + _total_before(weight, self._within_slice(order))
+        return rows.select(*table.columns, total.alias(name))
+
+    def with_rank(self, table, column, name):
+        # Ranking the distinct values keeps any number of ties out of the windows.
+        value = F.struct(*self.keys, column).alias("_value")
+        counts = table.where(F.col(column).isNotNull()).groupBy(*self.keys, column).count()
+        larger = self.with_total_before(counts, [F.desc(column)], F.col("count"), name)
+        ranks = Lookup.of(larger.select(value, (F.col(name) + 1).alias(name)), "_value")
+        return attach(table.select("*", value), ranks).drop("_value")
 
     def summary(self, table, aggregates, quartiles=()):
-        return self._summary(checkpoint(table), aggregates, quartiles)
+        return Distribution(table, self.keys).summary(_with_size(aggregates), quartiles)
 
     def with_summary(self, table, aggregates, quartiles=()):
-        rows = checkpoint(table)
-        return attach_bounded(rows, self._summary(rows, aggregates, quartiles), self.keys)
+        return Distribution(table, self.keys).with_summary(_with_size(aggregates), quartiles)
+
+    def _sliced(
+        self, table: DataFrame, order: Order, aggregate: Column, carry: Callable[[Column, WindowSpec], Column]
+    ) -> DataFrame:
+        """The rows with their slice, and with ``carry`` of the ``aggregate`` of the group's earlier slices."""
+        # Range bounds differ from one execution to the next. The checkpoint fixes them for both readers.
+        ranges = table.repartitionByRange(*self.keys, *order)
+        rows = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        slices = rows.groupBy(*self.keys, _SLICE).agg(aggregate.alias(_CARRIED))
+        carried = slices.withColumn(_CARRIED, carry(F.col(_CARRIED), Window.partitionBy(self.keys).orderBy(_SLICE)))
+        # Spark no longer knows how the checkpoint is partitioned, and hashing would pile slices up.
+        one_task_each = rows.repartitionById(shuffle_partitions(table.sparkSession), _SLICE)
+        return attach_bounded(one_task_each, carried, [*self.keys, _SLICE])
+
+    def _within_slice(self, order: Order) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _SLICE).orderBy(*order)
+
 
-    def _summary(self, rows: DataFrame, aggregates: Aggregates, quartiles: Sequence[str]) -> DataFrame:
-        summary = _aggregated(rows, self.keys, {"group_size": F.count("*"), **aggregates})
-        for column in quartiles:
-            arrays = Distribution(rows, column, self.keys).quantiles(QUARTILES, f"{column}_quartiles")
-            summary = attach_bounded(summary, arrays, self.keys)
-        return summary
+def _total_before(weight: Column, ordered: WindowSpec) -> Column:
+    return F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - weight
 
 
-def _aggregated(table: DataFrame, keys: Sequence[str], aggregates: Aggregates) -> DataFrame:
-    return table.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+def _with_size(aggregates: Aggregates) -> Aggregates:
+    return {"group_size": F.count("*"), **aggregates}

@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.session import max_group_rows, shuffle_partitions
+from paysift.sources.workspace import estimated_bytes
 
 # The estimate sees this many rows of a key that is just at the limit, so it is good to about 10%.
 _PROBED_ROWS_AT_LIMIT = 100
 # A key that fills less than a quarter of an average shuffle partition slows no stage down.
 _KEYS_PER_PARTITION = 4
+# About what a payment takes in Parquet, to tell from a table's size that it is too small to matter.
+_STORED_BYTES_PER_ROW = 50
 
 
-def find_hot_keys(table: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that picks out the rows of the hot keys, or ``None`` if there are none.
+def find_hot_keys(table: DataFrame, *key_sets: Sequence[str]) -> list[Column | None]:
+    """For each set of key columns, a condition that picks out the rows of hot keys; ``None`` if there are none.
 
     A key is hot if it has more than ``spark.paysift.maxGroupRows`` rows and also more than a quarter of an
     average shuffle partition, so there are at most four for each partition. Null is a key like any other.
@@ -25,14 +28,22 @@ def find_hot_keys(table: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     spark = table.sparkSession
     limit = max_group_rows(spark)
+    if estimated_bytes(table) <= limit * _STORED_BYTES_PER_ROW:
+        return [None] * len(key_sets)
     most_keys = _KEYS_PER_PARTITION * shuffle_partitions(spark)
     rate = min(1.0, _PROBED_ROWS_AT_LIMIT / limit)
-    key_hash = F.xxhash64(*keys)
+    hashes = [F.xxhash64(*keys) for keys in key_sets]
 
     # Unlike a random draw, a test of the row's hash is pushed below the shuffle that removes repeated rows.
     probed = table.where(F.xxhash64(*table.columns) / 2.0**64 + 0.5 <= rate)
-    sizes = probed.select(key_hash.alias("key_hash")).rollup("key_hash").agg(F.count("*").alias("size"))
-    largest = sizes.where(F.col("size") > limit * rate).orderBy(F.desc("size")).take(most_keys + 1)
-    # The largest row of the rollup is its grand total.
-    hot = [key.key_hash for key in largest if key.key_hash is not None and key.size * most_keys > largest[0].size]
-    return key_hash.isin(hot) if hot else None
+    keys = probed.select(F.posexplode(F.array(*hashes)).alias("key_set", "key_hash"))
+    sizes = keys.groupingSets([keys.columns, []], *keys.columns).agg(F.count("*").alias("size"))
+    largest = sizes.where(F.col("size") > limit * rate).orderBy(F.desc("size")).take(1 + most_keys * len(hashes))
+
+    def condition(key_set: int) -> Column | None:
+        # The largest row is the grand total, in which every probed row counts once for each set of keys.
+        candidates = (key for key in largest if key.key_set == key_set)
+        hot = [key.key_hash for key in candidates if key.size * most_keys * len(hashes) > largest[0].size]
+        return hashes[key_set].isin(hot) if hot else None
+
+    return [condition(key_set) for key_set in range(len(hashes))]

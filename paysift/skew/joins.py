@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paysift.session import broadcast_limit, shuffle_partitions
 from paysift.skew.hot_keys import find_hot_keys
-from paysift.sources.workspace import checkpoint_measuring
+from paysift.sources.workspace import checkpoint, checkpoint_measuring
 
 _SALT = "_salt"
 # The hot keys of a stream cannot be known in advance, so all of its keys are spread this many ways.
@@ -41,28 +41,31 @@ class Lookup:
         return replace(self, table=self.table.withColumnsRenamed(dict(names)), keys=keys)
 
 
-def size_in_bytes(table: DataFrame) -> Column:
-    """Aggregate: the memory that the rows of a table of scalar columns take."""
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    fixed_part = 8 * (1 + len(table.columns) + len(texts))
-    return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *texts)) + fixed_part), F.lit(0))
+def size_in_bytes(table: DataFrame, where: Column | None = None) -> Column:
+    """Aggregate: about the memory that the rows of ``table`` take, or those of them that meet a condition."""
+    kinds = table.dtypes
+    varying = [F.col(name).cast("string") for name, kind in kinds if kind.startswith(("string", "struct"))]
+    size = F.octet_length(F.concat_ws("", *varying)) + 8 * (1 + len(kinds) + len(varying))
+    return F.coalesce(F.sum(size if where is None else F.when(where, size)), F.lit(0))
 
 
 @dataclass(frozen=True)
 class Salting:
     """Spreads the facts of hot keys over all partitions, and copies only those keys' partners to meet them."""
 
-    keys: tuple[str, ...]
+    keys: Sequence[str]
     ways: Column | None
 
     @classmethod
-    def of(cls, facts: DataFrame, keys: Sequence[str]) -> Salting:
+    def plan(cls, facts: DataFrame, *key_sets: Sequence[str]) -> list[Salting]:
+        """A salting for each set of key columns, from one look at ``facts``."""
         if facts.isStreaming:
-            return cls(tuple(keys), F.lit(_STREAM_SALTS))
-        is_hot = find_hot_keys(facts, keys)
-        if is_hot is None:
-            return cls(tuple(keys), None)
-        return cls(tuple(keys), F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1))
+            return [cls(keys, F.lit(_STREAM_SALTS)) for keys in key_sets]
+        partitions = shuffle_partitions(facts.sparkSession)
+        return [
+            cls(keys, None if is_hot is None else F.when(is_hot, partitions).otherwise(1))
+            for keys, is_hot in zip(key_sets, find_hot_keys(facts, *key_sets), strict=True)
+        ]
 
     @property
     def join_keys(self) -> list[str]:
@@ -70,27 +73,45 @@ class Salting:
 
     def spread(self, facts: DataFrame) -> DataFrame:
         """Salt the facts by a hash of their content, which a retried task reproduces."""
-        return facts if self.ways is None else facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), self.ways))
+        if self.ways is None:
+            return facts
+        return facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), self.ways))
 
-    def join(self, spread_facts: DataFrame, partners: DataFrame, how: str) -> DataFrame:
-        """Join the result of ``spread`` to a table with one row for each key."""
+    def join(self, spread_facts: DataFrame, partners: DataFrame, how: str, strategy: str = "merge") -> DataFrame:
+        """Join the result of ``spread`` to a table with one row for each key, with a shuffle join hint."""
         if self.ways is not None:
             partners = partners.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.ways - 1)))
-        return spread_facts.join(partners, self.join_keys, how).drop(_SALT)
+        return spread_facts.join(partners.hint(strategy), self.join_keys, how).drop(_SALT)
 
 
-def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
+def attach(facts: DataFrame, *lookups: Lookup, how: str = "left", costly: bool = False) -> DataFrame:
     """Join each lookup to ``facts`` on the columns named like its keys.
 
     A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and a larger one is shuffled with
-    ``Salting``.
+    ``Salting``. That takes an extra look at the facts, so ``costly`` ones are stored first in that case.
     """
-    joined = facts
+    shuffled = [lookup for lookup in lookups if not lookup.fits_broadcast]
+    joined = checkpoint(facts) if shuffled and costly else facts
+    if shuffled:
+        saltings = Salting.plan(joined, *(lookup.keys for lookup in shuffled))
+        for lookup, salting in zip(shuffled, saltings, strict=True):
+            joined = salting.join(salting.spread(joined), lookup.table, how)
     for lookup in lookups:
         if lookup.fits_broadcast:
             joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), how)
-        else:
-            salting = Salting.of(facts, lookup.keys)
-            joined = salting.join(salting.spread(joined), lookup.table, how)
     own_columns = facts.columns
     return joined.select(*own_columns, *(name for name in joined.columns if name not in own_columns))
+
+
+def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table that by construction has one row for each of a bounded number of keys.
+
+    Null keys match each other. Without keys the table has a single row, which becomes a scalar subquery.
+    """
+    if not keys:
+        only_row = bounded.select(F.struct("*")).scalar()
+        return rows.withColumn("_only_row", only_row).select(*rows.columns, "_only_row.*")
+    aliases = {key: f"_matched_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    joined = rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), same_keys, "left")
+    return joined.drop(*aliases.values())

@@ -39,7 +39,8 @@ def parse_records(records: DataFrame, text: str, schema: StructType) -> DataFram
     An invalid record has nulls in all typed columns and never raises an error.
     """
     pattern = ",".join(f"(?:{_field_pattern(field)})" for field in schema)
-    raw_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_TEXT_FIELD}),"), 1)
+    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_TEXT_FIELD}),"), 1)
+    raw_fields = F.when(F.col(text).contains('"'), quoted_fields).otherwise(F.split(text, ","))
     well_formed = F.when(F.col(text).rlike(rf"\A{pattern}\z"), raw_fields)
     # As the output of a generator the fields are split once. A plain column would be inlined into every
     # later filter, and the patterns would run again for each mention.

@@ -13,11 +13,13 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysift.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUNAWAY_ESTIMATE = 10**300
 _choosing_folder = threading.Lock()
 
 
@@ -59,7 +61,17 @@ def output_folder(spark: SparkSession, path: str | None, label: str) -> Folder:
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute ``table`` once and cut its lineage."""
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    stored = table.checkpoint()
+    # A checkpoint inherits the size estimate of its plan, which every join multiplies. In a loop that number
+    # soon has so many digits that planning takes hours. A written table starts again from its true size.
+    if estimated_bytes(stored) > _RUNAWAY_ESTIMATE:
+        return new_folder(table.sparkSession, "resized").write_parquet(stored)
+    return stored
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that the optimizer expects, as ``explain("cost")`` shows it."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def checkpoint_measuring(table: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -72,6 +84,12 @@ def checkpoint_measuring(table: DataFrame, **measures: Column) -> tuple[DataFram
     return stored, {name: figures.get(index) for index, name in enumerate(measures)}
 
 
+def checkpoint_counting(table: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``table`` and count its rows in the same pass."""
+    stored, measured = checkpoint_measuring(table, rows=F.count("*"))
+    return stored, measured["rows"]
+
+
 @contextmanager
 def staged(table: DataFrame) -> Iterator[DataFrame]:
     """A Parquet copy of ``table`` for the length of the block, for jobs that scan it several times."""

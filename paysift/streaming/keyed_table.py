@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paysift.sources.folders import Folder
 
-_VERSION = "_version"
+VERSION = "_version"
 _DELETED = "_deleted"
 
 
@@ -40,19 +40,25 @@ class KeyedTable:
         """The labels of all commits so far."""
         return {commit.label for commit in self._commits()}
 
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``only`` may pick rows by their keys, before their versions are merged."""
-        versions = self._versions()
-        return self._newest(only(versions) if only else versions).select(self.schema.names)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._newest(self.versions()).select(self.schema.names)
+
+    def versions(self) -> DataFrame:
+        """Current and replaced rows with their ``VERSION``, for a caller that groups them by key anyway."""
+        commits = self._commits()
+        start = max((index for index, commit in enumerate(commits) if commit.kind == "snapshot"), default=0)
+        schema = StructType(list(self.schema)).add(VERSION, "integer").add(_DELETED, "boolean")
+        return self.folder.spark.read.schema(schema).parquet(*map(self._data, commits[start:]))
 
     def commit(self, label: str, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or replace ``rows``, one for each key, and remove the keys of those in ``delete_where``."""
         version = len(self._commits()) + 1
         deleted = F.lit(False) if delete_where is None else delete_where
-        stored = rows.select(*self.schema.names, F.lit(version).alias(_VERSION), deleted.alias(_DELETED))
+        stored = rows.select(*self.schema.names, F.lit(version).alias(VERSION), deleted.alias(_DELETED))
         kind = "changes"
         if version % self.snapshot_every == 0:
-            stored, kind = self._newest(self._versions().unionByName(stored)), "snapshot"
+            stored, kind = self._newest(self.versions().unionByName(stored)), "snapshot"
         commit = _Commit(f"{version:010d}", kind, label)
         stored.write.mode("overwrite").parquet(self._data(commit))
         (self.folder / "commits" / ".".join(commit)).write_text()
@@ -64,14 +70,7 @@ class KeyedTable:
     def _data(self, commit: _Commit) -> str:
         return (self.folder / "data" / commit.version).path
 
-    def _versions(self) -> DataFrame:
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == "snapshot"), default=0)
-        schema = StructType(list(self.schema)).add(_VERSION, "integer").add(_DELETED, "boolean")
-        return self.folder.spark.read.schema(schema).parquet(*map(self._data, commits[start:]))
-
     def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in self.schema.names if name not in self.keys]
-        newest = (F.max_by(name, _VERSION).alias(name) for name in (*values, _DELETED))
-        merged = versions.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION), *newest)
-        return merged.where(~F.col(_DELETED))
+        # A key has at most one row in each commit since the last snapshot.
+        marked = versions.withColumn("_newest", F.max(VERSION).over(Window.partitionBy(*self.keys)))
+        return marked.where((F.col(VERSION) == F.col("_newest")) & ~F.col(_DELETED)).drop("_newest")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paysift.sources.folders import Folder
@@ -38,14 +38,8 @@ class LiveTable:
         return cls(folder, writer, lambda: table.read_parquet(rows.schema))
 
     @classmethod
-    def updating(
-        cls,
-        rows: DataFrame,
-        table: KeyedTable,
-        changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-        delete_where: Column | None = None,
-    ) -> LiveTable:
-        """For rows that replace earlier ones. The ``changes`` of each batch become one commit."""
+    def updating(cls, rows: DataFrame, table: KeyedTable, commit: Callable[[str, DataFrame], None]) -> LiveTable:
+        """For rows that replace earlier ones. ``commit`` turns a label and a batch into one commit to ``table``."""
 
         def store(batch: DataFrame, batch_id: int) -> None:
             label = f"batch-{batch_id}"
@@ -53,7 +47,7 @@ class LiveTable:
                 # The stream stopped just after this commit. Its state still has to see the batch.
                 batch.write.format("noop").mode("append").save()
             else:
-                table.commit(label, changes(batch), delete_where)
+                commit(label, batch)
 
         return cls(table.folder, rows.writeStream.outputMode("update").foreachBatch(store), table.read)
 

@@ -7,6 +7,8 @@ among the rows that concern it.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,8 @@ def off_hours_bursts(
     """The hours outside office time that have reached ``min_count`` payments, corrected as late ones come."""
     payments = drop_duplicate_rows(stream.where(is_off_hours(office_hours)))
     bursts = off_hours_traffic(payments, office_hours).where(F.col("transaction_frequency") >= min_count)
-    return LiveTable.updating(bursts, KeyedTable(folder, bursts.schema, ["hour_start"]))
+    hours = KeyedTable(folder, bursts.schema, ["hour_start"])
+    return LiveTable.updating(bursts, hours, hours.commit)
 
 
 def promo_misuse(stream: DataFrame, folder: Folder, min_uses: int = MIN_USES, max_days: int = MAX_DAYS) -> LiveTable:
@@ -55,4 +58,5 @@ def promo_misuse(stream: DataFrame, folder: Folder, min_uses: int = MIN_USES, ma
     usage = seller_usage(drop_duplicate_rows(stream.where(uses_promotion())))
     repeated = usage.where(F.col("count_promotion_usage") >= min_uses)
     cases = KeyedTable(folder, repeated.schema, [*PAIR, PROMOTION])
-    return LiveTable.updating(repeated, cases, delete_where=~is_short_window_misuse(min_uses, max_days))
+    commit = partial(cases.commit, delete_where=~is_short_window_misuse(min_uses, max_days))
+    return LiveTable.updating(repeated, cases, commit)

@@ -8,6 +8,7 @@ batch rescores its buyers from their earliest new payment on, and commits only t
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,21 +18,25 @@ from paysift.columns import BUYER, CREATED, PAYMENT_DETAILS
 from paysift.functions.clock import midnight
 from paysift.functions.numeric import as_flag
 from paysift.functions.payments import has_buyer
-from paysift.operators.behaviour import BURST_FLAGS, DEFAULT_RULE, GAP, BurstRule, buyer_baselines, inter_arrival_times
+from paysift.operators import behaviour
+from paysift.operators.behaviour import BURST_FLAGS, DEFAULT_RULE, GAP, BurstRule
 from paysift.operators.frames import union_all
+from paysift.skew.groups import per_group
 from paysift.skew.joins import Lookup, attach
 from paysift.sources.folders import Folder
-from paysift.sources.workspace import checkpoint
-from paysift.streaming.keyed_table import KeyedTable
+from paysift.sources.workspace import staged
+from paysift.streaming.keyed_table import VERSION, KeyedTable
 from paysift.streaming.live import LiveTable
 
 _VERDICTS = ("has_baseline", *BURST_FLAGS)
 
 
-def stored_baselines(payments: DataFrame, start: dt.date, folder: Folder, rule: BurstRule = DEFAULT_RULE) -> DataFrame:
+def stored_baselines(
+    payments: DataFrame, start: dt.date, folder: Folder, rule: BurstRule = DEFAULT_RULE
+) -> DataFrame:
     """The buyers' baselines from before ``start``. They are stored once, and a restart finds the same ones."""
     if not (folder / "_STORED").exists():
-        folder.write_parquet(buyer_baselines(payments.where(F.col(CREATED) < midnight(start)), rule))
+        folder.write_parquet(behaviour.buyer_baselines(payments.where(F.col(CREATED) < midnight(start)), rule))
         (folder / "_STORED").write_text()
     return folder.read_parquet()
 
@@ -40,37 +45,46 @@ def baseline_scores(
     stream: DataFrame, baselines: DataFrame, start: dt.date, folder: Folder, rule: BurstRule = DEFAULT_RULE
 ) -> LiveTable:
     """Every distinct payment created from ``start`` on, with its gap and burst flags."""
-    raw_columns = stream.columns
     schema = StructType(list(stream.schema)).add(GAP, "double")
     for verdict in _VERDICTS:
         schema.add(verdict, "integer")
-    scores = KeyedTable(folder, schema, raw_columns)
+    scores = KeyedTable(folder, schema, keys=stream.columns)
     known = Lookup.of(baselines, BUYER)
+
     is_due = F.col(CREATED) >= midnight(start)
+    is_unseen = F.col("last_payment").isNull() | (F.col(CREATED) > F.col("last_payment"))
+    gap = behaviour.gap_since(F.coalesce("previous_payment", "last_payment"))
+    verdicts = [as_flag(rule.has_baseline()).alias("has_baseline"), *rule.flags()]
+
+    def commit(label: str, batch: DataFrame) -> None:
+        # An older payment that the baseline has not seen is kept unlisted, as it can precede one that is due.
+        overdue = attach(batch.where(~is_due & has_buyer()), known).where(is_unseen).select(batch.columns)
+        with staged(_timelines(batch.where(is_due).unionByName(overdue), scores)) as timelines:
+            ordered = per_group(timelines, [BUYER], behaviour.with_previous_payment).where("is_open")
+            gaps = attach(ordered, known, costly=True).withColumn(GAP, gap)
+            changed = gaps.where(~F.col(GAP).eqNullSafe(F.col("stored_gap")))
+            scores.commit(label, changed.select("*", *verdicts))
 
-    def changes(batch: DataFrame) -> DataFrame:
-        # An older payment that the baseline has not seen gets no score, but it can precede one that does.
-        is_unseen = has_buyer() & (F.col("last_payment").isNull() | (F.col(CREATED) > F.col("last_payment")))
-        arrived = checkpoint(attach(batch, known).where(is_due | is_unseen).select(*raw_columns, "last_payment"))
-        gaps = inter_arrival_times(checkpoint(_timelines(arrived, scores)))
-        changed = gaps.where(F.col("is_payment") & ~F.col(GAP).eqNullSafe(F.col("stored_gap")))
-        verdicts = [as_flag(rule.has_baseline()).alias("has_baseline"), *rule.flags()]
-        return attach(changed, known).select(*raw_columns, GAP, *verdicts)
+    def read() -> DataFrame:
+        return scores.read().where(is_due).select(*PAYMENT_DETAILS, GAP, *_VERDICTS)
 
-    live = LiveTable.updating(stream, scores, changes)
-    return LiveTable(folder, live.writer, lambda: scores.read().where(is_due).select(*PAYMENT_DETAILS, GAP, *_VERDICTS))
+    return replace(LiveTable.updating(stream, scores, commit), read=read)
 
 
 def _timelines(arrived: DataFrame, scores: KeyedTable) -> DataFrame:
-    """Each buyer's payments from its earliest new one on, led by a bare row for the time of the one before."""
-    buyers = arrived.groupBy(BUYER).agg(F.min(CREATED).alias("since"))
-    stored = attach(scores.read(), Lookup.of(buyers, BUYER), how="inner")
-    is_affected = F.col(CREATED) >= F.col("since")
-    payments = (
-        union_all([arrived, stored.where(is_affected)])
-        .groupBy(*scores.keys)
-        .agg(F.max(GAP).alias("stored_gap"), F.lit(True).alias("is_payment"))
+    """Each buyer's distinct payments from its earliest new one on, which are open to rescoring.
+
+    All its payments before them fold into one row that holds just the latest of their times.
+    """
+    buyers = Lookup.of(arrived.groupBy(BUYER).agg(F.min(CREATED).alias("since")), BUYER)
+    stored = attach(scores.versions(), buyers, how="inner")
+    is_open = F.col("since").isNull() | (F.col(CREATED) >= F.col("since"))
+    payment = [F.when(is_open, F.col(name)).alias(name) for name in scores.keys if name != BUYER]
+    return (
+        union_all([arrived, stored])
+        .select(BUYER, *payment, is_open.alias("is_open"), F.col(CREATED).alias("latest"), GAP, VERSION)
+        .groupBy(*scores.keys, "is_open")
+        .agg(F.max("latest").alias("latest"), F.max_by(GAP, VERSION).alias("stored_gap"))
+        .withColumn(CREATED, F.col("latest"))
+        .drop("latest")
     )
-    earlier = [stored.where(~is_affected), arrived.select(BUYER, F.col("last_payment").alias(CREATED))]
-    leads = union_all(earlier).groupBy(BUYER).agg(F.max(CREATED).alias(CREATED)).dropna()
-    return union_all([payments, leads])

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.columns import PAYMENT_ID, UPDATED
 from paysift.operators.cleaning import fill_promotion_id
+from paysift.operators.frames import union_all
+from paysift.skew.joins import Lookup, attach
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import SCHEMAS, TRANSACTIONS
 from paysift.streaming.inbox import Inbox
-from paysift.streaming.keyed_table import KeyedTable
+from paysift.streaming.keyed_table import VERSION, KeyedTable
 
 # Of two rows of one payment, the greater in this order of columns wins. Null is lowest. As the order is total,
 # the outcome does not depend on how the rows are split into deliveries or on the order in which those come.
@@ -33,10 +35,11 @@ def merge_pending(table: KeyedTable, inbox: Inbox) -> list[str]:
 
 def winning_rows(delivery: DataFrame, table: KeyedTable) -> DataFrame:
     """The rows of a delivery that are new to the table or beat the stored row of their payment."""
-    state = F.struct(*_PRECEDENCE)
-    offered = fill_promotion_id(delivery).groupBy(PAYMENT_ID).agg(F.max(state).alias("offered"))
-    ids = delivery.select(PAYMENT_ID).distinct()
-    held = table.read(only=lambda rows: rows.join(ids, PAYMENT_ID, "left_semi"))
-    compared = offered.join(held.select(PAYMENT_ID, state.alias("held")), PAYMENT_ID, "left")
-    winners = compared.where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
-    return winners.select(PAYMENT_ID, "offered.*")
+    ids = Lookup.of(delivery.select(PAYMENT_ID).distinct(), PAYMENT_ID)
+    # A small delivery only needs the stored rows of its own ids. Picking those of a large one costs a shuffle.
+    held = attach(table.versions(), ids, how="left_semi") if ids.fits_broadcast else table.versions()
+    # Delivered rows have no version, so one that equals the stored row loses. Each task keeps only its best
+    # row of an id before the shuffle.
+    best_first = Window.partitionBy(PAYMENT_ID).orderBy(*map(F.desc_nulls_last, (*_PRECEDENCE, VERSION)))
+    contest = union_all([fill_promotion_id(delivery), held]).withColumn("place", F.row_number().over(best_first))
+    return contest.where((F.col("place") == 1) & F.col(VERSION).isNull()).select(delivery.columns)
