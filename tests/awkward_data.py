@@ -16,6 +16,7 @@ ODD_IDS = ["", " ", "hub ", "HUB", "é", "e\u0301", "\uffee", "\U0001f600", 'a,"
 PROVIDERS = ["bank", None, "", " padded ", 'Comma, "quoted"', "line\nbreak", "back\\slash\\", "青岚", "x" * 5000]
 PROMOTIONS = [None, None, None, "no promotion", "No Promotion", "", "P1", "P1", "P2", "unlisted"]
 AMOUNTS = [None, 0, -0.5, -1, -250, 100.5, 101.5, 1000, 1000.25, 5e4, 5e4, 5e4, 3e10, 4e10]
+STATUSES = ["BELUM_VALIDASI", "BELUM_VALIDASI", "AKUN_DIBEKUKAN", "akun_dibekukan", None]
 INSTANTS = [
     "2023-03-12 02:30:00",
     "2023-03-12 03:30:00",
@@ -52,8 +53,8 @@ def tables() -> dict[str, list[tuple]]:
         "payment_transactions": rows,
         "companies": _companies(draw),
         "payment_requests": [
-            (draw.choice([None, "lost", draw.choice(rows)[0]]), draw.choice([None, 0.0, 1.5]), draw.choice([None, "bill"]))
-            for _ in range(300)
+            (draw.choice([None, "lost", paid[0]]), draw.choice([None, 0.0, 1.5]), draw.choice([None, "bill"]))
+            for paid in draw.choices(rows, k=300)
         ],
         "promotions": [
             ("P1", None, "One", 10.0),
@@ -108,14 +109,15 @@ def _payments(draw: random.Random) -> list[tuple]:
 
 def _companies(draw: random.Random) -> list[tuple]:
     def record(name: str) -> tuple:
-        flags = [draw.choice([0, 0, 0, 0, 0, 1, None]) for _ in range(3)]
-        statuses = [draw.choice(["BELUM_VALIDASI", "BELUM_VALIDASI", "AKUN_DIBEKUKAN", "akun_dibekukan", None]) for _ in range(2)]
-        kind = draw.choice(["limited", "unknown", "", None])
-        return company(name, *flags[:2], *statuses, draw.choice([0, 0, 1, None]), flags[2], kind, draw.randint(2021, 2023))
+        fraud, blacklist, testing = draw.choices([0, 0, 0, 0, 0, 1, None], k=3)
+        kyc, kyb = draw.choices(STATUSES, k=2)
+        verified, kind = draw.choice([0, 0, 1, None]), draw.choice(["limited", "unknown", "", None])
+        return company(name, fraud, blacklist, kyc, kyb, verified, testing, kind, draw.randint(2021, 2023))
 
     names = [*_accounts()[3:-2], "hub", "idle", "chain03", "chain07"]
     rows = [record(name) for name in names + draw.choices(names, k=15)]
     rows += [company("chain00", fraud=1), company("twin", kind=None), company("twin", kind="unknown")]
+    rows += [company(name, kyc="BELUM_VALIDASI", kyb="BELUM_VALIDASI", verified=0) for name in ("c05", "idle")]
     return rows + draw.choices(rows, k=8)
 
 

@@ -5,14 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from paysift.session import GROUP_ROWS_SETTING, build_session
+from paysift.session import build_session
 from tests import awkward_data
-from tests.helpers import session_settings, write_data_folder
+from tests.helpers import LARGE_SCALE_SETTINGS, session_settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -55,10 +56,12 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def large_scale_plans(spark):
     """Make small tables take the plans meant for large ones: sliced hot groups and salted joins."""
-    settings = {
-        GROUP_ROWS_SETTING: "10",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_SCALE_SETTINGS):
         yield
+
+
+@pytest.fixture(params=["small-scale plans", "large-scale plans"])
+def either_plan(request):
+    """Run the test once with each kind of plan."""
+    if request.param == "large-scale plans":
+        request.getfixturevalue("large_scale_plans")

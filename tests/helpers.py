@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import itertools
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -14,10 +15,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from paysift.session import GROUP_ROWS_SETTING
 from paysift.sources.schemas import COMPANIES, SCHEMAS, TRANSACTIONS
 
 NOON = dt.datetime(2023, 3, 1, 12)
 
+LARGE_SCALE_SETTINGS = {
+    GROUP_ROWS_SETTING: "10",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _numbers = itertools.count()
 
 
@@ -98,6 +106,13 @@ def _same_value(found, wanted) -> bool:
     return found == wanted
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -1,26 +1,38 @@
 """Every job and query that SQL can state gives the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from paysift.catalog import entry_points, sql_definition
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import LARGE_SCALE_SETTINGS, assert_same_table, run_sql
 
 DEFINED = {name: function for name, function in entry_points().items() if sql_definition(function)}
 
 
-@pytest.fixture(params=DEFINED)
-def compare(request, spark):
-    function = DEFINED[request.param]
-    return lambda data_dir: assert_same_table(function(spark, data_dir), run_sql(sql_definition(function), data_dir))
-
-
-def test_on_supplied_tables(compare, medium_dir):
-    compare(medium_dir)
-
-
-def test_on_awkward_tables_with_the_plans_for_large_data(compare, awkward_dir, large_scale_plans):
-    compare(awkward_dir)
-
-
-def test_on_empty_tables(compare, empty_dir):
-    compare(empty_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_dir, awkward_dir, empty_dir):
+    """The selected comparisons, run a few at a time in sessions of their own, since each leaves cores idle."""
+    variants = {
+        "supplied tables": (medium_dir, {}),
+        "awkward tables, large-scale plans": (awkward_dir, LARGE_SCALE_SETTINGS),
+        "empty tables": (empty_dir, {}),
+    }
+
+    def compare(name: str, variant: str) -> None:
+        function, (data_dir, settings) = DEFINED[name], variants[variant]
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        assert_same_table(function(session, data_dir), run_sql(sql_definition(function), data_dir))
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    selected = (test for test in request.session.items if test.module is request.module)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("variant", ["supplied tables", "awkward tables, large-scale plans", "empty tables"])
+def test_result_equals_its_sql(comparisons, request, name, variant):
+    comparisons[request.node.name].result()
