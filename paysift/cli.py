@@ -17,6 +17,7 @@ _OPTIONS = {
     "output_dir": {"help": "folder for the job's tables (default: a new one under spark.checkpoint.dir)"},
     "inbox_dir": {"help": "folder in which deliveries arrive (default: replay the data folder's payments)"},
     "model_dir": {"help": "folder of the stored model", "required": True},
+    "as_parquet": {"help": "write Parquet instead of CSV", "action": "store_true"},
     "month": {"help": "month to report, as YYYY-MM"},
     "redo": {"help": "months to report again, as YYYY-MM", "nargs": "+"},
     "days": {"help": "days to look at, as YYYY-MM-DD", "nargs": "+", "type": dt.date.fromisoformat},
@@ -35,6 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(function).parameters)[2:]:
             command.add_argument(f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[parameter])
         command.add_argument("--save", help="new folder for the whole result: CSV if it ends in .csv, else Parquet")
+        command.add_argument("--largest", nargs="+", metavar="COLUMN", help="sort by these columns, largest first")
         command.add_argument("--master", help="Spark master (default: that of spark-submit, else this machine)")
     return parser
 
@@ -42,15 +44,15 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job or query, and store its result or print the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    function, target, master = options.pop("function"), options.pop("save"), options.pop("master")
+    function, target, largest, master = map(options.pop, ("function", "save", "largest", "master"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("paysift").setLevel(logging.INFO)
 
     spark = build_session(master)
     result = function(spark, **options)
+    if largest:
+        result = result.orderBy(largest, ascending=False)
     if target is None:
         result.show(truncate=40)
-    elif target.endswith(".csv"):
-        Folder(spark, target).write_csv(result, mode="error")
     else:
-        Folder(spark, target).write_parquet(result, mode="error")
+        Folder(spark, target).write(result, mode="error")

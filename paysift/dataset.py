@@ -1,16 +1,28 @@
-"""The cleaned tables of a data folder. Cleaning is part of the plan, so filters still reach the files."""
+"""The cleaned tables of a data folder.
+
+For a raw table, cleaning becomes part of the plan, and filters still reach the files. A table that a cleaning
+job wrote carries a marker and is read as it is, which spares every later job its largest shuffle.
+"""
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators.cleaning import clean
+from paysift.sources.folders import Folder
 from paysift.sources.schemas import COMPANIES, TRANSACTIONS
-from paysift.sources.tables import read_table
+from paysift.sources.tables import locate_table, read_table
+from paysift.sources.workspace import staged
+
+_CLEANED_MARKER = "_CLEANED"
 
 
 def load_cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return clean(read_table(spark, data_dir, name), name)
+    """The cleaned form of one table."""
+    table = read_table(spark, data_dir, name)
+    return table if _is_cleaned(locate_table(spark, data_dir, name)) else clean(table, name)
 
 
 def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +31,20 @@ def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_cleaned(spark, data_dir, COMPANIES)
+
+
+def scannable_payments(spark: SparkSession, data_dir: str, *columns: str) -> AbstractContextManager[DataFrame]:
+    """Columns of the cleaned payments in Parquet, staged if need be, for a job that scans them several times."""
+    source, payments = locate_table(spark, data_dir, TRANSACTIONS), load_payments(spark, data_dir).select(*columns)
+    return nullcontext(payments) if _is_cleaned(source) and not source.is_csv else staged(payments)
+
+
+def store_cleaned(cleaned: DataFrame, target: Folder) -> DataFrame:
+    """Write a cleaned table, mark it as such and return it as read back."""
+    written = target.write(cleaned)
+    (target / _CLEANED_MARKER).write_text()
+    return written
+
+
+def _is_cleaned(source: Folder) -> bool:
+    return source.is_folder() and (source / _CLEANED_MARKER).exists()

@@ -3,6 +3,9 @@
 Every node starts as a cluster, and clusters keep merging with their closest neighbour. A merge is allowed only
 if more than ``min_density`` of the possible edges between the two exist. That is the constant Potts model of
 Traag et al. (2011); unlike modularity, it finds the same rings however large the rest of the graph grows.
+
+A cluster that may not merge with any neighbour may not merge with a union of them either. It is final and
+leaves the loop with its links, so each step works on less than the one before.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from paysift.columns import COMPANY
 from paysift.graph.edges import degrees, neighbours
 from paysift.graph.rings import with_standing
+from paysift.operators.frames import union_all
 from paysift.session import run_concurrently
 from paysift.skew.joins import Lookup, attach
 from paysift.sources.workspace import checkpoint
@@ -36,12 +40,22 @@ class ClusterLimits:
     def allow(self, other_size: Column) -> Column:
         """Whether a cluster of the row's ``size`` may merge with one that it shares ``weight`` edges with."""
         size, weight = F.col("size"), F.col("weight")
-        return (size + other_size <= self.max_size) & (weight > self.min_density * size * other_size)
+        return (size + other_size <= self.max_size) & (weight > self.min_density * (size * other_size))
 
 
 DEFAULT_LIMITS = ClusterLimits()
 
 
+def suspicious_clusters(edges: DataFrame, companies: DataFrame, limits: ClusterLimits = DEFAULT_LIMITS) -> DataFrame:
+    """``tight_clusters`` with each member's standing and the cluster's flagged and unregistered members."""
+    cluster = Window.partitionBy(CLUSTER)
+    counts = {
+        "flagged_members": F.sum("is_flagged").over(cluster),
+        "unregistered_members": F.sum(1 - F.col("is_registered")).over(cluster),
+    }
+    return with_standing(tight_clusters(edges, limits), companies).withColumns(counts)
+
+
 def tight_clusters(edges: DataFrame, limits: ClusterLimits = DEFAULT_LIMITS) -> DataFrame:
     """Every node with its cluster, which is named after its smallest member, and that cluster's edges.
 
@@ -50,27 +64,16 @@ def tight_clusters(edges: DataFrame, limits: ClusterLimits = DEFAULT_LIMITS) ->
     """
     edges = checkpoint(edges)
     # One row for each cluster, with its bounded list of members and the sum of their degrees.
-    singles = degrees(edges).select(COMPANY, F.array(COMPANY), "degree")
-    clusters = checkpoint(singles.toDF("cluster", "members", "volume"))
+    clusters = degrees(edges).select(COMPANY, F.array(COMPANY), "degree").toDF("cluster", "members", "volume")
     links = neighbours(edges).toDF("cluster", "other").withColumn("weight", F.lit(1))
-    while True:
-        choices = Lookup.of(_choices(links, clusters, limits), "cluster")
-        if choices.size == 0:
-            return _members(clusters, links)
-        moves = Lookup.of(_moves(_requests(choices), limits), "cluster")
+    final = []
+    while (choices := Lookup.of(_choices(links, clusters, limits), "cluster")).size:
+        moves = Lookup.of(_moves(choices, limits), "cluster")
         merged = {"clusters": _merged_clusters(clusters, moves), "links": _merged_links(links, moves)}
-        steps = {name: partial(checkpoint, table) for name, table in merged.items()}
-        clusters, links = run_concurrently(edges.sparkSession, steps).values()
-
-
-def suspicious_clusters(edges: DataFrame, companies: DataFrame, limits: ClusterLimits = DEFAULT_LIMITS) -> DataFrame:
-    """``tight_clusters`` with each member's standing and the cluster's flagged and unregistered members."""
-    cluster = Window.partitionBy(CLUSTER)
-    counts = {
-        "flagged_members": F.sum("is_flagged").over(cluster),
-        "unregistered_members": F.sum(1 - F.col("is_registered")).over(cluster),
-    }
-    return with_standing(tight_clusters(edges, limits), companies).withColumns(counts)
+        stored = run_concurrently(edges.sparkSession, {name: partial(checkpoint, merged[name]) for name in merged})
+        final.append(stored["clusters"].where("is_final"))
+        clusters, links = stored["clusters"].where("NOT is_final"), stored["links"]
+    return _members(union_all([*final, clusters]), edges)
 
 
 def _choices(links: DataFrame, clusters: DataFrame, limits: ClusterLimits) -> DataFrame:
@@ -85,62 +88,63 @@ def _choices(links: DataFrame, clusters: DataFrame, limits: ClusterLimits) -> Da
     return allowed.groupBy("cluster", "volume").agg(choice).select("cluster", "volume", "choice.*")
 
 
-def _requests(choices: Lookup) -> DataFrame:
-    """The choices that are due. They form trees, since of two mutual ones only the lesser cluster's is kept."""
-    answer = choices.table.selectExpr("cluster AS other", "volume AS other_volume", "distance AS other_distance")
-    return (
-        attach(choices.table, Lookup(answer, ("other",), choices.size))
+def _moves(choices: Lookup, limits: ClusterLimits) -> DataFrame:
+    """Where each cluster with a choice is ``moved_to``; itself if it has to wait.
+
+    Of two mutual choices only the lesser cluster's counts, which leaves trees. Their leaves move, the closest
+    first, as long as the limits allow.
+    """
+    answers = choices.table.selectExpr("cluster AS other", "volume AS other_volume", "distance AS other_distance")
+    requests = (
+        attach(choices.table, Lookup(answers, ("other",), choices.size))
         .where(f"distance.looseness <= {_PATIENCE} * other_distance.looseness")
         .where("distance != other_distance OR volume < other_volume OR (volume = other_volume AND cluster < other)")
     )
-
-
-def _moves(requests: DataFrame, limits: ClusterLimits) -> DataFrame:
-    """The requests that are granted: of clusters that nobody joins, closest first, while the limits allow."""
-    joined = requests.select(F.col("other").alias("cluster")).distinct()
     queue = Window.partitionBy("other").orderBy("distance")
     size_on_arrival = F.col("other_size") + F.sum("size").over(queue) - F.col("size")
-    return (
-        requests.join(joined, "cluster", "left_anti")
+    granted = (
+        requests.join(requests.selectExpr("other AS cluster").distinct(), "cluster", "left_anti")
         # No more could fit, and Spark applies this limit before the shuffle. The rest choose again next time.
         .withColumn("place", F.row_number().over(queue))
         .where(F.col("place") < limits.max_size)
-        .withColumn("fits", limits.allow(size_on_arrival))
-        .where("fits")
-        .select("cluster", F.col("other").alias("moved_to"))
+        .select("cluster", F.when(limits.allow(size_on_arrival), F.col("other")).alias("moved_to"))
     )
+    everyone = choices.table.select("cluster").join(granted, "cluster", "left")
+    return everyone.withColumn("moved_to", F.coalesce("moved_to", "cluster"))
 
 
 def _merged_clusters(clusters: DataFrame, moves: Lookup) -> DataFrame:
     return (
         attach(clusters, moves)
-        .groupBy(F.coalesce("moved_to", "cluster").alias("cluster"))
+        .groupBy(F.coalesce("moved_to", "cluster").alias("cluster"), F.isnull("moved_to").alias("is_final"))
         .agg(F.flatten(F.collect_list("members")).alias("members"), F.sum("volume").alias("volume"))
     )
 
 
 def _merged_links(links: DataFrame, moves: Lookup) -> DataFrame:
     other_moves = moves.renamed({"cluster": "other", "moved_to": "other_moved_to"})
-    moved = attach(links, moves, other_moves).withColumns(
-        {"cluster": F.coalesce("moved_to", "cluster"), "other": F.coalesce("other_moved_to", "other")}
-    )
-    between = moved.where(F.col("cluster") != F.col("other"))
-    return between.groupBy("cluster", "other").agg(F.sum("weight").alias("weight"))
+    between = attach(links, moves, other_moves, how="inner").where("moved_to != other_moved_to")
+    return between.groupBy("moved_to", "other_moved_to").sum("weight").toDF(*links.columns)
 
 
-def _members(clusters: DataFrame, links: DataFrame) -> DataFrame:
-    outward = links.groupBy("cluster").agg(F.sum("weight").alias("external_edges"))
-    size = F.size("members").cast("long")
-    internal = ((F.col("volume") - F.col("external_edges")) / 2).cast("long")
-    return (
-        clusters.join(outward, "cluster", "left")
-        .fillna({"external_edges": 0})
-        .select(
-            F.explode("members").alias(COMPANY),
-            F.array_min("members").alias(CLUSTER),
-            size.alias("cluster_size"),
-            internal.alias("internal_edges"),
-            "external_edges",
-            F.zeroifnull(F.try_divide(2 * internal, size * (size - 1))).alias("density"),
-        )
+def _members(clusters: DataFrame, edges: DataFrame) -> DataFrame:
+    exploded = clusters.select(
+        F.explode("members").alias(COMPANY),
+        F.array_min("members").alias(CLUSTER),
+        F.size("members").cast("long").alias("cluster_size"),
+        "volume",
+    )
+    members = Lookup.of(exploded, COMPANY)
+    names = Lookup(members.table.select(COMPANY, CLUSTER), members.keys, members.size)
+    ends = attach(edges, names.renamed({COMPANY: "src"}), names.renamed({COMPANY: "dst", CLUSTER: "far_cluster"}))
+    inside = ends.where(F.col(CLUSTER) == F.col("far_cluster")).groupBy(CLUSTER).count()
+
+    size, internal = F.col("cluster_size"), F.zeroifnull("count")
+    return members.table.join(inside, CLUSTER, "left").select(
+        COMPANY,
+        CLUSTER,
+        size,
+        internal.alias("internal_edges"),
+        (F.col("volume") - 2 * internal).alias("external_edges"),
+        F.zeroifnull(F.try_divide(2 * internal, size * (size - 1))).alias("density"),
     )

@@ -74,7 +74,9 @@ def _search_small_remainders(edges: DataFrame, nodes: DataFrame, hops: int) -> t
     is_open = F.col("hops").isNull() | (F.col("hops") == hops)
     labels = Lookup.of(nodes.where(is_open).drop("hops"), COMPANY)
     ends = (labels.renamed({COMPANY: end, NEAREST: f"{end}_label"}) for end in ("src", "dst"))
-    remainder = checkpoint(Network(attach(edges, *ends, how="inner")).edges_with_component())
+    network = Network(attach(edges, *ends, how="inner"))
+    sizes = Lookup.of(network.components(), COMPONENT)
+    remainder = checkpoint(attach(network.with_component(network.edges, "src"), sizes, costly=True))
 
     is_small = F.col("edge_count") <= max_group_rows(edges.sparkSession)
     small_parts = remainder.where(is_small).groupBy(COMPONENT)

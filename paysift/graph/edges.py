@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.columns import BUYER, COMPANY, PAIR, SELLER
@@ -11,10 +11,19 @@ from paysift.operators.parties import has_flagged_side, with_flags
 NEIGHBOUR = "neighbour_id"
 
 
+def between_companies(pairs: DataFrame) -> DataFrame:
+    """The rows whose buyer and seller are both known and differ."""
+    return pairs.where(F.col(BUYER) != F.col(SELLER))
+
+
+def edge_ends() -> list[Column]:
+    """The edge on which a payment lies."""
+    return [F.least(*PAIR).alias("src"), F.greatest(*PAIR).alias("dst")]
+
+
 def trade_edges(pairs: DataFrame) -> DataFrame:
     """One edge for any two different companies that traded, however often and in whichever direction."""
-    ends = (F.least(*PAIR).alias("src"), F.greatest(*PAIR).alias("dst"))
-    return _between_companies(pairs).select(*ends).distinct()
+    return between_companies(pairs).select(*edge_ends()).distinct()
 
 
 def fraud_edge_list(payments: DataFrame, companies: DataFrame) -> DataFrame:
@@ -24,7 +33,7 @@ def fraud_edge_list(payments: DataFrame, companies: DataFrame) -> DataFrame:
     account that nobody vouches for. A buyer in that state is not.
     """
     seller_unknown = F.col("seller_fraud_flag").isNull() | F.col("seller_blacklist_flag").isNull()
-    flagged = with_flags(_between_companies(payments), companies)
+    flagged = with_flags(between_companies(payments), companies)
     return flagged.where(has_flagged_side() | seller_unknown).select(*PAIR)
 
 
@@ -41,7 +50,3 @@ def neighbours(edges: DataFrame) -> DataFrame:
 def degrees(edges: DataFrame) -> DataFrame:
     """Each node's number of neighbours."""
     return neighbours(edges).groupBy(COMPANY).agg(F.count("*").alias("degree"))
-
-
-def _between_companies(pairs: DataFrame) -> DataFrame:
-    return pairs.where(F.col(BUYER) != F.col(SELLER))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.columns import COMPANY
@@ -24,28 +24,32 @@ class Network:
 
     def __init__(self, edges: DataFrame):
         self.edges, edge_count = checkpoint_counting(edges)
-        components = connected_components(self.edges, task_count(edges.sparkSession, edge_count))
-        self.nodes = checkpoint(degrees(self.edges).join(components, COMPANY))
+        labels = connected_components(self.edges, task_count(edges.sparkSession, edge_count))
+        self.nodes = checkpoint(degrees(self.edges).join(labels, COMPANY))
 
-    def component_sizes(self) -> DataFrame:
-        """The ``node_count``, ``edge_count`` and ``size_rank`` of every component."""
+    def components(self) -> DataFrame:
+        """The ``node_count`` and ``edge_count`` of every component."""
+        edge_count = (F.sum("degree") / 2).cast("long")
+        return self.nodes.groupBy(COMPONENT).agg(F.count("*").alias("node_count"), edge_count.alias("edge_count"))
 
-        def rank(sizes: DataFrame, all_components: Groups) -> DataFrame:
-            return all_components.with_position(sizes, _largest_first(), "size_rank")
+    def component_sizes(self) -> DataFrame:
+        """The ``components`` with their ``size_rank``."""
 
-        return per_group(self._sizes(), [], rank)
+        def rank(components: DataFrame, whole_graph: Groups) -> DataFrame:
+            return whole_graph.with_position(components, _largest_first(), "size_rank")
 
-    def edges_with_component(self) -> DataFrame:
-        """The edges with the ``component_id``, ``node_count`` and ``edge_count`` of their component."""
-        nodes = attach(self.nodes.drop("degree"), Lookup.of(self._sizes(), COMPONENT))
-        return attach(self.edges, Lookup.of(nodes.withColumnRenamed(COMPANY, "src"), "src"))
+        return per_group(self.components(), [], rank)
 
     def component(self, rank: int) -> Component:
         """The component of a size rank. It is empty if the graph has fewer."""
         if rank < 1:
             raise ValueError("Size ranks start at 1.")
-        found = self._sizes().orderBy(_largest_first()).take(rank)[rank - 1 :]
-        return Component(self, found[0][COMPONENT], found[0].node_count) if found else Component(self, None, 0)
+        found = self.components().orderBy(_largest_first()).offset(rank - 1).first()
+        return Component(self, found[COMPONENT], found.node_count) if found else Component(self, None, 0)
+
+    def with_component(self, table: DataFrame, column: str) -> DataFrame:
+        """Add the ``component_id`` of the node that ``column`` names."""
+        return attach(table, Lookup.of(self.nodes.select(F.col(COMPANY).alias(column), COMPONENT), column))
 
     def split_nodes(self) -> DataFrame:
         """The nodes, with ``in_largest`` telling the main network from the rest."""
@@ -57,15 +61,11 @@ class Network:
         ``is_central`` marks the best-connected node of the main network and that of all the rest.
         """
         nodes = self.split_nodes()
-        best = nodes.groupBy("in_largest").agg(F.min_by(COMPANY, F.struct(-F.col("degree"), COMPANY)))
-        central = [company for _, company in best.collect()]
-        sizes = Lookup.of(self._sizes().select(COMPONENT, F.col("node_count").alias("component_size")), COMPONENT)
+        central = [side.hub for side in nodes.groupBy("in_largest").agg(best_connected().alias("hub")).collect()]
+        sizes = self.components().select(COMPONENT, F.col("node_count").alias("component_size"))
         is_central = as_flag(F.col(COMPANY).isin(central)).alias("is_central")
-        return attach(nodes, sizes).select(*self.nodes.columns, "component_size", "in_largest", is_central)
-
-    def _sizes(self) -> DataFrame:
-        edge_count = (F.sum("degree") / 2).cast("long")
-        return self.nodes.groupBy(COMPONENT).agg(F.count("*").alias("node_count"), edge_count.alias("edge_count"))
+        sized = attach(nodes, Lookup.of(sizes, COMPONENT))
+        return sized.select(*self.nodes.columns, "component_size", "in_largest", is_central)
 
 
 class Component:
@@ -92,12 +92,17 @@ class Component:
         share = F.col("degree") / (self.node_count - 1)
         return self.nodes.select(COMPANY, "degree", share.alias("degree_centrality"))
 
-    def eigenvector_centrality(self, **options) -> DataFrame:
+    def eigenvector_centrality(self) -> DataFrame:
         """Each member's score; see ``paysift.graph.eigenvector``."""
         if self.node_count <= SMALL_RING:
             return small_ring_centrality(self.edges())
-        return eigenvector_centrality(checkpoint(self.edges()), **options)
+        return eigenvector_centrality(checkpoint(self.edges().drop(COMPONENT)))
+
+
+def best_connected() -> Column:
+    """Aggregate over nodes: the one with the most neighbours. Ties go to the smallest id."""
+    return F.min_by(COMPANY, F.struct(-F.col("degree"), COMPANY))
 
 
-def _largest_first() -> list:
+def _largest_first() -> list[Column]:
     return [F.desc("node_count"), F.asc(COMPONENT)]

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.columns import BLACKLIST_FLAG, BUYER, COMPANY, FRAUD_FLAG, SELLER, TESTING_FLAG
+from paysift.columns import AMOUNT, BLACKLIST_FLAG, BUYER, COMPANY, CREATED, FRAUD_FLAG, TESTING_FLAG
 from paysift.functions.numeric import as_flag
+from paysift.graph.components import COMPONENT
+from paysift.graph.edges import between_companies, edge_ends
 from paysift.graph.eigenvector import SCORE
-from paysift.graph.network import Component, Network
+from paysift.graph.network import Component, Network, best_connected
 from paysift.operators.frames import overall, stack, top, union_all
 from paysift.operators.parties import company_flags, is_flagged
 from paysift.session import run_concurrently
@@ -37,7 +39,7 @@ def with_standing(nodes: DataFrame, companies: DataFrame) -> DataFrame:
 
 def component_transactions(payments: DataFrame, component: Component) -> DataFrame:
     """The payments between different members. If a member pays another company, that is a member too."""
-    return component.rows_of_members(payments.where(F.col(BUYER) != F.col(SELLER)), BUYER)
+    return component.rows_of_members(between_companies(payments), BUYER)
 
 
 def component_members(companies: DataFrame, component: Component) -> DataFrame:
@@ -83,6 +85,33 @@ def ring_members(component: Component, companies: DataFrame) -> DataFrame:
     return with_profile(component.degree_centrality().join(component.eigenvector_centrality(), COMPANY), companies)
 
 
+def ring_summary(network: Network, payments: DataFrame, companies: DataFrame) -> DataFrame:
+    """One row for each ring, to decide which to investigate first.
+
+    It has the ring's size, its best-connected member, its flagged and unregistered members, and the number,
+    total and time range of all payments along its edges, in either direction.
+    """
+    members = with_standing(network.nodes, companies).groupBy(COMPONENT).agg(
+        best_connected().alias("central_company_id"),
+        F.sum("is_flagged").alias("flagged_members"),
+        F.count_if(F.col("is_registered") == 0).alias("unregistered_members"),
+    )
+    per_edge = between_companies(payments).groupBy(*edge_ends()).agg(
+        F.count("*").alias("payments"),
+        F.sum(AMOUNT).alias("amount"),
+        F.min(CREATED).alias("first"),
+        F.max(CREATED).alias("last"),
+    )
+    ring_edges = network.with_component(network.edges, "src")
+    traffic = per_edge.join(ring_edges, ["src", "dst"]).groupBy(COMPONENT).agg(
+        F.sum("payments").alias("total_transactions"),
+        F.sum("amount").alias("total_amount"),
+        F.min("first").alias("first_transaction"),
+        F.max("last").alias("last_transaction"),
+    )
+    return network.components().join(members, COMPONENT).join(traffic, COMPONENT)
+
+
 def network_split(nodes: DataFrame) -> DataFrame:
     """The number of nodes overall, in the largest component and outside it, from ``Network.split_nodes``."""
     return nodes.agg(*_split_counts())
@@ -106,7 +135,7 @@ def registration_coverage(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _split_counts() -> list:
+def _split_counts() -> list[Column]:
     return [
         F.count("*").alias("node_count"),
         F.count_if(F.col("in_largest") == 1).alias("largest_nodes"),

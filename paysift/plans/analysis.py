@@ -1,6 +1,6 @@
 """The audit, feature, exploration and detection jobs.
 
-Each cleans the payments once into a staged Parquet copy, from which its tables read only their own columns.
+Each works on one Parquet copy of the cleaned payments, from which its tables read only their own columns.
 """
 
 from __future__ import annotations
@@ -12,19 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.columns import AMOUNT, CREATED, PAIR, PAYMENT_DETAILS, PROMOTION
-from paysift.dataset import load_companies, load_payments
+from paysift.dataset import load_companies, scannable_payments
 from paysift.operators import amounts, audits, behaviour, exploration, promotions, rules, scaling
 from paysift.operators.frames import side_by_side, stack
 from paysift.sources.folders import Folder
-from paysift.sources.workspace import output_folder, staged
+from paysift.sources.workspace import output_folder
 
 
 def integrity_audit_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every integrity audit, and store and return the number of findings of each."""
     output = output_folder(spark, output_dir, "audit")
-    with staged(load_payments(spark, data_dir).select(*PAIR, AMOUNT, PROMOTION)) as payments:
+    with scannable_payments(spark, data_dir, *PAIR, AMOUNT, PROMOTION) as payments:
         findings = audits.integrity_findings(payments, load_companies(spark, data_dir))
-        return (output / "integrity_audit_report.parquet").write_parquet(findings)
+        return (output / "integrity_audit_report.parquet").write(findings)
 
 
 def write_feature_tables(payments: DataFrame, output: Folder) -> dict[str, DataFrame]:
@@ -40,7 +40,7 @@ def write_feature_tables(payments: DataFrame, output: Folder) -> dict[str, DataF
 
 def build_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the four feature tables, and return each one's row count and the total of its feature."""
-    with staged(load_payments(spark, data_dir)) as payments:
+    with scannable_payments(spark, data_dir, "*") as payments:
         written = write_feature_tables(payments, output_folder(spark, output_dir, "features"))
     features = {
         "relationship_score": F.col("relationship_score"),
@@ -66,7 +66,7 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
         "headlines": _headlines,
     }
     output = output_folder(spark, output_dir, "exploration")
-    with staged(load_payments(spark, data_dir).select(*PAIR, AMOUNT, CREATED, PROMOTION)) as payments:
+    with scannable_payments(spark, data_dir, *PAIR, AMOUNT, CREATED, PROMOTION) as payments:
         return output.write_tables({name: partial(build, payments) for name, build in tables.items()})["headlines"]
 
 
@@ -81,7 +81,7 @@ def run_detection_rules(spark: SparkSession, data_dir: str, output_dir: str | No
         "off_hours_profile": (rules.off_hours_profile, "avg_daily_transaction_frequency"),
         "flagged_connections": (partial(rules.flagged_connections, companies=companies), "total_transactions"),
     }
-    with staged(load_payments(spark, data_dir).select(*PAYMENT_DETAILS, PROMOTION)) as payments:
+    with scannable_payments(spark, data_dir, *PAYMENT_DETAILS, PROMOTION) as payments:
         written = output.write_tables({name: partial(rule, payments) for name, (rule, _) in detectors.items()})
     measures = {name: F.col(measure) for name, (_, measure) in detectors.items()}
     return _control_totals(written, measures).toDF("rule_name", "row_count", "measure_total")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paysift.columns import PAIR
-from paysift.dataset import load_cleaned
+from paysift.dataset import load_cleaned, store_cleaned
 from paysift.functions.clock import parse_month
 from paysift.operators import promotions, reports, rules
 from paysift.operators.frames import stack
@@ -56,7 +57,7 @@ class FullRun:
         check_schemas(spark, data_dir)
         self.spark, self.data_dir, self.output, self.month = spark, data_dir, output, month
         sources = (locate_table(spark, data_dir, name) for name in PAYMENT_TABLES)
-        self._inputs = {source.path: source.fingerprint() for source in sources}
+        self._inputs = {source.uri(): source.fingerprint() for source in sources}
 
     def run(self) -> None:
         """Run the unfinished stages. The rings need only the cleaned tables, so they run beside the rest."""
@@ -78,10 +79,10 @@ class FullRun:
             raise UnfinishedStage(f"Stage {stage} has not finished, so {name} may be incomplete.")
         if name == "fraud_edge_list":
             pair = StructType([SCHEMAS[TRANSACTIONS][party] for party in PAIR])
-            return (self.output / stage / f"{name}.csv").read_csv(pair)
-        return (self.output / stage / f"{name}.parquet").read_parquet(SCHEMAS.get(name))
+            return (self.output / stage / f"{name}.csv").read(pair)
+        return (self.output / stage / f"{name}.parquet").read(SCHEMAS.get(name))
 
-    def _run_stage(self, stage: str, write) -> None:
+    def _run_stage(self, stage: str, write: Callable[[Folder], None]) -> None:
         if self.is_finished(stage):
             log.info("Stage %s is already finished", stage)
             return
@@ -97,7 +98,10 @@ class FullRun:
         return json.dumps({"inputs": self._inputs, "month": self.month if stage == "reports" else None})
 
     def _write_cleaned(self, folder: Folder) -> None:
-        folder.write_tables({name: partial(load_cleaned, self.spark, self.data_dir, name) for name in PAYMENT_TABLES})
+        def write(name: str) -> None:
+            store_cleaned(load_cleaned(self.spark, self.data_dir, name), folder / f"{name}.parquet")
+
+        run_concurrently(self.spark, {name: partial(write, name) for name in PAYMENT_TABLES})
 
     def _write_features(self, folder: Folder) -> None:
         write_feature_tables(self.read("clean", TRANSACTIONS), folder)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.operators.cleaning import clean
+from paysift.dataset import load_cleaned, store_cleaned
 from paysift.operators.frames import literal_rows, union_all
 from paysift.session import run_concurrently
 from paysift.sources.csv_records import HEADER_LINE, parse_export
@@ -69,25 +69,28 @@ def _judged_records(lines: DataFrame, table: str) -> DataFrame:
     return checkpoint(parse_export(lines, table).withColumns(verdicts))
 
 
-def clean_payment_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the four tables into CSV folders, and return the cleaned payments as read back.
+def clean_payment_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_parquet: bool = False
+) -> DataFrame:
+    """Clean the four tables into CSV or Parquet folders, and return the cleaned payments as read back.
 
-    ``cleaning_report`` holds each table's number of rows before and after.
+    The output is a data folder that the other jobs need not clean again. Its ``cleaning_report`` holds each
+    table's number of rows before and after.
     """
     check_schemas(spark, data_dir)
     output = _folder_apart(spark, data_dir, output_dir, "cleaned")
     raw = read_payment_tables(spark, data_dir)
+    targets = {name: output / (f"{name}.parquet" if as_parquet else f"{name}.csv") for name in raw}
 
     def write(name: str) -> tuple[str, int, int]:
-        written = (output / f"{name}.csv").write_csv(clean(raw[name], name))
-        counts = name, raw[name].count(), written.count()
+        counts = name, raw[name].count(), store_cleaned(load_cleaned(spark, data_dir, name), targets[name]).count()
         log.info("%s: %d rows before cleaning, %d after", *counts)
         return counts
 
     counts = run_concurrently(spark, {name: partial(write, name) for name in raw})
     report = literal_rows(spark, counts.values(), "table_name string, raw_rows long, cleaned_rows long")
-    (output / "cleaning_report.parquet").write_parquet(report)
-    return (output / f"{TRANSACTIONS}.csv").read_csv(SCHEMAS[TRANSACTIONS])
+    (output / "cleaning_report.parquet").write(report)
+    return targets[TRANSACTIONS].read(SCHEMAS[TRANSACTIONS])
 
 
 def _folder_apart(spark: SparkSession, data_dir: str, output_dir: str | None, label: str) -> Folder:

@@ -50,7 +50,7 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str |
         features = anomaly.payment_features(metrics)
         model = anomaly.NormalBehaviour.fit(features)
         (output / "normal_behaviour.json").write_text(model.to_json())
-        return (output / "payment_anomaly_scores.parquet").write_parquet(model.score(features))
+        return (output / "payment_anomaly_scores.parquet").write(model.score(features))
 
 
 def _company_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def stream_clean_transactions(
 ) -> DataFrame:
     """Clean payments as they arrive, into a table without repeats."""
     folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, "clean_transactions")
-    return monitors.clean_transactions(inbox.stream(), folder).catch_up()
+    return monitors.clean_transactions(inbox.stream(), folder).catch_up(inbox.total_rows)
 
 
 def stream_flagged_alerts(
@@ -35,7 +35,7 @@ def stream_flagged_alerts(
 ) -> DataFrame:
     """Raise an alert for every arriving payment of a fraud-flagged or blacklisted company."""
     folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, "flagged_alerts")
-    return monitors.flagged_alerts(inbox.stream(), load_companies(spark, data_dir), folder).catch_up()
+    return monitors.flagged_alerts(inbox.stream(), load_companies(spark, data_dir), folder).catch_up(inbox.total_rows)
 
 
 def stream_off_hours_bursts(
@@ -43,7 +43,7 @@ def stream_off_hours_bursts(
 ) -> DataFrame:
     """Keep the table of hours outside office time that have reached twelve payments."""
     folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, "off_hours_bursts")
-    return monitors.off_hours_bursts(inbox.stream(), folder).catch_up()
+    return monitors.off_hours_bursts(inbox.stream(), folder).catch_up(inbox.total_rows)
 
 
 def stream_promo_misuse(
@@ -51,7 +51,7 @@ def stream_promo_misuse(
 ) -> DataFrame:
     """Keep the list of buyers that reuse a promotion with one seller within 30 days."""
     folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, "promo_misuse")
-    return monitors.promo_misuse(inbox.stream(), folder).catch_up()
+    return monitors.promo_misuse(inbox.stream(), folder).catch_up(inbox.total_rows)
 
 
 def stream_baseline_scoring(
@@ -63,8 +63,8 @@ def stream_baseline_scoring(
 ) -> DataFrame:
     """Score the payments from ``start`` on against the baselines of the data folder's earlier payments."""
     folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, f"baseline_scores_from_{start}")
-    baselines = scoring.stored_baselines(load_payments(spark, data_dir), start, folder / "baselines")
-    return scoring.baseline_scores(inbox.stream(), baselines, start, folder).catch_up()
+    baselines = scoring.stored_baselines(load_payments(spark, data_dir), start, folder)
+    return scoring.baseline_scores(inbox.stream(), baselines, start, folder).catch_up(inbox.total_rows)
 
 
 def upsert_latest_payments(
@@ -83,4 +83,4 @@ def _prepare(
     folder = output_folder(spark, output_dir, "live") / name
     if inbox_dir:
         return folder, Inbox(Folder(spark, str(inbox_dir)))
-    return folder, Inbox.replaying(read_table(spark, data_dir, TRANSACTIONS), folder / "inbox")
+    return folder, Inbox.replaying(read_table(spark, data_dir, TRANSACTIONS), folder)

@@ -27,7 +27,7 @@ def trade_network_analysis(spark: SparkSession, data_dir: str, output_dir: str |
 
 def export_fraud_edge_list(payments: DataFrame, companies: DataFrame, output: Folder) -> DataFrame:
     """Store the fraud edge list as CSV and return it as read back."""
-    return (output / "fraud_edge_list.csv").write_csv(edges.fraud_edge_list(payments, companies))
+    return (output / "fraud_edge_list.csv").write(edges.fraud_edge_list(payments, companies))
 
 
 def fraud_edge_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

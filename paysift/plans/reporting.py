@@ -80,10 +80,10 @@ def monthly_fraud_report_backfill(
 def promo_misuse_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the log of buyers who used the same promotion at least three times."""
     misuse_log = output_folder(spark, output_dir, "misuse") / "promo_misuse_report.parquet"
-    return misuse_log.write_parquet(promotions.promo_misuse_report(load_payments(spark, data_dir)))
+    return misuse_log.write(promotions.promo_misuse_report(load_payments(spark, data_dir)))
 
 
 def fraud_trend_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the dashboard table of payments by day, method and fraud flag, with all subtotals."""
     cube = reports.fraud_trend_cube(load_payments(spark, data_dir), load_companies(spark, data_dir))
-    return (output_folder(spark, output_dir, "dashboard") / "fraud_trend_cube.parquet").write_parquet(cube)
+    return (output_folder(spark, output_dir, "dashboard") / "fraud_trend_cube.parquet").write(cube)

@@ -70,6 +70,12 @@ def secondary_ring(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.ring_members(ring, load_companies(spark, data_dir))
 
 
+def fraud_ring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fraud ring's size, central account, flagged and unregistered members, and the money moved in it."""
+    network = Network(fraud_graph_edges(spark, data_dir))
+    return rings.ring_summary(network, load_payments(spark, data_dir), load_companies(spark, data_dir))
+
+
 def distance_to_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading steps from each account to the nearest fraud-flagged or blacklisted company."""
     return distances.distance_to_flagged(trade_graph_edges(spark, data_dir), load_companies(spark, data_dir))

@@ -83,6 +83,23 @@ SELECT count(*) AS node_count, count(*) FILTER (size_rank = 1) AS largest_nodes,
 FROM (SELECT *, company_id IN (SELECT company_id FROM companies) AS listed FROM {FRAUD_NODES})
 """
 
+FRAUD_RING_SUMMARY = f"""
+WITH nodes AS MATERIALIZED {FRAUD_NODES}, members AS (
+    SELECT component_id, count(*) AS node_count, (sum(degree) // 2)::BIGINT AS edge_count,
+           first(company_id ORDER BY degree DESC, company_id) AS central_company_id,
+           count(*) FILTER (company_id IN (SELECT company_id FROM ({FLAGGED_COMPANIES}))) AS flagged_members,
+           count(*) FILTER (company_id NOT IN (SELECT company_id FROM companies)) AS unregistered_members
+    FROM nodes GROUP BY component_id
+), traffic AS (
+    SELECT component_id, count(*) AS total_transactions, sum(transaction_amount) AS total_amount,
+           min(transaction_created_datetime) AS first_transaction,
+           max(transaction_created_datetime) AS last_transaction
+    FROM {PAYMENTS} JOIN {_arcs_of(FRAUD_GRAPH_EDGES)} ON here = buyer_id AND there = seller_id
+    JOIN nodes ON company_id = buyer_id GROUP BY component_id
+)
+SELECT * FROM members JOIN traffic USING (component_id)
+"""
+
 DISTANCE_TO_FLAGGED = f"""
 WITH RECURSIVE arcs AS MATERIALIZED {_arcs_of(TRADE_GRAPH_EDGES)},
 reached(company_id, hops, nearest_flagged_id) USING KEY (company_id) AS (

@@ -28,7 +28,10 @@ _CSV_ROWS_PER_FILE = 1_000_000
 
 @dataclass(frozen=True)
 class Folder:
-    """A path and the session to reach it with. ``folder / "name"`` is the path below it."""
+    """A path and the session to reach it with. ``folder / "name"`` is the path below it.
+
+    A table is CSV if its path ends in ``.csv``, and Parquet otherwise.
+    """
 
     spark: SparkSession
     path: str
@@ -36,33 +39,36 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def uri(self) -> str:
-        """The absolute path with its scheme, the same however the path was spelt."""
-        file_system, path = self.resolve()
-        return file_system.makeQualified(path).toString()
+    @property
+    def is_csv(self) -> bool:
+        return self.path.rstrip("/").endswith(".csv")
 
-    def exists(self) -> bool:
-        file_system, path = self.resolve()
-        return file_system.exists(path)
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The table at this path. In CSV an empty field is null, ``""`` is empty text and a bad record an error."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if not self.is_csv:
+            return reader.parquet(self.path)
+        # Spark reads both kinds of empty field as null unless null is spelt in a way that never occurs.
+        unused_text = uuid.uuid4().hex
+        strict = {"multiLine": True, "nullValue": unused_text, "mode": "FAILFAST", "enforceSchema": False}
+        return reader.options(**_CSV_DIALECT, **strict).csv(self.path)
+
+    def write(self, table: DataFrame, mode: str = "overwrite") -> DataFrame:
+        """Store ``table`` here, by default in place of its earlier version, and return it as read back."""
+        writer = table.write.mode(mode)
+        if self.is_csv:
+            writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(self.path)
+        else:
+            writer.parquet(self.path)
+        return self.read(table.schema)
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        file_system, path = self.resolve()
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    def write_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Build several tables side by side, store each as ``<name>.parquet`` and return them as read back."""
 
-    def fingerprint(self) -> list[int]:
-        """Numbers that change when the content is replaced or added to: files, bytes and time of change."""
-        file_system, path = self.resolve()
-        content = file_system.getContentSummary(path)
-        return [content.getFileCount(), content.getLength(), file_system.getFileStatus(path).getModificationTime()]
+        def write(name: str) -> DataFrame:
+            return (self / f"{name}.parquet").write(builders[name]())
 
-    def write_text(self, text: str = "") -> None:
-        """Store a short note at this path. An empty one is either there or not, which makes it a marker."""
-        file_system, path = self.resolve()
-        with closing(file_system.create(path)) as stream:
-            stream.write(text.encode())
+        return run_concurrently(self.spark, {name: partial(write, name) for name in builders})
 
     def read_text(self) -> str:
         """The note at this path; empty if there is none."""
@@ -72,39 +78,37 @@ class Folder:
         with closing(file_system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def read_parquet(self, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path)
+    def write_text(self, text: str = "") -> None:
+        """Store a short note at this path. An empty one is either there or not, which makes it a marker."""
+        file_system, path = self.resolve()
+        with closing(file_system.create(path)) as stream:
+            stream.write(text.encode())
 
-    def write_parquet(self, table: DataFrame, mode: str = "overwrite") -> DataFrame:
-        """Store ``table``, by default in place of any earlier version, and return it as read back."""
-        table.write.mode(mode).parquet(self.path)
-        return self.read_parquet(table.schema)
+    def exists(self) -> bool:
+        file_system, path = self.resolve()
+        return file_system.exists(path)
 
-    def write_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Build several tables side by side, store each as ``<name>.parquet`` and return them as read back."""
+    def is_folder(self) -> bool:
+        file_system, path = self.resolve()
+        return file_system.isDirectory(path)
 
-        def write(name: str) -> DataFrame:
-            return (self / f"{name}.parquet").write_parquet(builders[name]())
+    def names(self) -> list[str]:
+        """The sorted names of the entries that Spark does not hide; none if the folder does not exist."""
+        file_system, path = self.resolve()
+        entries = file_system.listStatus(path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
-        return run_concurrently(self.spark, {name: partial(write, name) for name in builders})
+    def uri(self) -> str:
+        """The absolute path with its scheme, the same however the path was spelt."""
+        file_system, path = self.resolve()
+        return file_system.makeQualified(path).toString()
 
-    def read_csv(self, schema: StructType) -> DataFrame:
-        """Read CSV in which an empty field is null and ``""`` is empty text. A bad record is an error."""
-        # Spark reads both kinds of empty field as null unless null is spelt in a way that never occurs.
-        unused_text = uuid.uuid4().hex
-        return (
-            self.spark.read.schema(schema)
-            .options(**_CSV_DIALECT, multiLine=True, nullValue=unused_text)
-            .options(mode="FAILFAST", enforceSchema=False)
-            .csv(self.path)
-        )
-
-    def write_csv(self, table: DataFrame, mode: str = "overwrite") -> DataFrame:
-        """Store ``table`` as CSV, by default in place of any earlier version, and return it as read back."""
-        writer = table.write.mode(mode).options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
-        writer.csv(self.path)
-        return self.read_csv(table.schema)
+    def fingerprint(self) -> list[int]:
+        """Numbers that change when the content is replaced or added to: files, bytes and time of change."""
+        file_system, path = self.resolve()
+        content = file_system.getContentSummary(path)
+        return [content.getFileCount(), content.getLength(), file_system.getFileStatus(path).getModificationTime()]
 
     def resolve(self):
         """The Hadoop file system and path objects."""

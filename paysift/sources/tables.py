@@ -16,8 +16,7 @@ class SchemaError(ValueError):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table under its declared schema."""
-    source = locate_table(spark, data_dir, name)
-    return source.read_csv(SCHEMAS[name]) if _is_csv(source) else source.read_parquet(SCHEMAS[name])
+    return locate_table(spark, data_dir, name).read(SCHEMAS[name])
 
 
 def read_payment_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -41,10 +40,10 @@ def _problems(source: Folder, name: str) -> list[str]:
     declared = SCHEMAS[name]
     if not source.exists():
         return [f"nothing at {source.path}"]
-    if _is_csv(source):
+    if source.is_csv:
         header = source.spark.read.csv(source.path, header=True).columns
         return [] if header == declared.names else [f"the header is {header}, expected {declared.names}"]
-    stored = dict(source.read_parquet().dtypes)
+    stored = dict(source.read().dtypes)
     return [
         f"{field.name} is {stored.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
         for field in declared
@@ -56,7 +55,3 @@ def locate_table(spark: SparkSession, data_dir: str, name: str) -> Folder:
     """Where a table is stored. Parquet wins if there are both forms."""
     parquet, csv = (Folder(spark, str(data_dir)) / f"{name}.{suffix}" for suffix in ("parquet", "csv"))
     return parquet if parquet.exists() or not csv.exists() else csv
-
-
-def _is_csv(source: Folder) -> bool:
-    return source.path.endswith(".csv")

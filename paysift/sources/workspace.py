@@ -65,7 +65,7 @@ def checkpoint(table: DataFrame) -> DataFrame:
     # A checkpoint inherits the size estimate of its plan, which every join multiplies. In a loop that number
     # soon has so many digits that planning takes hours. A written table starts again from its true size.
     if estimated_bytes(stored) > _RUNAWAY_ESTIMATE:
-        return new_folder(table.sparkSession, "resized").write_parquet(stored)
+        return new_folder(table.sparkSession, "resized").write(stored)
     return stored
 
 
@@ -95,7 +95,7 @@ def staged(table: DataFrame) -> Iterator[DataFrame]:
     """A Parquet copy of ``table`` for the length of the block, for jobs that scan it several times."""
     folder = new_folder(table.sparkSession, "staged")
     try:
-        yield folder.write_parquet(table)
+        yield folder.write(table)
     finally:
         file_system, path = folder.resolve()
         file_system.delete(path, True)

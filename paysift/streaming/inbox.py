@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,31 +13,37 @@ from paysift.sources.schemas import SCHEMAS, TRANSACTIONS
 
 @dataclass(frozen=True)
 class Inbox:
-    """Deliveries of raw payments. One that is still being written must have a name starting with ``_``."""
+    """Deliveries of raw payments. One that is still being written must have a name starting with ``_``.
+
+    ``total_rows`` is known only for an inbox that will receive nothing more.
+    """
 
     folder: Folder
     files_per_batch: int = 1000
+    total_rows: int | None = None
 
     @classmethod
     def replaying(cls, payments: DataFrame, folder: Folder, deliveries: int = 3) -> Inbox:
         """An inbox that delivers every row of a stored table, to run a live job over past payments.
 
-        Rows are dealt out in turn, without a shuffle. A folder that already holds a complete replay is kept,
-        so that a stopped job resumes on the same files.
+        Rows are dealt out in turn, without a shuffle, to a subfolder of ``folder``. A complete earlier replay
+        is kept, so that a stopped job resumes on the same files.
         """
-        if not (folder / "_REPLAYED").exists():
+        replay = folder / "replayed_deliveries"
+        if not (replay / "_REPLAYED").exists():
             dealt = payments.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), deliveries))
-            dealt.write.mode("overwrite").partitionBy("delivery").parquet(folder.path)
-            (folder / "_REPLAYED").write_text()
-        files = folder.read_parquet(payments.schema).inputFiles()
-        return cls(folder, max(1, math.floor(len(files) / deliveries)))
+            dealt.write.mode("overwrite").partitionBy("delivery").parquet(replay.path)
+            (replay / "_REPLAYED").write_text()
+        rows = replay.read(payments.schema)
+        files_per_delivery = max(1, len(rows.inputFiles()) // deliveries)
+        return cls(replay, min(files_per_delivery, cls.files_per_batch), rows.count())
 
     def deliveries(self) -> list[str]:
         """The names of the complete deliveries, in order."""
-        return [name for name in self.folder.names() if not name.startswith(("_", "."))]
+        return self.folder.names()
 
     def read(self, delivery: str) -> DataFrame:
-        return (self.folder / delivery).read_parquet(SCHEMAS[TRANSACTIONS])
+        return (self.folder / delivery).read(SCHEMAS[TRANSACTIONS])
 
     def stream(self) -> DataFrame:
         """All deliveries, present and future, as a stream of raw payments."""

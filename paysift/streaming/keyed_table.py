@@ -64,8 +64,7 @@ class KeyedTable:
         (self.folder / "commits" / ".".join(commit)).write_text()
 
     def _commits(self) -> list[_Commit]:
-        names = (self.folder / "commits").names()
-        return [_Commit(*name.split(".", 2)) for name in names if not name.startswith(".")]
+        return [_Commit(*name.split(".", 2)) for name in (self.folder / "commits").names()]
 
     def _data(self, commit: _Commit) -> str:
         return (self.folder / "data" / commit.version).path

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from paysift.session import session_settings, shuffle_partitions, task_count
 from paysift.sources.folders import Folder
 from paysift.streaming.keyed_table import KeyedTable
 
 # A copy of a payment may come any time later, so state is never evicted and has to live on disk.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -35,7 +35,7 @@ class LiveTable:
         """For rows that never change. Spark's file sink shows readers only complete batches."""
         table = folder / "table"
         writer = rows.writeStream.format("parquet").option("path", table.path)
-        return cls(folder, writer, lambda: table.read_parquet(rows.schema))
+        return cls(folder, writer, lambda: table.read(rows.schema))
 
     @classmethod
     def updating(cls, rows: DataFrame, table: KeyedTable, commit: Callable[[str, DataFrame], None]) -> LiveTable:
@@ -51,26 +51,23 @@ class LiveTable:
 
         return cls(table.folder, rows.writeStream.outputMode("update").foreachBatch(store), table.read)
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
+    def start(self, expected_rows: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``.
+
+        The first start fixes the number of state partitions, and every batch commits each of them. A stream
+        that will never exceed ``expected_rows`` gets no more than it needs.
+        """
+        spark = self.folder.spark
+        settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        if expected_rows is not None:
+            needed = min(shuffle_partitions(spark), task_count(spark, expected_rows))
+            settings["spark.sql.shuffle.partitions"] = str(needed)
         writer = self.writer.option("checkpointLocation", (self.folder / "checkpoint").path)
-        with _state_defaults(self.folder.spark):
+        # A stream copies the session's settings when it starts.
+        with session_settings(spark, settings):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, expected_rows: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(expected_rows, availableNow=True).awaitTermination()
         return self.read()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -7,26 +7,42 @@ among the rows that concern it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.columns import PAIR, PAYMENT_DETAILS, PROMOTION
 from paysift.functions.payments import OFFICE_HOURS, is_off_hours, uses_promotion
-from paysift.operators.cleaning import clean, drop_duplicate_rows
+from paysift.operators.cleaning import fill_promotion_id
 from paysift.operators.parties import has_flagged_side, side_is_flagged, with_raised_flags
 from paysift.operators.promotions import MAX_DAYS, MIN_USES, is_short_window_misuse, seller_usage
 from paysift.operators.rules import BURST_PAYMENTS, off_hours_traffic
 from paysift.sources.folders import Folder
-from paysift.sources.schemas import TRANSACTIONS
+from paysift.sources.schemas import SCHEMAS, TRANSACTIONS
 from paysift.streaming.keyed_table import KeyedTable
 from paysift.streaming.live import LiveTable
 
 
+def drop_copies(stream: DataFrame) -> DataFrame:
+    """Keep the first of any rows that are equal in all payment columns, across batches and restarts.
+
+    On a stream, Spark shuffles every row to do so. Thinning each Arrow batch first keeps a row that is copied
+    millions of times from flooding the one task that holds its state.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(SCHEMAS[TRANSACTIONS].names)
+
+
 def clean_transactions(stream: DataFrame, folder: Folder) -> LiveTable:
     """The cleaned payments, free of repeats across batches and restarts."""
-    return LiveTable.appending(clean(stream, TRANSACTIONS), folder)
+    return LiveTable.appending(fill_promotion_id(drop_copies(stream)), folder)
 
 
 def flagged_alerts(stream: DataFrame, companies: DataFrame, folder: Folder) -> LiveTable:
@@ -36,7 +52,7 @@ def flagged_alerts(stream: DataFrame, companies: DataFrame, folder: Folder) -> L
     """
     buyer, seller = side_is_flagged("buyer"), side_is_flagged("seller")
     side = F.when(buyer & seller, "both").when(buyer, "buyer").otherwise("seller")
-    flagged = with_raised_flags(stream, companies).where(has_flagged_side()).dropDuplicates(stream.columns)
+    flagged = drop_copies(with_raised_flags(stream, companies).where(has_flagged_side()))
     return LiveTable.appending(flagged.select(*PAYMENT_DETAILS, side.alias("flagged_side")), folder)
 
 
@@ -47,7 +63,7 @@ def off_hours_bursts(
     min_count: int = BURST_PAYMENTS,
 ) -> LiveTable:
     """The hours outside office time that have reached ``min_count`` payments, corrected as late ones come."""
-    payments = drop_duplicate_rows(stream.where(is_off_hours(office_hours)))
+    payments = drop_copies(stream.where(is_off_hours(office_hours)))
     bursts = off_hours_traffic(payments, office_hours).where(F.col("transaction_frequency") >= min_count)
     hours = KeyedTable(folder, bursts.schema, ["hour_start"])
     return LiveTable.updating(bursts, hours, hours.commit)
@@ -55,7 +71,7 @@ def off_hours_bursts(
 
 def promo_misuse(stream: DataFrame, folder: Folder, min_uses: int = MIN_USES, max_days: int = MAX_DAYS) -> LiveTable:
     """The open cases of short-window promotion misuse. A case that outgrows the window is withdrawn."""
-    usage = seller_usage(drop_duplicate_rows(stream.where(uses_promotion())))
+    usage = seller_usage(drop_copies(stream.where(uses_promotion())))
     repeated = usage.where(F.col("count_promotion_usage") >= min_uses)
     cases = KeyedTable(folder, repeated.schema, [*PAIR, PROMOTION])
     commit = partial(cases.commit, delete_where=~is_short_window_misuse(min_uses, max_days))

@@ -21,7 +21,7 @@ from paysift.functions.payments import has_buyer
 from paysift.operators import behaviour
 from paysift.operators.behaviour import BURST_FLAGS, DEFAULT_RULE, GAP, BurstRule
 from paysift.operators.frames import union_all
-from paysift.skew.groups import per_group
+from paysift.skew.groups import Groups, per_group
 from paysift.skew.joins import Lookup, attach
 from paysift.sources.folders import Folder
 from paysift.sources.workspace import staged
@@ -35,10 +35,11 @@ def stored_baselines(
     payments: DataFrame, start: dt.date, folder: Folder, rule: BurstRule = DEFAULT_RULE
 ) -> DataFrame:
     """The buyers' baselines from before ``start``. They are stored once, and a restart finds the same ones."""
-    if not (folder / "_STORED").exists():
-        folder.write_parquet(behaviour.buyer_baselines(payments.where(F.col(CREATED) < midnight(start)), rule))
-        (folder / "_STORED").write_text()
-    return folder.read_parquet()
+    table = folder / "baselines.parquet"
+    if not (table / "_STORED").exists():
+        table.write(behaviour.buyer_baselines(payments.where(F.col(CREATED) < midnight(start)), rule))
+        (table / "_STORED").write_text()
+    return table.read()
 
 
 def baseline_scores(
@@ -56,14 +57,16 @@ def baseline_scores(
     gap = behaviour.gap_since(F.coalesce("previous_payment", "last_payment"))
     verdicts = [as_flag(rule.has_baseline()).alias("has_baseline"), *rule.flags()]
 
+    def rescore(timelines: DataFrame, buyers: Groups) -> DataFrame:
+        gaps = behaviour.with_previous_payment(attach(timelines, known), buyers).withColumn(GAP, gap)
+        return gaps.where(F.col("is_open") & ~F.col(GAP).eqNullSafe(F.col("stored_gap"))).select("*", *verdicts)
+
     def commit(label: str, batch: DataFrame) -> None:
-        # An older payment that the baseline has not seen is kept unlisted, as it can precede one that is due.
-        overdue = attach(batch.where(~is_due & has_buyer()), known).where(is_unseen).select(batch.columns)
-        with staged(_timelines(batch.where(is_due).unionByName(overdue), scores)) as timelines:
-            ordered = per_group(timelines, [BUYER], behaviour.with_previous_payment).where("is_open")
-            gaps = attach(ordered, known, costly=True).withColumn(GAP, gap)
-            changed = gaps.where(~F.col(GAP).eqNullSafe(F.col("stored_gap")))
-            scores.commit(label, changed.select("*", *verdicts))
+        # An older payment that the baseline has not seen can precede one that is due, so its time is kept.
+        older = batch.where(~is_due & has_buyer()).groupBy(BUYER).agg(F.max(CREATED).alias(CREATED))
+        unseen = older.join(baselines, BUYER, "left").where(is_unseen).select(BUYER, CREATED)
+        with staged(_timelines(union_all([batch.where(is_due), unseen]), scores)) as timelines:
+            scores.commit(label, per_group(timelines, [BUYER], rescore))
 
     def read() -> DataFrame:
         return scores.read().where(is_due).select(*PAYMENT_DETAILS, GAP, *_VERDICTS)

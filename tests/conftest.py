@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from paysift.session import build_session
+from paysift.session import build_session, session_settings
 from tests import awkward_data
-from tests.helpers import LARGE_SCALE_SETTINGS, session_settings, write_data_folder
+from tests.helpers import LARGE_SCALE_SETTINGS, write_data_folder
 
 
 @pytest.fixture(scope="session")

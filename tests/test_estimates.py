@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from paysift.operators import estimates
 from paysift.queries import quick_looks
 from paysift.queries.shared_sql import HAS_FRAUD_SIDE, PAYMENTS, with_sides
-from tests.helpers import NOON, companies, rows_of, run_sql, session_settings
+from paysift.session import session_settings
+from tests.helpers import NOON, companies, rows_of, run_sql
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])

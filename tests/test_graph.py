@@ -14,8 +14,8 @@ from paysift.graph.edges import trade_edges
 from paysift.graph.eigenvector import NotConverged, eigenvector_centrality
 from paysift.graph.network import Network
 from paysift.queries import graphs, graphs_sql
-from paysift.session import GROUP_ROWS_SETTING
-from tests.helpers import companies, company, payment, payments, rows_of, run_sql, session_settings
+from paysift.session import GROUP_ROWS_SETTING, session_settings
+from tests.helpers import companies, company, payment, payments, rows_of, run_sql
 
 
 def graph(spark, pairs):

@@ -8,10 +8,10 @@ import pytest
 
 from paysift.catalog import entry_points, sql_definition
 from paysift.plans import analysis, full_run, ingestion, networks, reporting
-from paysift.queries import graphs_sql, quality_sql
+from paysift.queries import activity, graphs_sql, quality_sql
 from paysift.sources.folders import Folder
 from paysift.sources.tables import SchemaError, check_schemas, read_table
-from tests.helpers import assert_same_table, company, payment, rows_of, run_sql, write_data_folder
+from tests.helpers import assert_same_table, company, payment, plan_of, rows_of, run_sql, write_data_folder
 
 
 def assert_stored_as_defined(spark, path, data_dir) -> None:
@@ -46,6 +46,14 @@ def test_cleaning_stores_four_csv_tables_and_their_counts(spark, awkward_dir, tm
     assert rows_of(spark.read.parquet(str(tmp_path / "cleaning_report.parquet"))) == sorted(counts)
 
 
+def test_later_jobs_do_not_clean_a_cleaned_folder_again(spark, awkward_dir, tmp_path):
+    ingestion.clean_payment_tables(spark, awkward_dir, str(tmp_path), as_parquet=True)
+    for job in (activity.pair_frequency, analysis.run_detection_rules):
+        assert_same_table(job(spark, str(tmp_path)), run_sql(sql_definition(job), awkward_dir))
+    plan = plan_of(activity.pair_frequency(spark, str(tmp_path)))
+    assert "ReadSchema: struct<buyer_id:string,seller_id:string>" in plan
+
+
 @pytest.mark.parametrize("job", [ingestion.load_raw_exports, ingestion.clean_payment_tables])
 def test_the_input_tables_are_never_overwritten(spark, tmp_path, job):
     data_dir = write_data_folder(tmp_path)

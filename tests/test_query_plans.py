@@ -5,7 +5,8 @@ import re
 import pytest
 
 from paysift.queries import activity, campaigns, features, fraud, graphs, quality
-from tests.helpers import plan_of, session_settings
+from paysift.session import session_settings
+from tests.helpers import plan_of
 
 
 def operators(result) -> list[str]:

@@ -5,12 +5,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from paysift.session import GROUP_ROWS_SETTING, broadcast_limit
+from paysift.session import GROUP_ROWS_SETTING, broadcast_limit, session_settings
 from paysift.skew.distribution import Distribution
 from paysift.skew.groups import SlicedGroups, WholeGroups, per_group
 from paysift.skew.hot_keys import find_hot_keys
 from paysift.skew.joins import Lookup, attach
-from tests.helpers import assert_same_table, plan_of, rows_of, session_settings
+from tests.helpers import assert_same_table, plan_of, rows_of
 
 ROWS = 60_000
 

@@ -100,12 +100,12 @@ def test_records_of_another_csv_writer_are_read_back(spark, rows, quoting):
 def test_csv_folders_keep_every_value(spark, tmp_path_factory, rows):
     rows = [*rows, (None, None, None), ("", None, ""), ("dpt_id", None, "document_type")]
     folder = Folder(spark, str(tmp_path_factory.mktemp("csv") / "requests.csv"))
-    assert rows_of(folder.write_csv(table(spark, REQUESTS, rows))) == rows_of(arrow_table(REQUESTS, rows))
+    assert rows_of(folder.write(table(spark, REQUESTS, rows))) == rows_of(arrow_table(REQUESTS, rows))
 
 
 def test_a_data_folder_may_hold_csv_tables(spark, awkward_dir, tmp_path):
     for name in PAYMENT_TABLES:
-        Folder(spark, str(tmp_path / f"{name}.csv")).write_csv(read_table(spark, awkward_dir, name))
+        Folder(spark, str(tmp_path / f"{name}.csv")).write(read_table(spark, awkward_dir, name))
         assert_same_table(read_table(spark, str(tmp_path), name), read_table(spark, awkward_dir, name))
     check_schemas(spark, str(tmp_path))
 

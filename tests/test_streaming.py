@@ -51,7 +51,7 @@ def crash_once(monkeypatch, owner, method: str, *, after: bool) -> None:
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, small_dir, tmp_path):
     raw, folder = read_table(spark, small_dir, TRANSACTIONS), Folder(spark, str(tmp_path))
-    inbox = Inbox.replaying(raw, folder / "inbox")
+    inbox = Inbox.replaying(raw, folder)
     query = monitors.clean_transactions(inbox.stream(), folder).start(availableNow=True)
     query.awaitTermination()
     batches = [progress["numInputRows"] for progress in query.recentProgress]
