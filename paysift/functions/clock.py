@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -73,6 +74,12 @@ def falls_on(time: Column, day: dt.date) -> Column:
     return (time >= midnight(day)) & (time < midnight(day + dt.timedelta(days=1)))
 
 
+def falls_in_months(time: Column, first_days: Sequence[dt.date]) -> Column:
+    """Whether ``time`` is in one of the months, within an outer range that a Parquet scan can use."""
+    end = (max(first_days) + dt.timedelta(days=31)).replace(day=1)
+    return (time >= midnight(min(first_days))) & (time < midnight(end)) & month_of(time).isin(list(first_days))
+
+
 def parse_month(month: str) -> dt.date:
     """The first day of a month given as ``YYYY-MM``."""
     if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month):

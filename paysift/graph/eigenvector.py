@@ -24,8 +24,8 @@ from paysift.sources.workspace import checkpoint_measuring
 
 SCORE = "eigenvector_centrality"
 
-# A ring of up to this many members is solved directly, inside one task.
-SMALL_RING = 256
+# A ring of up to this many members is solved directly, inside one task. Its matrix takes 8 MB.
+SMALL_RING = 1000
 
 # Each node keeps one number for every step. After this many the search starts again from its best estimate.
 _RESTART_STEPS = 100

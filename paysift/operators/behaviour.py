@@ -32,7 +32,7 @@ class BurstRule:
     width: float = FENCE_WIDTH
 
     def has_baseline(self) -> Column:
-        """The row's buyer has enough history to be judged by."""
+        """The row's buyer has enough history to be measured against."""
         return has_buyer() & (F.col("transaction_count") >= self.min_payments)
 
     def flags(self) -> list[Column]:
@@ -44,8 +44,8 @@ class BurstRule:
             gap > usual_gap + self.width * F.col("iqr_time_diff"),
             ~F.col(AMOUNT).between(usual_amount - leeway, usual_amount + leeway),
         )
-        judged = self.has_baseline()
-        return [as_flag(judged & test).alias(name) for name, test in zip(BURST_FLAGS, conditions, strict=True)]
+        usable = self.has_baseline()
+        return [as_flag(usable & test).alias(name) for name, test in zip(BURST_FLAGS, conditions, strict=True)]
 
 
 DEFAULT_RULE = BurstRule()

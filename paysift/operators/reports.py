@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift import columns as c
-from paysift.functions.clock import day_of, month_name, month_of, parse_month
+from paysift.functions.clock import day_of, falls_in_months, month_name, month_of, parse_month
 from paysift.functions.numeric import as_flag
 from paysift.functions.payments import has_both_parties, has_buyer, uses_promotion
 from paysift.graph.edges import NEIGHBOUR, neighbours, trade_edges
@@ -41,10 +41,9 @@ def monthly_fraud_reports(metrics: DataFrame, companies: DataFrame, months: Sequ
     other pairs with a suspicious one.
     """
     first_days = [parse_month(month) for month in months]
-    month = month_of(F.col(c.CREATED))
     pairs = (
-        metrics.where(month.isin(first_days))
-        .groupBy(month.alias("month"), *c.PAIR)
+        metrics.where(falls_in_months(F.col(c.CREATED), first_days))
+        .groupBy(month_of(F.col(c.CREATED)).alias("month"), *c.PAIR)
         .agg(F.sum(c.AMOUNT).alias("amount"), F.bool_or(is_suspicious()).alias("is_suspicious"))
     )
     # A blank row for each month keeps the months without payments in the report.
@@ -122,7 +121,7 @@ def fraud_fee_impact(requests: DataFrame, payments: DataFrame, companies: DataFr
 
     Repeated payments change nothing, so raw ones will do.
     """
-    verdicts = (
+    classes = (
         with_raised_flags(payments, companies)
         .groupBy(c.PAYMENT_ID)
         .agg(F.when(F.bool_or(has_fraud_side()), "fraud").otherwise("other").alias("payment_class"))
@@ -132,7 +131,7 @@ def fraud_fee_impact(requests: DataFrame, payments: DataFrame, companies: DataFr
         F.count("*").alias("requests"), F.sum(c.FEE).alias("fee")
     )
     return (
-        fees.join(verdicts, c.PAYMENT_ID, "left")
+        fees.join(classes, c.PAYMENT_ID, "left")
         .fillna({"payment_class": "unmatched"})
         .groupBy(c.DOCUMENT_TYPE, "payment_class")
         .agg(F.sum("requests").alias("request_count"), F.sum("fee").alias("total_fee"))

@@ -30,19 +30,19 @@ def load_raw_exports(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output = _folder_apart(spark, data_dir, output_dir, "exports")
     lines = read_table(spark, data_dir, EXPORT_LINES)
-    judged = run_concurrently(spark, {table: partial(_judged_records, lines, table) for table in PAYMENT_TABLES})
+    checked = run_concurrently(spark, {table: partial(_checked_records, lines, table) for table in PAYMENT_TABLES})
     is_header = F.col("line_no") == HEADER_LINE
     unparsed = lines.where(is_header | ~F.col("source_table").isin(*PAYMENT_TABLES))
     every_line = union_all(
         [
             unparsed.withColumn("is_valid", F.when(~is_header, 0)),
-            *(records.drop(*SCHEMAS[table].names) for table, records in judged.items()),
+            *(records.drop(*SCHEMAS[table].names) for table, records in checked.items()),
         ]
     )
     is_accepted, is_rejected = F.col("is_valid") == 1, F.col("is_valid") == 0
 
     def accepted(table: str) -> DataFrame:
-        return judged[table].where(is_accepted).select(SCHEMAS[table].names)
+        return checked[table].where(is_accepted).select(SCHEMAS[table].names)
 
     def line_account() -> DataFrame:
         return every_line.groupBy(*_FILE).agg(
@@ -61,12 +61,12 @@ def load_raw_exports(spark: SparkSession, data_dir: str, output_dir: str | None
     return output.write_tables(tables)["line_account"]
 
 
-def _judged_records(lines: DataFrame, table: str) -> DataFrame:
+def _checked_records(lines: DataFrame, table: str) -> DataFrame:
     """One table's records, parsed once for all outputs. Only the rejected ones keep their text."""
     is_valid = F.col("is_valid") == 1
     nulls = sum(F.col(name).isNull().cast("int") for name in SCHEMAS[table].names)
-    verdicts = {"null_fields": F.when(is_valid, nulls), "line_text": F.when(~is_valid, F.col("line_text"))}
-    return checkpoint(parse_export(lines, table).withColumns(verdicts))
+    kept = {"null_fields": F.when(is_valid, nulls), "line_text": F.when(~is_valid, F.col("line_text"))}
+    return checkpoint(parse_export(lines, table).withColumns(kept))
 
 
 def clean_payment_tables(

@@ -17,7 +17,7 @@ PUBLISH_FRAUD_VIEWS = union_all(
     }.items()
 )
 
-_JUDGED_PAYMENTS = f"""(
+_CLASSED_PAYMENTS = f"""(
     SELECT *, strftime(transaction_created_datetime, '%Y-%m') AS paid_in, {HAS_FRAUD_SIDE} AS is_fraud,
            CASE WHEN buyer_id IS NOT NULL AND seller_id IS NOT NULL THEN [buyer_id, seller_id] END AS pair
     FROM {with_sides(f"({TRANSACTION_FREQUENCY_METRICS})")}
@@ -32,11 +32,11 @@ _MONTH_FIGURES = f"""
 """
 
 MONTHLY_FRAUD_REPORT = f"""
-SELECT '2023-03' AS report_month, {_MONTH_FIGURES} FROM {_JUDGED_PAYMENTS} WHERE paid_in = '2023-03'
+SELECT '2023-03' AS report_month, {_MONTH_FIGURES} FROM {_CLASSED_PAYMENTS} WHERE paid_in = '2023-03'
 """
 
 MONTHLY_FRAUD_REPORT_BACKFILL = f"""
-SELECT paid_in AS report_month, {_MONTH_FIGURES} FROM {_JUDGED_PAYMENTS} GROUP BY paid_in
+SELECT paid_in AS report_month, {_MONTH_FIGURES} FROM {_CLASSED_PAYMENTS} GROUP BY paid_in
 """
 
 PROMO_MISUSE_REPORT = f"""

@@ -15,7 +15,7 @@ from paysift.sources.tables import read_payment_tables, read_table
 
 
 def read_transaction_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the payments' CSV export as typed values, with a verdict on whether it is readable."""
+    """Every record of the payments' CSV export as typed values, marked as readable or not."""
     records = parse_export(read_table(spark, data_dir, EXPORT_LINES), TRANSACTIONS)
     return records.select("line_id", "is_valid", *SCHEMAS[TRANSACTIONS].names)
 

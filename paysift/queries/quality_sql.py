@@ -25,12 +25,12 @@ def parsed_export(table: str) -> str:
             SELECT *, [nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
                        FOR f IN regexp_extract_all(line_text || ',', '({_FIELD}),', 1)] AS fields
             FROM export_lines WHERE source_table = '{table}' AND line_no <> 1
-        ), judged AS (
+        ), checked AS (
             SELECT *, coalesce(regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*')
                                AND len(fields) = {len(texts)} AND {readable}, false)::INT AS is_valid
             FROM split
         )
-        SELECT line_id, is_valid, len(fields) - list_count(fields) AS null_fields, {values} FROM judged
+        SELECT line_id, is_valid, len(fields) - list_count(fields) AS null_fields, {values} FROM checked
     )"""
 
 

@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. But a quantile stays the same if all
 values are first clamped to a bracket around it, and then few distinct values are left. Sketches find such
-brackets. Each pass narrows them fortyfold or more, and no pass shuffles rows.
+brackets. Each pass narrows them at least 200 times, so three do for 10^12 rows, and none shuffles rows.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ QUARTILES = (0.25, 0.5, 0.75)
 Aggregates = Mapping[str, Column]
 
 # A pass cuts the inside of a bracket into this many parts, and keeps the one that it needs and its neighbours.
-_PARTS = 200
+_PARTS = 1000
 # The sketch is off by at most a quarter of a part, well within the neighbours that are kept.
 _ACCURACY = 4 * _PARTS
 _NARROWING = _PARTS // 5
-_CUTS = f"array({', '.join(f'{cut / _PARTS}D' for cut in range(_PARTS + 1))})"
+# As one piece of text the list parses far faster than as a thousand literals.
+_CUTS = f"CAST(split('{' '.join(str(cut / _PARTS) for cut in range(_PARTS + 1))}', ' ') AS ARRAY<DOUBLE>)"
 
 
 class Distribution:

@@ -51,9 +51,9 @@ def parse_records(records: DataFrame, text: str, schema: StructType) -> DataFram
 
     typed_fields = [field for field in schema if field.dataType != StringType()]
     readable = [F.col(field.name).isNull() | _typed(field).isNotNull() for field in typed_fields]
-    judged = unquoted.withColumn("is_valid", reduce(and_, readable, F.col("_fields").isNotNull()).cast("int"))
+    checked = unquoted.withColumn("is_valid", reduce(and_, readable, F.col("_fields").isNotNull()).cast("int"))
     values = [F.when(F.col("is_valid") == 1, _typed(field)).alias(field.name) for field in schema]
-    return judged.select(*records.columns, "is_valid", *values)
+    return checked.select(*records.columns, "is_valid", *values)
 
 
 def _field_pattern(field: StructField) -> str:

@@ -28,7 +28,7 @@ from paysift.sources.workspace import staged
 from paysift.streaming.keyed_table import VERSION, KeyedTable
 from paysift.streaming.live import LiveTable
 
-_VERDICTS = ("has_baseline", *BURST_FLAGS)
+_FLAGS = ("has_baseline", *BURST_FLAGS)
 
 
 def stored_baselines(
@@ -47,19 +47,19 @@ def baseline_scores(
 ) -> LiveTable:
     """Every distinct payment created from ``start`` on, with its gap and burst flags."""
     schema = StructType(list(stream.schema)).add(GAP, "double")
-    for verdict in _VERDICTS:
-        schema.add(verdict, "integer")
+    for flag in _FLAGS:
+        schema.add(flag, "integer")
     scores = KeyedTable(folder, schema, keys=stream.columns)
     known = Lookup.of(baselines, BUYER)
 
     is_due = F.col(CREATED) >= midnight(start)
     is_unseen = F.col("last_payment").isNull() | (F.col(CREATED) > F.col("last_payment"))
     gap = behaviour.gap_since(F.coalesce("previous_payment", "last_payment"))
-    verdicts = [as_flag(rule.has_baseline()).alias("has_baseline"), *rule.flags()]
+    flags = [as_flag(rule.has_baseline()).alias("has_baseline"), *rule.flags()]
 
     def rescore(timelines: DataFrame, buyers: Groups) -> DataFrame:
         gaps = behaviour.with_previous_payment(attach(timelines, known), buyers).withColumn(GAP, gap)
-        return gaps.where(F.col("is_open") & ~F.col(GAP).eqNullSafe(F.col("stored_gap"))).select("*", *verdicts)
+        return gaps.where(F.col("is_open") & ~F.col(GAP).eqNullSafe(F.col("stored_gap"))).select("*", *flags)
 
     def commit(label: str, batch: DataFrame) -> None:
         # An older payment that the baseline has not seen can precede one that is due, so its time is kept.
@@ -69,7 +69,7 @@ def baseline_scores(
             scores.commit(label, per_group(timelines, [BUYER], rescore))
 
     def read() -> DataFrame:
-        return scores.read().where(is_due).select(*PAYMENT_DETAILS, GAP, *_VERDICTS)
+        return scores.read().where(is_due).select(*PAYMENT_DETAILS, GAP, *_FLAGS)
 
     return replace(LiveTable.updating(stream, scores, commit), read=read)
 
