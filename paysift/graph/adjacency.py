@@ -21,7 +21,8 @@ class Adjacency:
         spark, arcs = edges.sparkSession, neighbours(edges)
         may_have_hubs = edge_count > max_group_rows(spark)
         [self._salting] = Salting.plan(arcs, [COMPANY]) if may_have_hubs else [Salting([COMPANY], ways=None)]
-        self._arcs = self._salting.spread(arcs).repartition(task_count(spark, 2 * edge_count), *self._salting.join_keys)
+        salted = self._salting.spread(arcs, F.hash(COMPANY, NEIGHBOUR))
+        self._arcs = salted.repartition(task_count(spark, 2 * edge_count), *self._salting.join_keys)
 
     def __enter__(self) -> Adjacency:
         self._arcs.persist()

@@ -76,7 +76,7 @@ def _search_small_remainders(edges: DataFrame, nodes: DataFrame, hops: int) -> t
     ends = (labels.renamed({COMPANY: end, NEAREST: f"{end}_label"}) for end in ("src", "dst"))
     network = Network(attach(edges, *ends, how="inner"))
     sizes = Lookup.of(network.components(), COMPONENT)
-    remainder = checkpoint(attach(network.with_component(network.edges, "src"), sizes, costly=True))
+    remainder = checkpoint(attach(network.with_component(network.edges, "src"), sizes, before_shuffle=checkpoint))
 
     is_small = F.col("edge_count") <= max_group_rows(edges.sparkSession)
     small_parts = remainder.where(is_small).groupBy(COMPONENT)

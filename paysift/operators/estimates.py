@@ -16,6 +16,7 @@ from paysift.columns import AMOUNT, BUYER, CREATED, PAIR, SELLER
 from paysift.functions.clock import month_name, month_of
 from paysift.functions.payments import has_both_parties, has_buyer
 from paysift.operators.behaviour import DEFAULT_RULE
+from paysift.operators.cleaning import drop_duplicate_rows
 from paysift.operators.frames import union_all
 from paysift.operators.parties import has_fraud_side, with_raised_flags
 from paysift.skew.distribution import QUARTILES
@@ -72,9 +73,10 @@ def approx_monthly_fraud_counts(payments: DataFrame, companies: DataFrame, sketc
         "approx_pairs": pair,
         "approx_fraud_pairs": F.when(has_fraud_side(), pair),
     }
+    dated_pairs = payments.select(month_of(F.col(CREATED)).alias("month"), *PAIR)
     months = (
-        with_raised_flags(payments, companies)
-        .groupBy(month_of(F.col(CREATED)).alias("month"))
+        with_raised_flags(dated_pairs, companies, before_shuffle=drop_duplicate_rows)
+        .groupBy("month")
         .agg(*(F.theta_sketch_agg(item, sketch_bits).alias(name) for name, item in items.items()))
     )
     counts = [F.theta_sketch_estimate(F.theta_union_agg(name, sketch_bits)).alias(name) for name in items]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.columns import BLACKLIST_FLAG, BUYER, COMPANY, FRAUD_FLAG, KYC_STATUS, SELLER
-from paysift.skew.joins import Lookup, attach
+from paysift.skew.joins import Lookup, Step, attach
 
 SIDE_FLAGS = ("buyer_fraud_flag", "buyer_blacklist_flag", "seller_fraud_flag", "seller_blacklist_flag")
 
@@ -33,27 +33,40 @@ def flagged_companies(companies: DataFrame) -> DataFrame:
     return company_flags(companies).where(is_flagged())
 
 
-def with_both_sides(rows: DataFrame, per_company: DataFrame, costly: bool = False) -> DataFrame:
+def prefilter_flagged(payments: DataFrame, companies: DataFrame) -> DataFrame:
+    """Drop the payments without a flagged side early if the watch list can be broadcast, else keep all.
+
+    Unlike a join, this test is moved below the shuffle that removes repeated rows.
+    """
+    watch_list = Lookup.of(flagged_companies(companies).select(COMPANY), COMPANY)
+    if not watch_list.fits_broadcast:
+        return payments
+    ids = F.broadcast(watch_list.table)
+    return payments.where(F.col(BUYER).isin(ids) | F.col(SELLER).isin(ids))
+
+
+def with_both_sides(rows: DataFrame, per_company: DataFrame, before_shuffle: Step | None = None) -> DataFrame:
     """Add a table of one row for each company twice, as ``buyer_*`` and as ``seller_*`` columns.
 
-    Rows are never multiplied. A side that the table does not list gets nulls. For ``costly`` see ``attach``.
+    Rows are never multiplied. A side that the table does not list gets nulls.
+    For ``before_shuffle`` see ``paysift.skew.joins.attach``.
     """
     lookup = Lookup.of(per_company, COMPANY)
     sides = [
         lookup.renamed({COMPANY: party, **{old: f"{role}_{new}" for old, new in _SIDE_NAMES.items()}})
         for role, party in _ROLES.items()
     ]
-    return attach(rows, *sides, costly=costly)
+    return attach(rows, *sides, before_shuffle=before_shuffle)
 
 
-def with_flags(rows: DataFrame, companies: DataFrame, costly: bool = False) -> DataFrame:
+def with_flags(rows: DataFrame, companies: DataFrame, before_shuffle: Step | None = None) -> DataFrame:
     """Add the four ``SIDE_FLAGS``, null for a missing or unregistered id."""
-    return with_both_sides(rows, company_flags(companies), costly)
+    return with_both_sides(rows, company_flags(companies), before_shuffle)
 
 
-def with_raised_flags(rows: DataFrame, companies: DataFrame, costly: bool = False) -> DataFrame:
+def with_raised_flags(rows: DataFrame, companies: DataFrame, before_shuffle: Step | None = None) -> DataFrame:
     """Add the ``SIDE_FLAGS`` of flagged companies only: enough to test for a 1, from a far smaller table."""
-    return with_both_sides(rows, flagged_companies(companies), costly)
+    return with_both_sides(rows, flagged_companies(companies), before_shuffle)
 
 
 def side_is_fraud(role: str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.columns import BUYER, CASHBACK, COMPANY, CREATED, DATE, PAIR, PAYMENT_ID, PROMOTION
+from paysift.columns import BUYER, CASHBACK, COMPANY, CREATED, DATE, NO_PROMOTION, PAIR, PAYMENT_ID, PROMOTION
 from paysift.functions.clock import day_of, days_between, whole_days_between
 from paysift.functions.numeric import as_flag, percent
 from paysift.functions.payments import has_buyer, uses_promotion
@@ -51,8 +51,10 @@ def daily_promo_activity(payments: DataFrame) -> DataFrame:
 
 def promo_usage(payments: DataFrame) -> DataFrame:
     """How often each buyer used each promotion. Its payments without one get a row with a count of 0."""
-    groups = payments.where(has_buyer()).groupBy(F.col(BUYER).alias(COMPANY), PROMOTION)
-    return groups.agg(F.count_if(uses_promotion()).alias("promo_usage_count"))
+    counted = _buyer_uses(payments).groupBy(BUYER, PROMOTION).count()
+    # Most payments have no promotion. As they are not counted, Spark skips removing their repeats.
+    others = payments.where(has_buyer() & ~uses_promotion()).select(BUYER, F.lit(NO_PROMOTION), F.lit(0)).distinct()
+    return counted.union(others).toDF(COMPANY, PROMOTION, "promo_usage_count")
 
 
 def promotion_exploitation(payments: DataFrame, above: int = 3) -> DataFrame:

@@ -17,6 +17,7 @@ from paysift.functions.numeric import as_flag
 from paysift.functions.payments import has_both_parties, has_buyer, uses_promotion
 from paysift.graph.edges import NEIGHBOUR, neighbours, trade_edges
 from paysift.operators.behaviour import is_suspicious
+from paysift.operators.cleaning import drop_duplicate_rows
 from paysift.operators.frames import literal_rows, union_all
 from paysift.operators.parties import (
     company_flags,
@@ -28,6 +29,7 @@ from paysift.operators.parties import (
 )
 from paysift.operators.promotions import promo_misuse_report
 from paysift.skew.joins import Lookup, attach
+from paysift.sources.workspace import checkpoint
 
 MONTH = "report_month"
 
@@ -53,9 +55,9 @@ def monthly_fraud_reports(metrics: DataFrame, companies: DataFrame, months: Sequ
         return F.count_distinct(F.when(side_is_fraud(role), F.col(party)))
 
     is_fraud, is_pair = has_fraud_side(), has_both_parties()
-    of_interest = with_raised_flags(pairs, companies, costly=True).where(is_fraud | F.col("is_suspicious"))
+    flagged = with_raised_flags(pairs, companies, before_shuffle=checkpoint)
     return (
-        union_all([of_interest, blanks])
+        union_all([flagged.where(is_fraud | F.col("is_suspicious")), blanks])
         .groupBy(month_name(F.col("month")).alias(MONTH))
         .agg(
             F.rint(F.sum(F.when(is_fraud, F.col("amount")))).cast("long").alias("fraud_transaction_amounts"),
@@ -122,7 +124,7 @@ def fraud_fee_impact(requests: DataFrame, payments: DataFrame, companies: DataFr
     Repeated payments change nothing, so raw ones will do.
     """
     classes = (
-        with_raised_flags(payments, companies)
+        with_raised_flags(payments.select(c.PAYMENT_ID, *c.PAIR), companies, before_shuffle=drop_duplicate_rows)
         .groupBy(c.PAYMENT_ID)
         .agg(F.when(F.bool_or(has_fraud_side()), "fraud").otherwise("other").alias("payment_class"))
     )

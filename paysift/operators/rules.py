@@ -16,8 +16,16 @@ from paysift.functions.numeric import FENCE_WIDTH, as_flag, fences
 from paysift.functions.payments import OFFICE_HOURS, has_both_parties, is_off_hours, self_payment_flag
 from paysift.operators.amounts import AMOUNT_QUARTILES, TOP_QUANTILE, above_quantile
 from paysift.operators.behaviour import GAP, is_suspicious
-from paysift.operators.parties import SIDE_FLAGS, has_flagged_side, has_fraud_side, with_flags, with_raised_flags
+from paysift.operators.parties import (
+    SIDE_FLAGS,
+    has_flagged_side,
+    has_fraud_side,
+    prefilter_flagged,
+    with_flags,
+    with_raised_flags,
+)
 from paysift.skew.groups import Groups, per_group
+from paysift.sources.workspace import checkpoint
 
 # This many payments within an hour are a burst.
 BURST_PAYMENTS = 12
@@ -129,7 +137,8 @@ def rapid_repeat_pairs(
 def flagged_connections(payments: DataFrame, companies: DataFrame) -> DataFrame:
     """Every trading relationship with a fraud-flagged or blacklisted side: its volume, span and flags."""
     first, last = F.min(CREATED), F.max(CREATED)
-    pairs = payments.groupBy(*PAIR).agg(
+    candidates = prefilter_flagged(payments, companies)
+    pairs = candidates.groupBy(*PAIR).agg(
         self_payment_flag(),
         F.count("*").alias("total_transactions"),
         F.sum(AMOUNT).alias("total_amount"),
@@ -137,12 +146,12 @@ def flagged_connections(payments: DataFrame, companies: DataFrame) -> DataFrame:
         last.alias("last_transaction"),
         whole_days_between(first, last).alias("first_to_last_transaction_days"),
     )
-    return with_flags(pairs, companies, costly=True).where(has_flagged_side())
+    return with_flags(pairs, companies, before_shuffle=checkpoint).where(has_flagged_side())
 
 
 def flagged_user_transactions(payments: DataFrame, companies: DataFrame) -> DataFrame:
     """Every payment made or received by a fraud-flagged or blacklisted company."""
-    shown = payments.drop(UPDATED)
+    shown = prefilter_flagged(payments, companies).drop(UPDATED)
     flagged = with_flags(shown, companies).where(has_flagged_side())
     return flagged.select(*shown.columns, *SIDE_FLAGS, self_payment_flag())
 
@@ -163,6 +172,6 @@ def fraud_after_dormancy(metrics: DataFrame, companies: DataFrame, idle_days: fl
     """Payments that end a buyer's long pause and have an unusual amount or a fraud-flagged side."""
     idle = F.col(GAP) / SECONDS_PER_DAY
     comebacks = metrics.where(idle >= idle_days).select(*PAYMENT_DETAILS, idle.alias("idle_days"), "burst_amount")
-    flagged = with_raised_flags(comebacks, companies, costly=True)
+    flagged = with_raised_flags(comebacks, companies, before_shuffle=checkpoint)
     found = flagged.where((F.col("burst_amount") == 1) | has_fraud_side())
     return found.select(*comebacks.columns, as_flag(has_fraud_side()).alias("has_fraud_party"))

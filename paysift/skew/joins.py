@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from paysift.session import broadcast_limit, shuffle_partitions
 from paysift.skew.hot_keys import find_hot_keys
-from paysift.sources.workspace import checkpoint, checkpoint_measuring
+from paysift.sources.workspace import checkpoint_measuring
+
+Step = Callable[[DataFrame], DataFrame]
 
 _SALT = "_salt"
 # The hot keys of a stream cannot be known in advance, so all of its keys are spread this many ways.
@@ -71,11 +73,9 @@ class Salting:
     def join_keys(self) -> list[str]:
         return list(self.keys) if self.ways is None else [*self.keys, _SALT]
 
-    def spread(self, facts: DataFrame) -> DataFrame:
+    def spread(self, facts: DataFrame, row_hash: Column) -> DataFrame:
         """Salt the facts by a hash of their content, which a retried task reproduces."""
-        if self.ways is None:
-            return facts
-        return facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), self.ways))
+        return facts if self.ways is None else facts.withColumn(_SALT, F.pmod(row_hash, self.ways))
 
     def join(self, spread_facts: DataFrame, partners: DataFrame, how: str, strategy: str = "merge") -> DataFrame:
         """Join the result of ``spread`` to a table with one row for each key, with a shuffle join hint."""
@@ -84,18 +84,17 @@ class Salting:
         return spread_facts.join(partners.hint(strategy), self.join_keys, how).drop(_SALT)
 
 
-def attach(facts: DataFrame, *lookups: Lookup, how: str = "left", costly: bool = False) -> DataFrame:
+def attach(facts: DataFrame, *lookups: Lookup, how: str = "left", before_shuffle: Step | None = None) -> DataFrame:
     """Join each lookup to ``facts`` on the columns named like its keys.
 
     A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and a larger one is shuffled with
-    ``Salting``. That takes an extra look at the facts, so ``costly`` ones are stored first in that case.
+    ``Salting``. Only then is ``before_shuffle`` applied to the facts: ``checkpoint`` if they are too costly to
+    compute again for finding the hot keys, or a step that removes copies, which a salt cannot tell apart.
     """
     shuffled = [lookup for lookup in lookups if not lookup.fits_broadcast]
-    joined = checkpoint(facts) if shuffled and costly else facts
+    joined = facts
     if shuffled:
-        saltings = Salting.plan(joined, *(lookup.keys for lookup in shuffled))
-        for lookup, salting in zip(shuffled, saltings, strict=True):
-            joined = salting.join(salting.spread(joined), lookup.table, how)
+        joined = _attach_salted(before_shuffle(facts) if before_shuffle else facts, shuffled, how)
     for lookup in lookups:
         if lookup.fits_broadcast:
             joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), how)
@@ -103,6 +102,15 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left", costly: bool =
     return joined.select(*own_columns, *(name for name in joined.columns if name not in own_columns))
 
 
+def _attach_salted(facts: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame:
+    saltings = Salting.plan(facts, *(lookup.keys for lookup in lookups))
+    # Hashing once, up front, lets Spark drop unused columns before the first shuffle.
+    joined = facts.withColumn("_row_hash", F.hash(*facts.columns))
+    for lookup, salting in zip(lookups, saltings, strict=True):
+        joined = salting.join(salting.spread(joined, F.col("_row_hash")), lookup.table, how)
+    return joined.drop("_row_hash")
+
+
 def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table that by construction has one row for each of a bounded number of keys.
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,19 +16,15 @@ VERSION = "_version"
 _DELETED = "_deleted"
 
 
-class _Commit(NamedTuple):
-    version: str
-    kind: str
-    label: str
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """Each commit stores only the rows that changed, and a reader takes the newest row of each key.
 
     A commit counts once its marker exists, and the marker is written last, so a stop at any point leaves the
-    last complete state readable. Every ``snapshot_every`` commits the whole state is written instead, which
-    bounds the work of a reader. There must be one writer at a time.
+    last complete state readable. There must be one writer at a time.
+
+    Every version divisible by ``snapshot_every``, which is fixed for the life of a table, holds the whole state
+    instead. That bounds the work of a reader, and the ``data`` of earlier versions is never read again.
     """
 
     folder: Folder
@@ -36,40 +32,53 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = 20
 
-    def labels(self) -> set[str]:
-        """The labels of all commits so far."""
-        return {commit.label for commit in self._commits()}
-
     def read(self) -> DataFrame:
         """The current rows."""
         return self._newest(self.versions()).select(self.schema.names)
 
     def versions(self) -> DataFrame:
         """Current and replaced rows with their ``VERSION``, for a caller that groups them by key anyway."""
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == "snapshot"), default=0)
+        latest = self._latest()
+        needed = range(max(latest - latest % self.snapshot_every, 1), latest + 1)
         schema = StructType(list(self.schema)).add(VERSION, "integer").add(_DELETED, "boolean")
-        return self.folder.spark.read.schema(schema).parquet(*map(self._data, commits[start:]))
+        return self.folder.spark.read.schema(schema).parquet(*(self._data(version).path for version in needed))
 
     def commit(self, label: str, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or replace ``rows``, one for each key, and remove the keys of those in ``delete_where``."""
-        version = len(self._commits()) + 1
-        deleted = F.lit(False) if delete_where is None else delete_where
+        version = self._latest() + 1
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         stored = rows.select(*self.schema.names, F.lit(version).alias(VERSION), deleted.alias(_DELETED))
-        kind = "changes"
         if version % self.snapshot_every == 0:
-            stored, kind = self._newest(self.versions().unionByName(stored)), "snapshot"
-        commit = _Commit(f"{version:010d}", kind, label)
-        stored.write.mode("overwrite").parquet(self._data(commit))
-        (self.folder / "commits" / ".".join(commit)).write_text()
+            stored = self._newest(self.versions().unionByName(stored))
+        self._data(version).write(stored)
+        self._label(version).write_text(label)
+        self._marker(version).write_text()
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".", 2)) for name in (self.folder / "commits").names()]
+    def labels(self) -> set[str]:
+        """The labels of all commits so far."""
+        return {self._label(version).read_text() for version in range(1, self._latest() + 1)}
+
+    def last_label(self) -> str:
+        """The label of the latest commit; empty if there is none."""
+        return self._label(self._latest()).read_text()
 
-    def _data(self, commit: _Commit) -> str:
-        return (self.folder / "data" / commit.version).path
+    def _latest(self) -> int:
+        """The number of commits. Versions have no gaps, so a search spares listing years of markers."""
+        beyond = 1
+        while self._marker(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda version: not self._marker(version).exists())
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         # A key has at most one row in each commit since the last snapshot.
         marked = versions.withColumn("_newest", F.max(VERSION).over(Window.partitionBy(*self.keys)))
         return marked.where((F.col(VERSION) == F.col("_newest")) & ~F.col(_DELETED)).drop("_newest")
+
+    def _data(self, version: int) -> Folder:
+        return self.folder / "data" / f"{version:010d}"
+
+    def _label(self, version: int) -> Folder:
+        return self.folder / "commits" / f"{version:010d}.label"
+
+    def _marker(self, version: int) -> Folder:
+        return self.folder / "commits" / f"{version:010d}.done"

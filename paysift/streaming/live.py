@@ -43,7 +43,7 @@ class LiveTable:
 
         def store(batch: DataFrame, batch_id: int) -> None:
             label = f"batch-{batch_id}"
-            if label in table.labels():
+            if label == table.last_label():
                 # The stream stopped just after this commit. Its state still has to see the batch.
                 batch.write.format("noop").mode("append").save()
             else:

@@ -68,7 +68,7 @@ def test_buyer_baselines(spark, data_dir, exact):
             assert_near_in_rank(estimate, buyers[buyer], probability, 0.01)
 
 
-def test_small_distinct_counts_are_exact(spark, data_dir, exact):
+def test_small_distinct_counts_are_exact(spark, data_dir, exact, either_plan):
     def counts(rows) -> tuple:
         pairs = {(row["buyer"], row["seller"], row["is_fraud"]) for row in rows}
         complete = [is_fraud for *pair, is_fraud in pairs if None not in pair]

@@ -64,6 +64,12 @@ def test_graphs_read_only_the_two_ids(spark, small_dir, query):
     ]
 
 
+@pytest.mark.parametrize("query", [fraud.flagged_connections, fraud.flagged_user_transactions])
+def test_a_small_watch_list_filters_before_the_first_shuffle(spark, small_dir, query):
+    found = operators(query(spark, small_dir))
+    assert found[: found.index("Exchange")].count("BroadcastHashJoin") == 2
+
+
 def test_parties_are_counted_before_they_are_joined(spark, small_dir):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = operators(quality.unregistered_parties(spark, small_dir))

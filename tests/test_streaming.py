@@ -60,6 +60,16 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, small_dir, tmp_pa
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_mass_copies_are_thinned_before_they_reach_the_state(spark, tmp_path):
+    deliver(tmp_path / "inbox", "flood", [payment()] * 30_000)
+    stream = Inbox(Folder(spark, str(tmp_path / "inbox"))).stream()
+    cleaned = monitors.clean_transactions(stream, Folder(spark, str(tmp_path / "cleaned")))
+    query = cleaned.start(availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] < 10
+    assert cleaned.read().count() == 1
+
+
 def test_a_copy_is_recognised_after_a_restart(restartable):
     run = restartable(monitoring.stream_clean_transactions)
     first, late = payment(promotion="P"), payment(at=-400 * DAY, promotion="P")
