@@ -10,6 +10,7 @@ from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysift.columns import CREATED
 from paysift.operators.cleaning import clean
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import COMPANIES, TRANSACTIONS
@@ -40,8 +41,12 @@ def scannable_payments(spark: SparkSession, data_dir: str, *columns: str) -> Abs
 
 
 def store_cleaned(cleaned: DataFrame, target: Folder) -> DataFrame:
-    """Write a cleaned table, mark it as such and return it as read back."""
-    written = target.write(cleaned)
+    """Write a cleaned table, mark it as such and return it as read back.
+
+    Parquet files of payments are each sorted by time, so that a filter on days or months skips most pages.
+    """
+    can_skip = CREATED in cleaned.columns and not target.is_csv
+    written = target.write(cleaned.sortWithinPartitions(CREATED) if can_skip else cleaned)
     (target / _CLEANED_MARKER).write_text()
     return written
 

@@ -7,6 +7,8 @@ within 30 days. Other payments in between never interrupt a count.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,7 +171,7 @@ def _first_and_last() -> dict[str, Column]:
     return {"first_usage": F.min(CREATED), "last_usage": F.max(CREATED)}
 
 
-def _span(measure) -> Column:
+def _span(measure: Callable[[Column, Column], Column]) -> Column:
     return measure(F.col("first_usage"), F.col("last_usage"))
 
 

@@ -53,6 +53,7 @@ class Distribution:
         return attach_bounded(self.rows, self.summary(aggregates, quartiles), self.keys)
 
     def _aggregate(self, aggregates: Aggregates, wanted: Mapping[str, tuple[str, Sequence[float]]]) -> DataFrame:
+        """The aggregates and, for each ``wanted`` name, the array of a column's quantiles."""
         brackets = {
             name: [_Bracket(f"_{name}_{index}", column, p) for index, p in enumerate(probabilities)]
             for name, (column, probabilities) in wanted.items()

@@ -14,6 +14,8 @@ from paysift.sources.workspace import estimated_bytes
 _PROBED_ROWS_AT_LIMIT = 100
 # A key that fills less than a quarter of an average shuffle partition slows no stage down.
 _KEYS_PER_PARTITION = 4
+# At this multiple of the limit a key is hot however large the partitions are, to bound a task's memory.
+_ALWAYS_HOT = 10
 # About what a payment takes in Parquet, to tell from a table's size that it is too small to matter.
 _STORED_BYTES_PER_ROW = 50
 
@@ -21,8 +23,9 @@ _STORED_BYTES_PER_ROW = 50
 def find_hot_keys(table: DataFrame, *key_sets: Sequence[str]) -> list[Column | None]:
     """For each set of key columns, a condition that picks out the rows of hot keys; ``None`` if there are none.
 
-    A key is hot if it has more than ``spark.paysift.maxGroupRows`` rows and also more than a quarter of an
-    average shuffle partition, so there are at most four for each partition. Null is a key like any other.
+    A key is hot if it has more than ``spark.paysift.maxGroupRows`` rows and also either ten times that or a
+    quarter of an average shuffle partition. The list is bounded to the largest four keys for each partition,
+    which always includes those with a quarter. Null is a key like any other.
 
     Sizes are estimated. That only decides which of two exact plans a key's rows go through.
     """
@@ -40,10 +43,12 @@ def find_hot_keys(table: DataFrame, *key_sets: Sequence[str]) -> list[Column | N
     sizes = keys.groupingSets([keys.columns, []], *keys.columns).agg(F.count("*").alias("size"))
     largest = sizes.where(F.col("size") > limit * rate).orderBy(F.desc("size")).take(1 + most_keys * len(hashes))
 
+    # The largest row is the grand total, in which every probed row counts once for each set of keys.
+    probed_rows = largest[0].size / len(hashes) if largest else 0
+    threshold = min(probed_rows / most_keys, _ALWAYS_HOT * limit * rate)
+
     def condition(key_set: int) -> Column | None:
-        # The largest row is the grand total, in which every probed row counts once for each set of keys.
-        candidates = (key for key in largest if key.key_set == key_set)
-        hot = [key.key_hash for key in candidates if key.size * most_keys * len(hashes) > largest[0].size]
+        hot = [key.key_hash for key in largest if key.key_set == key_set and key.size > threshold]
         return hashes[key_set].isin(hot) if hot else None
 
     return [condition(key_set) for key_set in range(len(hashes))]
