@@ -22,17 +22,20 @@ from paysift.sources.workspace import checkpoint_measuring
 COMPONENT = "component_id"
 
 # A link is adopted once the node's home block has made it the node's only parent. Any other is a proposal.
-_LINKS = "node string, target string, root string, is_adopted boolean, is_new boolean"
+_LINKS = "node {id}, target {id}, root {id}, is_adopted boolean, is_new boolean"
 _PASSES_PER_CHECKPOINT = 3
 
 
 def connected_components(edges: DataFrame, blocks: int) -> DataFrame:
-    """Each node with the smallest id of its component. A task holds about one of ``blocks`` equal shares."""
+    """Each node with the smallest id of its component. Ids are text or integers.
+
+    A task holds about one of ``blocks`` equal shares.
+    """
 
     def block_of(*columns: str) -> Column:
         return F.pmod(F.xxhash64(*columns), blocks).cast("int")
 
-    schema = StructType.fromDDL(_LINKS)
+    schema = StructType.fromDDL(_LINKS.format(id=dict(edges.dtypes)["src"]))
     homes = {end: block_of(end) for end in ("node", "target")}
     at_home = [(home == F.col("block")).alias(f"{end}_at_home") for end, home in homes.items()]
 

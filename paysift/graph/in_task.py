@@ -21,7 +21,7 @@ def relink_block(links: pa.Table) -> pa.Table:
     """A parent for each node at home in this block, and a proposal for each other node that can do better."""
     ids, node, target = _numbered(links["node"], links["target"])
     itself = np.arange(len(ids))
-    root = _smallest_connected(len(ids), node, target)
+    root = smallest_connected(len(ids), node, target)
 
     at_home = np.zeros(len(ids), dtype=bool)
     at_home[node] = links["node_at_home"].to_numpy()
@@ -72,7 +72,7 @@ def _numbered(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[pa.Array,
     return ids, *pc.index_in(ends, ids).to_numpy().reshape(2, -1)
 
 
-def _smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the smallest one that the links connect it to."""
     root = np.arange(count)
     while len(left):

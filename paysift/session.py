@@ -70,8 +70,12 @@ def task_count(spark: SparkSession, rows: int) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows a broadcast table to have; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``64MB`` as a number of bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
     return int(number) * _BYTE_UNITS[unit]
 
 
