@@ -20,7 +20,7 @@ class Adjacency:
     def __init__(self, edges: DataFrame, edge_count: int):
         spark, arcs = edges.sparkSession, neighbours(edges)
         may_have_hubs = edge_count > max_group_rows(spark)
-        [self._salting] = Salting.plan(arcs, [COMPANY]) if may_have_hubs else [Salting([COMPANY], ways=None)]
+        [self._salting] = Salting.plan(arcs, [COMPANY]) if may_have_hubs else [Salting([COMPANY], hot=None)]
         salted = self._salting.spread(arcs, F.hash(COMPANY, NEIGHBOUR))
         self._arcs = salted.repartition(task_count(spark, 2 * edge_count), *self._salting.join_keys)
 

@@ -19,8 +19,8 @@ from paysift.graph.network import Network
 from paysift.operators.frames import union_all
 from paysift.operators.parties import flagged_companies
 from paysift.session import max_group_rows
-from paysift.skew.joins import Lookup, attach, size_in_bytes
-from paysift.sources.workspace import checkpoint, checkpoint_counting, checkpoint_measuring
+from paysift.skew.joins import Lookup, attach
+from paysift.sources.workspace import checkpoint, checkpoint_counting
 
 NEAREST = "nearest_id"
 
@@ -58,9 +58,8 @@ def distances_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _with_frontier(nodes: DataFrame, hops: int) -> tuple[DataFrame, Lookup]:
     """The stored nodes, and those of them at distance ``hops``."""
-    is_frontier = F.col("hops") == hops
-    stored, measured = checkpoint_measuring(nodes, size=size_in_bytes(nodes, where=is_frontier))
-    return stored, Lookup(stored.where(is_frontier).drop("hops"), (COMPANY,), measured["size"])
+    stored = checkpoint(nodes)
+    return stored, Lookup.of(stored.where(F.col("hops") == hops).drop("hops"), COMPANY)
 
 
 def _accepting(nodes: DataFrame, offers: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from paysift.graph.adjacency import Adjacency
 from paysift.graph.components import COMPONENT
 from paysift.graph.edges import degrees
 from paysift.graph.in_task import principal_eigenvector
-from paysift.skew.joins import Lookup, size_in_bytes
-from paysift.sources.workspace import checkpoint_measuring
+from paysift.skew.joins import Lookup
+from paysift.sources.workspace import checkpoint_measuring, size_in_bytes
 
 SCORE = "eigenvector_centrality"
 

@@ -17,6 +17,8 @@ Result = TypeVar("Result")
 
 GROUP_ROWS_SETTING = "spark.paysift.maxGroupRows"
 DEFAULT_GROUP_ROWS = 200_000
+HOT_TABLE_SETTING = "spark.paysift.maxHotTableBytes"
+DEFAULT_HOT_TABLE_BYTES = 32 * 2**20
 
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -56,6 +58,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def hot_table_limit(spark: SparkSession) -> int:
+    """The most bytes up to which a table with a row for each hot key is broadcast."""
+    return int(spark.conf.get(HOT_TABLE_SETTING, str(DEFAULT_HOT_TABLE_BYTES)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -31,7 +31,7 @@ _CUTS = f"CAST(split('{' '.join(str(cut / _PARTS) for cut in range(_PARTS + 1))}
 
 
 class Distribution:
-    """A stored copy of ``table``, to be summarised as a whole or for each of a bounded number of groups."""
+    """A stored copy of ``table``, to be summarised as a whole or for each of its large groups."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str] = ()):
         self.keys = list(keys)

@@ -35,11 +35,11 @@ def per_group(
     if not keys:
         stored, rows = checkpoint_counting(table)
         return calculate(stored, SlicedGroups([]) if rows > max_group_rows(table.sparkSession) else WholeGroups([]))
-    [is_hot] = find_hot_keys(table, keys)
-    if is_hot is None:
+    [hot] = find_hot_keys(table, keys)
+    if hot is None:
         return calculate(table, WholeGroups(keys))
-    ordinary = calculate(table.where(~is_hot), WholeGroups(keys))
-    return ordinary.unionByName(calculate(table.where(is_hot), SlicedGroups(keys)))
+    ordinary, oversized = hot.split(table)
+    return calculate(ordinary, WholeGroups(keys)).unionByName(calculate(oversized, SlicedGroups(keys)))
 
 
 class Groups(ABC):
@@ -108,11 +108,11 @@ class WholeGroups(Groups):
 
 
 class SlicedGroups(Groups):
-    """For a bounded number of groups of any size.
+    """For hot groups, of any size.
 
     Range partitioning cuts the ordered rows into slices of about equal size. Windows run inside the slices,
-    and one row for each slice carries over what came before it. That table is broadcast, since it has no more
-    rows than there are groups and shuffle partitions together.
+    and one row for each slice carries over what came before it. That table has no more rows than there are
+    groups and shuffle partitions together.
     """
 
     def with_previous(self, table, column, ties, name):

@@ -1,14 +1,15 @@
-"""Finds the keys that have too many rows for one task."""
+"""Finds the keys that have too many rows for one task, however many of them there are."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.session import max_group_rows, shuffle_partitions
-from paysift.sources.workspace import estimated_bytes
+from paysift.session import hot_table_limit, max_group_rows, shuffle_partitions
+from paysift.sources.workspace import checkpoint_measuring, estimated_bytes, size_in_bytes
 
 # The estimate sees this many rows of a key that is just at the limit, so it is good to about 10%.
 _PROBED_ROWS_AT_LIMIT = 100
@@ -16,39 +17,91 @@ _PROBED_ROWS_AT_LIMIT = 100
 _KEYS_PER_PARTITION = 4
 # At this multiple of the limit a key is hot however large the partitions are, to bound a task's memory.
 _ALWAYS_HOT = 10
-# About what a payment takes in Parquet, to tell from a table's size that it is too small to matter.
-_STORED_BYTES_PER_ROW = 50
+# Hardly any row takes less in Parquet, which tells from a table's size that it is too small to matter.
+_STORED_BYTES_PER_COLUMN = 6
 
 
-def find_hot_keys(table: DataFrame, *key_sets: Sequence[str]) -> list[Column | None]:
-    """For each set of key columns, a condition that picks out the rows of hot keys; ``None`` if there are none.
+@dataclass(frozen=True)
+class HotTable:
+    """A stored table with a row for each hot key or slice of one, and its measured size in bytes."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    size: int
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> HotTable:
+        stored, measured = checkpoint_measuring(table, size=size_in_bytes(table))
+        return cls(stored, keys, measured["size"])
+
+    def attach_to(self, rows: DataFrame) -> DataFrame:
+        """Left-join the table to ``rows``. Null keys match each other.
+
+        Within ``spark.paysift.maxHotTableBytes`` it is broadcast. Beyond that, all rows are salted and each key is
+        copied to every salt, which adds little, since a hot key has more rows than there are salts.
+        """
+        aliases = {key: f"_matched_{key}" for key in self.keys}
+        partners = self.table.withColumnsRenamed(aliases)
+        matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+        if self.size <= hot_table_limit(rows.sparkSession):
+            return rows.join(F.broadcast(partners), matches, "left").drop(*aliases.values())
+        salts = shuffle_partitions(rows.sparkSession)
+        partners = partners.withColumn("_matched_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        matches.append(F.pmod(F.hash(*rows.columns), salts) == F.col("_matched_salt"))
+        return rows.join(partners.hint("merge"), matches, "left").drop(*aliases.values(), "_matched_salt")
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of the columns ``keys``. They stay in a table and never pass through the application."""
+
+    keys: Sequence[str]
+    hashes: HotTable
+
+    def mark(self, table: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: among how many tasks a hot key's rows should be shared; null for other keys."""
+        marked = self.hashes.attach_to(table.withColumn("_key_hash", F.xxhash64(*self.keys)))
+        return marked.drop("_key_hash").withColumnRenamed("_ways", name)
+
+    def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        marked, is_hot = self.mark(table, "_ways"), F.col("_ways").isNotNull()
+        return marked.where(~is_hot).drop("_ways"), marked.where(is_hot).drop("_ways")
+
+
+def find_hot_keys(table: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys | None]:
+    """The hot keys for each set of key columns, from one look at ``table``; ``None`` where there are none.
 
     A key is hot if it has more than ``spark.paysift.maxGroupRows`` rows and also either ten times that or a
-    quarter of an average shuffle partition. The list is bounded to the largest four keys for each partition,
-    which always includes those with a quarter. Null is a key like any other.
+    quarter of an average shuffle partition. Null is a key like any other.
 
     Sizes are estimated. That only decides which of two exact plans a key's rows go through.
     """
     spark = table.sparkSession
-    limit = max_group_rows(spark)
-    if estimated_bytes(table) <= limit * _STORED_BYTES_PER_ROW:
+    limit, partitions = max_group_rows(spark), shuffle_partitions(spark)
+    if estimated_bytes(table) <= limit * _STORED_BYTES_PER_COLUMN * len(table.columns):
         return [None] * len(key_sets)
-    most_keys = _KEYS_PER_PARTITION * shuffle_partitions(spark)
     rate = min(1.0, _PROBED_ROWS_AT_LIMIT / limit)
-    hashes = [F.xxhash64(*keys) for keys in key_sets]
+    hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
 
     # Unlike a random draw, a test of the row's hash is pushed below the shuffle that removes repeated rows.
     probed = table.where(F.xxhash64(*table.columns) / 2.0**64 + 0.5 <= rate)
-    keys = probed.select(F.posexplode(F.array(*hashes)).alias("key_set", "key_hash"))
-    sizes = keys.groupingSets([keys.columns, []], *keys.columns).agg(F.count("*").alias("size"))
-    largest = sizes.where(F.col("size") > limit * rate).orderBy(F.desc("size")).take(1 + most_keys * len(hashes))
+    listed = probed.select(F.posexplode(hashes).alias("key_set", "_key_hash"))
+    sizes = listed.groupingSets([listed.columns, []], *listed.columns).agg(F.count("*").alias("size"))
+    size, key_set = F.col("size"), F.col("key_set")
+    peaks = {str(index): F.max(F.when(key_set == index, size)) for index in range(len(key_sets))}
+    large = sizes.where(size > limit * rate)
+    large, measured = checkpoint_measuring(large, all=F.max(size), keys=F.count("*"), **peaks)
 
     # The largest row is the grand total, in which every probed row counts once for each set of keys.
-    probed_rows = largest[0].size / len(hashes) if largest else 0
-    threshold = min(probed_rows / most_keys, _ALWAYS_HOT * limit * rate)
+    probed_rows = (measured["all"] or 0) / len(key_sets)
+    threshold = min(probed_rows / (_KEYS_PER_PARTITION * partitions), _ALWAYS_HOT * limit * rate)
+    ways = F.least(F.ceil(size * _KEYS_PER_PARTITION / (limit * rate)), F.lit(partitions)).cast("int").alias("_ways")
 
-    def condition(key_set: int) -> Column | None:
-        hot = [key.key_hash for key in largest if key.key_set == key_set and key.size > threshold]
-        return hashes[key_set].isin(hot) if hot else None
+    def hot_keys(index: int) -> HotKeys | None:
+        if (measured[str(index)] or 0) <= threshold:
+            return None
+        hot = large.where((key_set == index) & (size > threshold)).select("_key_hash", ways)
+        return HotKeys(key_sets[index], HotTable(hot, ["_key_hash"], 8 * (1 + len(hot.columns)) * measured["keys"]))
 
-    return [condition(key_set) for key_set in range(len(hashes))]
+    return [hot_keys(index) for index in range(len(key_sets))]

@@ -8,15 +8,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.session import broadcast_limit, shuffle_partitions
-from paysift.skew.hot_keys import find_hot_keys
-from paysift.sources.workspace import checkpoint_measuring
+from paysift.session import broadcast_limit
+from paysift.skew.hot_keys import HotKeys, HotTable, find_hot_keys
+from paysift.sources.workspace import checkpoint_measuring, size_in_bytes
 
 Step = Callable[[DataFrame], DataFrame]
 
 _SALT = "_salt"
-# The hot keys of a stream cannot be known in advance, so all of its keys are spread this many ways.
-_STREAM_SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -43,46 +41,37 @@ class Lookup:
         return replace(self, table=self.table.withColumnsRenamed(dict(names)), keys=keys)
 
 
-def size_in_bytes(table: DataFrame, where: Column | None = None) -> Column:
-    """Aggregate: about the memory that the rows of ``table`` take, or those of them that meet a condition."""
-    kinds = table.dtypes
-    varying = [F.col(name).cast("string") for name, kind in kinds if kind.startswith(("string", "struct"))]
-    size = F.octet_length(F.concat_ws("", *varying)) + 8 * (1 + len(kinds) + len(varying))
-    return F.coalesce(F.sum(size if where is None else F.when(where, size)), F.lit(0))
-
-
 @dataclass(frozen=True)
 class Salting:
-    """Spreads the facts of hot keys over all partitions, and copies only those keys' partners to meet them."""
+    """Spreads the facts of hot keys over many partitions, and copies only those keys' partners to meet them."""
 
     keys: Sequence[str]
-    ways: Column | None
+    hot: HotKeys | None
 
     @classmethod
     def plan(cls, facts: DataFrame, *key_sets: Sequence[str]) -> list[Salting]:
         """A salting for each set of key columns, from one look at ``facts``."""
-        if facts.isStreaming:
-            return [cls(keys, F.lit(_STREAM_SALTS)) for keys in key_sets]
-        partitions = shuffle_partitions(facts.sparkSession)
-        return [
-            cls(keys, None if is_hot is None else F.when(is_hot, partitions).otherwise(1))
-            for keys, is_hot in zip(key_sets, find_hot_keys(facts, *key_sets), strict=True)
-        ]
+        found = [None] * len(key_sets) if facts.isStreaming else find_hot_keys(facts, *key_sets)
+        return [cls(keys, hot) for keys, hot in zip(key_sets, found, strict=True)]
 
     @property
     def join_keys(self) -> list[str]:
-        return list(self.keys) if self.ways is None else [*self.keys, _SALT]
+        return list(self.keys) if self.hot is None else [*self.keys, _SALT]
 
     def spread(self, facts: DataFrame, row_hash: Column) -> DataFrame:
         """Salt the facts by a hash of their content, which a retried task reproduces."""
-        return facts if self.ways is None else facts.withColumn(_SALT, F.pmod(row_hash, self.ways))
+        return self._salted(facts, lambda ways: F.pmod(row_hash, ways))
 
     def join(self, spread_facts: DataFrame, partners: DataFrame, how: str, strategy: str = "merge") -> DataFrame:
         """Join the result of ``spread`` to a table with one row for each key, with a shuffle join hint."""
-        if self.ways is not None:
-            partners = partners.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.ways - 1)))
+        partners = self._salted(partners, lambda ways: F.explode(F.sequence(F.lit(0), ways - 1)))
         return spread_facts.join(partners.hint(strategy), self.join_keys, how).drop(_SALT)
 
+    def _salted(self, table: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if self.hot is None:
+            return table
+        return self.hot.mark(table, _SALT).withColumn(_SALT, salt(F.coalesce(_SALT, F.lit(1))))
+
 
 def attach(facts: DataFrame, *lookups: Lookup, how: str = "left", before_shuffle: Step | None = None) -> DataFrame:
     """Join each lookup to ``facts`` on the columns named like its keys.
@@ -112,14 +101,11 @@ def _attach_salted(facts: DataFrame, lookups: Sequence[Lookup], how: str) -> Dat
 
 
 def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table that by construction has one row for each of a bounded number of keys.
+    """Left-join a table that has one row for each of a few large groups of ``rows``; see ``HotTable``.
 
     Null keys match each other. Without keys the table has a single row, which becomes a scalar subquery.
     """
     if not keys:
         only_row = bounded.select(F.struct("*")).scalar()
         return rows.withColumn("_only_row", only_row).select(*rows.columns, "_only_row.*")
-    aliases = {key: f"_matched_{key}" for key in keys}
-    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    joined = rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), same_keys, "left")
-    return joined.drop(*aliases.values())
+    return HotTable.of(bounded, keys).attach_to(rows)

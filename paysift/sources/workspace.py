@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from paysift.sources.folders import Folder
 
@@ -74,6 +75,22 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def size_in_bytes(table: DataFrame) -> Column:
+    """Aggregate: about the memory that the rows of ``table`` take."""
+    return F.coalesce(F.sum(_bytes_of(F.struct(*table.columns), table.schema)), F.lit(0))
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes_of(item, kind.elementType))
+        return F.coalesce(items, F.lit(0)) + 16
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+    return F.lit(8)
+
+
 def checkpoint_measuring(table: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``table`` and evaluate aggregates over it in the same pass."""
     # The figures are read from the finished execution. An ``Observation`` would wait for a listener event that

@@ -1,11 +1,12 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from paysift.session import GROUP_ROWS_SETTING, broadcast_limit, session_settings
+from paysift.session import GROUP_ROWS_SETTING, HOT_TABLE_SETTING, broadcast_limit, session_settings
 from paysift.skew.distribution import Distribution
 from paysift.skew.groups import SlicedGroups, WholeGroups, per_group
 from paysift.skew.hot_keys import find_hot_keys
@@ -40,22 +41,38 @@ def largest_task_share(result) -> float:
 
 
 def test_only_oversized_keys_are_hot(lopsided):
-    is_hot, hot_ids = find_hot_keys(lopsided, ["key"], ["id"])
-    assert rows_of(lopsided.where(is_hot).select("key").distinct()) == [(None,), (0,)]
+    hot_keys, hot_ids = find_hot_keys(lopsided, ["key"], ["id"])
+    assert rows_of(hot_keys.split(lopsided)[1].select("key").distinct()) == [(None,), (0,)]
     assert hot_ids is None
 
 
+@pytest.mark.parametrize("table_limit", ["1000000", "0"], ids=["broadcast", "too many to broadcast"])
+def test_every_hot_key_is_split_however_many_there_are(spark, table_limit):
+    rows = spark.range(90_000).selectExpr("id", "if(id < 80000, id % 40, id) AS key", "double(id % 997) AS value")
+
+    def summarise(table, groups):
+        return groups.summary(table, {}, ["value"]).withColumn("is_split", F.lit(isinstance(groups, SlicedGroups)))
+
+    settings = {GROUP_ROWS_SETTING: "100", HOT_TABLE_SETTING: table_limit, "spark.sql.shuffle.partitions": "4"}
+    with session_settings(spark, settings):
+        summary = per_group(rows, ["key"], summarise)
+        assert ("Broadcast" in plan_of(summary)) == (table_limit != "0")
+        assert_same_table(summary, summarise(rows, WholeGroups(["key"])).withColumn("is_split", F.col("key") < 40))
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(lopsided):
     numbered = per_group(lopsided, ["key"], lambda rows, groups: groups.with_position(rows, ["id"], "place"))
     assert largest_task_share(numbered) < 0.12
     assert numbered.where((F.col("key") == 0) & (F.col("place") == F.col("id") / 3 + 1)).count() == ROWS / 3
 
 
-def test_a_hot_key_is_joined_by_many_tasks(spark, lopsided):
+@pytest.mark.parametrize("table_limit", ["1000000", "0"], ids=["broadcast", "too many to broadcast"])
+def test_a_hot_key_is_joined_by_many_tasks(spark, lopsided, table_limit):
     names = spark.range(0, 5000, 2).selectExpr("id AS key", "concat('n', id) AS name")
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_TABLE_SETTING: table_limit}):
         joined = attach(lopsided, Lookup.of(names, "key"))
-        assert "Broadcast" not in plan_of(joined)
+        broadcast_columns = re.findall(r"BroadcastExchange\nInput.*", plan_of(joined))
+        assert bool(broadcast_columns) == (table_limit != "0") and "name#" not in "".join(broadcast_columns)
         assert largest_task_share(joined) < 0.25
     assert_same_table(joined, lopsided.join(names, "key", "left").select("id", "key", "name"))
 
