@@ -46,7 +46,7 @@ def with_computed(
 
     @F.arrow_udf(data_type)
     def by_block(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(values[rows]) for rows in _blocks(values, block_bytes)])
+        return pa.concat_arrays([compute(values[rows]) for rows in blocks_of(values, block_bytes)])
 
     # Without the mark, Spark would run the function again for a filter on its result.
     return table.withColumn(name, by_block.asNondeterministic()(source))
@@ -65,7 +65,7 @@ def map_blocks(
 
     def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _blocks(batch[source], block_bytes):
+            for rows in blocks_of(batch[source], block_bytes):
                 yield pa.RecordBatch.from_arrays(compute(batch[rows]), schema=schema)
 
     return table.mapInArrow(by_block, columns)
@@ -107,7 +107,8 @@ def digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.array(map(xxhash.xxh3_128_digest, slices(data, starts, ends)), pa.binary())
 
 
-def _blocks(values: pa.Array, block_bytes: int) -> list[slice]:
+def blocks_of(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
+    """Ranges of texts or lists that hold about ``block_bytes`` each."""
     if pa.types.is_nested(values.type):
         sizes = pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64) * _LIST_ITEM_BYTES
     else:

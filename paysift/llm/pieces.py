@@ -24,14 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from paysift.llm.blocks import BATCH_BYTES, bytes_of, share, slices, texts_of, with_computed
+from paysift.llm.blocks import BATCH_BYTES, blocks_of, bytes_of, share, slices, texts_of, with_computed
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # Pieces spell a space as this mark. Here both pieces and texts use the space itself.
 _MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 2**19
+_REMEMBERED = 2**18
 
 
 class PieceModel:
@@ -40,6 +40,7 @@ class PieceModel:
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], spellings: list[bytes], is_bpe: bool):
         self._ids = {piece: (piece_id,) for piece, (piece_id, _) in pieces.items()}
         self._scores = {piece: score for piece, (_, score) in pieces.items()}
+        self._edges = {piece: (piece, -len(piece), score) for piece, score in self._scores.items()}
         self._unknown_score = min(self._scores.values(), default=0) - _UNKNOWN_PENALTY
         self._openings = {piece[:size] for piece in pieces for size in range(len(piece))}
         self._byte_ids, self._spellings, self._is_bpe = byte_ids, pa.array([*spellings, "�".encode()]), is_bpe
@@ -68,6 +69,9 @@ class PieceModel:
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
+        return pa.concat_arrays([self._spell(id_lists[rows]) for rows in blocks_of(id_lists)])
+
+    def _spell(self, id_lists: pa.Array) -> pa.Array:
         ids, invalid = id_lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
         data, offsets = bytes_of(self._spellings.take(np.where((ids < 0) | (ids > invalid), invalid, ids)))
         bounds = offsets[np.cumsum([0, *pc.list_value_length(id_lists).fill_null(0).to_numpy()])]
@@ -109,7 +113,7 @@ class PieceModel:
         """The part of ``ending`` that may still grow into a piece, and the pieces that it ends in, longest first."""
         tails = [ending[start:] for start in range(len(ending))]
         pieces = [tail for tail in tails if tail in self._scores or len(tail) == 1]
-        candidates = [(piece, -len(piece), self._scores.get(piece, self._unknown_score)) for piece in pieces]
+        candidates = [self._edges.get(piece, (piece, -1, self._unknown_score)) for piece in pieces]
         still_open = next((tail for tail in tails if tail in self._openings), "")
         return _remember(self._steps, ending, (still_open, candidates))
 
@@ -177,8 +181,17 @@ def decode_pieces(rows: DataFrame, model: PieceModel, source: str = "token_ids",
 
 def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``token_ids``, and as ``round_trip`` whether they decode to the text. Only the mark U+2581 does not."""
-    decoded = decode_pieces(encode_pieces(docs, model), model, column="round_trip")
-    return decoded.withColumn("round_trip", F.col("round_trip") == F.coalesce("text", F.lit("")))
+    shared = share(docs.sparkSession, model)
+
+    # One function for both ways needs one Python worker for a task, where a chain of two would need two.
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        is_same = pc.equal(shared.value.decode(ids), texts.cast(pa.string()).fill_null(""))
+        return pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trip"])
+
+    columns = "struct<token_ids: array<int>, round_trip: boolean>"
+    checked = with_computed(docs, "token_ids", columns, both_ways, "text", BATCH_BYTES)
+    return checked.withColumns({name: F.col("token_ids")[name] for name in ("token_ids", "round_trip")})
 
 
 def _remember(memory: dict, key, value):
