@@ -47,11 +47,16 @@ DEFAULT_LIMITS = ClusterLimits()
 
 
 def suspicious_clusters(edges: DataFrame, companies: DataFrame, limits: ClusterLimits = DEFAULT_LIMITS) -> DataFrame:
-    """``tight_clusters`` with each member's standing and the cluster's flagged and unregistered members."""
+    """``tight_clusters`` with each member's standing and the cluster's flagged and unregistered members.
+
+    ``closed_loops`` counts the edges beyond those of a tree. It is 0 for a hub with its customers, and sets real
+    rings apart.
+    """
     cluster = Window.partitionBy(CLUSTER)
     counts = {
         "flagged_members": F.sum("is_flagged").over(cluster),
         "unregistered_members": F.sum(1 - F.col("is_registered")).over(cluster),
+        "closed_loops": F.col("internal_edges") - F.col("cluster_size") + 1,
     }
     return with_standing(tight_clusters(edges, limits), companies).withColumns(counts)
 

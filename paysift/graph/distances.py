@@ -1,8 +1,9 @@
 """How many trading steps separate each account from the nearest of a set of accounts.
 
-The search is breadth-first from all sources at once and has no depth limit. A few levels cover the core of a
-trade network. What is left then are thin chains, where a level for each step would be mostly waiting. They no
-longer touch each other, so each small one is finished inside a task and only large ones are searched on.
+The search is breadth-first from all sources at once and has no depth limit. A level stores only the nodes that it
+reaches first. A few levels cover the core of a trade network. What is left then are thin chains, where a level for
+each step would be mostly waiting. They no longer touch each other, so each small one is finished inside a task and
+only large ones are searched on, for twice as many levels before each further split.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from paysift.graph.in_task import breadth_first
 from paysift.graph.network import Network
 from paysift.operators.frames import union_all
 from paysift.operators.parties import flagged_companies
-from paysift.session import max_group_rows
 from paysift.skew.joins import Lookup, attach
 from paysift.sources.workspace import checkpoint, checkpoint_counting
 
@@ -38,47 +38,32 @@ def distances_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``sources`` lists each ``company_id`` once. Both results are null for a node that no source can reach.
     """
     edges, edge_count = checkpoint_counting(edges)
-    starts = sources.select(COMPANY, F.lit(0).alias("hops"), F.col(COMPANY).alias(NEAREST))
-    nodes = neighbours(edges).select(COMPANY).distinct().join(starts, COMPANY, "left")
-    nodes, frontier = _with_frontier(nodes, 0)
-    hops, remote = 0, []
+    nodes = checkpoint(neighbours(edges).select(COMPANY).distinct())
+    frontier = Lookup.of(nodes.join(sources, COMPANY, "left_semi").withColumn(NEAREST, F.col(COMPANY)), COMPANY)
+    levels, remote, split_at = [frontier.table], [], _LEVELS_BEFORE_SPLITTING
     while frontier.size and edge_count:
         with Adjacency(edges, edge_count) as adjacency:
-            last_level = hops + _LEVELS_BEFORE_SPLITTING
-            while frontier.size and hops < last_level:
-                hops += 1
-                offers = adjacency.send(frontier).withColumn("hops", F.lit(hops))
-                nodes, frontier = _with_frontier(_accepting(nodes, offers), hops)
+            while frontier.size and len(levels) <= split_at:
+                offers = adjacency.send(frontier).groupBy(COMPANY).agg(F.min(NEAREST).alias(NEAREST))
+                # A settled neighbour of the frontier can only lie in the last two levels.
+                frontier = Lookup.of(offers.join(union_all(levels[-2:]), COMPANY, "left_anti"), COMPANY)
+                levels.append(frontier.table)
         if frontier.size:
-            found, large_remainders = _search_small_remainders(edges, nodes, hops)
+            found, large_remainders = _search_small_remainders(edges, levels)
             remote.append(found)
             edges, edge_count = checkpoint_counting(large_remainders)
-    return _accepting(nodes, union_all(remote)) if remote else nodes
+            split_at *= 2
+    reached = union_all([*(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)), *remote])
+    return nodes.join(reached, COMPANY, "left").select(COMPANY, "hops", NEAREST)
 
 
-def _with_frontier(nodes: DataFrame, hops: int) -> tuple[DataFrame, Lookup]:
-    """The stored nodes, and those of them at distance ``hops``."""
-    stored = checkpoint(nodes)
-    return stored, Lookup.of(stored.where(F.col("hops") == hops).drop("hops"), COMPANY)
+def _search_small_remainders(edges: DataFrame, levels: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Split the graph from the last level on. Returns the distances in its small parts and the other edges."""
+    settled, labels = Lookup.of(union_all(levels[:-1]).select(COMPANY), COMPANY), Lookup.of(levels[-1], COMPANY)
+    ends = [{COMPANY: end, NEAREST: f"{end}_label"} for end in ("src", "dst")]
+    beyond = attach(edges, *map(settled.renamed, ends), how="left_anti")
+    small, large = Network(attach(beyond, *map(labels.renamed, ends), before_shuffle=checkpoint)).edges_by_size()
 
-
-def _accepting(nodes: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each node with the best of what it has and what it is offered: fewest hops, then smallest source."""
-    best = F.min(F.when(F.col("hops").isNotNull(), F.struct("hops", NEAREST)))
-    return nodes.unionByName(offers).groupBy(COMPANY).agg(best.alias("best")).select(COMPANY, "best.*")
-
-
-def _search_small_remainders(edges: DataFrame, nodes: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
-    """Split the graph beyond level ``hops``. Returns the distances in its small parts and the other edges."""
-    is_open = F.col("hops").isNull() | (F.col("hops") == hops)
-    labels = Lookup.of(nodes.where(is_open).drop("hops"), COMPANY)
-    ends = (labels.renamed({COMPANY: end, NEAREST: f"{end}_label"}) for end in ("src", "dst"))
-    network = Network(attach(edges, *ends, how="inner"))
-    sizes = Lookup.of(network.components(), COMPONENT)
-    remainder = checkpoint(attach(network.with_component(network.edges, "src"), sizes, before_shuffle=checkpoint))
-
-    is_small = F.col("edge_count") <= max_group_rows(edges.sparkSession)
-    small_parts = remainder.where(is_small).groupBy(COMPONENT)
-    reached = small_parts.applyInArrow(breadth_first, "node string, steps int, label string")
-    offers = reached.select("node", F.col("steps") + hops, "label").toDF(COMPANY, "hops", NEAREST)
-    return offers, remainder.where(~is_small).select("src", "dst")
+    reached = small.groupBy(COMPONENT).applyInArrow(breadth_first, "node string, steps int, label string")
+    offers = reached.select("node", F.col("steps") + len(levels) - 1, "label").toDF(COMPANY, "hops", NEAREST)
+    return offers, large.select("src", "dst")

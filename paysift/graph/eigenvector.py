@@ -1,16 +1,15 @@
 """Eigenvector centrality: an account matters as much as the accounts it trades with.
 
-The scores are the positive principal eigenvector of a connected graph's adjacency matrix, at unit length.
-They are found by Lanczos iteration. Like plain power iteration it passes the scores along the edges once in
-each step, but it needs only about the square root as many steps and does not oscillate on stars and chains.
+The scores are the positive principal eigenvector of a connected graph's adjacency matrix, at unit length. Rings
+that fit a task are solved side by side, and a larger one by the whole cluster. Both run the iteration and the
+test of ``paysift.graph.lanczos``, so both give the same scores within its tolerance, or an error.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-from itertools import combinations_with_replacement
+import math
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,99 +18,82 @@ from paysift.graph.adjacency import Adjacency
 from paysift.graph.components import COMPONENT
 from paysift.graph.edges import degrees
 from paysift.graph.in_task import principal_eigenvector
+from paysift.graph.lanczos import TOLERANCE, Steps, principal_vector
+from paysift.operators.frames import union_all
 from paysift.skew.joins import Lookup
 from paysift.sources.workspace import checkpoint_measuring, size_in_bytes
 
 SCORE = "eigenvector_centrality"
 
-# A ring of up to this many members is solved directly, inside one task. Its matrix takes 8 MB.
-SMALL_RING = 1000
-
-# Each node keeps one number for every step. After this many the search starts again from its best estimate.
-_RESTART_STEPS = 100
-# Sums of squares cannot tell a residual below this share of the eigenvalue from rounding noise.
-_NOISE = 1e-7
-
-
-class NotConverged(RuntimeError):
-    """The scores had not settled when the allowed steps ran out."""
-
 
 def small_ring_centrality(edges: DataFrame) -> DataFrame:
-    """The scores within each ``component_id`` of ``edges``, none of which may exceed ``SMALL_RING`` members."""
+    """The scores within each ``component_id`` of ``edges``. Each ring goes to one task, so it has to fit."""
     scores = edges.groupBy(COMPONENT).applyInArrow(principal_eigenvector, "node string, score double")
     return scores.toDF(COMPANY, SCORE)
 
 
-def eigenvector_centrality(edges: DataFrame, tolerance: float = 1e-4, max_steps: int = 1000) -> DataFrame:
+def eigenvector_centrality(edges: DataFrame, tolerance: float = TOLERANCE, max_steps: int = 1000) -> DataFrame:
     """The score of every node of a connected graph of any size.
 
     Args:
         edges: The graph. It is read more than once, so it should be stored.
-        tolerance: Stop when the estimated Euclidean distance to the true scores is below this.
+        tolerance: The largest Euclidean distance from the true scores.
         max_steps: Raise ``NotConverged`` after this many passes along the edges.
     """
-    nodes = degrees(edges)
-    nodes, measured = checkpoint_measuring(nodes, arcs=F.zeroifnull(F.sum("degree")), size=size_in_bytes(nodes))
     # The root of the degree is the exact answer for stars and cycles, and a good guess around hubs.
-    scores = nodes.select(COMPANY, F.sqrt(F.try_divide("degree", F.lit(measured["arcs"]))).alias(SCORE))
-    if measured["arcs"] == 0:
-        return scores
+    guess = degrees(edges).select(COMPANY, "degree", F.sqrt("degree").alias(SCORE))
+    guess, measured = checkpoint_measuring(guess, nodes=F.count("*"), arcs=F.sum("degree"), size=size_in_bytes(guess))
+    if not measured["nodes"]:
+        return guess.drop("degree")
     with Adjacency(edges, measured["arcs"] // 2) as adjacency:
-        for done in range(0, max_steps, _RESTART_STEPS):
-            start = Lookup(scores, (COMPANY,), measured["size"])
-            scores, settled = _lanczos(adjacency, start, tolerance, min(_RESTART_STEPS, max_steps - done))
-            if settled:
-                return scores
-    raise NotConverged(f"Eigenvector centrality did not settle within {max_steps} steps.")
-
-
-def _lanczos(adjacency: Adjacency, start: Lookup, tolerance: float, steps: int) -> tuple[DataFrame, bool]:
-    """Improve the unit vector ``start``, and tell whether it has settled.
-
-    The ``basis`` column grows by one orthonormal vector in each step, newest first. In that basis the
-    adjacency matrix is tridiagonal and at most ``steps`` wide, and only that small matrix leaves the cluster.
-    """
-    recent = [F.zeroifnull(F.get("basis", 1)), F.col("basis")[0], F.col("product")]
-    cells = {f"dot_{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(len(recent)), 2)}
-    measures = {name: F.sum(recent[i] * recent[j]) for name, (i, j) in cells.items()} | {"nodes": F.count("*")}
-
-    vectors, size = start.table.select(COMPANY, F.array(SCORE).alias("basis")), start.size
-    tridiagonal, dots = np.zeros((steps + 1, steps + 1)), np.zeros((len(recent), len(recent)))
-    for step in range(steps):
-        state, sums = checkpoint_measuring(_multiplied(adjacency, Lookup(vectors, start.keys, size)), **measures)
-        for name, (i, j) in cells.items():
-            dots[i, j] = dots[j, i] = sums[name]
-        # What the product has beyond the last two vectors is the next one.
-        remainder = np.array([-dots[0, 2], -dots[1, 2], 1.0])
-        length = np.sqrt(max(remainder @ dots @ remainder, 0.0))
-        tridiagonal[step, step], tridiagonal[step + 1, step] = dots[1, 2], length
-
-        values, directions = np.linalg.eigh(tridiagonal[: step + 1, : step + 1])
-        weights = directions[::-1, -1]
-        gap = values[-1] - values[-2] if step else 0.0
-        settled = bool(length * abs(weights[0]) <= max(tolerance * gap, _NOISE * values[-1]))
-        if settled:
-            break
-        newest = _weighted_sum(recent, remainder / length)
-        vectors = state.select(COMPANY, F.concat(F.array(newest), "basis").alias("basis"))
-        size += 8 * sums["nodes"]
-
-    terms = F.zip_with("basis", F.lit(weights.tolist()), lambda entry, weight: entry * weight)
-    estimate = F.abs(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
-    return state.select(COMPANY, estimate.alias(SCORE)), settled
-
-
-def _multiplied(adjacency: Adjacency, vectors: Lookup) -> DataFrame:
-    """Add the ``product`` of the adjacency matrix and the newest basis vector."""
-    if vectors.fits_broadcast:
-        # Both joins read the same columns, so they share one broadcast and the step needs no shuffle.
-        product = adjacency.send(vectors).groupBy(COMPANY).agg(F.expr("sum(basis[0]) AS product"))
-        return product.join(F.broadcast(vectors.table), COMPANY)
-    newest = replace(vectors, table=vectors.table.selectExpr(COMPANY, "basis[0] AS entry"))
-    product = adjacency.send(newest).groupBy(COMPANY).agg(F.sum("entry").alias("product"))
-    return vectors.table.join(product.hint("shuffle_hash"), COMPANY)
-
-
-def _weighted_sum(vectors: list[Column], weights: np.ndarray) -> Column:
-    return sum(vector * weight for vector, weight in zip(vectors, weights.tolist(), strict=True))
+        graph = _SpreadGraph(adjacency, measured["nodes"], measured["size"])
+        return principal_vector(graph, guess, tolerance, max_steps).withColumn(SCORE, F.abs(SCORE))
+
+
+class _SpreadGraph:
+    """A graph whose vectors are tables of ``company_id`` and ``SCORE``. A step stores four numbers for each node."""
+
+    def __init__(self, adjacency: Adjacency, node_count: int, node_bytes: int):
+        self.node_count = node_count
+        self._adjacency, self._state_bytes = adjacency, node_bytes + 8 * node_count
+        self._basis: list[DataFrame] = []
+
+    def steps(self, start: DataFrame) -> Steps:
+        self._basis = []
+        for vector, entry, length in self._iterate(start, F.col(SCORE), F.lit(0.0), 0.0):
+            self._basis.append(vector)
+            yield entry, length
+
+    def combination(self, weights: Sequence[float]) -> DataFrame:
+        weighted = zip(self._basis, weights, strict=True)
+        terms = union_all(vector.withColumn(SCORE, F.col(SCORE) * weight) for vector, weight in weighted)
+        summed = terms.groupBy(COMPANY).agg(F.sum(SCORE).alias(SCORE))
+        summed, measured = checkpoint_measuring(summed, square=F.sum(F.col(SCORE) ** 2))
+        return summed.withColumn(SCORE, F.col(SCORE) / math.sqrt(measured["square"]))
+
+    def steps_apart_from(self, estimate: DataFrame, value: float) -> Steps:
+        for _, entry, length in self._iterate(estimate, F.xxhash64(COMPANY) / 2.0**63, F.col(SCORE), value):
+            yield entry, length
+
+    def _iterate(self, nodes: DataFrame, start: Column, known: Column, value: float):
+        """Each basis vector with its step's two entries. One pass measures a vector's length and multiplies it."""
+        current, product = F.col("current"), F.col("product")
+        dots = {name: F.sum(current * F.col(name)) for name in ("current", "product", "known")}
+        state = nodes.select(COMPANY, F.lit(0.0).alias("earlier"), start.alias("current"), known.alias("known"))
+        state, sums = checkpoint_measuring(self._multiplied(state), **dots)
+        while True:
+            length, pull = math.sqrt(sums["current"]), value * sums["known"]
+            entry = (sums["product"] - pull * sums["known"]) / sums["current"]
+            vector = state.select(COMPANY, (current / length).alias(SCORE))
+            rest = (product - pull * F.col("known") - entry * current) / length - length * F.col("earlier")
+            state = state.select(COMPANY, (current / length).alias("earlier"), rest.alias("current"), "known")
+            state, sums = checkpoint_measuring(self._multiplied(state), **dots)
+            yield vector, entry, math.sqrt(sums["current"])
+
+    def _multiplied(self, state: DataFrame) -> DataFrame:
+        """Add the ``product`` of the adjacency matrix and the ``current`` vector."""
+        values = Lookup(state, (COMPANY,), self._state_bytes)
+        product = self._adjacency.send(values).groupBy(COMPANY).agg(F.sum("current").alias("product"))
+        if values.fits_broadcast:
+            return product.join(F.broadcast(state), COMPANY)
+        return state.join(product.hint("shuffle_hash"), COMPANY)

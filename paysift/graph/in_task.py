@@ -7,15 +7,21 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from paysift.graph.lanczos import TOLERANCE, NotConverged, Steps, principal_vector
+
 # These functions travel with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A ring gets as many steps as take this many visits of an edge. A chain needs about two for each member.
+_EDGE_VISITS = 4 * 10**9
+
 
 def relink_block(links: pa.Table) -> pa.Table:
     """A parent for each node at home in this block, and a proposal for each other node that can do better."""
@@ -40,11 +46,53 @@ def relink_block(links: pa.Table) -> pa.Table:
 
 
 def principal_eigenvector(edges: pa.Table) -> pa.Table:
-    """The eigenvector centrality of the members of one small ring."""
+    """The eigenvector centrality of the members of one ring."""
     ids, src, dst = _numbered(edges["src"], edges["dst"])
-    matrix = np.zeros((len(ids), len(ids)))
-    matrix[src, dst] = matrix[dst, src] = 1
-    return pa.table({"node": ids, "score": np.abs(np.linalg.eigh(matrix).eigenvectors[:, -1])})
+    here, there = np.concatenate([src, dst]), np.concatenate([dst, src])
+
+    def solve(kind: np.ndarray) -> np.ndarray:
+        """With one unknown for each kind of node."""
+        scale = 1 / np.sqrt(np.bincount(kind))[kind]
+        graph = _HeldGraph(kind[here], kind[there], scale[here] * scale[there])
+        steps = 1000 + min(20 * len(ids), _EDGE_VISITS // len(here))
+        return np.abs(principal_vector(graph, np.sqrt(np.bincount(kind[here])), TOLERANCE, steps))[kind] * scale
+
+    try:
+        scores = solve(np.arange(len(ids)))
+    except NotConverged:
+        # Two distant halves that mirror each other leave no gap to confirm, but their scores must be equal.
+        scores = solve(_kinds_of_node(len(ids), here, there))
+    return pa.table({"node": ids, "score": scores})
+
+
+def strong_components(arrows: pa.Table) -> pa.Table:
+    """The nodes of one small component that lie on a circle, each with its group's smallest id (Tarjan, 1972)."""
+    ids, src, dst = _numbered(arrows["src"], arrows["dst"])
+    unfollowed = [[] for _ in range(len(ids))]
+    for here, there in zip(src.tolist(), dst.tolist(), strict=True):
+        unfollowed[here].append(there)
+
+    # A node's ``reach`` is the lowest place on the stack that it leads back to, and infinite once it is off it.
+    reach, stack, members, roots = {}, [], [], []
+    for start in range(len(ids)):
+        path = [] if start in reach else [start]
+        while path:
+            node = path[-1]
+            if node not in reach:
+                reach[node] = len(stack)
+                stack.append(node)
+            elif not unfollowed[node]:
+                if stack[place := reach[path.pop()]] == node:
+                    group, stack[place:] = stack[place:], []
+                    reach.update(dict.fromkeys(group, np.inf))
+                    if len(group) > 1:
+                        members += group
+                        roots += [min(group)] * len(group)
+            elif unfollowed[node][-1] in reach:
+                reach[node] = min(reach[node], reach[unfollowed[node].pop()])
+            else:
+                path.append(unfollowed[node][-1])
+    return pa.table({"node": ids.take(np.array(members, int)), "root": ids.take(np.array(roots, int))})
 
 
 def breadth_first(edges: pa.Table) -> pa.Table:
@@ -66,6 +114,51 @@ def breadth_first(edges: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(queue[len(labels) :], schema)
 
 
+class _HeldGraph:
+    """A weighted graph whose vectors are arrays. The basis is computed again when needed, not kept."""
+
+    def __init__(self, here: np.ndarray, there: np.ndarray, weights: np.ndarray):
+        self.node_count = int(here.max()) + 1
+        self._here, self._there, self._weights = here, there, weights
+        self._start = np.ones(self.node_count)
+
+    def steps(self, start: np.ndarray) -> Steps:
+        self._start = start
+        return (step[1:] for step in self._iterate(start, start, 0.0))
+
+    def combination(self, weights: Sequence[float]) -> np.ndarray:
+        total = sum(weight * step[0] for weight, step in zip(weights, self._iterate(self._start, self._start, 0.0)))
+        return total / np.linalg.norm(total)
+
+    def steps_apart_from(self, estimate: np.ndarray, value: float) -> Steps:
+        start = np.random.default_rng(0).normal(size=self.node_count)
+        return (step[1:] for step in self._iterate(start, estimate, value))
+
+    def _iterate(self, start: np.ndarray, known: np.ndarray, value: float):
+        earlier, current, length = 0.0, start / np.linalg.norm(start), 0.0
+        while True:
+            rest = np.bincount(self._here, self._weights * current[self._there])
+            rest -= length * earlier + value * (known * current).sum() * known
+            entry = float((current * rest).sum())
+            rest -= entry * current
+            length = float(np.sqrt((rest * rest).sum()))
+            yield current, entry, length
+            earlier, current = current, rest / length
+
+
+def _kinds_of_node(count: int, here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """The coarsest grouping in which nodes of one kind have equally many neighbours of each kind."""
+    kind, draw = np.zeros(count, int), np.random.default_rng(0)
+    while True:
+        own, as_neighbour = draw.integers(2**64, size=(2, kind.max() + 1), dtype=np.uint64)
+        signature = own[kind]
+        np.add.at(signature, here, as_neighbour[kind[there]])
+        finer = np.unique(signature, return_inverse=True)[1]
+        if finer.max() == kind.max():
+            return kind
+        kind = finer
+
+
 def _numbered(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     ends = pa.chunked_array(left.chunks + right.chunks)
     ids = pc.unique(ends).sort()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from paysift.columns import COMPANY
 from paysift.functions.numeric import as_flag
 from paysift.graph.components import COMPONENT, connected_components
 from paysift.graph.edges import degrees
-from paysift.graph.eigenvector import SMALL_RING, eigenvector_centrality, small_ring_centrality
-from paysift.session import task_count
+from paysift.graph.eigenvector import eigenvector_centrality, small_ring_centrality
+from paysift.operators.frames import union_all
+from paysift.session import max_group_rows, task_count
 from paysift.skew.groups import Groups, per_group
 from paysift.skew.joins import Lookup, attach
 from paysift.sources.workspace import checkpoint, checkpoint_counting
@@ -29,8 +32,7 @@ class Network:
 
     def components(self) -> DataFrame:
         """The ``node_count`` and ``edge_count`` of every component."""
-        edge_count = (F.sum("degree") / 2).cast("long")
-        return self.nodes.groupBy(COMPONENT).agg(F.count("*").alias("node_count"), edge_count.alias("edge_count"))
+        return self._sizes.table
 
     def component_sizes(self) -> DataFrame:
         """The ``components`` with their ``size_rank``."""
@@ -45,12 +47,29 @@ class Network:
         if rank < 1:
             raise ValueError("Size ranks start at 1.")
         found = self.components().orderBy(_largest_first()).offset(rank - 1).first()
-        return Component(self, found[COMPONENT], found.node_count) if found else Component(self, None, 0)
+        return Component(self, *(found or (None, 0, 0)))
 
     def with_component(self, table: DataFrame, column: str) -> DataFrame:
         """Add the ``component_id`` of the node that ``column`` names."""
         return attach(table, Lookup.of(self.nodes.select(F.col(COMPANY).alias(column), COMPONENT), column))
 
+    def with_sizes(self, table: DataFrame) -> DataFrame:
+        """Add the ``node_count`` and ``edge_count`` of each row's ``component_id``."""
+        return attach(table, self._sizes, before_shuffle=checkpoint)
+
+    def edges_by_size(self) -> tuple[DataFrame, DataFrame]:
+        """The edges with their ``component_id``: those of components that fit one task, and the others."""
+        sized = checkpoint(self.with_sizes(self.with_component(self.edges, "src")))
+        fits = F.col("edge_count") <= max_group_rows(self.edges.sparkSession)
+        return sized.where(fits), sized.where(~fits)
+
+    def eigenvector_centrality(self) -> DataFrame:
+        """Every node's score within its own component; see ``paysift.graph.eigenvector``."""
+        small, large = self.edges_by_size()
+        names = [row[COMPONENT] for row in large.select(COMPONENT).distinct().collect()]
+        spread = (eigenvector_centrality(large.where(F.col(COMPONENT) == name)) for name in names)
+        return union_all([small_ring_centrality(small), *spread])
+
     def split_nodes(self) -> DataFrame:
         """The nodes, with ``in_largest`` telling the main network from the rest."""
         return self.nodes.withColumn("in_largest", as_flag(F.col(COMPONENT) == self.component(1).id))
@@ -62,18 +81,22 @@ class Network:
         """
         nodes = self.split_nodes()
         central = [side.hub for side in nodes.groupBy("in_largest").agg(best_connected().alias("hub")).collect()]
-        sizes = self.components().select(COMPONENT, F.col("node_count").alias("component_size"))
         is_central = as_flag(F.col(COMPANY).isin(central)).alias("is_central")
-        sized = attach(nodes, Lookup.of(sizes, COMPONENT))
-        return sized.select(*self.nodes.columns, "component_size", "in_largest", is_central)
+        size = F.col("node_count").alias("component_size")
+        return attach(nodes, self._sizes).select(*self.nodes.columns, size, "in_largest", is_central)
+
+    @cached_property
+    def _sizes(self) -> Lookup:
+        counts = F.count("*").alias("node_count"), (F.sum("degree") / 2).cast("long").alias("edge_count")
+        return Lookup.of(self.nodes.groupBy(COMPONENT).agg(*counts), COMPONENT)
 
 
 class Component:
     """One connected component of a ``Network``."""
 
-    def __init__(self, network: Network, component_id: str | None, node_count: int):
+    def __init__(self, network: Network, component_id: str | None, node_count: int, edge_count: int):
         self.id = component_id
-        self.node_count = node_count
+        self.node_count, self.edge_count = node_count, edge_count
         self.nodes = network.nodes.where(F.col(COMPONENT) == component_id)
         self._network = network
 
@@ -94,8 +117,8 @@ class Component:
 
     def eigenvector_centrality(self) -> DataFrame:
         """Each member's score; see ``paysift.graph.eigenvector``."""
-        if self.node_count <= SMALL_RING:
-            return small_ring_centrality(self.edges())
+        if self.edge_count <= max_group_rows(self.nodes.sparkSession):
+            return checkpoint(small_ring_centrality(self.edges()))
         return eigenvector_centrality(checkpoint(self.edges().drop(COMPONENT)))
 
 

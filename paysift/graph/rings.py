@@ -8,15 +8,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.columns import AMOUNT, BLACKLIST_FLAG, BUYER, COMPANY, CREATED, FRAUD_FLAG, TESTING_FLAG
+from paysift.columns import AMOUNT, BLACKLIST_FLAG, BUYER, COMPANY, CREATED, FRAUD_FLAG, SELLER, TESTING_FLAG
 from paysift.functions.numeric import as_flag
 from paysift.graph.components import COMPONENT
 from paysift.graph.edges import between_companies, edge_ends
 from paysift.graph.eigenvector import SCORE
 from paysift.graph.network import Component, Network, best_connected
 from paysift.operators.frames import overall, stack, top, union_all
-from paysift.operators.parties import company_flags, is_flagged
+from paysift.operators.parties import by_party, company_flags, is_flagged
 from paysift.session import run_concurrently
+from paysift.skew.joins import Lookup, attach
 
 # Eigenvector scores this close to the best one count as tied with it.
 TIE_MARGIN = 0.01
@@ -85,6 +86,30 @@ def ring_members(component: Component, companies: DataFrame) -> DataFrame:
     return with_profile(component.degree_centrality().join(component.eigenvector_centrality(), COMPANY), companies)
 
 
+def ring_payments(network: Network, payments: DataFrame) -> DataFrame:
+    """The payments between two different members of one ring, also those that make no edge, with the ring in front."""
+    rings = Lookup.of(network.nodes.select(COMPANY, COMPONENT), COMPANY)
+    sides = rings.renamed({COMPANY: BUYER}), rings.renamed({COMPANY: SELLER, COMPONENT: "seller_ring"})
+    joined = attach(between_companies(payments), *sides, how="inner")
+    return joined.where(F.col(COMPONENT) == F.col("seller_ring")).select(COMPONENT, *payments.columns)
+
+
+def case_members(network: Network, inner_payments: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every member of every ring with both centralities, and what it paid and received of the ``ring_payments``."""
+    roles = {"made": F.col("party_role") == "buyer", "received": F.col("party_role") == "seller"}
+    totals = [
+        *(F.count_if(is_role).alias(f"payments_{name}") for name, is_role in roles.items()),
+        F.sum(F.when(roles["made"], F.col(AMOUNT))).alias("amount_paid"),
+        F.sum(F.when(roles["received"], F.col(AMOUNT))).alias("amount_received"),
+    ]
+    flows = by_party(inner_payments, AMOUNT).groupBy(F.col("party_id").alias(COMPANY)).agg(*totals)
+    ranked = attach(network.nodes, Lookup.of(network.component_sizes(), COMPONENT))
+    members = with_profile(ranked.join(network.eigenvector_centrality(), COMPANY), companies)
+    share = (F.col("degree") / (F.col("node_count") - 1)).alias("degree_centrality")
+    known = members.select(COMPANY, COMPONENT, "size_rank", share, SCORE, "is_registered")
+    return known.join(flows, COMPANY, "left").fillna(0, flows.columns[1:])
+
+
 def ring_summary(network: Network, payments: DataFrame, companies: DataFrame) -> DataFrame:
     """One row for each ring, to decide which to investigate first.
 

@@ -6,15 +6,20 @@ import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paysift.columns import COMPANY
 from paysift.dataset import load_companies, load_payments
 from paysift.graph import edges, rings
+from paysift.graph.components import COMPONENT
 from paysift.graph.network import Network
 from paysift.sources.folders import Folder
 from paysift.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
+CASE_PARTS = ("members", "companies", "payments")
+
 
 def trade_network_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the nodes and edges of the trade graph and the size of its main network; return the nodes."""
@@ -55,6 +60,38 @@ def fraud_ring_analysis(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_fraud_rings(load_payments(spark, data_dir), load_companies(spark, data_dir), output)
 
 
+def ring_case_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the members, company records and payments of every fraud ring, and return the members.
+
+    The files are sorted by ring, so that ``open_ring_case`` skips most of them.
+    """
+    output = output_folder(spark, output_dir, "cases")
+    payments, companies = load_payments(spark, data_dir), load_companies(spark, data_dir)
+    network = Network(edges.fraud_edges(payments, companies))
+
+    def store(part: str, rows: DataFrame) -> DataFrame:
+        return (output / f"ring_{part}.parquet").write(rows.sortWithinPartitions(COMPONENT))
+
+    records = network.with_component(companies, COMPANY).where(F.col(COMPONENT).isNotNull())
+    store("companies", records.select(COMPONENT, *companies.columns))
+    inner_payments = store("payments", rings.ring_payments(network, payments))
+    return store("members", rings.case_members(network, inner_payments, companies))
+
+
+def open_ring_case(
+    spark: SparkSession, data_dir: str, part: str, rank: int = 1, member: str | None = None
+) -> DataFrame:
+    """One part of a case that ``ring_case_files`` stored in this folder, by size rank or by a member's id."""
+    if part not in CASE_PARTS:
+        raise ValueError(f"Expected one of {CASE_PARTS}, got {part!r}.")
+    cases = Folder(spark, str(data_dir))
+    is_wanted = F.col("size_rank") == rank if member is None else F.col(COMPANY) == member
+    ring = (cases / "ring_members.parquet").read().where(is_wanted).first()
+    if ring is None:
+        raise LookupError(f"No ring has the rank {rank}." if member is None else f"No ring has the member {member!r}.")
+    return (cases / f"ring_{part}.parquet").read().where(F.col(COMPONENT) == ring[COMPONENT])
+
+
 def _report(note: Folder, figures: DataFrame) -> None:
     text = json.dumps(figures.first().asDict())
     log.info("%s: %s", note.path, text)

@@ -7,12 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.dataset import load_companies, load_payments
-from paysift.graph import clusters, distances, edges, rings
+from paysift.graph import circles, clusters, distances, edges, rings
 from paysift.graph.network import Network
 from paysift.operators.frames import stack
 from paysift.session import run_concurrently
 
-# Size ranks of the main network and of the largest group that trades apart from it.
+# Size ranks of the main network and of the largest group that trades apart from it. Any other can be asked for.
 MAIN, SIDE = 1, 2
 
 
@@ -31,26 +31,26 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _of_both_graphs(spark, data_dir, Network.component_sizes)
 
 
-def side_component_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def side_component_transactions(spark: SparkSession, data_dir: str, rank: int = SIDE) -> DataFrame:
     """The payments inside the largest group that trades apart from the main network."""
-    side = Network(trade_graph_edges(spark, data_dir)).component(SIDE)
+    side = Network(trade_graph_edges(spark, data_dir)).component(rank)
     return rings.component_transactions(load_payments(spark, data_dir), side)
 
 
-def side_component_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def side_component_members(spark: SparkSession, data_dir: str, rank: int = SIDE) -> DataFrame:
     """The company records of the largest group that trades apart from the main network."""
-    side = Network(trade_graph_edges(spark, data_dir)).component(SIDE)
+    side = Network(trade_graph_edges(spark, data_dir)).component(rank)
     return rings.component_members(load_companies(spark, data_dir), side)
 
 
-def degree_centrality_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def degree_centrality_leaders(spark: SparkSession, data_dir: str, rank: int = MAIN) -> DataFrame:
     """The five accounts with the most counterparties in the main network of both graphs."""
-    return _of_both_graphs(spark, data_dir, lambda network: rings.degree_leaders(network.component(MAIN)))
+    return _of_both_graphs(spark, data_dir, lambda network: rings.degree_leaders(network.component(rank)))
 
 
-def eigenvector_centrality_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def eigenvector_centrality_leaders(spark: SparkSession, data_dir: str, rank: int = MAIN) -> DataFrame:
     """The five most influential accounts in the main network of both graphs."""
-    return _of_both_graphs(spark, data_dir, lambda network: rings.eigenvector_leaders(network.component(MAIN)))
+    return _of_both_graphs(spark, data_dir, lambda network: rings.eigenvector_leaders(network.component(rank)))
 
 
 def central_node_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +64,9 @@ def registration_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.registration_coverage(rings.with_standing(nodes, load_companies(spark, data_dir)))
 
 
-def secondary_ring(spark: SparkSession, data_dir: str) -> DataFrame:
+def secondary_ring(spark: SparkSession, data_dir: str, rank: int = SIDE) -> DataFrame:
     """The members of the largest fraud ring outside the main network, with centrality and registration."""
-    ring = Network(fraud_graph_edges(spark, data_dir)).component(SIDE)
+    ring = Network(fraud_graph_edges(spark, data_dir)).component(rank)
     return rings.ring_members(ring, load_companies(spark, data_dir))
 
 
@@ -86,6 +86,11 @@ def suspicious_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.suspicious_clusters(fraud_graph_edges(spark, data_dir), load_companies(spark, data_dir))
 
 
+def circular_payment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of accounts whose payments go round and lead back to the payer."""
+    return circles.circular_payment_groups(load_payments(spark, data_dir), load_companies(spark, data_dir))
+
+
 def _of_both_graphs(spark: SparkSession, data_dir: str, report: Callable[[Network], DataFrame]) -> DataFrame:
     reports = {
         "trade": lambda: report(Network(trade_graph_edges(spark, data_dir))),

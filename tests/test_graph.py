@@ -8,14 +8,17 @@ import numpy as np
 import pytest
 
 from paysift.graph import components, rings
+from paysift.graph.circles import circles
 from paysift.graph.clusters import ClusterLimits, tight_clusters
 from paysift.graph.distances import distances_from
 from paysift.graph.edges import trade_edges
-from paysift.graph.eigenvector import NotConverged, eigenvector_centrality
+from paysift.graph.eigenvector import eigenvector_centrality
+from paysift.graph.lanczos import NotConverged
 from paysift.graph.network import Network
+from paysift.plans import networks
 from paysift.queries import graphs, graphs_sql
 from paysift.session import GROUP_ROWS_SETTING, session_settings
-from tests.helpers import companies, company, payment, payments, rows_of, run_sql
+from tests.helpers import companies, company, payment, payments, rows_of, run_sql, write_data_folder
 
 
 def graph(spark, pairs):
@@ -119,11 +122,34 @@ def test_scores_around_a_salted_hub(spark, large_scale_plans):
     assert scores == pytest.approx(true_scores(pairs), abs=1e-4)
 
 
-def test_scores_survive_a_restart_of_the_search(spark, monkeypatch):
-    monkeypatch.setattr("paysift.graph.eigenvector._RESTART_STEPS", 4)
-    pairs = random_pairs(30, 120)
-    scores = dict(rows_of(eigenvector_centrality(graph(spark, pairs))))
-    assert scores == pytest.approx(true_scores(pairs), abs=1e-4)
+def two_hubs(leaves_of_a: int, leaves_of_b: int, between: int) -> list[tuple[str, str]]:
+    leaves = [("hubA", leaf) for leaf in names("a", leaves_of_a)] + [("hubB", leaf) for leaf in names("b", leaves_of_b)]
+    return [*leaves, *pairwise(["hubA", *names("m", between), "hubB"])]
+
+
+@pytest.mark.parametrize("task_rows", ["200000", "9000"], ids=["in one task", "spread"])
+def test_the_slightly_larger_of_two_hubs_wins_after_a_restart_of_the_search(spark, task_rows):
+    with session_settings(spark, {GROUP_ROWS_SETTING: task_rows}):
+        scores = dict(rows_of(Network(graph(spark, two_hubs(5000, 5001, 3))).component(1).eigenvector_centrality()))
+    assert (scores["hubA"], scores["hubB"]) == pytest.approx((0.0001, 0.7071), abs=1e-4)
+
+
+def test_long_chains_follow_the_sine_formula(spark):
+    chains = [names(prefix, size) for prefix, size in zip("abc", (1000, 1001, 3000), strict=True)]
+    network = Network(graph(spark, [pair for chain in chains for pair in pairwise(chain)]))
+    expected = {
+        node: np.sin(np.pi * place / (len(chain) + 1)) * np.sqrt(2 / (len(chain) + 1))
+        for chain in chains
+        for place, node in enumerate(chain, start=1)
+    }
+    assert dict(rows_of(network.eigenvector_centrality())) == pytest.approx(expected, abs=1e-5)
+
+
+def test_distant_hubs_share_the_score_only_if_they_are_exactly_alike(spark):
+    scores = dict(rows_of(Network(graph(spark, two_hubs(9, 9, 60))).eigenvector_centrality()))
+    assert scores["hubA"] == scores["hubB"] > 0.49
+    with pytest.raises(Exception, match="NotConverged"):
+        rows_of(Network(graph(spark, [*two_hubs(9, 9, 60), ("m0025", "twig")])).eigenvector_centrality())
 
 
 def test_unsettled_scores_are_an_error(spark):
@@ -175,12 +201,56 @@ def test_rings_of_the_supplied_tables(spark, medium_dir):
         graphs.central_node_profiles,
         graphs.secondary_ring,
         graphs.suspicious_clusters,
+        graphs.circular_payment_groups,
+        networks.ring_case_files,
     ],
 )
 def test_an_empty_graph_has_no_findings(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
 
+def test_every_ring_has_a_case_file(spark, medium_dir, tmp_path):
+    pairs = stored_pairs(graphs_sql.FRAUD_GRAPH_EDGES, medium_dir)
+    ranked = ranked_components(pairs)
+    members = networks.ring_case_files(spark, medium_dir, tmp_path)
+    assert rows_of(members, "size_rank", "company_id", "eigenvector_centrality") == [
+        (rank, node, pytest.approx(score, abs=1e-5))
+        for rank in range(1, len(ranked) + 1)
+        for node, score in true_scores(pairs, rank).items()
+    ]
+    opened = rows_of(networks.open_ring_case(spark, tmp_path, "members", rank=3), "company_id", "payments_made")
+    paid = rows_of(networks.open_ring_case(spark, tmp_path, "payments", member=ranked[2][-1]), "buyer_id")
+    assert opened == [(node, paid.count((node,))) for node in ranked[2]]
+
+
+def circles_by_brute_force(arrows) -> list[tuple[str, str]]:
+    onward = defaultdict(set)
+    for buyer, seller in arrows:
+        onward[buyer].add(seller)
+    reach = {node: steps_from(onward, node) for node in adjacency(arrows)}
+    groups = {node: [other for other in reach[node] if node in reach[other]] for node in reach}
+    return sorted((node, min(group)) for node, group in groups.items() if len(group) > 1)
+
+
+@pytest.mark.parametrize("task_rows", ["200000", "25"], ids=["in one task", "spread"])
+def test_circles_agree_with_brute_force(spark, task_rows):
+    arrows = sorted({*random_pairs(40, 75), *pairwise(["n0001", *"abcadedfghf"])})
+    with session_settings(spark, {GROUP_ROWS_SETTING: task_rows}):
+        assert rows_of(circles(spark.createDataFrame(arrows, ["src", "dst"]))) == circles_by_brute_force(arrows)
+
+
+def test_a_circle_may_be_of_any_length_and_counts_only_its_inner_payments(spark, tmp_path):
+    circle = names("n", 5000)
+    rows = [payment(*pair, amount=None) for pair in pairwise([*circle, circle[0], "outside"])]
+    rows += [payment("A", "B", 1), payment("A", "B", 2), payment("B", "A", 4), payment("A", "A"), payment("A", None)]
+    data_dir = write_data_folder(tmp_path, payment_transactions=rows * 2, companies=[company("B", blacklist=1)])
+    assert rows_of(graphs.circular_payment_groups(spark, data_dir)) == [
+        ("A", "A", 2, 1, 2, 3),
+        ("B", "A", 2, 1, 1, 4),
+        *((node, "n0000", 5000, 0, 1, 0) for node in circle),
+    ]
+
+
 def test_distances_have_no_depth_limit(spark):
     short, long = names("s", 300), names("l", 24)
     fan = [(long[-1], leaf) for leaf in names("f", 500)]
