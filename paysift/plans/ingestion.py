@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 from functools import partial
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.dataset import load_cleaned, store_cleaned
 from paysift.operators.frames import literal_rows, union_all
 from paysift.session import run_concurrently
+from paysift.sources.csv_files import find_records, read_lines
 from paysift.sources.csv_records import HEADER_LINE, parse_export
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import EXPORT_LINES, PAYMENT_TABLES, SCHEMAS, TRANSACTIONS
@@ -29,8 +31,35 @@ def load_raw_exports(spark: SparkSession, data_dir: str, output_dir: str | None
     data folder for the other jobs.
     """
     output = _folder_apart(spark, data_dir, output_dir, "exports")
-    lines = read_table(spark, data_dir, EXPORT_LINES)
-    checked = run_concurrently(spark, {table: partial(_checked_records, lines, table) for table in PAYMENT_TABLES})
+    return _load(read_table(spark, data_dir, EXPORT_LINES), F.lit(1), output)["line_account"]
+
+
+def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Load raw CSV files of any size like ``load_raw_exports``, and return the verdict on every record.
+
+    A table's files are ``<table>.csv``, or lie in a folder named ``<table>``, ``<table>.csv`` or ``<key>=<table>``.
+    A record may span lines. A line at which no valid record starts is rejected alone, and reading goes on.
+    """
+    output, source = _folder_apart(spark, data_dir, output_dir, "exports"), Folder(spark, str(data_dir))
+    depth = len(PurePosixPath(source.absolute_path()).parts) - 1
+    path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    name = F.regexp_replace(path, rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    table = F.regexp_extract("file_name", r"^(?:[^/=]*=)?([^/]*?)(?:\.csv)?(?:/|$)", 1)
+    lines = read_lines(source).withColumn("file_name", name).withColumn("source_table", table)
+    records = checkpoint(find_records(lines, {name: SCHEMAS[name] for name in PAYMENT_TABLES}))
+
+    rejected = _load(records, F.col("line_count"), output)["rejected_records"]
+    place = [*_FILE, "line_no"]
+    judged = records.join(rejected.select(*place, F.lit("rejected").alias("verdict")), place, "left")
+    verdict = F.when(F.col("line_no") == HEADER_LINE, "header").otherwise(F.coalesce("verdict", F.lit("accepted")))
+    columns = ("first_line", "line_count", "verdict", "record_text")
+    return judged.select(*place, "line_count", verdict, "line_text").toDF(*_FILE, *columns)
+
+
+def _load(lines: DataFrame, lines_in_row: Column, output: Folder) -> dict[str, DataFrame]:
+    """Store the typed tables, the rejected records and the account of lines, from rows of one record each."""
+    steps = {table: partial(_checked_records, lines, table) for table in PAYMENT_TABLES}
+    checked = run_concurrently(lines.sparkSession, steps)
     is_header = F.col("line_no") == HEADER_LINE
     unparsed = lines.where(is_header | ~F.col("source_table").isin(*PAYMENT_TABLES))
     every_line = union_all(
@@ -46,7 +75,7 @@ def load_raw_exports(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def line_account() -> DataFrame:
         return every_line.groupBy(*_FILE).agg(
-            F.count("*").alias("line_count"),
+            F.sum(lines_in_row).alias("line_count"),
             F.count_if(is_header).alias("header_lines"),
             F.count_if(is_accepted).alias("accepted_rows"),
             F.count_if(is_rejected).alias("rejected_rows"),
@@ -58,7 +87,7 @@ def load_raw_exports(spark: SparkSession, data_dir: str, output_dir: str | None
         "rejected_records": lambda: every_line.where(is_rejected).select(lines.columns),
         "line_account": line_account,
     }
-    return output.write_tables(tables)["line_account"]
+    return output.write_tables(tables)
 
 
 def _checked_records(lines: DataFrame, table: str) -> DataFrame:

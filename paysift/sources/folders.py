@@ -17,6 +17,7 @@ from paysift.session import run_concurrently
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -24,6 +25,7 @@ _CSV_DIALECT = {
 
 # A file with line breaks inside quotes cannot be split between tasks, so files are kept small instead.
 _CSV_ROWS_PER_FILE = 1_000_000
+_OWN_CSV_MARKER = "_KEEPS_EMPTY_TEXT"
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,11 @@ class Folder:
     def is_csv(self) -> bool:
         return self.path.rstrip("/").endswith(".csv")
 
+    @property
+    def is_raw_csv(self) -> bool:
+        """Whether this is CSV that ``write`` did not make, so that nothing is known of its size or its quoting."""
+        return self.is_csv and not (self.is_folder() and (self / _OWN_CSV_MARKER).exists())
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table at this path. In CSV an empty field is null, ``""`` is empty text and a bad record an error."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -58,6 +65,7 @@ class Folder:
         writer = table.write.mode(mode)
         if self.is_csv:
             writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(self.path)
+            (self / _OWN_CSV_MARKER).write_text()
         else:
             writer.parquet(self.path)
         return self.read(table.schema)
@@ -84,6 +92,15 @@ class Folder:
         with closing(file_system.create(path)) as stream:
             stream.write(text.encode())
 
+    def publish_text(self, text: str) -> None:
+        """Store a note at a new path, where it appears whole or not at all."""
+        parent, _, name = self.path.rpartition("/")
+        draft = Folder(self.spark, f"{parent}/_{name}")
+        draft.write_text(text)
+        file_system, path = self.resolve()
+        if not file_system.rename(draft.resolve()[1], path):
+            raise OSError(f"Could not publish {self.path}.")
+
     def exists(self) -> bool:
         file_system, path = self.resolve()
         return file_system.exists(path)
@@ -99,11 +116,23 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self) -> dict[str, str]:
+        """The data files at or below this path, each with its size and time of change."""
+        if not self.exists():
+            return {}
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return dict(listing.selectExpr("path", "concat(length, ' ', unix_millis(modificationTime))").collect())
+
     def uri(self) -> str:
         """The absolute path with its scheme, the same however the path was spelt."""
         file_system, path = self.resolve()
         return file_system.makeQualified(path).toString()
 
+    def absolute_path(self) -> str:
+        """The absolute path without scheme and host."""
+        file_system, path = self.resolve()
+        return file_system.makeQualified(path).toUri().getPath()
+
     def fingerprint(self) -> list[int]:
         """Numbers that change when the content is replaced or added to: files, bytes and time of change."""
         file_system, path = self.resolve()

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysift.sources.csv_files import read_csv_table
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import PAYMENT_TABLES, SCHEMAS
 
@@ -16,7 +17,8 @@ class SchemaError(ValueError):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table under its declared schema."""
-    return locate_table(spark, data_dir, name).read(SCHEMAS[name])
+    source = locate_table(spark, data_dir, name)
+    return read_csv_table(source, SCHEMAS[name]) if source.is_raw_csv else source.read(SCHEMAS[name])
 
 
 def read_payment_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

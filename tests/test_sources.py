@@ -17,7 +17,7 @@ from paysift.sources.tables import SchemaError, check_schemas, read_table
 from paysift.sources.workspace import checkpoint, estimated_bytes, shared_folder, staged
 from tests.helpers import arrow_table, assert_same_table, payment, payments, rows_of, table, write_data_folder
 
-TRICKY_TEXT = st.text(st.sampled_from(list('ab ,"\\\n\r\t#é\U0001f600')), max_size=6)
+TRICKY_TEXT = st.text(st.sampled_from(list('ab ,"\\\n\r\t\x00#é\U0001f600')), max_size=6)
 REQUEST_ROWS = st.lists(
     st.tuples(
         st.none() | TRICKY_TEXT,
@@ -98,7 +98,7 @@ def test_records_of_another_csv_writer_are_read_back(spark, rows, quoting):
 @FEW_EXAMPLES
 @given(rows=REQUEST_ROWS)
 def test_csv_folders_keep_every_value(spark, tmp_path_factory, rows):
-    rows = [*rows, (None, None, None), ("", None, ""), ("dpt_id", None, "document_type")]
+    rows = [*rows, (None, None, None), ("", None, ""), ('q\x00"z', None, "\x00"), ("dpt_id", None, "document_type")]
     folder = Folder(spark, str(tmp_path_factory.mktemp("csv") / "requests.csv"))
     assert rows_of(folder.write(table(spark, REQUESTS, rows))) == rows_of(arrow_table(REQUESTS, rows))
 
