@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paysift.columns import BUYER, CREATED, NO_PROMOTION, PROMOTION, SELLER
+from paysift.columns import AMOUNT, BUYER, CREATED, NO_PROMOTION, PROMOTION, SELLER
 from paysift.functions.numeric import as_flag
+from paysift.sources.schemas import SCHEMAS, TRANSACTIONS
 
 # Office time runs from the first hour up to, but not including, the second.
 OFFICE_HOURS = (9, 17)
 
+DIGEST = "payment_digest"
+
+
+def payment_digest() -> Column:
+    """32 bytes that are equal exactly for copies of a raw payment, however long its texts are."""
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    values = (F.col(name) + 0.0 if name == AMOUNT else F.col(name) for name in SCHEMAS[TRANSACTIONS].names)
+    return F.unhex(F.sha2(F.to_json(F.array(*(value.cast("string") for value in values))), 256)).alias(DIGEST)
+
 
 def has_buyer() -> Column:
     return F.col(BUYER).isNotNull()

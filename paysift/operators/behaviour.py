@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -70,18 +71,21 @@ def buyer_baselines(payments: DataFrame, rule: BurstRule = DEFAULT_RULE) -> Data
     return summaries.select(BUYER, *_baseline_columns(rule), "last_payment")
 
 
-def transaction_frequency_metrics(payments: DataFrame, rule: BurstRule = DEFAULT_RULE) -> DataFrame:
+def transaction_frequency_metrics(
+    payments: DataFrame, rule: BurstRule = DEFAULT_RULE, carried: Sequence[str] = ()
+) -> DataFrame:
     """Every payment with its gap and with flags for coming too soon, too late or with an unusual amount.
 
     The baseline is the buyer's whole history, later payments included. Filter by period afterwards.
+    The ``carried`` columns are passed through.
     """
 
     def measure(rows: DataFrame, buyers: Groups) -> DataFrame:
-        gaps = _with_gaps(rows.select(*PAYMENT_DETAILS), buyers)
+        gaps = _with_gaps(rows.select(*PAYMENT_DETAILS, *carried), buyers)
         return buyers.with_summary(gaps, {}, quartiles=[GAP, AMOUNT])
 
-    measured = per_group(payments, [BUYER], measure).select(*PAYMENT_DETAILS, GAP, *_baseline_columns(rule))
-    return measured.select(*PAYMENT_DETAILS, GAP, *rule.flags())
+    measured = per_group(payments, [BUYER], measure).select(*PAYMENT_DETAILS, *carried, GAP, *_baseline_columns(rule))
+    return measured.select(*PAYMENT_DETAILS, GAP, *rule.flags(), *carried)
 
 
 def is_suspicious() -> Column:

@@ -45,13 +45,12 @@ def prefilter_flagged(payments: DataFrame, companies: DataFrame) -> DataFrame:
     return payments.where(F.col(BUYER).isin(ids) | F.col(SELLER).isin(ids))
 
 
-def with_both_sides(rows: DataFrame, per_company: DataFrame, before_shuffle: Step | None = None) -> DataFrame:
+def with_both_sides(rows: DataFrame, lookup: Lookup, before_shuffle: Step | None = None) -> DataFrame:
     """Add a table of one row for each company twice, as ``buyer_*`` and as ``seller_*`` columns.
 
     Rows are never multiplied. A side that the table does not list gets nulls.
     For ``before_shuffle`` see ``paysift.skew.joins.attach``.
     """
-    lookup = Lookup.of(per_company, COMPANY)
     sides = [
         lookup.renamed({COMPANY: party, **{old: f"{role}_{new}" for old, new in _SIDE_NAMES.items()}})
         for role, party in _ROLES.items()
@@ -61,12 +60,12 @@ def with_both_sides(rows: DataFrame, per_company: DataFrame, before_shuffle: Ste
 
 def with_flags(rows: DataFrame, companies: DataFrame, before_shuffle: Step | None = None) -> DataFrame:
     """Add the four ``SIDE_FLAGS``, null for a missing or unregistered id."""
-    return with_both_sides(rows, company_flags(companies), before_shuffle)
+    return with_both_sides(rows, Lookup.of(company_flags(companies), COMPANY), before_shuffle)
 
 
 def with_raised_flags(rows: DataFrame, companies: DataFrame, before_shuffle: Step | None = None) -> DataFrame:
     """Add the ``SIDE_FLAGS`` of flagged companies only: enough to test for a 1, from a far smaller table."""
-    return with_both_sides(rows, flagged_companies(companies), before_shuffle)
+    return with_both_sides(rows, Lookup.of(flagged_companies(companies), COMPANY), before_shuffle)
 
 
 def side_is_fraud(role: str) -> Column:
@@ -89,7 +88,8 @@ def has_flagged_side() -> Column:
 
 def enriched_transactions(payments: DataFrame, companies: DataFrame) -> DataFrame:
     """Every payment with the flags and KYC status of both sides. Of several statuses the smallest is shown."""
-    enriched = with_both_sides(payments, company_flags(companies, F.min(KYC_STATUS).alias(KYC_STATUS)))
+    known = company_flags(companies, F.min(KYC_STATUS).alias(KYC_STATUS))
+    enriched = with_both_sides(payments, Lookup.of(known, COMPANY))
     return enriched.select(*payments.columns, *SIDE_FLAGS, "buyer_kyc_status", "seller_kyc_status")
 
 

@@ -1,7 +1,7 @@
 """Runs the live jobs until they have caught up, and returns their stored results.
 
-With ``inbox_dir`` a job reads the deliveries in that folder. Without, it replays the payments of the data
-folder in several deliveries. Called again with the same ``output_dir``, it resumes.
+With ``inbox_dir`` a job reads the deliveries in that folder. Without, it follows the payments of the data
+folder, in several batches. Called again with the same ``output_dir``, it resumes with what has been added since.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysift.dataset import load_companies, load_payments
 from paysift.sources.folders import Folder
-from paysift.sources.schemas import TRANSACTIONS
-from paysift.sources.tables import read_table
 from paysift.sources.workspace import output_folder
 from paysift.streaming import monitors, scoring, upsert
 from paysift.streaming.inbox import Inbox
@@ -27,7 +25,7 @@ def stream_clean_transactions(
 ) -> DataFrame:
     """Clean payments as they arrive, into a table without repeats."""
     folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, "clean_transactions")
-    return monitors.clean_transactions(inbox.stream(), folder).catch_up(inbox.total_rows)
+    return monitors.clean_transactions(inbox.stream(), folder).catch_up()
 
 
 def stream_flagged_alerts(
@@ -35,7 +33,7 @@ def stream_flagged_alerts(
 ) -> DataFrame:
     """Raise an alert for every arriving payment of a fraud-flagged or blacklisted company."""
     folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, "flagged_alerts")
-    return monitors.flagged_alerts(inbox.stream(), load_companies(spark, data_dir), folder).catch_up(inbox.total_rows)
+    return monitors.flagged_alerts(inbox.stream(), load_companies(spark, data_dir), folder).catch_up()
 
 
 def stream_off_hours_bursts(
@@ -43,7 +41,7 @@ def stream_off_hours_bursts(
 ) -> DataFrame:
     """Keep the table of hours outside office time that have reached twelve payments."""
     folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, "off_hours_bursts")
-    return monitors.off_hours_bursts(inbox.stream(), folder).catch_up(inbox.total_rows)
+    return monitors.off_hours_bursts(inbox.stream(), folder).catch_up()
 
 
 def stream_promo_misuse(
@@ -51,7 +49,7 @@ def stream_promo_misuse(
 ) -> DataFrame:
     """Keep the list of buyers that reuse a promotion with one seller within 30 days."""
     folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, "promo_misuse")
-    return monitors.promo_misuse(inbox.stream(), folder).catch_up(inbox.total_rows)
+    return monitors.promo_misuse(inbox.stream(), folder).catch_up()
 
 
 def stream_baseline_scoring(
@@ -64,7 +62,7 @@ def stream_baseline_scoring(
     """Score the payments from ``start`` on against the baselines of the data folder's earlier payments."""
     folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, f"baseline_scores_from_{start}")
     baselines = scoring.stored_baselines(load_payments(spark, data_dir), start, folder)
-    return scoring.baseline_scores(inbox.stream(), baselines, start, folder).catch_up(inbox.total_rows)
+    return scoring.baseline_scores(inbox.stream(), baselines, start, folder).catch_up()
 
 
 def upsert_latest_payments(
@@ -83,4 +81,4 @@ def _prepare(
     folder = output_folder(spark, output_dir, "live") / name
     if inbox_dir:
         return folder, Inbox(Folder(spark, str(inbox_dir)))
-    return folder, Inbox.replaying(read_table(spark, data_dir, TRANSACTIONS), folder)
+    return folder, Inbox.following(spark, data_dir, folder)

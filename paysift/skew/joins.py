@@ -51,8 +51,7 @@ class Salting:
     @classmethod
     def plan(cls, facts: DataFrame, *key_sets: Sequence[str]) -> list[Salting]:
         """A salting for each set of key columns, from one look at ``facts``."""
-        found = [None] * len(key_sets) if facts.isStreaming else find_hot_keys(facts, *key_sets)
-        return [cls(keys, hot) for keys, hot in zip(key_sets, found, strict=True)]
+        return [cls(keys, hot) for keys, hot in zip(key_sets, find_hot_keys(facts, *key_sets), strict=True)]
 
     @property
     def join_keys(self) -> list[str]:

@@ -1,52 +1,76 @@
-"""The folder in which payments arrive, as one subfolder of Parquet files for each delivery."""
+"""The folder in which payments arrive, as one Parquet file or subfolder of them for each delivery."""
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import SCHEMAS, TRANSACTIONS
+from paysift.sources.tables import locate_table, read_table
+
+
+class HistoryChanged(ValueError):
+    """Payments that a live job has taken in may be gone from their table, and a stream cannot take them back."""
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """Deliveries of raw payments. One that is still being written must have a name starting with ``_``.
-
-    ``total_rows`` is known only for an inbox that will receive nothing more.
-    """
+    """Deliveries of raw payments. One that is still being written must have a name starting with ``_``."""
 
     folder: Folder
     files_per_batch: int = 1000
-    total_rows: int | None = None
+    deliveries_per_batch: int = 1
 
     @classmethod
-    def replaying(cls, payments: DataFrame, folder: Folder, deliveries: int = 3) -> Inbox:
-        """An inbox that delivers every row of a stored table, to run a live job over past payments.
+    def following(cls, spark: SparkSession, data_dir: str, folder: Folder, deliveries: int = 3) -> Inbox:
+        """An inbox with every payment that a data folder holds now, for a job that keeps its state in ``folder``.
 
-        Rows are dealt out in turn, without a shuffle, to a subfolder of ``folder``. A complete earlier replay
-        is kept, so that a stopped job resumes on the same files.
+        A table of at least ``deliveries`` Parquet files is its own inbox, and may only gain files. Any other is dealt
+        out to that many deliveries below ``folder``, and may also be rewritten with more rows. A record of the files
+        seen tells a later call what is new, or raises ``HistoryChanged``.
         """
-        replay = folder / "replayed_deliveries"
-        if not (replay / "_REPLAYED").exists():
-            dealt = payments.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), deliveries))
-            dealt.write.mode("overwrite").partitionBy("delivery").parquet(replay.path)
-            (replay / "_REPLAYED").write_text()
-        rows = replay.read(payments.schema)
-        files_per_delivery = max(1, len(rows.inputFiles()) // deliveries)
-        return cls(replay, min(files_per_delivery, cls.files_per_batch), rows.count())
+        source, replay = locate_table(spark, data_dir, TRANSACTIONS), cls(folder / "replayed_deliveries")
+        files, records = source.files(), (folder / "source_files").names()
+        is_inbox = not source.is_csv and source.is_folder() and len(source.names()) == len(files) >= deliveries
+        seen = {"in_place": is_inbox, "files": {}}
+        if records:
+            seen = json.loads((folder / "source_files" / records[-1]).read_text())
+
+        if files != seen["files"]:
+            payments, delivered = read_table(spark, data_dir, TRANSACTIONS), replay.read(*seen.get("deliveries", []))
+            is_rewritten = not seen["files"].items() <= files.items()
+            if is_rewritten and (seen["in_place"] or not delivered.subtract(payments).isEmpty()):
+                raise HistoryChanged(f"Delivered files of {source.path} have changed. Start again in a new folder.")
+            if not seen["in_place"]:
+                replay._deal(payments.subtract(delivered) if records else payments, len(records), deliveries)
+            record = json.dumps({**seen, "files": files, "deliveries": replay.deliveries()})
+            (folder / "source_files" / f"{len(records):06d}.json").publish_text(record)
+
+        file_count = len(files if seen["in_place"] else replay.folder.files())
+        batch = min(max(file_count // deliveries, 1), cls.files_per_batch)
+        return cls(source, batch, batch) if seen["in_place"] else cls(replay.folder, batch)
 
     def deliveries(self) -> list[str]:
         """The names of the complete deliveries, in order."""
         return self.folder.names()
 
-    def read(self, delivery: str) -> DataFrame:
-        return (self.folder / delivery).read(SCHEMAS[TRANSACTIONS])
+    def read(self, *deliveries: str) -> DataFrame:
+        reader = self.folder.spark.read.schema(SCHEMAS[TRANSACTIONS])
+        return reader.parquet(*((self.folder / name).path for name in deliveries), recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         """All deliveries, present and future, as a stream of raw payments."""
         reader = self.folder.spark.readStream.schema(SCHEMAS[TRANSACTIONS])
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_batch}
-        return reader.options(**options).parquet(self.folder.path)
+        # By default Spark ignores a new file whose time of change is a week behind, as that of a copy can be.
+        return reader.options(**options, maxFileAge="36500d").parquet(self.folder.path)
+
+    def _deal(self, payments: DataFrame, turn: int, deliveries: int) -> None:
+        """Deal the rows out without a shuffle. Doing the same turn again replaces its deliveries."""
+        name = F.format_string(f"{turn:06d}-%d", F.pmod(F.monotonically_increasing_id(), deliveries))
+        writer = payments.withColumn("delivery", name).write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy("delivery").parquet(self.folder.path)

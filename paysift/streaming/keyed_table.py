@@ -2,83 +2,117 @@
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paysift.session import shuffle_partitions
 from paysift.sources.folders import Folder
 
 VERSION = "_version"
 _DELETED = "_deleted"
+_FEWEST_BUCKETS = 8
+
+
+@dataclass
+class _Manifest:
+    """The state after a commit. ``parts`` lists each bucket's folders, with the number of commits that each holds."""
+
+    version: int
+    buckets: int
+    labels: list[str] = field(default_factory=list)
+    parts: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Each commit stores only the rows that changed, and a reader takes the newest row of each key.
 
-    A commit counts once its marker exists, and the marker is written last, so a stop at any point leaves the
-    last complete state readable. There must be one writer at a time.
+    Rows lie in buckets by a hash of ``bucket_by``, some of the keys or by default all, and are sorted by it within
+    a file. There are as many buckets as the first commit's session has shuffle partitions. A batch reads only the
+    buckets of its own keys. When a bucket has gathered ``fan_in`` parts of one size they are merged, so both the
+    parts to read and the times that a row is rewritten grow with the logarithm of the commits.
 
-    Every version divisible by ``snapshot_every``, which is fixed for the life of a table, holds the whole state
-    instead. That bounds the work of a reader, and the ``data`` of earlier versions is never read again.
+    A commit counts once its manifest exists, and that is written last, so a stop at any point leaves the last
+    complete state readable. There must be one writer at a time.
     """
 
     folder: Folder
     schema: StructType
     keys: Sequence[str]
-    snapshot_every: int = 20
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._newest(self.versions()).select(self.schema.names)
-
-    def versions(self) -> DataFrame:
-        """Current and replaced rows with their ``VERSION``, for a caller that groups them by key anyway."""
-        latest = self._latest()
-        needed = range(max(latest - latest % self.snapshot_every, 1), latest + 1)
-        schema = StructType(list(self.schema)).add(VERSION, "integer").add(_DELETED, "boolean")
-        return self.folder.spark.read.schema(schema).parquet(*(self._data(version).path for version in needed))
+    bucket_by: Sequence[str] = ()
+    fan_in: int = 8
+    keeps_all_labels: bool = False
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those in the buckets into which the rows of ``near`` fall."""
+        return self._newest(self.versions(near)).where(~F.col(_DELETED)).select(self.schema.names)
+
+    def versions(self, near: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but with replaced rows and each row's ``VERSION``, for a caller that groups by key anyway."""
+        manifest = self._manifest()
+        buckets = set(manifest.parts)
+        if buckets and near is not None:
+            buckets &= {f"bucket={row[0]}" for row in near.select(self._bucket(manifest)).distinct().collect()}
+        return self._load(f"{name}/{bucket}" for bucket in buckets for name, _ in manifest.parts[bucket])
 
     def commit(self, label: str, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or replace ``rows``, one for each key, and remove the keys of those in ``delete_where``."""
-        version = self._latest() + 1
+        manifest = self._manifest()
+        manifest.version += 1
+        manifest.labels = [*manifest.labels, label] if self.keeps_all_labels else [label]
+        added, merged = f"{manifest.version:010d}", f"{manifest.version:010d}-merged"
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        stored = rows.select(*self.schema.names, F.lit(version).alias(VERSION), deleted.alias(_DELETED))
-        if version % self.snapshot_every == 0:
-            stored = self._newest(self.versions().unionByName(stored))
-        self._data(version).write(stored)
-        self._label(version).write_text(label)
-        self._marker(version).write_text()
-
-    def labels(self) -> set[str]:
-        """The labels of all commits so far."""
-        return {self._label(version).read_text() for version in range(1, self._latest() + 1)}
-
-    def last_label(self) -> str:
-        """The label of the latest commit; empty if there is none."""
-        return self._label(self._latest()).read_text()
-
-    def _latest(self) -> int:
-        """The number of commits. Versions have no gaps, so a search spares listing years of markers."""
+        stamped = rows.select(*self.schema.names, F.lit(manifest.version).alias(VERSION), deleted.alias(_DELETED))
+        self._store(added, stamped, manifest)
+
+        to_merge = []
+        for bucket in (self.folder / "data" / added).names():
+            parts = manifest.parts.setdefault(bucket, [])
+            parts.append((added, 1))
+            while len(parts) >= self.fan_in and parts[-self.fan_in][1] == parts[-1][1]:
+                to_merge += [f"{name}/{bucket}" for name, _ in parts[-self.fan_in :] if name != merged]
+                parts[-self.fan_in :] = [(merged, self.fan_in * parts[-1][1])]
+        if to_merge:
+            self._store(merged, self._newest(self._load(to_merge)), manifest)
+        self._manifest_file(manifest.version).publish_text(json.dumps(asdict(manifest)))
+
+    def labels(self) -> list[str]:
+        """The label of the latest commit or, with ``keeps_all_labels``, those of all commits in order."""
+        return self._manifest().labels
+
+    def _manifest(self) -> _Manifest:
+        """That of the latest commit. Versions have no gaps, so a search spares listing years of them."""
         beyond = 1
-        while self._marker(beyond).exists():
+        while self._manifest_file(beyond).exists():
             beyond *= 2
-        return bisect_left(range(1, beyond), True, key=lambda version: not self._marker(version).exists())
+        latest = bisect_left(range(1, beyond), True, key=lambda version: not self._manifest_file(version).exists())
+        if not latest:
+            return _Manifest(0, max(shuffle_partitions(self.folder.spark), _FEWEST_BUCKETS))
+        return _Manifest(**json.loads(self._manifest_file(latest).read_text()))
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        # A key has at most one row in each commit since the last snapshot.
-        marked = versions.withColumn("_newest", F.max(VERSION).over(Window.partitionBy(*self.keys)))
-        return marked.where((F.col(VERSION) == F.col("_newest")) & ~F.col(_DELETED)).drop("_newest")
+    def _manifest_file(self, version: int) -> Folder:
+        return self.folder / "commits" / f"{version:010d}.json"
+
+    def _bucket(self, manifest: _Manifest) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by or self.keys), manifest.buckets).alias("bucket")
 
-    def _data(self, version: int) -> Folder:
-        return self.folder / "data" / f"{version:010d}"
+    def _store(self, name: str, rows: DataFrame, manifest: _Manifest) -> None:
+        # Rebalancing gives a bucket one file, but shares that of a hot key among tasks.
+        bucketed = rows.select("*", self._bucket(manifest)).hint("rebalance", "bucket")
+        ordered = bucketed.sortWithinPartitions("bucket", *self.bucket_by or self.keys)
+        ordered.write.mode("overwrite").partitionBy("bucket").parquet((self.folder / "data" / name).path)
 
-    def _label(self, version: int) -> Folder:
-        return self.folder / "commits" / f"{version:010d}.label"
+    def _load(self, parts: Iterable[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(VERSION, "integer").add(_DELETED, "boolean")
+        return self.folder.spark.read.schema(schema).parquet(*((self.folder / "data" / part).path for part in parts))
 
-    def _marker(self, version: int) -> Folder:
-        return self.folder / "commits" / f"{version:010d}.done"
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        # A key has at most one row in each part of its bucket.
+        marked = versions.withColumn("_newest", F.max(VERSION).over(Window.partitionBy(*self.keys)))
+        return marked.where(F.col(VERSION) == F.col("_newest")).drop("_newest")

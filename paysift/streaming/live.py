@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from paysift.session import session_settings, shuffle_partitions, task_count
+from paysift.session import session_settings
 from paysift.sources.folders import Folder
 from paysift.streaming.keyed_table import KeyedTable
 
@@ -43,7 +43,7 @@ class LiveTable:
 
         def store(batch: DataFrame, batch_id: int) -> None:
             label = f"batch-{batch_id}"
-            if label == table.last_label():
+            if label in table.labels():
                 # The stream stopped just after this commit. Its state still has to see the batch.
                 batch.write.format("noop").mode("append").save()
             else:
@@ -51,23 +51,19 @@ class LiveTable:
 
         return cls(table.folder, rows.writeStream.outputMode("update").foreachBatch(store), table.read)
 
-    def start(self, expected_rows: int | None = None, **trigger) -> StreamingQuery:
+    def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``.
 
-        The first start fixes the number of state partitions, and every batch commits each of them. A stream
-        that will never exceed ``expected_rows`` gets no more than it needs.
+        The first start fixes the number of state partitions, at the session's number of shuffle partitions.
         """
         spark = self.folder.spark
         settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
-        if expected_rows is not None:
-            needed = min(shuffle_partitions(spark), task_count(spark, expected_rows))
-            settings["spark.sql.shuffle.partitions"] = str(needed)
         writer = self.writer.option("checkpointLocation", (self.folder / "checkpoint").path)
         # A stream copies the session's settings when it starts.
         with session_settings(spark, settings):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self, expected_rows: int | None = None) -> DataFrame:
+    def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
-        self.start(expected_rows, availableNow=True).awaitTermination()
+        self.start(availableNow=True).awaitTermination()
         return self.read()

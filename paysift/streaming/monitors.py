@@ -8,20 +8,21 @@ among the rows that concern it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.columns import PAIR, PAYMENT_DETAILS, PROMOTION
-from paysift.functions.payments import OFFICE_HOURS, is_off_hours, uses_promotion
+from paysift.columns import COMPANY, PAIR, PAYMENT_DETAILS, PROMOTION
+from paysift.functions.payments import DIGEST, OFFICE_HOURS, is_off_hours, payment_digest, uses_promotion
 from paysift.operators.cleaning import fill_promotion_id
-from paysift.operators.parties import has_flagged_side, side_is_flagged, with_raised_flags
+from paysift.operators.parties import flagged_companies, has_flagged_side, side_is_flagged, with_both_sides
 from paysift.operators.promotions import MAX_DAYS, MIN_USES, is_short_window_misuse, seller_usage
 from paysift.operators.rules import BURST_PAYMENTS, off_hours_traffic
+from paysift.skew.joins import Lookup, attach
 from paysift.sources.folders import Folder
-from paysift.sources.schemas import SCHEMAS, TRANSACTIONS
 from paysift.streaming.keyed_table import KeyedTable
 from paysift.streaming.live import LiveTable
 
@@ -37,7 +38,7 @@ def drop_copies(stream: DataFrame) -> DataFrame:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(SCHEMAS[TRANSACTIONS].names)
+    return stream.mapInArrow(thin, stream.schema).select("*", payment_digest()).dropDuplicates([DIGEST]).drop(DIGEST)
 
 
 def clean_transactions(stream: DataFrame, folder: Folder) -> LiveTable:
@@ -48,12 +49,23 @@ def clean_transactions(stream: DataFrame, folder: Folder) -> LiveTable:
 def flagged_alerts(stream: DataFrame, companies: DataFrame, folder: Folder) -> LiveTable:
     """One alert for each payment of a flagged company, naming the ``flagged_side``.
 
-    The watch list is read when the job is set up. A restart picks up changes to it.
+    The watch list is read when the job is set up. A restart picks up changes to it. Alerts are stored under their
+    payment's digest, so a copy raises no second one and the stream needs no state.
     """
     buyer, seller = side_is_flagged("buyer"), side_is_flagged("seller")
     side = F.when(buyer & seller, "both").when(buyer, "buyer").otherwise("seller")
-    flagged = drop_copies(with_raised_flags(stream, companies).where(has_flagged_side()))
-    return LiveTable.appending(flagged.select(*PAYMENT_DETAILS, side.alias("flagged_side")), folder)
+    columns = [*PAYMENT_DETAILS, side.alias("flagged_side"), payment_digest()]
+    schema = stream.select(*PAYMENT_DETAILS).schema.add("flagged_side", "string").add(DIGEST, "binary")
+    alerts, watch_list = KeyedTable(folder, schema, [DIGEST]), Lookup.of(flagged_companies(companies), COMPANY)
+
+    def commit(label: str, batch: DataFrame) -> None:
+        watched = watch_list
+        if not watched.fits_broadcast:
+            parties = Lookup.of(batch.select(F.explode(F.array(*PAIR)).alias(COMPANY)).distinct(), COMPANY)
+            watched = Lookup.of(attach(watch_list.table, parties, how="left_semi"), COMPANY)
+        alerts.commit(label, with_both_sides(batch, watched).where(has_flagged_side()).select(columns).distinct())
+
+    return replace(LiveTable.updating(stream, alerts, commit), read=lambda: alerts.read().drop(DIGEST))
 
 
 def off_hours_bursts(

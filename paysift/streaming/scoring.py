@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,40 +34,40 @@ _FLAGS = ("has_baseline", *BURST_FLAGS)
 
 def stored_baselines(
     payments: DataFrame, start: dt.date, folder: Folder, rule: BurstRule = DEFAULT_RULE
-) -> DataFrame:
+) -> KeyedTable:
     """The buyers' baselines from before ``start``. They are stored once, and a restart finds the same ones."""
-    table = folder / "baselines.parquet"
-    if not (table / "_STORED").exists():
-        table.write(behaviour.buyer_baselines(payments.where(F.col(CREATED) < midnight(start)), rule))
-        (table / "_STORED").write_text()
-    return table.read()
+    table = KeyedTable(folder / "baselines", behaviour.buyer_baselines(payments.limit(0), rule).schema, [BUYER])
+    if not table.labels():
+        table.commit(str(start), behaviour.buyer_baselines(payments.where(F.col(CREATED) < midnight(start)), rule))
+    return table
 
 
 def baseline_scores(
-    stream: DataFrame, baselines: DataFrame, start: dt.date, folder: Folder, rule: BurstRule = DEFAULT_RULE
+    stream: DataFrame, baselines: KeyedTable, start: dt.date, folder: Folder, rule: BurstRule = DEFAULT_RULE
 ) -> LiveTable:
     """Every distinct payment created from ``start`` on, with its gap and burst flags."""
     schema = StructType(list(stream.schema)).add(GAP, "double")
     for flag in _FLAGS:
         schema.add(flag, "integer")
-    scores = KeyedTable(folder, schema, keys=stream.columns)
-    known = Lookup.of(baselines, BUYER)
+    scores = KeyedTable(folder, schema, keys=stream.columns, bucket_by=[BUYER])
 
     is_due = F.col(CREATED) >= midnight(start)
     is_unseen = F.col("last_payment").isNull() | (F.col(CREATED) > F.col("last_payment"))
     gap = behaviour.gap_since(F.coalesce("previous_payment", "last_payment"))
     flags = [as_flag(rule.has_baseline()).alias("has_baseline"), *rule.flags()]
 
-    def rescore(timelines: DataFrame, buyers: Groups) -> DataFrame:
+    def rescore(known: Lookup, timelines: DataFrame, buyers: Groups) -> DataFrame:
         gaps = behaviour.with_previous_payment(attach(timelines, known), buyers).withColumn(GAP, gap)
         return gaps.where(F.col("is_open") & ~F.col(GAP).eqNullSafe(F.col("stored_gap"))).select("*", *flags)
 
     def commit(label: str, batch: DataFrame) -> None:
+        buyers = Lookup.of(batch.select(BUYER).distinct(), BUYER)
+        known = Lookup.of(attach(baselines.read(near=buyers.table), buyers, how="left_semi"), BUYER)
         # An older payment that the baseline has not seen can precede one that is due, so its time is kept.
         older = batch.where(~is_due & has_buyer()).groupBy(BUYER).agg(F.max(CREATED).alias(CREATED))
-        unseen = older.join(baselines, BUYER, "left").where(is_unseen).select(BUYER, CREATED)
+        unseen = attach(older, known).where(is_unseen).select(BUYER, CREATED)
         with staged(_timelines(union_all([batch.where(is_due), unseen]), scores)) as timelines:
-            scores.commit(label, per_group(timelines, [BUYER], rescore))
+            scores.commit(label, per_group(timelines, [BUYER], partial(rescore, known)))
 
     def read() -> DataFrame:
         return scores.read().where(is_due).select(*PAYMENT_DETAILS, GAP, *_FLAGS)
@@ -80,7 +81,7 @@ def _timelines(arrived: DataFrame, scores: KeyedTable) -> DataFrame:
     All its payments before them fold into one row that holds just the latest of their times.
     """
     buyers = Lookup.of(arrived.groupBy(BUYER).agg(F.min(CREATED).alias("since")), BUYER)
-    stored = attach(scores.versions(), buyers, how="inner")
+    stored = attach(scores.versions(near=buyers.table), buyers, how="inner")
     is_open = F.col("since").isNull() | (F.col(CREATED) >= F.col("since"))
     payment = [F.when(is_open, F.col(name)).alias(name) for name in scores.keys if name != BUYER]
     return (

@@ -21,15 +21,16 @@ _PRECEDENCE = (UPDATED, *(name for name in SCHEMAS[TRANSACTIONS].names if name n
 
 def latest_payments(folder: Folder) -> KeyedTable:
     """The stored table with one row for each payment id."""
-    return KeyedTable(folder, SCHEMAS[TRANSACTIONS], [PAYMENT_ID])
+    return KeyedTable(folder, SCHEMAS[TRANSACTIONS], [PAYMENT_ID], keeps_all_labels=True)
 
 
 def merge_pending(table: KeyedTable, inbox: Inbox) -> list[str]:
     """Merge the deliveries that the table has not seen yet, one after another, and return their names."""
-    applied = table.labels()
+    applied = {name for label in table.labels() for name in label.split("/")}
     pending = [delivery for delivery in inbox.deliveries() if delivery not in applied]
-    for delivery in pending:
-        table.commit(delivery, winning_rows(inbox.read(delivery), table))
+    for first in range(0, len(pending), inbox.deliveries_per_batch):
+        batch = pending[first : first + inbox.deliveries_per_batch]
+        table.commit("/".join(batch), winning_rows(inbox.read(*batch), table))
     return pending
 
 
@@ -37,7 +38,8 @@ def winning_rows(delivery: DataFrame, table: KeyedTable) -> DataFrame:
     """The rows of a delivery that are new to the table or beat the stored row of their payment."""
     ids = Lookup.of(delivery.select(PAYMENT_ID).distinct(), PAYMENT_ID)
     # A small delivery only needs the stored rows of its own ids. Picking those of a large one costs a shuffle.
-    held = attach(table.versions(), ids, how="left_semi") if ids.fits_broadcast else table.versions()
+    nearby = table.versions(near=ids.table)
+    held = attach(nearby, ids, how="left_semi") if ids.fits_broadcast else nearby
     # Delivered rows have no version, so one that equals the stored row loses. Each task keeps only its best
     # row of an id before the shuffle.
     best_first = Window.partitionBy(PAYMENT_ID).orderBy(*map(F.desc_nulls_last, (*_PRECEDENCE, VERSION)))

@@ -2,19 +2,21 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from paysift.catalog import sql_definition
 from paysift.operators.frames import literal_rows
 from paysift.plans import monitoring
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import TRANSACTIONS
 from paysift.sources.tables import read_table
 from paysift.streaming import monitors, upsert
-from paysift.streaming.inbox import Inbox
+from paysift.streaming.inbox import HistoryChanged, Inbox
 from paysift.streaming.keyed_table import KeyedTable
-from tests.helpers import company, deliver, payment, rows_of, write_data_folder
+from tests.helpers import arrow_table, assert_same_table, company, deliver, payment, rows_of, run_sql, write_data_folder
 
 DAY = 86_400
 
@@ -51,7 +53,7 @@ def crash_once(monkeypatch, owner, method: str, *, after: bool) -> None:
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, small_dir, tmp_path):
     raw, folder = read_table(spark, small_dir, TRANSACTIONS), Folder(spark, str(tmp_path))
-    inbox = Inbox.replaying(raw, folder)
+    inbox = Inbox.following(spark, small_dir, folder)
     query = monitors.clean_transactions(inbox.stream(), folder).start(availableNow=True)
     query.awaitTermination()
     batches = [progress["numInputRows"] for progress in query.recentProgress]
@@ -60,6 +62,71 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, small_dir, tmp_pa
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        monitoring.stream_clean_transactions,
+        monitoring.stream_flagged_alerts,
+        monitoring.stream_off_hours_bursts,
+        monitoring.stream_promo_misuse,
+        monitoring.stream_baseline_scoring,
+        monitoring.upsert_latest_payments,
+    ],
+)
+def test_a_rerun_takes_in_what_the_table_has_gained(spark, tmp_path, job):
+    rows = [payment("F", at=f"2023-10-05 23:{minute:02d}", promotion="P") for minute in range(20)]
+    for known in (rows[7:], rows):
+        data_dir = write_data_folder(tmp_path / "data", payment_transactions=known, companies=[company("F", fraud=1)])
+        result = job(spark, data_dir, tmp_path / "output")
+    assert_same_table(result, run_sql(sql_definition(job), data_dir))
+
+
+def test_a_table_that_lost_delivered_rows_is_an_error(spark, tmp_path):
+    def run(*rows):
+        data_dir = write_data_folder(tmp_path / "data", payment_transactions=rows)
+        return monitoring.upsert_latest_payments(spark, data_dir, tmp_path / "output")
+
+    run(payment(), payment())
+    with pytest.raises(HistoryChanged):
+        run(payment())
+
+
+@pytest.mark.parametrize("job", [monitoring.stream_clean_transactions, monitoring.upsert_latest_payments])
+def test_a_table_of_many_files_is_followed_in_place(spark, tmp_path, job):
+    table, rows = tmp_path / "data" / f"{TRANSACTIONS}.parquet", [payment(promotion="P") for _ in range(8)]
+    table.mkdir(parents=True)
+    for count in (6, 8):
+        for number in range(len(list(table.iterdir())), count):
+            pq.write_table(arrow_table(TRANSACTIONS, [rows[number]]), table / f"{number}.parquet")
+        assert rows_of(job(spark, tmp_path / "data", tmp_path / "output")) == rows[:count]
+    assert not list(tmp_path.rglob("replayed_deliveries"))
+    (table / "0.parquet").unlink()
+    with pytest.raises(HistoryChanged):
+        job(spark, tmp_path / "data", tmp_path / "output")
+
+
+def test_a_negative_zero_is_a_copy_of_zero(restartable):
+    run = restartable(monitoring.stream_clean_transactions)
+    assert run([payment(amount=0.0, id="p"), payment(amount=-0.0, id="p")]).count() == 1
+
+
+@pytest.mark.parametrize("job", [monitoring.upsert_latest_payments, monitoring.stream_baseline_scoring])
+def test_a_delivery_of_one_row_touches_one_bucket(restartable, monkeypatch, tmp_path, job):
+    run = restartable(job)
+    run([payment(f"b{number}", at="2023-10-05") for number in range(200)])
+    before, reads, versions = set(tmp_path.rglob("bucket=*")), [], KeyedTable.versions
+
+    def recording(table, near=None):
+        reads.append(versions(table, near))
+        return reads[-1]
+
+    monkeypatch.setattr(KeyedTable, "versions", recording)
+    assert run([payment("b7", at="2023-10-06")]).count() == 201
+    *while_merging, final_result = (rows.count() for rows in reads)
+    assert 0 < sum(while_merging) < 50 < final_result
+    assert len(set(tmp_path.rglob("bucket=*")) - before) == 1
+
+
 def test_mass_copies_are_thinned_before_they_reach_the_state(spark, tmp_path):
     deliver(tmp_path / "inbox", "flood", [payment()] * 30_000)
     stream = Inbox(Folder(spark, str(tmp_path / "inbox"))).stream()
@@ -149,15 +216,17 @@ def test_an_interrupted_merge_is_invisible_and_resumed(spark, tmp_path, monkeypa
     assert upsert.winning_rows(inbox.read("day.2"), table).isEmpty()
 
 
-def test_a_snapshot_keeps_the_state_and_drops_the_past(spark, tmp_path):
+def test_merging_parts_keeps_the_state_and_drops_the_past(spark, tmp_path):
     def rows(*values):
         return literal_rows(spark, values, "key string, value int")
 
-    table = KeyedTable(Folder(spark, str(tmp_path)), rows().schema, ["key"], snapshot_every=3)
+    table = KeyedTable(Folder(spark, str(tmp_path)), rows().schema, ["key"], fan_in=2, keeps_all_labels=True)
     table.commit("first", rows(("a", 1), ("b", 1), (None, 1)))
-    table.commit("second", rows(("a", 2), ("b", -1)), delete_where=F.col("value") < 0)
-    table.commit("third", rows((None, 3)))
-    assert table.versions().count() == 2
+    table.commit("second", rows(("a", 2), ("b", -1), (None, 2)), delete_where=F.col("value") < 0)
+    assert table.versions().count() == 3
+    assert rows_of(table.read()) == [(None, 2), ("a", 2)]
+    table.commit("third", rows((None, 3), ("b", 3)))
     table.commit("fourth", rows(("b", 4)))
+    assert table.versions().where("key = 'b'").count() == 1
     assert rows_of(table.read()) == [(None, 3), ("a", 2), ("b", 4)]
-    assert table.labels() == {"first", "second", "third", "fourth"}
+    assert table.labels() == ["first", "second", "third", "fourth"]
