@@ -1,51 +1,68 @@
 """Learns what a normal payment looks like and scores how far each one departs from it.
 
-The model is the mean and covariance of the features, and the score is the Mahalanobis distance. One aggregate
-fits it and one expression applies it, and every score splits into a part for each feature.
+The model is the mean and covariance of the features of payments with a positive amount, and the score is the
+Mahalanobis distance. A zero, negative or missing amount adds a term of its own, for how rare that kind is. Two
+aggregates fit the model and one expression applies it, and every score splits into a part for each feature.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.columns import PAIR, PAYMENT_DETAILS
+from paysift.columns import AMOUNT, PAIR, PAYMENT_DETAILS
 from paysift.operators.behaviour import BURST_FLAGS
-from paysift.operators.scaling import SCALED_AMOUNT, SCALED_TIME, relationship_score, transaction_scaled
+from paysift.operators.scaling import SCALED_TIME, relationship_score, transaction_scaled
 from paysift.skew.joins import Lookup, attach
 
-FEATURES = (SCALED_AMOUNT, SCALED_TIME, "relationship_score", *BURST_FLAGS)
+FEATURES = ("amount_size", SCALED_TIME, "relationship_score", *BURST_FLAGS)
+ODD_KINDS = ("zero", "negative", "missing")
 
 # Added to every variance, so that a feature that never varied in training can still be inverted.
 _RIDGE = 1e-6
 
 
 def payment_features(metrics: DataFrame) -> DataFrame:
-    """Every payment of the frequency metrics with the ``FEATURES``; null where it lacks an amount or an id."""
-    strengths = Lookup.of(relationship_score(metrics), *PAIR)
-    return transaction_scaled(attach(metrics, strengths)).select(*PAYMENT_DETAILS, *FEATURES)
+    """Every payment of the frequency metrics with its ``amount_kind`` and the ``FEATURES``.
+
+    ``amount_size`` is the amount's logarithm with its sign, so a large negative amount lies far from all positive
+    ones. It is null for a zero or missing amount, as the relationship score is without both ids.
+    """
+    strengths, amount = Lookup.of(relationship_score(metrics), *PAIR), F.col(AMOUNT)
+    kind = F.when(amount > 0, "positive").when(amount == 0, "zero").when(amount < 0, "negative").otherwise("missing")
+    size = F.when(amount != 0, F.signum(amount) * F.log1p(F.abs(amount)))
+    described = transaction_scaled(attach(metrics, strengths)).withColumns({"amount_kind": kind, "amount_size": size})
+    return described.select(*PAYMENT_DETAILS, "amount_kind", *FEATURES)
 
 
 @dataclass(frozen=True)
 class NormalBehaviour:
-    """The ``means`` of the ``FEATURES`` and the inverse of their covariance matrix."""
+    """The ``means`` of the ``FEATURES``, the inverse of their covariance matrix, and a term for each odd amount."""
 
     means: list[float]
     precision: list[list[float]]
+    rarities: dict[str, float]
 
     @classmethod
     def fit(cls, features: DataFrame) -> NormalBehaviour:
-        """Learn from the payments that have all features."""
+        """Learn from the payments that have a positive amount and all features, and count the other kinds."""
         means = F.array(*(F.avg(name) for name in FEATURES))
         covariance = F.array(*(F.covar_pop(*sorted((row, column))) for row in FEATURES for column in FEATURES))
-        fitted = features.dropna(subset=list(FEATURES)).agg(means, covariance).first()
+        usual = features.where(F.col("amount_kind") == "positive").dropna(subset=list(FEATURES))
+        fitted = usual.agg(means, covariance).first()
         centre, spread = (np.nan_to_num(np.array(values, dtype=float)) for values in fitted)
         size = len(FEATURES)
-        return cls(centre.tolist(), np.linalg.inv(spread.reshape(size, size) + _RIDGE * np.eye(size)).tolist())
+        precision = np.linalg.inv(spread.reshape(size, size) + _RIDGE * np.eye(size))
+
+        # Twice the negative log of a share is on the scale of a squared distance.
+        counts = dict(features.groupBy("amount_kind").count().collect())
+        rarities = {kind: 2 * math.log((sum(counts.values()) + 1) / (counts.get(kind, 0) + 1)) for kind in ODD_KINDS}
+        return cls(centre.tolist(), precision.tolist(), rarities)
 
     @classmethod
     def from_json(cls, text: str) -> NormalBehaviour:
@@ -62,11 +79,12 @@ class NormalBehaviour:
             weights = zip(self.precision[index], centred, strict=True)
             return centred[index] * sum(weight * offset for weight, offset in weights)
 
-        parts = F.col("_parts")
-        total = sum(parts[index] for index in range(len(FEATURES)))
+        rarity = sum(F.when(F.col("amount_kind") == kind, term).otherwise(0) for kind, term in self.rarities.items())
+        parts, factors = F.col("_parts"), [*FEATURES, "amount_kind"]
+        total = sum(parts[index] for index in range(len(factors)))
         largest = F.array_position(parts, F.array_max(parts)).cast("int")
-        return features.withColumn("_parts", F.array(*map(part, range(len(FEATURES))))).select(
+        return features.withColumn("_parts", F.array(*map(part, range(len(FEATURES))), rarity)).select(
             *features.columns,
             F.sqrt(F.abs(total)).alias("anomaly_score"),
-            F.element_at(F.lit(list(FEATURES)), largest).alias("main_factor"),
+            F.element_at(F.lit(factors), largest).alias("main_factor"),
         )

@@ -8,11 +8,12 @@ after fraud has been found.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from paysift.functions.numeric import as_flag
 from paysift.functions.payments import is_off_hours, is_self_payment, uses_promotion
 from paysift.operators.parties import by_party
 
+log = logging.getLogger(__name__)
+
 # Companies registered before this day are trained on. Newer ones show how well the model carries forward.
 TRAINING_END = dt.date(2023, 1, 1)
 
@@ -47,7 +50,12 @@ def company_features(payments: DataFrame, companies: DataFrame, training_end: dt
 
 
 def train(features: DataFrame, regularization: float = 0.02) -> PipelineModel:
-    """Fit a logistic regression to the training companies, of which there must be some with each label."""
+    """Fit a logistic regression to the training companies. If they lack a label, the model scores all alike."""
+    honest, fraud = label_counts(features, is_training=1)
+    if not (honest and fraud):
+        log.warning("The model is constant: there are %d honest and %d fraud accounts to learn from", honest, fraud)
+        constant = f"SELECT *, {(fraud + 1) / (honest + fraud + 2)}D AS fraud_score FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=constant)])
     numbers = [name for name in features.columns if name not in (*_IDENTITY, c.COMPANY_TYPE)]
     stages = [
         FeatureHasher(inputCols=[c.COMPANY_TYPE], outputCol="type_bucket", numFeatures=_TYPE_BUCKETS),
@@ -59,12 +67,10 @@ def train(features: DataFrame, regularization: float = 0.02) -> PipelineModel:
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Each company's ``fraud_score``, the model's probability that it is a fraud account."""
-    return model.transform(features).select(*_IDENTITY, vector_to_array("probability")[1].alias("fraud_score"))
-
-
-def score_alike(features: DataFrame, fraud_score: float) -> DataFrame:
-    """The same score for all, for when the training companies offer no contrast to learn from."""
-    return features.select(*_IDENTITY, F.lit(fraud_score).alias("fraud_score"))
+    scored = model.transform(features)
+    if "probability" in scored.columns:
+        scored = scored.withColumn("fraud_score", vector_to_array("probability")[1])
+    return scored.select(*_IDENTITY, "fraud_score")
 
 
 def label_counts(companies: DataFrame, is_training: int) -> tuple[int, int]:

@@ -21,11 +21,6 @@ def fraud_company_classifier(spark: SparkSession, data_dir: str, output_dir: str
     """Train on the older companies and score all. Stores the model and its quality on the newer ones."""
     output = output_folder(spark, output_dir, "classifier")
     features = checkpoint(_company_features(spark, data_dir))
-    honest, fraud = classifier.label_counts(features, is_training=1)
-    if not (honest and fraud):
-        log.warning("No model was trained: there are %d honest and %d fraud accounts to learn from", honest, fraud)
-        return classifier.score_alike(features, (fraud + 1) / (honest + fraud + 2))
-
     model = classifier.train(features)
     scores = classifier.score(model, features)
     steps = {

@@ -63,20 +63,26 @@ def test_every_awkward_company_gets_one_score(spark, awkward_dir):
 
 def test_without_both_labels_all_companies_score_alike(spark, tmp_path):
     rows = [company("old"), company("new", fraud=1, year=2023), company("unlabelled", fraud=None)]
-    scores = learning.fraud_company_classifier(spark, write_data_folder(tmp_path, companies=rows))
+    data_dir, output = write_data_folder(tmp_path / "data", companies=rows), tmp_path / "output"
+    scores = learning.fraud_company_classifier(spark, data_dir, output)
     assert rows_of(scores) == [("new", 1, 0, 1 / 3), ("old", 0, 1, 1 / 3), ("unlabelled", None, 0, 1 / 3)]
+    assert_same_table(learning.score_companies(spark, data_dir, output / "fraud_company_model"), scores)
+    assert json.loads((output / "fraud_company_quality.json").read_text())["fraud_companies"] == 1
 
 
 def test_anomaly_scores_are_mahalanobis_distances(spark, awkward_dir, tmp_path):
     scored = learning.payment_anomaly_scores(spark, awkward_dir, str(tmp_path)).toPandas()
     assert len(scored) == load_payments(spark, awkward_dir).count()
     features = scored[list(anomaly.FEATURES)]
-    offsets = (features - features.dropna().mean()).fillna(0).to_numpy()
-    parts = offsets * np.linalg.solve(features.dropna().cov(ddof=0), offsets.T).T
-    assert scored.anomaly_score.to_numpy() == pytest.approx(np.sqrt(parts.sum(axis=1)), rel=1e-3)
+    usual = features[scored.transaction_amount > 0].dropna()
+    offsets = (features - usual.mean()).fillna(0).to_numpy()
+    parts = offsets * np.linalg.solve(usual.cov(ddof=0), offsets.T).T
+    shares = (scored.amount_kind.map(scored.amount_kind.value_counts()) + 1) / (len(scored) + 1)
+    rarity = np.where(scored.transaction_amount > 0, 0, -2 * np.log(shares))
+    assert scored.anomaly_score.to_numpy() == pytest.approx(np.sqrt(parts.sum(axis=1) + rarity), rel=1e-3)
 
     stored = anomaly.NormalBehaviour.from_json((tmp_path / "normal_behaviour.json").read_text())
-    assert stored.means == pytest.approx(list(features.dropna().mean()))
+    assert stored.means == pytest.approx(list(usual.mean()))
 
 
 def test_planted_anomalies_of_held_out_buyers_score_highest(spark):
@@ -87,10 +93,12 @@ def test_planted_anomalies_of_held_out_buyers_score_highest(spark):
         for day in range(20)
     ]
     rows += [payment(f"b{buyer}", "fence", 9e6, 9 * 86_400 + 9001, id=f"planted{buyer}") for buyer in (31, 35)]
+    rows += [payment("b33", "s0", -5e6, 20 * 86_400, id="refund"), payment("b34", "s0", 8e10, 20 * 86_400, id="huge")]
+    rows += [payment(f"b{buyer:02d}", "s0", 0, 20 * 86_400) for buyer in range(0, 40, 4)]
     features = anomaly.payment_features(transaction_frequency_metrics(payments(spark, rows))).checkpoint()
     model = anomaly.NormalBehaviour.fit(features.where("buyer_id < 'b30'"))
-    worst = model.score(features.where("buyer_id >= 'b30'")).orderBy(F.desc("anomaly_score")).take(2)
-    assert {row.dpt_id for row in worst} == {"planted31", "planted35"}
+    worst = model.score(features.where("buyer_id >= 'b30'")).orderBy(F.desc("anomaly_score")).take(4)
+    assert {row.dpt_id for row in worst} == {"planted31", "planted35", "refund", "huge"}
 
 
 @pytest.mark.parametrize("job", [learning.fraud_company_classifier, learning.payment_anomaly_scores])
