@@ -8,15 +8,26 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from paysift.catalog import entry_points
+from paysift.functions.clock import PERIODS
+from paysift.operators.findings import SEVERITIES
+from paysift.plans.networks import CASE_PARTS
 from paysift.session import build_session
 from paysift.sources.folders import Folder
 
 # How each optional parameter of an entry point is given on the command line.
 _OPTIONS = {
-    "output_dir": {"help": "folder for the job's tables (default: a new one under spark.checkpoint.dir)"},
-    "inbox_dir": {"help": "folder in which deliveries arrive (default: replay the data folder's payments)"},
-    "model_dir": {"help": "folder of the stored model", "required": True},
+    "output_dir": {"help": "folder for the job's tables", "required": True},
+    "inbox_dir": {"help": "folder in which deliveries arrive (default: follow the data folder's payments)"},
+    "model_dir": {"help": "folder of the stored model"},
+    "features_dir": {"help": "folder of the stored timing features"},
+    "cutoff": {"help": "first day of the delivery, as YYYY-MM-DD", "type": dt.date.fromisoformat},
+    "period": {"help": "length of a period", "choices": PERIODS},
+    "rank": {"help": "size rank of the ring, from 1", "type": int},
+    "member": {"help": "id of any member of the ring, in place of its rank"},
+    "part": {"help": "what to show of the ring", "choices": CASE_PARTS},
     "as_parquet": {"help": "write Parquet instead of CSV", "action": "store_true"},
     "month": {"help": "month to report, as YYYY-MM"},
     "redo": {"help": "months to report again, as YYYY-MM", "nargs": "+"},
@@ -33,8 +44,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function)
         command.add_argument("data_dir", help="folder that holds the input tables")
-        for parameter in list(inspect.signature(function).parameters)[2:]:
-            command.add_argument(f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[parameter])
+        for parameter in list(inspect.signature(function).parameters.values())[2:]:
+            option = {"required": parameter.default is parameter.empty, **_OPTIONS[parameter.name]}
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", default=argparse.SUPPRESS, **option)
         command.add_argument("--save", help="new folder for the whole result: CSV if it ends in .csv, else Parquet")
         command.add_argument("--largest", nargs="+", metavar="COLUMN", help="sort by these columns, largest first")
         command.add_argument("--master", help="Spark master (default: that of spark-submit, else this machine)")
@@ -52,7 +64,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = function(spark, **options)
     if largest:
         result = result.orderBy(largest, ascending=False)
+    elif target is None:
+        result = _worst_first(result, function.__name__)
     if target is None:
         result.show(truncate=40)
     else:
         Folder(spark, target).write(result, mode="error")
+
+
+def _worst_first(result: DataFrame, name: str) -> DataFrame:
+    """The order of a preview. Only its first rows are asked for, so Spark keeps the best of each task and no more."""
+    if name in SEVERITIES:
+        return result.orderBy(SEVERITIES[name].key().desc())
+    ranks = [column for column in result.columns if column.endswith("_rank")]
+    return result.orderBy(ranks) if ranks else result

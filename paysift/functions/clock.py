@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+PERIODS = ("day", "week", "month")
 
 _EPOCH = dt.date(1970, 1, 1)
 
@@ -54,6 +55,13 @@ def month_of(time: Column) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def period_start(time: Column, period: str) -> Column:
+    """The first date of the day, week or month of ``time``. Weeks start on Monday."""
+    if period not in PERIODS:
+        raise ValueError(f"Expected one of {PERIODS}, got {period!r}.")
+    return day_of(time) if period == "day" else F.trunc(day_of(time), period)
+
+
 def month_name(day: Column) -> Column:
     """The month of a date as ``YYYY-MM``."""
     return F.date_format(day, "yyyy-MM")

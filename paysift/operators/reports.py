@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift import columns as c
-from paysift.functions.clock import day_of, falls_in_months, month_name, month_of, parse_month
+from paysift.functions.clock import falls_in_months, month_name, month_of, parse_month, period_start
 from paysift.functions.numeric import as_flag
 from paysift.functions.payments import has_both_parties, has_buyer, uses_promotion
 from paysift.graph.edges import NEIGHBOUR, neighbours, trade_edges
@@ -74,31 +74,34 @@ def active_months(payments: DataFrame) -> list[str]:
     return sorted(row[0] for row in months.select(month_name(F.col("month"))).collect())
 
 
-def cohort_activity(payments: DataFrame) -> DataFrame:
-    """How many of the buyers that started in one month are still paying in each later month."""
-    month, cohort = F.col("month"), F.col("cohort")
-    # One row for each buyer and month keeps both windows as short as the calendar, whoever the buyer is.
-    active = payments.where(has_buyer()).select(c.BUYER, month_of(F.col(c.CREATED)).alias("month")).distinct()
+def cohort_activity(payments: DataFrame, period: str = "month") -> DataFrame:
+    """How many of the buyers that started in one day, week or month are still paying in each later one."""
+    start, cohort = F.col("start"), F.col("cohort")
+    # One row for each buyer and period keeps both windows as short as the calendar, whoever the buyer is.
+    starts = payments.where(has_buyer()).select(c.BUYER, period_start(F.col(c.CREATED), period).alias("start"))
     cells = (
-        active.withColumn("cohort", F.min(month).over(Window.partitionBy(c.BUYER)))
-        .groupBy(cohort, month)
+        starts.distinct()
+        .withColumn("cohort", F.min(start).over(Window.partitionBy(c.BUYER)))
+        .groupBy(cohort, start)
         .agg(F.count("*").alias("active_buyers"))
         .withColumn("cohort_size", F.max("active_buyers").over(Window.partitionBy(cohort)))
     )
-    offset = 12 * (F.year(month) - F.year(cohort)) + F.month(month) - F.month(cohort)
+    days = F.datediff(start, cohort)
+    offset = {"day": days, "week": days / 7, "month": F.months_between(start, cohort)}[period]
     return cells.select(
-        month_name(cohort).alias("cohort_month"),
-        offset.alias("month_offset"),
+        (month_name(cohort) if period == "month" else cohort.cast("string")).alias(f"cohort_{period}"),
+        offset.cast("int").alias(f"{period}_offset"),
         "active_buyers",
         "cohort_size",
         (F.col("active_buyers") / F.col("cohort_size")).alias("retention"),
     )
 
 
-def fraud_trend_cube(payments: DataFrame, companies: DataFrame) -> DataFrame:
-    """Payments, amounts and promotion uses by day, method and fraud flag, with every subtotal.
+def fraud_trend_cube(payments: DataFrame, companies: DataFrame, period: str = "day") -> DataFrame:
+    """Payments, amounts and promotion uses by period, method and fraud flag, with every subtotal.
 
-    ``subtotal_level`` adds 4 where the day is summed over, 2 for the method and 1 for the fraud flag.
+    A period is named by its first date. ``subtotal_level`` adds 4 where it is summed over, 2 for the method and 1 for
+    the fraud flag.
     """
     measures = {
         "transaction_count": F.count("*"),
@@ -106,9 +109,10 @@ def fraud_trend_cube(payments: DataFrame, companies: DataFrame) -> DataFrame:
         "promo_count": F.count_if(uses_promotion()),
     }
     # The cube copies its input eight times, so it gets the finest cells instead of the payments.
+    start = period_start(F.col(c.CREATED), period)
     cells = (
         with_raised_flags(payments, companies)
-        .groupBy(day_of(F.col(c.CREATED)).alias(c.DATE), c.METHOD, as_flag(has_fraud_side()).alias("is_fraud"))
+        .groupBy(start.alias(c.DATE), c.METHOD, as_flag(has_fraud_side()).alias("is_fraud"))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     dimensions = (c.DATE, c.METHOD, "is_fraud")

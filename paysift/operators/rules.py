@@ -168,6 +168,19 @@ def suspicious_pairs(metrics: DataFrame) -> DataFrame:
     )
 
 
+def pair_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every pair in either of two states of ``suspicious_pairs``, as ``new``, ``withdrawn`` or ``kept``."""
+    earlier, later = (
+        pairs.select(F.struct(*PAIR), "suspicious_transaction_freq", "total_transaction_amount")
+        .toDF("pair", f"freq_{state}", f"amount_{state}")
+        for state, pairs in {"before": before, "after": after}.items()
+    )
+    kind = F.when(F.col("freq_before") == 0, "new").when(F.col("freq_after") == 0, "withdrawn").otherwise("kept")
+    counts = ["freq_before", "freq_after"]
+    compared = earlier.join(later, "pair", "full").fillna(0, counts)
+    return compared.select("pair.*", *counts, "amount_before", "amount_after", kind.alias("change_kind"))
+
+
 def fraud_after_dormancy(metrics: DataFrame, companies: DataFrame, idle_days: float = 30) -> DataFrame:
     """Payments that end a buyer's long pause and have an unusual amount or a fraud-flagged side."""
     idle = F.col(GAP) / SECONDS_PER_DAY

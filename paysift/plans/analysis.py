@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 
 from paysift.columns import AMOUNT, CREATED, PAIR, PAYMENT_DETAILS, PROMOTION
 from paysift.dataset import load_companies, scannable_payments
-from paysift.operators import amounts, audits, behaviour, exploration, promotions, rules, scaling
+from paysift.operators import amounts, audits, behaviour, exploration, findings, promotions, rules, scaling
 from paysift.operators.frames import side_by_side, stack
 from paysift.sources.folders import Folder
-from paysift.sources.workspace import output_folder
+from paysift.sources.workspace import checkpoint, output_folder
 
 
 def integrity_audit_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every integrity audit, and store and return the number of findings of each."""
     output = output_folder(spark, output_dir, "audit")
     with scannable_payments(spark, data_dir, *PAIR, AMOUNT, PROMOTION) as payments:
-        findings = audits.integrity_findings(payments, load_companies(spark, data_dir))
-        return (output / "integrity_audit_report.parquet").write(findings)
+        counts = audits.integrity_findings(payments, load_companies(spark, data_dir))
+        return (output / "integrity_audit_report.parquet").write(counts)
 
 
 def write_feature_tables(payments: DataFrame, output: Folder) -> dict[str, DataFrame]:
@@ -87,6 +87,42 @@ def run_detection_rules(spark: SparkSession, data_dir: str, output_dir: str | No
     return _control_totals(written, measures).toDF("rule_name", "row_count", "measure_total")
 
 
+def ranked_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All findings of six rules and reports, each ranked within its report from the worst."""
+    reports = {
+        "pair_relationship_stats": rules.pair_relationship_stats,
+        "short_window_promo_misuse": promotions.short_window_promo_misuse,
+        "flagged_connections": partial(rules.flagged_connections, companies=load_companies(spark, data_dir)),
+        "promo_misuse_report": promotions.promo_misuse_report,
+        "suspicious_pairs": _suspicious_pairs,
+        "off_hours_profile": rules.off_hours_profile,
+    }
+    with scannable_payments(spark, data_dir, *PAYMENT_DETAILS, PROMOTION) as payments:
+        return findings.ranked_findings({name: report(payments) for name, report in reports.items()})
+
+
+def rule_effectiveness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many known fraud accounts each of eight rules marks, catches, catches alone and misses."""
+    companies = load_companies(spark, data_dir)
+    tested = {
+        "pair_amount_outliers": rules.pair_amount_outliers,
+        "frequent_pairs": audits.frequent_pairs,
+        "suspicious_pairs": _suspicious_pairs,
+        "rapid_repeat_pairs": rules.rapid_repeat_pairs,
+        "high_value_off_hours": partial(rules.high_value_off_hours, companies=companies),
+        "short_window_promo_misuse": promotions.short_window_promo_misuse,
+        "promo_misuse_report": promotions.promo_misuse_report,
+        "self_transactions_by_buyer": audits.self_transactions_by_buyer,
+    }
+    with scannable_payments(spark, data_dir, *PAYMENT_DETAILS, PROMOTION) as payments:
+        marked = {name: rule(payments) for name, rule in tested.items()}
+        return checkpoint(findings.rule_effectiveness(marked, companies))
+
+
+def _suspicious_pairs(payments: DataFrame) -> DataFrame:
+    return rules.suspicious_pairs(behaviour.transaction_frequency_metrics(payments))
+
+
 def _headlines(payments: DataFrame) -> DataFrame:
     return side_by_side(
         promotions.promo_share(payments),

@@ -1,5 +1,6 @@
 """The results of ``paysift.plans.analysis`` in DuckDB SQL."""
 
+from paysift.plans.reporting_sql import PROMO_MISUSE_REPORT
 from paysift.queries import activity_sql, campaigns_sql, features_sql, fraud_sql, quality_sql
 from paysift.queries.shared_sql import PAYMENTS, union_all
 
@@ -56,3 +57,58 @@ RUN_DETECTION_RULES = union_all(
         ("flagged_connections", "total_transactions", fraud_sql.FLAGGED_CONNECTIONS),
     ]
 )
+
+_FINDINGS = " UNION ALL BY NAME ".join(
+    f"(SELECT '{name}' AS report_name, *, {first}::BIGINT AS first_measure, {second}::DOUBLE AS second_measure"
+    f" FROM ({rows}))"
+    for name, rows, first, second in [
+        ("pair_relationship_stats", fraud_sql.PAIR_RELATIONSHIP_STATS, "transaction_count", "max_amount"),
+        ("short_window_promo_misuse", campaigns_sql.SHORT_WINDOW_PROMO_MISUSE, "count_promotion_usage", "duration"),
+        ("flagged_connections", fraud_sql.FLAGGED_CONNECTIONS, "total_transactions", "total_amount"),
+        ("promo_misuse_report", PROMO_MISUSE_REPORT, "consecutive_count", "transaction_duration_days"),
+        ("suspicious_pairs", fraud_sql.SUSPICIOUS_PAIRS, "suspicious_transaction_freq", "NULL"),
+        ("off_hours_profile", fraud_sql.OFF_HOURS_PROFILE, "avg_daily_transaction_frequency", "NULL"),
+    ]
+)
+
+RANKED_FINDINGS = f"""
+SELECT report_name, buyer_id, seller_id, dpt_promotion_id, time_range, first_measure, second_measure,
+       rank() OVER (
+           PARTITION BY report_name
+           ORDER BY first_measure DESC NULLS FIRST,
+                    coalesce(second_measure, 'inf'::DOUBLE) * if(report_name = 'promo_misuse_report', 1, -1)
+       ) AS severity_rank
+FROM ({_FINDINGS})
+"""
+
+_TESTED_RULES = {
+    "pair_amount_outliers": fraud_sql.PAIR_AMOUNT_OUTLIERS,
+    "frequent_pairs": activity_sql.FREQUENT_PAIRS,
+    "suspicious_pairs": fraud_sql.SUSPICIOUS_PAIRS,
+    "rapid_repeat_pairs": fraud_sql.RAPID_REPEAT_PAIRS,
+    "high_value_off_hours": fraud_sql.HIGH_VALUE_OFF_HOURS,
+    "short_window_promo_misuse": campaigns_sql.SHORT_WINDOW_PROMO_MISUSE,
+    "promo_misuse_report": PROMO_MISUSE_REPORT,
+    "self_transactions_by_buyer": activity_sql.SELF_TRANSACTIONS_BY_BUYER,
+}
+
+_MARKS = union_all(f"SELECT DISTINCT '{name}' AS rule, buyer_id FROM ({rows})" for name, rows in _TESTED_RULES.items())
+
+RULE_EFFECTIVENESS_REPORT = f"""
+WITH known AS (
+    SELECT max(user_fraud_flag) = 1 AS is_fraud, list_distinct(list(rule)) AS rules
+    FROM companies LEFT JOIN ({_MARKS}) ON buyer_id = company_id
+    GROUP BY company_id HAVING max(user_fraud_flag) IN (0, 1)
+), judged AS (
+    SELECT *, if(rule_name = 'any_rule', len(rules) > 0, list_contains(rules, rule_name)) AS is_marked
+    FROM (SELECT unnest({[*_TESTED_RULES, "any_rule"]}) AS rule_name) LEFT JOIN known ON true
+)
+SELECT rule_name, count(*) FILTER (is_marked) AS marked_companies,
+       count(*) FILTER (is_marked AND is_fraud) AS caught_fraud,
+       count(*) FILTER (is_fraud AND NOT is_marked) AS missed_fraud,
+       if(rule_name = 'any_rule', NULL, count(*) FILTER (is_fraud AND rules = [rule_name])) AS caught_alone,
+       caught_fraud / nullif(marked_companies, 0) AS rule_precision,
+       caught_fraud / nullif(caught_fraud + missed_fraud, 0) AS rule_recall,
+       rule_precision / nullif(avg(is_fraud::INT), 0) AS lift
+FROM judged GROUP BY rule_name
+"""

@@ -1,31 +1,41 @@
-"""Views for analysts, the monthly report and its history, the misuse log and the dashboard table."""
+"""Views for analysts, the monthly report and its history, stored features, the misuse log and the dashboard."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paysift.columns import CREATED
 from paysift.dataset import load_companies, load_payments
-from paysift.operators import promotions, reports, rules
+from paysift.functions.clock import midnight, parse_month
+from paysift.operators import dashboard, promotions, reports, rules
 from paysift.operators.behaviour import transaction_frequency_metrics
 from paysift.operators.profiling import row_counts
-from paysift.sources.workspace import output_folder
+from paysift.sources.folders import Folder
+from paysift.sources.schemas import TRANSACTIONS
+from paysift.sources.tables import read_table
+from paysift.sources.workspace import output_folder, staged
+from paysift.streaming.feature_store import FeatureStore
 
 log = logging.getLogger(__name__)
 
 DEFAULT_MONTH = "2023-03"
+DEFAULT_CUTOFF = dt.date(2023, 12, 1)
 
+_FEATURE_STORE = "timing_features"
 _HISTORY_SCHEMA = (
     f"{reports.MONTH} string, fraud_transaction_amounts long, fraud_users long, fraud_transactions long, "
     "suspicious_buyer_seller_pairs long"
 )
 
 
-def register_views(payments: DataFrame, companies: DataFrame) -> list[str]:
+def register_views(payments: DataFrame, companies: DataFrame, metrics: DataFrame) -> list[str]:
     """Open the cleaned tables, the timing features and the two fraud views to SQL, and return their names."""
-    metrics = transaction_frequency_metrics(payments)
     views = {
         "cleaned_transactions": payments,
         "cleaned_companies": companies,
@@ -38,25 +48,48 @@ def register_views(payments: DataFrame, companies: DataFrame) -> list[str]:
     return list(views)
 
 
-def publish_fraud_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_fraud_views(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Publish the five views in the session, and return how many rows SQL finds in each."""
-    names = register_views(load_payments(spark, data_dir), load_companies(spark, data_dir))
+    metrics = _timing_features(spark, data_dir, features_dir)
+    names = register_views(load_payments(spark, data_dir), load_companies(spark, data_dir), metrics)
     return row_counts({name: spark.sql(f"SELECT * FROM {name}") for name in names}, "view_name")
 
 
-def monthly_fraud_report(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def monthly_fraud_report(
+    spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, features_dir: str | None = None
+) -> DataFrame:
     """The fraud amount, fraud accounts, fraud pairs and further suspicious pairs of one ``YYYY-MM``."""
-    metrics = transaction_frequency_metrics(load_payments(spark, data_dir))
+    metrics = _timing_features(spark, data_dir, features_dir)
     return reports.monthly_fraud_reports(metrics, load_companies(spark, data_dir), [month])
 
 
+def refresh_stored_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: dt.date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Store the timing features up to ``cutoff``, add the later payments, and show how the suspicious pairs changed.
+
+    Features that the output folder holds already stay, so a second run finds nothing changed.
+    """
+    store = FeatureStore(output_folder(spark, output_dir, "features") / _FEATURE_STORE)
+    payments, is_earlier = read_table(spark, data_dir, TRANSACTIONS), F.col(CREATED) < midnight(cutoff)
+    store.apply(payments.where(is_earlier))
+    return _deliver(store, payments.where(~is_earlier))
+
+
+def deliver_to_features(spark: SparkSession, data_dir: str, features_dir: str) -> DataFrame:
+    """Add this folder's payments to the stored timing features, and show how the suspicious pairs changed."""
+    store = FeatureStore(Folder(spark, str(features_dir)) / _FEATURE_STORE)
+    return _deliver(store, read_table(spark, data_dir, TRANSACTIONS))
+
+
 def monthly_fraud_report_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, redo: Sequence[str] = ()
 ) -> DataFrame:
     """Add the months that the stored history of reports lacks, replace those in ``redo``, and return it.
 
     Each month is a partition of one file that appears whole or not at all, so the history is its own record
-    of what is done. All open months share one pass, because each needs the buyers' entire histories.
+    of what is done. All open months share one pass, because each needs the buyers' entire histories. A month
+    without payments has no report, and redoing one that has lost them all takes its report out.
     """
     history = output_folder(spark, output_dir, "history") / "monthly_fraud_report.parquet"
 
@@ -67,7 +100,10 @@ def monthly_fraud_report_backfill(
 
     payments = load_payments(spark, data_dir)
     done = {report[reports.MONTH] for report in read_history().collect()}
-    months = sorted(set(reports.active_months(payments)) - done | set(redo))
+    active, again = set(reports.active_months(payments)), {f"{parse_month(month):%Y-%m}" for month in redo}
+    for month in (again & done) - active:
+        (history / f"{reports.MONTH}={month}").write(spark.read.schema(_HISTORY_SCHEMA).parquet().drop(reports.MONTH))
+    months = sorted(active - (done - again))
     log.info("%d months are stored; reporting %s", len(done), ", ".join(months) or "none")
     if months:
         metrics = transaction_frequency_metrics(payments)
@@ -83,7 +119,37 @@ def promo_misuse_report(spark: SparkSession, data_dir: str, output_dir: str | No
     return misuse_log.write(promotions.promo_misuse_report(load_payments(spark, data_dir)))
 
 
-def fraud_trend_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return the dashboard table of payments by day, method and fraud flag, with all subtotals."""
-    cube = reports.fraud_trend_cube(load_payments(spark, data_dir), load_companies(spark, data_dir))
+def fraud_trend_cube(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "day"
+) -> DataFrame:
+    """Store and return the dashboard table of payments by period, method and fraud flag, with all subtotals."""
+    cube = reports.fraud_trend_cube(load_payments(spark, data_dir), load_companies(spark, data_dir), period)
     return (output_folder(spark, output_dir, "dashboard") / "fraud_trend_cube.parquet").write(cube)
+
+
+def publish_dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the trend, network and misuse tables by day, week and month, and return a summary of every cell."""
+    panels = {"trend": dashboard.trend_panel, "network": dashboard.network_panel, "misuse": dashboard.misuse_panel}
+    output = output_folder(spark, output_dir, "dashboard")
+    with staged(dashboard.daily_flows(load_payments(spark, data_dir), load_companies(spark, data_dir))) as flows:
+        written = output.write_tables({f"dashboard_{name}": partial(panel, flows) for name, panel in panels.items()})
+    return dashboard.cell_summary(*written.values())
+
+
+def _timing_features(spark: SparkSession, data_dir: str, features_dir: str | None) -> DataFrame:
+    """Those that ``refresh_stored_features`` or ``build_feature_tables`` put in ``features_dir``, or else new ones."""
+    if features_dir is None:
+        return transaction_frequency_metrics(load_payments(spark, data_dir))
+    folder = Folder(spark, str(features_dir))
+    if (folder / _FEATURE_STORE).exists():
+        return FeatureStore(folder / _FEATURE_STORE).metrics()
+    return (folder / "transaction_frequency_metrics.parquet").read()
+
+
+def _deliver(store: FeatureStore, delivery: DataFrame) -> DataFrame:
+    """Apply a delivery, publish the view ``suspicious_pairs`` over the new state, and compare it with the old."""
+    before = rules.suspicious_pairs(store.metrics())
+    store.apply(delivery)
+    after = rules.suspicious_pairs(store.metrics())
+    after.createOrReplaceTempView("suspicious_pairs")
+    return rules.pair_changes(before, after)

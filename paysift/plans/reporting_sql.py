@@ -55,3 +55,32 @@ FROM (
 )
 GROUP BY CUBE (transaction_date, payment_method_name, is_fraud) HAVING count(*) > 0
 """
+
+REFRESH_STORED_FEATURES = f"""
+WITH earlier AS (
+    WITH payment_transactions AS (FROM main.payment_transactions WHERE transaction_created_datetime < '2023-12-01')
+    FROM ({SUSPICIOUS_PAIRS})
+), both_states AS (
+    SELECT *, false AS is_after FROM earlier UNION ALL SELECT *, true FROM ({SUSPICIOUS_PAIRS})
+)
+SELECT buyer_id, seller_id,
+       coalesce(max(suspicious_transaction_freq) FILTER (NOT is_after), 0) AS freq_before,
+       coalesce(max(suspicious_transaction_freq) FILTER (is_after), 0) AS freq_after,
+       max(total_transaction_amount) FILTER (NOT is_after) AS amount_before,
+       max(total_transaction_amount) FILTER (is_after) AS amount_after,
+       CASE WHEN bool_and(is_after) THEN 'new' WHEN bool_or(is_after) THEN 'kept' ELSE 'withdrawn' END AS change_kind
+FROM both_states GROUP BY buyer_id, seller_id
+"""
+
+PUBLISH_DASHBOARD_TABLES = f"""
+WITH paid AS (
+    SELECT *, {HAS_FRAUD_SIDE}::INT AS is_fraud, CASE WHEN buyer_id <> seller_id THEN [buyer_id, seller_id] END AS pair,
+           consecutive_count IS NOT NULL AS is_misuse
+    FROM {with_sides(PAYMENTS)} LEFT JOIN ({PROMO_MISUSE_REPORT}) USING (buyer_id, dpt_promotion_id)
+)
+SELECT period_kind, date_trunc(period_kind, transaction_created_datetime)::DATE AS period_start, payment_method_name,
+       is_fraud, count(*) AS transaction_count, sum(transaction_amount) AS total_amount,
+       count(DISTINCT pair) AS network_pairs, len(list_distinct(flatten(list(pair)))) AS network_accounts,
+       count(*) FILTER (is_misuse) AS misuse_payments, count(DISTINCT buyer_id) FILTER (is_misuse) AS misuse_buyers
+FROM (SELECT *, unnest(['day', 'week', 'month']) AS period_kind FROM paid) GROUP BY ALL
+"""

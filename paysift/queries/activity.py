@@ -94,6 +94,6 @@ def spike_day_summary(spark: SparkSession, data_dir: str, days: Sequence[dt.date
     return amounts.day_summary(load_payments(spark, data_dir), days)
 
 
-def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many buyers of each monthly cohort stay active in later months."""
-    return reports.cohort_activity(load_payments(spark, data_dir))
+def cohort_activity(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
+    """How many buyers of each cohort stay active in later months, weeks or days."""
+    return reports.cohort_activity(load_payments(spark, data_dir), period)

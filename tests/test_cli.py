@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 
 from paysift import cli
 from paysift.catalog import entry_points
-from tests.helpers import rows_of
+from tests.helpers import company, payment, rows_of, write_data_folder
 
 
 @pytest.fixture(autouse=True)
@@ -30,3 +30,17 @@ def test_a_result_is_saved_but_never_over_an_existing_folder(spark, small_dir, t
     assert rows_of(spark.read.parquet(arguments[-1]), "transaction_date") == [(dt.date(2023, 5, 2),)]
     with pytest.raises(AnalysisException, match="already exists"):
         cli.main(arguments)
+
+
+def test_a_job_that_stores_tables_must_be_told_where(small_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["clean_payment_tables", small_dir])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
+def test_a_preview_shows_the_worst_findings_first(tmp_path, capsys):
+    rows = [payment(buyer, "F", amount) for buyer, amount in [("mild", 1), ("worst", 1), ("worst", 1), ("bad", 9)]]
+    data_dir = write_data_folder(tmp_path, payment_transactions=rows, companies=[company("F", fraud=1)])
+    cli.main(["flagged_connections", data_dir])
+    shown = capsys.readouterr().out
+    assert shown.index("worst") < shown.index("bad") < shown.index("mild")

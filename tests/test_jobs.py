@@ -1,5 +1,6 @@
 """What the batch jobs store, and how they behave when run again."""
 
+import datetime as dt
 import json
 
 import pyarrow as pa
@@ -109,6 +110,24 @@ def test_the_history_adds_missing_months_and_redoes_only_those_named(spark, tmp_
     files = data_files(tmp_path / "history")
     backfill(3, ["01", "02", "03"])
     assert data_files(tmp_path / "history") == files
+    assert backfill(4, ["01", "03"], redo=["2023-02", "2030-01"]) == [("2023-01", 2), ("2023-03", 2)]
+
+
+def test_stored_features_follow_deliveries_and_serve_the_reports(spark, awkward_dir, tmp_path):
+    def expected(name):
+        return run_sql(sql_definition(entry_points()[name]), awkward_dir)
+
+    reporting.refresh_stored_features(spark, awkward_dir, tmp_path, cutoff=dt.date(2023, 3, 15))
+    files = data_files(tmp_path)
+    again = reporting.deliver_to_features(spark, awkward_dir, tmp_path)
+    assert set(rows_of(again, "change_kind")) == {("kept",)} and data_files(tmp_path) == files
+    assert_same_table(spark.sql("SELECT * FROM suspicious_pairs"), expected("suspicious_pairs"))
+
+    report = reporting.monthly_fraud_report(spark, awkward_dir, features_dir=tmp_path)
+    assert "percentile" not in plan_of(report)
+    assert_same_table(report, expected("monthly_fraud_report"))
+    reporting.publish_fraud_views(spark, awkward_dir, features_dir=tmp_path)
+    assert_same_table(spark.table("transaction_frequency_metrics"), expected("transaction_frequency_metrics"))
 
 
 def test_a_stopped_run_resumes_and_redoes_only_what_changed(spark, awkward_dir, tmp_path, monkeypatch):
