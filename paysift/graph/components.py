@@ -46,6 +46,8 @@ def connected_components(edges: DataFrame, blocks: int) -> DataFrame:
     # The edges start out in arbitrary blocks, which shares those of a hub among all of them.
     proposals = edges.select("dst", "src", F.lit(False)).toDF("node", "target", "is_adopted")
     links = relink(proposals, block_of("node", "target").alias("block"))
+    if blocks == 1:
+        return links.select("node", "root").toDF(COMPANY, COMPONENT)
 
     # A parent has to know its children in other blocks, to pass a smaller root on to them.
     tells_parent = F.col("is_adopted") & (homes["node"] != homes["target"])

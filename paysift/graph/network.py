@@ -27,7 +27,8 @@ class Network:
 
     def __init__(self, edges: DataFrame):
         self.edges, edge_count = checkpoint_counting(edges)
-        labels = connected_components(self.edges, task_count(edges.sparkSession, edge_count))
+        blocks = 1 if edge_count <= max_group_rows(edges.sparkSession) else task_count(edges.sparkSession, edge_count)
+        labels = connected_components(self.edges, blocks)
         self.nodes = checkpoint(degrees(self.edges).join(labels, COMPANY))
 
     def components(self) -> DataFrame:

@@ -54,6 +54,9 @@ class Distribution:
 
     def _aggregate(self, aggregates: Aggregates, wanted: Mapping[str, tuple[str, Sequence[float]]]) -> DataFrame:
         """The aggregates and, for each ``wanted`` name, the array of a column's quantiles."""
+        if not self._passes:
+            whole = {name: F.percentile(column, list(shares)) for name, (column, shares) in wanted.items()}
+            return self._measured(self.rows, {**aggregates, **whole})
         brackets = {
             name: [_Bracket(f"_{name}_{index}", column, p) for index, p in enumerate(probabilities)]
             for name, (column, probabilities) in wanted.items()
@@ -67,6 +70,9 @@ class Distribution:
         for name, (column, _) in wanted.items():
             quantiles = F.array(*(bracket.quantile() for bracket in brackets[name]))
             measures[name] = F.when(F.count(column) > 0, F.array_compact(quantiles))
+        return self._measured(rows, measures)
+
+    def _measured(self, rows: DataFrame, measures: Aggregates) -> DataFrame:
         return rows.groupBy(self.keys).agg(*(measure.alias(name) for name, measure in measures.items()))
 
 

@@ -78,10 +78,11 @@ def test_repeated_and_reversed_payments_are_one_edge(spark):
     ("pairs", "blocks"),
     [
         (random_pairs(900, 600), 7),
+        (random_pairs(900, 600), 1),
         ([("zz", leaf) for leaf in names("n", 500)], 5),
         ([("\U0001f600", "\uffee"), ("", "\u00e9"), ("e\u0301", "\u00e9"), ("a", "a "), ("A", "B")], 3),
     ],
-    ids=["many components", "hub with the largest id", "odd ids"],
+    ids=["many components", "one block", "hub with the largest id", "odd ids"],
 )
 def test_components_are_named_after_their_smallest_member(spark, pairs, blocks):
     expected = sorted((node, members[0]) for members in ranked_components(pairs) for node in members)

@@ -7,22 +7,6 @@ from paysift.queries import fraud, graphs
 from tests.helpers import assert_same_table, run_sql
 
 
-@pytest.fixture
-def executors_keep_dying(spark, monkeypatch):
-    """Discard all shuffle outputs and cached blocks after every checkpoint, as a lost executor would."""
-    frame_type, environment = type(spark.range(0)), spark._jvm.org.apache.spark.SparkEnv.get()
-    checkpoint = frame_type.checkpoint
-
-    def checkpoint_then_lose_all(table):
-        stored = checkpoint(table)
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for cached in spark.sparkContext._jsc.getPersistentRDDs():
-            environment.blockManager().master().removeRdd(cached, True)
-        return stored
-
-    monkeypatch.setattr(frame_type, "checkpoint", checkpoint_then_lose_all)
-
-
 @pytest.mark.parametrize("query", [fraud.suspicious_pairs, graphs.side_component_members, graphs.distance_to_flagged])
 def test_results_are_whole(spark, awkward_dir, large_scale_plans, executors_keep_dying, query):
     assert_same_table(query(spark, awkward_dir), run_sql(sql_definition(query), awkward_dir))
