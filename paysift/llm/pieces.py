@@ -84,10 +84,13 @@ class PieceModel:
         ids, ends = array("i"), array("i", [0])
         path, previous = [("", 0.0, "")], ""
         for word in sorted_words:
-            while not word.startswith(previous):
-                previous = previous[:-1]
-            del path[len(previous) + 1 :]
-            for character in word[len(previous) :]:
+            shared = 0
+            for character in previous[: len(word)]:
+                if character != word[shared]:
+                    break
+                shared += 1
+            del path[shared + 1 :]
+            for character in word[shared:]:
                 ending = path[-1][0] + character
                 ending, candidates = steps.get(ending) or self._step(ending)
                 best, choice = -math.inf, None

@@ -60,7 +60,7 @@ def test_a_unigram_model_takes_the_best_of_all_paths(tmp_path, library):
 
 
 def test_odd_repeated_and_very_long_rows(spark, model, library):
-    texts = [*ODD_TEXTS, "a" * 50_001, prose(random.Random(1), 20_000)]
+    texts = [*ODD_TEXTS, "a" * 1_000_001 + " b", prose(random.Random(1), 20_000)]
     rows = [(None, "no id"), (-1, "twice"), (-1, "twice"), *enumerate(texts)]
     found = rows_of(round_trip(documents(spark, rows), model), "doc_id", "token_ids", "round_trip")
     assert found == [(doc_id, library.encode(text or ""), True) for doc_id, text in rows]
