@@ -53,7 +53,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192) -> VantageIndex:
 
 
 def nearest_neighbours(
-    index: VantageIndex, queries: DataFrame, k: int = 10, relaxation: float = 3.0, block_rows: int = 4096
+    index: VantageIndex, queries: DataFrame, k: int = 10, relaxation: float = 2.0, block_rows: int = 4096
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 

@@ -40,8 +40,9 @@ def test_factor_one_is_exact_over_shards_and_blocks(spark, points):
     assert rows_of(found) == brute_force(points, range(0, len(points), 10))
 
 
-def test_a_larger_factor_prunes_more(spark):
-    vectors = embeddings(spark, enumerate(np.random.default_rng(4).normal(size=(4000, 32))))
+@pytest.mark.parametrize("dimensions", [6, 32])
+def test_a_larger_factor_prunes_more(spark, dimensions):
+    vectors = embeddings(spark, enumerate(np.random.default_rng(4).normal(size=(4000, dimensions))))
     index, queries = build_index(vectors), vectors.where("vec_id % 40 = 0")
     exact = nearest_neighbours(index, queries, relaxation=1)
     usual, hasty = nearest_neighbours(index, queries), nearest_neighbours(index, queries, relaxation=30)
