@@ -5,7 +5,7 @@ A covering family of bit masks has, for any ``radius`` bit positions, a mask tha
 share a bucket under some mask, and no link is ever missed.
 
 Equal fingerprints enter the search once. A bucket that is still crowded is covered again, on the bits that its
-mask hid. That halves the bits in which its members can differ, so a few rounds bound every bucket.
+mask hid. That halves the bits in which its members can differ, so a few levels bound every bucket.
 """
 
 from __future__ import annotations

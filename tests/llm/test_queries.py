@@ -74,3 +74,13 @@ def test_languages_of_held_out_documents(spark, medium_dir):
     judged = queries.language_predictions(spark, medium_dir).where("held_out")
     known = judged.join(read_corpus_table(spark, medium_dir, "documents"), "doc_id")
     assert known.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.98
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.sentence_span_dedup, queries.exact_dedup, queries.suffix_array_dedup, queries.simhash_dedup],
+)
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, small_dir, request, query):
+    undisturbed = query(spark, small_dir).toArrow()
+    request.getfixturevalue("executors_keep_dying")
+    assert_same_table(query(spark, small_dir), undisturbed)
