@@ -25,7 +25,7 @@ from paysift.session import bytes_setting
 Model = TypeVar("Model")
 
 BLOCK_BYTES = 2**20
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Every row counts as at least this large, which bounds the rows of a block too.
@@ -46,7 +46,10 @@ def with_computed(
 
     @F.arrow_udf(data_type)
     def by_block(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(values[rows]) for rows in blocks_of(values, block_bytes)])
+        computed = pa.concat_arrays([compute(values[rows]) for rows in blocks_of(values, block_bytes)])
+        # A worker outlives its task, and would hold on to this memory through all later stages.
+        pa.default_memory_pool().release_unused()
+        return computed
 
     # Without the mark, Spark would run the function again for a filter on its result.
     return table.withColumn(name, by_block.asNondeterministic()(source))
@@ -112,7 +115,7 @@ def blocks_of(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     if pa.types.is_nested(values.type):
         sizes = pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64) * _LIST_ITEM_BYTES
     else:
-        sizes = pc.binary_length(values).fill_null(0).to_numpy()
+        sizes = pc.binary_length(values.cast(pa.large_binary())).fill_null(0).to_numpy()
     block = np.cumsum(np.maximum(sizes, _ROW_BYTES)) // block_bytes
     bounds = [0, *(np.flatnonzero(np.diff(block)) + 1), len(values)]
     return [slice(first, end) for first, end in pairwise(bounds)]
