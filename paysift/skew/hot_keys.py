@@ -34,8 +34,8 @@ class HotTable:
         stored, measured = checkpoint_measuring(table, size=size_in_bytes(table))
         return cls(stored, keys, measured["size"])
 
-    def attach_to(self, rows: DataFrame) -> DataFrame:
-        """Left-join the table to ``rows``. Null keys match each other.
+    def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join the table to ``rows``. Null keys match each other.
 
         Within ``spark.paysift.maxHotTableBytes`` it is broadcast. Beyond that, all rows are salted and each key is
         copied to every salt, which adds little, since a hot key has more rows than there are salts.
@@ -44,11 +44,11 @@ class HotTable:
         partners = self.table.withColumnsRenamed(aliases)
         matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
         if self.size <= hot_table_limit(rows.sparkSession):
-            return rows.join(F.broadcast(partners), matches, "left").drop(*aliases.values())
+            return rows.join(F.broadcast(partners), matches, how).drop(*aliases.values())
         salts = shuffle_partitions(rows.sparkSession)
         partners = partners.withColumn("_matched_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         matches.append(F.pmod(F.hash(*rows.columns), salts) == F.col("_matched_salt"))
-        return rows.join(partners.hint("merge"), matches, "left").drop(*aliases.values(), "_matched_salt")
+        return rows.join(partners.hint("merge"), matches, how).drop(*aliases.values(), "_matched_salt")
 
 
 @dataclass(frozen=True)
@@ -60,13 +60,14 @@ class HotKeys:
 
     def mark(self, table: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: among how many tasks a hot key's rows should be shared; null for other keys."""
-        marked = self.hashes.attach_to(table.withColumn("_key_hash", F.xxhash64(*self.keys)))
-        return marked.drop("_key_hash").withColumnRenamed("_ways", name)
+        return self._joined(table, "left").withColumnRenamed("_ways", name)
 
     def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary keys, and those of hot ones."""
-        marked, is_hot = self.mark(table, "_ways"), F.col("_ways").isNotNull()
-        return marked.where(~is_hot).drop("_ways"), marked.where(is_hot).drop("_ways")
+        """The rows of ordinary keys, and those of hot ones. Spark moves both tests below earlier shuffles."""
+        return self._joined(table, "left_anti"), self._joined(table, "left_semi")
+
+    def _joined(self, table: DataFrame, how: str) -> DataFrame:
+        return self.hashes.attach_to(table.withColumn("_key_hash", F.xxhash64(*self.keys)), how).drop("_key_hash")
 
 
 def find_hot_keys(table: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys | None]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import SCHEMAS, TRANSACTIONS
-from paysift.sources.tables import locate_table, read_table
+from paysift.sources.tables import SchemaError, locate_table, read_table
 
 
 class HistoryChanged(ValueError):
@@ -34,6 +34,8 @@ class Inbox:
         seen tells a later call what is new, or raises ``HistoryChanged``.
         """
         source, replay = locate_table(spark, data_dir, TRANSACTIONS), cls(folder / "replayed_deliveries")
+        if not source.exists():
+            raise SchemaError(f"{TRANSACTIONS}: nothing at {source.path}")
         files, records = source.files(), (folder / "source_files").names()
         is_inbox = not source.is_csv and source.is_folder() and len(source.names()) == len(files) >= deliveries
         seen = {"in_place": is_inbox, "files": {}}

@@ -77,8 +77,8 @@ def deliver(inbox: Path, name: str, rows) -> None:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
