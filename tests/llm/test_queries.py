@@ -3,7 +3,6 @@
 import hashlib
 import zlib
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paysift.llm import queries, queries_sql
 from paysift.llm.corpus import read_corpus_table
-from tests.helpers import assert_same_table, rows_of
+from tests.helpers import assert_same_table, rows_of, run_sql
 from tests.llm import test_maximal_repeats, test_simhash, test_vantage_trees
 
 
@@ -20,10 +19,7 @@ def column_of(data_dir, table: str, key: str, name: str) -> list:
 
 
 def test_exact_dedup_equals_its_sql(spark, medium_dir):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
-        expected = database.sql(queries_sql.EXACT_DEDUP).to_arrow_table()
-    assert_same_table(queries.exact_dedup(spark, medium_dir), expected)
+    assert_same_table(queries.exact_dedup(spark, medium_dir), run_sql(queries_sql.EXACT_DEDUP, medium_dir))
 
 
 def test_suffix_array_dedup_equals_brute_force(spark, small_dir):
