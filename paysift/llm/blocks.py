@@ -100,6 +100,11 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), rows.filter(filled).to_numpy()
 
 
+def list_lengths(lists: pa.Array) -> np.ndarray:
+    """The number of items in each list; 0 for a null."""
+    return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+
+
 def slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
     """``data[start:end]`` for each start and end."""
     return map(data.__getitem__, map(slice, memoryview(starts), memoryview(ends)))
@@ -113,7 +118,7 @@ def digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 def blocks_of(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     """Ranges of texts or lists that hold about ``block_bytes`` each."""
     if pa.types.is_nested(values.type):
-        sizes = pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64) * _LIST_ITEM_BYTES
+        sizes = list_lengths(values) * _LIST_ITEM_BYTES
     else:
         sizes = pc.binary_length(values.cast(pa.large_binary())).fill_null(0).to_numpy()
     block = np.cumsum(np.maximum(sizes, _ROW_BYTES)) // block_bytes

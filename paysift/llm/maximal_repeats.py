@@ -10,30 +10,30 @@ that open with the same window, and hence the same anchor (see ``suffix_arrays``
 
 The segments of a crowded bucket go through the same steps again as texts of their own, with longer anchors. That
 parts them further and loses no repeat, so no bucket is unbounded and none is capped.
+
+To list the repeats instead of removing them, see ``repeat_groups``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.blocks import bytes_of, digests, map_blocks, slices
+from paysift.llm.blocks import bytes_of, digests, list_lengths, map_blocks, slices
 from paysift.llm.corpus import identified, releasing_shuffles
-from paysift.llm.suffix_arrays import Segment, Stretch, cut_segments, scan_bucket
+from paysift.llm.suffix_arrays import Segment, Stretch, cut_segments, longest_repeats, scan_bucket
 from paysift.skew.joins import Lookup, attach
 from paysift.sources.workspace import checkpoint, staged
 
-# Turns a bucket's repeats into rows: the number of a segment, a start in it, a length and the repeat's hash.
-Report = Callable[[Sequence[Segment], Iterator[Stretch]], Iterator[tuple[int, int, int, bytes | None]]]
+# Turns a bucket's repeats into ranges: the number of a segment, a start in it and a length.
+Report = Callable[[Iterator[Stretch]], Iterator[tuple[int, int, int]]]
 
 
 @dataclass(frozen=True)
@@ -61,52 +61,40 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     ``removed`` runs as ``start`` and ``end`` offsets, and the ``kept`` bytes for each row with an id. A cut can fall
     inside a character, so ``kept`` is binary.
     """
-    texts = _texts(docs)
-    with releasing_shuffles(docs.sparkSession):
-        found = _find(texts, search, _covered_range)
-        cuts = checkpoint(found.groupBy("text_id").agg(F.collect_list(F.struct("starts", "length")).alias("cuts")))
-    marked = texts.join(cuts, "text_id", "left").select("text_id.doc_id", "text", "cuts")
+    marked = with_repeats(byte_texts(docs), search, _covered_range).select("text_id.doc_id", "text", "ranges")
     columns = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return map_blocks(marked, columns, _cut)
 
 
-def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """The repeats with all their occurrences: a row of ``repeat_id``, ``length``, ``doc_id`` and ``start`` for each.
-
-    The scan finds repeats that are maximal within their segments, and overlapping ones with the same occurrences are
-    joined here. A passage stays in several parts only where a long inner stretch of it also occurs elsewhere; that
-    stretch is a group of its own. Rows equal in id and text count as copies, but are listed once.
-    """
-    with releasing_shuffles(docs.sparkSession):
-        found = _find(_texts(docs), search, _every_occurrence)
-        places = checkpoint(found.select("repeat", "length", "text_id", F.explode("starts").alias("start")).distinct())
-
-        # Two parts of one passage have the same occurrences, measured from the first of them.
-        origins = places.groupBy("repeat").agg(F.min(F.struct("text_id", "start")).alias("origin"))
-        pattern = F.bit_xor(F.xxhash64("text_id", F.col("start") - F.col("origin.start"))).alias("pattern")
-        parts = attach(places, Lookup.of(origins, "repeat")).groupBy("repeat", "length", "origin").agg(pattern)
-        parts = parts.select("repeat", "pattern", "origin.*", (F.col("origin.start") + F.col("length")).alias("end"))
-
-        along = Window.partitionBy("text_id", "pattern").orderBy("start", "end")
-        reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-        parts = parts.withColumn("passage", F.count_if(F.col("start") > reached).over(along))
-        passages = parts.groupBy("text_id", "pattern", "passage").agg(
-            F.min_by("repeat", F.struct("start", "end")).alias("repeat"),
-            (F.max("end") - F.min("start")).alias("length"),
-        )
-        whole = Lookup.of(passages.select("repeat", "length"), "repeat")
-    groups = attach(places.drop("length"), whole, how="inner")
-    return groups.select(F.lower(F.hex("repeat")).alias("repeat_id"), "length", "text_id.doc_id", "start")
-
-
-def _texts(docs: DataFrame) -> DataFrame:
-    # The hash keeps different texts under one id apart.
+def byte_texts(docs: DataFrame) -> DataFrame:
+    """The documents as ``with_repeats`` takes them. A hash in ``text_id`` keeps different texts of one id apart."""
     text_id = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("text_id")
     return identified(docs).select(text_id, F.col("text").cast("binary"), F.lit(1).alias("copies"))
 
 
+def with_repeats(texts: DataFrame, search: RepeatSearch, report: Report) -> DataFrame:
+    """Add the ``ranges`` that ``report`` makes of each text's repeats, for ``ranges_of`` to read."""
+    with releasing_shuffles(texts.sparkSession):
+        ranges = F.collect_list(F.struct("starts", "length")).alias("ranges")
+        found = checkpoint(_find(texts, search, report).groupBy("text_id").agg(ranges))
+    return texts.join(found, "text_id", "left")
+
+
+def ranges_of(ranges: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the ranges of a block in order: the row, the start, and the end of the run of all that overlap or touch."""
+    starts, lengths = ranges.flatten().flatten()
+    row = np.repeat(np.repeat(np.arange(len(ranges)), list_lengths(ranges)), list_lengths(starts))
+    start = starts.flatten().to_numpy() + offsets[row]
+    order = np.argsort(start)
+    reached = np.maximum.accumulate((start + np.repeat(lengths.to_numpy(), list_lengths(starts)))[order])
+    row, start = row[order], start[order]
+    opens = np.ones(len(row) + 1, bool)
+    opens[1:-1] = (start[1:] > reached[:-1]) | (row[1:] != row[:-1])
+    return row, start, reached[opens[1:]][np.cumsum(opens[:-1]) - 1]
+
+
 def _find(texts: DataFrame, search: RepeatSearch, report: Report) -> DataFrame:
-    """What ``report`` says of the repeats in ``texts``, as ``text_id``, ``starts``, ``length`` and ``repeat``."""
+    """What ``report`` says of the repeats in ``texts``, as ``text_id``, ``starts`` and ``length``."""
     id_type = texts.schema["text_id"].dataType.simpleString()
     columns = f"text_id {id_type}, starts array<int>, segment binary, size int, anchor int, bucket long, copies long"
     with staged(map_blocks(texts, columns, partial(_place_segments, search))) as everywhere:
@@ -132,7 +120,7 @@ def _scan(segments: DataFrame, search: RepeatSearch, report: Report) -> DataFram
 
     def scan_whole(rows: DataFrame) -> DataFrame:
         members = F.collect_list(F.struct("segment", "text", "anchor", "copies")).alias("members")
-        columns = "segment binary, found array<struct<start: int, length: int, repeat: binary>>"
+        columns = "segment binary, found array<struct<start: int, length: int>>"
         buckets = rows.groupBy("bucket").agg(members)
         return map_blocks(buckets, columns, partial(_scan_buckets, search.min_bytes, report), source="members")
 
@@ -145,30 +133,17 @@ def _scan(segments: DataFrame, search: RepeatSearch, report: Report) -> DataFram
     crowd = marked.where(F.col("count").isNotNull()).select(F.col("segment").alias("text_id"), "text", "copies")
     finer = replace(search, anchor_bytes=search.min_bytes - (search.min_bytes - search.anchor_bytes) // 8)
     inner = _find(checkpoint(crowd), finer, report).withColumn("start", F.explode("starts"))
-    gathered = inner.groupBy("text_id").agg(F.collect_list(F.struct("start", "length", "repeat")))
+    gathered = inner.groupBy("text_id").agg(F.collect_list(F.struct("start", "length")))
     return scan_whole(marked.where(F.col("count").isNull())).union(gathered)
 
 
-def _covered_range(segments: Sequence[Segment], stretches: Iterator[Stretch]):
+def _covered_range(stretches: Iterator[Stretch]) -> Iterator[tuple[int, int, int]]:
     """The bytes of each segment that lie in any repeat. They are one range, since every repeat holds the anchor."""
     covered = {}
-    for suffixes, repeats in stretches:
-        longest = [0] * len(suffixes)
-        for length, first, end in reversed(repeats):
-            longest[first:end] = [length] * (end - first)
-        for (number, start), length in zip(suffixes, longest, strict=True):
-            if length:
-                low, high = covered.get(number, (start, start))
-                covered[number] = min(low, start), max(high, start + length)
-    return ((number, low, high - low, None) for number, (low, high) in covered.items())
-
-
-def _every_occurrence(segments: Sequence[Segment], stretches: Iterator[Stretch]):
-    for suffixes, repeats in stretches:
-        for length, first, end in repeats:
-            number, start = suffixes[first]
-            repeat = xxhash.xxh3_128_digest(segments[number].text[start : start + length])
-            yield from ((number, start, length, repeat) for number, start in set(suffixes[first:end]))
+    for number, start, length in longest_repeats(stretches):
+        low, high = covered.get(number, (start, start))
+        covered[number] = min(low, start), max(high, start + length)
+    return ((number, low, high - low) for number, (low, high) in covered.items())
 
 
 def _place_segments(search: RepeatSearch, block: pa.RecordBatch) -> list:
@@ -187,33 +162,25 @@ def _place_segments(search: RepeatSearch, block: pa.RecordBatch) -> list:
 def _fetch(block: pa.RecordBatch) -> list:
     data, offsets = bytes_of(block["text"])
     start, size, *described = block["wanted"].flatten().flatten()
-    start = start.to_numpy() + np.repeat(offsets[:-1], _lengths(block["wanted"]))
+    start = start.to_numpy() + np.repeat(offsets[:-1], list_lengths(block["wanted"]))
     return [list(slices(data.tobytes(), start, start + size.to_numpy())), *described]
 
 
 def _scan_buckets(min_bytes: int, report: Report, block: pa.RecordBatch) -> list:
     names, *fields = (field.to_numpy(zero_copy_only=False).tolist() for field in block["members"].flatten().flatten())
     members, found = list(map(Segment, *fields)), {}
-    for first, end in pairwise([0, *np.cumsum(_lengths(block["members"])).tolist()]):
+    for first, end in pairwise([0, *np.cumsum(list_lengths(block["members"])).tolist()]):
         bucket = members[first:end]
-        for number, *finding in report(bucket, scan_bucket(bucket, min_bytes)):
+        for number, *finding in report(scan_bucket(bucket, min_bytes)):
             found.setdefault(names[first + number], []).append(tuple(finding))
     return [list(found), list(found.values())]
 
 
 def _cut(block: pa.RecordBatch) -> list:
     data, offsets = bytes_of(block["text"])
-    starts, lengths = block["cuts"].flatten().flatten()
-    row = np.repeat(np.repeat(np.arange(len(block)), _lengths(block["cuts"])), _lengths(starts))
-    start = starts.flatten().to_numpy() + offsets[row]
-    order = np.argsort(start)
-    row, start, end = row[order], start[order], (start + np.repeat(lengths.to_numpy(), _lengths(starts)))[order]
-
-    # Ranges of one text that overlap or touch are one run.
-    opens = np.ones(len(row) + 1, bool)
-    reached = np.maximum.accumulate(end)
-    opens[1:-1] = (start[1:] > reached[:-1]) | (row[1:] != row[:-1])
-    row, start, end = row[opens[:-1]], start[opens[:-1]], reached[opens[1:]]
+    row, start, run_end = ranges_of(block["ranges"], offsets)
+    end, first = np.unique(run_end, return_index=True)
+    row, start = row[first], start[first]
     runs = pa.StructArray.from_arrays([start - offsets[row], end - offsets[row]], ["start", "end"])
     run_bounds = np.searchsorted(row, np.arange(len(block) + 1))
 
@@ -221,7 +188,3 @@ def _cut(block: pa.RecordBatch) -> list:
     bounds = offsets - np.cumsum(np.append(0, end - start))[run_bounds]
     kept = list(slices(rest, bounds[:-1], bounds[1:]))
     return [block["doc_id"], np.diff(offsets), pa.ListArray.from_arrays(run_bounds, runs), kept]
-
-
-def _lengths(lists: pa.Array) -> np.ndarray:
-    return pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -7,12 +7,15 @@ consecutive windows that share one anchor. A *bucket* is the distinct segments w
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+# Stands for the byte before a suffix that has none. It differs from every other, and from itself.
+NO_BYTE = -1
+
 # Any odd number with well-mixed bits will do. A poor hash costs time, but never changes a result.
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _WINDOWS_AT_ONCE = 2**15
@@ -77,23 +80,34 @@ def scan_bucket(segments: Sequence[Segment], min_bytes: int) -> Iterator[Stretch
         starts = [(number, segments[number].anchor - reach) for _, number in backwards[first:end]]
         ranked = sorted((segments[number].text[start:], number, start) for number, start in starts)
         suffixes = [(number, start) for _, number, start in ranked]
-
-        # A repeat is maximal if its occurrences differ in the byte before them, or one of them has none.
-        before = [segments[number].text[start - 1] if start else None for number, start in suffixes]
-        changes = list(accumulate((left is None or left != right for left, right in pairwise(before)), initial=0))
-        intervals = prefix_intervals([text for text, _, _ in ranked])
-        repeats = [(size, i, j) for size, i, j in intervals if size >= min_bytes and changes[j - 1] > changes[i]]
-        if repeats:
+        before = [segments[number].text[start - 1] if start else NO_BYTE for number, start in suffixes]
+        intervals = maximal_intervals([text for text, _, _ in ranked], before)
+        if repeats := [interval for interval in intervals if interval[0] >= min_bytes]:
             yield Stretch(suffixes, repeats)
 
 
+def longest_repeats(stretches: Iterable[Stretch]) -> Iterator[tuple[int, int, int]]:
+    """For each suffix that opens with a repeat: its segment's number, its start and the longest such length."""
+    for suffixes, repeats in stretches:
+        longest = [0] * len(suffixes)
+        for length, first, end in reversed(repeats):
+            longest[first:end] = [length] * (end - first)
+        yield from ((*suffix, length) for suffix, length in zip(suffixes, longest, strict=True) if length)
+
+
+def maximal_intervals(ascending: Sequence[bytes], before: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """The ``prefix_intervals`` whose suffixes differ in the byte ``before`` them, and so cannot grow to the left."""
+    changes = list(accumulate((left == NO_BYTE or left != right for left, right in pairwise(before)), initial=0))
+    return ((size, first, end) for size, first, end in prefix_intervals(ascending) if changes[end - 1] > changes[first])
+
+
 def prefix_intervals(ascending: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
     """The common-prefix interval tree of sorted strings, bottom up: each node's prefix length, first rank and end.
 
     This is the stack scan of Abouelhoda et al., "Replacing suffix trees with enhanced suffix arrays" (2004).
     """
     stack = [(-1, 0)]
-    for rank, shared in enumerate([*map(_common_prefix, ascending, ascending[1:]), -1], start=1):
+    for rank, shared in enumerate([*map(common_prefix, ascending, ascending[1:]), -1], start=1):
         first = rank - 1
         while shared < stack[-1][0]:
             size, first = stack.pop()
@@ -102,7 +116,8 @@ def prefix_intervals(ascending: Sequence[bytes]) -> Iterator[tuple[int, int, int
             stack.append((shared, first))
 
 
-def _common_prefix(left: bytes, right: bytes) -> int:
+def common_prefix(left: bytes, right: bytes) -> int:
+    """The number of leading bytes that both share."""
     if right.startswith(left):
         return len(left)
     size = min(len(left), len(right))

@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from paysift.llm.maximal_repeats import RepeatSearch, remove_repeats, repeat_groups
+from paysift.llm.maximal_repeats import RepeatSearch, remove_repeats
+from paysift.llm.repeat_groups import repeat_groups
 from paysift.llm.suffix_arrays import Segment, prefix_intervals, scan_bucket
 from tests.helpers import rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose
@@ -77,25 +78,37 @@ def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
     assert groups.select("repeat_id").distinct().count() == 1
 
 
-def test_groups_list_every_occurrence_and_cover_what_is_removed(spark):
-    texts = edited_copies(random.Random(5), 25, 200)
-    encoded, groups, covered = [text.encode() for text in texts], defaultdict(set), set()
-    found = repeat_groups(documents(spark, enumerate(texts)), RepeatSearch(25, 6, max_bucket=8))
+def maximal_by_brute_force(texts: list[str | None], size: int) -> list[tuple]:
+    """Each string that occurs twice and can grow to neither side, as its length and its places."""
+    encoded, places = [(text or "").encode() for text in texts], defaultdict(list)
+    for doc_id, data in enumerate(encoded):
+        for start in range(len(data)):
+            for end in range(start + size, len(data) + 1):
+                sides = (data[at] if 0 <= at < len(data) else object() for at in (start - 1, end))
+                places[data[start:end]].append(((doc_id, start), *sides))
+    split = ((len(repeat), *zip(*found, strict=True)) for repeat, found in places.items())
+    return sorted((length, list(at)) for length, at, left, right in split if len({*left}) > 1 and len({*right}) > 1)
+
+
+@pytest.mark.parametrize(
+    ("search", "max_task_bytes"),
+    [(RepeatSearch(25, 6), 10**6), (RepeatSearch(25, 6, max_bucket=8), 250)],
+    ids=["whole groups", "crowded groups"],
+)
+def test_groups_are_exactly_the_maximal_repeats(spark, search, max_task_bytes):
+    texts = [*edited_copies(random.Random(5), 25, 200), "xw" * 17, "z" * 30, "z" * 30, *ODD_TEXTS]
+    found, groups = repeat_groups(documents(spark, enumerate(texts)), search, max_task_bytes), defaultdict(list)
     for name, length, doc_id, start in rows_of(found):
-        groups[name, encoded[doc_id][start : start + length]].add((doc_id, start))
-        covered.update((doc_id, place) for place in range(start, start + length))
-    for (_, repeat), places in groups.items():
-        starts = re.compile(b"(?=%s)" % re.escape(repeat))
-        assert places == {(doc_id, at.start()) for doc_id, data in enumerate(encoded) for at in starts.finditer(data)}
-        assert len(places) > 1 and len(repeat) >= 25
-    runs = [(doc_id, run) for doc_id, _, removed, _ in brute_force(texts, 25) for run in removed]
-    assert covered == {(doc_id, place) for doc_id, run in runs for place in range(run["start"], run["end"])}
+        groups[name, length].append((doc_id, start))
+    assert sorted((length, places) for (_, length), places in groups.items()) == maximal_by_brute_force(texts, 25)
 
 
 def test_a_repeated_row_is_a_copy_and_a_row_without_id_is_not(spark):
     docs = documents(spark, [(1, "abcdef"), (1, "abcdef"), (1, "uvwxyz"), (None, "uvwxyz")])
     assert rows_of(remove_repeats(docs, RepeatSearch(4, 2)), "doc_id", "kept") == [(1, b""), (1, b""), (1, b"uvwxyz")]
+    assert rows_of(repeat_groups(docs, RepeatSearch(4, 2)), "length", "doc_id", "start") == [(6, 1, 0)] * 2
 
 
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+    assert repeat_groups(documents(spark, [])).count() == 0
