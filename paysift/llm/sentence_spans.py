@@ -35,8 +35,8 @@ class SpanRule:
     """
 
     sentences: int = 3
-    min_bytes: int = 150
-    long_bytes: int = 250
+    min_bytes: int = 120
+    long_bytes: int = 180
 
     def __post_init__(self):
         if min(self.sentences, self.min_bytes, self.long_bytes) < 1:
