@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm.blocks import bytes_of, map_blocks, share, texts_of, with_computed, words_of
@@ -123,12 +123,14 @@ def _with_weights(examples: DataFrame) -> DataFrame:
     sentences = F.filter(F.split("text", r"[.!?\n]"), lambda sentence: F.length(sentence) >= _DISTINCTIVE_CHARACTERS)
     hashed = examples.select(F.xxhash64("text").alias("example"), F.transform(sentences, _hash).alias("hashes"))
 
-    def family_size(draw: int) -> Column:
+    def family(draw: int) -> Column:
         smallest = F.array_min(F.transform("hashes", lambda value: F.xxhash64(value, F.lit(draw))))
-        return F.count("*").over(Window.partitionBy(F.coalesce(smallest, "example")))
+        return F.coalesce(smallest, F.xxhash64("example", F.lit(draw)))
 
-    median = F.array_sort(F.array(*map(family_size, range(_FAMILY_DRAWS))))[_FAMILY_DRAWS // 2]
-    weights = hashed.select("example", (1 / median).alias("weight"))
+    # The bound on the examples bounds both broadcasts.
+    members = hashed.select("example", F.explode(F.array(*map(family, range(_FAMILY_DRAWS)))).alias("family"))
+    sized = members.join(F.broadcast(members.groupBy("family").count()), "family")
+    weights = sized.groupBy("example").agg((1 / F.median("count")).alias("weight"))
     return examples.join(F.broadcast(weights), F.xxhash64("text") == F.col("example")).drop("example")
 
 
