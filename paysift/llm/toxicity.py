@@ -129,7 +129,8 @@ def _with_weights(examples: DataFrame) -> DataFrame:
 
     # The bound on the examples bounds both broadcasts.
     members = hashed.select("example", F.explode(F.array(*map(family, range(_FAMILY_DRAWS)))).alias("family"))
-    sized = members.join(F.broadcast(members.groupBy("family").count()), "family")
+    shared = members.groupBy("family").count().where(F.col("count") > 1)
+    sized = members.join(F.broadcast(shared), "family", "left").fillna({"count": 1})
     weights = sized.groupBy("example").agg((1 / F.median("count")).alias("weight"))
     return examples.join(F.broadcast(weights), F.xxhash64("text") == F.col("example")).drop("example")
 
