@@ -11,7 +11,7 @@ import pytest
 from paysift.catalog import entry_points
 from paysift.columns import NO_PROMOTION, NOT_VALIDATED
 from paysift.plans import reporting
-from paysift.queries import activity, graphs
+from paysift.queries import activity, graphs, quality
 from tests.helpers import NOON, company, payment, rows_of, write_data_folder
 
 EVENING, ALMOST_TWO_DAYS_ON = dt.datetime(2023, 3, 1, 17), dt.datetime(2023, 3, 3, 11, 59, 59)
@@ -55,11 +55,13 @@ EXPECTED = {
     "unverified_companies": ("company_id", [("U",)]),
     "unverified_company_exposure": ("", [("U", 0, 2, 0.2)]),
     "amount_box_stats": ("", [(30, 50, 100, 10, 200, 1)]),
+    "pair_frequency": ("", [("A", "F", 3), ("A", "U", 2), ("B", "K", 1), ("B", "X", 1), ("F", "F", 1), ("Y", "X", 1)]),
     "top_pairs": ("top_rank seller_id frequency", list(zip(range(1, 7), "FUKXFX", (3, 2, 1, 1, 1, 1)))),
     "self_transactions_by_buyer": ("", [("F", 1, 1)]),
     "self_transaction_summary": ("", [(10, 1, 0.1, 0, 0, 1, 0.1, 0)]),
     "daily_volume": ("", [(FIRST, 1310, 9), (THIRD, 200, 1)]),
     "daily_promo_activity": ("", [(FIRST, 3), (THIRD, 1)]),
+    "promo_share": ("", [(10, 4, 40, 2)]),
     "top_promotions": ("", [(1, "P", 3), (2, "Q", 1)]),
     "promo_usage": ("", sorted([("A", "P", 3), ("B", "Q", 1), *((buyer, NO_PROMOTION, 0) for buyer in "ABFY")])),
     "buyers_by_promo_usage": ("", [(1, 1, 50), (3, 1, 50)]),
@@ -104,6 +106,35 @@ EXPECTED = {
             ("Y", 1, 0, 1, 0, 30, 0),
         ],
     ),
+    "integrity_audit_report": (
+        "",
+        [
+            ("amounts_above_p99", 1),
+            ("fraud_not_blacklisted", 1),
+            ("fraud_not_frozen", 1),
+            ("frequent_buyers", 0),
+            ("frequent_pairs", 0),
+            ("self_payments", 1),
+            ("unregistered_buyers", 1),
+            ("unregistered_sellers", 1),
+            ("unverified_buyer_payments", 0),
+            ("unverified_companies", 1),
+            ("unverified_seller_payments", 2),
+        ],
+    ),
+    "exploration_report": ("", [(10, 4, 40, 2, 6, 0, 0, None, FIRST, FIRST)]),
+    "trade_network_analysis": (
+        "",
+        [
+            ("A", 2, "A", 3, 0, 1),
+            ("B", 2, "B", 4, 1, 1),
+            ("F", 1, "A", 3, 0, 0),
+            ("K", 1, "B", 4, 1, 0),
+            ("U", 1, "A", 3, 0, 0),
+            ("X", 2, "B", 4, 1, 0),
+            ("Y", 1, "B", 4, 1, 0),
+        ],
+    ),
     "rule_effectiveness_report": (
         "",
         [
@@ -146,6 +177,18 @@ def test_the_cube_by_day_and_by_week(spark, example_dir):
     assert rows_of(by_week) == [(3, dt.date(2023, 2, 27), None, None, 10, 1510, 4)]
 
 
+def test_the_profile_follows_each_stage_of_cleaning(spark, example_dir):
+    profile = quality.profile_tables(spark, example_dir).where("column_name = 'dpt_promotion_id'")
+    assert rows_of(profile, "table_name", "stage_name", "data_type", "row_count", "non_null_count") == [
+        ("payment_transactions", "cleaned", "string", 10, 10),
+        ("payment_transactions", "deduplicated", "string", 10, 4),
+        ("payment_transactions", "raw", "string", 11, 5),
+        ("promotions", "cleaned", "string", 2, 2),
+        ("promotions", "deduplicated", "string", 3, 2),
+        ("promotions", "raw", "string", 3, 2),
+    ]
+
+
 def test_daily_cohorts(spark, example_dir):
     cohorts = activity.cohort_activity(spark, example_dir, period="day")
     assert rows_of(cohorts) == [("2023-03-01", 0, 4, 4, 1), ("2023-03-01", 2, 1, 4, 0.25)]
@@ -161,3 +204,26 @@ def test_frequent_means_more_than_a_hundred(spark, tmp_path):
     data_dir = write_data_folder(tmp_path, payment_transactions=rows)
     assert rows_of(activity.frequent_buyers(spark, data_dir)) == [("A", 101), ("C", 101)]
     assert rows_of(activity.frequent_pairs(spark, data_dir)) == [("A", "X", 101)]
+
+
+def test_a_bin_holds_its_upper_edge_and_pairs_beyond_the_last_stay_in_the_divisor(spark, tmp_path):
+    counts = {("A", "X"): 5, ("X", "A"): 6, ("B", "B"): 1300, ("C", "X"): 1301, (None, "X"): 2}
+    rows = [payment(*pair) for pair, count in counts.items() for _ in range(count)]
+    bins = rows_of(activity.pair_frequency_histogram(spark, write_data_folder(tmp_path, payment_transactions=rows)))
+    assert len(bins) == 14
+    assert [row for row in bins if row[3]] == [(1, 0, 5, 1, 25), (2, 5, 10, 1, 25), (14, 1250, 1300, 1, 25)]
+
+
+def test_a_spike_day_runs_from_midnight_to_midnight_and_equal_amounts_share_a_rank(spark, tmp_path):
+    first, tick = dt.datetime(2023, 4, 14), dt.timedelta(microseconds=1)
+    last = dt.datetime(2023, 4, 15) - tick
+    amounts = {"a": (40, first), "b": (40, first), "c": (10, first), "d": (None, last)}
+    amounts |= {"early": (99, first - tick), "late": (99, last + tick)}
+    rows = [payment(amount=amount, at=at, id=name) for name, (amount, at) in amounts.items()]
+    data_dir = write_data_folder(tmp_path, payment_transactions=rows)
+    ranked = activity.spike_day_transactions(spark, data_dir)
+    assert rows_of(ranked, "dpt_id", "amount_rank") == [("a", 1), ("b", 1), ("c", 3), ("d", None)]
+    assert rows_of(activity.spike_day_summary(spark, data_dir)) == [
+        (first.date(), 3, 30, pytest.approx(300**0.5), 10, 25, 40, 40, 40, first, last, None, None),
+        (dt.date(2023, 6, 18), 0, *[None] * 11),
+    ]
