@@ -32,6 +32,9 @@ class SpanRule:
     A span has at least ``sentences`` sentences and ``min_bytes`` bytes, since a few very short sentences recur by
     chance. From ``long_bytes`` on, any number of sentences will do. A sentence counts as its UTF-8 bytes without
     the white space around it, plus one.
+
+    A passage that is pasted into a sentence shares its opening with no whole sentence elsewhere. So a run that is too
+    short is lengthened to ``long_bytes`` by the text just before it. That lead-in has to match, but is never cut.
     """
 
     sentences: int = 3
@@ -80,16 +83,18 @@ def _spans(rule: SpanRule, block: pa.RecordBatch) -> list:
     offset = np.cumsum([0, *map(len, lines)]) + edge
 
     ahead, far_ahead = (np.searchsorted(offset, offset + size) for size in (rule.min_bytes, rule.long_bytes))
-    back, far_back = (np.searchsorted(offset, offset - size, "right") - 1 for size in (rule.min_bytes, rule.long_bytes))
     end_from = np.minimum(np.maximum(edge + rule.sentences, ahead), far_ahead)
-    first_to = np.maximum(np.minimum(edge - rule.sentences, back), far_back)
-    is_further = (first_to >= 0) & (end_from[first_to] != edge)
-    first, end = np.concatenate([edge, first_to[is_further]]), np.concatenate([end_from, edge[is_further]])
-
-    row, last_row = (np.searchsorted(text_bounds, sentence, "right") - 1 for sentence in (first, end - 1))
-    inside = (row == last_row) & (end <= len(lines))
-    row, first, end = row[inside], first[inside], end[inside]
-    hashes = digests(b"\n".join(lines), offset[first], offset[end] - 1)
+    back = np.minimum(edge - rule.sentences, np.searchsorted(offset, offset - rule.min_bytes, "right") - 1)
+    lead_in = np.minimum(offset - rule.long_bytes, offset[edge - 1])
+    start_to = np.maximum(np.where(back < 0, -1, offset.take(back, mode="clip")), lead_in)
+    first_to = np.searchsorted(offset, start_to)
+    is_further = (start_to >= 0) & ((offset[first_to] != start_to) | (end_from[first_to] != edge))
+    start, end = np.concatenate([offset, start_to[is_further]]), np.concatenate([end_from, edge[is_further]])
+
+    row = np.searchsorted(offset[text_bounds], start, "right") - 1
+    inside = (row == np.searchsorted(text_bounds, end - 1, "right") - 1) & (end <= len(lines))
+    row, start, end = row[inside], start[inside], end[inside]
+    first, hashes = np.searchsorted(offset, start), digests(b"\n".join([b"", *lines]), start, offset[end])
     return [block["doc_id"].take(row), block["version"].take(row), *([first, end] - text_bounds[row]), hashes]
 
 

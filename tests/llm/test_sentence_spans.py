@@ -6,21 +6,27 @@ from hypothesis import strategies as st
 
 from paysift.llm.sentence_spans import SpanRule, remove_repeated_spans, split_sentences
 from tests.helpers import rows_of
-from tests.llm.samples import ODD_TEXTS, documents, prose
+from tests.llm.samples import ODD_TEXTS, documents, prose, words
+
+
+def spelt(sentences: list[str]) -> bytes:
+    return "".join("\n" + sentence.strip() for sentence in sentences).encode()
 
 
 def brute_force(texts: list[str | None], rule: SpanRule) -> list[tuple]:
-    """Looks at every run of sentences, of any length."""
+    """Looks at every run of sentences, of any length, with and without a lead-in."""
     seen, rows = set(), []
     for doc_id, text in enumerate(texts):
         sentences, removed = split_sentences(text or ""), set()
         for first in range(len(sentences)):
             for end in range(first + 1, len(sentences) + 1):
-                run = tuple(sentence.strip() for sentence in sentences[first:end])
-                size = sum(len(sentence.encode()) + 1 for sentence in run)
-                if len(run) >= rule.sentences and size >= rule.min_bytes or size >= rule.long_bytes:
-                    removed.update(range(first, end) if run in seen else ())
-                    seen.add(run)
+                before, run = (spelt(part) for part in (sentences[:first], sentences[first:end]))
+                is_span = end - first >= rule.sentences and len(run) >= rule.min_bytes
+                if not is_span:
+                    run = (before + run)[-max(len(run), rule.long_bytes) :]
+                if is_span or len(run) >= rule.long_bytes:
+                    removed.update(range(first, end) if (run, end - first) in seen else ())
+                    seen.add((run, end - first))
         rest = "".join(sentence for place, sentence in enumerate(sentences) if place not in removed)
         rows.append((doc_id, rest, len(sentences), len(removed)))
     return rows
@@ -59,6 +65,14 @@ def test_a_passage_stays_only_where_it_came_first(spark):
     ]
 
 
+def test_a_passage_pasted_into_a_sentence_loses_its_whole_sentences(spark):
+    draw = random.Random(5)
+    opening, closing, other = (" ".join(words(draw, count)) + ". " for count in (40, 12, 40))
+    rows = [(1, opening + closing), (2, f"As they say {opening}{closing}Bye."), (3, other + closing)]
+    result = remove_repeated_spans(documents(spark, rows))
+    assert rows_of(result, "doc_id", "text") == [rows[0], (2, f"As they say {opening}Bye."), rows[2]]
+
+
 def test_repeated_rows_are_one_document_and_rows_without_id_go(spark):
     text, other = prose(random.Random(3), 6), prose(random.Random(4), 5)
     docs = documents(spark, [(None, text), (1, text), (1, text), (2, text), (2, other)])
