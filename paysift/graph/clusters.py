@@ -22,7 +22,7 @@ from paysift.graph.rings import with_standing
 from paysift.operators.frames import union_all
 from paysift.session import run_concurrently
 from paysift.skew.joins import Lookup, attach
-from paysift.sources.workspace import checkpoint
+from paysift.sources.workspace import checkpoint, checkpoint_measuring, size_in_bytes
 
 CLUSTER = "cluster_id"
 
@@ -69,21 +69,30 @@ def tight_clusters(edges: DataFrame, limits: ClusterLimits = DEFAULT_LIMITS) ->
     """
     edges = checkpoint(edges)
     # One row for each cluster, with its bounded list of members and the sum of their degrees.
-    clusters = degrees(edges).select(COMPANY, F.array(COMPANY), "degree").toDF("cluster", "members", "volume")
+    singles = degrees(edges).select(COMPANY, F.array(COMPANY), "degree", F.lit(False))
+    clusters, outlines = _stored(singles.toDF("cluster", "members", "volume", "is_final"))
     links = neighbours(edges).toDF("cluster", "other").withColumn("weight", F.lit(1))
     final = []
-    while (choices := Lookup.of(_choices(links, clusters, limits), "cluster")).size:
+    while (choices := Lookup.of(_choices(links, outlines, limits), "cluster")).size:
         moves = Lookup.of(_moves(choices, limits), "cluster")
-        merged = {"clusters": _merged_clusters(clusters, moves), "links": _merged_links(links, moves)}
-        stored = run_concurrently(edges.sparkSession, {name: partial(checkpoint, merged[name]) for name in merged})
-        final.append(stored["clusters"].where("is_final"))
-        clusters, links = stored["clusters"].where("NOT is_final"), stored["links"]
+        final.append(clusters.where("is_final"))
+        merges = {
+            "clusters": partial(_stored, _merged_clusters(clusters.where("NOT is_final"), moves)),
+            "links": partial(checkpoint, _merged_links(links, moves)),
+        }
+        (clusters, outlines), links = run_concurrently(edges.sparkSession, merges).values()
     return _members(union_all([*final, clusters]), edges)
 
 
-def _choices(links: DataFrame, clusters: DataFrame, limits: ClusterLimits) -> DataFrame:
+def _stored(clusters: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The clusters as a checkpoint and, from the same one, the size and volume of those that are not final."""
+    sized, outline = clusters.withColumn("size", F.size("members")), ["cluster", "size", "volume"]
+    stored, measured = checkpoint_measuring(sized, bytes=size_in_bytes(sized.select(outline)))
+    return stored, Lookup(stored.where("NOT is_final").select(outline), ("cluster",), measured["bytes"])
+
+
+def _choices(links: DataFrame, own: Lookup, limits: ClusterLimits) -> DataFrame:
     """The ``other`` cluster that each would best join: the one it shares most edges with for their degrees."""
-    own = Lookup.of(clusters.select("cluster", F.size("members").alias("size"), "volume"), "cluster")
     others = own.renamed({"cluster": "other", "size": "other_size", "volume": "other_volume"})
     # Both ends of a link see the same distance, so the only cycles of choices are mutual ones.
     ends = "least(cluster, other), greatest(cluster, other)"
