@@ -11,7 +11,7 @@ from contextlib import AbstractContextManager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.columns import CREATED
-from paysift.operators.cleaning import clean
+from paysift.operators.cleaning import clean, columns_of_distinct_rows
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import COMPANIES, TRANSACTIONS
 from paysift.sources.tables import locate_table, read_table
@@ -34,6 +34,14 @@ def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_cleaned(spark, data_dir, COMPANIES)
 
 
+def payments_for_estimates(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Columns that cleaning does not fill, with one row for each payment and without a shuffle of whole rows."""
+    payments = read_table(spark, data_dir, TRANSACTIONS)
+    if _is_cleaned(locate_table(spark, data_dir, TRANSACTIONS)):
+        return payments.select(*columns)
+    return columns_of_distinct_rows(payments, *columns)
+
+
 def scannable_payments(spark: SparkSession, data_dir: str, *columns: str) -> AbstractContextManager[DataFrame]:
     """Columns of the cleaned payments in Parquet, staged if need be, for a job that scans them several times."""
     source, payments = locate_table(spark, data_dir, TRANSACTIONS), load_payments(spark, data_dir).select(*columns)

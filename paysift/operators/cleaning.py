@@ -19,6 +19,14 @@ def drop_duplicate_rows(table: DataFrame) -> DataFrame:
     return table.distinct()
 
 
+def columns_of_distinct_rows(table: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of ``drop_duplicate_rows``, for estimates: a 64-bit hash is shuffled in place of all the others."""
+    others = [name for name in table.columns if name not in columns]
+    # Spark's hash skips nulls, so it is also told where they stand.
+    rest = F.xxhash64(*others, *map(F.isnull, others))
+    return drop_duplicate_rows(table.select(*columns, rest.alias("_rest"))).select(*columns)
+
+
 def fill_promotion_id(payments: DataFrame) -> DataFrame:
     """Mark payments without a promotion id as ``no promotion``."""
     return payments.fillna({PROMOTION: NO_PROMOTION})

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.dataset import load_companies, load_payments
+from paysift.columns import AMOUNT, BUYER, CREATED, PAIR
+from paysift.dataset import load_companies, payments_for_estimates
 from paysift.operators import estimates
 from paysift.sources.schemas import TRANSACTIONS
 from paysift.sources.tables import read_table
@@ -12,12 +13,12 @@ from paysift.sources.tables import read_table
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles and the 99th percentile of the amounts, by month and overall."""
-    return estimates.approx_amount_quantiles(load_payments(spark, data_dir))
+    return estimates.approx_amount_quantiles(payments_for_estimates(spark, data_dir, CREATED, AMOUNT))
 
 
 def approx_buyer_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount quartiles of each buyer with at least five payments."""
-    return estimates.approx_buyer_baselines(load_payments(spark, data_dir))
+    return estimates.approx_buyer_baselines(payments_for_estimates(spark, data_dir, BUYER, AMOUNT))
 
 
 def approx_monthly_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,4 +29,4 @@ def approx_monthly_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers, sellers and pairs with at least a thousandth of all payments."""
-    return estimates.approx_heavy_hitters(load_payments(spark, data_dir))
+    return estimates.approx_heavy_hitters(payments_for_estimates(spark, data_dir, *PAIR))

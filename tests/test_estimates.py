@@ -6,11 +6,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from paysift.dataset import load_payments, payments_for_estimates, store_cleaned
 from paysift.operators import estimates
 from paysift.queries import quick_looks
 from paysift.queries.shared_sql import HAS_FRAUD_SIDE, PAYMENTS, with_sides
 from paysift.session import session_settings
-from tests.helpers import NOON, companies, rows_of, run_sql
+from paysift.sources.folders import Folder
+from tests.helpers import NOON, companies, payment, plan_of, rows_of, run_sql, write_data_folder
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
@@ -107,3 +109,17 @@ def test_heavy_hitters(spark, data_dir, exact):
     for key, estimate in found.items():
         assert counts[key] >= 0.00075 * total
         assert 0 <= counts[key] - estimate <= 0.00025 * total
+
+
+def test_estimates_count_the_payments_that_cleaning_keeps_without_shuffling_whole_rows(spark, tmp_path):
+    equal = [{"amount": 0.0}, {"amount": -0.0}]
+    null_moves = [{"provider": "x", "promotion": None}, {"provider": None, "promotion": "x"}]
+    equal_once_filled = [{"promotion": None}, {"promotion": "no promotion"}]
+    cases = {"A": equal, "B": null_moves, "C": equal_once_filled}
+    rows = [payment(buyer, id="p", **fields) for buyer, variants in cases.items() for fields in variants]
+    raw_dir, cleaned = write_data_folder(tmp_path / "raw", payment_transactions=rows), Folder(spark, str(tmp_path))
+    store_cleaned(load_payments(spark, raw_dir), cleaned / "payment_transactions.parquet")
+    for data_dir in (raw_dir, cleaned.path):
+        buyers = payments_for_estimates(spark, data_dir, "buyer_id")
+        assert not any("hashpartitioning" in line and "dpt_id" in line for line in plan_of(buyers).splitlines())
+        assert rows_of(buyers) == list(zip("ABBCC"))
