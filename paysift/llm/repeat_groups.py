@@ -4,8 +4,9 @@ The search of ``maximal_repeats`` sees a repeat only as far as its segment goes.
 know the few suffixes at which one can open. Here those are fetched up to the end of their repeated stretch, sorted
 and scanned once more, now in groups that share their first window.
 
-A group too large for one task is a node of the interval tree. Its prefix is that of its first and last suffix,
-which an aggregate finds, and its children are treated the same way until they fit.
+A group too large for one task is split as in quicksort. Every suffix is compared with one pivot, which gives all the
+nodes of the interval tree on the pivot's path. The subtrees that leave this path are treated the same way until
+they fit, so the steps grow with the logarithm of a group, however deep its tree is.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.llm.blocks import bytes_of, digests, list_lengths, map_blocks, slices
@@ -69,23 +70,32 @@ def _descend(suffixes: DataFrame, before: Column, max_task_bytes: int) -> Iterat
         groups = rows.groupBy("node").agg(members)
         return map_blocks(groups, "suffix binary, repeat binary, length int", _scan, source="members")
 
-    while True:
-        is_crowded = (F.count("*") > 1) & (F.sum(F.length("text")) > max_task_bytes)
-        ends = F.min("text").alias("text"), F.max("text").alias("last")
-        nodes = suffixes.groupBy("node").agg(*ends, before, is_crowded.alias("is_crowded")).where("is_crowded")
-        prefixes = map_blocks(nodes, "node binary, all_before int, repeat binary, length int", _prefix)
-        crowded = Lookup.of(prefixes, "node")
-        if not crowded.size:
-            yield scan_whole(suffixes)
-            return
+    is_crowded = (F.count("*") > 1) & (F.sum(F.length("text")) > max_task_bytes)
+    pivot = F.min_by("text", F.xxhash64("node", "suffix")).alias("pivot")
+    columns = "node binary, suffix binary, text binary, before int, copies long, repeat binary, length int"
+    while (crowded := Lookup.of(suffixes.groupBy("node").agg(is_crowded.alias("split")).where("split"), "node")).size:
         marked = attach(suffixes, crowded)
-        yield scan_whole(marked.where(F.col("length").isNull()))
-        # Below a node that is not diverse, none can be.
-        members = marked.where(F.col("all_before") == NO_BYTE)
-        yield members.select("suffix", "repeat", "length")
+        yield scan_whole(marked.where(F.col("split").isNull()))
+        crowd = marked.where("split")
+        paired = attach(crowd, Lookup.of(crowd.groupBy("node").agg(pivot), "node"))
+        members = checkpoint(map_blocks(paired, columns, _compare_with_pivot))
+        yield _repeats_along_pivots(members, before)
         child = F.concat("repeat", F.substring("text", F.col("length") + 1, 1))
         longer = members.where(F.length("text") > F.col("length"))
-        suffixes = checkpoint(longer.withColumn("node", child).select(suffixes.columns))
+        suffixes = longer.withColumn("node", child).select(suffixes.columns)
+    yield scan_whole(suffixes)
+
+
+def _repeats_along_pivots(members: DataFrame, before: Column) -> DataFrame:
+    """The maximal repeats that each suffix shares with its pivot. A path has at most one fork for each byte of that."""
+    forks = members.groupBy("node", "repeat", "length").agg(before, F.sum("copies").alias("copies"))
+    below = Window.partitionBy("node").orderBy(F.desc("length"))
+    least, greatest = F.min("before").over(below), F.max("before").over(below)
+    is_maximal = (F.sum("copies").over(below) > 1) & ((least == NO_BYTE) | (least != greatest))
+    maximal = forks.withColumn("is_maximal", is_maximal).where("is_maximal")
+    paths = Lookup.of(maximal.groupBy("node").agg(F.collect_list(F.struct("repeat", "length")).alias("path")), "node")
+    routed = attach(members.select("node", "suffix", "length"), paths, how="inner")
+    return routed.select("suffix", F.inline(F.filter("path", lambda fork: fork["length"] <= F.col("length"))))
 
 
 def _describe_openings(min_bytes: int, block: pa.RecordBatch) -> list:
@@ -104,10 +114,11 @@ def _fetch(block: pa.RecordBatch) -> list:
     return [block["text_id"].take(row), start, digests(*suffixes), list(slices(*suffixes)), *described]
 
 
-def _prefix(block: pa.RecordBatch) -> list:
-    ends = zip(block["text"].to_pylist(), block["last"].to_pylist(), strict=True)
-    prefixes = [first[: common_prefix(first, last)] for first, last in ends]
-    return [block["node"], block["before"], list(map(xxhash.xxh3_128_digest, prefixes)), list(map(len, prefixes))]
+def _compare_with_pivot(block: pa.RecordBatch) -> list:
+    pairs = zip(block["text"].to_pylist(), block["pivot"].to_pylist(), strict=True)
+    prefixes = [text[: common_prefix(text, pivot)] for text, pivot in pairs]
+    kept = block.select(["node", "suffix", "text", "before", "copies"]).columns
+    return [*kept, list(map(xxhash.xxh3_128_digest, prefixes)), list(map(len, prefixes))]
 
 
 def _scan(block: pa.RecordBatch) -> list:

@@ -1,12 +1,14 @@
 import random
 import re
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
 from paysift.llm.maximal_repeats import RepeatSearch, remove_repeats
 from paysift.llm.repeat_groups import repeat_groups
 from paysift.llm.suffix_arrays import Segment, prefix_intervals, scan_bucket
+from paysift.sources.workspace import checkpoint
 from tests.helpers import rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
@@ -90,6 +92,13 @@ def maximal_by_brute_force(texts: list[str | None], size: int) -> list[tuple]:
     return sorted((length, list(at)) for length, at, left, right in split if len({*left}) > 1 and len({*right}) > 1)
 
 
+def as_groups(occurrences) -> list[tuple]:
+    groups = defaultdict(list)
+    for name, length, doc_id, start in rows_of(occurrences):
+        groups[name, length].append((doc_id, start))
+    return sorted((length, places) for (_, length), places in groups.items())
+
+
 @pytest.mark.parametrize(
     ("search", "max_task_bytes"),
     [(RepeatSearch(25, 6), 10**6), (RepeatSearch(25, 6, max_bucket=8), 250)],
@@ -97,10 +106,17 @@ def maximal_by_brute_force(texts: list[str | None], size: int) -> list[tuple]:
 )
 def test_groups_are_exactly_the_maximal_repeats(spark, search, max_task_bytes):
     texts = [*edited_copies(random.Random(5), 25, 200), "xw" * 17, "z" * 30, "z" * 30, *ODD_TEXTS]
-    found, groups = repeat_groups(documents(spark, enumerate(texts)), search, max_task_bytes), defaultdict(list)
-    for name, length, doc_id, start in rows_of(found):
-        groups[name, length].append((doc_id, start))
-    assert sorted((length, places) for (_, length), places in groups.items()) == maximal_by_brute_force(texts, 25)
+    found = repeat_groups(documents(spark, enumerate(texts)), search, max_task_bytes)
+    assert as_groups(found) == maximal_by_brute_force(texts, 25)
+
+
+def test_a_deep_tree_of_near_copies_is_split_in_few_steps(spark):
+    original = prose(random.Random(6), 8)
+    texts = [original[:end] + "#" for end in range(25, 125)]
+    with patch("paysift.llm.repeat_groups.checkpoint", wraps=checkpoint) as steps:
+        found = repeat_groups(documents(spark, enumerate(texts)), RepeatSearch(25, 6), max_task_bytes=1000)
+    assert steps.call_count < 15
+    assert as_groups(found) == maximal_by_brute_force(texts, 25)
 
 
 def test_a_repeated_row_is_a_copy_and_a_row_without_id_is_not(spark):
