@@ -37,7 +37,8 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch(), max_ta
     ``max_task_bytes`` bounds the suffixes that are sorted together, and does not change the result.
 
     A string that stands n times in a row makes about n²/2 occurrences, and its text's task needs memory in that
-    proportion. Drop such spam first; ``remove_repeats`` has no trouble with it.
+    proportion. Large groups of long near copies likewise move many times their own size. Drop such spam and copies
+    first; ``remove_repeats`` has no trouble with either.
     """
     texts = byte_texts(docs)
     # Suffixes that differ in the byte before them count as having none, which makes any group of them diverse.
