@@ -1,19 +1,24 @@
-"""Lists the maximal repeats of a corpus at their full length, each with all its occurrences.
+"""Finds the maximal repeats of a corpus at their full length, each with all its occurrences.
 
-The search of ``maximal_repeats`` sees a repeat only as far as its segment goes. That is enough to cut it out, and to
-know the few suffixes at which one can open. Here those are fetched up to the end of their repeated stretch, sorted
-and scanned once more, now in groups that share their first window.
+The search of ``maximal_repeats`` sees a repeat only as far as its segment goes. That is enough to know the *passages*,
+the runs of bytes that repeats cover, and the few suffixes at which a repeat can open. From there:
 
-A group too large for one task is split as in quicksort. Every suffix is compared with one pivot, which gives all the
-nodes of the interval tree on the pivot's path. The subtrees that leave this path are treated the same way until
-they fit, so the steps grow with the logarithm of a group, however deep its tree is.
+1. Equal passages go on as one, with a count.
+2. Hashes of prefixes of doubling length show how far each suffix has company that differs in the byte before. No
+   maximal repeat reaches further, so only that much of the suffix is moved.
+3. Suffixes that share their first window are a *node*, which is sorted and scanned. A repeat is an interval of that
+   order, so the result stays compact even where near copies have millions of nested occurrences.
+
+A node too large for one task is split as in quicksort. Every suffix is compared with one pivot, which gives all the
+intervals on the pivot's path. The subtrees that leave this path are treated the same way until they fit, so the
+steps grow with the logarithm of a node, however deep its tree is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,93 +31,156 @@ from paysift.llm.corpus import releasing_shuffles
 from paysift.llm.maximal_repeats import RepeatSearch, byte_texts, ranges_of, with_repeats
 from paysift.llm.suffix_arrays import NO_BYTE, common_prefix, longest_repeats, maximal_intervals
 from paysift.skew.joins import Lookup, attach
-from paysift.sources.workspace import checkpoint
+from paysift.sources.workspace import checkpoint, staged
 
+_GROUP = "repeat_id string, length int, n_occurrences long, first_rank int, last_rank int"
 
-def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch(), max_task_bytes: int = 2**25) -> DataFrame:
-    """A row of ``repeat_id``, ``length``, ``doc_id`` and ``start`` for each occurrence of each maximal repeat.
 
-    A repeat has at least ``min_bytes`` bytes of UTF-8, and is maximal if a byte more on either side would lose an
-    occurrence. Repeats may nest and overlap. Null is empty, and rows equal in id and text are copies like any other.
-    ``max_task_bytes`` bounds the suffixes that are sorted together, and does not change the result.
+@dataclass(frozen=True)
+class RepeatIndex:
+    """The maximal repeats of a corpus, as intervals of its suffix array.
 
-    A string that stands n times in a row makes about n²/2 occurrences, and its text's task needs memory in that
-    proportion. Large groups of long near copies likewise move many times their own size. Drop such spam and copies
-    first; ``remove_repeats`` has no trouble with either.
+    ``groups`` has a row for each repeat: ``repeat_id``, ``length``, ``n_occurrences``, and the ``first_rank`` and
+    ``last_rank`` of its occurrences in a ``node``. ``suffixes`` gives each ``doc_id`` and ``start`` that has a
+    ``rank`` in a ``node``.
     """
-    texts = byte_texts(docs)
-    # Suffixes that differ in the byte before them count as having none, which makes any group of them diverse.
-    before = F.when(F.min("before") == F.max("before"), F.min("before")).otherwise(NO_BYTE).alias("before")
 
+    groups: DataFrame
+    suffixes: DataFrame
+
+    def where(self, condition: Column | str) -> RepeatIndex:
+        """The index of only those ``groups`` that meet ``condition``."""
+        return replace(self, groups=self.groups.where(condition))
+
+    def occurrences(self) -> DataFrame:
+        """A row of ``repeat_id``, ``length``, ``doc_id`` and ``start`` for each occurrence of each of the groups."""
+        rank = F.explode(F.sequence("first_rank", "last_rank"))
+        repeats = F.collect_list(F.struct("repeat_id", "length")).alias("repeats")
+        by_rank = Lookup.of(self.groups.withColumn("rank", rank).groupBy("node", "rank").agg(repeats), "node", "rank")
+        return attach(self.suffixes, by_rank, how="inner").select(F.inline("repeats"), "doc_id", "start")
+
+
+def index_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), max_task_bytes: int = 2**25) -> RepeatIndex:
+    """Find every string of at least ``min_bytes`` that occurs twice and loses an occurrence if it grows either way.
+
+    Texts are UTF-8 bytes, and repeats may nest and overlap. Null is empty, rows without an id take no part, and rows
+    equal in id and text are copies like any other. ``max_task_bytes`` bounds the suffixes that are sorted together,
+    and does not change the result.
+
+    A string that stands n times in a row opens n suffixes, so that run is moved about n/2 times over.
+    """
     with releasing_shuffles(docs.sparkSession):
-        place = f"text_id {texts.schema['text_id'].dataType.simpleString()}, start long"
-        columns = f"{place}, end long, node binary, before int"
-        described = partial(_describe_openings, search.min_bytes)
-        openings = checkpoint(map_blocks(with_repeats(texts, search, longest_repeats), columns, described))
-        diverse = openings.groupBy("node").agg(before).where(F.col("before") == NO_BYTE)
-        wanted = attach(openings, Lookup.of(diverse, "node"), how="left_semi").groupBy("text_id")
-        holders = texts.join(wanted.agg(F.collect_set(F.struct(openings.columns[1:])).alias("wanted")), "text_id")
-        columns = f"{place}, suffix binary, text binary, node binary, before int"
-        places = checkpoint(map_blocks(holders, columns, _fetch))
-
-        distinct = places.groupBy("node", "suffix", "text").agg(before, F.count("*").alias("copies"))
-        found = reduce(DataFrame.union, _descend(checkpoint(distinct), before, max_task_bytes))
-        repeats = F.collect_list(F.struct(F.lower(F.hex("repeat")).alias("repeat_id"), "length")).alias("repeats")
-        by_suffix = Lookup.of(found.groupBy("suffix").agg(repeats), "suffix")
-    listed = attach(places.select("suffix", "text_id.doc_id", "start"), by_suffix, how="inner")
-    return listed.select(F.inline("repeats"), "doc_id", "start")
-
-
-def _descend(suffixes: DataFrame, before: Column, max_task_bytes: int) -> Iterator[DataFrame]:
-    """Tables of each ``suffix`` with the ``repeat`` and ``length`` of a maximal repeat that it opens with."""
-
-    def scan_whole(rows: DataFrame) -> DataFrame:
-        members = F.collect_list(F.struct("text", "suffix", "before", "copies")).alias("members")
-        groups = rows.groupBy("node").agg(members)
-        return map_blocks(groups, "suffix binary, repeat binary, length int", _scan, source="members")
+        marked = with_repeats(byte_texts(docs), search, longest_repeats).select("text_id.doc_id", "text", "ranges")
+        columns = "doc_id long, offset long, passage binary, text binary, starts array<int>"
+        with staged(map_blocks(marked, columns, _cut_passages)) as everywhere:
+            places = checkpoint(everywhere.select("passage", "doc_id", "offset"))
+            # Copies of a passage can differ only in starts that open no repeat, so any of them will do.
+            one_copy = (F.first(name).alias(name) for name in ("text", "starts"))
+            passages = checkpoint(everywhere.groupBy("passage").agg(*one_copy, F.count("*").alias("copies")))
+        with staged(_diverse_suffixes(passages, search.min_bytes)) as fetched:
+            openings = checkpoint(fetched.select("suffix", "passage", "start"))
+            distinct = checkpoint(_merged(fetched, "node", "suffix", "text"))
+
+        groups, ranks = _rank(distinct, max_task_bytes)
+        by_suffix = ranks.groupBy("suffix").agg(F.collect_list(F.struct("node", "rank")).alias("ranks"))
+        ranked = attach(openings, Lookup.of(by_suffix, "suffix")).select("passage", "start", F.inline("ranks"))
+        by_passage = ranked.groupBy("passage").agg(F.collect_list(F.struct("node", "rank", "start")).alias("ranked"))
+        placed = attach(places, Lookup.of(by_passage, "passage")).select("doc_id", "offset", F.inline("ranked"))
+    return RepeatIndex(groups, placed.withColumn("start", F.col("offset") + F.col("start")).drop("offset"))
+
+
+def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch(), max_task_bytes: int = 2**25) -> DataFrame:
+    """A row for each occurrence of each repeat that ``index_repeats`` finds.
+
+    Large groups of near copies make very many. To list only some, choose among the index's ``groups`` first.
+    """
+    return index_repeats(docs, search, max_task_bytes).occurrences()
 
+
+def _merged(suffixes: DataFrame, *keys: str) -> DataFrame:
+    """``copies`` and ``before`` by key. Suffixes that differ in the byte before them count as having none."""
+    before = F.when(F.min("before") == F.max("before"), F.min("before")).otherwise(NO_BYTE)
+    return suffixes.groupBy(*keys).agg(before.alias("before"), F.sum("copies").alias("copies"))
+
+
+def _diverse_suffixes(passages: DataFrame, min_bytes: int) -> DataFrame:
+    """The suffixes that open a maximal repeat, each cut off past the longest one and within twice its length."""
+    start, size = F.col("start"), F.col("size")
+    byte_before = F.conv(F.hex(F.substring("text", start, 1)), 16, 10).cast("int")
+    before = F.when(start > 0, byte_before).otherwise(NO_BYTE).alias("before")
+    opening = F.substring("text", start + 1, size)
+
+    doublings = F.lit([min_bytes << step for step in range(32 - min_bytes.bit_length())])
+    sized = passages.withColumn("end", F.length("text")).withColumn("start", F.explode("starts"))
+    sized = sized.withColumn("size", F.explode(doublings)).where(size <= F.col("end") - start)
+    # Hashes that collide make a suffix longer than it need be, which changes no result.
+    prefixes = checkpoint(sized.select("passage", start, size, F.xxhash64(opening).alias("prefix"), before, "copies"))
+    diverse = _merged(prefixes, "prefix").where((F.col("before") == NO_BYTE) & (F.col("copies") > 1))
+    shared = attach(prefixes, Lookup.of(diverse.select("prefix"), "prefix"), how="left_semi")
+
+    reaches = shared.groupBy("passage", "start").agg((2 * F.max(size)).alias("size"))
+    wanted = reaches.groupBy("passage").agg(F.collect_list(F.struct(start, size)).alias("wanted"))
+    cut = passages.join(wanted, "passage").select("passage", "text", "copies", F.inline("wanted"))
+    cut = cut.select("passage", start, opening.alias("text"), before, "copies")
+    named = {"suffix": F.col("text"), "node": F.substring("text", 1, min_bytes)}
+    return cut.withColumns({name: F.unhex(F.sha2(content, 256).substr(1, 32)) for name, content in named.items()})
+
+
+def _rank(suffixes: DataFrame, max_task_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The groups, and the ``rank`` of each ``suffix`` in every ``node`` that it passes through."""
     is_crowded = (F.count("*") > 1) & (F.sum(F.length("text")) > max_task_bytes)
     pivot = F.min_by("text", F.xxhash64("node", "suffix")).alias("pivot")
     columns = "node binary, suffix binary, text binary, before int, copies long, repeat binary, length int"
+    settled, compared = [], []
     while (crowded := Lookup.of(suffixes.groupBy("node").agg(is_crowded.alias("split")).where("split"), "node")).size:
         marked = attach(suffixes, crowded)
-        yield scan_whole(marked.where(F.col("split").isNull()))
+        settled.append(marked.where(F.col("split").isNull()).select(suffixes.columns))
         crowd = marked.where("split")
         paired = attach(crowd, Lookup.of(crowd.groupBy("node").agg(pivot), "node"))
-        members = checkpoint(map_blocks(paired, columns, _compare_with_pivot))
-        yield _repeats_along_pivots(members, before)
+        compared.append(checkpoint(map_blocks(paired, columns, _compare_with_pivot)))
         child = F.concat("repeat", F.substring("text", F.col("length") + 1, 1))
-        longer = members.where(F.length("text") > F.col("length"))
+        longer = compared[-1].where(F.length("text") > F.col("length"))
         suffixes = longer.withColumn("node", child).select(suffixes.columns)
-    yield scan_whole(suffixes)
 
+    members = F.collect_list(F.struct("text", "suffix", "before", "copies")).alias("members")
+    nodes = reduce(DataFrame.union, settled, suffixes).groupBy("node").agg(members)
+    columns = f"node binary, suffixes array<binary>, groups array<struct<{_GROUP}>>"
+    scanned = checkpoint(map_blocks(nodes, columns, _scan, source="members"))
+    groups = scanned.select(F.inline("groups"), "node")
+    ranks = scanned.select("node", F.posexplode("suffixes").alias("rank", "suffix"))
+    if not compared:
+        return groups, ranks
+    path_groups, path_ranks = _rank_along_pivots(reduce(DataFrame.union, compared))
+    return groups.union(path_groups.select(groups.columns)), ranks.union(path_ranks.select(ranks.columns))
 
-def _repeats_along_pivots(members: DataFrame, before: Column) -> DataFrame:
-    """The maximal repeats that each suffix shares with its pivot. A path has at most one fork for each byte of that."""
-    forks = members.groupBy("node", "repeat", "length").agg(before, F.sum("copies").alias("copies"))
+
+def _rank_along_pivots(compared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Suffixes rank by how far they follow their pivot. A path has at most one fork for each byte of that."""
     below = Window.partitionBy("node").orderBy(F.desc("length"))
     least, greatest = F.min("before").over(below), F.max("before").over(below)
-    is_maximal = (F.sum("copies").over(below) > 1) & ((least == NO_BYTE) | (least != greatest))
-    maximal = forks.withColumn("is_maximal", is_maximal).where("is_maximal")
-    paths = Lookup.of(maximal.groupBy("node").agg(F.collect_list(F.struct("repeat", "length")).alias("path")), "node")
-    routed = attach(members.select("node", "suffix", "length"), paths, how="inner")
-    return routed.select("suffix", F.inline(F.filter("path", lambda fork: fork["length"] <= F.col("length"))))
-
-
-def _describe_openings(min_bytes: int, block: pa.RecordBatch) -> list:
+    forks = _merged(compared, "node", "repeat", "length").select(
+        "node",
+        "length",
+        F.lower(F.hex("repeat")).alias("repeat_id"),
+        F.sum("copies").over(below).alias("n_occurrences"),
+        (F.row_number().over(below) - 1).alias("rank"),
+        ((least == NO_BYTE) | (least != greatest)).alias("is_diverse"),
+    )
+    forks = Lookup.of(forks, "node", "length")
+    maximal = forks.table.where(F.col("is_diverse") & (F.col("n_occurrences") > 1))
+    groups = maximal.withColumns({"first_rank": F.lit(0), "last_rank": F.col("rank")})
+    return groups, attach(compared.select("node", "length", "suffix"), forks)
+
+
+def _cut_passages(block: pa.RecordBatch) -> list:
     data, offsets = bytes_of(block["text"])
     row, start, run_end = ranges_of(block["ranges"], offsets)
-    before = np.where(start > offsets[row], data[start - 1].astype(int), NO_BYTE)
-    window = digests(data.tobytes(), start, start + min_bytes)
-    return [block["text_id"].take(row), start - offsets[row], run_end - offsets[row], window, before]
-
-
-def _fetch(block: pa.RecordBatch) -> list:
-    data, offsets = bytes_of(block["text"])
-    start, end, *described = block["wanted"].flatten().flatten()
-    row = np.repeat(np.arange(len(block)), list_lengths(block["wanted"]))
-    suffixes = data.tobytes(), start.to_numpy() + offsets[row], end.to_numpy() + offsets[row]
-    return [block["text_id"].take(row), start, digests(*suffixes), list(slices(*suffixes)), *described]
+    start, once = np.unique(start, return_index=True)
+    end, first, passage = np.unique(run_end[once], return_index=True, return_inverse=True)
+    row, begin = row[once][first], start[first]
+    starts = pa.ListArray.from_arrays(np.append(first, len(start)), start - begin[passage])
+    passages = data.tobytes(), begin, end
+    return [block["doc_id"].take(row), begin - offsets[row], digests(*passages), list(slices(*passages)), starts]
 
 
 def _compare_with_pivot(block: pa.RecordBatch) -> list:
@@ -123,14 +191,18 @@ def _compare_with_pivot(block: pa.RecordBatch) -> list:
 
 
 def _scan(block: pa.RecordBatch) -> list:
-    members = list(zip(*(field.to_pylist() for field in block["members"].flatten().flatten()), strict=True))
-    suffixes, repeats, lengths = [], [], []
+    fields = (field.to_numpy(zero_copy_only=False).tolist() for field in block["members"].flatten().flatten())
+    members, orders, groups = list(zip(*fields, strict=True)), [], []
     for low, high in pairwise([0, *np.cumsum(list_lengths(block["members"]))]):
-        ranked = sorted(member for *member, copies in members[low:high] for _ in range(min(copies, 2)))
-        texts, names, before = zip(*ranked, strict=True)
-        for length, first, end in maximal_intervals(texts, before):
-            inside = set(names[first:end])
-            suffixes += inside
-            repeats += [xxhash.xxh3_128_digest(texts[first][:length])] * len(inside)
-            lengths += [length] * len(inside)
-    return [suffixes, repeats, lengths]
+        texts, names, before, copies = zip(*sorted(members[low:high]), strict=True)
+        copies_below = list(accumulate(copies, initial=0))
+        # Two copies of a suffix make every repeat that more copies would.
+        ranks = [rank for rank, count in enumerate(copies) for _ in range(min(count, 2))]
+        found = []
+        for length, first, end in maximal_intervals([texts[rank] for rank in ranks], [before[rank] for rank in ranks]):
+            first, last = ranks[first], ranks[end - 1]
+            repeat_id = xxhash.xxh3_128_hexdigest(texts[first][:length])
+            found.append((repeat_id, length, copies_below[last + 1] - copies_below[first], first, last))
+        orders.append(names)
+        groups.append(found)
+    return [block["node"], orders, groups]

@@ -4,11 +4,12 @@ from collections import Counter, defaultdict
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from paysift.llm.maximal_repeats import RepeatSearch, remove_repeats
-from paysift.llm.repeat_groups import repeat_groups
+from paysift.llm.repeat_groups import index_repeats, repeat_groups
 from paysift.llm.suffix_arrays import Segment, prefix_intervals, scan_bucket
-from paysift.sources.workspace import checkpoint
+from paysift.sources.workspace import checkpoint, staged
 from tests.helpers import rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
@@ -119,6 +120,26 @@ def test_a_deep_tree_of_near_copies_is_split_in_few_steps(spark):
     assert as_groups(found) == maximal_by_brute_force(texts, 25)
 
 
+@pytest.mark.parametrize("max_task_bytes", [10**6, 10], ids=["whole nodes", "crowded nodes"])
+def test_the_index_counts_occurrences_and_lists_those_of_chosen_groups(spark, max_task_bytes):
+    docs = documents(spark, [(1, "1abcdefgh2"), (2, "3abcdefgh4"), (3, "abcde5abcde"), (4, "3abcdefgh4")])
+    index = index_repeats(docs, RepeatSearch(5, 2), max_task_bytes)
+    assert rows_of(index.groups, "length", "n_occurrences") == [(5, 5), (8, 3), (10, 2)]
+    listed = index.where(F.col("n_occurrences") > 3).occurrences()
+    assert rows_of(listed, "doc_id", "start") == [(1, 1), (2, 1), (3, 0), (3, 6), (4, 1)]
+
+
+def test_long_near_copies_move_their_suffixes_only_as_far_as_the_next_edit(spark, large_scale_plans):
+    original, edit_gap = prose(random.Random(7), 1000)[:40_000], 1000
+    edited = "".join("#" if place % edit_gap == 0 else letter for place, letter in enumerate(original))
+    with patch("paysift.llm.repeat_groups.staged", wraps=staged) as stored:
+        found = repeat_groups(documents(spark, enumerate([original, original, edited])))
+    between_edits = [(999, [(doc_id, start) for doc_id in range(3)]) for start in range(1, len(original), edit_gap)]
+    assert as_groups(found) == [*between_edits, (len(original), [(0, 0), (1, 0)])]
+    (suffixes,) = stored.call_args.args
+    assert suffixes.agg(F.sum(F.length("text"))).first()[0] < 4 * len(original)
+
+
 def test_a_repeated_row_is_a_copy_and_a_row_without_id_is_not(spark):
     docs = documents(spark, [(1, "abcdef"), (1, "abcdef"), (1, "uvwxyz"), (None, "uvwxyz")])
     assert rows_of(remove_repeats(docs, RepeatSearch(4, 2)), "doc_id", "kept") == [(1, b""), (1, b""), (1, b"uvwxyz")]
