@@ -68,7 +68,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         counted = spans.groupBy("span").agg(F.count("*").alias("uses"), F.min(place).alias("origin"))
         repeated = Lookup.of(counted.where(F.col("uses") > 1).drop("uses"), "span")
         later = attach(spans, repeated, how="inner").where(place != F.col("origin"))
-        cuts = checkpoint(later.groupBy("doc_id", "version").agg(F.collect_list(F.array("first", "end")).alias("cuts")))
+        cuts = checkpoint(later.groupBy("doc_id", "version").agg(F.collect_set(F.array("first", "end")).alias("cuts")))
 
     marked = texts.join(cuts, ["doc_id", "version"], "left")
     return map_blocks(marked, "doc_id long, text string, n_sentences long, n_removed long", _cut)

@@ -1,9 +1,11 @@
 import random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from paysift.llm.blocks import map_blocks
 from paysift.llm.sentence_spans import SpanRule, remove_repeated_spans, split_sentences
 from tests.helpers import rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, words
@@ -79,5 +81,13 @@ def test_repeated_rows_are_one_document_and_rows_without_id_go(spark):
     assert sorted(rows_of(remove_repeated_spans(docs))) == [(1, text, 6, 0)] * 2 + [(2, "", 6, 6), (2, other, 5, 0)]
 
 
+def test_a_much_repeated_row_carries_its_cuts_once(spark):
+    docs = documents(spark, [(1, "A. B. C."), *[(2, "A. B. C. D.")] * 300])
+    with patch("paysift.llm.sentence_spans.map_blocks", wraps=map_blocks) as steps:
+        result = remove_repeated_spans(docs, SpanRule(3, 1))
+    assert rows_of(result, "doc_id", "text") == [(1, "A. B. C."), *[(2, "D.")] * 300]
+    assert steps.call_args.args[0].where("doc_id = 2").first().cuts == [[0, 3]]
+
+
 def test_no_rows(spark):
     assert remove_repeated_spans(documents(spark, [])).count() == 0
