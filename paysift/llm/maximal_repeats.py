@@ -75,7 +75,7 @@ def byte_texts(docs: DataFrame) -> DataFrame:
 def with_repeats(texts: DataFrame, search: RepeatSearch, report: Report) -> DataFrame:
     """Add the ``ranges`` that ``report`` makes of each text's repeats, for ``ranges_of`` to read."""
     with releasing_shuffles(texts.sparkSession):
-        ranges = F.collect_list(F.struct("starts", "length")).alias("ranges")
+        ranges = F.collect_set(F.struct("starts", "length")).alias("ranges")
         found = checkpoint(_find(texts, search, report).groupBy("text_id").agg(ranges))
     return texts.join(found, "text_id", "left")
 
@@ -105,7 +105,9 @@ def _find(texts: DataFrame, search: RepeatSearch, report: Report) -> DataFrame:
     first_place = F.min(F.struct("text_id", F.col("starts")[0].alias("start"))).alias("place")
     distinct = places.groupBy("segment", "size", "anchor", "bucket").agg(F.sum("copies").alias("copies"), first_place)
     wanted = F.collect_list(F.struct("place.start", "size", "segment", "anchor", "bucket", "copies")).alias("wanted")
-    holders = texts.select("text_id", "text").join(distinct.groupBy("place.text_id").agg(wanted), "text_id")
+    # A repeated row must give its segments once, or they would crowd a bucket that no longer anchor can part.
+    single = texts.select("text_id", "text").dropDuplicates(["text_id"])
+    holders = single.join(distinct.groupBy("place.text_id").agg(wanted), "text_id")
     columns = "text binary, segment binary, anchor int, bucket long, copies long"
     with staged(map_blocks(holders, columns, _fetch)) as segments:
         findings = Lookup.of(_scan(segments, search, report), "segment")

@@ -6,9 +6,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from paysift.llm.maximal_repeats import RepeatSearch, remove_repeats
+from paysift.llm.maximal_repeats import RepeatSearch, byte_texts, remove_repeats, with_repeats
 from paysift.llm.repeat_groups import index_repeats, repeat_groups
-from paysift.llm.suffix_arrays import Segment, prefix_intervals, scan_bucket
+from paysift.llm.suffix_arrays import Segment, longest_repeats, prefix_intervals, scan_bucket
 from paysift.sources.workspace import checkpoint, staged
 from tests.helpers import rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose
@@ -146,6 +146,14 @@ def test_a_repeated_row_is_a_copy_and_a_row_without_id_is_not(spark):
     assert rows_of(repeat_groups(docs, RepeatSearch(4, 2)), "length", "doc_id", "start") == [(6, 1, 0)] * 2
 
 
+def test_a_much_repeated_row_crowds_no_bucket_and_carries_its_ranges_once(spark):
+    texts = byte_texts(documents(spark, [(1, "abcd")] * 300))
+    with patch("paysift.llm.maximal_repeats.staged", wraps=staged) as stored:
+        marked = with_repeats(texts, RepeatSearch(4, 2, max_bucket=8), longest_repeats)
+    assert stored.call_count == 2
+    assert rows_of(marked.select(F.size("ranges").alias("ranges"))) == [(1,)] * 300
+
+
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
     assert repeat_groups(documents(spark, [])).count() == 0
