@@ -16,7 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``labels`` or ``embeddings`` of a data folder."""
+    """The table ``documents``, ``labels``, ``benchmark`` or ``embeddings`` of a data folder."""
     return (Folder(spark, str(data_dir)) / f"{name}.parquet").read()
 
 

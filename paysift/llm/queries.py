@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from paysift.llm.content_sort import exact_copies
 from paysift.llm.corpus import in_fold, read_corpus_table
+from paysift.llm.filter_audit import audit_filters, text_signals
 from paysift.llm.language import identify_language, train_language_model
+from paysift.llm.lexical_search import build_lexical_index, search
 from paysift.llm.maximal_repeats import RepeatSearch, remove_repeats
 from paysift.llm.mixing import mix_sources
 from paysift.llm.pieces import load_piece_model, round_trip
 from paysift.llm.quality import QualityModel, score_quality, train_quality_model
+from paysift.llm.secret_scan import SHAPE_RULES, find_secrets
 from paysift.llm.sentence_spans import remove_repeated_spans
 from paysift.llm.simhash import near_copies
 from paysift.llm.toxicity import score_toxicity, train_toxicity_model
@@ -99,6 +102,45 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(_documents(spark, data_dir), SOURCE_WEIGHTS, max_epochs=MAX_EPOCHS).words_taken()
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those that are known by their shape alone."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    kinds = [rule.kind for rule in SHAPE_RULES]
+    return find_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by BM25, to find where the benchmark has leaked."""
+    index = build_lexical_index(_documents(spark, data_dir))
+    return search(index, read_corpus_table(spark, data_dir, "benchmark"), k=20)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from each language in each of their orders, and which labelled texts go."""
+    fails = {
+        "A": F.col("words") < 200,
+        "B": 100 * F.col("distinct_words") < 50 * F.col("words"),
+        "C": 100 * F.col("capitals") > 3 * F.col("code_points"),
+        "D": F.col("has_symbol"),
+        "E": F.col("is_copy"),
+    }
+    marks = (F.bool_or(F.col(label) == 1).alias(label) for label in ("quality", "toxic"))
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    rows = text_signals(_documents(spark, data_dir)).join(labels, "doc_id", "left")
+    return audit_filters(rows, fails, losses={"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")})
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paysift.llm import queries, queries_sql
 from paysift.llm.corpus import read_corpus_table
 from tests.helpers import assert_same_table, rows_of, run_sql
-from tests.llm import test_maximal_repeats, test_simhash, test_vantage_trees
+from tests.llm import test_maximal_repeats, test_secret_scan, test_simhash, test_vantage_trees
 
 
 def column_of(data_dir, table: str, key: str, name: str) -> list:
@@ -22,6 +22,25 @@ def test_exact_dedup_equals_its_sql(spark, medium_dir):
     assert_same_table(queries.exact_dedup(spark, medium_dir), run_sql(queries_sql.EXACT_DEDUP, medium_dir))
 
 
+def test_benchmark_search_equals_its_sql(spark, medium_dir):
+    assert_same_table(queries.benchmark_search(spark, medium_dir), run_sql(queries_sql.BENCHMARK_SEARCH, medium_dir))
+
+
+def test_filter_interactions_equal_their_sql(spark, medium_dir):
+    expected = run_sql(queries_sql.FILTER_INTERACTIONS, medium_dir)
+    assert_same_table(queries.filter_interactions(spark, medium_dir), expected)
+
+
+def test_secret_spans_hold_all_that_plain_searches_find(spark, medium_dir):
+    found = rows_of(queries.secret_spans(spark, medium_dir))
+    for row, text in zip(found, column_of(medium_dir, "documents", "doc_id", "text"), strict=True):
+        spans = ["{}:{}:{}".format(*span) for span in test_secret_scan.by_shape(text or "")]
+        counts = [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
+        assert row[1:5] == (*counts, hashlib.sha256(",".join(spans).encode()).hexdigest())
+        assert set(spans) <= set(row[5].split(","))
+    assert any(n_assign and n_hex for _, n_assign, _, n_hex, *_ in found)
+
+
 def test_suffix_array_dedup_equals_brute_force(spark, small_dir):
     expected = test_maximal_repeats.brute_force(column_of(small_dir, "documents", "doc_id", "text"), 400)
     assert rows_of(queries.suffix_array_dedup(spark, small_dir)) == [
