@@ -17,17 +17,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm.blocks import BATCH_BYTES, bytes_of, map_blocks, share, with_computed
 from paysift.skew.joins import Lookup, attach
-from paysift.sources.workspace import checkpoint
+from paysift.sources.workspace import checkpoint_counting
 
 UNDETERMINED = "und"
 
 _HIGHEST_ORDER = 6
 _STRETCH_BYTES = 2**21
+_MOST_BROADCAST_GRAMS = 30_000_000
 
 
 class ContextTree:
@@ -84,15 +85,17 @@ class LanguageModel:
         return lengths
 
 
-def train_language_model(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> LanguageModel:
-    """Count contexts of up to ``order`` bytes in every ``text`` that has a ``lang``. Repeated rows count each time.
+def train_language_model(docs: DataFrame, order: int = 3, max_examples: int = 100_000) -> LanguageModel:
+    """Count all contexts of up to ``order`` bytes in the texts that have a ``lang``. Repeated rows count each time.
 
-    ``max_grams`` bounds the model, which is broadcast. The languages share it equally, and one with more distinct
-    strings than its share forgets its rarest, which an escape then codes. A language without text is not learned.
+    Of a language with more than ``max_examples`` rows, about that many are drawn by a hash of the text. That bounds
+    the model, and no language's tree depends on another language. One without text is not learned.
     """
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"The order must be between 0 and {_HIGHEST_ORDER}.")
-    examples = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    known = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    is_drawn = (F.xxhash64("text") / 2.0**64 + 0.5) * F.col("count") <= max_examples
+    examples = attach(known, Lookup.of(known.groupBy("lang").count(), "lang")).where(is_drawn).drop("count")
     columns = "lang string, gram long, count long"
     longest = map_blocks(examples, columns, partial(_count_grams, order), block_bytes=BATCH_BYTES)
     longest = longest.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
@@ -100,12 +103,13 @@ def train_language_model(docs: DataFrame, order: int = 3, max_grams: int = 1_000
     lead = F.explode(F.array(*(F.lit(256**size).cast("long") for size in range(1, order + 2))))
     endings = longest.withColumn("lead", lead).where(F.col("gram") >= F.col("lead"))
     ending = (F.col("gram") % F.col("lead") + F.col("lead")).alias("gram")
-    counts = checkpoint(endings.groupBy("lang", ending).agg(F.sum("count").alias("count")))
+    counts, size = checkpoint_counting(endings.groupBy("lang", ending).agg(F.sum("count").alias("count")))
+    if size > _MOST_BROADCAST_GRAMS:
+        raise ValueError(f"A model of {size} strings is too large to broadcast. Lower the order or max_examples.")
 
-    kept = _most_frequent(counts, max_grams).toArrow()
-    trees = {}
-    for language in sorted(pc.unique(kept["lang"]).to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], language))
+    counted, trees = counts.toArrow(), {}
+    for language in sorted(pc.unique(counted["lang"]).to_pylist()):
+        own = counted.filter(pc.equal(counted["lang"], language))
         trees[language] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
     return LanguageModel(order, trees)
 
@@ -122,16 +126,6 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return judged.withColumns({name: F.col("lang_pred")[name] for name in ("lang_pred", "score", "code_bits")})
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Cut each language at a power of two of the count. An ending is at least as frequent, so it stays too."""
-    rows = counts.withColumn("level", F.length(F.bin("count")))
-    levels = checkpoint(rows.groupBy("lang", "level").agg(F.count("*").alias("grams")))
-    each = max_grams // max(levels.select("lang").distinct().count(), 1)
-    from_top = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("level")))
-    allowed = levels.withColumn("grams", from_top).where(F.col("grams") <= each)
-    return attach(rows, Lookup.of(allowed, "lang", "level"), how="inner").select(counts.columns)
-
-
 def _count_grams(order: int, block: pa.RecordBatch) -> list:
     languages = pc.unique(block["lang"])
     found = [np.zeros((3, 0), np.int64)]

@@ -53,8 +53,16 @@ def test_code_lengths_are_exact(spark, training, order):
     assert learn(spark, training, order=order).code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
-def test_a_pruned_model_still_has_probabilities_that_add_up(spark, training):
-    model = learn(spark, training, max_grams=200)
+def test_more_languages_change_no_code_length_of_the_others(spark, training):
+    texts = pa.array(training["north"] + training["south"])
+    many = training | {f"tiny {number}": ["one line"] for number in range(96)}
+    alone, among_many = (learn(spark, known, max_examples=6).code_lengths(texts) for known in (training, many))
+    assert np.array_equal(among_many[:, :2], alone)
+    assert not np.array_equal(learn(spark, training).code_lengths(texts), alone)
+
+
+def test_the_probabilities_of_the_next_byte_add_up(spark, training):
+    model = learn(spark, training, max_examples=6)
     for context in (b"", b"la m", b"zzsk", b"\xc3"):
         before = model.code_lengths(pa.array([context]))
         after = model.code_lengths(pa.array([context + bytes([byte]) for byte in range(256)]))
@@ -74,6 +82,11 @@ def test_predictions_and_texts_without_letters(spark, training):
     assert [row[1:] for row in rows_of(judged, "doc_id", "lang_pred", "score")] == expected
 
 
+def test_very_long_and_repeated_rows_are_judged_by_their_whole_text(spark, training):
+    rows = [(1, "Skørn ha. " * 1000 + "Lamiño sa. " * 600_000)] * 2
+    assert rows_of(identify_language(documents(spark, rows), learn(spark, training)), "lang_pred") == [("south",)] * 2
+
+
 def test_a_tie_goes_to_the_smaller_name(spark):
     docs = documents(spark, [(1, "same", "b"), (2, "same", "a")])
     assert rows_of(identify_language(docs, train_language_model(docs)), "lang_pred", "score") == [("a", 0.5)] * 2
