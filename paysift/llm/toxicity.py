@@ -5,8 +5,8 @@ Here every labelled sentence with an identity term is paired with copies in whic
 penalises the difference between their logits (Garg et al., "Counterfactual Fairness in Text Classification through
 Robustness", 2019).
 
-The features are the presence of words. Only those that lean towards toxic texts are used, with weights that
-cannot be negative, so padding abuse with harmless text never lowers its score.
+Every word is hashed to one of a fixed number of features, which marks its presence. Weights cannot be negative, so
+padding abuse with harmless text never lowers its score, and a word that leans towards harmless texts weighs nothing.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from paysift.llm.corpus import labelled_sample
 from paysift.sources.workspace import staged
 
 # Single words for groups of people: gender, orientation, faith, origin, age and disability.
+# In English, then Spanish, German and French.
 IDENTITY_TERMS = tuple(
     """
     woman women man men female male transgender nonbinary
@@ -35,6 +37,12 @@ IDENTITY_TERMS = tuple(
     muslim muslims christian christians jew jews jewish hindu hindus buddhist buddhists sikh sikhs atheist atheists
     black white asian african arab latino latina hispanic indigenous immigrant immigrants refugee refugees
     elderly disabled deaf blind autistic
+    mujer mujeres hombre hombres lesbiana homosexuales musulmán musulmanes cristiano cristianos judío judíos
+    africano africanos árabes gitanos inmigrante inmigrantes refugiado refugiados ancianos discapacitados
+    frau frauen mann männer schwul schwule lesbisch lesben muslime christen jude juden
+    afrikaner araber einwanderer flüchtling flüchtlinge senioren behinderte
+    femme femmes homme hommes lesbienne homosexuel homosexuels musulman musulmans chrétien chrétiens juif juifs
+    africain africains arabes immigré immigrés réfugié réfugiés handicapé handicapés
     """.split()
 )
 
@@ -45,19 +53,22 @@ _PAIR = ("sentence", "swapped")
 _FAMILY_DRAWS, _DISTINCTIVE_CHARACTERS = 5, 30
 _QUOTES_AND_MARKS = "«»“”„‘’¡¿…–—"
 _STEPS, _LEARNING_RATE = 400, 0.3
+# So many that a harmless word hardly ever shares the feature of an insult.
+_FEATURES = 2**26
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each telling word."""
+    """The features whose weight is not zero, and those weights."""
 
-    terms: pa.Array
+    features: pa.Array
     weights: np.ndarray
     intercept: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return _sigmoid(self.intercept + _Sparse(_present(self.terms, texts), len(self.terms)).times(self.weights))
+        present = _Sparse.of(_present(self.features, texts), len(self.features))
+        return _sigmoid(self.intercept + present.times(self.weights))
 
 
 def train_toxicity_model(
@@ -68,34 +79,45 @@ def train_toxicity_model(
     fairness: float = 1.0,
     shrinkage: float = 1.0,
     max_examples: int = 30_000,
-    max_terms: int = 1000,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``.
 
-    At most ``max_examples`` of them are drawn. Copies and near copies of a text count as one example together. Spark
-    picks the ``max_terms`` most telling words and reduces the examples to those, which bounds what is fitted and
-    broadcast.
+    At most ``max_examples`` of them are drawn. Copies and near copies of a text count as one example together.
 
     ``fairness`` weighs the squared change of a swapped sentence's logit against the loss; 0 gives a plain classifier.
     ``shrinkage`` pulls each weight towards the word's own evidence, so that an insult keeps its weight even if others
     always stood beside it. With examples of only one label or none, every text gets the same score.
     """
     with staged(_with_weights(labelled_sample(docs, labels, label, max_examples))) as examples:
-        terms, priors = _telling_terms(examples, max_terms)
+        features, priors, costs = _leanings(examples)
 
         def distinct_rows(table: DataFrame, *texts: str) -> pa.Table:
             for name in texts:
-                table = with_computed(table, name, "array<int>", partial(_present, terms), source=name)
+                table = with_computed(table, name, "array<int>", partial(_present, features), source=name)
             keys = table.drop("weight").columns
             return table.groupBy(keys).agg(F.sum("weight").alias("weight")).toArrow()
 
         labelled = distinct_rows(examples, "text")
         pairs = distinct_rows(counterfactuals(examples, identity_terms).withColumn("weight", F.lit(1)), *_PAIR)
-    return ToxicityModel(terms, *_fit(labelled, pairs, priors, shrinkage, fairness))
+    columns = (labelled["text"], *pairs.select(_PAIR).columns)
+    loss = _Loss(
+        *(_Sparse.of(column.combine_chunks(), len(features)) for column in columns),
+        labels=labelled["label"].to_numpy(),
+        counts=labelled["weight"].to_numpy(),
+        pair_weights=fairness * pairs["weight"].to_numpy(),
+        priors=priors,
+        costs=costs,
+        shrinkage=shrinkage,
+    )
+    weights, intercept = _fit(loss)
+    return ToxicityModel(features.filter(weights > 0), weights[weights > 0], intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
-    """Add ``column``, the probability that the text is toxic. Null and empty texts get the lowest score there is."""
+    """Add ``column``, the probability that the text is toxic.
+
+    Null and empty texts get the lowest score there is. Repeated rows all stay, with the same score.
+    """
     shared = share(docs.sparkSession, model)
     return with_computed(docs, column, "double", lambda texts: pa.array(shared.value.probabilities(texts)))
 
@@ -139,17 +161,18 @@ def _hash(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """The words that toxic texts most surely use more than others, and a prior weight for each.
+def _leanings(examples: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All features that toxic texts have more often than others, with a prior weight and a cost for each.
 
-    That weight is the log ratio of the word's two rates, times the probability that they differ at all. More texts
-    bring more words that lean by chance, so the odds against a word start at the number of texts.
+    The prior is the log ratio of the two rates, times the probability that they differ at all. The cost of a unit of
+    weight is minus the log of that probability. More texts bring more words that lean by chance, so the odds against a
+    word start at the number of texts.
     """
     sums = (F.coalesce(F.sum(F.col("weight") * factor), F.lit(0.0)) for factor in (F.col("label"), 1))
     toxic_texts, texts = examples.agg(*sums).first()
     if not 0 < toxic_texts < texts:
-        return pa.array([], pa.string()), np.zeros(0)
-    counts = map_blocks(examples, "term string, toxic double, texts double", _count_terms).groupBy("term")
+        return pa.array([], pa.int64()), np.zeros(0), np.zeros(0)
+    counts = map_blocks(examples, "feature long, toxic double, texts double", _count_features).groupBy("feature")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
     toxic, harmless, base_rate = F.col("toxic"), F.col("texts") - F.col("toxic"), toxic_texts / texts
 
@@ -158,70 +181,109 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.nd
 
     evidence = surprise(toxic, base_rate) + surprise(harmless, 1 - base_rate)
     leaning = F.log((toxic / base_rate + 1) / (harmless / (1 - base_rate) + 1))
-    best = counts.where(leaning > 0).orderBy(F.round(evidence, 6).desc(), "term").limit(max_terms)
-    best = best.select("term", (leaning / (1 + texts * F.exp(-evidence))).alias("prior")).toArrow()
-    return best["term"].combine_chunks(), best["prior"].to_numpy()
+    chance = 1 / (1 + texts * F.exp(-evidence))
+    found = counts.where(leaning > 0).select("feature", leaning * chance, -F.log(chance)).toArrow().sort_by("feature")
+    return found[0].combine_chunks(), found[1].to_numpy(), found[2].to_numpy()
 
 
-def _fit(
-    labelled: pa.Table, pairs: pa.Table, priors: np.ndarray, shrinkage: float, fairness: float
-) -> tuple[np.ndarray, float]:
-    """Minimise log loss, the distance from the ``priors`` and the penalty on swaps, by projected Adam steps."""
-    columns = (labelled["text"], *pairs.select(_PAIR).columns)
-    texts, sentences, swapped = (_Sparse(column.combine_chunks(), len(priors)) for column in columns)
-    labels, counts = labelled["label"].to_numpy(), labelled["weight"].to_numpy()
-    pair_counts = pairs["weight"].to_numpy()
-
-    # The last parameter is the intercept. Half an example of each label keeps it finite.
-    parameters, (drift, spread) = np.append(priors, 0), np.zeros((2, len(priors) + 1))
-    for step in range(1, _STEPS + 1):
-        weights, intercept = parameters[:-1], parameters[-1]
-        errors = counts * (_sigmoid(intercept + texts.times(weights)) - labels)
-        changes = 2 * fairness * pair_counts * (sentences.times(weights) - swapped.times(weights))
-        slope = texts.sums(errors) + sentences.sums(changes) - swapped.sums(changes) + shrinkage * (weights - priors)
-        slope = np.append(slope, errors.sum() + _sigmoid(intercept) - 0.5)
-        drift, spread = 0.9 * drift + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
-        move = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-3)
-        parameters -= _LEARNING_RATE * (1 - step / _STEPS) * move
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters[:-1], float(parameters[-1])
+@dataclass(frozen=True)
+class _Sparse:
+    """A matrix of zeros and ones, as the places of the ones."""
 
+    rows: np.ndarray
+    columns: np.ndarray
+    height: int
+    width: int
 
-class _Sparse:
-    """A matrix of zeros and ones, given as the list of the columns that are 1 in each row."""
+    @classmethod
+    def of(cls, lists: pa.Array, width: int) -> _Sparse:
+        return cls(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy(), len(lists), width)
 
-    def __init__(self, lists: pa.Array, width: int):
-        self._height, self._width, self._columns = len(lists), width, lists.flatten().to_numpy().astype(np.intp)
-        self._rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+    def only(self, is_kept: np.ndarray) -> _Sparse:
+        ones = is_kept[self.columns]
+        return _Sparse(self.rows[ones], (np.cumsum(is_kept) - 1)[self.columns[ones]], self.height, is_kept.sum())
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, weights[self._columns], self._height)
+        return np.bincount(self.rows, weights[self.columns], self.height)
 
     def sums(self, row_values: np.ndarray) -> np.ndarray:
-        return np.bincount(self._columns, row_values[self._rows], self._width)
+        return np.bincount(self.columns, row_values[self.rows], self.width)
+
+
+@dataclass(frozen=True)
+class _Loss:
+    """Log loss, the squared change of each swapped sentence, the distance from the priors and the weights' costs."""
+
+    texts: _Sparse
+    sentences: _Sparse
+    swapped: _Sparse
+    labels: np.ndarray
+    counts: np.ndarray
+    pair_weights: np.ndarray
+    priors: np.ndarray
+    costs: np.ndarray
+    shrinkage: float
+
+    def only(self, is_free: np.ndarray) -> _Loss:
+        """The loss as a function of some of the weights, with the others at zero."""
+        matrices = {name: getattr(self, name).only(is_free) for name in ("texts", "sentences", "swapped")}
+        return replace(self, **matrices, priors=self.priors[is_free], costs=self.costs[is_free])
+
+    def slope(self, weights: np.ndarray, intercept: float) -> np.ndarray:
+        """Along each weight, and last along the intercept. Half an example of each label keeps that finite."""
+        errors = self.counts * (_sigmoid(intercept + self.texts.times(weights)) - self.labels)
+        changes = 2 * self.pair_weights * (self.sentences.times(weights) - self.swapped.times(weights))
+        fit = self.texts.sums(errors) + self.sentences.sums(changes) - self.swapped.sums(changes)
+        restraint = self.shrinkage * (weights - self.priors) + self.costs
+        return np.append(fit + restraint, errors.sum() + _sigmoid(intercept) - 0.5)
+
+
+def _fit(loss: _Loss) -> tuple[np.ndarray, float]:
+    """Most weights are zero at the minimum, so one is set free only once raising it would lower the loss."""
+    weights, is_free = np.zeros(len(loss.priors)), np.zeros(len(loss.priors), bool)
+    while True:
+        weights[is_free], intercept = _descend(loss.only(is_free))
+        would_help = (loss.slope(weights, intercept)[:-1] < 0) & ~is_free
+        if not would_help.any():
+            return weights, intercept
+        is_free |= would_help
+
+
+def _descend(loss: _Loss) -> tuple[np.ndarray, float]:
+    """Projected Adam steps. The last parameter is the intercept."""
+    parameters, (drift, spread) = np.append(loss.priors, 0), np.zeros((2, len(loss.priors) + 1))
+    for step in range(1, _STEPS + 1):
+        slope = loss.slope(parameters[:-1], parameters[-1])
+        drift, spread = 0.9 * drift + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
+        move = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-3)
+        parameters -= _LEARNING_RATE * (1 - step / _STEPS) * move
+        parameters[:-1] = np.maximum(parameters[:-1], 0)
+    return parameters[:-1], float(parameters[-1])
 
 
-def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The lower-cased words without punctuation, and the row of each."""
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The feature of each word, taken in lower case and without punctuation, and the word's row."""
     data, offsets = bytes_of(pc.utf8_lower(texts.cast(pa.string())))
     blanks = np.arange(256, dtype=np.uint8)
     blanks[list(string.punctuation.encode())] = ord(" ")
     words, rows = words_of(texts_of(blanks[data], offsets).cast(pa.string()))
-    return pc.utf8_trim(words, _QUOTES_AND_MARKS), rows
+    encoded = words.dictionary_encode()
+    distinct = pc.utf8_trim(encoded.dictionary, _QUOTES_AND_MARKS).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return (np.fromiter(map(xxhash.xxh32_intdigest, distinct), np.int64) % _FEATURES)[encoded.indices.to_numpy()], rows
 
 
-def _count_terms(block: pa.RecordBatch) -> list:
-    terms, rows = _terms(block["text"])
-    encoded = terms.dictionary_encode()
-    term, row = np.divmod(pc.unique(encoded.indices.to_numpy() * np.int64(len(block)) + rows).to_numpy(), len(block))
+def _count_features(block: pa.RecordBatch) -> list:
+    features, rows = _features(block["text"])
+    feature, row = np.divmod(pc.unique(features * len(block) + rows).to_numpy(), len(block))
+    distinct, which = np.unique(feature, return_inverse=True)
     weights = block["weight"].to_numpy()[row]
-    return [encoded.dictionary, np.bincount(term, weights * block["label"].to_numpy()[row]), np.bincount(term, weights)]
+    return [distinct, np.bincount(which, weights * block["label"].to_numpy()[row]), np.bincount(which, weights)]
 
 
 def _present(known: pa.Array, texts: pa.Array) -> pa.Array:
-    """For each text, the ascending numbers of the ``known`` terms that it holds."""
-    terms, rows = _terms(texts)
-    numbers, width = pc.index_in(terms, known).fill_null(-1).to_numpy(), max(len(known), 1)
+    """For each text, the ascending numbers of the ``known`` features that it has."""
+    features, rows = _features(texts)
+    numbers, width = pc.index_in(features, known).fill_null(-1).to_numpy(), max(len(known), 1)
     row, number = np.divmod(np.unique((rows * width + numbers)[numbers >= 0]), width)
     return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(texts) + 1)), number.astype(np.int32))
 

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -46,6 +47,46 @@ def test_the_penalty_clears_neutral_mentions_of_a_group(biased, model):
     assert model.probabilities(abusive).min() > 0.7
 
 
+def test_the_fit_is_the_minimum_of_a_plainly_written_loss(spark):
+    draw, vocabulary = random.Random(3), [*INSULTS, *GROUPS, *"a busy lot they are".split()]
+    rates = {1: [0.5, 0.3, 0.1, 0.7, 0.2, *[0.3] * 7], 0: [0.02, 0.02, 0.02, 0.1, 0.1, *[0.3] * 7]}
+    drawn = ((label, [w for w, rate in zip(vocabulary, rates[label]) if draw.random() < rate]) for label in [0, 1] * 150)
+    examples = {" ".join(words): label for label, words in drawn if len(" ".join(words)) < 30}
+    docs = documents(spark, enumerate(examples))
+    known = labels(spark, "toxic", enumerate(examples.values()))
+    model = train_toxicity_model(docs, known, identity_terms=GROUPS, fairness=0.01)
+
+    def present(texts):
+        return np.array([[word in text.split() for word in vocabulary] for text in texts], float)
+
+    x, y = present(examples), np.array(list(examples.values()))
+    swaps = np.subtract(*map(present, zip(*rows_of(counterfactuals(docs, GROUPS)))))
+    seen, base = np.array([y @ x, (1 - y) @ x]), np.array([[y.mean()], [1 - y.mean()]])
+    leaning = np.log(np.divide(*(seen / base + 1)))
+    chance = 1 / (1 + len(y) * np.prod((seen / (seen.sum(axis=0) * base)) ** -seen, axis=0))
+
+    def loss(parameters):
+        weights, intercept = parameters[:-1], parameters[-1]
+        log_loss = np.logaddexp(0, (1 - 2 * y) * (x @ weights + intercept)).sum() + np.logaddexp(0, intercept)
+        restraint = np.square(weights - leaning * chance).sum() / 2 - np.log(chance) @ weights
+        return log_loss - intercept / 2 + restraint + 0.01 * np.square(swaps @ weights).sum()
+
+    best, nudges = np.zeros(len(vocabulary) + 1), 1e-5 * np.eye(len(vocabulary) + 1)
+    for _ in range(1500):
+        best -= [0.02 * (loss(best + nudge) - loss(best - nudge)) / 2e-5 for nudge in nudges]
+        best[:-1] = np.maximum(best[:-1], 0) * (leaning > 0)
+    assert best[vocabulary.index(GROUPS[0])] > 0
+    expected = 1 / (1 + np.exp(-x @ best[:-1] - best[-1]))
+    assert model.probabilities(pa.array(list(examples))) == pytest.approx(expected, abs=2e-3)
+
+
+def test_any_number_of_telling_words_is_learned(spark):
+    insults = [f"insult{number}" for number in range(1500)]
+    rows = [(n, f"text{n} " + " ".join(insults[n % 10 :: 10] if n < 150 else [])) for n in range(600)]
+    model = train_toxicity_model(documents(spark, rows), labels(spark, "toxic", [(n, int(n < 150)) for n in range(600)]))
+    assert model.probabilities(pa.array(insults)).min() > 10 * model.probabilities(pa.array(["text"]))[0]
+
+
 def test_only_whole_identity_terms_are_swapped_and_only_in_their_sentence(spark):
     pairs = rows_of(counterfactuals(documents(spark, [(1, "Many manage. Two WOMEN, one dog! Fine"), (2, None)])))
     assert {sentence for sentence, _ in pairs} == {"Two WOMEN, one dog!"}
