@@ -41,10 +41,11 @@ class Mix:
     schedule: DataFrame
 
     def words_taken(self) -> DataFrame:
-        """``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken``, repeats counted."""
-        taken = self.schedule.groupBy("row").agg(F.sum("words").alias("taken"))
-        rows = self.documents.join(taken, "row", "left").fillna({"taken": 0})
-        return rows.select("doc_id", "size", "source_size", "target", "taken")
+        """``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken`` with repeats, and their ``slots``."""
+        figures = F.sum("words").alias("taken"), F.sort_array(F.collect_set("slot")).alias("slots")
+        rows = self.documents.join(self.schedule.groupBy("row").agg(*figures), "row", "left").fillna({"taken": 0})
+        slots = F.coalesce("slots", F.array()).alias("slots")
+        return rows.select("doc_id", "size", "source_size", "target", "taken", slots)
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` in schedule order, once for each pass that takes at least half of their words.

@@ -43,7 +43,7 @@ def test_each_source_gives_its_target(mix, corpus):
     targets = reshared(sizes, dict(zip(SOURCES, (1, 2, 3, 1, 2, 3), strict=True)))
     assert sum(targets[source] == 3 * sizes[source] for source in SOURCES) >= 2
 
-    found = rows_of(mix.words_taken())
+    found = rows_of(mix.words_taken().drop("slots"))
     for (_, text, _, source), (_, size, source_size, target, words) in zip(corpus, found, strict=True):
         assert (size, source_size, target) == (len(text.split()), sizes[source], pytest.approx(targets[source]))
         assert int(target // source_size) * size <= words <= min(3, int(target // source_size) + 1) * size
@@ -64,6 +64,25 @@ def test_blocks_are_equal_and_every_prefix_has_the_right_proportions(mix):
         assert all(abs(order[:end].count(source) - end * share) < 4 for end in range(len(order)))
 
 
+def test_slots_and_words_equal_a_schedule_dealt_one_point_at_a_time(spark, mix, corpus):
+    found = rows_of(mix.words_taken())
+    shuffled = rows_of(documents(spark, corpus).selectExpr("xxhash64(doc_id, 0)", "doc_id", "text", "source"))
+    blocks = {}
+    for source in SOURCES:
+        words = [doc_id for _, doc_id, text, own in shuffled if own == source for _ in text.split()]
+        stream = (words * 3)[: round(found[words[0]][3])]
+        blocks[source] = [stream[first : first + 16] for first in range(0, len(stream), 16)]
+
+    line = [source for source in [None, *SOURCES[:-1]] for _ in blocks[source]]
+    length, taken, slots = 2 ** (len(line) - 1).bit_length(), Counter(), defaultdict(set)
+    for slot in range(length):
+        point = int(length * sum((slot >> digit & 1) / 2 ** (digit + 1) for digit in range(slot.bit_length())))
+        for doc_id in blocks[line[point]].pop(0) if point < len(line) else ():
+            taken[doc_id] += 1
+            slots[doc_id].add(slot)
+    assert [row[4:] for row in found] == [(taken[row[0]], sorted(slots[row[0]])) for row in corpus]
+
+
 def test_the_schedule_is_native_and_the_same_on_any_cluster(spark, mix, corpus, large_scale_plans):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.paysift.maxGroupRows": "4"}):
         again = mix_sources(documents(spark, corpus[::-1]), (1, 2, 3), block_words=16)
@@ -75,7 +94,11 @@ def test_named_weights_and_whole_documents(spark):
     rows = [(1, "a b", "en", "rare"), (2, "c " * 500_000, None, "unnamed"), (3, None), (None, "d", "en", "rare")]
     docs = documents(spark, rows)
     mix = mix_sources(docs, {"rare": 1, None: 5})
-    assert rows_of(mix.words_taken()) == [(1, 2, 2, 6.0, 6), (2, 500_000, 500_000, 0.0, 0), (3, 0, 0, 0.0, 0)]
+    assert rows_of(mix.words_taken()) == [
+        (1, 2, 2, 6.0, 6, [0]),
+        (2, 500_000, 500_000, 0.0, 0, []),
+        (3, 0, 0, 0.0, 0, []),
+    ]
     listed = mix.whole_documents(docs)
     assert listed.columns == docs.columns
     assert rows_of(listed, "doc_id", "text") == [(1, "a b")] * 3
@@ -84,10 +107,15 @@ def test_named_weights_and_whole_documents(spark):
 def test_a_repeated_row_is_one_more_document(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (2, ""), (2, "")])
     mix = mix_sources(docs, [1])
-    assert rows_of(mix.words_taken()) == [(1, 2, 4, 4.0, 2)] * 2 + [(2, 0, 4, 4.0, 0)] * 2
+    assert rows_of(mix.words_taken().drop("slots")) == [(1, 2, 4, 4.0, 2)] * 2 + [(2, 0, 4, 4.0, 0)] * 2
     assert rows_of(mix.whole_documents(docs), "doc_id") == [(1,), (1,)]
 
 
+def test_the_greatest_text_stands_for_all_rows_of_its_id(spark):
+    docs = documents(spark, [(1, "a b"), (1, "c d")])
+    assert rows_of(mix_sources(docs, [1]).whole_documents(docs), "text") == [("c d",)] * 2
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no words"])
 def test_nothing_to_mix(spark, rows):
-    assert rows_of(mix_sources(documents(spark, rows), [1]).words_taken()) == [(1, 0, 0, 0.0, 0)] * len(rows)
+    assert rows_of(mix_sources(documents(spark, rows), [1]).words_taken()) == [(1, 0, 0, 0.0, 0, [])] * len(rows)
