@@ -5,51 +5,77 @@ inequality, nothing on the other side is nearer to a query than the query is to
 side when this bound, times ``relaxation``, exceeds the distance of the worst neighbour so far. A relaxation of 1
 is therefore exact, and larger ones trade recall for work.
 
-Every vector is indexed. A task meets one shard with one block of queries, both of bounded size, so nothing is
-broadcast or collected however many vectors and queries there are.
+Every vector is indexed, in the cell of its nearest pivot. A crowded cell is dealt into several shards. A query
+first meets a bounded sample of the vectors, which shows how far its neighbours can be at most. It then goes only to
+the cells that reach within that distance. Each tree moves once, to a task through which its queries stream.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysift.llm.blocks import list_lengths, with_computed
+from paysift.operators.frames import union_all
+from paysift.skew.joins import Lookup, attach
 from paysift.sources.workspace import checkpoint, checkpoint_counting
 
 _LEAF_ROWS = 64
 _PAIRS_AT_ONCE = 4096
+_FEWEST_PIVOTS, _SAMPLED_PER_PIVOT = 8, 16
+_CELL = ("dimensions", "cell")
+_SHARD = (*_CELL, "part")
 # Bounds are loosened by this share, so that rounding never rules out a true neighbour.
 _ROUNDING = 1e-11
 
 
 @dataclass(frozen=True)
 class VantageIndex:
-    """Stored trees, with one row for each vector.
+    """Stored trees, with one row of ``nodes`` for each vector.
 
     A node covers consecutive values of ``position``: its vantage point, the nearer half, then the farther half.
-    The vantage point's row has the ``radius`` between the halves.
+    The vantage point's row has the ``radius`` between the halves. The first ``pivots`` vectors of the ``sample``
+    have ``cells``, each with its number of ``parts`` and the ``reach`` of its vectors. Vectors of a length that no
+    pivot has are in cell -1.
     """
 
     nodes: DataFrame
-    shards: int
+    cells: Lookup
+    sample: pa.Array
+    pivots: int
 
 
-def build_index(vectors: DataFrame, shard_rows: int = 8192) -> VantageIndex:
-    """Index the rows of ``vec_id`` and ``embedding`` in shards of about ``shard_rows``, dealt by a hash of the id.
+def build_index(vectors: DataFrame, shard_rows: int = 65_536, max_sample: int = 4096) -> VantageIndex:
+    """Index the rows of ``vec_id`` and ``embedding`` in shards of up to about ``shard_rows``.
 
-    A row takes no part, here or as a query, if its id or vector is null, or the vector is empty, zero or has a null
-    or non-finite component. Of rows that share an id, the smallest vector counts.
+    The pivots come from a sample of at most ``max_sample`` vectors, drawn by a hash of the id. A row takes no part,
+    here or as a query, if its id or vector is null, or the vector is empty, zero or has a null or non-finite component.
+    Of rows that share an id, the smallest vector counts.
     """
     usable, count = checkpoint_counting(_usable(vectors))
-    shards = max(1, math.ceil(count / shard_rows))
-    dealt = usable.withColumn("shard", _dealt(shards))
+    pivots = min(max(math.ceil(count / shard_rows), _FEWEST_PIVOTS), max_sample, count)
+    drawn = usable.orderBy(F.xxhash64("vec_id")).limit(min(pivots * _SAMPLED_PER_PIVOT, max_sample))
+    sample = drawn.toArrow()["embedding"].combine_chunks()
+
+    find_home = partial(_homes, vectors.sparkSession.sparkContext.broadcast(sample[:pivots]))
+    housed = with_computed(usable, "home", "struct<cell: long, reach: double>", find_home, "embedding")
+    housed = checkpoint(housed.select(*usable.columns, "home.*"))
+    figures = F.ceil(F.count("*") / shard_rows).alias("parts"), F.max("reach").alias("reach")
+    cells = Lookup.of(housed.groupBy(*_CELL).agg(*figures), *_CELL)
+    part = F.pmod(F.hash("vec_id"), "parts").alias("part")
+    dealt = attach(housed.drop("reach"), cells).select(*usable.columns, "cell", part)
     columns = f"{dealt.schema.toNullable().toDDL()}, position long, radius double"
-    return VantageIndex(checkpoint(dealt.groupBy("dimensions", "shard").applyInArrow(_build_tree, columns)), shards)
+    return VantageIndex(checkpoint(dealt.groupBy(*_SHARD).applyInArrow(_build_tree, columns)), cells, sample, pivots)
 
 
 def nearest_neighbours(
@@ -59,24 +85,30 @@ def nearest_neighbours(
 
     The score is the distance in double precision, and ties go to the smaller ``vec_id``. A query is compared with
     the vectors of its own length, except that of its own id, and gets fewer rows if there are fewer of those.
+    A task holds one tree and at most ``block_rows`` queries at a time.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("Both k and the relaxation must be at least 1.")
-    usable, count = checkpoint_counting(_usable(queries))
-    blocks = max(1, math.ceil(count / block_rows))
-    trees = index.nodes.withColumn("block", _each_of(blocks))
-    asked = usable.withColumn("block", _dealt(blocks)).withColumn("shard", _each_of(index.shards))
-
-    def search(tree: pa.Table, block: pa.Table) -> pa.Table:
-        return _Search(tree.sort_by("position"), block, k).run(relaxation)
-
-    keys = ["dimensions", "shard", "block"]
-    meetings = trees.groupBy(keys).cogroup(asked.toDF(*asked.columns).groupBy(keys))
-    found = meetings.applyInArrow(search, "query_id long, vec_id long, score double")
+    is_query = F.isnull("position").alias("is_query")
+    meetings = union_all([index.nodes, route_queries(index, queries, k)]).select("*", is_query)
+    trees_first = meetings.repartition(*_SHARD).sortWithinPartitions(*_SHARD, "is_query", "position")
+    search = partial(_search_shards, k, relaxation, block_rows)
+    found = trees_first.mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def route_queries(index: VantageIndex, queries: DataFrame, k: int) -> DataFrame:
+    """A row for each query and each shard that may hold one of its ``k`` nearest. No true neighbour is ruled out."""
+    known, reach = index.cells.table.where(F.col("cell") >= 0).toArrow(), np.zeros(index.pivots)
+    reach[known["cell"].to_numpy()] = known["reach"].to_numpy()
+    choose = partial(_cells_in_reach, queries.sparkSession.sparkContext.broadcast(index.sample), reach, k)
+    routed = with_computed(_usable(queries), "cell", "array<long>", choose, "embedding")
+    visits = attach(routed.withColumn("cell", F.explode("cell")), index.cells, how="inner", before_shuffle=checkpoint)
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    return visits.select("vec_id", "embedding", *_CELL, each_part)
+
+
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the ``exact`` neighbours that were ``found``; 1 if there are none. Use it to pick a relaxation."""
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
@@ -92,17 +124,62 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return single.withColumn("dimensions", F.size("embedding"))
 
 
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), parts).cast("int")
+def _of_length(vectors: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the vectors of one length, and those vectors as a matrix."""
+    rows = np.flatnonzero(list_lengths(vectors) == length)
+    return rows, vectors.take(rows).flatten().to_numpy().reshape(-1, length)
+
+
+def _distance_range(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair, two values that its distance surely lies between."""
+    squares, products = np.square(points).sum(axis=1)[:, None] + np.square(others).sum(axis=1), 2 * points @ others.T
+    return tuple(np.sqrt(np.maximum(squares * (1 + share) - products, 0)) for share in (-_ROUNDING, _ROUNDING))
+
+
+def _homes(pivots: Broadcast[pa.Array], vectors: pa.Array) -> pa.Array:
+    cell, reach = np.full(len(vectors), -1), np.zeros(len(vectors))
+    for length in np.intersect1d(list_lengths(vectors), list_lengths(pivots.value)):
+        (rows, points), (cells, centres) = _of_length(vectors, length), _of_length(pivots.value, length)
+        nearest = _distance_range(points - centres[0], centres - centres[0])[1].argmin(axis=1)
+        cell[rows], reach[rows] = cells[nearest], np.linalg.norm(points - centres[nearest], axis=1)
+    return pa.StructArray.from_arrays([cell, reach], ["cell", "reach"])
+
+
+def _cells_in_reach(sample: Broadcast[pa.Array], reach: np.ndarray, k: int, queries: pa.Array) -> pa.Array:
+    """The sample may hold the query itself, so it takes ``k + 1`` of its vectors to bound the neighbours' distance."""
+    is_wanted = np.zeros((len(queries), 1 + len(reach)), bool)
+    is_wanted[:, 0] = True
+    for length in np.unique(list_lengths(queries)):
+        (rows, points), (numbers, sampled) = _of_length(queries, length), _of_length(sample.value, length)
+        (least, most), cells = _distance_range(points, sampled), numbers[numbers < len(reach)]
+        farthest = np.partition(most, k, axis=1)[:, k : k + 1] if len(numbers) > k else np.inf
+        is_wanted[np.ix_(rows, 1 + cells)] = ~(least[:, : len(cells)] - reach[cells] > farthest)
+    query, column = np.nonzero(is_wanted)
+    return pa.ListArray.from_arrays(np.searchsorted(query, np.arange(len(queries) + 1)), column - 1)
+
+
+def _search_shards(
+    k: int, relaxation: float, block_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for (*_, is_query), runs in groupby(_runs(batches), itemgetter(0)):
+        if not is_query:
+            tree = pa.Table.from_batches(rows for _, rows in runs).combine_chunks()
+            continue
+        for _, queries in runs:
+            for block in pa.table(queries).to_batches(block_rows):
+                yield from _Search(tree, pa.table(block), k).run(relaxation).to_batches()
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
+    """The batches, cut wherever a tree or its queries end, each with its shard and ``is_query``."""
+    for batch in batches:
+        keys = np.array([batch[name].cast(pa.int64()).to_numpy() for name in (*_SHARD, "is_query")])
+        for first, end in pairwise([0, *(np.flatnonzero(np.diff(keys).any(axis=0)) + 1), len(batch)]):
+            yield keys[:, first].tolist(), batch[first:end]
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    components = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return components.reshape(len(rows), len(components) // max(len(rows), 1))
+    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
 def _halves(first: int, end: int) -> tuple[tuple[int, int], tuple[int, int]]:
@@ -139,9 +216,8 @@ class _Search:
     def run(self, relaxation: float) -> pa.Table:
         everyone, no_bound = np.arange(len(self._queries)), np.zeros(len(self._queries))
         # A first descent to each query's own leaf gives the second one a distance to prune by.
-        if len(self._points):
-            for own_side in (True, False):
-                self._visit(0, len(self._points), everyone, no_bound, own_side, relaxation)
+        for own_side in (True, False):
+            self._visit(0, len(self._points), everyone, no_bound, own_side, relaxation)
         query, place = np.nonzero(np.isfinite(self._best))
         found = {"vec_id": self._best_ids[query, place], "score": self._best[query, place]}
         return pa.table({"query_id": self._query_ids[query], **found})

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from paysift.llm.vantage_trees import build_index, nearest_neighbours, recall
-from tests.helpers import rows_of
+from paysift.llm.vantage_trees import build_index, nearest_neighbours, recall, route_queries
+from tests.helpers import plan_of, rows_of
 from tests.llm.samples import with_clashing_columns
 
 
@@ -49,6 +49,27 @@ def test_a_larger_factor_prunes_more(spark, dimensions):
     assert recall(hasty, exact) < 0.9 <= recall(usual, exact)
 
 
+def test_queries_skip_far_cells_and_the_index_is_never_copied(spark):
+    draw = np.random.default_rng(5)
+    points = 100 * draw.normal(size=(6, 8))[np.arange(3000) % 6] + draw.normal(size=(3000, 8))
+    points[:1000] = points[0]
+    vectors = embeddings(spark, enumerate(points))
+    index, queries = build_index(vectors, shard_rows=60), vectors.where("vec_id % 25 = 0")
+    shards = [size for (size,) in rows_of(index.nodes.groupBy("cell", "part").count(), "count")]
+    assert sum(shards) == 3000 and max(shards) < 100
+    assert route_queries(index, queries, k=10).count() < 0.4 * 120 * len(shards)
+
+    found = nearest_neighbours(index, queries, relaxation=1, block_rows=7)
+    assert plan_of(found).count(") Generate") == plan_of(route_queries(index, queries, k=10)).count(") Generate")
+    assert rows_of(found) == brute_force(points, range(0, 3000, 25))
+
+
+def test_vectors_of_a_length_without_a_pivot_are_found_too(spark):
+    vectors = embeddings(spark, [*((n, [float(n)]) for n in range(1, 200)), (500, [3.0, 0.0]), (501, [0.0, 4.0])])
+    found = nearest_neighbours(build_index(vectors, max_sample=2), vectors.where("vec_id >= 500"))
+    assert rows_of(found) == [(500, 1, 501, 5.0), (501, 1, 500, 5.0)]
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [0.0, 4.0]), (2, [9.0, 9.0]), (3, [1.0]), (None, [1.0, 1.0])]
