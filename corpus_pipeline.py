@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm import queries
+from paysift.llm.blocks import limit_arrow_batches
 from paysift.llm.content_sort import drop_exact_copies
 from paysift.llm.corpus import read_corpus_table
 from paysift.llm.mixing import mix_sources
@@ -56,6 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as ``<stage>.parquet`` and read back."""
+    limit_arrow_batches(spark)
     folder = output_folder(spark, output_dir, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

@@ -42,7 +42,6 @@ def with_computed(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the column ``name``, which ``compute`` derives from blocks of ``source``."""
-    _limit_batches(table.sparkSession)
 
     @F.arrow_udf(data_type)
     def by_block(values: pa.Array) -> pa.Array:
@@ -63,7 +62,6 @@ def map_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Replace each block of rows, sized by ``source``, with the ``columns`` that ``compute`` returns for it."""
-    _limit_batches(table.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +124,11 @@ def blocks_of(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     return [slice(first, end) for first, end in pairwise(bounds)]
 
 
-def _limit_batches(spark: SparkSession) -> None:
-    """Spark reads the size of Arrow batches when a plan runs, so the lower limit has to stay on the session."""
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Set a session up for corpus work: smaller Arrow batches take far less of an executor's memory.
+
+    Spark reads the limit when a plan runs, so it stays on the session. That is why no operator sets it.
+    """
     if bytes_setting(spark, _BATCH_SETTING) > BATCH_BYTES:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 

@@ -45,9 +45,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_example
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``, with rows equal in id and text reduced to one."""
+    """The rows of ``docs`` whose ``doc_id`` is in ``kept``.
+
+    Of rows equal in id and text, the one stays whose other columns come first when written out as text.
+    """
     ids = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, docs["doc_id"] == ids["kept_id"], "left_semi").dropDuplicates(["doc_id", "text"])
+    chosen = docs.join(ids, docs["doc_id"] == ids["kept_id"], "left_semi")
+    keys = ["doc_id", "text"]
+    names = [name if name in keys else f"other_{place}" for place, name in enumerate(docs.columns)]
+    others = F.struct(*(name for name in names if name not in keys))
+    single = chosen.toDF(*names).groupBy(keys).agg(F.min_by(others, others.cast("string")).alias("others"))
+    return single.select(*keys, "others.*").select(names).toDF(*docs.columns)
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

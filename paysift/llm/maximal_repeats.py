@@ -23,10 +23,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.blocks import bytes_of, digests, list_lengths, map_blocks, slices
+from paysift.llm.blocks import bytes_of, digests, list_lengths, map_blocks, slices, texts_of, words_of
 from paysift.llm.corpus import identified, releasing_shuffles
 from paysift.llm.suffix_arrays import Segment, Stretch, cut_segments, longest_repeats, scan_bucket
 from paysift.skew.joins import Lookup, attach
@@ -35,6 +36,8 @@ from paysift.sources.workspace import checkpoint, staged
 # Turns a bucket's repeats into ranges: the number of a segment, a start in it and a length.
 Report = Callable[[Iterator[Stretch]], Iterator[tuple[int, int, int]]]
 
+_CODE = np.dtype("<u4")
+
 
 @dataclass(frozen=True)
 class RepeatSearch:
@@ -53,17 +56,25 @@ class RepeatSearch:
             raise ValueError("An anchor must have 1 to min_bytes bytes, and a bucket room for one segment.")
 
 
-def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), passage_words: int = 0) -> DataFrame:
     """Remove each byte inside a string of ``min_bytes`` that also starts anywhere else, from all its occurrences.
 
     Texts are UTF-8 bytes, null is empty, and no match crosses texts. Occurrences may overlap or lie in one text, and
     are judged on the input. A repeated row is a copy like any other. Returns ``doc_id``, ``n_bytes``, the maximal
     ``removed`` runs as ``start`` and ``end`` offsets, and the ``kept`` bytes for each row with an id. A cut can fall
     inside a character, so ``kept`` is binary.
+
+    A rule on bytes misses copied passages of short words, and those that were wrapped anew. With ``passage_words``,
+    a second search over the words adds ``n_repeated_words``: how many lie in a repeated run of at least that many,
+    whatever the white space. It removes nothing, and knows each word by a 32-bit hash.
     """
-    marked = with_repeats(byte_texts(docs), search, _covered_range).select("text_id.doc_id", "text", "ranges")
+    texts = byte_texts(docs)
+    marked = with_repeats(texts, search, _covered_range)
     columns = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return map_blocks(marked, columns, _cut)
+    if passage_words:
+        marked = marked.join(_repeated_words(texts, passage_words), "text_id", "left").fillna({"n_repeated_words": 0})
+        columns += ", n_repeated_words long"
+    return map_blocks(marked.withColumn("doc_id", F.col("text_id.doc_id")).drop("text_id", "copies"), columns, _cut)
 
 
 def byte_texts(docs: DataFrame) -> DataFrame:
@@ -74,10 +85,7 @@ def byte_texts(docs: DataFrame) -> DataFrame:
 
 def with_repeats(texts: DataFrame, search: RepeatSearch, report: Report) -> DataFrame:
     """Add the ``ranges`` that ``report`` makes of each text's repeats, for ``ranges_of`` to read."""
-    with releasing_shuffles(texts.sparkSession):
-        ranges = F.collect_set(F.struct("starts", "length")).alias("ranges")
-        found = checkpoint(_find(texts, search, report).groupBy("text_id").agg(ranges))
-    return texts.join(found, "text_id", "left")
+    return texts.join(_stored_ranges(texts, search, report), "text_id", "left")
 
 
 def ranges_of(ranges: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,6 +101,36 @@ def ranges_of(ranges: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return row, start, reached[opens[1:]][np.cumsum(opens[:-1]) - 1]
 
 
+def _stored_ranges(texts: DataFrame, search: RepeatSearch, report: Report) -> DataFrame:
+    with releasing_shuffles(texts.sparkSession):
+        ranges = F.collect_set(F.struct("starts", "length")).alias("ranges")
+        return checkpoint(_find(texts, search, report).groupBy("text_id").agg(ranges))
+
+
+def _repeated_words(texts: DataFrame, words: int) -> DataFrame:
+    """With every word spelt as a code of one width, a run of words is a string of a fixed number of bytes."""
+    text_id = f"text_id {texts.schema['text_id'].dataType.simpleString()}"
+    coded = map_blocks(texts, f"{text_id}, text binary, copies int", _code_words)
+    found = _stored_ranges(coded, RepeatSearch(_CODE.itemsize * words, anchor_bytes=words), _covered_range)
+    return map_blocks(found, f"{text_id}, n_repeated_words long", _count_codes, source="ranges")
+
+
+def _code_words(block: pa.RecordBatch) -> list:
+    words, rows = words_of(texts_of(*bytes_of(block["text"])))
+    encoded = words.cast(pa.large_binary()).dictionary_encode()
+    codes = np.fromiter(map(xxhash.xxh32_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), _CODE)
+    bounds = _CODE.itemsize * np.searchsorted(rows, np.arange(len(block) + 1))
+    coded = slices(codes[encoded.indices.to_numpy()].tobytes(), bounds[:-1], bounds[1:])
+    return [block["text_id"], list(coded), block["copies"]]
+
+
+def _count_codes(block: pa.RecordBatch) -> list:
+    row, start, run_end = ranges_of(block["ranges"], np.arange(len(block)) << 32)
+    end, first = np.unique(run_end, return_index=True)
+    whole_codes = end // _CODE.itemsize - (start[first] + _CODE.itemsize - 1) // _CODE.itemsize
+    return [block["text_id"], np.bincount(row[first], whole_codes, len(block)).astype(np.int64)]
+
+
 def _find(texts: DataFrame, search: RepeatSearch, report: Report) -> DataFrame:
     """What ``report`` says of the repeats in ``texts``, as ``text_id``, ``starts`` and ``length``."""
     id_type = texts.schema["text_id"].dataType.simpleString()
@@ -106,8 +144,8 @@ def _find(texts: DataFrame, search: RepeatSearch, report: Report) -> DataFrame:
     distinct = places.groupBy("segment", "size", "anchor", "bucket").agg(F.sum("copies").alias("copies"), first_place)
     wanted = F.collect_list(F.struct("place.start", "size", "segment", "anchor", "bucket", "copies")).alias("wanted")
     # A repeated row must give its segments once, or they would crowd a bucket that no longer anchor can part.
-    single = texts.select("text_id", "text").dropDuplicates(["text_id"])
-    holders = single.join(distinct.groupBy("place.text_id").agg(wanted), "text_id")
+    holders = texts.select("text_id", "text").join(distinct.groupBy("place.text_id").agg(wanted), "text_id")
+    holders = holders.dropDuplicates(["text_id"])
     columns = "text binary, segment binary, anchor int, bucket long, copies long"
     with staged(map_blocks(holders, columns, _fetch)) as segments:
         findings = Lookup.of(_scan(segments, search, report), "segment")
@@ -189,4 +227,5 @@ def _cut(block: pa.RecordBatch) -> list:
     rest = b"".join(slices(data.tobytes(), np.append(0, end), np.append(start, len(data))))
     bounds = offsets - np.cumsum(np.append(0, end - start))[run_bounds]
     kept = list(slices(rest, bounds[:-1], bounds[1:]))
-    return [block["doc_id"], np.diff(offsets), pa.ListArray.from_arrays(run_bounds, runs), kept]
+    carried = block.drop_columns(["doc_id", "text", "ranges"]).columns
+    return [block["doc_id"], np.diff(offsets), pa.ListArray.from_arrays(run_bounds, runs), kept, *carried]

@@ -1,6 +1,7 @@
 """Each corpus operator with its production settings, applied to the whole tables of a data folder.
 
 The learned ones set a fold of the documents aside as ``held_out``, so that their accuracy can be measured fairly.
+As the entry points of a job, the queries on texts also set its session up with ``limit_arrow_batches``.
 """
 
 from __future__ import annotations
@@ -8,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.llm.blocks import limit_arrow_batches
 from paysift.llm.content_sort import exact_copies
 from paysift.llm.corpus import in_fold, read_corpus_table
 from paysift.llm.filter_audit import audit_filters, text_signals
@@ -18,11 +20,12 @@ from paysift.llm.mixing import mix_sources
 from paysift.llm.pieces import load_piece_model, round_trip
 from paysift.llm.quality import QualityModel, score_quality, train_quality_model
 from paysift.llm.secret_scan import SHAPE_RULES, find_secrets
-from paysift.llm.sentence_spans import remove_repeated_spans
+from paysift.llm.sentence_spans import SpanRule, remove_repeated_spans
 from paysift.llm.simhash import near_copies
 from paysift.llm.toxicity import score_toxicity, train_toxicity_model
 from paysift.llm.vantage_trees import build_index, nearest_neighbours
 
+SPAN_RULE = SpanRule(sentences=4, long_bytes=240)
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.7
 SHINGLE_WORDS, SIMHASH_RADIUS = 3, 2
@@ -34,7 +37,7 @@ _TOXICITY_FOLD, _QUALITY_FOLD, _LANGUAGE_FOLD = (3, 1), (5, 0), (4, 2)
 
 def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the spans of sentences that occurred before, and how many sentences it lost."""
-    return remove_repeated_spans(_documents(spark, data_dir))
+    return remove_repeated_spans(_documents(spark, data_dir), SPAN_RULE)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +77,16 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to repeated strings of 400 bytes, and a digest of what remains."""
-    return remove_repeats(_documents(spark, data_dir), RepeatSearch(min_bytes=400)).select(
+    """Each document without its repeated strings of 400 bytes, and its words in repeated passages of over 50."""
+    return remove_repeats(_documents(spark, data_dir), RepeatSearch(min_bytes=400), passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("kept").alias("cleaned"),
+        F.col("removed").alias("runs"),
+        "n_repeated_words",
     )
 
 
@@ -142,6 +148,7 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return read_corpus_table(spark, data_dir, "documents")
 
 

@@ -29,20 +29,19 @@ _SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<![.!?])|["'”’»)\]]*\s)
 class SpanRule:
     """Which runs of consecutive sentences are spans.
 
-    A span has at least ``sentences`` sentences and ``min_bytes`` bytes, since a few very short sentences recur by
-    chance. From ``long_bytes`` on, any number of sentences will do. A sentence counts as its UTF-8 bytes without
-    the white space around it, plus one.
+    Every run of ``sentences`` sentences is a span, whatever its size. Runs of three recur by chance too often in a
+    large corpus, since many sentences are a word or two.
 
-    A passage that is pasted into a sentence shares its opening with no whole sentence elsewhere. So a run that is too
-    short is lengthened to ``long_bytes`` by the text just before it. That lead-in has to match, but is never cut.
+    A long passage may have fewer sentences, or be pasted into the middle of one. With ``long_bytes``, that many bytes
+    up to the end of any sentence are a span too. A sentence counts as its UTF-8 bytes without the white space around
+    it, plus one. What such a span holds of an earlier sentence has to match, but is never cut.
     """
 
-    sentences: int = 3
-    min_bytes: int = 120
-    long_bytes: int = 180
+    sentences: int = 4
+    long_bytes: int | None = None
 
     def __post_init__(self):
-        if min(self.sentences, self.min_bytes, self.long_bytes) < 1:
+        if self.sentences < 1 or self.long_bytes is not None and self.long_bytes < 1:
             raise ValueError("A span needs at least one sentence and one byte.")
 
 
@@ -82,11 +81,11 @@ def _spans(rule: SpanRule, block: pa.RecordBatch) -> list:
     edge = np.arange(len(lines) + 1)
     offset = np.cumsum([0, *map(len, lines)]) + edge
 
-    ahead, far_ahead = (np.searchsorted(offset, offset + size) for size in (rule.min_bytes, rule.long_bytes))
-    end_from = np.minimum(np.maximum(edge + rule.sentences, ahead), far_ahead)
-    back = np.minimum(edge - rule.sentences, np.searchsorted(offset, offset - rule.min_bytes, "right") - 1)
-    lead_in = np.minimum(offset - rule.long_bytes, offset[edge - 1])
-    start_to = np.maximum(np.where(back < 0, -1, offset.take(back, mode="clip")), lead_in)
+    end_from, back = edge + rule.sentences, edge - rule.sentences
+    start_to = np.where(back < 0, -1, offset.take(back, mode="clip"))
+    if rule.long_bytes:
+        end_from = np.minimum(end_from, np.searchsorted(offset, offset + rule.long_bytes))
+        start_to = np.maximum(start_to, np.minimum(offset - rule.long_bytes, offset[edge - 1]))
     first_to = np.searchsorted(offset, start_to)
     is_further = (start_to >= 0) & ((offset[first_to] != start_to) | (end_from[first_to] != edge))
     start, end = np.concatenate([offset, start_to[is_further]]), np.concatenate([end_from, edge[is_further]])

@@ -157,3 +157,19 @@ def test_a_much_repeated_row_crowds_no_bucket_and_carries_its_ranges_once(spark)
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
     assert repeat_groups(documents(spark, [])).count() == 0
+
+
+def repeated_words(texts: list[str | None], size: int) -> list[int]:
+    split = [(text or "").encode().split() for text in texts]
+    runs = [[tuple(words[first : first + size]) for first in range(len(words) - size + 1)] for words in split]
+    uses = Counter(run for own in runs for run in own)
+    return [len({first + n for first, run in enumerate(own) if uses[run] > 1 for n in range(size)}) for own in runs]
+
+
+def test_repeated_passages_are_counted_in_words_whatever_the_white_space(spark):
+    draw = random.Random(8)
+    gaps = [" ", "\n", "  \t"]
+    texts = ["".join(draw.choice(["a", "bé", "ccc"]) + draw.choice(gaps) for _ in range(size)) for size in range(40)]
+    texts += ODD_TEXTS
+    result = remove_repeats(documents(spark, enumerate(texts)), passage_words=7)
+    assert rows_of(result, "doc_id", "n_repeated_words") == list(enumerate(repeated_words(texts, 7)))

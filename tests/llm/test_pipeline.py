@@ -36,5 +36,16 @@ def test_stages_take_odd_rows_and_no_rows(spark, small_dir, name, stage):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "no id"), (50, long_text), (50, long_text)])
     result = stage(spark, docs, small_dir)
     assert name == "tokenize" or result.dtypes == docs.dtypes
-    assert rows_of(result, "doc_id").count((50,)) == (1 if name.endswith("dedup") else 2)
+    ids = [doc_id for (doc_id,) in rows_of(result, "doc_id")]
+    assert ids.count(50) == (1 if name.endswith("dedup") else 2)
+    # The first four texts are null, empty and two of white space.
+    wordless = {"quality_filter": [], "exact_dedup": [3], "simhash_dedup": [0], "source_mix": [], "tokenize": range(4)}
+    assert [doc_id for doc_id in ids if doc_id in range(4)] == list(wordless[name])
     assert rows_of(stage(spark, documents(spark, []), small_dir), "doc_id") == []
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.dedup_exact, corpus_pipeline.dedup_near])
+def test_of_rows_equal_in_id_and_text_the_first_by_its_other_columns_stays(spark, small_dir, stage):
+    docs = documents(spark, [(1, "same", "en", source) for source in "dbeacf"])
+    assert rows_of(stage(spark, docs, small_dir), "source") == [("a",)]
+    assert rows_of(stage(spark, docs.select("doc_id", "text"), small_dir)) == [(1, "same")]

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paysift.llm import queries, queries_sql
 from paysift.llm.corpus import read_corpus_table
 from tests.helpers import assert_same_table, rows_of, run_sql
@@ -42,9 +43,10 @@ def test_secret_spans_hold_all_that_plain_searches_find(spark, medium_dir):
 
 
 def test_suffix_array_dedup_equals_brute_force(spark, small_dir):
-    expected = test_maximal_repeats.brute_force(column_of(small_dir, "documents", "doc_id", "text"), 400)
+    texts = column_of(small_dir, "documents", "doc_id", "text")
+    expected, words = test_maximal_repeats.brute_force(texts, 400), test_maximal_repeats.repeated_words(texts, 51)
     assert rows_of(queries.suffix_array_dedup(spark, small_dir)) == [
-        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), kept, runs, words[doc_id])
         for doc_id, size, runs, kept in expected
     ]
 
@@ -93,7 +95,17 @@ def test_languages_of_held_out_documents(spark, medium_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.sentence_span_dedup, queries.exact_dedup, queries.suffix_array_dedup, queries.simhash_dedup],
+    [
+        queries.sentence_span_dedup,
+        queries.exact_dedup,
+        queries.embedding_neighbours,
+        queries.suffix_array_dedup,
+        queries.simhash_dedup,
+        queries.source_mix,
+        queries.benchmark_search,
+        queries.filter_interactions,
+        corpus_pipeline.run,
+    ],
 )
 def test_results_survive_the_loss_of_all_that_executors_hold(spark, small_dir, request, query):
     undisturbed = query(spark, small_dir).toArrow()

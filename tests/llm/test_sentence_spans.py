@@ -23,10 +23,11 @@ def brute_force(texts: list[str | None], rule: SpanRule) -> list[tuple]:
         for first in range(len(sentences)):
             for end in range(first + 1, len(sentences) + 1):
                 before, run = (spelt(part) for part in (sentences[:first], sentences[first:end]))
-                is_span = end - first >= rule.sentences and len(run) >= rule.min_bytes
-                if not is_span:
+                is_span = end - first >= rule.sentences
+                if rule.long_bytes and not is_span:
                     run = (before + run)[-max(len(run), rule.long_bytes) :]
-                if is_span or len(run) >= rule.long_bytes:
+                    is_span = len(run) >= rule.long_bytes
+                if is_span:
                     removed.update(range(first, end) if (run, end - first) in seen else ())
                     seen.add((run, end - first))
         rest = "".join(sentence for place, sentence in enumerate(sentences) if place not in removed)
@@ -44,7 +45,7 @@ def test_sentences_join_to_the_text(text):
     assert "".join(split_sentences(text)) == text
 
 
-@pytest.mark.parametrize("rule", [SpanRule(3, 1, 10**6), SpanRule(3, 22, 40)], ids=["three sentences", "by size"])
+@pytest.mark.parametrize("rule", [SpanRule(3), SpanRule(3, 40)], ids=["three sentences", "or fewer long ones"])
 def test_agrees_with_brute_force(spark, either_plan, rule):
     draw = random.Random(1)
     pool = ["A.", "Bé?", "C c c c!", "Dd dd dd dd dd dd dd.", "E" * 45 + "."]
@@ -67,11 +68,18 @@ def test_a_passage_stays_only_where_it_came_first(spark):
     ]
 
 
+def test_spans_go_by_the_number_of_sentences_and_not_by_their_size(spark):
+    footer, one_long = "Home. Help. Log in. Top.", "word " * 60 + "end."
+    rows = [(1, f"One. {footer}"), (2, f"Two. {footer}"), (3, f"Three. {one_long}"), (4, f"Four. {one_long}")]
+    result = remove_repeated_spans(documents(spark, rows))
+    assert rows_of(result, "doc_id", "text") == [rows[0], (2, "Two. "), *rows[2:]]
+
+
 def test_a_passage_pasted_into_a_sentence_loses_its_whole_sentences(spark):
     draw = random.Random(5)
     opening, closing, other = (" ".join(words(draw, count)) + ". " for count in (40, 12, 40))
     rows = [(1, opening + closing), (2, f"As they say {opening}{closing}Bye."), (3, other + closing)]
-    result = remove_repeated_spans(documents(spark, rows))
+    result = remove_repeated_spans(documents(spark, rows), SpanRule(long_bytes=180))
     assert rows_of(result, "doc_id", "text") == [rows[0], (2, f"As they say {opening}Bye."), rows[2]]
 
 
@@ -84,7 +92,7 @@ def test_repeated_rows_are_one_document_and_rows_without_id_go(spark):
 def test_a_much_repeated_row_carries_its_cuts_once(spark):
     docs = documents(spark, [(1, "A. B. C."), *[(2, "A. B. C. D.")] * 300])
     with patch("paysift.llm.sentence_spans.map_blocks", wraps=map_blocks) as steps:
-        result = remove_repeated_spans(docs, SpanRule(3, 1))
+        result = remove_repeated_spans(docs, SpanRule(3))
     assert rows_of(result, "doc_id", "text") == [(1, "A. B. C."), *[(2, "D.")] * 300]
     assert steps.call_args.args[0].where("doc_id = 2").first().cuts == [[0, 3]]
 
