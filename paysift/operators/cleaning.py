@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.columns import COMPANY_TYPE, NO_PROMOTION, PROMOTION, PROMOTION_CODE, PROMOTION_NAME, UNKNOWN
+from paysift.skew.hot_keys import note_no_copies
 from paysift.sources.schemas import COMPANIES, PROMOTIONS, REQUESTS, TRANSACTIONS
 
 
 def drop_duplicate_rows(table: DataFrame) -> DataFrame:
     """Keep one of any rows that are equal in all columns. Differing rows of one id all stay."""
-    return table.distinct()
+    return note_no_copies(table.distinct())
 
 
 def columns_of_distinct_rows(table: DataFrame, *columns: str) -> DataFrame:

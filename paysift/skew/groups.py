@@ -56,6 +56,10 @@ class Groups(ABC):
     def with_total_before(self, table: DataFrame, order: Order, weight: Column, name: str) -> DataFrame:
         """Add the sum of ``weight`` over the group's earlier rows; 0 for the first."""
 
+    @abstractmethod
+    def with_largest_so_far(self, table: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
+        """Add the largest ``value`` among the group's rows up to this one."""
+
     @abstractmethod
     def with_rank(self, table: DataFrame, column: str, name: str) -> DataFrame:
         """Add 1 plus the number of the group's rows with a larger ``column``; null where that is null."""
@@ -85,6 +89,9 @@ class WholeGroups(Groups):
     def with_total_before(self, table, order, weight, name):
         return table.withColumn(name, _total_before(weight, self._ordered(*order)))
 
+    def with_largest_so_far(self, table, order, value, name):
+        return table.withColumn(name, F.max(value).over(_so_far(self._ordered(*order))))
+
     def with_rank(self, table, column, name):
         rank = F.rank().over(self._ordered(F.desc(column))).cast("long")
         return table.withColumn(name, F.when(F.col(column).isNotNull(), rank))
@@ -126,6 +133,13 @@ class SlicedGroups(Groups):
         total = F.col(_CARRIED) + _total_before(weight, self._within_slice(order))
         return rows.select(*table.columns, total.alias(name))
 
+    def with_largest_so_far(self, table, order, value, name):
+        def before(largest: Column, slices: WindowSpec) -> Column:
+            return F.max(largest).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+        largest = F.greatest(_CARRIED, F.max(value).over(_so_far(self._within_slice(order))))
+        return self._sliced(table, order, F.max(value), before).select(*table.columns, largest.alias(name))
+
     def with_rank(self, table, column, name):
         # Ranking the distinct values keeps any number of ties out of the windows.
         value = F.struct(*self.keys, column).alias("_value")
@@ -158,7 +172,11 @@ class SlicedGroups(Groups):
 
 
 def _total_before(weight: Column, ordered: WindowSpec) -> Column:
-    return F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - weight
+    return F.sum(weight).over(_so_far(ordered)) - weight
+
+
+def _so_far(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _with_size(aggregates: Aggregates) -> Aggregates:

@@ -19,6 +19,7 @@ _KEYS_PER_PARTITION = 4
 _ALWAYS_HOT = 10
 # Hardly any row takes less in Parquet, which tells from a table's size that it is too small to matter.
 _STORED_BYTES_PER_COLUMN = 6
+_WITHOUT_COPIES = "paysift.withoutCopies"
 
 
 @dataclass(frozen=True)
@@ -70,24 +71,36 @@ class HotKeys:
         return self.hashes.attach_to(table.withColumn("_key_hash", F.xxhash64(*self.keys)), how).drop("_key_hash")
 
 
+def note_no_copies(table: DataFrame) -> DataFrame:
+    """Note on the first column that no row is repeated. The note follows that column through later steps."""
+    return table.withMetadata(table.columns[0], {**table.schema[0].metadata, _WITHOUT_COPIES: True})
+
+
+def may_have_copies(table: DataFrame) -> bool:
+    return not any(_WITHOUT_COPIES in field.metadata for field in table.schema)
+
+
+def most_rows(table: DataFrame) -> int:
+    """About the most different rows that a table of this size can hold."""
+    return -(-estimated_bytes(table) // (_STORED_BYTES_PER_COLUMN * len(table.columns)))
+
+
 def find_hot_keys(table: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys | None]:
     """The hot keys for each set of key columns, from one look at ``table``; ``None`` where there are none.
 
     A key is hot if it has more than ``spark.paysift.maxGroupRows`` rows and also either ten times that or a
-    quarter of an average shuffle partition. Null is a key like any other.
+    quarter of an average shuffle partition. Null is a key like any other, and each copy of a row counts.
 
     Sizes are estimated. That only decides which of two exact plans a key's rows go through.
     """
     spark = table.sparkSession
     limit, partitions = max_group_rows(spark), shuffle_partitions(spark)
-    if estimated_bytes(table) <= limit * _STORED_BYTES_PER_COLUMN * len(table.columns):
+    if _is_small(table, limit):
         return [None] * len(key_sets)
     rate = min(1.0, _PROBED_ROWS_AT_LIMIT / limit)
     hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
 
-    # Unlike a random draw, a test of the row's hash is pushed below the shuffle that removes repeated rows.
-    probed = table.where(F.xxhash64(*table.columns) / 2.0**64 + 0.5 <= rate)
-    listed = probed.select(F.posexplode(hashes).alias("key_set", "_key_hash"))
+    listed = _probe(table, rate).select(F.posexplode(hashes).alias("key_set", "_key_hash"))
     sizes = listed.groupingSets([listed.columns, []], *listed.columns).agg(F.count("*").alias("size"))
     size, key_set = F.col("size"), F.col("key_set")
     peaks = {str(index): F.max(F.when(key_set == index, size)) for index in range(len(key_sets))}
@@ -106,3 +119,16 @@ def find_hot_keys(table: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys |
         return HotKeys(key_sets[index], HotTable(hot, ["_key_hash"], 8 * (1 + len(hot.columns)) * measured["keys"]))
 
     return [hot_keys(index) for index in range(len(key_sets))]
+
+
+def _is_small(table: DataFrame, limit: int) -> bool:
+    # Millions of copies take next to no room in a file, so a small one has to be counted too.
+    return most_rows(table) <= limit and not (may_have_copies(table) and table.count() > _ALWAYS_HOT * limit)
+
+
+def _probe(table: DataFrame, rate: float) -> DataFrame:
+    """A share of the rows. A draw by position counts copies, of which a test of the row's hash takes all or none."""
+    if may_have_copies(table):
+        return table.sample(fraction=rate, seed=0)
+    # Unlike the draw, this test is pushed below the shuffle that removes the copies.
+    return table.where(F.xxhash64(*table.columns) / 2.0**64 + 0.5 <= rate)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.session import broadcast_limit
-from paysift.skew.hot_keys import HotKeys, HotTable, find_hot_keys
+from paysift.skew.hot_keys import HotKeys, HotTable, find_hot_keys, may_have_copies
 from paysift.sources.workspace import checkpoint_measuring, size_in_bytes
 
 Step = Callable[[DataFrame], DataFrame]
@@ -59,7 +59,7 @@ class Salting:
 
     def spread(self, facts: DataFrame, row_hash: Column) -> DataFrame:
         """Salt the facts by a hash of their content, which a retried task reproduces."""
-        return self._salted(facts, lambda ways: F.pmod(row_hash, ways))
+        return self._salted(facts, lambda ways: F.pmod(row_hash, ways).cast("int"))
 
     def join(self, spread_facts: DataFrame, partners: DataFrame, how: str, strategy: str = "merge") -> DataFrame:
         """Join the result of ``spread`` to a table with one row for each key, with a shuffle join hint."""
@@ -77,7 +77,7 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left", before_shuffle
 
     A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and a larger one is shuffled with
     ``Salting``. Only then is ``before_shuffle`` applied to the facts: ``checkpoint`` if they are too costly to
-    compute again for finding the hot keys, or a step that removes copies, which a salt cannot tell apart.
+    compute again for finding the hot keys, or a step that removes copies that nobody needs.
     """
     shuffled = [lookup for lookup in lookups if not lookup.fits_broadcast]
     joined = facts
@@ -91,9 +91,13 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left", before_shuffle
 
 
 def _attach_salted(facts: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame:
-    saltings = Salting.plan(facts, *(lookup.keys for lookup in lookups))
+    whole_rows = [facts.columns] if may_have_copies(facts) else []
+    saltings = Salting.plan(facts, *(lookup.keys for lookup in lookups), *whole_rows)
     # Hashing once, up front, lets Spark drop unused columns before the first shuffle.
-    joined = facts.withColumn("_row_hash", F.hash(*facts.columns))
+    joined = facts.withColumn("_row_hash", F.xxhash64(*facts.columns))
+    if whole_rows and saltings.pop().hot:
+        # Only their positions tell the copies of a hot row apart. Sorting gives a retried task the same positions.
+        joined = joined.sortWithinPartitions("_row_hash").withColumn("_row_hash", F.monotonically_increasing_id())
     for lookup, salting in zip(lookups, saltings, strict=True):
         joined = salting.join(salting.spread(joined, F.col("_row_hash")), lookup.table, how)
     return joined.drop("_row_hash")

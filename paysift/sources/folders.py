@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
@@ -54,15 +54,19 @@ class Folder:
         """The table at this path. In CSV an empty field is null, ``""`` is empty text and a bad record an error."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         if not self.is_csv:
-            return reader.parquet(self.path)
+            # Spark adds the columns that name a table's folders even if the schema lacks them.
+            table = reader.parquet(self.path)
+            return table if schema is None else table.drop(*set(table.columns) - set(schema.names))
         # Spark reads both kinds of empty field as null unless null is spelt in a way that never occurs.
         unused_text = uuid.uuid4().hex
         strict = {"multiLine": True, "nullValue": unused_text, "mode": "FAILFAST", "enforceSchema": False}
         return reader.options(**_CSV_DIALECT, **strict).csv(self.path)
 
-    def write(self, table: DataFrame, mode: str = "overwrite") -> DataFrame:
+    def write(self, table: DataFrame, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``table`` here, by default in place of its earlier version, and return it as read back."""
         writer = table.write.mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         if self.is_csv:
             writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(self.path)
             (self / _OWN_CSV_MARKER).write_text()
@@ -128,6 +132,10 @@ class Folder:
         file_system, path = self.resolve()
         return file_system.makeQualified(path).toString()
 
+    def in_sql(self) -> str:
+        """The ``uri`` as it has to stand between single quotes in SQL."""
+        return self.uri().replace("\\", "\\\\").replace("'", "\\'")
+
     def absolute_path(self) -> str:
         """The absolute path without scheme and host."""
         file_system, path = self.resolve()

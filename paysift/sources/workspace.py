@@ -59,6 +59,23 @@ def output_folder(spark: SparkSession, path: str | None, label: str) -> Folder:
     return Folder(spark, str(path)) if path else new_folder(spark, label)
 
 
+def folder_apart(spark: SparkSession, data_dir: str, path: str | None, label: str) -> Folder:
+    """The ``output_folder`` of a job whose tables are named like the input tables."""
+    output = output_folder(spark, path, label)
+    if output.uri() == Folder(spark, str(data_dir)).uri():
+        raise ValueError("Writing to the data folder would replace its input tables.")
+    return output
+
+
+def stored_copy(table: DataFrame, label: str) -> DataFrame:
+    """A Parquet copy of ``table`` that lasts until the application ends. Unlike a checkpoint, it is read by column."""
+    folder = new_folder(table.sparkSession, label)
+    stored = folder.write(table)
+    file_system, path = folder.resolve()
+    file_system.deleteOnExit(path)
+    return stored
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute ``table`` once and cut its lineage."""
     shared_folder(table.sparkSession)
@@ -75,9 +92,10 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def size_in_bytes(table: DataFrame) -> Column:
-    """Aggregate: about the memory that the rows of ``table`` take."""
-    return F.coalesce(F.sum(_bytes_of(F.struct(*table.columns), table.schema)), F.lit(0))
+def size_in_bytes(table: DataFrame, where: Column | None = None) -> Column:
+    """Aggregate: about the memory that the rows of ``table`` take, or those for which ``where`` holds."""
+    row_bytes = _bytes_of(F.struct(*table.columns), table.schema)
+    return F.coalesce(F.sum(row_bytes if where is None else F.when(where, row_bytes)), F.lit(0))
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

@@ -6,7 +6,7 @@ import datetime as dt
 import io
 import itertools
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from paysift.session import GROUP_ROWS_SETTING
+from paysift.session import GROUP_ROWS_SETTING, session_settings
 from paysift.sources.schemas import COMPANIES, SCHEMAS, TRANSACTIONS
 
 NOON = dt.datetime(2023, 3, 1, 12)
@@ -111,3 +111,26 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
+
+
+@contextmanager
+def counting_jobs(spark):
+    """A list that holds the jobs started in the block, once that has ended."""
+    context, group, jobs = spark.sparkContext, f"counted-{next(_numbers)}", []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def measured(result: DataFrame, operator: str, metric: str) -> int:
+    """Run ``result`` and add up a metric of the operators whose name starts with ``operator``."""
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = result.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    nodes = [plan]
+    for node in nodes:
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return sum(node.metrics().apply(metric).value() for node in nodes if node.nodeName().startswith(operator))

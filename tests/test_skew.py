@@ -1,17 +1,21 @@
 import random
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from paysift.operators.cleaning import drop_duplicate_rows
 from paysift.session import GROUP_ROWS_SETTING, HOT_TABLE_SETTING, broadcast_limit, session_settings
 from paysift.skew.distribution import Distribution
 from paysift.skew.groups import SlicedGroups, WholeGroups, per_group
 from paysift.skew.hot_keys import find_hot_keys
 from paysift.skew.joins import Lookup, attach
-from tests.helpers import assert_same_table, plan_of, rows_of
+from paysift.sources.folders import Folder
+from paysift.sources.workspace import checkpoint_measuring
+from tests.helpers import assert_same_table, measured, plan_of, rows_of
 
 ROWS = 60_000
 
@@ -77,6 +81,25 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, lopsided, table_limit):
     assert_same_table(joined, lopsided.join(names, "key", "left").select("id", "key", "name"))
 
 
+def test_millions_of_copies_in_a_tiny_file_are_found_and_joined_by_many_tasks(spark, tmp_path):
+    rows = spark.range(4_000_000, numPartitions=1).selectExpr("if(id < 3000000, 0, id div 1000) AS key", "'x' AS value")
+    rows = Folder(spark, str(tmp_path)).write(rows)
+    [hot] = find_hot_keys(rows, ["key"])
+    assert rows_of(hot.split(rows)[1].groupBy("key").count()) == [(0, 3_000_000)]
+
+    names = Lookup.of(spark.range(4000).selectExpr("id AS key", "-id AS name"), "key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = attach(rows, names).groupBy(F.spark_partition_id()).agg(F.count_if(F.col("name") == -F.col("key")))
+        sizes = [size for _, size in joined.collect()]
+    assert sum(sizes) == 4_000_000 and max(sizes) < 1_500_000
+
+
+def test_the_look_at_cleaned_rows_samples_them_before_their_shuffle(lopsided):
+    with patch("paysift.skew.hot_keys.checkpoint_measuring", wraps=checkpoint_measuring) as look:
+        find_hot_keys(drop_duplicate_rows(lopsided), ["key"])
+    assert measured(look.call_args.args[0], "Exchange", "shuffleRecordsWritten") < ROWS / 4
+
+
 def test_a_lookup_of_checked_size_is_broadcast(spark, lopsided):
     lookup = Lookup.of(spark.range(100).selectExpr("id AS key", "repeat('x', 1000) AS name"), "key")
     assert 100_000 < lookup.size < 110_000
@@ -95,13 +118,14 @@ def test_the_broadcast_limit_follows_the_session(spark, setting, limit):
     [
         ("with_previous", ("time", ["id"], "previous")),
         ("with_total_before", (["value", "id"], "total")),
+        ("with_largest_so_far", (["value", "id"], "largest")),
         ("with_rank", ("value", "rank")),
         ("summary", ({}, ["time", "value"])),
         ("with_summary", ({}, ["value"])),
     ],
 )
 def test_sliced_groups_agree_with_plain_windows(grouped, large_scale_plans, keys, calculation, arguments):
-    if calculation == "with_total_before":
+    if calculation in ("with_total_before", "with_largest_so_far"):
         arguments = (arguments[0], F.col("time"), arguments[1])
     sliced, whole = (getattr(kind(keys), calculation)(grouped, *arguments) for kind in (SlicedGroups, WholeGroups))
     assert_same_table(sliced, whole)
