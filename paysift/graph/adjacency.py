@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.columns import COMPANY
@@ -14,11 +14,13 @@ from paysift.skew.joins import Lookup, Salting
 class Adjacency:
     """The edges in both directions, partitioned once and cached for the length of a ``with`` block.
 
-    A hub's edges are spread over all partitions. Lost partitions are rebuilt from ``edges``.
+    A hub's edges are spread over all partitions. Lost partitions are rebuilt from ``edges``. The ``carried``
+    columns of an edge go along with whatever is sent over it.
     """
 
-    def __init__(self, edges: DataFrame, edge_count: int):
-        spark, arcs = edges.sparkSession, neighbours(edges)
+    def __init__(self, edges: DataFrame, edge_count: int, *carried: str):
+        spark, arcs = edges.sparkSession, neighbours(edges, *carried)
+        self._columns = arcs.columns
         may_have_hubs = edge_count > max_group_rows(spark)
         [self._salting] = Salting.plan(arcs, [COMPANY]) if may_have_hubs else [Salting([COMPANY], hot=None)]
         salted = self._salting.spread(arcs, F.hash(COMPANY, NEIGHBOUR))
@@ -36,6 +38,13 @@ class Adjacency:
         if values.fits_broadcast:
             # Matched at the far end of each edge, the rows arrive already partitioned by their receiver.
             senders = F.broadcast(values.table.withColumnRenamed(COMPANY, NEIGHBOUR))
-            return self._arcs.select(COMPANY, NEIGHBOUR).join(senders, NEIGHBOUR).drop(NEIGHBOUR)
+            return self._arcs.select(self._columns).join(senders, NEIGHBOUR).drop(NEIGHBOUR)
         delivered = self._salting.join(self._arcs, values.table, "inner", strategy="shuffle_hash")
         return delivered.drop(COMPANY).withColumnRenamed(NEIGHBOUR, COMPANY)
+
+    def with_sums(self, nodes: Lookup, **terms: Column) -> DataFrame:
+        """Add to each of the ``nodes`` the sums of ``terms`` over the rows of its neighbours."""
+        sums = self.send(nodes).groupBy(COMPANY).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        if nodes.fits_broadcast:
+            return sums.join(F.broadcast(nodes.table), COMPANY)
+        return nodes.table.join(sums.hint("shuffle_hash"), COMPANY)

@@ -42,9 +42,9 @@ def fraud_edges(payments: DataFrame, companies: DataFrame) -> DataFrame:
     return trade_edges(fraud_edge_list(payments.select(*PAIR).distinct(), companies))
 
 
-def neighbours(edges: DataFrame) -> DataFrame:
-    """Every edge in both directions, as ``company_id`` and ``neighbour_id``."""
-    return edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias(COMPANY, NEIGHBOUR))
+def neighbours(edges: DataFrame, *carried: str) -> DataFrame:
+    """Every edge in both directions, as ``company_id`` and ``neighbour_id``, with its ``carried`` columns."""
+    return edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias(COMPANY, NEIGHBOUR), *carried)
 
 
 def degrees(edges: DataFrame) -> DataFrame:

@@ -1,99 +1,194 @@
 """Eigenvector centrality: an account matters as much as the accounts it trades with.
 
-The scores are the positive principal eigenvector of a connected graph's adjacency matrix, at unit length. Rings
-that fit a task are solved side by side, and a larger one by the whole cluster. Both run the iteration and the
-test of ``paysift.graph.lanczos``, so both give the same scores within its tolerance, or an error.
+The scores are the positive principal eigenvector of a ring's adjacency matrix, at unit length. Every ring goes through
+the same steps, whether it is solved in one task or by the whole cluster:
+
+1. Lanczos iteration finds an estimate, and the test of ``paysift.graph.lanczos`` confirms it.
+2. If the test fails, nodes that the edges cannot tell apart are merged (``paysift.graph.refinement``). Distant halves
+   that mirror each other leave no gap to confirm, but their quotient does. The iteration then goes on there.
+
+Each pass along a ring's edges is one of its ``max_steps``. A ring that runs out of them, or fails both tests, raises
+``NotConverged``.
+
+All large rings share each pass. Their coefficients and verdicts lie in a table with a row for each ring, so the number
+of jobs is that of the slowest ring, and the application sees only how many rings are still open.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable
+from contextlib import ExitStack
+from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.columns import COMPANY
 from paysift.graph.adjacency import Adjacency
 from paysift.graph.components import COMPONENT
-from paysift.graph.edges import degrees
+from paysift.graph.edges import neighbours
 from paysift.graph.in_task import principal_eigenvector
-from paysift.graph.lanczos import TOLERANCE, Steps, principal_vector
+from paysift.graph.lanczos import FINE_AIM, FIRST_AIM, NotConverged, Steps, gap_is_confirmed, settled_weights
+from paysift.graph.refinement import CLASS, equitable_classes, quotient_edges
 from paysift.operators.frames import union_all
-from paysift.skew.joins import Lookup
-from paysift.sources.workspace import checkpoint_measuring, size_in_bytes
+from paysift.skew.hot_keys import HotTable
+from paysift.skew.joins import Lookup, Step, attach, attach_bounded
+from paysift.sources.workspace import checkpoint, checkpoint_counting, checkpoint_measuring, size_in_bytes, staged
 
 SCORE = "eigenvector_centrality"
+# A chain is the slowest ring, and takes about two steps for each member.
+MAX_STEPS = 20_000
+
+_VECTORS_PER_TABLE = 32
+
+# From a ring's steps so far and its row: the result of an iteration, or None to go on.
+Decision = Callable[[Steps, dict], list[float] | None]
 
 
-def small_ring_centrality(edges: DataFrame) -> DataFrame:
+def small_ring_centrality(edges: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """The scores within each ``component_id`` of ``edges``. Each ring goes to one task, so it has to fit."""
-    scores = edges.groupBy(COMPONENT).applyInArrow(principal_eigenvector, "node string, score double")
+    rings = edges.select(COMPONENT, "src", "dst", *(_draw(end).alias(f"{end}_draw") for end in ("src", "dst")))
+    scores = rings.groupBy(COMPONENT).applyInArrow(
+        lambda ring: principal_eigenvector(ring, max_steps), "node string, score double"
+    )
+    scores, measured = checkpoint_measuring(scores, unsettled=F.count_if(F.isnull("score")))
+    if measured["unsettled"]:
+        raise NotConverged
     return scores.toDF(COMPANY, SCORE)
 
 
-def eigenvector_centrality(edges: DataFrame, tolerance: float = TOLERANCE, max_steps: int = 1000) -> DataFrame:
-    """The score of every node of a connected graph of any size.
-
-    Args:
-        edges: The graph. It is read more than once, so it should be stored.
-        tolerance: The largest Euclidean distance from the true scores.
-        max_steps: Raise ``NotConverged`` after this many passes along the edges.
-    """
+def eigenvector_centrality(edges: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
+    """The scores within each ``component_id`` of ``edges``, for rings of any size. Without that column it is one."""
+    ring = F.col(COMPONENT) if COMPONENT in edges.columns else F.lit("").alias(COMPONENT)
+    edges, edge_count = checkpoint_counting(edges.select(ring, "src", "dst", F.lit(1.0).alias("weight")))
     # The root of the degree is the exact answer for stars and cycles, and a good guess around hubs.
-    guess = degrees(edges).select(COMPANY, "degree", F.sqrt("degree").alias(SCORE))
-    guess, measured = checkpoint_measuring(guess, nodes=F.count("*"), arcs=F.sum("degree"), size=size_in_bytes(guess))
-    if not measured["nodes"]:
-        return guess.drop("degree")
-    with Adjacency(edges, measured["arcs"] // 2) as adjacency:
-        graph = _SpreadGraph(adjacency, measured["nodes"], measured["size"])
-        return principal_vector(graph, guess, tolerance, max_steps).withColumn(SCORE, F.abs(SCORE))
+    guess = neighbours(edges, COMPONENT).groupBy(COMPANY, COMPONENT).agg(F.sqrt(F.count("*")).alias(SCORE))
+    if not edge_count:
+        return guess.drop(COMPONENT)
+    nodes, all_confirmed = _attempt(edges, edge_count, guess.withColumn("steps_left", F.lit(max_steps)), FIRST_AIM)
+    scores = nodes.where("is_confirmed").select(COMPANY, SCORE)
+    if not all_confirmed:
+        scores = scores.union(_through_quotient(edges, nodes.where("NOT is_confirmed"), max_steps))
+    return scores.withColumn(SCORE, F.abs(SCORE))
+
+
+def _through_quotient(edges: DataFrame, doubtful: DataFrame, max_steps: int) -> DataFrame:
+    """The scores of the rings of the ``doubtful`` nodes, from one unknown for each class of alike nodes."""
+    edges = HotTable.of(doubtful.select(COMPONENT).distinct(), [COMPONENT]).attach_to(edges, "left_semi")
+    classes, share = equitable_classes(edges, max_steps), 1 / F.sqrt("class_size")
+    start = doubtful.join(classes, COMPANY).groupBy(F.col(CLASS).alias(COMPANY), COMPONENT).agg(
+        F.sum(F.col(SCORE) * share).alias(SCORE), F.max(F.col("steps_left") - F.col("rounds")).alias("steps_left")
+    )
+    solved, all_confirmed = _attempt(*checkpoint_counting(quotient_edges(edges, classes)), start, FINE_AIM)
+    if not all_confirmed:
+        raise NotConverged
+    by_class = Lookup.of(solved.select(F.col(COMPANY).alias(CLASS), SCORE), CLASS)
+    return attach(classes, by_class).select(COMPANY, F.col(SCORE) * share)
+
+
+def _attempt(edges: DataFrame, edge_count: int, start: DataFrame, aim: float) -> tuple[DataFrame, bool]:
+    """The nodes of ``start`` with better scores, their ring's ``steps_left`` and whether it ``is_confirmed``."""
+
+    def confirmation(steps: Steps, ring: dict) -> list[float] | None:
+        is_confirmed = gap_is_confirmed(steps, ring["value"], ring["residual"], ring["node_count"])
+        return None if is_confirmed is None else [float(is_confirmed)]
+
+    nodes, verdict, zero = Lookup.of(start, COMPANY), F.col("verdict"), F.lit(0.0)
+    rings = nodes.table.groupBy(COMPONENT, "steps_left").agg(F.count("*").alias("node_count"), zero.alias("value"))
+    with Adjacency(edges, edge_count, "weight") as adjacency, ExitStack() as stored:
+        lanczos = _SharedIteration(adjacency, 2 * nodes.size, lambda state: stored.enter_context(staged(state)))
+        rings = lanczos.run(nodes.table, F.col(SCORE), zero, rings, lambda steps, _: settled_weights(steps, aim))
+        estimate = lanczos.combination(rings)
+
+        rings = lanczos.run(estimate, F.col(SCORE), zero, rings, lambda steps, _: next(steps, None))
+        rings = rings.withColumns({"value": verdict[0], "residual": verdict[1]})
+        estimate = attach_bounded(estimate, rings.select(COMPONENT, F.col("lengths")[0].alias("length")), [COMPONENT])
+        estimate = estimate.select(COMPANY, COMPONENT, (F.col(SCORE) / F.col("length")).alias(SCORE))
+
+        rings = lanczos.run(estimate, _draw(COMPANY), F.col(SCORE), rings, confirmation)
+    outcome = rings.select(COMPONENT, "steps_left", (verdict[0] == 1).alias("is_confirmed"))
+    judged = attach_bounded(estimate, outcome, [COMPONENT])
+    judged, measured = checkpoint_measuring(judged, all_confirmed=F.bool_and("is_confirmed"))
+    return judged, measured["all_confirmed"]
+
+
+class _SharedIteration:
+    """Lanczos steps for many rings at once. A step stores four numbers for each node of a ring that is still open."""
+
+    def __init__(self, adjacency: Adjacency, state_bytes: int, store: Step):
+        self._adjacency, self._state_bytes, self._store = adjacency, state_bytes, store
+        self._basis: list[DataFrame] = []
 
+    def run(self, nodes: DataFrame, start: Column, known: Column, rings: DataFrame, decide: Decision) -> DataFrame:
+        """The ``rings``, once each has its ``verdict``, with the ``lengths`` of their basis vectors.
+
+        A ring's matrix is its adjacency matrix less its ``value`` times the projection on the vector ``known``.
+        """
+        current, product, is_open = F.col("current"), F.col("product"), F.isnull("verdict")
+        steps_taken, nothing = F.size("lengths") - 1, F.array().cast("array<double>")
+        vectors = F.lit(0.0).alias("earlier"), start.alias("current"), known.alias("known")
+        state, self._basis = nodes.select(COMPANY, COMPONENT, *vectors), []
+        rings = rings.withColumns({"entries": nothing, "lengths": nothing, "verdict": F.when(F.lit(False), nothing)})
+        for step in count():
+            values = Lookup(state, (COMPANY,), self._state_bytes)
+            state = self._store(self._adjacency.with_sums(values, product=current * F.col("weight")))
+            self._remember(state, step)
+            rings, measured = checkpoint_measuring(
+                _with_verdict(_with_step(rings, state), decide),
+                open=F.count_if(is_open),
+                spent=F.count_if(is_open & (steps_taken >= F.col("steps_left"))),
+                size=size_in_bytes(rings.select(COMPONENT)) + 24 * F.count("*"),
+            )
+            if measured["spent"]:
+                raise NotConverged
+            if not measured["open"]:
+                return rings.withColumn("steps_left", F.col("steps_left") - steps_taken)
+
+            latest = F.element_at("entries", -1).alias("entry"), F.element_at("lengths", -1).alias("length"), "pull"
+            scalars = HotTable(rings.where(is_open).select(COMPONENT, *latest), [COMPONENT], measured["size"])
+            entry, length, pull = F.col("entry"), F.col("length"), F.col("pull")
+            rest = (product - pull * F.col("known") - entry * current) / length - length * F.col("earlier")
+            vectors = (current / length).alias("earlier"), rest.alias("current"), "known"
+            state = scalars.attach_to(state, "inner").select(COMPANY, COMPONENT, *vectors)
 
-class _SpreadGraph:
-    """A graph whose vectors are tables of ``company_id`` and ``SCORE``. A step stores four numbers for each node."""
+    def combination(self, rings: DataFrame) -> DataFrame:
+        """The sum of the basis vectors of the last run, each at the length that its ring's verdict gives it."""
+        factors = F.zip_with("verdict", "lengths", F.try_divide)
+        weights = rings.select(COMPONENT, F.posexplode(factors).alias("step", "factor"))
+        terms = attach_bounded(union_all(self._basis), weights, [COMPONENT, "step"])
+        return checkpoint(terms.groupBy(COMPANY, COMPONENT).agg(F.sum(F.col("current") * F.col("factor")).alias(SCORE)))
 
-    def __init__(self, adjacency: Adjacency, node_count: int, node_bytes: int):
-        self.node_count = node_count
-        self._adjacency, self._state_bytes = adjacency, node_bytes + 8 * node_count
-        self._basis: list[DataFrame] = []
+    def _remember(self, state: DataFrame, step: int) -> None:
+        self._basis.append(state.select(COMPANY, COMPONENT, F.lit(step).alias("step"), "current"))
+        if (step + 1) % _VECTORS_PER_TABLE == 0:
+            self._basis[-_VECTORS_PER_TABLE:] = [self._store(union_all(self._basis[-_VECTORS_PER_TABLE:]))]
 
-    def steps(self, start: DataFrame) -> Steps:
-        self._basis = []
-        for vector, entry, length in self._iterate(start, F.col(SCORE), F.lit(0.0), 0.0):
-            self._basis.append(vector)
-            yield entry, length
-
-    def combination(self, weights: Sequence[float]) -> DataFrame:
-        weighted = zip(self._basis, weights, strict=True)
-        terms = union_all(vector.withColumn(SCORE, F.col(SCORE) * weight) for vector, weight in weighted)
-        summed = terms.groupBy(COMPANY).agg(F.sum(SCORE).alias(SCORE))
-        summed, measured = checkpoint_measuring(summed, square=F.sum(F.col(SCORE) ** 2))
-        return summed.withColumn(SCORE, F.col(SCORE) / math.sqrt(measured["square"]))
-
-    def steps_apart_from(self, estimate: DataFrame, value: float) -> Steps:
-        for _, entry, length in self._iterate(estimate, F.xxhash64(COMPANY) / 2.0**63, F.col(SCORE), value):
-            yield entry, length
-
-    def _iterate(self, nodes: DataFrame, start: Column, known: Column, value: float):
-        """Each basis vector with its step's two entries. One pass measures a vector's length and multiplies it."""
-        current, product = F.col("current"), F.col("product")
-        dots = {name: F.sum(current * F.col(name)) for name in ("current", "product", "known")}
-        state = nodes.select(COMPANY, F.lit(0.0).alias("earlier"), start.alias("current"), known.alias("known"))
-        state, sums = checkpoint_measuring(self._multiplied(state), **dots)
-        while True:
-            length, pull = math.sqrt(sums["current"]), value * sums["known"]
-            entry = (sums["product"] - pull * sums["known"]) / sums["current"]
-            vector = state.select(COMPANY, (current / length).alias(SCORE))
-            rest = (product - pull * F.col("known") - entry * current) / length - length * F.col("earlier")
-            state = state.select(COMPANY, (current / length).alias("earlier"), rest.alias("current"), "known")
-            state, sums = checkpoint_measuring(self._multiplied(state), **dots)
-            yield vector, entry, math.sqrt(sums["current"])
-
-    def _multiplied(self, state: DataFrame) -> DataFrame:
-        """Add the ``product`` of the adjacency matrix and the ``current`` vector."""
-        values = Lookup(state, (COMPANY,), self._state_bytes)
-        product = self._adjacency.send(values).groupBy(COMPANY).agg(F.sum("current").alias("product"))
-        if values.fits_broadcast:
-            return product.join(F.broadcast(state), COMPANY)
-        return state.join(product.hint("shuffle_hash"), COMPANY)
+
+def _with_step(rings: DataFrame, state: DataFrame) -> DataFrame:
+    """Append the length of each open ring's ``current`` vector, and the diagonal entry that belongs to it."""
+    square, product, overlap = (F.sum(F.col("current") * F.col(name)) for name in ("current", "product", "known"))
+    sums = state.groupBy(COMPONENT).agg(square.alias("square"), product.alias("product"), overlap.alias("overlap"))
+    pull = F.col("value") * F.col("overlap")
+    entry = F.try_divide(F.col("product") - pull * F.col("overlap"), "square")
+    longer = {
+        name: F.when(F.isnull("square"), F.col(name)).otherwise(F.array_append(name, number))
+        for name, number in {"entries": entry, "lengths": F.sqrt("square")}.items()
+    }
+    return rings.join(sums, COMPONENT, "left").withColumns({**longer, "pull": pull}).drop(*sums.columns[1:])
+
+
+def _with_verdict(rings: DataFrame, decide: Decision) -> DataFrame:
+    def verdict_on(ring: dict) -> list[float] | None:
+        return ring["verdict"] or decide(zip(ring["entries"], ring["lengths"][1:]), ring)
+
+    @F.arrow_udf("array<double>")
+    def verdicts(rows: pa.Array) -> pa.Array:
+        return pa.array(map(verdict_on, rows.to_pylist()), pa.list_(pa.float64()))
+
+    return rings.withColumn("verdict", verdicts(F.struct(*rings.columns)))
+
+
+def _draw(node: str) -> Column:
+    """A number between -1 and 1 that looks random, but is the same on both plans and in a retried task."""
+    return F.xxhash64(node) / 2.0**63

@@ -7,21 +7,18 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from paysift.graph.lanczos import TOLERANCE, NotConverged, Steps, principal_vector
+from paysift.graph.lanczos import FINE_AIM, FIRST_AIM, Steps, gap_is_confirmed, settled_weights
 
 # These functions travel with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A ring gets as many steps as take this many visits of an edge. A chain needs about two for each member.
-_EDGE_VISITS = 4 * 10**9
-
 
 def relink_block(links: pa.Table) -> pa.Table:
     """A parent for each node at home in this block, and a proposal for each other node that can do better."""
@@ -45,24 +42,23 @@ def relink_block(links: pa.Table) -> pa.Table:
     return pa.table({**columns, "is_adopted": at_home, "is_new": is_new}).filter(at_home | is_new)
 
 
-def principal_eigenvector(edges: pa.Table) -> pa.Table:
-    """The eigenvector centrality of the members of one ring."""
+def principal_eigenvector(edges: pa.Table, max_steps: int) -> pa.Table:
+    """The scores of one ring, by the steps of ``paysift.graph.eigenvector``; nulls if they do not settle."""
     ids, src, dst = _numbered(edges["src"], edges["dst"])
     here, there = np.concatenate([src, dst]), np.concatenate([dst, src])
+    draws, budget = np.zeros(len(ids)), iter(range(max_steps))
+    draws[here] = np.concatenate([edges["src_draw"], edges["dst_draw"]])
 
-    def solve(kind: np.ndarray) -> np.ndarray:
-        """With one unknown for each kind of node."""
-        scale = 1 / np.sqrt(np.bincount(kind))[kind]
-        graph = _HeldGraph(kind[here], kind[there], scale[here] * scale[there])
-        steps = 1000 + min(20 * len(ids), _EDGE_VISITS // len(here))
-        return np.abs(principal_vector(graph, np.sqrt(np.bincount(kind[here])), TOLERANCE, steps))[kind] * scale
-
-    try:
-        scores = solve(np.arange(len(ids)))
-    except NotConverged:
-        # Two distant halves that mirror each other leave no gap to confirm, but their scores must be equal.
-        scores = solve(_kinds_of_node(len(ids), here, there))
-    return pa.table({"node": ids, "score": scores})
+    whole = _HeldGraph(here, there, np.ones(len(here)), draws, budget)
+    scores, is_confirmed = whole.attempt(np.sqrt(np.bincount(here)), FIRST_AIM)
+    if not is_confirmed:
+        kind = _kinds_of_node(len(ids), here, there, budget)
+        _, smallest, size = np.unique(kind, return_index=True, return_counts=True)
+        (left, right), counts = np.unique([kind[here], kind[there]], axis=1, return_counts=True)
+        quotient = _HeldGraph(left, right, counts / np.sqrt(size[left] * size[right]), draws[smallest], budget)
+        scores, is_confirmed = quotient.attempt(np.bincount(kind, scores) / np.sqrt(size), FINE_AIM)
+        scores = (scores / np.sqrt(size))[kind]
+    return pa.table({"node": ids, "score": np.abs(scores) if is_confirmed else pa.nulls(len(ids), pa.float64())})
 
 
 def strong_components(arrows: pa.Table) -> pa.Table:
@@ -117,22 +113,24 @@ def breadth_first(edges: pa.Table) -> pa.Table:
 class _HeldGraph:
     """A weighted graph whose vectors are arrays. The basis is computed again when needed, not kept."""
 
-    def __init__(self, here: np.ndarray, there: np.ndarray, weights: np.ndarray):
-        self.node_count = int(here.max()) + 1
-        self._here, self._there, self._weights = here, there, weights
-        self._start = np.ones(self.node_count)
-
-    def steps(self, start: np.ndarray) -> Steps:
-        self._start = start
-        return (step[1:] for step in self._iterate(start, start, 0.0))
-
-    def combination(self, weights: Sequence[float]) -> np.ndarray:
-        total = sum(weight * step[0] for weight, step in zip(weights, self._iterate(self._start, self._start, 0.0)))
-        return total / np.linalg.norm(total)
-
-    def steps_apart_from(self, estimate: np.ndarray, value: float) -> Steps:
-        start = np.random.default_rng(0).normal(size=self.node_count)
-        return (step[1:] for step in self._iterate(start, estimate, value))
+    def __init__(
+        self, here: np.ndarray, there: np.ndarray, weights: np.ndarray, draws: np.ndarray, budget: Iterator[int]
+    ):
+        self._here, self._there, self._weights, self._draws, self._budget = here, there, weights, draws, budget
+
+    def attempt(self, start: np.ndarray, aim: float) -> tuple[np.ndarray, bool]:
+        """A better estimate of the principal eigenvector, and whether it is confirmed."""
+        weights = settled_weights(self._steps(start, start, 0.0), aim)
+        if weights is None:
+            return start, False
+        estimate = sum(weight * step[0] for weight, step in zip(weights, self._iterate(start, start, 0.0)))
+        estimate /= np.linalg.norm(estimate)
+        value, residual = next(self._steps(estimate, estimate, 0.0), (0.0, np.inf))
+        apart = self._steps(self._draws, estimate, value)
+        return estimate, bool(gap_is_confirmed(apart, value, residual, len(estimate)))
+
+    def _steps(self, start: np.ndarray, known: np.ndarray, value: float) -> Steps:
+        return (step[1:] for _, step in zip(self._budget, self._iterate(start, known, value)))
 
     def _iterate(self, start: np.ndarray, known: np.ndarray, value: float):
         earlier, current, length = 0.0, start / np.linalg.norm(start), 0.0
@@ -146,17 +144,18 @@ class _HeldGraph:
             earlier, current = current, rest / length
 
 
-def _kinds_of_node(count: int, here: np.ndarray, there: np.ndarray) -> np.ndarray:
-    """The coarsest grouping in which nodes of one kind have equally many neighbours of each kind."""
+def _kinds_of_node(count: int, here: np.ndarray, there: np.ndarray, budget: Iterator[int]) -> np.ndarray:
+    """The classes of ``paysift.graph.refinement``, as far as the ``budget`` of rounds goes."""
     kind, draw = np.zeros(count, int), np.random.default_rng(0)
-    while True:
+    for _ in budget:
         own, as_neighbour = draw.integers(2**64, size=(2, kind.max() + 1), dtype=np.uint64)
         signature = own[kind]
         np.add.at(signature, here, as_neighbour[kind[there]])
         finer = np.unique(signature, return_inverse=True)[1]
         if finer.max() == kind.max():
-            return kind
+            break
         kind = finer
+    return kind
 
 
 def _numbered(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -10,66 +10,36 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
-from typing import Protocol, TypeVar
+from collections.abc import Iterator
 
 from pyspark import cloudpickle
 
 # These functions travel with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Vector = TypeVar("Vector")
+# The diagonal and the off-diagonal entry of each step. The first two are the start vector's value and residual.
 Steps = Iterator[tuple[float, float]]
 
+# The largest Euclidean distance of a confirmed estimate from the true vector.
 TOLERANCE = 1e-5
-
 # The residuals to aim for, as a share of the eigenvalue. The second is for narrow gaps, and is near rounding level.
-_AIMS = (1e-9, 1e-14)
+FIRST_AIM, FINE_AIM = 1e-9, 1e-14
+
 # The chance that a random vector misses the second eigenvector by so much that the test passes wrongly.
 _RISK = 1e-5
 
 
 class NotConverged(RuntimeError):
-    """The scores had not settled when the allowed steps or the precision of doubles ran out."""
-
-
-class Graph(Protocol[Vector]):
-    """A connected graph that can multiply vectors by its adjacency matrix."""
-
-    node_count: int
-
-    def steps(self, start: Vector) -> Steps:
-        """The diagonal and off-diagonal entry of each Lanczos step. The first two are the value and residual."""
+    """A ring's scores had not settled when the allowed steps or the precision of doubles ran out."""
 
-    def combination(self, weights: Sequence[float]) -> Vector:
-        """The weighted sum of the basis vectors of the last ``steps``, at unit length."""
+    def __str__(self) -> str:
+        return "Eigenvector centrality did not settle: too few steps, or the two largest eigenvalues are too close."
 
-    def steps_apart_from(self, estimate: Vector, value: float) -> Steps:
-        """Steps from a random vector, for the matrix less ``value`` times the projection on ``estimate``."""
 
-
-def principal_vector(graph: Graph[Vector], start: Vector, tolerance: float, max_steps: int) -> Vector:
-    """A unit vector within ``tolerance`` of the principal eigenvector, or ``NotConverged``."""
-    budget = iter(range(max_steps))
-
-    def limited(steps: Steps) -> Steps:
-        yield from (step for _, step in zip(budget, steps))
-        raise NotConverged(f"Eigenvector centrality did not settle within {max_steps} steps.")
-
-    estimate = start
-    for aim in _AIMS:
-        estimate = graph.combination(_settled_weights(limited(graph.steps(estimate)), aim))
-        value, residual = next(limited(graph.steps(estimate)))
-        ceiling = value - max(residual, math.ulp(value)) / tolerance
-        if _stays_below(limited(graph.steps_apart_from(estimate, value)), ceiling, graph.node_count):
-            return estimate
-    raise NotConverged("The two largest eigenvalues are too close to tell their vectors apart.")
-
-
-def _settled_weights(steps: Steps, aim: float) -> list[float]:
+def settled_weights(steps: Steps, aim: float) -> list[float] | None:
+    """The combination of the basis vectors whose residual meets ``aim``; ``None`` if the steps end before."""
     diagonal, beside, next_look = [], [], 1
-    while True:
-        entry, length = next(steps)
+    for entry, length in steps:
         diagonal.append(entry)
         if len(diagonal) >= next_look or length <= math.sqrt(aim) * diagonal[0]:
             value, weights = _top_eigenpair(diagonal, beside)
@@ -77,17 +47,23 @@ def _settled_weights(steps: Steps, aim: float) -> list[float]:
                 return weights
             next_look = 1.05 * len(diagonal)
         beside.append(length)
+    return None
+
 
+def gap_is_confirmed(steps: Steps, value: float, residual: float, node_count: int) -> bool | None:
+    """Whether an estimate of this ``value`` and ``residual`` is within the tolerance; ``None`` if the steps end before.
 
-def _stays_below(steps: Steps, ceiling: float, node_count: int) -> bool:
-    """Whether all eigenvalues are below ``ceiling``. The share of one above it would grow at least by ``growth``."""
+    The steps start at a random vector, for the matrix less ``value`` times the projection on the estimate. All its
+    eigenvalues have to be below a ceiling, and the share of one above that would grow at least by ``growth``.
+    """
+    ceiling = value - max(residual, math.ulp(value)) / TOLERANCE
     earlier, growth, last_length = 0.0, 1.0, 0.0
-    while True:
-        entry, length = next(steps)
+    for entry, length in steps:
         grown = (ceiling - entry) * growth - last_length * earlier
         if grown <= 0 or grown * _RISK > length * math.sqrt(node_count):
             return grown > 0
         earlier, growth, last_length = growth, grown / length, length
+    return None
 
 
 def _top_eigenpair(diagonal: list[float], beside: list[float]) -> tuple[float, list[float]]:

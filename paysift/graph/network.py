@@ -11,8 +11,7 @@ from paysift.columns import COMPANY
 from paysift.functions.numeric import as_flag
 from paysift.graph.components import COMPONENT, connected_components
 from paysift.graph.edges import degrees
-from paysift.graph.eigenvector import eigenvector_centrality, small_ring_centrality
-from paysift.operators.frames import union_all
+from paysift.graph.eigenvector import MAX_STEPS, eigenvector_centrality, small_ring_centrality
 from paysift.session import max_group_rows, task_count
 from paysift.skew.groups import Groups, per_group
 from paysift.skew.joins import Lookup, attach
@@ -26,8 +25,8 @@ class Network:
     """
 
     def __init__(self, edges: DataFrame):
-        self.edges, edge_count = checkpoint_counting(edges)
-        blocks = 1 if edge_count <= max_group_rows(edges.sparkSession) else task_count(edges.sparkSession, edge_count)
+        spark, (self.edges, self.edge_count) = edges.sparkSession, checkpoint_counting(edges)
+        blocks = 1 if self.edge_count <= max_group_rows(spark) else task_count(spark, self.edge_count)
         labels = connected_components(self.edges, blocks)
         self.nodes = checkpoint(degrees(self.edges).join(labels, COMPANY))
 
@@ -64,12 +63,10 @@ class Network:
         fits = F.col("edge_count") <= max_group_rows(self.edges.sparkSession)
         return sized.where(fits), sized.where(~fits)
 
-    def eigenvector_centrality(self) -> DataFrame:
+    def eigenvector_centrality(self, max_steps: int = MAX_STEPS) -> DataFrame:
         """Every node's score within its own component; see ``paysift.graph.eigenvector``."""
         small, large = self.edges_by_size()
-        names = [row[COMPONENT] for row in large.select(COMPONENT).distinct().collect()]
-        spread = (eigenvector_centrality(large.where(F.col(COMPONENT) == name)) for name in names)
-        return union_all([small_ring_centrality(small), *spread])
+        return small_ring_centrality(small, max_steps).union(eigenvector_centrality(large, max_steps))
 
     def split_nodes(self) -> DataFrame:
         """The nodes, with ``in_largest`` telling the main network from the rest."""
@@ -116,11 +113,10 @@ class Component:
         share = F.col("degree") / (self.node_count - 1)
         return self.nodes.select(COMPANY, "degree", share.alias("degree_centrality"))
 
-    def eigenvector_centrality(self) -> DataFrame:
+    def eigenvector_centrality(self, max_steps: int = MAX_STEPS) -> DataFrame:
         """Each member's score; see ``paysift.graph.eigenvector``."""
-        if self.edge_count <= max_group_rows(self.nodes.sparkSession):
-            return checkpoint(small_ring_centrality(self.edges()))
-        return eigenvector_centrality(checkpoint(self.edges().drop(COMPONENT)))
+        fits_task = self.edge_count <= max_group_rows(self.nodes.sparkSession)
+        return (small_ring_centrality if fits_task else eigenvector_centrality)(self.edges(), max_steps)
 
 
 def best_connected() -> Column:

@@ -53,9 +53,9 @@ def degree_leaders(component: Component, k: int = 5) -> DataFrame:
     return top(component.degree_centrality(), k, [F.desc("degree"), COMPANY])
 
 
-def eigenvector_leaders(component: Component, k: int = 5) -> DataFrame:
+def eigenvector_leaders(component: Component, k: int = 5, max_steps: int = 1000) -> DataFrame:
     """The ``k`` most influential members. Scores that differ only by rounding noise are ordered by id."""
-    return top(component.eigenvector_centrality(), k, [F.round(SCORE, 10).desc(), COMPANY])
+    return top(component.eigenvector_centrality(max_steps), k, [F.round(SCORE, 10).desc(), COMPANY])
 
 
 def central_node(component: Component, by: str) -> DataFrame:
