@@ -1,9 +1,13 @@
 """Groups of accounts whose payments go round and lead back to the payer: the strongly connected components.
 
 Arrows that lie on no circle are cut away until the graph falls into parts that fit a task, where one depth-first
-search finishes each. In a larger part, every node learns the lowest hash that reaches it and the lowest that it
-reaches. Where the two are the same node, that node's group is complete. No group spans nodes that differ in either,
-so the arrows between them go (Yan et al., "Pregel Algorithms for Graph Connectivity Problems", 2014).
+search finishes each. A larger part is first trimmed of accounts that only pay or are only paid. Then every node learns
+the lowest hash that reaches it and the lowest that it reaches. Where the two are the same node, that node's group is
+complete. No group spans nodes that differ in either, so the arrows between them go (Yan et al., "Pregel Algorithms for
+Graph Connectivity Problems", 2014).
+
+Whatever reaches a node's mark reaches the node too, so after each hop it jumps to the mark of its mark. Whole stretches
+of a path then change marks at once, and a long circle takes rounds in proportion to the logarithm of its length.
 """
 
 from __future__ import annotations
@@ -19,10 +23,13 @@ from paysift.graph.network import Network
 from paysift.graph.rings import with_standing
 from paysift.operators.frames import union_all
 from paysift.skew.joins import Lookup, attach
-from paysift.sources.workspace import checkpoint, checkpoint_counting
+from paysift.sources.workspace import checkpoint, checkpoint_counting, checkpoint_measuring, size_in_bytes
 
 GROUP = "group_id"
 
+# Trimming takes one hop off each loose end, so it goes on only while it removes this share of the arrows.
+_TRIMMED_SHARE = 0.1
+
 
 def circular_payment_groups(payments: DataFrame, companies: DataFrame) -> DataFrame:
     """Every member of a group with the group's size and flagged members, and what it paid to the other members."""
@@ -48,6 +55,7 @@ def circles(arrows: DataFrame) -> DataFrame:
         if not arrow_count:
             return union_all(found)
 
+        arrows = _trimmed(arrows, arrow_count)
         marks = _lowest_both_ways(arrows)
         is_complete = F.col("marks")[0] == F.col("marks")[1]
         names = marks.where(is_complete).groupBy("marks").agg(F.min(COMPANY).alias(GROUP))
@@ -55,22 +63,48 @@ def circles(arrows: DataFrame) -> DataFrame:
         arrows = _within(arrows, marks.where(~is_complete), "marks").drop("marks")
 
 
+def _trimmed(arrows: DataFrame, arrow_count: int) -> DataFrame:
+    """Without most arrows of nodes that have none coming in or none going out."""
+    while True:
+        ways = _both_ways(arrows).groupBy(COMPANY).agg((F.min("way") < F.max("way")).alias("passes_on"))
+        arrows, left = checkpoint_counting(_within(arrows, ways.where("passes_on"), "passes_on").drop("passes_on"))
+        if left >= (1 - _TRIMMED_SHARE) * arrow_count or not left:
+            return arrows
+        arrow_count = left
+
+
 def _lowest_both_ways(arrows: DataFrame) -> DataFrame:
     """Each node with its two ``marks``. Only those that have just improved are passed on."""
-    both_ways = F.stack(F.lit(2), F.lit(0), "src", "dst", F.lit(1), "dst", "src").alias("way", COMPANY, "next")
-    arcs, keys = arrows.select(both_ways), ("way", COMPANY)
-    own = F.struct(F.xxhash64(COMPANY).alias("hash"), COMPANY).alias("mark")
-    nodes = arcs.select(COMPANY).distinct().select(F.explode(F.lit([0, 1])).alias("way"), COMPANY, own)
-    improved = Lookup.of(nodes, *keys)
-    marks = improved.table
-    while improved.size:
-        offers = attach(arcs, improved, how="inner").groupBy("way", "next").agg(F.min("mark")).toDF(*keys, "offer")
-        compared = checkpoint(marks.join(offers, list(keys), "left"))
-        marks = compared.select(*keys, F.least("mark", "offer").alias("mark"))
-        better = compared.where(F.col("offer") < F.col("mark"))
-        improved = Lookup.of(better.select(*keys, F.col("offer").alias("mark")), *keys)
-    pair = F.array(F.min_by("mark", "way"), F.max_by("mark", "way"))
-    return checkpoint(marks.groupBy(COMPANY).agg(pair.alias("marks")))
+    arcs, keys = _both_ways(arrows), ("way", COMPANY)
+    own = F.struct(F.xxhash64(COMPANY).alias("hash"), COMPANY)
+    nodes = arcs.select(COMPANY).distinct().select(F.explode(F.lit([0, 1])).alias("way"), COMPANY, own.alias("mark"))
+    start = Lookup.of(nodes.withColumn("is_new", F.lit(True)), *keys)
+    marks = start.table
+    while True:
+        improved = Lookup(marks.where("is_new"), keys, start.size)
+        offers = attach(arcs, improved, how="inner").select("way", "next", "mark").toDF(*keys, "offer")
+        followed = marks.select("way", f"mark.{COMPANY}", F.lit(True).alias("is_followed"))
+        hopped = union_all([marks, offers, followed]).groupBy(*keys).agg(
+            F.least(F.min("mark"), F.min("offer")).alias("mark"),
+            (F.min("offer") < F.min("mark")).eqNullSafe(True).alias("is_new"),
+            F.bool_or("is_followed").alias("is_followed"),
+        )
+        gives_way = F.col("is_followed") & (F.col("mark") != own)
+        hopped, measured = checkpoint_measuring(hopped, new=F.count_if("is_new"), size=size_in_bytes(hopped, gives_way))
+        if not measured["new"]:
+            pair = F.array(F.min_by("mark", "way"), F.max_by("mark", "way"))
+            return checkpoint(hopped.groupBy(COMPANY).agg(pair.alias("marks")))
+
+        # Every offer was some node's mark before the hop, so the marks in use are among those that were followed.
+        beaten = hopped.where(gives_way).select("way", own, "mark").toDF("way", "mark", "further")
+        jumped = attach(hopped, Lookup(beaten, ("way", "mark"), measured["size"]))
+        is_new = F.col("is_new") | F.isnotnull("further")
+        marks = jumped.select(*keys, F.coalesce("further", "mark").alias("mark"), is_new.alias("is_new"))
+
+
+def _both_ways(arrows: DataFrame) -> DataFrame:
+    """Each arrow from a node to the ``next``, forwards as ``way`` 0 and backwards as 1."""
+    return arrows.selectExpr(f"stack(2, 0, src, dst, 1, dst, src) AS (way, {COMPANY}, next)")
 
 
 def _within(arrows: DataFrame, nodes: DataFrame, label: str) -> DataFrame:

@@ -1,24 +1,30 @@
 """The graph algorithms against brute force."""
 
 import random
+from bisect import bisect_left
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paysift.graph import components, rings
 from paysift.graph.circles import circles
 from paysift.graph.clusters import ClusterLimits, tight_clusters
 from paysift.graph.distances import distances_from
 from paysift.graph.edges import trade_edges
-from paysift.graph.eigenvector import eigenvector_centrality
+from paysift.graph.eigenvector import eigenvector_centrality, small_ring_centrality
 from paysift.graph.lanczos import NotConverged
 from paysift.graph.network import Network
+from paysift.graph.refinement import equitable_classes, quotient_edges
 from paysift.plans import networks
 from paysift.queries import graphs, graphs_sql
 from paysift.session import GROUP_ROWS_SETTING, session_settings
-from tests.helpers import companies, company, payment, payments, rows_of, run_sql, write_data_folder
+from paysift.sources.workspace import checkpoint_measuring
+from tests.helpers import companies, company, counting_jobs, payment, payments, rows_of, run_sql, write_data_folder
 
 
 def graph(spark, pairs):
@@ -149,13 +155,58 @@ def test_long_chains_follow_the_sine_formula(spark):
 def test_distant_hubs_share_the_score_only_if_they_are_exactly_alike(spark):
     scores = dict(rows_of(Network(graph(spark, two_hubs(9, 9, 60))).eigenvector_centrality()))
     assert scores["hubA"] == scores["hubB"] > 0.49
-    with pytest.raises(Exception, match="NotConverged"):
+    with pytest.raises(NotConverged):
         rows_of(Network(graph(spark, [*two_hubs(9, 9, 60), ("m0025", "twig")])).eigenvector_centrality())
 
 
-def test_unsettled_scores_are_an_error(spark):
+@pytest.mark.parametrize("task_rows", ["200000", "10000"], ids=["in one task", "spread"])
+def test_large_mirrored_hubs_share_the_score_on_both_plans(spark, task_rows):
+    with session_settings(spark, {GROUP_ROWS_SETTING: task_rows}):
+        leaders = rings.eigenvector_leaders(Network(graph(spark, two_hubs(5000, 5000, 7))).component(1), k=2)
+    assert rows_of(leaders) == [(1, "hubA", pytest.approx(0.5, abs=1e-4)), (2, "hubB", pytest.approx(0.5, abs=1e-4))]
+
+
+def test_unsettled_scores_are_an_error_at_the_same_step_on_both_plans(spark):
+    pairs = list(pairwise(names("n", 9)))
+    chain = graph(spark, pairs).withColumn("component_id", F.lit("n")).checkpoint()
+
+    def settles(solver, steps: int) -> bool:
+        try:
+            return dict(rows_of(solver(chain, steps))) == pytest.approx(true_scores(pairs))
+        except NotConverged:
+            return False
+
+    needed = bisect_left(range(64), True, key=partial(settles, small_ring_centrality))
+    assert needed > 5 and settles(eigenvector_centrality, needed) and not settles(eigenvector_centrality, needed - 1)
+
+
+def test_more_large_rings_take_no_more_jobs_and_none_is_collected(spark):
+    shapes = [list(pairwise("abcde")), [("a", leaf) for leaf in "bcdef"], [*combinations("abc", 2), "cd"]]
+
+    def solve(count: int) -> int:
+        edges = [(f"{n}{left}", f"{n}{right}", str(n)) for n in range(count) for left, right in shapes[n % 3]]
+        table = spark.createDataFrame(edges, "src string, dst string, component_id string")
+        with counting_jobs(spark) as jobs, patch.object(type(table), "collect", side_effect=AssertionError):
+            scores = eigenvector_centrality(table)
+        expected = {f"{n}{node}": score for n in range(count) for node, score in true_scores(shapes[n % 3]).items()}
+        assert dict(rows_of(scores)) == pytest.approx(expected)
+        return len(jobs)
+
+    assert solve(90) < 1.2 * solve(3)
+
+
+def test_colour_refinement_merges_exactly_the_nodes_that_are_alike(spark, either_plan):
+    shapes = {"chain": list(pairwise("abcdef")), "cycle": list(pairwise("wxyzw")), "kite": ["AB", "BC", "AC", "CD"]}
+    rows = [(name, *sorted(pair)) for name, pairs in shapes.items() for pair in pairs]
+    edges = spark.createDataFrame(rows, "component_id string, src string, dst string")
+    classes = equitable_classes(edges, max_rounds=3)
+    expected = {"AB": 2, "C": 2, "D": 2, "af": 3, "be": 3, "cd": 3, "wxyz": 1}
+    assert rows_of(classes) == sorted((node, kind[0], len(kind), expected[kind]) for kind in expected for node in kind)
+    assert {src + dst: weight for src, dst, weight in rows_of(quotient_edges(edges, classes))} == pytest.approx(
+        {"AA": 0.5, "AC": 2**0.5, "CD": 1, "ab": 1, "bc": 1, "cc": 0.5, "ww": 1}
+    )
     with pytest.raises(NotConverged):
-        eigenvector_centrality(graph(spark, pairwise(names("n", 40))), max_steps=3)
+        equitable_classes(edges, max_rounds=1)
 
 
 def test_degree_and_eigenvector_may_pick_different_centres(spark):
@@ -204,6 +255,7 @@ def test_rings_of_the_supplied_tables(spark, medium_dir):
         graphs.suspicious_clusters,
         graphs.circular_payment_groups,
         networks.ring_case_files,
+        networks.network_layout,
     ],
 )
 def test_an_empty_graph_has_no_findings(spark, empty_dir, query):
@@ -240,6 +292,25 @@ def test_circles_agree_with_brute_force(spark, task_rows):
         assert rows_of(circles(spark.createDataFrame(arrows, ["src", "dst"]))) == circles_by_brute_force(arrows)
 
 
+def circles_and_rounds(spark, arrows) -> tuple[list, int]:
+    rounds = patch("paysift.graph.circles.checkpoint_measuring", wraps=checkpoint_measuring)
+    with session_settings(spark, {GROUP_ROWS_SETTING: "25"}), rounds as hops:
+        return rows_of(circles(spark.createDataFrame(arrows, ["src", "dst"]))), hops.call_count
+
+
+def test_a_long_circle_takes_logarithmically_many_rounds(spark):
+    circle = names("n", 10_000)
+    found, rounds = circles_and_rounds(spark, list(pairwise([*circle, circle[0]])))
+    assert found == [(node, "n0000") for node in circle]
+    assert rounds <= 2.5 * np.log2(len(circle))
+
+
+def test_trees_are_trimmed_away_before_any_mark_travels(spark, either_plan):
+    tree = [(f"t{child // 2}", f"t{child}") for child in range(2, 64)]
+    found, rounds = circles_and_rounds(spark, [("a", "b"), ("b", "a"), ("b", "t1"), *tree])
+    assert (found, rounds) == ([("a", "a"), ("b", "a")], 2)
+
+
 def test_a_circle_may_be_of_any_length_and_counts_only_its_inner_payments(spark, tmp_path):
     circle = names("n", 5000)
     rows = [payment(*pair, amount=None) for pair in pairwise([*circle, circle[0], "outside"])]
