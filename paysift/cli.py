@@ -29,6 +29,10 @@ _OPTIONS = {
     "member": {"help": "id of any member of the ring, in place of its rank"},
     "part": {"help": "what to show of the ring", "choices": CASE_PARTS},
     "as_parquet": {"help": "write Parquet instead of CSV", "action": "store_true"},
+    "as_csv": {"help": "write CSV instead of Parquet", "action": "store_true"},
+    "in_place": {"help": "follow the payments' files without a copy; none may change", "action": "store_true"},
+    "seed": {"help": "number that fixes the positions", "type": int},
+    "statement": {"help": "the SQL statement to run"},
     "month": {"help": "month to report, as YYYY-MM"},
     "redo": {"help": "months to report again, as YYYY-MM", "nargs": "+"},
     "days": {"help": "days to look at, as YYYY-MM-DD", "nargs": "+", "type": dt.date.fromisoformat},

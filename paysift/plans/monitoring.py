@@ -1,7 +1,8 @@
 """Runs the live jobs until they have caught up, and returns their stored results.
 
 With ``inbox_dir`` a job reads the deliveries in that folder. Without, it follows the payments of the data
-folder, in several batches. Called again with the same ``output_dir``, it resumes with what has been added since.
+folder in several batches, through a copy or ``in_place`` (see ``Inbox.following``). Called again with the same
+``output_dir``, it resumes with what has been added since.
 """
 
 from __future__ import annotations
@@ -21,34 +22,50 @@ SCORING_START = dt.date(2023, 10, 1)
 
 
 def stream_clean_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox_dir: str | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Clean payments as they arrive, into a table without repeats."""
-    folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, "clean_transactions")
+    folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, in_place, "clean_transactions")
     return monitors.clean_transactions(inbox.stream(), folder).catch_up()
 
 
 def stream_flagged_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox_dir: str | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Raise an alert for every arriving payment of a fraud-flagged or blacklisted company."""
-    folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, "flagged_alerts")
+    folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, in_place, "flagged_alerts")
     return monitors.flagged_alerts(inbox.stream(), load_companies(spark, data_dir), folder).catch_up()
 
 
 def stream_off_hours_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox_dir: str | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Keep the table of hours outside office time that have reached twelve payments."""
-    folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, "off_hours_bursts")
+    folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, in_place, "off_hours_bursts")
     return monitors.off_hours_bursts(inbox.stream(), folder).catch_up()
 
 
 def stream_promo_misuse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox_dir: str | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Keep the list of buyers that reuse a promotion with one seller within 30 days."""
-    folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, "promo_misuse")
+    folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, in_place, "promo_misuse")
     return monitors.promo_misuse(inbox.stream(), folder).catch_up()
 
 
@@ -58,27 +75,32 @@ def stream_baseline_scoring(
     output_dir: str | None = None,
     inbox_dir: str | None = None,
     start: dt.date = SCORING_START,
+    in_place: bool = False,
 ) -> DataFrame:
     """Score the payments from ``start`` on against the baselines of the data folder's earlier payments."""
-    folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, f"baseline_scores_from_{start}")
+    folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, in_place, f"baseline_scores_from_{start}")
     baselines = scoring.stored_baselines(load_payments(spark, data_dir), start, folder)
     return scoring.baseline_scores(inbox.stream(), baselines, start, folder).catch_up()
 
 
 def upsert_latest_payments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox_dir: str | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Merge each new delivery into the table of the current state of every payment."""
-    folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, "latest_payments")
+    folder, inbox = _prepare(spark, data_dir, output_dir, inbox_dir, in_place, "latest_payments")
     table = upsert.latest_payments(folder)
     upsert.merge_pending(table, inbox)
     return table.read()
 
 
 def _prepare(
-    spark: SparkSession, data_dir: str, output_dir: str | None, inbox_dir: str | None, name: str
+    spark: SparkSession, data_dir: str, output_dir: str | None, inbox_dir: str | None, in_place: bool, name: str
 ) -> tuple[Folder, Inbox]:
     folder = output_folder(spark, output_dir, "live") / name
     if inbox_dir:
         return folder, Inbox(Folder(spark, str(inbox_dir)))
-    return folder, Inbox.following(spark, data_dir, folder)
+    return folder, Inbox.following(spark, data_dir, folder, in_place)

@@ -1,7 +1,7 @@
 """Keeps the timing features of all payments current as deliveries arrive.
 
 A new payment moves its buyer's medians and spreads, so the flags of that buyer's older payments may change, but
-nobody else's. A delivery therefore reads only its own buyers' buckets, and stores only the rows that changed.
+nobody else's. A delivery therefore reads only its own buyers' payments, and stores only the rows that changed.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paysift.columns import BUYER, PAYMENT_DETAILS
+from paysift.columns import BUYER, PAYMENT_DETAILS, PAYMENT_ID
 from paysift.functions.payments import DIGEST, payment_digest
 from paysift.operators.behaviour import BURST_FLAGS, GAP, transaction_frequency_metrics
 from paysift.operators.frames import union_all
@@ -29,7 +29,8 @@ class FeatureStore:
         schema = StructType(details).add(DIGEST, "binary").add(GAP, "double")
         for flag in BURST_FLAGS:
             schema.add(flag, "integer")
-        self._table = KeyedTable(folder, schema, keys=[BUYER, DIGEST], bucket_by=[BUYER])
+        # Payments without a buyer do not affect each other, so a new one need not read them all.
+        self._table = KeyedTable(folder, schema, keys=[BUYER, DIGEST], bucket_by=[F.coalesce(BUYER, PAYMENT_ID)])
 
     def metrics(self) -> DataFrame:
         """The features as they are now. Later deliveries do not change the rows of this DataFrame."""
@@ -37,7 +38,7 @@ class FeatureStore:
 
     def apply(self, delivery: DataFrame) -> None:
         """Add raw payments. Those that are stored already change nothing."""
-        held = self._table.read(near=delivery)
+        held = checkpoint(self._table.read(near=delivery))
         arrived = delivery.select(*PAYMENT_DETAILS, payment_digest()).distinct()
         new = checkpoint(arrived.join(held, DIGEST, "left_anti"))
         histories = attach(held, Lookup.of(new.select(BUYER).distinct(), BUYER), how="left_semi")

@@ -26,35 +26,40 @@ class Inbox:
     deliveries_per_batch: int = 1
 
     @classmethod
-    def following(cls, spark: SparkSession, data_dir: str, folder: Folder, deliveries: int = 3) -> Inbox:
+    def following(
+        cls, spark: SparkSession, data_dir: str, folder: Folder, in_place: bool = False, deliveries: int = 3
+    ) -> Inbox:
         """An inbox with every payment that a data folder holds now, for a job that keeps its state in ``folder``.
 
-        A table of at least ``deliveries`` Parquet files is its own inbox, and may only gain files. Any other is dealt
-        out to that many deliveries below ``folder``, and may also be rewritten with more rows. A record of the files
-        seen tells a later call what is new, or raises ``HistoryChanged``.
+        What the table has gained is dealt out to ``deliveries`` below ``folder``, so it may also be compacted or
+        rewritten with more rows. With ``in_place`` nothing is copied or compared: a folder of Parquet files is its own
+        inbox, and may only gain files. A table that may have lost delivered rows raises ``HistoryChanged``.
         """
         source, replay = locate_table(spark, data_dir, TRANSACTIONS), cls(folder / "replayed_deliveries")
         if not source.exists():
             raise SchemaError(f"{TRANSACTIONS}: nothing at {source.path}")
         files, records = source.files(), (folder / "source_files").names()
-        is_inbox = not source.is_csv and source.is_folder() and len(source.names()) == len(files) >= deliveries
-        seen = {"in_place": is_inbox, "files": {}}
+        if in_place and (source.is_csv or not source.is_folder() or len(source.names()) != len(files)):
+            raise ValueError(f"Only a flat folder of Parquet files can be followed in place, not {source.path}.")
+        seen = {"in_place": in_place, "files": {}}
         if records:
             seen = json.loads((folder / "source_files" / records[-1]).read_text())
+        if seen["in_place"] != in_place:
+            raise ValueError(f"The job in {folder.path} was started with in_place={seen['in_place']}.")
 
         if files != seen["files"]:
             payments, delivered = read_table(spark, data_dir, TRANSACTIONS), replay.read(*seen.get("deliveries", []))
             is_rewritten = not seen["files"].items() <= files.items()
-            if is_rewritten and (seen["in_place"] or not delivered.subtract(payments).isEmpty()):
+            if is_rewritten and (in_place or not delivered.subtract(payments).isEmpty()):
                 raise HistoryChanged(f"Delivered files of {source.path} have changed. Start again in a new folder.")
-            if not seen["in_place"]:
+            if not in_place:
                 replay._deal(payments.subtract(delivered) if records else payments, len(records), deliveries)
             record = json.dumps({**seen, "files": files, "deliveries": replay.deliveries()})
             (folder / "source_files" / f"{len(records):06d}.json").publish_text(record)
 
-        file_count = len(files if seen["in_place"] else replay.folder.files())
+        file_count = len(files if in_place else replay.folder.files())
         batch = min(max(file_count // deliveries, 1), cls.files_per_batch)
-        return cls(source, batch, batch) if seen["in_place"] else cls(replay.folder, batch)
+        return cls(source, batch, batch) if in_place else cls(replay.folder, batch)
 
     def deliveries(self) -> list[str]:
         """The names of the complete deliveries, in order."""

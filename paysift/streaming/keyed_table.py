@@ -11,12 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paysift.operators.frames import union_all
 from paysift.session import shuffle_partitions
+from paysift.skew.joins import Lookup, attach
+from paysift.sources import skipping
 from paysift.sources.folders import Folder
+from paysift.sources.skipping import KEY_HASH
+from paysift.sources.workspace import checkpoint_measuring, size_in_bytes
 
 VERSION = "_version"
 _DELETED = "_deleted"
 _FEWEST_BUCKETS = 8
+_LOW_BITS = 40
 
 
 @dataclass
@@ -28,15 +34,19 @@ class _Manifest:
     labels: list[str] = field(default_factory=list)
     parts: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
 
+    def folders(self, buckets: Iterable[str]) -> list[str]:
+        return [f"{name}/{bucket}" for bucket in sorted(set(buckets)) for name, _ in self.parts.get(bucket, ())]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Each commit stores only the rows that changed, and a reader takes the newest row of each key.
 
-    Rows lie in buckets by a hash of ``bucket_by``, some of the keys or by default all, and are sorted by it within
-    a file. There are as many buckets as the first commit's session has shuffle partitions. A batch reads only the
-    buckets of its own keys. When a bucket has gathered ``fan_in`` parts of one size they are merged, so both the
-    parts to read and the times that a row is rewritten grow with the logarithm of the commits.
+    Rows lie in buckets by a hash of ``bucket_by``, which the keys must determine and which by default is all of them.
+    There are as many buckets as the first commit's session has shuffle partitions. A batch reads only the buckets of
+    its own keys, and of those only their pages (``paysift.sources.skipping``). When a bucket has gathered ``fan_in``
+    parts of one size they are merged, so both the parts to read and the times that a row is rewritten grow with the
+    logarithm of the commits.
 
     A commit counts once its manifest exists, and that is written last, so a stop at any point leaves the last
     complete state readable. There must be one writer at a time.
@@ -45,21 +55,20 @@ class KeyedTable:
     folder: Folder
     schema: StructType
     keys: Sequence[str]
-    bucket_by: Sequence[str] = ()
+    bucket_by: Sequence[Column | str] = ()
     fan_in: int = 8
     keeps_all_labels: bool = False
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those in the buckets into which the rows of ``near`` fall."""
+        """The current rows: all, or those that share their ``bucket_by`` with a row of ``near``, and perhaps more."""
         return self._newest(self.versions(near)).where(~F.col(_DELETED)).select(self.schema.names)
 
     def versions(self, near: DataFrame | None = None) -> DataFrame:
         """Like ``read``, but with replaced rows and each row's ``VERSION``, for a caller that groups by key anyway."""
         manifest = self._manifest()
-        buckets = set(manifest.parts)
-        if buckets and near is not None:
-            buckets &= {f"bucket={row[0]}" for row in near.select(self._bucket(manifest)).distinct().collect()}
-        return self._load(f"{name}/{bucket}" for bucket in buckets for name, _ in manifest.parts[bucket])
+        if near is None or not manifest.parts:
+            return self._load(manifest.folders(manifest.parts)).drop(KEY_HASH)
+        return self._rows_near(near, manifest).drop(KEY_HASH)
 
     def commit(self, label: str, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or replace ``rows``, one for each key, and remove the keys of those in ``delete_where``."""
@@ -99,17 +108,40 @@ class KeyedTable:
     def _manifest_file(self, version: int) -> Folder:
         return self.folder / "commits" / f"{version:010d}.json"
 
-    def _bucket(self, manifest: _Manifest) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by or self.keys), manifest.buckets).alias("bucket")
+    def _key_hash(self, manifest: _Manifest) -> Column:
+        """The bucket stands in its high bits, so that a key lies outside the ranges of all other buckets' files."""
+        plain = F.xxhash64(*self.bucket_by or self.keys)
+        return F.shiftleft(F.pmod(plain, manifest.buckets), _LOW_BITS) + F.shiftrightunsigned(plain, 64 - _LOW_BITS)
+
+    def _rows_near(self, near: DataFrame, manifest: _Manifest) -> DataFrame:
+        """Few keys become filters of the scans, and more are broadcast. Either way no other row reaches a shuffle."""
+        key_hash = self._key_hash(manifest)
+        hashes = near.select(key_hash.alias(KEY_HASH)).distinct()
+        touched = F.concat_ws(" ", F.collect_set(F.format_string("bucket=%d", F.shiftright(KEY_HASH, _LOW_BITS))))
+        hashes, measured = checkpoint_measuring(hashes, keys=F.count("*"), size=size_in_bytes(hashes), buckets=touched)
+        nearby = self._load(manifest.folders(measured["buckets"].split()))
+
+        def scan(wanted: Sequence[int]) -> DataFrame:
+            own = manifest.folders(f"bucket={value >> _LOW_BITS}" for value in wanted)
+            return skipping.only_hashes(self._load(own), key_hash, wanted)
+
+        if skipping.pays_off(nearby, measured["keys"]):
+            return union_all(map(scan, skipping.scans_for(sorted(value for (value,) in hashes.collect()))))
+        lookup = Lookup(hashes, (KEY_HASH,), measured["size"])
+        if lookup.fits_broadcast:
+            return attach(nearby.withColumn(KEY_HASH, key_hash), lookup, how="left_semi")
+        # Picking the rows of so many keys would cost the very shuffle that it is meant to spare.
+        return nearby
 
     def _store(self, name: str, rows: DataFrame, manifest: _Manifest) -> None:
         # Rebalancing gives a bucket one file, but shares that of a hot key among tasks.
-        bucketed = rows.select("*", self._bucket(manifest)).hint("rebalance", "bucket")
-        ordered = bucketed.sortWithinPartitions("bucket", *self.bucket_by or self.keys)
-        ordered.write.mode("overwrite").partitionBy("bucket").parquet((self.folder / "data" / name).path)
+        key_hash = self._key_hash(manifest)
+        bucketed = rows.withColumn("bucket", F.shiftright(key_hash, _LOW_BITS)).hint("rebalance", "bucket")
+        writer = skipping.sorted_writer(bucketed, key_hash, "bucket")
+        writer.mode("overwrite").parquet((self.folder / "data" / name).path)
 
     def _load(self, parts: Iterable[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(VERSION, "integer").add(_DELETED, "boolean")
+        schema = StructType(list(self.schema)).add(VERSION, "integer").add(_DELETED, "boolean").add(KEY_HASH, "long")
         return self.folder.spark.read.schema(schema).parquet(*((self.folder / "data" / part).path for part in parts))
 
     def _newest(self, versions: DataFrame) -> DataFrame:

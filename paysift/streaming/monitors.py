@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from paysift.columns import COMPANY, PAIR, PAYMENT_DETAILS, PROMOTION
 from paysift.functions.payments import DIGEST, OFFICE_HOURS, is_off_hours, payment_digest, uses_promotion
-from paysift.operators.cleaning import fill_promotion_id
+from paysift.operators.cleaning import drop_duplicate_rows, fill_promotion_id
 from paysift.operators.parties import flagged_companies, has_flagged_side, side_is_flagged, with_both_sides
 from paysift.operators.promotions import MAX_DAYS, MIN_USES, is_short_window_misuse, seller_usage
 from paysift.operators.rules import BURST_PAYMENTS, off_hours_traffic
 from paysift.skew.joins import Lookup, attach
 from paysift.sources.folders import Folder
+from paysift.sources.workspace import checkpoint
 from paysift.streaming.keyed_table import KeyedTable
 from paysift.streaming.live import LiveTable
 
@@ -49,8 +50,8 @@ def clean_transactions(stream: DataFrame, folder: Folder) -> LiveTable:
 def flagged_alerts(stream: DataFrame, companies: DataFrame, folder: Folder) -> LiveTable:
     """One alert for each payment of a flagged company, naming the ``flagged_side``.
 
-    The watch list is read when the job is set up. A restart picks up changes to it. Alerts are stored under their
-    payment's digest, so a copy raises no second one and the stream needs no state.
+    The watch list is read when the job is set up. A restart picks up changes to it. An alert is appended only if none
+    has its payment's digest, so a copy raises no second one and the stream needs no state.
     """
     buyer, seller = side_is_flagged("buyer"), side_is_flagged("seller")
     side = F.when(buyer & seller, "both").when(buyer, "buyer").otherwise("seller")
@@ -63,9 +64,14 @@ def flagged_alerts(stream: DataFrame, companies: DataFrame, folder: Folder) -> L
         if not watched.fits_broadcast:
             parties = Lookup.of(batch.select(F.explode(F.array(*PAIR)).alias(COMPANY)).distinct(), COMPANY)
             watched = Lookup.of(attach(watch_list.table, parties, how="left_semi"), COMPANY)
-        alerts.commit(label, with_both_sides(batch, watched).where(has_flagged_side()).select(columns).distinct())
+        sided = with_both_sides(batch, watched, before_shuffle=drop_duplicate_rows)
+        raised = checkpoint(sided.where(has_flagged_side()).select(columns).distinct())
+        alerts.commit(label, raised.join(alerts.versions(near=raised), DIGEST, "left_anti"))
 
-    return replace(LiveTable.updating(stream, alerts, commit), read=lambda: alerts.read().drop(DIGEST))
+    def read() -> DataFrame:
+        return alerts.versions().select(*PAYMENT_DETAILS, "flagged_side")
+
+    return replace(LiveTable.updating(stream, alerts, commit), read=read)
 
 
 def off_hours_bursts(

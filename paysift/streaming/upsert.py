@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from paysift.columns import PAYMENT_ID, UPDATED
 from paysift.operators.cleaning import fill_promotion_id
 from paysift.operators.frames import union_all
-from paysift.skew.joins import Lookup, attach
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import SCHEMAS, TRANSACTIONS
 from paysift.streaming.inbox import Inbox
@@ -36,12 +35,9 @@ def merge_pending(table: KeyedTable, inbox: Inbox) -> list[str]:
 
 def winning_rows(delivery: DataFrame, table: KeyedTable) -> DataFrame:
     """The rows of a delivery that are new to the table or beat the stored row of their payment."""
-    ids = Lookup.of(delivery.select(PAYMENT_ID).distinct(), PAYMENT_ID)
-    # A small delivery only needs the stored rows of its own ids. Picking those of a large one costs a shuffle.
-    nearby = table.versions(near=ids.table)
-    held = attach(nearby, ids, how="left_semi") if ids.fits_broadcast else nearby
     # Delivered rows have no version, so one that equals the stored row loses. Each task keeps only its best
     # row of an id before the shuffle.
     best_first = Window.partitionBy(PAYMENT_ID).orderBy(*map(F.desc_nulls_last, (*_PRECEDENCE, VERSION)))
-    contest = union_all([fill_promotion_id(delivery), held]).withColumn("place", F.row_number().over(best_first))
+    contest = union_all([fill_promotion_id(delivery), table.versions(near=delivery)])
+    contest = contest.withColumn("place", F.row_number().over(best_first))
     return contest.where((F.col("place") == 1) & F.col(VERSION).isNull()).select(delivery.columns)

@@ -16,7 +16,17 @@ from paysift.sources.tables import read_table
 from paysift.streaming import monitors, upsert
 from paysift.streaming.inbox import HistoryChanged, Inbox
 from paysift.streaming.keyed_table import KeyedTable
-from tests.helpers import arrow_table, assert_same_table, company, deliver, payment, rows_of, run_sql, write_data_folder
+from tests.helpers import (
+    arrow_table,
+    assert_same_table,
+    company,
+    deliver,
+    payment,
+    payments,
+    rows_of,
+    run_sql,
+    write_data_folder,
+)
 
 DAY = 86_400
 
@@ -92,19 +102,29 @@ def test_a_table_that_lost_delivered_rows_is_an_error(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [monitoring.stream_clean_transactions, monitoring.upsert_latest_payments])
-def test_a_table_of_many_files_is_followed_in_place(spark, tmp_path, job):
+def test_a_table_can_be_followed_in_place(spark, tmp_path, job):
     table, rows = tmp_path / "data" / f"{TRANSACTIONS}.parquet", [payment(promotion="P") for _ in range(8)]
     table.mkdir(parents=True)
     for count in (6, 8):
         for number in range(len(list(table.iterdir())), count):
             pq.write_table(arrow_table(TRANSACTIONS, [rows[number]]), table / f"{number}.parquet")
-        assert rows_of(job(spark, tmp_path / "data", tmp_path / "output")) == rows[:count]
+        assert rows_of(job(spark, tmp_path / "data", tmp_path / "output", in_place=True)) == rows[:count]
     assert not list(tmp_path.rglob("replayed_deliveries"))
     (table / "0.parquet").unlink()
     with pytest.raises(HistoryChanged):
+        job(spark, tmp_path / "data", tmp_path / "output", in_place=True)
+    with pytest.raises(ValueError, match="in_place=True"):
         job(spark, tmp_path / "data", tmp_path / "output")
 
 
+def test_a_table_may_be_compacted_however_many_files_it_has(spark, tmp_path):
+    rows = [payment(promotion="P") for _ in range(40)]
+    for count, files in [(30, 6), (30, 1), (40, 4)]:
+        table = Folder(spark, str(tmp_path / "data" / f"{TRANSACTIONS}.parquet"))
+        table.write(payments(spark, rows[:count]).repartition(files))
+        assert rows_of(monitoring.upsert_latest_payments(spark, tmp_path / "data", tmp_path / "output")) == rows[:count]
+
+
 def test_a_negative_zero_is_a_copy_of_zero(restartable):
     run = restartable(monitoring.stream_clean_transactions)
     assert run([payment(amount=0.0, id="p"), payment(amount=-0.0, id="p")]).count() == 1
@@ -113,7 +133,7 @@ def test_a_negative_zero_is_a_copy_of_zero(restartable):
 @pytest.mark.parametrize("job", [monitoring.upsert_latest_payments, monitoring.stream_baseline_scoring])
 def test_a_delivery_of_one_row_touches_one_bucket(restartable, monkeypatch, tmp_path, job):
     run = restartable(job)
-    run([payment(f"b{number}", at="2023-10-05") for number in range(200)])
+    run([payment(f"b{number}", at="2023-10-05", id=str(number)) for number in range(200)])
     before, reads, versions = set(tmp_path.rglob("bucket=*")), [], KeyedTable.versions
 
     def recording(table, near=None):
@@ -121,9 +141,10 @@ def test_a_delivery_of_one_row_touches_one_bucket(restartable, monkeypatch, tmp_
         return reads[-1]
 
     monkeypatch.setattr(KeyedTable, "versions", recording)
-    assert run([payment("b7", at="2023-10-06")]).count() == 201
+    restated = payment("b7", at="2023-10-06", id="7")
+    assert run([restated]).count() == (200 if job is monitoring.upsert_latest_payments else 201)
     *while_merging, final_result = (rows.count() for rows in reads)
-    assert 0 < sum(while_merging) < 50 < final_result
+    assert (sum(while_merging), final_result) == (1, 201)
     assert len(set(tmp_path.rglob("bucket=*")) - before) == 1
 
 
