@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from paysift.dataset import load_cleaned, store_cleaned
 from paysift.operators.frames import literal_rows, union_all
 from paysift.session import run_concurrently
-from paysift.sources.csv_files import find_records, read_lines
+from paysift.sources.csv_files import find_records
+from paysift.sources.csv_lines import read_lines
 from paysift.sources.csv_records import HEADER_LINE, parse_export
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import EXPORT_LINES, PAYMENT_TABLES, SCHEMAS, TRANSACTIONS
 from paysift.sources.tables import check_schemas, read_payment_tables, read_table
-from paysift.sources.workspace import checkpoint, output_folder
+from paysift.sources.workspace import checkpoint, folder_apart
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ def load_raw_exports(spark: SparkSession, data_dir: str, output_dir: str | None
     Records that do not fit their table, or name no known table, go to ``rejected_records``. The output is a
     data folder for the other jobs.
     """
-    output = _folder_apart(spark, data_dir, output_dir, "exports")
+    output = folder_apart(spark, data_dir, output_dir, "exports")
     return _load(read_table(spark, data_dir, EXPORT_LINES), F.lit(1), output)["line_account"]
 
 
@@ -40,20 +41,27 @@ def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     A table's files are ``<table>.csv``, or lie in a folder named ``<table>``, ``<table>.csv`` or ``<key>=<table>``.
     A record may span lines. A line at which no valid record starts is rejected alone, and reading goes on.
     """
-    output, source = _folder_apart(spark, data_dir, output_dir, "exports"), Folder(spark, str(data_dir))
+    output, source = folder_apart(spark, data_dir, output_dir, "exports"), Folder(spark, str(data_dir))
     depth = len(PurePosixPath(source.absolute_path()).parts) - 1
     path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     name = F.regexp_replace(path, rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
     table = F.regexp_extract("file_name", r"^(?:[^/=]*=)?([^/]*?)(?:\.csv)?(?:/|$)", 1)
     lines = read_lines(source).withColumn("file_name", name).withColumn("source_table", table)
-    records = checkpoint(find_records(lines, {name: SCHEMAS[name] for name in PAYMENT_TABLES}))
+    records = find_records(lines, {name: SCHEMAS[name] for name in PAYMENT_TABLES})
+    _load(records, F.col("line_count"), output)
 
-    rejected = _load(records, F.col("line_count"), output)["rejected_records"]
-    place = [*_FILE, "line_no"]
-    judged = records.join(rejected.select(*place, F.lit("rejected").alias("verdict")), place, "left")
-    verdict = F.when(F.col("line_no") == HEADER_LINE, "header").otherwise(F.coalesce("verdict", F.lit("accepted")))
+    # Testing the records again costs less than joining their text to the stored verdicts.
+    judged = union_all([_unparsed(records), *(parse_export(records, table) for table in PAYMENT_TABLES)])
+    verdict = F.when(F.col("is_valid") == 1, "accepted").when(F.col("is_valid") == 0, "rejected").otherwise("header")
     columns = ("first_line", "line_count", "verdict", "record_text")
-    return judged.select(*place, "line_count", verdict, "line_text").toDF(*_FILE, *columns)
+    return judged.select(*_FILE, "line_no", "line_count", verdict, "line_text").toDF(*_FILE, *columns)
+
+
+def _unparsed(lines: DataFrame) -> DataFrame:
+    """The headers, whose ``is_valid`` is null, and the records of unknown tables, which are invalid."""
+    is_header = F.col("line_no") == HEADER_LINE
+    unparsed = lines.where(is_header | ~F.col("source_table").isin(*PAYMENT_TABLES))
+    return unparsed.withColumn("is_valid", F.when(~is_header, 0))
 
 
 def _load(lines: DataFrame, lines_in_row: Column, output: Folder) -> dict[str, DataFrame]:
@@ -61,13 +69,8 @@ def _load(lines: DataFrame, lines_in_row: Column, output: Folder) -> dict[str, D
     steps = {table: partial(_checked_records, lines, table) for table in PAYMENT_TABLES}
     checked = run_concurrently(lines.sparkSession, steps)
     is_header = F.col("line_no") == HEADER_LINE
-    unparsed = lines.where(is_header | ~F.col("source_table").isin(*PAYMENT_TABLES))
-    every_line = union_all(
-        [
-            unparsed.withColumn("is_valid", F.when(~is_header, 0)),
-            *(records.drop(*SCHEMAS[table].names) for table, records in checked.items()),
-        ]
-    )
+    parsed = (records.drop(*SCHEMAS[table].names) for table, records in checked.items())
+    every_line = union_all([checkpoint(_unparsed(lines)), *parsed])
     is_accepted, is_rejected = F.col("is_valid") == 1, F.col("is_valid") == 0
 
     def accepted(table: str) -> DataFrame:
@@ -107,7 +110,7 @@ def clean_payment_tables(
     table's number of rows before and after.
     """
     check_schemas(spark, data_dir)
-    output = _folder_apart(spark, data_dir, output_dir, "cleaned")
+    output = folder_apart(spark, data_dir, output_dir, "cleaned")
     raw = read_payment_tables(spark, data_dir)
     targets = {name: output / (f"{name}.parquet" if as_parquet else f"{name}.csv") for name in raw}
 
@@ -120,11 +123,3 @@ def clean_payment_tables(
     report = literal_rows(spark, counts.values(), "table_name string, raw_rows long, cleaned_rows long")
     (output / "cleaning_report.parquet").write(report)
     return targets[TRANSACTIONS].read(SCHEMAS[TRANSACTIONS])
-
-
-def _folder_apart(spark: SparkSession, data_dir: str, output_dir: str | None, label: str) -> Folder:
-    """The output folder of a job whose tables are named like the input tables."""
-    output = output_folder(spark, output_dir, label)
-    if output.uri() == Folder(spark, str(data_dir)).uri():
-        raise ValueError("Writing to the data folder would replace its input tables.")
-    return output

@@ -4,6 +4,8 @@ A quoted field may hold line breaks, and a broken line may hold a stray quote, s
 lines where a record starts. But a record that spans lines opens on a line with an odd number of quotes and closes
 on the next such line. Files are therefore read as plain lines, each such span is tested against the schema, and
 only those that fit are joined. Any other line is judged alone, so a broken one never costs its neighbours.
+
+Only the lines that may belong to such a record are shuffled; see ``paysift.sources.csv_lines``.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 from paysift.operators.frames import union_all
 from paysift.skew.groups import per_group
 from paysift.skew.joins import Lookup, attach
+from paysift.sources.csv_lines import BYTE_ORDER_MARK, number_lines, read_lines
 from paysift.sources.csv_records import HEADER_LINE, parse_records
 from paysift.sources.folders import Folder
 from paysift.sources.workspace import checkpoint
@@ -27,38 +30,18 @@ _FILE = ["source_table", "file_name"]
 def read_csv_table(source: Folder, schema: StructType) -> DataFrame:
     """The typed rows of a raw CSV file or a folder of them. An empty field is null, quoted or not.
 
-    Blank lines are skipped, and a wrong header or any other record that does not fit is an error. To set such
-    records aside instead, see ``paysift.plans.ingestion.load_csv_files``.
+    Blank lines are skipped, and a wrong header or any other record that does not fit is an error once the rows
+    are read. To set such records aside instead, see ``paysift.plans.ingestion.load_csv_files``.
     """
     records = find_records(read_lines(source).withColumn("source_table", F.lit("only")), {"only": schema})
     parsed = parse_records(records.where(F.col("line_text") != ""), "line_text", schema)
     is_header = F.col("line_no") == HEADER_LINE
-    names_columns = F.replace("line_text", F.lit('"')) == ",".join(schema.names)
+    names_columns = F.regexp_replace("line_text", f'^{BYTE_ORDER_MARK}|"', "") == ",".join(schema.names)
     complaint = F.format_string("Line %d of %s does not fit the table's schema.", "line_no", "file_name")
     fits = F.when(is_header, names_columns).otherwise(F.col("is_valid") == 1)
-    return checkpoint(parsed.where(F.when(fits, ~is_header).otherwise(F.raise_error(complaint))).select(schema.names))
-
-
-def read_lines(source: Folder) -> DataFrame:
-    """Every line of the files at or below ``source``, with its ``file_name`` (a URI) and ``line_no``.
-
-    ``line_text`` still has the carriage return of a CRLF. ``is_odd`` is 1 if it has an odd number of quotes, and
-    ``span`` counts such lines in the file up to this one.
-    """
-    text = source.spark.read.text(source.path, lineSep="\n", recursiveFileLookup=True)
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    place = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
-    lines = text.select(*place, "value", quotes % 2).toDF("file_name", "split", "order", "line_text", "is_odd")
-    lines = checkpoint(lines)
-
-    # Each split of a file is numbered by itself, and goes on from the totals of the splits before it.
-    counted = {"line_no": F.lit(1), "span": F.col("is_odd")}
-    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy("file_name", "split").orderBy("order")
-    totals = lines.groupBy("file_name", "split").agg(*(F.sum(value).alias(name) for name, value in counted.items()))
-    before = totals.withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in counted})
-    numbers = {name: F.col(name) + F.sum(value).over(so_far) for name, value in counted.items()}
-    return checkpoint(lines.join(before, ["file_name", "split"]).withColumns(numbers).drop("split", "order"))
+    # A later filter could pass a plain test and hide a broken record from it, but cannot pass a generator.
+    rows = F.when(~fits, F.raise_error(complaint)).when(~is_header, F.array(F.struct(*schema.names)))
+    return parsed.select(F.inline(rows))
 
 
 def find_records(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
@@ -67,8 +50,11 @@ def find_records(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFra
     Every line of ``read_lines`` ends up in exactly one row, which has its first ``line_no``, its ``line_count``
     and its ``line_text`` without the final line end.
     """
-    owned = attach(lines, Lookup.of(_owners(_fitting_spans(lines, schemas)), "file_name", "span", "is_odd"))
-    alone = owned.where(F.col("first_line").isNull()).select(*_FILE, "line_no", F.lit(1), "line_text")
+    numbered = number_lines(lines)
+    doubtful = numbered.where("may_join")
+    owned = attach(doubtful, Lookup.of(_owners(_fitting_spans(doubtful, schemas)), "file_name", "span", "is_odd"))
+    alone = union_all([numbered.where("NOT may_join"), owned.where(F.col("first_line").isNull())])
+    alone = alone.select(*_FILE, "line_no", F.lit(1), "line_text")
     joined = owned.where(F.col("first_line").isNotNull()).groupBy(*_FILE, F.col("first_line").alias("line_no"))
     records = joined.agg(F.count("*").alias("line_count"), _joined_text()).union(alone)
     return _without_line_end(records)
@@ -90,7 +76,7 @@ def _fitting_spans(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataF
     opens = (F.col("is_odd") == 1) & (F.col("own_span") == F.col("span"))
     first_line = F.min(F.when(opens, F.col("line_no"))).alias("first_line")
     spans = leading.groupBy(*_FILE, "span").agg(first_line, _joined_text())
-    spans = checkpoint(_without_line_end(spans.where(F.col("first_line").isNotNull())))
+    spans = _without_line_end(spans.where(F.col("first_line").isNotNull()))
     tested = (
         parse_records(spans.where(F.col("source_table") == table), "line_text", schema).where("is_valid = 1")
         for table, schema in schemas.items()

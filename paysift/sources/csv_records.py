@@ -18,7 +18,7 @@ from paysift.sources.schemas import SCHEMAS
 HEADER_LINE = 1
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_TEXT_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+TEXT_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 _VALUE_PATTERNS = {
     DoubleType(): r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
     IntegerType(): r"[+-]?\d++",
@@ -39,7 +39,7 @@ def parse_records(records: DataFrame, text: str, schema: StructType) -> DataFram
     An invalid record has nulls in all typed columns and never raises an error.
     """
     pattern = ",".join(f"(?:{_field_pattern(field)})" for field in schema)
-    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_TEXT_FIELD}),"), 1)
+    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({TEXT_FIELD}),"), 1)
     raw_fields = F.when(F.col(text).contains('"'), quoted_fields).otherwise(F.split(text, ","))
     well_formed = F.when(F.col(text).rlike(rf"\A{pattern}\z"), raw_fields)
     # As the output of a generator the fields are split once. A plain column would be inlined into every
@@ -58,7 +58,7 @@ def parse_records(records: DataFrame, text: str, schema: StructType) -> DataFram
 
 def _field_pattern(field: StructField) -> str:
     if field.dataType == StringType():
-        return _TEXT_FIELD
+        return TEXT_FIELD
     value = f"(?:{_VALUE_PATTERNS[field.dataType]})?"
     return f'"{value}"|{value}'
 

@@ -1,6 +1,7 @@
 """Raw CSV files. The broken lines are corrupted on purpose and made up for the tests."""
 
 import csv
+import gzip
 import random
 import re
 
@@ -9,14 +10,21 @@ from pyspark.errors import SparkRuntimeException
 
 from paysift.plans.ingestion import load_csv_files
 from paysift.session import session_settings
+from paysift.sources.csv_files import find_records
+from paysift.sources.csv_lines import read_lines
+from paysift.sources.folders import Folder
 from paysift.sources.schemas import REQUESTS, SCHEMAS
 from paysift.sources.tables import read_table
-from tests.helpers import arrow_table, rows_of
+from tests.helpers import arrow_table, measured, rows_of
 
 HEADER = ",".join(SCHEMAS[REQUESTS].names)
 TEXT = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
 RECORD = re.compile(rf'({TEXT},(?:\d*|"\d*"),{TEXT})\r?\n')
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}
+SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "1500",
+    "spark.sql.files.openCostInBytes": "1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+}
 
 
 def read_in_order(content: str) -> list[tuple]:
@@ -67,3 +75,40 @@ def test_reading_a_table_names_the_line_that_does_not_fit(spark, tmp_path, conte
     (tmp_path / f"{REQUESTS}.csv").write_text(content)
     with pytest.raises(SparkRuntimeException, match=f"Line {line} of .*{REQUESTS}.csv"):
         read_table(spark, tmp_path, REQUESTS).collect()
+
+
+def test_a_filter_does_not_hide_a_record_that_does_not_fit(spark, tmp_path):
+    (tmp_path / f"{REQUESTS}.csv").write_text(f"{HEADER}\na,1,b\na,one,b\n")
+    with pytest.raises(SparkRuntimeException, match="Line 3"):
+        read_table(spark, tmp_path, REQUESTS).where("dpt_id = 'a'").count()
+
+
+def test_only_records_that_span_lines_are_shuffled_and_the_text_is_stored_once(spark, tmp_path, monkeypatch):
+    plain, stored = ['"a","1","b"'] * 5000, []
+    lines = [HEADER, *plain, 'cut,1,"off', *plain, 'a,1,"three', "short", 'lines"', *plain]
+    (tmp_path / f"{REQUESTS}.csv").write_text("\n".join(lines))
+
+    def recording(store):
+        return lambda *arguments: stored.append(arguments[-1]) or store(*arguments)
+
+    monkeypatch.setattr(Folder, "write", recording(Folder.write))
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", recording(type(spark.range(0)).checkpoint))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40000"}):
+        named = read_lines(Folder(spark, str(tmp_path))).selectExpr("*", "'only' AS source_table")
+        records = find_records(named, {"only": SCHEMAS[REQUESTS]})
+    assert rows_of(records.where("line_count > 1"), "line_no", "line_count") == [(10_003, 3)]
+    assert sum(measured(table, "Exchange", "shuffleRecordsWritten") for table in [*stored, records]) < 50
+    assert [count for table in stored if (count := table.count()) > 20] == [len(lines)]
+
+
+def test_a_byte_order_mark_stays_in_the_text_but_does_not_spoil_the_header(spark, tmp_path):
+    folder = tmp_path / "in" / f"{REQUESTS}.csv"
+    folder.mkdir(parents=True)
+    contents = [f"{mark}{HEADER}\r\na,1,b{end}" for mark in ("", "\ufeff") for end in ("", "\n")]
+    for number, content in enumerate(contents):
+        (folder / f"{number}.csv").write_bytes(content.encode())
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(contents[0].encode()))
+    headers = load_csv_files(spark, tmp_path / "in", tmp_path / "out").where("verdict = 'header'")
+    expected = [HEADER, HEADER, f"\ufeff{HEADER}", f"\ufeff{HEADER}", HEADER]
+    assert [text for _, text in rows_of(headers, "file_name", "record_text")] == expected
+    assert rows_of(read_table(spark, tmp_path / "in", REQUESTS)) == [("a", 1.0, "b")] * 5
