@@ -1,19 +1,26 @@
 """The cleaned tables of a data folder.
 
 For a raw table, cleaning becomes part of the plan, and filters still reach the files. A table that a cleaning
-job wrote carries a marker and is read as it is, which spares every later job its largest shuffle.
+job wrote carries a marker and is read as it is, which spares every later job its largest shuffle. In Parquet the
+payments are also bucketed by buyer, which spares the work on buyers and pairs its other one.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.columns import CREATED
+from paysift.columns import BUYER, CREATED
 from paysift.operators.cleaning import clean, columns_of_distinct_rows
+from paysift.operators.frames import union_all
+from paysift.skew.hot_keys import note_no_copies
+from paysift.sources.buckets import Buckets
 from paysift.sources.folders import Folder
-from paysift.sources.schemas import COMPANIES, TRANSACTIONS
+from paysift.sources.schemas import COMPANIES, SCHEMAS, TRANSACTIONS
 from paysift.sources.tables import locate_table, read_table
 from paysift.sources.workspace import staged
 
@@ -22,8 +29,7 @@ _CLEANED_MARKER = "_CLEANED"
 
 def load_cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The cleaned form of one table."""
-    table = read_table(spark, data_dir, name)
-    return table if _is_cleaned(locate_table(spark, data_dir, name)) else clean(table, name)
+    return union_all(_cleaned_parts(spark, data_dir, name))
 
 
 def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +40,14 @@ def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_cleaned(spark, data_dir, COMPANIES)
 
 
+def by_buyer(spark: SparkSession, data_dir: str, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that looks at each buyer's payments alone.
+
+    Bucketed payments go through it apart from those of hot buyers, since a union would hide their buckets from Spark.
+    """
+    return union_all(map(operator, _cleaned_parts(spark, data_dir, TRANSACTIONS)))
+
+
 def payments_for_estimates(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Columns that cleaning does not fill, with one row for each payment and without a shuffle of whole rows."""
     payments = read_table(spark, data_dir, TRANSACTIONS)
@@ -51,12 +65,26 @@ def scannable_payments(spark: SparkSession, data_dir: str, *columns: str) -> Abs
 def store_cleaned(cleaned: DataFrame, target: Folder) -> DataFrame:
     """Write a cleaned table, mark it as such and return it as read back.
 
-    Parquet files of payments are each sorted by time, so that a filter on days or months skips most pages.
+    Parquet files of payments hold a bucket of buyers each. They are sorted by time, so that a filter on days or months
+    skips most pages.
     """
-    can_skip = CREATED in cleaned.columns and not target.is_csv
-    written = target.write(cleaned.sortWithinPartitions(CREATED) if can_skip else cleaned)
-    (target / _CLEANED_MARKER).write_text()
-    return written
+    if target.is_csv or BUYER not in cleaned.columns:
+        written, layout = target.write(cleaned), ""
+    else:
+        buckets = Buckets.sized_for(cleaned, BUYER, CREATED)
+        buckets.write(cleaned, target)
+        written, layout = union_all(buckets.read(target, cleaned.schema.toNullable())), json.dumps(asdict(buckets))
+    (target / _CLEANED_MARKER).write_text(layout)
+    return note_no_copies(written)
+
+
+def _cleaned_parts(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:
+    source = locate_table(spark, data_dir, name)
+    if not _is_cleaned(source):
+        return [clean(read_table(spark, data_dir, name), name)]
+    layout = (source / _CLEANED_MARKER).read_text()
+    parts = Buckets(**json.loads(layout)).read(source, SCHEMAS[name]) if layout else [read_table(spark, data_dir, name)]
+    return list(map(note_no_copies, parts))
 
 
 def _is_cleaned(source: Folder) -> bool:

@@ -15,6 +15,8 @@ from paysift.columns import AMOUNT, CREATED, PAIR, PAYMENT_DETAILS, PROMOTION
 from paysift.dataset import load_companies, scannable_payments
 from paysift.operators import amounts, audits, behaviour, exploration, findings, promotions, rules, scaling
 from paysift.operators.frames import side_by_side, stack
+from paysift.session import run_concurrently
+from paysift.sources.feature_tables import store_features
 from paysift.sources.folders import Folder
 from paysift.sources.workspace import checkpoint, output_folder
 
@@ -27,7 +29,7 @@ def integrity_audit_report(spark: SparkSession, data_dir: str, output_dir: str |
         return (output / "integrity_audit_report.parquet").write(counts)
 
 
-def write_feature_tables(payments: DataFrame, output: Folder) -> dict[str, DataFrame]:
+def write_feature_tables(payments: DataFrame, output: Folder, as_csv: bool = False) -> dict[str, DataFrame]:
     """Store the pair, timing, promotion and scaled features."""
     features = {
         "relationship_score": scaling.relationship_score,
@@ -35,13 +37,19 @@ def write_feature_tables(payments: DataFrame, output: Folder) -> dict[str, DataF
         "promotion_exploitation": promotions.promotion_exploitation,
         "transaction_scaled": scaling.transaction_scaled,
     }
-    return output.write_tables({name: partial(build, payments) for name, build in features.items()})
 
+    def write(name: str) -> DataFrame:
+        return store_features(features[name](payments), output / f"{name}.{'csv' if as_csv else 'parquet'}")
 
-def build_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return run_concurrently(output.spark, {name: partial(write, name) for name in features})
+
+
+def build_feature_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_csv: bool = False
+) -> DataFrame:
     """Store the four feature tables, and return each one's row count and the total of its feature."""
     with scannable_payments(spark, data_dir, "*") as payments:
-        written = write_feature_tables(payments, output_folder(spark, output_dir, "features"))
+        written = write_feature_tables(payments, output_folder(spark, output_dir, "features"), as_csv)
     features = {
         "relationship_score": F.col("relationship_score"),
         "transaction_frequency_metrics": sum(map(F.col, behaviour.BURST_FLAGS)),

@@ -20,6 +20,7 @@ from paysift.plans.analysis import write_feature_tables
 from paysift.plans.networks import write_fraud_rings
 from paysift.plans.reporting import DEFAULT_MONTH
 from paysift.session import run_concurrently
+from paysift.sources.feature_tables import read_features
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import COMPANIES, PAYMENT_TABLES, SCHEMAS, TRANSACTIONS
 from paysift.sources.tables import check_schemas, locate_table
@@ -73,14 +74,18 @@ class FullRun:
     def is_finished(self, stage: str) -> bool:
         return self._record(stage).read_text() == self._expected_record(stage)
 
-    def read(self, stage: str, name: str) -> DataFrame:
-        """One output of a finished stage."""
+    def read(self, stage: str, name: str, month: str | None = None) -> DataFrame:
+        """One output of a finished stage. Of the features of payments, a single ``month`` can be asked for."""
         if not self.is_finished(stage):
             raise UnfinishedStage(f"Stage {stage} has not finished, so {name} may be incomplete.")
+        if stage == "clean":
+            return load_cleaned(self.spark, (self.output / stage).path, name)
+        if stage == "features":
+            return read_features(self.output / stage, name, month)
         if name == "fraud_edge_list":
             pair = StructType([SCHEMAS[TRANSACTIONS][party] for party in PAIR])
             return (self.output / stage / f"{name}.csv").read(pair)
-        return (self.output / stage / f"{name}.parquet").read(SCHEMAS.get(name))
+        return (self.output / stage / f"{name}.parquet").read()
 
     def _run_stage(self, stage: str, write: Callable[[Folder], None]) -> None:
         if self.is_finished(stage):
@@ -108,10 +113,10 @@ class FullRun:
 
     def _write_reports(self, folder: Folder) -> None:
         payments, companies = self.read("clean", TRANSACTIONS), self.read("clean", COMPANIES)
-        metrics = self.read("features", "transaction_frequency_metrics")
+        metrics = partial(self.read, "features", "transaction_frequency_metrics")
         tables = {
-            "suspicious_pairs": partial(rules.suspicious_pairs, metrics),
-            "monthly_fraud_report": partial(reports.monthly_fraud_reports, metrics, companies, [self.month]),
+            "suspicious_pairs": partial(rules.suspicious_pairs, metrics()),
+            "monthly_fraud_report": lambda: reports.monthly_fraud_reports(metrics(self.month), companies, [self.month]),
             "promo_misuse_report": partial(promotions.promo_misuse_report, payments),
         }
         folder.write_tables(tables)

@@ -8,7 +8,7 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.dataset import load_companies, load_payments
+from paysift.dataset import by_buyer, load_companies, load_payments
 from paysift.models import anomaly, classifier
 from paysift.operators.behaviour import transaction_frequency_metrics
 from paysift.session import run_concurrently
@@ -41,7 +41,7 @@ def score_companies(spark: SparkSession, data_dir: str, model_dir: str) -> DataF
 def payment_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn normal payment behaviour, and store the model and every payment's distance from it."""
     output = output_folder(spark, output_dir, "anomalies")
-    with staged(transaction_frequency_metrics(load_payments(spark, data_dir))) as metrics:
+    with staged(by_buyer(spark, data_dir, transaction_frequency_metrics)) as metrics:
         features = anomaly.payment_features(metrics)
         model = anomaly.NormalBehaviour.fit(features)
         (output / "normal_behaviour.json").write_text(model.to_json())

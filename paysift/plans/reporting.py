@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.columns import CREATED
-from paysift.dataset import load_companies, load_payments
+from paysift.dataset import by_buyer, load_companies, load_payments
 from paysift.functions.clock import midnight, parse_month
 from paysift.operators import dashboard, promotions, reports, rules
 from paysift.operators.behaviour import transaction_frequency_metrics
 from paysift.operators.profiling import row_counts
+from paysift.sources.feature_tables import read_features
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import TRANSACTIONS
 from paysift.sources.tables import read_table
@@ -59,7 +60,7 @@ def monthly_fraud_report(
     spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, features_dir: str | None = None
 ) -> DataFrame:
     """The fraud amount, fraud accounts, fraud pairs and further suspicious pairs of one ``YYYY-MM``."""
-    metrics = _timing_features(spark, data_dir, features_dir)
+    metrics = _timing_features(spark, data_dir, features_dir, month)
     return reports.monthly_fraud_reports(metrics, load_companies(spark, data_dir), [month])
 
 
@@ -136,14 +137,19 @@ def publish_dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str
     return dashboard.cell_summary(*written.values())
 
 
-def _timing_features(spark: SparkSession, data_dir: str, features_dir: str | None) -> DataFrame:
-    """Those that ``refresh_stored_features`` or ``build_feature_tables`` put in ``features_dir``, or else new ones."""
+def _timing_features(
+    spark: SparkSession, data_dir: str, features_dir: str | None, month: str | None = None
+) -> DataFrame:
+    """Those that ``refresh_stored_features`` or ``build_feature_tables`` put in ``features_dir``, or else new ones.
+
+    With ``month``, those of other months may be left out.
+    """
     if features_dir is None:
-        return transaction_frequency_metrics(load_payments(spark, data_dir))
+        return by_buyer(spark, data_dir, transaction_frequency_metrics)
     folder = Folder(spark, str(features_dir))
     if (folder / _FEATURE_STORE).exists():
         return FeatureStore(folder / _FEATURE_STORE).metrics()
-    return (folder / "transaction_frequency_metrics.parquet").read()
+    return read_features(folder, "transaction_frequency_metrics", month)
 
 
 def _deliver(store: FeatureStore, delivery: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.columns import PAYMENT_DETAILS
-from paysift.dataset import load_companies, load_payments
+from paysift.dataset import by_buyer, load_companies, load_payments
 from paysift.operators import behaviour, parties, scaling
 
 
@@ -16,17 +16,17 @@ def relationship_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inter_arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds between each payment and its buyer's previous one."""
-    return behaviour.inter_arrival_times(load_payments(spark, data_dir).select(*PAYMENT_DETAILS))
+    return by_buyer(spark, data_dir, lambda payments: behaviour.inter_arrival_times(payments.select(*PAYMENT_DETAILS)))
 
 
 def buyer_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's normal rhythm and amount, as medians and interquartile ranges."""
-    return behaviour.buyer_baselines(load_payments(spark, data_dir)).drop("last_payment")
+    return by_buyer(spark, data_dir, behaviour.buyer_baselines).drop("last_payment")
 
 
 def transaction_frequency_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment, flagged if it comes unusually soon or late or has an unusual amount for its buyer."""
-    return behaviour.transaction_frequency_metrics(load_payments(spark, data_dir))
+    return by_buyer(spark, data_dir, behaviour.transaction_frequency_metrics)
 
 
 def transaction_scaled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.dataset import load_cleaned, load_companies, load_payments
+from paysift.dataset import by_buyer, load_cleaned, load_companies, load_payments
 from paysift.operators import parties, reports, rules
 from paysift.operators.behaviour import transaction_frequency_metrics
 from paysift.sources.schemas import REQUESTS, TRANSACTIONS
@@ -18,12 +18,12 @@ def flagged_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments far outside the normal range of their buyer-seller pair."""
-    return rules.pair_amount_outliers(load_payments(spark, data_dir))
+    return by_buyer(spark, data_dir, rules.pair_amount_outliers)
 
 
 def pair_relationship_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's frequency, largest amount and number of unusually high payments."""
-    return rules.pair_relationship_stats(load_payments(spark, data_dir))
+    return by_buyer(spark, data_dir, rules.pair_relationship_stats)
 
 
 def off_hours_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def high_value_off_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rapid_repeat_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyer-seller pairs with at least twelve payments within any 60 minutes."""
-    return rules.rapid_repeat_pairs(load_payments(spark, data_dir))
+    return by_buyer(spark, data_dir, rules.rapid_repeat_pairs)
 
 
 def flagged_connections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,12 @@ def flagged_user_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer-seller pairs with payments that are unusual in both amount and timing."""
-    return rules.suspicious_pairs(transaction_frequency_metrics(load_payments(spark, data_dir)))
+    return rules.suspicious_pairs(by_buyer(spark, data_dir, transaction_frequency_metrics))
 
 
 def fraud_after_dormancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that end 30 idle days and have an unusual amount or a fraud-flagged side."""
-    metrics = transaction_frequency_metrics(load_payments(spark, data_dir))
+    metrics = by_buyer(spark, data_dir, transaction_frequency_metrics)
     return rules.fraud_after_dormancy(metrics, load_companies(spark, data_dir))
 
 

@@ -10,6 +10,7 @@ import pytest
 from paysift.catalog import entry_points, sql_definition
 from paysift.plans import analysis, full_run, ingestion, networks, reporting
 from paysift.queries import activity, graphs_sql, quality_sql
+from paysift.sources.feature_tables import CREATED_MONTH
 from paysift.sources.folders import Folder
 from paysift.sources.tables import SchemaError, check_schemas, read_table
 from tests.helpers import assert_same_table, company, payment, plan_of, rows_of, run_sql, write_data_folder
@@ -18,7 +19,7 @@ from tests.helpers import assert_same_table, company, payment, plan_of, rows_of,
 def assert_stored_as_defined(spark, path, data_dir) -> None:
     """The stored table has the rows of the query of its name."""
     expected = run_sql(sql_definition(entry_points()[path.stem]), data_dir)
-    assert_same_table(spark.read.parquet(str(path)), expected)
+    assert_same_table(spark.read.parquet(str(path)).drop(CREATED_MONTH), expected)
 
 
 def data_files(folder) -> set:
