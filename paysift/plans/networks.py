@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.columns import COMPANY
 from paysift.dataset import load_companies, load_payments
-from paysift.graph import edges, rings
+from paysift.graph import edges, layout, rings
 from paysift.graph.components import COMPONENT
 from paysift.graph.network import Network
+from paysift.operators.frames import stack
+from paysift.session import run_concurrently
 from paysift.sources.folders import Folder
 from paysift.sources.workspace import output_folder
 
@@ -92,6 +95,27 @@ def open_ring_case(
     return (cases / f"ring_{part}.parquet").read().where(F.col(COMPONENT) == ring[COMPONENT])
 
 
+def network_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Place every account of the trade and fraud graphs on a plane, and store nodes and edges ready to draw.
+
+    Each graph has two panels, its main network and all the rest, which ``in_largest`` tells apart.
+    """
+    output, payments = output_folder(spark, output_dir, "layout"), load_payments(spark, data_dir)
+    companies = load_companies(spark, data_dir)
+    graphs = {"trade": edges.trade_edges(payments), "fraud": edges.fraud_edges(payments, companies)}
+
+    def draw(graph: DataFrame) -> dict[str, DataFrame]:
+        network = Network(graph)
+        nodes = layout.place_nodes(network, seed)
+        return {"layout_nodes": nodes, "layout_edges": layout.place_edges(network.edges, nodes)}
+
+    def of_both(table: str) -> DataFrame:
+        return stack({name: tables[table] for name, tables in drawn.items()}, "graph_name")
+
+    drawn = run_concurrently(spark, {name: partial(draw, graph) for name, graph in graphs.items()})
+    return output.write_tables({table: partial(of_both, table) for table in drawn["trade"]})["layout_nodes"]
+
+
 def _report(note: Folder, figures: DataFrame) -> None:
     text = json.dumps(figures.first().asDict())
     log.info("%s: %s", note.path, text)
