@@ -10,7 +10,7 @@ import pytest
 
 from paysift.catalog import entry_points
 from paysift.columns import NO_PROMOTION, NOT_VALIDATED
-from paysift.plans import reporting
+from paysift.plans import analysis, reporting
 from paysift.queries import activity, graphs, quality
 from tests.helpers import NOON, company, payment, rows_of, write_data_folder
 
@@ -227,3 +227,72 @@ def test_a_spike_day_runs_from_midnight_to_midnight_and_equal_amounts_share_a_ra
         (first.date(), 3, 30, pytest.approx(300**0.5), 10, 25, 40, 40, 40, first, last, None, None),
         (dt.date(2023, 6, 18), 0, *[None] * 11),
     ]
+
+
+def daily(buyer: str, seller: str | None, amount: float, month: int, days) -> list[tuple]:
+    return [payment(buyer, seller, amount, dt.datetime(2023, month, day, 12)) for day in days]
+
+
+def late_and_large(buyer: str, seller: str | None, usual_payments: int = 5) -> list[tuple]:
+    """Daily payments of 100 from 1 November, and one of 900 on the 20th."""
+    return daily(buyer, seller, 100, 11, range(1, usual_payments + 1)) + daily(buyer, seller, 900, 11, [20])
+
+
+def test_a_delivery_raises_and_withdraws_suspicion_of_earlier_payments(spark, tmp_path):
+    # December makes 900 the usual amount of W, and gives N the fifth payment that a baseline needs.
+    rows = late_and_large("K", None) + late_and_large("W", "S") + late_and_large("N", "S", usual_payments=3)
+    rows += daily("W", "S", 900, 12, range(1, 7)) + daily("N", "S", 100, 12, range(1, 7))
+    data_dir = write_data_folder(tmp_path / "data", payment_transactions=rows * 2)
+    assert rows_of(reporting.refresh_stored_features(spark, data_dir, tmp_path / "store")) == [
+        ("K", None, 1, 1, 900, 900, "kept"),
+        ("N", "S", 0, 1, None, 900, "new"),
+        ("W", "S", 1, 0, 900, None, "withdrawn"),
+    ]
+
+
+def test_findings_share_ranks_and_a_missing_amount_is_the_worst(spark, tmp_path):
+    rows = [payment("A", "F", None, day * 86_400, "P") for day in range(3)]
+    rows += [payment(buyer, "F", 10, second, "P") for buyer in "BC" for second in range(3)]
+    rows += [payment(None, None, at=f"2023-03-01 {hour}:30") for hour in ["23"] * 12 + ["02"] * 13]
+    rows += [payment("D", "X", 50), *late_and_large("K", None)]
+    data_dir = write_data_folder(tmp_path, payment_transactions=rows, companies=[company("F", fraud=1)])
+    assert rows_of(analysis.ranked_findings(spark, data_dir)) == [
+        ("flagged_connections", "A", "F", None, None, 3, None, 1),
+        ("flagged_connections", "B", "F", None, None, 3, 30, 2),
+        ("flagged_connections", "C", "F", None, None, 3, 30, 2),
+        ("off_hours_profile", None, None, None, "02:00 - 03:00", 13, None, 1),
+        ("off_hours_profile", None, None, None, "23:00 - 00:00", 12, None, 2),
+        ("pair_relationship_stats", "A", "F", None, None, 3, None, 1),
+        ("pair_relationship_stats", "B", "F", None, None, 3, 10, 2),
+        ("pair_relationship_stats", "C", "F", None, None, 3, 10, 2),
+        ("pair_relationship_stats", "D", "X", None, None, 1, 50, 4),
+        ("promo_misuse_report", "A", None, "P", None, 3, 2, 3),
+        ("promo_misuse_report", "B", None, "P", None, 3, 0, 1),
+        ("promo_misuse_report", "C", None, "P", None, 3, 0, 1),
+        ("short_window_promo_misuse", "A", "F", "P", None, 3, 2, 1),
+        ("short_window_promo_misuse", "B", "F", "P", None, 3, 0, 2),
+        ("short_window_promo_misuse", "C", "F", "P", None, 3, 0, 2),
+        ("suspicious_pairs", "K", None, None, None, 1, None, 1),
+    ]
+
+
+def test_the_dashboard_cuts_weeks_on_monday_and_a_rerun_replaces_it(spark, tmp_path):
+    sunday, monday, tuesday = dt.date(2023, 4, 30), dt.date(2023, 5, 1), dt.date(2023, 5, 2)
+    rows = [payment("A", "F", 1, f"{sunday} 23:59", "P"), payment("A", "F", 2, f"{monday} 00:00", "P")]
+    rows += [payment("F", "A", 4, f"{tuesday} 10:00"), payment("A", "A", None, f"{tuesday} 10:00", "P")]
+    rows[-1] = (*rows[-1][:4], None, *rows[-1][5:])
+    for name, known in {"earlier": TABLES["payment_transactions"], "later": rows * 2}.items():
+        data_dir = write_data_folder(tmp_path / name, payment_transactions=known, companies=[company("F", fraud=1)])
+        cells = reporting.publish_dashboard_tables(spark, data_dir, tmp_path / "dashboard")
+    assert rows_of(cells) == [
+        ("day", sunday, "transfer", 1, 1, 1, 1, 2, 1, 1),
+        ("day", monday, "transfer", 1, 1, 2, 1, 2, 1, 1),
+        ("day", tuesday, None, 0, 1, None, 0, 0, 1, 1),
+        ("day", tuesday, "transfer", 1, 1, 4, 1, 2, 0, 0),
+        ("month", dt.date(2023, 4, 1), "transfer", 1, 1, 1, 1, 2, 1, 1),
+        ("month", monday, None, 0, 1, None, 0, 0, 1, 1),
+        ("month", monday, "transfer", 1, 2, 6, 2, 2, 1, 1),
+        ("week", dt.date(2023, 4, 24), "transfer", 1, 1, 1, 1, 2, 1, 1),
+        ("week", monday, None, 0, 1, None, 0, 0, 1, 1),
+        ("week", monday, "transfer", 1, 2, 6, 2, 2, 1, 1),
+    ]
