@@ -13,7 +13,7 @@ in full, never by a hash.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from paysift.llm.ball_trees import BallTree, SparseRows, TopScores, grow_tree, spread_ranges
 from paysift.llm.blocks import bytes_of, map_blocks, texts_of, words_of
 from paysift.llm.corpus import identified
+from paysift.operators.frames import literal_rows, union_all
 from paysift.skew.groups import Groups, per_group
 from paysift.skew.joins import Lookup, attach
-from paysift.sources.workspace import checkpoint, checkpoint_measuring, new_folder
+from paysift.sources.workspace import checkpoint, checkpoint_measuring, stored_copy
 
 _TERM_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in bytes(range(256)).lower()], "u1")
 _SHARD = (
@@ -85,7 +86,7 @@ def build_lexical_index(
     documents, terms = sizes.agg(*(F.zeroifnull(F.sum(name)) for name in sizes.columns)).first()
     index_block = partial(_index_block, partial(bm25.damping, documents=documents, terms=terms), leaf_rows)
     shards = map_blocks(texts, _SHARD, index_block, block_bytes=shard_bytes)
-    return LexicalIndex(new_folder(docs.sparkSession, "lexical-index").write(shards), documents)
+    return LexicalIndex(stored_copy(shards, "lexical-index"), documents)
 
 
 def search(index: LexicalIndex, queries: DataFrame, k: int = 20, block_bytes: int = 4 * 2**20) -> DataFrame:
@@ -99,13 +100,13 @@ def search(index: LexicalIndex, queries: DataFrame, k: int = 20, block_bytes: in
         raise ValueError("Ask for at least one document.")
     spark = queries.sparkSession
     asked, blocks = _in_blocks(_query_vectors(index, queries), block_bytes)
-    found, best = new_folder(spark, "ranked"), spark.createDataFrame([], _FOUND)
+    best = [_ranked(literal_rows(spark, [], _FOUND), k)]
     for number in range(blocks):
         block = spark.sparkContext.broadcast(asked.where(F.col("block") == number).toArrow())
         candidates = index.shards.mapInArrow(partial(_search_shards, block, k), _FOUND)
-        best = found.write(_ranked(candidates, k).drop("rank"), mode="append")
+        best.append(checkpoint(_ranked(candidates, k)))
         block.destroy()
-    return _ranked(best, k)
+    return union_all(best)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -129,9 +130,7 @@ def _query_vectors(index: LexicalIndex, queries: DataFrame) -> DataFrame:
 
 def _in_blocks(vectors: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """The stored queries with the number of their ``block``, and how many blocks there are."""
-    size = F.aggregate(
-        "entries", F.lit(_QUERY_BYTES).cast("long"), lambda size, entry: size + F.octet_length(entry.term) + _ENTRY_BYTES
-    )
+    size = _QUERY_BYTES + _ENTRY_BYTES * F.size("entries") + F.octet_length(F.array_join("entries.term", ""))
 
     def number(rows: DataFrame, everything: Groups) -> DataFrame:
         placed = everything.with_total_before(rows, ["item_id"], size, "offset")
@@ -164,7 +163,7 @@ def _query_terms(block: pa.RecordBatch) -> list:
     return [block["item_id"].take(counts.row), terms.take(counts.term), counts.value]
 
 
-def _index_block(damping, leaf_rows: int, block: pa.RecordBatch) -> list:
+def _index_block(damping: Callable[[np.ndarray], np.ndarray], leaf_rows: int, block: pa.RecordBatch) -> list:
     terms, counts = _term_counts(block["text"])
     if not len(terms):
         return [[]] * 6

@@ -32,10 +32,8 @@ def one_order_at_a_time(rows, names: str) -> list[tuple]:
 @pytest.mark.parametrize("names", ["A", "ZY", "ABCDE"])
 def test_contractions_equal_applying_every_order(spark, names):
     draw = random.Random(5)
-    rows = [
-        (draw.choice(["en", "", None]), "".join(n for n in names if draw.random() < 0.3), draw.choice([True, False, None]))
-        for _ in range(300)
-    ]
+    failures = ("".join(name for name in names if draw.random() < 0.3) for _ in range(300))
+    rows = [(draw.choice(["en", "", None]), failed, draw.choice([True, False, None])) for failed in failures]
     table = spark.createDataFrame([*rows, ("one", "", None)], "cell string, counts string, kept boolean")
     fails = {name: F.when(F.col("counts") != "", F.col("counts").contains(name)) for name in names}
     audit = audit_filters(table, fails, "cell", {"marked lost": F.col("kept")})
@@ -59,7 +57,7 @@ def test_signals_of_odd_texts(spark, either_plan):
 
 
 def test_all_but_the_first_of_very_many_copies_are_copies(spark, large_scale_plans):
-    signals = text_signals(documents(spark, [(number, "same" if number % 3 else str(number)) for number in range(3000)]))
+    signals = text_signals(documents(spark, [(n, "same" if n % 3 else str(n)) for n in range(3000)]))
     assert rows_of(signals, "doc_id", "is_copy") == [(number, number > 1 and number % 3 > 0) for number in range(3000)]
 
 

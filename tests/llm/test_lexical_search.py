@@ -74,7 +74,7 @@ def test_most_subtrees_are_pruned_where_documents_have_topics():
 
 
 @pytest.mark.parametrize(
-    ("shard_bytes", "leaf_rows", "block_bytes"), [(2**22, 32, 2**22), (30_000, 2, 12_000)], ids=["default", "tiny parts"]
+    ("shard_bytes", "leaf_rows", "block_bytes"), [(2**22, 32, 2**22), (30_000, 2, 12_000)], ids=["default", "tiny"]
 )
 def test_ranking_equals_brute_force(spark, shard_bytes, leaf_rows, block_bytes):
     draw = random.Random(1)

@@ -50,7 +50,7 @@ def test_the_penalty_clears_neutral_mentions_of_a_group(biased, model):
 def test_the_fit_is_the_minimum_of_a_plainly_written_loss(spark):
     draw, vocabulary = random.Random(3), [*INSULTS, *GROUPS, *"a busy lot they are".split()]
     rates = {1: [0.5, 0.3, 0.1, 0.7, 0.2, *[0.3] * 7], 0: [0.02, 0.02, 0.02, 0.1, 0.1, *[0.3] * 7]}
-    drawn = ((label, [w for w, rate in zip(vocabulary, rates[label]) if draw.random() < rate]) for label in [0, 1] * 150)
+    drawn = ((y, [word for word, rate in zip(vocabulary, rates[y]) if draw.random() < rate]) for y in [0, 1] * 150)
     examples = {" ".join(words): label for label, words in drawn if len(" ".join(words)) < 30}
     docs = documents(spark, enumerate(examples))
     known = labels(spark, "toxic", enumerate(examples.values()))
@@ -83,7 +83,8 @@ def test_the_fit_is_the_minimum_of_a_plainly_written_loss(spark):
 def test_any_number_of_telling_words_is_learned(spark):
     insults = [f"insult{number}" for number in range(1500)]
     rows = [(n, f"text{n} " + " ".join(insults[n % 10 :: 10] if n < 150 else [])) for n in range(600)]
-    model = train_toxicity_model(documents(spark, rows), labels(spark, "toxic", [(n, int(n < 150)) for n in range(600)]))
+    known = labels(spark, "toxic", [(n, int(n < 150)) for n in range(600)])
+    model = train_toxicity_model(documents(spark, rows), known)
     assert model.probabilities(pa.array(insults)).min() > 10 * model.probabilities(pa.array(["text"]))[0]
 
 
