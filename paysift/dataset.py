@@ -40,12 +40,14 @@ def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_cleaned(spark, data_dir, COMPANIES)
 
 
-def by_buyer(spark: SparkSession, data_dir: str, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply an operator that looks at each buyer's payments alone.
+def payment_parts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The cleaned payments in parts that share no buyer. A union would hide the buckets of the first from Spark."""
+    return _cleaned_parts(spark, data_dir, TRANSACTIONS)
 
-    Bucketed payments go through it apart from those of hot buyers, since a union would hide their buckets from Spark.
-    """
-    return union_all(map(operator, _cleaned_parts(spark, data_dir, TRANSACTIONS)))
+
+def by_buyer(spark: SparkSession, data_dir: str, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that looks at each buyer's payments alone, without shuffling those that are bucketed."""
+    return union_all(map(operator, payment_parts(spark, data_dir)))
 
 
 def payments_for_estimates(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -87,7 +87,7 @@ def _smoothed(network: Network, nodes: DataFrame, component_bytes: int, seed: in
     }
     state = Lookup.of(start, COMPANY)
     with Adjacency(network.edges, network.edge_count) as adjacency:
-        for _ in range(rounds):
+        for _ in range(rounds if network.edge_count else 0):
             shaped = Lookup(_rounded_out(state.table, component_bytes), state.keys, state.size)
             pulled = adjacency.with_sums(shaped, **{f"around_{axis}": F.col(axis) for axis in _AXES})
             pulled = pulled.withColumns({axis: place.cast("long") for axis, place in moved.items()})

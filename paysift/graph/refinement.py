@@ -9,6 +9,10 @@ The neighbours' colours are summed as hashes, not listed, so a hub's edges are r
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,40 +21,26 @@ from paysift.graph.adjacency import Adjacency
 from paysift.graph.components import COMPONENT
 from paysift.graph.edges import neighbours
 from paysift.graph.lanczos import NotConverged
+from paysift.operators.frames import union_all
 from paysift.skew.joins import Lookup, attach
-from paysift.sources.workspace import checkpoint, checkpoint_counting, checkpoint_measuring
+from paysift.sources.workspace import checkpoint, checkpoint_counting, checkpoint_measuring, size_in_bytes, stored_copy
 
 CLASS = "class_id"
 
 
-def equitable_classes(edges: DataFrame, max_rounds: int) -> DataFrame:
+def equitable_classes(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Each node's ``class_id``, which is its smallest member, the ``class_size`` and the ``rounds`` that its ring took.
 
-    ``edges`` has a ``component_id``, and all rings are refined together. A round carries a difference one edge further,
-    and the last one only confirms. A ring that needs more than ``max_rounds`` raises ``NotConverged``.
+    ``edges`` has a ``component_id``. All rings are refined together, and each drops out when it is done. A round
+    carries a difference one edge further, and the last one only confirms. A ring that needs more than ``max_rounds``
+    raises ``NotConverged``.
     """
     edges, edge_count = checkpoint_counting(edges.select(COMPONENT, "src", "dst"))
-    members = neighbours(edges, COMPONENT).select(COMPANY, COMPONENT).distinct()
-    nodes = Lookup.of(members.withColumn("colour", F.unhex(F.md5(COMPONENT))), COMPANY)
-    rings = nodes.table.select(COMPONENT, F.lit(1).alias("classes"), F.lit(1).alias("rounds")).distinct()
-    recoloured = F.unhex(F.md5(F.concat(F.hex("colour"), F.col("around").cast("string")))).alias("colour")
-
     with Adjacency(edges, edge_count) as adjacency:
-        for done in range(1, max_rounds + 1):
-            heard = adjacency.with_sums(nodes, around=F.xxhash64("colour").cast("decimal(20)"))
-            nodes = Lookup.of(heard.select(COMPANY, COMPONENT, recoloured), COMPANY)
-            counts = nodes.table.groupBy(COMPONENT).agg(F.count_distinct("colour").alias("colours"))
-            needed = F.when(F.col("colours") > F.col("classes"), done + 1).otherwise(F.col("rounds"))
-            rings = rings.join(counts, COMPONENT).select(COMPONENT, "colours", needed).toDF(*rings.columns)
-            rings, measured = checkpoint_measuring(rings, open=F.count_if(F.col("rounds") > done))
-            if not measured["open"]:
-                break
-        else:
-            raise NotConverged
-
-    classes = nodes.table.groupBy("colour").agg(F.min(COMPANY).alias(CLASS), F.count("*").alias("class_size"))
-    described = attach(nodes.table, Lookup.of(classes, "colour"), Lookup.of(rings, COMPONENT))
-    return checkpoint(described.select(COMPANY, CLASS, "class_size", "rounds"))
+        members = neighbours(edges, COMPONENT).select(COMPANY, COMPONENT).distinct()
+        coloured = checkpoint(union_all(_stable_colours(adjacency, members, max_rounds)))
+    classes = coloured.groupBy("colour").agg(F.min(COMPANY).alias(CLASS), F.count("*").alias("class_size"))
+    return checkpoint(attach(coloured, Lookup.of(classes, "colour")).select(COMPANY, CLASS, "class_size", "rounds"))
 
 
 def quotient_edges(edges: DataFrame, classes: DataFrame) -> DataFrame:
@@ -64,3 +54,25 @@ def quotient_edges(edges: DataFrame, classes: DataFrame) -> DataFrame:
     between = F.least("src_class", "dst_class").alias("src"), F.greatest("src_class", "dst_class").alias("dst")
     weight = F.count("*") / F.max(F.sqrt("src_size") * F.sqrt("dst_size"))
     return attach(edges.select("src", "dst"), *ends).groupBy(*between).agg(weight.alias("weight"))
+
+
+def _stable_colours(adjacency: Adjacency, members: DataFrame, max_rounds: int | None) -> Iterator[DataFrame]:
+    """The ``colour`` and ``rounds`` of the nodes of the rings that each round finishes."""
+    recoloured = F.unhex(F.md5(F.concat(F.hex("colour"), F.col("around").cast("string")))).alias("colour")
+    nodes = Lookup.of(members.withColumns({"colour": F.unhex(F.md5(COMPONENT)), "classes": F.lit(1)}), COMPANY)
+    for done in count(1):
+        heard = adjacency.with_sums(nodes, around=F.xxhash64("colour").cast("decimal(20)"))
+        coloured = stored_copy(heard.select(COMPANY, COMPONENT, recoloured, "classes"), "colours")
+        classes, has_split = F.count_distinct("colour"), F.col("has_split")
+        progress = classes.alias("classes"), (classes > F.max("classes")).alias("has_split")
+        rings = coloured.groupBy(COMPONENT).agg(*progress)
+        counts = {"open": F.count_if(has_split), "finished": F.count_if(~has_split)}
+        rings, measured = checkpoint_measuring(rings, size=size_in_bytes(rings), **counts)
+        judged = attach(coloured.drop("classes"), Lookup(rings, (COMPONENT,), measured["size"]))
+        if measured["finished"] or not measured["open"]:
+            yield judged.where(~has_split).select(COMPANY, "colour", F.lit(done).alias("rounds"))
+        if not measured["open"]:
+            return
+        if done == max_rounds:
+            raise NotConverged
+        nodes = replace(nodes, table=judged.where(has_split).drop("has_split"))

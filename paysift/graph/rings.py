@@ -14,10 +14,12 @@ from paysift.graph.components import COMPONENT
 from paysift.graph.edges import between_companies, edge_ends
 from paysift.graph.eigenvector import SCORE
 from paysift.graph.network import Component, Network, best_connected
+from paysift.graph.refinement import CLASS, equitable_classes
 from paysift.operators.frames import overall, stack, top, union_all
 from paysift.operators.parties import by_party, company_flags, is_flagged
 from paysift.session import run_concurrently
 from paysift.skew.joins import Lookup, attach
+from paysift.sources.workspace import checkpoint
 
 # Eigenvector scores this close to the best one count as tied with it.
 TIE_MARGIN = 0.01
@@ -137,6 +139,16 @@ def ring_summary(network: Network, payments: DataFrame, companies: DataFrame) ->
     return network.components().join(members, COMPONENT).join(traffic, COMPONENT)
 
 
+def interchangeable_accounts(network: Network, companies: DataFrame) -> DataFrame:
+    """The accounts that play exactly the same part in their ring as some other, as a batch of throwaway accounts does.
+
+    Each has its class from ``paysift.graph.refinement``, its standing, and the class's number of ``flagged_members``.
+    """
+    classes = equitable_classes(network.with_component(network.edges, "src")).where("class_size > 1").drop("rounds")
+    members = checkpoint(with_standing(network.nodes.join(classes, COMPANY), companies))
+    return attach(members, Lookup.of(members.groupBy(CLASS).agg(F.sum("is_flagged").alias("flagged_members")), CLASS))
+
+
 def network_split(nodes: DataFrame) -> DataFrame:
     """The number of nodes overall, in the largest component and outside it, from ``Network.split_nodes``."""
     return nodes.agg(*_split_counts())

@@ -13,6 +13,7 @@ from paysift.functions.clock import seconds_between
 from paysift.functions.numeric import FENCE_WIDTH, as_flag, interquartile_range
 from paysift.functions.payments import has_buyer
 from paysift.skew.groups import Groups, per_group
+from paysift.skew.joins import Lookup
 
 GAP = "time_diff"
 BURST_FLAGS = ("burst_activity", "unusual_gap", "burst_amount")
@@ -88,6 +89,16 @@ def transaction_frequency_metrics(
     return measured.select(*PAYMENT_DETAILS, GAP, *rule.flags(), *carried)
 
 
+def prefilter_active(payments: DataFrame, is_recent: Column) -> DataFrame:
+    """Drop early the histories of buyers without a recent payment if the others can be broadcast, else keep all.
+
+    Buyers are known by a hash, which is small and also stands for null. A collision only keeps a history too many.
+    """
+    buyer = F.xxhash64(BUYER)
+    active = Lookup.of(payments.where(is_recent).select(buyer.alias("active")).distinct(), "active")
+    return payments.where(buyer.isin(F.broadcast(active.table))) if active.fits_broadcast else payments
+
+
 def is_suspicious() -> Column:
     """A row of the frequency metrics is unusual in both its amount and its timing."""
     return (F.col("burst_amount") == 1) & ((F.col("burst_activity") == 1) | (F.col("unusual_gap") == 1))

@@ -5,7 +5,7 @@ Each works on one Parquet copy of the cleaned payments, from which its tables re
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paysift.columns import AMOUNT, CREATED, PAIR, PAYMENT_DETAILS, PROMOTION
 from paysift.dataset import load_companies, scannable_payments
 from paysift.operators import amounts, audits, behaviour, exploration, findings, promotions, rules, scaling
-from paysift.operators.frames import side_by_side, stack
+from paysift.operators.frames import side_by_side, stack, union_all
 from paysift.session import run_concurrently
 from paysift.sources.feature_tables import store_features
 from paysift.sources.folders import Folder
@@ -29,17 +29,17 @@ def integrity_audit_report(spark: SparkSession, data_dir: str, output_dir: str |
         return (output / "integrity_audit_report.parquet").write(counts)
 
 
-def write_feature_tables(payments: DataFrame, output: Folder, as_csv: bool = False) -> dict[str, DataFrame]:
-    """Store the pair, timing, promotion and scaled features."""
+def write_feature_tables(parts: Sequence[DataFrame], output: Folder, as_csv: bool = False) -> dict[str, DataFrame]:
+    """Store the pair, timing, promotion and scaled features of payments, given in ``parts`` that share no buyer."""
     features = {
-        "relationship_score": scaling.relationship_score,
-        "transaction_frequency_metrics": behaviour.transaction_frequency_metrics,
-        "promotion_exploitation": promotions.promotion_exploitation,
-        "transaction_scaled": scaling.transaction_scaled,
+        "relationship_score": lambda: scaling.relationship_score(union_all(parts)),
+        "transaction_frequency_metrics": lambda: union_all(map(behaviour.transaction_frequency_metrics, parts)),
+        "promotion_exploitation": lambda: union_all(map(promotions.promotion_exploitation, parts)),
+        "transaction_scaled": lambda: scaling.transaction_scaled(union_all(parts)),
     }
 
     def write(name: str) -> DataFrame:
-        return store_features(features[name](payments), output / f"{name}.{'csv' if as_csv else 'parquet'}")
+        return store_features(features[name](), output / f"{name}.{'csv' if as_csv else 'parquet'}")
 
     return run_concurrently(output.spark, {name: partial(write, name) for name in features})
 
@@ -49,7 +49,7 @@ def build_feature_tables(
 ) -> DataFrame:
     """Store the four feature tables, and return each one's row count and the total of its feature."""
     with scannable_payments(spark, data_dir, "*") as payments:
-        written = write_feature_tables(payments, output_folder(spark, output_dir, "features"), as_csv)
+        written = write_feature_tables([payments], output_folder(spark, output_dir, "features"), as_csv)
     features = {
         "relationship_score": F.col("relationship_score"),
         "transaction_frequency_metrics": sum(map(F.col, behaviour.BURST_FLAGS)),

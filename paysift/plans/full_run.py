@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paysift.columns import PAIR
-from paysift.dataset import load_cleaned, store_cleaned
+from paysift.dataset import load_cleaned, payment_parts, store_cleaned
 from paysift.functions.clock import parse_month
 from paysift.operators import promotions, reports, rules
 from paysift.operators.frames import stack
@@ -109,7 +109,7 @@ class FullRun:
         run_concurrently(self.spark, {name: partial(write, name) for name in PAYMENT_TABLES})
 
     def _write_features(self, folder: Folder) -> None:
-        write_feature_tables(self.read("clean", TRANSACTIONS), folder)
+        write_feature_tables(payment_parts(self.spark, (self.output / "clean").path), folder)
 
     def _write_reports(self, folder: Folder) -> None:
         payments, companies = self.read("clean", TRANSACTIONS), self.read("clean", COMPANIES)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paysift.columns import CREATED, NO_PROMOTION
-from paysift.dataset import load_cleaned, store_cleaned
+from paysift.dataset import load_cleaned, payment_parts, store_cleaned
 from paysift.operators.parties import company_flags
 from paysift.operators.promotions import MISUSE_REASON
 from paysift.plans.analysis import write_feature_tables
@@ -97,7 +97,7 @@ def _publish(data_dir: str, output: Folder) -> None:
     (output / SCRIPT).write_text()
     cleaned = run_concurrently(spark, {name: partial(clean, name) for name in _CLEANED_NAMES})
     flags = (output / "company_flags.parquet").write(company_flags(cleaned[COMPANIES]))
-    write_feature_tables(cleaned[TRANSACTIONS], export, as_csv=True)
+    write_feature_tables(payment_parts(spark, output.path), export, as_csv=True)
     run_concurrently(spark, {name: partial(import_features, name) for name in FEATURE_SCHEMAS})
 
     declarations = [

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from paysift.columns import CREATED
 from paysift.dataset import by_buyer, load_companies, load_payments
-from paysift.functions.clock import midnight, parse_month
+from paysift.functions.clock import falls_in_months, midnight, parse_month
 from paysift.operators import dashboard, promotions, reports, rules
-from paysift.operators.behaviour import transaction_frequency_metrics
+from paysift.operators.behaviour import prefilter_active, transaction_frequency_metrics
 from paysift.operators.profiling import row_counts
 from paysift.sources.feature_tables import read_features
 from paysift.sources.folders import Folder
@@ -107,7 +107,7 @@ def monthly_fraud_report_backfill(
     months = sorted(active - (done - again))
     log.info("%d months are stored; reporting %s", len(done), ", ".join(months) or "none")
     if months:
-        metrics = transaction_frequency_metrics(payments)
+        metrics = by_buyer(spark, data_dir, transaction_frequency_metrics)
         rows = reports.monthly_fraud_reports(metrics, load_companies(spark, data_dir), months)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(reports.MONTH).parquet(history.path)
@@ -144,8 +144,14 @@ def _timing_features(
 
     With ``month``, those of other months may be left out.
     """
+
+    def measure(payments: DataFrame) -> DataFrame:
+        if month:
+            payments = prefilter_active(payments, falls_in_months(F.col(CREATED), [parse_month(month)]))
+        return transaction_frequency_metrics(payments)
+
     if features_dir is None:
-        return by_buyer(spark, data_dir, transaction_frequency_metrics)
+        return by_buyer(spark, data_dir, measure)
     folder = Folder(spark, str(features_dir))
     if (folder / _FEATURE_STORE).exists():
         return FeatureStore(folder / _FEATURE_STORE).metrics()

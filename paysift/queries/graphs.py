@@ -76,6 +76,11 @@ def fraud_ring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.ring_summary(network, load_payments(spark, data_dir), load_companies(spark, data_dir))
 
 
+def interchangeable_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts of a fraud ring that its edges cannot tell apart, and how many of their like are flagged."""
+    return rings.interchangeable_accounts(Network(fraud_graph_edges(spark, data_dir)), load_companies(spark, data_dir))
+
+
 def distance_to_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading steps from each account to the nearest fraud-flagged or blacklisted company."""
     return distances.distance_to_flagged(trade_graph_edges(spark, data_dir), load_companies(spark, data_dir))

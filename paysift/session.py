@@ -19,6 +19,8 @@ GROUP_ROWS_SETTING = "spark.paysift.maxGroupRows"
 DEFAULT_GROUP_ROWS = 200_000
 HOT_TABLE_SETTING = "spark.paysift.maxHotTableBytes"
 DEFAULT_HOT_TABLE_BYTES = 32 * 2**20
+PUSHED_KEYS_SETTING = "spark.paysift.maxPushedKeys"
+DEFAULT_PUSHED_KEYS = 20_000
 
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -63,6 +65,11 @@ def hot_table_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_TABLE_SETTING, str(DEFAULT_HOT_TABLE_BYTES)))
 
 
+def max_pushed_keys(spark: SparkSession) -> int:
+    """The most keys of a batch that pass through the application to become filters of a scan."""
+    return int(spark.conf.get(PUSHED_KEYS_SETTING, str(DEFAULT_PUSHED_KEYS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -48,7 +48,7 @@ class Buckets:
         writer = marked.repartitionById(self.count, task).withColumn(KEY_KIND, kind).write
         with _catalog_entry(target.spark) as name:
             bucketed = writer.partitionBy(KEY_KIND).bucketBy(self.count, self.key).sortBy(self.order)
-            bucketed.saveAsTable(name, "parquet", "overwrite", path=target.uri())
+            bucketed.saveAsTable(name, "parquet", "overwrite", path=target.uri(), partitionOverwriteMode="static")
 
     def read(self, source: Folder, schema: StructType) -> list[DataFrame]:
         """The rows of ordinary keys, which Spark knows to be bucketed, and then those of hot keys if there are any."""

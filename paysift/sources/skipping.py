@@ -12,11 +12,10 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from paysift.session import max_pushed_keys
 from paysift.skew.hot_keys import most_rows
 
 KEY_HASH = "_key_hash"
-# The most keys that pass through the application to become filters.
-MOST_KEYS = 16_384
 
 _PAGE_ROWS = 128
 # Parquet tests a list of up to ten values one by one, but a longer one only by its least and greatest.
@@ -33,7 +32,7 @@ def sorted_writer(rows: DataFrame, key_hash: Column, folder_column: str) -> Data
 
 def pays_off(stored: DataFrame, keys: int) -> bool:
     """Whether that many keys fit into filters, and are too few to touch every page anyway."""
-    return 0 < keys <= min(MOST_KEYS, most_rows(stored) / _PAGE_ROWS)
+    return 0 < keys <= min(max_pushed_keys(stored.sparkSession), most_rows(stored) / _PAGE_ROWS)
 
 
 def scans_for(hashes: Sequence[int]) -> Iterator[Sequence[int]]:

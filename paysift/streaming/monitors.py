@@ -21,9 +21,10 @@ from paysift.operators.cleaning import drop_duplicate_rows, fill_promotion_id
 from paysift.operators.parties import flagged_companies, has_flagged_side, side_is_flagged, with_both_sides
 from paysift.operators.promotions import MAX_DAYS, MIN_USES, is_short_window_misuse, seller_usage
 from paysift.operators.rules import BURST_PAYMENTS, off_hours_traffic
+from paysift.session import broadcast_limit
 from paysift.skew.joins import Lookup, attach
 from paysift.sources.folders import Folder
-from paysift.sources.workspace import checkpoint
+from paysift.sources.workspace import checkpoint, estimated_bytes
 from paysift.streaming.keyed_table import KeyedTable
 from paysift.streaming.live import LiveTable
 
@@ -65,8 +66,11 @@ def flagged_alerts(stream: DataFrame, companies: DataFrame, folder: Folder) -> L
             parties = Lookup.of(batch.select(F.explode(F.array(*PAIR)).alias(COMPANY)).distinct(), COMPANY)
             watched = Lookup.of(attach(watch_list.table, parties, how="left_semi"), COMPANY)
         sided = with_both_sides(batch, watched, before_shuffle=drop_duplicate_rows)
-        raised = checkpoint(sided.where(has_flagged_side()).select(columns).distinct())
-        alerts.commit(label, raised.join(alerts.versions(near=raised), DIGEST, "left_anti"))
+        raised, known = sided.where(has_flagged_side()).select(columns).distinct(), alerts.versions()
+        if estimated_bytes(known) > broadcast_limit(folder.spark):
+            raised = checkpoint(raised)
+            known = alerts.versions(near=raised)
+        alerts.commit(label, raised.join(known, DIGEST, "left_anti"))
 
     def read() -> DataFrame:
         return alerts.versions().select(*PAYMENT_DETAILS, "flagged_side")

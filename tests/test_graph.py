@@ -20,7 +20,7 @@ from paysift.graph.eigenvector import eigenvector_centrality, small_ring_central
 from paysift.graph.lanczos import NotConverged
 from paysift.graph.network import Network
 from paysift.graph.refinement import equitable_classes, quotient_edges
-from paysift.plans import networks
+from paysift.plans import networks, networks_sql
 from paysift.queries import graphs, graphs_sql
 from paysift.session import GROUP_ROWS_SETTING, session_settings
 from paysift.sources.workspace import checkpoint_measuring
@@ -209,6 +209,19 @@ def test_colour_refinement_merges_exactly_the_nodes_that_are_alike(spark, either
         equitable_classes(edges, max_rounds=1)
 
 
+def test_interchangeable_accounts_of_the_supplied_tables(spark, small_dir):
+    pairs = stored_pairs(graphs_sql.FRAUD_GRAPH_EDGES, small_dir)
+    adjacent, kinds = adjacency(pairs), {node: members[0] for members in ranked_components(pairs) for node in members}
+    for _ in adjacent:
+        looks = {node: (kinds[node], sorted(kinds[other] for other in adjacent[node])) for node in adjacent}
+        kinds = {node: min(other for other in looks if looks[other] == looks[node]) for node in looks}
+    standing = dict(rows_of(run_sql(networks_sql.FRAUD_RING_ANALYSIS, small_dir), "company_id", "is_flagged"))
+    sizes, flagged = Counter(kinds.values()), Counter(kinds[node] for node in kinds if standing[node])
+    expected = sorted((node, kind, sizes[kind], flagged[kind]) for node, kind in kinds.items() if sizes[kind] > 1)
+    found = graphs.interchangeable_accounts(spark, small_dir)
+    assert expected and rows_of(found, "company_id", "class_id", "class_size", "flagged_members") == expected
+
+
 def test_degree_and_eigenvector_may_pick_different_centres(spark):
     network = Network(graph(spark, "AB AC AD BC BD CD DE EH H1 H2 H3 H4 XY YZ".split()))
     profiles = rings.central_node_profiles(network, companies(spark, [company("D", fraud=1, testing=None)]))
@@ -252,6 +265,7 @@ def test_rings_of_the_supplied_tables(spark, medium_dir):
         graphs.eigenvector_centrality_leaders,
         graphs.central_node_profiles,
         graphs.secondary_ring,
+        graphs.interchangeable_accounts,
         graphs.suspicious_clusters,
         graphs.circular_payment_groups,
         networks.ring_case_files,

@@ -165,7 +165,7 @@ def test_a_copy_is_recognised_after_a_restart(restartable):
     assert rows_of(run([first, late])) == [first, late]
 
 
-def test_a_restated_payment_raises_a_second_alert_but_a_copy_does_not(restartable):
+def test_a_restated_payment_raises_a_second_alert_but_a_copy_does_not(restartable, either_plan):
     run = restartable(monitoring.stream_flagged_alerts, companies=[company("F", blacklist=1)])
     original = payment("F", "F", id="p")
     assert rows_of(run([original, payment()]), "flagged_side") == [("both",)]
