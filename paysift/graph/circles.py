@@ -58,8 +58,9 @@ def circles(arrows: DataFrame) -> DataFrame:
         arrows = _trimmed(arrows, arrow_count)
         marks = _lowest_both_ways(arrows)
         is_complete = F.col("marks")[0] == F.col("marks")[1]
-        names = marks.where(is_complete).groupBy("marks").agg(F.min(COMPANY).alias(GROUP))
-        found.append(attach(marks.where(is_complete), Lookup.of(names, "marks")).drop("marks"))
+        groups = marks.where(is_complete).groupBy("marks").agg(F.min(COMPANY).alias(GROUP), F.count("*").alias("size"))
+        names = Lookup.of(groups.where("size > 1").drop("size"), "marks")
+        found.append(attach(marks.where(is_complete), names, how="inner").drop("marks"))
         arrows = _within(arrows, marks.where(~is_complete), "marks").drop("marks")
 
 

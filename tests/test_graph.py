@@ -325,6 +325,14 @@ def test_trees_are_trimmed_away_before_any_mark_travels(spark, either_plan):
     assert (found, rounds) == ([("a", "a"), ("b", "a")], 2)
 
 
+def test_an_account_between_two_circles_is_in_no_group_even_with_the_lowest_hash(spark):
+    nodes = spark.createDataFrame(zip(names("n", 31)), ["node"])
+    lowest, *others = [node for _, node in rows_of(nodes.select(F.xxhash64("node"), "node"))]
+    first, second = others[:15], others[15:]
+    arrows = list(pairwise([*first, first[0], lowest, *second, second[0]]))
+    assert circles_and_rounds(spark, arrows)[0] == circles_by_brute_force(arrows)
+
+
 def test_a_circle_may_be_of_any_length_and_counts_only_its_inner_payments(spark, tmp_path):
     circle = names("n", 5000)
     rows = [payment(*pair, amount=None) for pair in pairwise([*circle, circle[0], "outside"])]
