@@ -68,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = function(spark, **options)
     if largest:
         result = result.orderBy(largest, ascending=False)
-    elif target is None:
+    elif target is None and "statement" not in options:
         result = _worst_first(result, function.__name__)
     if target is None:
         result.show(truncate=40)

@@ -6,20 +6,6 @@ FROM transaction_frequency_metrics
 WHERE burst_amount = 1 AND (burst_activity = 1 OR unusual_gap = 1)
 GROUP BY buyer_id, seller_id;
 
--- Every payment made or received by a fraud-flagged or blacklisted company.
-CREATE OR REPLACE TEMPORARY VIEW flagged_users_transactions AS
-WITH sided AS (
-    SELECT paid.*,
-           buyer.user_fraud_flag AS buyer_fraud_flag, buyer.blacklist_account_flag AS buyer_blacklist_flag,
-           seller.user_fraud_flag AS seller_fraud_flag, seller.blacklist_account_flag AS seller_blacklist_flag
-    FROM cleaned_transactions paid
-    LEFT JOIN company_flags buyer ON buyer.company_id = paid.buyer_id
-    LEFT JOIN company_flags seller ON seller.company_id = paid.seller_id
-)
-SELECT * EXCEPT (transaction_updated_datetime), if(buyer_id = seller_id, 1, 0) AS is_self_transaction
-FROM sided
-WHERE 1 IN (buyer_fraud_flag, buyer_blacklist_flag, seller_fraud_flag, seller_blacklist_flag);
-
 -- The fraud report of every month with payments. A filter on the month opens only that month's files.
 CREATE OR REPLACE TEMPORARY VIEW monthly_fraud_reports AS
 WITH pairs AS (

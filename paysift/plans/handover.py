@@ -17,6 +17,7 @@ from paysift.columns import CREATED, NO_PROMOTION
 from paysift.dataset import load_cleaned, payment_parts, store_cleaned
 from paysift.operators.parties import company_flags
 from paysift.operators.promotions import MISUSE_REASON
+from paysift.operators.rules import flagged_user_transactions
 from paysift.plans.analysis import write_feature_tables
 from paysift.session import run_concurrently
 from paysift.sources.feature_tables import CREATED_MONTH, FEATURE_SCHEMAS, read_features, store_features
@@ -31,25 +32,22 @@ SCRIPT = "open.sql"
 QUIET_MONTH = "2022-12"
 
 _CLEANED_NAMES = {TRANSACTIONS: "cleaned_transactions", COMPANIES: "cleaned_companies"}
-_MONTHLY_OVERVIEW = """
-WITH listed AS (
-    SELECT transaction_created_datetime, nvl2(normalized_transaction_amount, 'scaled', 'other') AS list
-    FROM transaction_scaled
+_MONTH = f"date_format(date({CREATED}), 'yyyy-MM') AS month"
+_MONTHLY_OVERVIEW = f"""
+WITH uses AS (
+    SELECT {_MONTH}, buyer_id, dpt_promotion_id, count(*) AS payments FROM cleaned_transactions GROUP BY ALL
+),
+listed (month, scaled, flagged, misuse) AS (
+    SELECT {_MONTH}, nvl2(normalized_transaction_amount, 1, 0), 0, 0 FROM transaction_scaled
+    UNION ALL
+    SELECT {_MONTH}, 0, 1, 0 FROM flagged_users_transactions
     UNION ALL
-    SELECT transaction_created_datetime, 'flagged' FROM flagged_users_transactions
+    SELECT month, 0, 0, payments FROM uses SEMI JOIN promo_misuse_report() USING (buyer_id, dpt_promotion_id)
     UNION ALL
-    SELECT transaction_created_datetime, 'misuse'
-    FROM cleaned_transactions SEMI JOIN promo_misuse_report() USING (buyer_id, dpt_promotion_id)
+    SELECT '{QUIET_MONTH}', 0, 0, 0
 ),
-months AS (
-    SELECT month, count_if(list = 'scaled') AS scaled_payments, count_if(list = 'flagged') AS flagged_payments,
-           count_if(list = 'misuse') AS misuse_payments
-    FROM (
-        SELECT date_format(date(transaction_created_datetime), 'yyyy-MM') AS month, list FROM listed
-        UNION ALL
-        SELECT :quiet_month, 'other'
-    )
-    GROUP BY month
+months (month, scaled_payments, flagged_payments, misuse_payments) AS (
+    SELECT month, sum(scaled), sum(flagged), sum(misuse) FROM listed GROUP BY month
 )
 SELECT report.*, scaled_payments, flagged_payments, misuse_payments
 FROM months, LATERAL monthly_fraud_report(months.month) report
@@ -66,7 +64,7 @@ def sql_analyst_handover(spark: SparkSession, data_dir: str, output_dir: str | N
     output = folder_apart(spark, data_dir, output_dir, "handover")
     _publish(data_dir, output)
     open_handover(output)
-    return spark.sql(_MONTHLY_OVERVIEW, {"quiet_month": QUIET_MONTH})
+    return spark.sql(_MONTHLY_OVERVIEW)
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
@@ -96,13 +94,19 @@ def _publish(data_dir: str, output: Folder) -> None:
 
     (output / SCRIPT).write_text()
     cleaned = run_concurrently(spark, {name: partial(clean, name) for name in _CLEANED_NAMES})
-    flags = (output / "company_flags.parquet").write(company_flags(cleaned[COMPANIES]))
+    # As plain views, these two would join every payment again for each question, with no salt for a hot seller.
+    joined = output.write_tables(
+        {
+            "company_flags": partial(company_flags, cleaned[COMPANIES]),
+            "flagged_users_transactions": partial(flagged_user_transactions, cleaned[TRANSACTIONS], cleaned[COMPANIES]),
+        }
+    )
     write_feature_tables(payment_parts(spark, output.path), export, as_csv=True)
     run_concurrently(spark, {name: partial(import_features, name) for name in FEATURE_SCHEMAS})
 
     declarations = [
         *(_declaration(view, table, SCHEMAS[table]) for table, view in _CLEANED_NAMES.items()),
-        _declaration("company_flags", "company_flags", flags.schema),
+        *(_declaration(name, name, table.schema.toNullable()) for name, table in joined.items()),
         *(_declaration(name, name, schema, CREATED in schema.names) for name, schema in FEATURE_SCHEMAS.items()),
     ]
     definitions = Template(files(__package__).joinpath("analyst_definitions.sql").read_text())

@@ -49,6 +49,10 @@ def test_every_table_view_and_report_has_the_rows_of_its_query(analyst, awkward_
     assert "Python" not in plan_of(result)
 
 
+def test_asking_for_flagged_payments_joins_nothing(analyst):
+    assert "Join" not in plan_of(analyst.table("flagged_users_transactions"))
+
+
 def test_the_export_has_headers(published):
     for name, schema in FEATURE_SCHEMAS.items():
         files = (published / "export" / f"{name}.csv").glob("part-*")
