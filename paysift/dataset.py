@@ -53,7 +53,7 @@ def by_buyer(spark: SparkSession, data_dir: str, operator: Callable[[DataFrame],
 def payments_for_estimates(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Columns that cleaning does not fill, with one row for each payment and without a shuffle of whole rows."""
     payments = read_table(spark, data_dir, TRANSACTIONS)
-    if _is_cleaned(locate_table(spark, data_dir, TRANSACTIONS)):
+    if is_cleaned(locate_table(spark, data_dir, TRANSACTIONS)):
         return payments.select(*columns)
     return columns_of_distinct_rows(payments, *columns)
 
@@ -61,7 +61,7 @@ def payments_for_estimates(spark: SparkSession, data_dir: str, *columns: str) ->
 def scannable_payments(spark: SparkSession, data_dir: str, *columns: str) -> AbstractContextManager[DataFrame]:
     """Columns of the cleaned payments in Parquet, staged if need be, for a job that scans them several times."""
     source, payments = locate_table(spark, data_dir, TRANSACTIONS), load_payments(spark, data_dir).select(*columns)
-    return nullcontext(payments) if _is_cleaned(source) and not source.is_csv else staged(payments)
+    return nullcontext(payments) if is_cleaned(source) and not source.is_csv else staged(payments)
 
 
 def store_cleaned(cleaned: DataFrame, target: Folder) -> DataFrame:
@@ -80,14 +80,15 @@ def store_cleaned(cleaned: DataFrame, target: Folder) -> DataFrame:
     return note_no_copies(written)
 
 
+def is_cleaned(source: Folder) -> bool:
+    """Whether ``store_cleaned`` wrote this table."""
+    return source.is_folder() and (source / _CLEANED_MARKER).exists()
+
+
 def _cleaned_parts(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:
     source = locate_table(spark, data_dir, name)
-    if not _is_cleaned(source):
+    if not is_cleaned(source):
         return [clean(read_table(spark, data_dir, name), name)]
     layout = (source / _CLEANED_MARKER).read_text()
     parts = Buckets(**json.loads(layout)).read(source, SCHEMAS[name]) if layout else [read_table(spark, data_dir, name)]
     return list(map(note_no_copies, parts))
-
-
-def _is_cleaned(source: Folder) -> bool:
-    return source.is_folder() and (source / _CLEANED_MARKER).exists()

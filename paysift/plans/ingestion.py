@@ -9,7 +9,8 @@ from pathlib import PurePosixPath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.dataset import load_cleaned, store_cleaned
+from paysift.dataset import is_cleaned, store_cleaned
+from paysift.operators.cleaning import clean
 from paysift.operators.frames import literal_rows, union_all
 from paysift.session import run_concurrently
 from paysift.sources.csv_files import find_records
@@ -17,7 +18,7 @@ from paysift.sources.csv_lines import read_lines
 from paysift.sources.csv_records import HEADER_LINE, parse_export
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import EXPORT_LINES, PAYMENT_TABLES, SCHEMAS, TRANSACTIONS
-from paysift.sources.tables import check_schemas, read_payment_tables, read_table
+from paysift.sources.tables import check_schemas, locate_table, read_payment_tables, read_table
 from paysift.sources.workspace import checkpoint, folder_apart
 
 log = logging.getLogger(__name__)
@@ -115,7 +116,8 @@ def clean_payment_tables(
     targets = {name: output / (f"{name}.parquet" if as_parquet else f"{name}.csv") for name in raw}
 
     def write(name: str) -> tuple[str, int, int]:
-        counts = name, raw[name].count(), store_cleaned(load_cleaned(spark, data_dir, name), targets[name]).count()
+        cleaned = raw[name] if is_cleaned(locate_table(spark, data_dir, name)) else clean(raw[name], name)
+        counts = name, raw[name].count(), store_cleaned(cleaned, targets[name]).count()
         log.info("%s: %d rows before cleaning, %d after", *counts)
         return counts
 

@@ -78,9 +78,10 @@ def refresh_stored_features(
 
 
 def deliver_to_features(spark: SparkSession, data_dir: str, features_dir: str) -> DataFrame:
-    """Add this folder's payments to the stored timing features, and show how the suspicious pairs changed."""
+    """Add this folder's payments to the stored timing features, and show how its buyers' suspicious pairs changed."""
     store = FeatureStore(Folder(spark, str(features_dir)) / _FEATURE_STORE)
-    return _deliver(store, read_table(spark, data_dir, TRANSACTIONS))
+    delivery = read_table(spark, data_dir, TRANSACTIONS)
+    return _deliver(store, delivery, buyers_of=delivery)
 
 
 def monthly_fraud_report_backfill(
@@ -158,10 +159,9 @@ def _timing_features(
     return read_features(folder, "transaction_frequency_metrics", month)
 
 
-def _deliver(store: FeatureStore, delivery: DataFrame) -> DataFrame:
+def _deliver(store: FeatureStore, delivery: DataFrame, buyers_of: DataFrame | None = None) -> DataFrame:
     """Apply a delivery, publish the view ``suspicious_pairs`` over the new state, and compare it with the old."""
-    before = rules.suspicious_pairs(store.metrics())
+    before = rules.suspicious_pairs(store.metrics(buyers_of))
     store.apply(delivery)
-    after = rules.suspicious_pairs(store.metrics())
-    after.createOrReplaceTempView("suspicious_pairs")
-    return rules.pair_changes(before, after)
+    rules.suspicious_pairs(store.metrics()).createOrReplaceTempView("suspicious_pairs")
+    return rules.pair_changes(before, rules.suspicious_pairs(store.metrics(buyers_of)))

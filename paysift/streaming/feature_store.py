@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paysift.columns import BUYER, PAYMENT_DETAILS, PAYMENT_ID
+from paysift.columns import BUYER, CREATED, PAYMENT_DETAILS, PAYMENT_ID
 from paysift.functions.payments import DIGEST, payment_digest
 from paysift.operators.behaviour import BURST_FLAGS, GAP, transaction_frequency_metrics
 from paysift.operators.frames import union_all
@@ -30,20 +30,27 @@ class FeatureStore:
         for flag in BURST_FLAGS:
             schema.add(flag, "integer")
         # Payments without a buyer do not affect each other, so a new one need not read them all.
-        self._table = KeyedTable(folder, schema, keys=[BUYER, DIGEST], bucket_by=[F.coalesce(BUYER, PAYMENT_ID)])
+        owner = F.coalesce(BUYER, PAYMENT_ID)
+        # As a key, the time lets a filter on months pass the shuffle that picks each payment's newest row.
+        self._table = KeyedTable(folder, schema, keys=[BUYER, CREATED, DIGEST], bucket_by=[owner])
 
-    def metrics(self) -> DataFrame:
-        """The features as they are now. Later deliveries do not change the rows of this DataFrame."""
-        return self._table.read().drop(DIGEST)
+    def metrics(self, buyers_of: DataFrame | None = None) -> DataFrame:
+        """The features as they are now: all, or those of some payments' buyers. Later deliveries do not change them."""
+        held = self._table.read(near=buyers_of).drop(DIGEST)
+        return held if buyers_of is None else _histories(held, buyers_of)
 
     def apply(self, delivery: DataFrame) -> None:
         """Add raw payments. Those that are stored already change nothing."""
         held = checkpoint(self._table.read(near=delivery))
         arrived = delivery.select(*PAYMENT_DETAILS, payment_digest()).distinct()
         new = checkpoint(arrived.join(held, DIGEST, "left_anti"))
-        histories = attach(held, Lookup.of(new.select(BUYER).distinct(), BUYER), how="left_semi")
+        histories = _histories(held, new)
 
         features = F.struct(GAP, *BURST_FLAGS)
         with staged(union_all([new, histories.select(*new.columns, features.alias("stored"))])) as payments:
             metrics = transaction_frequency_metrics(payments, carried=[DIGEST, "stored"])
             self._table.commit("delivery", metrics.where(~features.eqNullSafe(F.col("stored"))))
+
+
+def _histories(held: DataFrame, payments: DataFrame) -> DataFrame:
+    return attach(held, Lookup.of(payments.select(BUYER).distinct(), BUYER), how="left_semi")

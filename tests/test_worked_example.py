@@ -248,6 +248,10 @@ def test_a_delivery_raises_and_withdraws_suspicion_of_earlier_payments(spark, tm
         ("N", "S", 0, 1, None, 900, "new"),
         ("W", "S", 1, 0, 900, None, "withdrawn"),
     ]
+    more = write_data_folder(tmp_path / "more", payment_transactions=daily("K", None, 900, 12, range(1, 7)))
+    assert rows_of(reporting.deliver_to_features(spark, more, tmp_path / "store")) == [
+        ("K", None, 1, 0, 900, None, "withdrawn")
+    ]
 
 
 def test_findings_share_ranks_and_a_missing_amount_is_the_worst(spark, tmp_path):
