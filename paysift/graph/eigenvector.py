@@ -29,7 +29,7 @@ from paysift.graph.adjacency import Adjacency
 from paysift.graph.components import COMPONENT
 from paysift.graph.edges import neighbours
 from paysift.graph.in_task import principal_eigenvector
-from paysift.graph.lanczos import FINE_AIM, FIRST_AIM, NotConverged, Steps, gap_is_confirmed, settled_weights
+from paysift.graph.lanczos import QUICK, THOROUGH, Effort, NotConverged, Steps, gap_is_confirmed, settled_weights
 from paysift.graph.refinement import CLASS, equitable_classes, quotient_edges
 from paysift.operators.frames import union_all
 from paysift.skew.hot_keys import HotTable
@@ -66,7 +66,7 @@ def eigenvector_centrality(edges: DataFrame, max_steps: int = MAX_STEPS) -> Data
     guess = neighbours(edges, COMPONENT).groupBy(COMPANY, COMPONENT).agg(F.sqrt(F.count("*")).alias(SCORE))
     if not edge_count:
         return guess.drop(COMPONENT)
-    nodes, all_confirmed = _attempt(edges, edge_count, guess.withColumn("steps_left", F.lit(max_steps)), FIRST_AIM)
+    nodes, all_confirmed = _attempt(edges, edge_count, guess.withColumn("steps_left", F.lit(max_steps)), QUICK)
     scores = nodes.where("is_confirmed").select(COMPANY, SCORE)
     if not all_confirmed:
         scores = scores.union(_through_quotient(edges, nodes.where("NOT is_confirmed"), max_steps))
@@ -80,25 +80,25 @@ def _through_quotient(edges: DataFrame, doubtful: DataFrame, max_steps: int) ->
     start = doubtful.join(classes, COMPANY).groupBy(F.col(CLASS).alias(COMPANY), COMPONENT).agg(
         F.sum(F.col(SCORE) * share).alias(SCORE), F.max(F.col("steps_left") - F.col("rounds")).alias("steps_left")
     )
-    solved, all_confirmed = _attempt(*checkpoint_counting(quotient_edges(edges, classes)), start, FINE_AIM)
+    solved, all_confirmed = _attempt(*checkpoint_counting(quotient_edges(edges, classes)), start, THOROUGH)
     if not all_confirmed:
         raise NotConverged
     by_class = Lookup.of(solved.select(F.col(COMPANY).alias(CLASS), SCORE), CLASS)
     return attach(classes, by_class).select(COMPANY, F.col(SCORE) * share)
 
 
-def _attempt(edges: DataFrame, edge_count: int, start: DataFrame, aim: float) -> tuple[DataFrame, bool]:
+def _attempt(edges: DataFrame, edge_count: int, start: DataFrame, effort: Effort) -> tuple[DataFrame, bool]:
     """The nodes of ``start`` with better scores, their ring's ``steps_left`` and whether it ``is_confirmed``."""
 
     def confirmation(steps: Steps, ring: dict) -> list[float] | None:
-        is_confirmed = gap_is_confirmed(steps, ring["value"], ring["residual"], ring["node_count"])
+        is_confirmed = gap_is_confirmed(steps, ring["value"], ring["residual"], ring["node_count"], effort.patience)
         return None if is_confirmed is None else [float(is_confirmed)]
 
     nodes, verdict, zero = Lookup.of(start, COMPANY), F.col("verdict"), F.lit(0.0)
     rings = nodes.table.groupBy(COMPONENT, "steps_left").agg(F.count("*").alias("node_count"), zero.alias("value"))
     with Adjacency(edges, edge_count, "weight") as adjacency, ExitStack() as stored:
         lanczos = _SharedIteration(adjacency, 2 * nodes.size, lambda state: stored.enter_context(staged(state)))
-        rings = lanczos.run(nodes.table, F.col(SCORE), zero, rings, lambda steps, _: settled_weights(steps, aim))
+        rings = lanczos.run(nodes.table, F.col(SCORE), zero, rings, lambda steps, _: settled_weights(steps, effort.aim))
         estimate = lanczos.combination(rings)
 
         rings = lanczos.run(estimate, F.col(SCORE), zero, rings, lambda steps, _: next(steps, None))

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from paysift.graph.lanczos import FINE_AIM, FIRST_AIM, Steps, gap_is_confirmed, settled_weights
+from paysift.graph.lanczos import QUICK, THOROUGH, Effort, Steps, gap_is_confirmed, settled_weights
 
 # These functions travel with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,13 +50,13 @@ def principal_eigenvector(edges: pa.Table, max_steps: int) -> pa.Table:
     draws[here] = np.concatenate([edges["src_draw"], edges["dst_draw"]])
 
     whole = _HeldGraph(here, there, np.ones(len(here)), draws, budget)
-    scores, is_confirmed = whole.attempt(np.sqrt(np.bincount(here)), FIRST_AIM)
+    scores, is_confirmed = whole.attempt(np.sqrt(np.bincount(here)), QUICK)
     if not is_confirmed:
         kind = _kinds_of_node(len(ids), here, there, budget)
         _, smallest, size = np.unique(kind, return_index=True, return_counts=True)
         (left, right), counts = np.unique([kind[here], kind[there]], axis=1, return_counts=True)
         quotient = _HeldGraph(left, right, counts / np.sqrt(size[left] * size[right]), draws[smallest], budget)
-        scores, is_confirmed = quotient.attempt(np.bincount(kind, scores) / np.sqrt(size), FINE_AIM)
+        scores, is_confirmed = quotient.attempt(np.bincount(kind, scores) / np.sqrt(size), THOROUGH)
         scores = (scores / np.sqrt(size))[kind]
     return pa.table({"node": ids, "score": np.abs(scores) if is_confirmed else pa.nulls(len(ids), pa.float64())})
 
@@ -118,16 +118,16 @@ class _HeldGraph:
     ):
         self._here, self._there, self._weights, self._draws, self._budget = here, there, weights, draws, budget
 
-    def attempt(self, start: np.ndarray, aim: float) -> tuple[np.ndarray, bool]:
+    def attempt(self, start: np.ndarray, effort: Effort) -> tuple[np.ndarray, bool]:
         """A better estimate of the principal eigenvector, and whether it is confirmed."""
-        weights = settled_weights(self._steps(start, start, 0.0), aim)
+        weights = settled_weights(self._steps(start, start, 0.0), effort.aim)
         if weights is None:
             return start, False
         estimate = sum(weight * step[0] for weight, step in zip(weights, self._iterate(start, start, 0.0)))
         estimate /= np.linalg.norm(estimate)
         value, residual = next(self._steps(estimate, estimate, 0.0), (0.0, np.inf))
         apart = self._steps(self._draws, estimate, value)
-        return estimate, bool(gap_is_confirmed(apart, value, residual, len(estimate)))
+        return estimate, bool(gap_is_confirmed(apart, value, residual, len(estimate), effort.patience))
 
     def _steps(self, start: np.ndarray, known: np.ndarray, value: float) -> Steps:
         return (step[1:] for _, step in zip(self._budget, self._iterate(start, known, value)))

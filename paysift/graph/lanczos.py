@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 
@@ -22,13 +23,22 @@ Steps = Iterator[tuple[float, float]]
 
 # The largest Euclidean distance of a confirmed estimate from the true vector.
 TOLERANCE = 1e-5
-# The residuals to aim for, as a share of the eigenvalue. The second is for narrow gaps, and is near rounding level.
-FIRST_AIM, FINE_AIM = 1e-9, 1e-14
 
 # The chance that a random vector misses the second eigenvector by so much that the test passes wrongly.
 _RISK = 1e-5
 
 
+class Effort(NamedTuple):
+    """The residual to ``aim`` for, as a share of the eigenvalue, and the steps after which the test gives up."""
+
+    aim: float
+    patience: int | None
+
+
+# Most rings have a wide gap. Narrow ones need a residual near rounding level, and a long test.
+QUICK, THOROUGH = Effort(1e-9, 100), Effort(1e-14, None)
+
+
 class NotConverged(RuntimeError):
     """A ring's scores had not settled when the allowed steps or the precision of doubles ran out."""
 
@@ -50,7 +60,7 @@ def settled_weights(steps: Steps, aim: float) -> list[float] | None:
     return None
 
 
-def gap_is_confirmed(steps: Steps, value: float, residual: float, node_count: int) -> bool | None:
+def gap_is_confirmed(steps: Steps, value: float, residual: float, node_count: int, patience: int | None) -> bool | None:
     """Whether an estimate of this ``value`` and ``residual`` is within the tolerance; ``None`` if the steps end before.
 
     The steps start at a random vector, for the matrix less ``value`` times the projection on the estimate. All its
@@ -58,10 +68,12 @@ def gap_is_confirmed(steps: Steps, value: float, residual: float, node_count: in
     """
     ceiling = value - max(residual, math.ulp(value)) / TOLERANCE
     earlier, growth, last_length = 0.0, 1.0, 0.0
-    for entry, length in steps:
+    for taken, (entry, length) in enumerate(steps, start=1):
         grown = (ceiling - entry) * growth - last_length * earlier
         if grown <= 0 or grown * _RISK > length * math.sqrt(node_count):
             return grown > 0
+        if taken == patience:
+            return False
         earlier, growth, last_length = growth, grown / length, length
     return None
 

@@ -141,15 +141,27 @@ def test_the_slightly_larger_of_two_hubs_wins_after_a_restart_of_the_search(spar
     assert (scores["hubA"], scores["hubB"]) == pytest.approx((0.0001, 0.7071), abs=1e-4)
 
 
-def test_long_chains_follow_the_sine_formula(spark):
-    chains = [names(prefix, size) for prefix, size in zip("abc", (1000, 1001, 3000), strict=True)]
+@pytest.mark.parametrize(
+    ("sizes", "task_rows"), [((1000, 1001, 3000), "200000"), ((4, 12, 13), "10")], ids=["in one task", "two spread"]
+)
+def test_chains_follow_the_sine_formula(spark, sizes, task_rows):
+    chains = [names(prefix, size) for prefix, size in zip("abc", sizes, strict=True)]
     network = Network(graph(spark, [pair for chain in chains for pair in pairwise(chain)]))
     expected = {
         node: np.sin(np.pi * place / (len(chain) + 1)) * np.sqrt(2 / (len(chain) + 1))
         for chain in chains
         for place, node in enumerate(chain, start=1)
     }
-    assert dict(rows_of(network.eigenvector_centrality())) == pytest.approx(expected, abs=1e-5)
+    with session_settings(spark, {GROUP_ROWS_SETTING: task_rows}):
+        assert dict(rows_of(network.eigenvector_centrality())) == pytest.approx(expected, abs=1e-5)
+
+
+def test_leaders_get_a_thousand_steps_which_suffice_for_a_long_cycle_but_not_for_a_chain(spark):
+    members = names("n", 10_000)
+    cycle, chain = (Network(graph(spark, pairwise(path))).component(1) for path in ([*members, members[0]], members))
+    assert rows_of(rings.eigenvector_leaders(cycle, k=1)) == [(1, "n0000", pytest.approx(0.01))]
+    with pytest.raises(NotConverged):
+        rings.eigenvector_leaders(chain)
 
 
 def test_distant_hubs_share_the_score_only_if_they_are_exactly_alike(spark):
