@@ -63,9 +63,12 @@ def build_index(vectors: DataFrame, shard_rows: int = 65_536, max_sample: int =
     Of rows that share an id, the smallest vector counts.
     """
     usable, count = checkpoint_counting(_usable(vectors))
-    pivots = min(max(math.ceil(count / shard_rows), _FEWEST_PIVOTS), max_sample, count)
-    drawn = usable.orderBy(F.xxhash64("vec_id")).limit(min(pivots * _SAMPLED_PER_PIVOT, max_sample))
+    pivots = max(math.ceil(count / shard_rows), _FEWEST_PIVOTS)
+    size, draw = min(pivots * _SAMPLED_PER_PIVOT, max_sample), F.xxhash64("vec_id") / 2.0**64 + 0.5
+    # Without the filter, every partition would send a whole sample to the one task that picks the last.
+    drawn = usable.where(draw * count <= 2 * size).orderBy(draw, "vec_id").limit(size)
     sample = drawn.toArrow()["embedding"].combine_chunks()
+    pivots = min(pivots, len(sample))
 
     find_home = partial(_homes, vectors.sparkSession.sparkContext.broadcast(sample[:pivots]))
     housed = with_computed(usable, "home", "struct<cell: long, reach: double>", find_home, "embedding")
