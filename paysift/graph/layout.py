@@ -1,4 +1,4 @@
-"""Places the nodes of a network on a plane, trading partners close together, without comparing all pairs.
+"""Places the nodes of networks on a plane, trading partners close together, without comparing all pairs.
 
 1. Each round pulls every node towards its neighbours, and stretches its component back to a round shape of fixed size.
    That is power iteration towards the spectral drawing (Koren, "Drawing Graphs by Eigenvectors", 2005). Far nodes are
@@ -13,6 +13,9 @@ the partitions or the order of the rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +24,15 @@ from paysift.functions.hilbert import hilbert_cell, hilbert_number
 from paysift.graph.adjacency import Adjacency
 from paysift.graph.components import COMPONENT
 from paysift.graph.network import Network
+from paysift.operators.frames import stack
 from paysift.skew.groups import Groups, per_group
 from paysift.skew.joins import Lookup, attach, attach_bounded
 from paysift.sources.workspace import checkpoint
 
-PANEL = "in_largest"
+GRAPH = "graph_name"
 ROUNDS = 24
 
+_PANEL = (GRAPH, "in_largest")
 _AXES = ("x", "y")
 # A component's root mean square radius, and how many times that its nodes stay within.
 _RADIUS, _REACH = 2**15, 2
@@ -39,60 +44,70 @@ _SCATTER = 0.08
 _ROOM = 4
 
 
-def place_nodes(network: Network, seed: int = 42, rounds: int = ROUNDS) -> DataFrame:
-    """Each node's ``degree``, ``in_largest``, ``is_central``, ``x`` and ``y``.
+def place_nodes(networks: Mapping[str, Network], seed: int = 42, rounds: int = ROUNDS) -> DataFrame:
+    """Each ``graph_name`` and node with its ``degree``, ``in_largest``, ``is_central``, ``x`` and ``y``.
 
-    The largest component is one panel, and all other nodes are another. Each is centred on the origin and scaled so
-    that its largest absolute coordinate is 1.
+    A graph's largest component is one panel, and all its other nodes are another. Each is centred on the origin and
+    scaled so that its largest absolute coordinate is 1.
     """
-    nodes = checkpoint(network.node_table())
+
+    def as_one_graph(table: DataFrame, *ids: str) -> DataFrame:
+        return table.withColumns({name: F.concat_ws("\0", GRAPH, name) for name in ids})
+
+    nodes = stack({name: network.node_table() for name, network in networks.items()}, GRAPH)
+    nodes = checkpoint(as_one_graph(nodes.withColumn("account", F.col(COMPANY)), COMPANY, COMPONENT))
     squares = Lookup.of(_squares(nodes), COMPONENT)
-    drawn = attach(_smoothed(network, nodes, squares.size, seed, rounds), squares)
+    edge_count = sum(network.edge_count for network in networks.values())
+    with Adjacency(as_one_graph(_all_edges(networks), "src", "dst"), edge_count) as adjacency:
+        drawn = attach(_smoothed(adjacency, nodes, squares.size, seed, rounds if edge_count else 0), squares)
 
     cells_per_unit = _ROOM * F.sqrt("members") / _RADIUS
     wish = hilbert_number(*(F.floor(F.col("side") / 2 + F.col(axis) * cells_per_unit) for axis in _AXES))
     parted = per_group(checkpoint(drawn.withColumn("wish", wish).drop(*_AXES)), [COMPONENT], _parted)
     cells = parted.select(COMPANY, F.inline(F.array(hilbert_cell(F.col("first_cell") + F.col("cell")))))
-    placed = checkpoint(nodes.select(COMPANY, "degree", PANEL, "is_central").join(cells, COMPANY))
-    return _fitted_to_panels(placed)
+    shown = GRAPH, F.col("account").alias(COMPANY), "degree", "in_largest", "is_central", *_AXES
+    return _fitted_to_panels(checkpoint(nodes.join(cells, COMPANY).select(*shown)))
 
 
-def place_edges(edges: DataFrame, placed: DataFrame) -> DataFrame:
+def place_edges(networks: Mapping[str, Network], placed: DataFrame) -> DataFrame:
     """Each edge with its panel and the positions of both ends."""
-    ends = Lookup.of(placed.select(COMPANY, PANEL, *_AXES), COMPANY)
+    ends = Lookup.of(placed.select(*_PANEL, COMPANY, *_AXES), GRAPH, COMPANY)
     src = ends.renamed({COMPANY: "src", "x": "src_x", "y": "src_y"})
-    dst = ends.renamed({COMPANY: "dst", "x": "dst_x", "y": "dst_y", PANEL: "same_panel"})
-    return attach(edges, src, dst).drop("same_panel")
+    dst = ends.renamed({COMPANY: "dst", "x": "dst_x", "y": "dst_y", "in_largest": "same_panel"})
+    return attach(_all_edges(networks), src, dst).drop("same_panel")
+
+
+def _all_edges(networks: Mapping[str, Network]) -> DataFrame:
+    return stack({name: network.edges for name, network in networks.items()}, GRAPH)
 
 
 def _squares(nodes: DataFrame) -> DataFrame:
     """Each component's ``members``, the ``side`` of its square, and the ``first_cell`` of that in its panel."""
-    sizes = nodes.select(COMPONENT, PANEL, F.col("component_size").alias("members")).distinct()
+    sizes = nodes.select(COMPONENT, *_PANEL, F.col("component_size").alias("members")).distinct()
     side = F.pow(F.lit(2), F.floor(F.log2(2 * _REACH * _ROOM * F.sqrt("members"))) + 1).cast("long")
 
     def pack(squares: DataFrame, panels: Groups) -> DataFrame:
         area = F.col("side") * F.col("side")
         return panels.with_total_before(squares, [F.desc("members"), COMPONENT], area, "first_cell")
 
-    return per_group(sizes.withColumn("side", side), [PANEL], pack).drop(PANEL)
+    return per_group(sizes.withColumn("side", side), _PANEL, pack).drop(*_PANEL)
 
 
-def _smoothed(network: Network, nodes: DataFrame, component_bytes: int, seed: int, rounds: int) -> DataFrame:
+def _smoothed(adjacency: Adjacency, nodes: DataFrame, component_bytes: int, seed: int, rounds: int) -> DataFrame:
     """Each node's place around the centre of its own component."""
-    own = {axis: _RADIUS * (F.xxhash64(COMPANY, F.lit(axis), F.lit(seed)) / 2.0**63) for axis in _AXES}
-    start = nodes.select(COMPANY, COMPONENT, "degree", *(own[axis].cast("long").alias(axis) for axis in _AXES))
+    own = {axis: _RADIUS * (F.xxhash64("account", F.lit(axis), F.lit(seed)) / 2.0**63) for axis in _AXES}
+    start = nodes.select(COMPANY, COMPONENT, "account", "degree", *(own[axis].cast("long").alias(axis) for axis in own))
     moved = {
         axis: (1 - _PULL) * F.col(axis) + (_PULL * F.col(f"around_{axis}") + _SCATTER * own[axis]) / F.col("degree")
         for axis in _AXES
     }
     state = Lookup.of(start, COMPANY)
-    with Adjacency(network.edges, network.edge_count) as adjacency:
-        for _ in range(rounds if network.edge_count else 0):
-            shaped = Lookup(_rounded_out(state.table, component_bytes), state.keys, state.size)
-            pulled = adjacency.with_sums(shaped, **{f"around_{axis}": F.col(axis) for axis in _AXES})
-            pulled = pulled.withColumns({axis: place.cast("long") for axis, place in moved.items()})
-            state = Lookup.of(pulled.select(start.columns), COMPANY)
-    return _rounded_out(state.table, component_bytes).drop("degree")
+    for _ in range(rounds):
+        shaped = replace(state, table=_rounded_out(state.table, component_bytes))
+        pulled = adjacency.with_sums(shaped, **{f"around_{axis}": F.col(axis) for axis in _AXES})
+        pulled = pulled.withColumns({axis: place.cast("long") for axis, place in moved.items()})
+        state = replace(state, table=checkpoint(pulled.select(start.columns)))
+    return _rounded_out(state.table, component_bytes).drop("account", "degree")
 
 
 def _rounded_out(nodes: DataFrame, component_bytes: int) -> DataFrame:
@@ -132,6 +147,6 @@ def _parted(nodes: DataFrame, components: Groups) -> DataFrame:
 def _fitted_to_panels(placed: DataFrame) -> DataFrame:
     centres = {axis: F.sum(axis) / F.count("*") for axis in _AXES}
     extent = F.greatest(*(F.abs(end(axis) - centres[axis]) for axis in _AXES for end in (F.min, F.max)))
-    frames = placed.groupBy(PANEL).agg(extent, *centres.values()).toDF(PANEL, "extent", "centre_x", "centre_y")
+    frames = placed.groupBy(*_PANEL).agg(extent, *centres.values()).toDF(*_PANEL, "extent", "centre_x", "centre_y")
     scaled = {axis: (F.col(axis) - F.col(f"centre_{axis}")) / F.col("extent") for axis in _AXES}
-    return attach_bounded(placed, frames, [PANEL]).withColumns(scaled).select(placed.columns)
+    return attach_bounded(placed, frames, _PANEL).withColumns(scaled).select(placed.columns)

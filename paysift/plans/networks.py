@@ -14,7 +14,6 @@ from paysift.dataset import load_companies, load_payments
 from paysift.graph import edges, layout, rings
 from paysift.graph.components import COMPONENT
 from paysift.graph.network import Network
-from paysift.operators.frames import stack
 from paysift.session import run_concurrently
 from paysift.sources.folders import Folder
 from paysift.sources.workspace import output_folder
@@ -103,17 +102,10 @@ def network_layout(spark: SparkSession, data_dir: str, output_dir: str | None =
     output, payments = output_folder(spark, output_dir, "layout"), load_payments(spark, data_dir)
     companies = load_companies(spark, data_dir)
     graphs = {"trade": edges.trade_edges(payments), "fraud": edges.fraud_edges(payments, companies)}
-
-    def draw(graph: DataFrame) -> dict[str, DataFrame]:
-        network = Network(graph)
-        nodes = layout.place_nodes(network, seed)
-        return {"layout_nodes": nodes, "layout_edges": layout.place_edges(network.edges, nodes)}
-
-    def of_both(table: str) -> DataFrame:
-        return stack({name: tables[table] for name, tables in drawn.items()}, "graph_name")
-
-    drawn = run_concurrently(spark, {name: partial(draw, graph) for name, graph in graphs.items()})
-    return output.write_tables({table: partial(of_both, table) for table in drawn["trade"]})["layout_nodes"]
+    networks = run_concurrently(spark, {name: partial(Network, graph) for name, graph in graphs.items()})
+    nodes = (output / "layout_nodes.parquet").write(layout.place_nodes(networks, seed))
+    (output / "layout_edges.parquet").write(layout.place_edges(networks, nodes))
+    return nodes
 
 
 def _report(note: Folder, figures: DataFrame) -> None:

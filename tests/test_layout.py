@@ -58,7 +58,8 @@ def test_the_picture_depends_on_the_seed_but_not_on_the_plan(spark):
     pairs += [*(("hub", leaf) for leaf in names("n", 60)), "AB", "CD", "DE"]
 
     def positions(rows, seed=42):
-        return {row[0]: row[4:] for row in rows_of(place_nodes(Network(graph(spark, rows)), seed, rounds=3))}
+        placed = place_nodes({"only": Network(graph(spark, rows))}, seed, rounds=3)
+        return {row[0]: row[1:] for row in rows_of(placed, "company_id", "x", "y")}
 
     first = positions(pairs)
     with session_settings(spark, {**LARGE_SCALE_SETTINGS, "spark.sql.shuffle.partitions": "3"}):
