@@ -5,12 +5,14 @@ its neighbours, until no class splits any more. Members of a class then have equ
 they have the same centrality, and one node of a smaller, weighted graph can stand for them all.
 
 The neighbours' colours are summed as hashes, not listed, so a hub's edges are reduced where they lie.
+
+A node that is alone in its class cannot split further, and once its neighbours have heard that colour it tells them
+nothing new. It then leaves the loop, and so does a node whose neighbours have all left. A few rounds settle the core of
+a trade network, so the many that its thin chains need recolour only those chains.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -27,6 +29,8 @@ from paysift.sources.workspace import checkpoint, checkpoint_counting, checkpoin
 
 CLASS = "class_id"
 
+_ROUNDS_PER_TABLE = 32
+
 
 def equitable_classes(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Each node's ``class_id``, which is its smallest member, the ``class_size`` and the ``rounds`` that its ring took.
@@ -37,10 +41,11 @@ def equitable_classes(edges: DataFrame, max_rounds: int | None = None) -> DataFr
     """
     edges, edge_count = checkpoint_counting(edges.select(COMPONENT, "src", "dst"))
     with Adjacency(edges, edge_count) as adjacency:
-        members = neighbours(edges, COMPONENT).select(COMPANY, COMPONENT).distinct()
-        coloured = checkpoint(union_all(_stable_colours(adjacency, members, max_rounds)))
+        colours, rounds = _stable_colours(adjacency, _one_class_each(edges), max_rounds)
+    coloured = checkpoint(colours)
     classes = coloured.groupBy("colour").agg(F.min(COMPANY).alias(CLASS), F.count("*").alias("class_size"))
-    return checkpoint(attach(coloured, Lookup.of(classes, "colour")).select(COMPANY, CLASS, "class_size", "rounds"))
+    described = attach(coloured, Lookup.of(classes, "colour"), Lookup.of(rounds, COMPONENT))
+    return checkpoint(described.select(COMPANY, CLASS, "class_size", "rounds"))
 
 
 def quotient_edges(edges: DataFrame, classes: DataFrame) -> DataFrame:
@@ -56,23 +61,44 @@ def quotient_edges(edges: DataFrame, classes: DataFrame) -> DataFrame:
     return attach(edges.select("src", "dst"), *ends).groupBy(*between).agg(weight.alias("weight"))
 
 
-def _stable_colours(adjacency: Adjacency, members: DataFrame, max_rounds: int | None) -> Iterator[DataFrame]:
-    """The ``colour`` and ``rounds`` of the nodes of the rings that each round finishes."""
+def _one_class_each(edges: DataFrame) -> Lookup:
+    """The nodes, with the ``colour`` and ``class_size`` of their whole ring."""
+    members = checkpoint(neighbours(edges, COMPONENT).select(COMPANY, COMPONENT).distinct())
+    sizes = Lookup.of(members.groupBy(COMPONENT).agg(F.count("*").alias("class_size")), COMPONENT)
+    return Lookup.of(attach(members, sizes).withColumn("colour", F.unhex(F.md5(COMPONENT))), COMPANY)
+
+
+def _stable_colours(adjacency: Adjacency, nodes: Lookup, max_rounds: int | None) -> tuple[DataFrame, DataFrame]:
+    """Each node's last ``colour``, and each ring's ``rounds``."""
     recoloured = F.unhex(F.md5(F.concat(F.hex("colour"), F.col("around").cast("string")))).alias("colour")
-    nodes = Lookup.of(members.withColumns({"colour": F.unhex(F.md5(COMPONENT)), "classes": F.lit(1)}), COMPANY)
+    colours, rounds = [], [nodes.table.select(COMPONENT, F.lit(1).alias("rounds"))]
     for done in count(1):
-        heard = adjacency.with_sums(nodes, around=F.xxhash64("colour").cast("decimal(20)"))
-        coloured = stored_copy(heard.select(COMPANY, COMPONENT, recoloured, "classes"), "colours")
-        classes, has_split = F.count_distinct("colour"), F.col("has_split")
-        progress = classes.alias("classes"), (classes > F.max("classes")).alias("has_split")
-        rings = coloured.groupBy(COMPONENT).agg(*progress)
-        counts = {"open": F.count_if(has_split), "finished": F.count_if(~has_split)}
-        rings, measured = checkpoint_measuring(rings, size=size_in_bytes(rings), **counts)
-        judged = attach(coloured.drop("classes"), Lookup(rings, (COMPONENT,), measured["size"]))
-        if measured["finished"] or not measured["open"]:
-            yield judged.where(~has_split).select(COMPANY, "colour", F.lit(done).alias("rounds"))
-        if not measured["open"]:
-            return
+        heard = adjacency.with_sums(nodes, around=F.xxhash64("colour").cast("decimal(20)")).where("class_size > 1")
+        coloured = stored_copy(heard.select(COMPANY, COMPONENT, recoloured, "class_size"), "colours")
+        classes = coloured.groupBy(COMPONENT, "colour").agg(
+            F.count("*").alias("class_size"),
+            (F.count("*") < F.max("class_size")).alias("has_split"),
+            size_in_bytes(coloured).alias("member_bytes"),
+        )
+        classes, measured = checkpoint_measuring(
+            classes, splits=F.count_if("has_split"), size=size_in_bytes(classes), member_bytes=F.sum("member_bytes")
+        )
+        colours.append(coloured.select(COMPANY, COMPONENT, "colour", F.lit(done).alias("round")))
+        if not measured["splits"]:
+            return _latest(colours, rounds)
         if done == max_rounds:
             raise NotConverged
-        nodes = replace(nodes, table=judged.where(has_split).drop("has_split"))
+
+        open_rings = Lookup.of(classes.where("has_split").select(COMPONENT).distinct(), COMPONENT)
+        rounds.append(open_rings.table.withColumn("rounds", F.lit(done + 1)))
+        sizes = Lookup(classes.select("colour", "class_size"), ("colour",), measured["size"])
+        still_open = attach(coloured.drop("class_size"), sizes, open_rings, how="inner")
+        nodes = Lookup(still_open, (COMPANY,), measured["member_bytes"])
+        if done % _ROUNDS_PER_TABLE == 0:
+            colours, rounds = ([checkpoint(table)] for table in _latest(colours, rounds))
+
+
+def _latest(colours: list[DataFrame], rounds: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    last = F.max_by("colour", "round").alias("colour"), F.max("round").alias("round")
+    most = F.max("rounds").alias("rounds")
+    return union_all(colours).groupBy(COMPANY, COMPONENT).agg(*last), union_all(rounds).groupBy(COMPONENT).agg(most)
