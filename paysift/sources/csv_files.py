@@ -11,10 +11,11 @@ Only the lines that may belong to such a record are shuffled; see ``paysift.sour
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from paysift.operators.frames import union_all
 from paysift.skew.groups import per_group
@@ -22,7 +23,7 @@ from paysift.skew.joins import Lookup, attach
 from paysift.sources.csv_lines import BYTE_ORDER_MARK, number_lines, read_lines
 from paysift.sources.csv_records import HEADER_LINE, parse_records
 from paysift.sources.folders import Folder
-from paysift.sources.workspace import checkpoint
+from paysift.sources.workspace import checkpoint, stored_copy
 
 _FILE = ["source_table", "file_name"]
 
@@ -30,18 +31,26 @@ _FILE = ["source_table", "file_name"]
 def read_csv_table(source: Folder, schema: StructType) -> DataFrame:
     """The typed rows of a raw CSV file or a folder of them. An empty field is null, quoted or not.
 
-    Blank lines are skipped, and a wrong header or any other record that does not fit is an error once the rows
-    are read. To set such records aside instead, see ``paysift.plans.ingestion.load_csv_files``.
+    Blank lines are skipped, and a wrong header or any other record that does not fit is an error at once, so no
+    later filter can hide it. To set such records aside instead, see ``paysift.plans.ingestion.load_csv_files``.
+
+    Lines are parsed in the one pass that stores them. However often a query scans the result, it reads only the typed
+    columns that it needs, with its filters pushed to the stored files.
     """
-    records = find_records(read_lines(source).withColumn("source_table", F.lit("only")), {"only": schema})
-    parsed = parse_records(records.where(F.col("line_text") != ""), "line_text", schema)
-    is_header = F.col("line_no") == HEADER_LINE
+    # Fields go by their position, since a table may have names that lines have too.
+    fields = StructType([StructField(f"field_{place}", field.dataType) for place, field in enumerate(schema)])
+    parse = partial(parse_records, text="line_text", schema=fields)
+    lines = number_lines(read_lines(source).withColumn("source_table", F.lit("only")), before_storing=parse)
+    is_header, is_valid = F.col("line_no") == HEADER_LINE, F.col("is_valid") == 1
+    is_plain = is_valid & ~is_header & ~F.col("may_join")
+
+    others = _join_spans(lines.where(~is_plain).drop("is_valid", *fields.names), {"only": fields})
     names_columns = F.regexp_replace("line_text", f'^{BYTE_ORDER_MARK}|"', "") == ",".join(schema.names)
     complaint = F.format_string("Line %d of %s does not fit the table's schema.", "line_no", "file_name")
-    fits = F.when(is_header, names_columns).otherwise(F.col("is_valid") == 1)
-    # A later filter could pass a plain test and hide a broken record from it, but cannot pass a generator.
-    rows = F.when(~fits, F.raise_error(complaint)).when(~is_header, F.array(F.struct(*schema.names)))
-    return parsed.select(F.inline(rows))
+    fits = F.when(is_header, names_columns).otherwise(is_valid)
+    rows = F.when(~fits, F.raise_error(complaint)).when(~is_header, F.array(F.struct(*fields.names)))
+    checked = stored_copy(parse(others.where(F.col("line_text") != "")).select(F.inline(rows)), "csv-records")
+    return lines.where(is_plain).select(fields.names).union(checked).toDF(*schema.names)
 
 
 def find_records(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
@@ -50,7 +59,10 @@ def find_records(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFra
     Every line of ``read_lines`` ends up in exactly one row, which has its first ``line_no``, its ``line_count``
     and its ``line_text`` without the final line end.
     """
-    numbered = number_lines(lines)
+    return _join_spans(number_lines(lines), schemas)
+
+
+def _join_spans(numbered: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
     doubtful = numbered.where("may_join")
     owned = attach(doubtful, Lookup.of(_owners(_fitting_spans(doubtful, schemas)), "file_name", "span", "is_odd"))
     alone = union_all([numbered.where("NOT may_join"), owned.where(F.col("first_line").isNull())])

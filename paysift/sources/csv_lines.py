@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paysift.skew.joins import attach_bounded
+from paysift.skew.joins import Step, attach_bounded
 from paysift.sources.csv_records import HEADER_LINE, TEXT_FIELD
 from paysift.sources.folders import Folder
 from paysift.sources.workspace import stored_copy
@@ -45,11 +45,12 @@ def read_lines(source: Folder) -> DataFrame:
     return text.select(*file, "value").toDF("file_name", "file_size", "split", "line_text")
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, before_storing: Step | None = None) -> DataFrame:
     """Add each line's ``line_no``, from 1 in its file, and what its quotes say.
 
     ``is_odd`` is 1 if it has an odd number of quotes, and ``span`` counts such lines in the file up to this one.
     ``may_join`` holds for odd lines, and between one that can open a record and the next if that can close it.
+    Columns that ``before_storing`` appends to the lines are stored beside their text, and returned too.
     """
     text, is_odd = F.col("line_text"), F.col("is_odd") == 1
     described = lines.withColumn("is_odd", (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2)
@@ -64,7 +65,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     schema = StructType(list(described.schema))
     for name, kind in _COUNTED.items():
         schema.add(name, kind)
-    counted = stored_copy(described.mapInArrow(_count_in_pieces, schema), "csv-lines")
+    counted = described.mapInArrow(_count_in_pieces, schema)
+    counted = stored_copy(before_storing(counted) if before_storing else counted, "csv-lines")
 
     is_inside = F.when(F.col("odd_lines") == 0, F.col("head_is_inside")).otherwise(F.nvl("is_inside", "tail_is_closed"))
     line_no = F.col("lines_before") + F.col("line")
@@ -75,7 +77,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         "span": F.col("odd_lines_before") + F.col("odd_lines"),
         "may_join": is_odd | is_inside.eqNullSafe(True),
     }
-    own = lines.drop("file_size", "split", "line_text").columns
+    own = lines.drop("file_size", "split", "line_text").columns + counted.columns[len(schema) :]
     return attach_bounded(counted, _prefix_scan(counted), ["piece"]).withColumns(placed).select(*own, "is_odd", *placed)
 
 

@@ -11,7 +11,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from paysift.sources.schemas import SCHEMAS
 
@@ -22,6 +22,7 @@ TEXT_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 _VALUE_PATTERNS = {
     DoubleType(): r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
     IntegerType(): r"[+-]?\d++",
+    LongType(): r"[+-]?\d++",
     TimestampNTZType(): r"(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?",
 }
 

@@ -13,9 +13,9 @@ from paysift.session import session_settings
 from paysift.sources.csv_files import find_records
 from paysift.sources.csv_lines import read_lines
 from paysift.sources.folders import Folder
-from paysift.sources.schemas import REQUESTS, SCHEMAS
+from paysift.sources.schemas import EXPORT_LINES, REQUESTS, SCHEMAS
 from paysift.sources.tables import read_table
-from tests.helpers import arrow_table, measured, rows_of
+from tests.helpers import arrow_table, measured, plan_of, rows_of
 
 HEADER = ",".join(SCHEMAS[REQUESTS].names)
 TEXT = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
@@ -83,6 +83,22 @@ def test_a_filter_does_not_hide_a_record_that_does_not_fit(spark, tmp_path):
         read_table(spark, tmp_path, REQUESTS).where("dpt_id = 'a'").count()
 
 
+def test_a_scan_parses_nothing_and_its_filter_and_columns_reach_the_stored_files(spark, tmp_path):
+    (tmp_path / f"{REQUESTS}.csv").write_text(f'{HEADER}\na,1,b\nc,7,"looks like\nd,8,a record\n"\n\ne,9,f\n')
+    fees = read_table(spark, tmp_path, REQUESTS).where("total_fee_amount > 5").select("dpt_id")
+    plan = plan_of(fees)
+    assert rows_of(fees) == [("c",), ("e",)]
+    assert plan.count("GreaterThan(field_1,5.0)") == 2
+    assert not re.search("line_text|field_2|hashpartitioning", plan)
+
+
+def test_a_table_may_have_the_column_names_of_the_line_reader(spark, tmp_path):
+    rows = [(7, "companies", "a.csv", 1, "one line"), (8, "companies", "a.csv", 2, 'two,\n"lines"')]
+    with (tmp_path / f"{EXPORT_LINES}.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([SCHEMAS[EXPORT_LINES].names, *rows])
+    assert rows_of(read_table(spark, tmp_path, EXPORT_LINES)) == rows
+
+
 def test_only_records_that_span_lines_are_shuffled_and_the_text_is_stored_once(spark, tmp_path, monkeypatch):
     plain, stored = ['"a","1","b"'] * 5000, []
     lines = [HEADER, *plain, 'cut,1,"off', *plain, 'a,1,"three', "short", 'lines"', *plain]
