@@ -3,6 +3,10 @@
 A ball around a node's centroid holds all its vectors, so none can score more than the centroid does plus the radius
 times the length of the query. Terms that no vector of the node holds are left out of that length.
 
+Texts differ mostly in terms that a query does not have, which makes that radius generous. A second one is measured in
+the query's terms alone, from the centroid to the point that has the node's highest value for each. No vector scores
+more than that point, so the smaller of the two radii counts.
+
 The tree is complete, with nodes numbered from 1 as in a heap, and the vectors are stored in its order. A node is
 therefore a range of positions, and its centroid a difference of running sums, so only the radii have to be kept.
 """
@@ -72,14 +76,18 @@ class BallTree:
         for node in range(1, self.leaves):
             first, end, children = self.first[node], self.end[node], slice(2 * node, 2 * node + 2)
             self.first[children], self.end[children] = (first, (first + end) // 2), ((first + end) // 2, end)
+        self._peaks = np.stack([self._peaks_at(depth) for depth in range(self.leaves.bit_length())])
 
     def bounds(self, queries: SparseRows, nodes: np.ndarray) -> np.ndarray:
         """For each query, a score that no vector of its node exceeds."""
         low, high = self._entries(queries, nodes)
-        weight = queries.value.astype(float)
-        total = np.bincount(queries.row, weight * (self._sums[high] - self._sums[low]), len(nodes))
-        length = np.sqrt(np.bincount(queries.row, weight**2 * (high > low), len(nodes)))
-        return (total / (self.end - self.first)[nodes] + length * self._radius[nodes]) * (1 + _ROUNDING)
+        is_held, depth = high > low, np.frexp(nodes)[1] - 1
+        weight = queries.value.astype(float) * is_held
+        centroid = (self._sums[high] - self._sums[low]) / (self.end - self.first)[nodes][queries.row]
+        rise = self._peaks[depth[queries.row], low] * is_held - centroid
+        product, *squares = (np.bincount(queries.row, of, len(nodes)) for of in (weight * centroid, weight**2, rise**2))
+        length, projected_radius = np.sqrt(squares)
+        return (product + length * np.minimum(self._radius[nodes], projected_radius)) * (1 + _ROUNDING)
 
     def scores(self, queries: SparseRows, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the exact scores and the ids of its node's vectors. Smaller nodes are filled up with 0."""
@@ -91,16 +99,29 @@ class BallTree:
         np.add.at(scores.ravel(), cell, queries.value[asked] * self._vectors.value[entry])
         return scores, self.ids.take(first[:, None] + np.arange(scores.shape[1]), mode="clip")
 
+    def _peaks_at(self, depth: int) -> np.ndarray:
+        """The highest value of each term in each node of this depth, at the place of the first of those entries."""
+        edges = self.first[2**depth : 2 ** (depth + 1)]
+        node_start = np.repeat(edges, np.diff(edges, append=len(self.ids)))[self._vectors.row]
+        starts = np.flatnonzero(np.diff(self._keys - self._vectors.row + node_start, prepend=-1))
+        peaks = np.zeros(len(self._sums), np.min_scalar_type(self._vectors.value.max(initial=0)))
+        peaks[starts] = np.maximum.reduceat(self._vectors.value, starts)
+        return peaks
+
     def _entries(self, queries: SparseRows, nodes: np.ndarray) -> list[np.ndarray]:
         start = queries.term * len(self.ids)
         return [np.searchsorted(self._keys, start + edge[nodes][queries.row]) for edge in (self.first, self.end)]
 
 
 class TopScores:
-    """The ``k`` best positive ``scores`` of each query so far, with their ``ids``. Ties go to the smaller id."""
+    """The ``k`` best positive ``scores`` of each query so far, with their ``ids``. Ties go to the smaller id.
+
+    A score below the query's entry in ``floors`` is known to be beaten elsewhere, and counts as 0.
+    """
 
-    def __init__(self, queries: int, k: int):
+    def __init__(self, queries: int, k: int, floors: np.ndarray | int = 1):
         self.scores, self.ids = np.zeros((2, queries, k), np.int64)
+        self._needed = np.full(queries, floors, np.int64)
         self.pairs_scored = 0
 
     def search(self, tree: BallTree, queries: SparseRows) -> None:
@@ -109,7 +130,7 @@ class TopScores:
         frontier[:, 1] = tree.bounds(queries, np.ones(len(frontier), np.int64))
         while True:
             node, bound = frontier.argmax(axis=1), frontier.max(axis=1)
-            is_open = bound >= np.maximum(self.scores[:, -1], 1)
+            is_open = bound >= self._needed
             if not is_open.any():
                 return
             frontier[is_open, node[is_open]] = 0
@@ -122,11 +143,13 @@ class TopScores:
                     frontier[inside, child] = np.minimum(bound[inside], tree.bounds(descending, child))
 
     def _offer(self, to: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        may_enter = scores.max(axis=1) >= np.maximum(self.scores[to, -1], 1)
+        scores = scores * (scores >= self._needed[to, None])
+        may_enter = scores.any(axis=1)
         who = np.flatnonzero(to)[may_enter]
         scores, ids = np.hstack([self.scores[who], scores[may_enter]]), np.hstack([self.ids[who], ids[may_enter]])
         best = np.lexsort((ids, -scores))[:, : self.scores.shape[1]]
         self.scores[who], self.ids[who] = (np.take_along_axis(values, best, axis=1) for values in (scores, ids))
+        self._needed[who] = np.maximum(self._needed[who], self.scores[who, -1])
 
 
 def spread_ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

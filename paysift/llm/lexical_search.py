@@ -5,7 +5,9 @@ The documents are indexed where they are read, in shards of bounded size with a
 So neither texts nor postings are shuffled, and a term that every document holds weighs on no task more than on another.
 
 A search broadcasts the queries in blocks of bounded size. Each task takes a block through its shards, prunes later
-ones by what it found in earlier ones, and hands on only its best documents for each query.
+ones by what it found in earlier ones, and hands on only its best documents for each query. A share of the shards, the
+scouts, goes first. The last score of each query's list there is a floor for all other tasks, which rises with the
+corpus: they prune by it from their first node, and most have nothing to hand on.
 
 Terms are the runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. They are compared
 in full, never by a hash.
@@ -41,6 +43,7 @@ _FOUND = "item_id long, doc_id long, score long"
 _PACKED = np.dtype("<i4")
 # What a query and each of its terms take in a block, beside the characters.
 _QUERY_BYTES, _ENTRY_BYTES = 1024, 16
+_FILES_PER_SCOUT = 16
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,8 @@ class LexicalIndex:
     """The stored ``shards`` of all ``documents`` that have a term.
 
     A shard's row has its ``ids`` in tree order, each node's ``radius``, and its ``terms``. The postings follow the
-    order of the terms: for each, as many ``positions`` and ``impacts`` as it has ``holders``.
+    order of the terms: for each, as many ``positions`` and ``impacts`` as it has ``holders``. All shards of a file
+    agree in ``is_scout``, so each of the two passes of a search skips the other's files.
     """
 
     shards: DataFrame
@@ -86,6 +90,7 @@ def build_lexical_index(
     documents, terms = sizes.agg(*(F.zeroifnull(F.sum(name)) for name in sizes.columns)).first()
     index_block = partial(_index_block, partial(bm25.damping, documents=documents, terms=terms), leaf_rows)
     shards = map_blocks(texts, _SHARD, index_block, block_bytes=shard_bytes)
+    shards = shards.withColumn("is_scout", F.spark_partition_id() % _FILES_PER_SCOUT == 0)
     return LexicalIndex(stored_copy(shards, "lexical-index"), documents)
 
 
@@ -98,17 +103,28 @@ def search(index: LexicalIndex, queries: DataFrame, k: int = 20, block_bytes: in
     """
     if k < 1:
         raise ValueError("Ask for at least one document.")
-    spark = queries.sparkSession
     asked, blocks = _in_blocks(_query_vectors(index, queries), block_bytes)
-    best = [_ranked(literal_rows(spark, [], _FOUND), k)]
+    nothing = _ranked(literal_rows(queries.sparkSession, [], _FOUND), k)
+    best = [nothing]
     for number in range(blocks):
-        block = spark.sparkContext.broadcast(asked.where(F.col("block") == number).toArrow())
-        candidates = index.shards.mapInArrow(partial(_search_shards, block, k), _FOUND)
-        best.append(checkpoint(_ranked(candidates, k)))
-        block.destroy()
+        block = asked.where(F.col("block") == number)
+        scouted = _improved(nothing, index.shards.where("is_scout"), block, k)
+        best.append(_improved(scouted, index.shards.where("NOT is_scout"), block, k))
     return union_all(best)
 
 
+def _improved(known: DataFrame, shards: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The ranked lists of one block of ``queries``, from the ``known`` ones and from ``shards`` not yet searched."""
+    floors = known.where(F.col("rank") == k).select("item_id", F.col("score").alias("floor"))
+    floored = queries.join(floors, "item_id", "left").fillna({"floor": 1})
+    block = queries.sparkSession.sparkContext.broadcast(floored.toArrow())
+    try:
+        candidates = shards.mapInArrow(partial(_search_shards, block, k), _FOUND)
+        return checkpoint(_ranked(candidates.union(known.drop("rank")), k))
+    finally:
+        block.destroy()
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
     return found.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
@@ -182,7 +198,8 @@ def _index_block(damping: Callable[[np.ndarray], np.ndarray], leaf_rows: int, bl
 def _search_shards(block: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     entries = block.value["entries"].combine_chunks()
     (terms, weights), query = entries.flatten().flatten(), pc.list_parent_indices(entries).to_numpy()
-    terms, weights, best = terms.dictionary_encode(), weights.to_numpy(), TopScores(len(entries), k)
+    terms, weights = terms.dictionary_encode(), weights.to_numpy()
+    best = TopScores(len(entries), k, block.value["floor"].to_numpy())
     # In order of term, neighbouring entries look up neighbouring postings.
     by_term = np.argsort(terms.indices.to_numpy(), kind="stable")
     queries = SparseRows(query[by_term], terms.indices.to_numpy().astype(np.int64)[by_term], weights[by_term])

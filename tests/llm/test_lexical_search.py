@@ -8,7 +8,7 @@ import pytest
 
 from paysift.llm.ball_trees import BallTree, SparseRows, TopScores, grow_tree
 from paysift.llm.lexical_search import Bm25, build_lexical_index, search
-from tests.helpers import rows_of
+from tests.helpers import measured, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
@@ -73,6 +73,40 @@ def test_most_subtrees_are_pruned_where_documents_have_topics():
     assert best.pairs_scored < 0.2 * 16 * 2048
 
 
+def scattered_terms() -> tuple[np.ndarray, np.ndarray]:
+    """Documents without topics, and queries that have a few of their terms."""
+    draw = np.random.default_rng(2)
+    matrix = draw.integers(400, 900, (1024, 3000)) * (draw.random((1024, 3000)) < 0.02)
+    return matrix, draw.integers(1, 9, (12, 3000)) * (draw.random((12, 3000)) < 0.003)
+
+
+def test_terms_that_a_query_lacks_do_not_keep_subtrees_open():
+    matrix, queries = scattered_terms()
+    best = TopScores(len(queries), k=3)
+    best.search(tree_of(matrix, leaf_rows=4), entries_of(queries))
+    assert np.array_equal(best.ids, np.argsort(-queries @ matrix.T, kind="stable")[:, :3])
+    assert best.pairs_scored < 0.15 * len(queries) * len(matrix)
+
+
+def test_a_floor_spares_work_and_keeps_every_score_that_reaches_it():
+    matrix, queries = scattered_terms()
+    tree, expected = tree_of(matrix, leaf_rows=4), -np.sort(-queries @ matrix.T)[:, :30]
+    plain, floored = TopScores(len(queries), k=30), TopScores(len(queries), k=30, floors=expected[:, 1])
+    for best in (plain, floored):
+        best.search(tree, entries_of(queries))
+    assert np.array_equal(floored.scores, expected * (expected >= expected[:, [1]]))
+    assert floored.pairs_scored < plain.pairs_scored / 2
+
+
+def test_copies_with_smaller_ids_displace_those_of_the_scouts_and_no_shard_is_read_twice(spark):
+    docs = [(doc_id, "the same text" if doc_id % 2 else f"other {doc_id}") for doc_id in range(200, 0, -1)]
+    items = [(1, "same"), (2, "other 200"), (3, "2")]
+    index = build_lexical_index(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert rows_of(search(index, items_of(spark, items), k=3)) == brute_force(docs, items, k=3)
+    read = [measured(index.shards.where(side), "Scan", "numOutputRows") for side in ("is_scout", "NOT is_scout")]
+    assert all(read) and sum(read) == index.shards.count()
+
+
 @pytest.mark.parametrize(
     ("shard_bytes", "leaf_rows", "block_bytes"), [(2**22, 32, 2**22), (30_000, 2, 12_000)], ids=["default", "tiny"]
 )
