@@ -22,7 +22,7 @@ def classes_by_brute_force(pairs) -> list[tuple]:
 
 
 def test_settled_nodes_leave_the_loop_without_changing_any_class(spark, monkeypatch):
-    tails = [pair for name, size in zip("stu", (7, 7, 8), strict=True) for pair in pairwise(["hub", *names(name, size)])]
+    tails = [pair for tail in (names("s", 7), names("t", 7), names("u", 8)) for pair in pairwise(["hub", *tail])]
     core = [*random_pairs(1500, 4000), *(("hub", node) for node in [*names("n", 20), *names("leaf", 500)])]
     pairs = {tuple(sorted(pair)) for pair in [*core, *tails, *two_hubs(3, 3, 4), "XY", *pairwise("ABCDEF"), "CG"]}
     ring_of = {node: members[0] for members in ranked_components(pairs) for node in members}
