@@ -43,7 +43,7 @@ _FOUND = "item_id long, doc_id long, score long"
 _PACKED = np.dtype("<i4")
 # What a query and each of its terms take in a block, beside the characters.
 _QUERY_BYTES, _ENTRY_BYTES = 1024, 16
-_FILES_PER_SCOUT = 16
+_SCOUT_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -69,11 +69,17 @@ class LexicalIndex:
 
     A shard's row has its ``ids`` in tree order, each node's ``radius``, and its ``terms``. The postings follow the
     order of the terms: for each, as many ``positions`` and ``impacts`` as it has ``holders``. All shards of a file
-    agree in ``is_scout``, so each of the two passes of a search skips the other's files.
+    have the same ``draw``, and those up to ``last_scout`` are the scouts. So each pass skips the other's files.
     """
 
     shards: DataFrame
     documents: int
+    last_scout: int
+
+    def passes(self) -> tuple[DataFrame, DataFrame]:
+        """The scouts, and all other shards."""
+        is_scout = F.col("draw") <= self.last_scout
+        return self.shards.where(is_scout), self.shards.where(~is_scout)
 
 
 def build_lexical_index(
@@ -90,8 +96,10 @@ def build_lexical_index(
     documents, terms = sizes.agg(*(F.zeroifnull(F.sum(name)) for name in sizes.columns)).first()
     index_block = partial(_index_block, partial(bm25.damping, documents=documents, terms=terms), leaf_rows)
     shards = map_blocks(texts, _SHARD, index_block, block_bytes=shard_bytes)
-    shards = shards.withColumn("is_scout", F.spark_partition_id() % _FILES_PER_SCOUT == 0)
-    return LexicalIndex(stored_copy(shards, "lexical-index"), documents)
+    shards = stored_copy(shards.withColumn("draw", F.hash(F.spark_partition_id())), "lexical-index")
+    # Many splits can be empty, so the scouts are chosen among the files that were stored.
+    [last_scout] = shards.agg(F.zeroifnull(F.percentile_approx("draw", _SCOUT_SHARE))).first()
+    return LexicalIndex(shards, documents, last_scout)
 
 
 def search(index: LexicalIndex, queries: DataFrame, k: int = 20, block_bytes: int = 4 * 2**20) -> DataFrame:
@@ -105,11 +113,10 @@ def search(index: LexicalIndex, queries: DataFrame, k: int = 20, block_bytes: in
         raise ValueError("Ask for at least one document.")
     asked, blocks = _in_blocks(_query_vectors(index, queries), block_bytes)
     nothing = _ranked(literal_rows(queries.sparkSession, [], _FOUND), k)
-    best = [nothing]
+    best, (scouts, others) = [nothing], index.passes()
     for number in range(blocks):
         block = asked.where(F.col("block") == number)
-        scouted = _improved(nothing, index.shards.where("is_scout"), block, k)
-        best.append(_improved(scouted, index.shards.where("NOT is_scout"), block, k))
+        best.append(_improved(_improved(nothing, scouts, block, k), others, block, k))
     return union_all(best)
 
 

@@ -98,12 +98,13 @@ def test_a_floor_spares_work_and_keeps_every_score_that_reaches_it():
     assert floored.pairs_scored < plain.pairs_scored / 2
 
 
-def test_copies_with_smaller_ids_displace_those_of_the_scouts_and_no_shard_is_read_twice(spark):
+def test_two_passes_keep_ties_in_order_and_read_each_shard_once_though_most_splits_are_empty(spark):
     docs = [(doc_id, "the same text" if doc_id % 2 else f"other {doc_id}") for doc_id in range(200, 0, -1)]
     items = [(1, "same"), (2, "other 200"), (3, "2")]
-    index = build_lexical_index(spark.createDataFrame(docs, "doc_id long, text string"))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    index = build_lexical_index(table.repartitionById(8, (1 + 2 * (table.doc_id % 3)).cast("int")))
     assert rows_of(search(index, items_of(spark, items), k=3)) == brute_force(docs, items, k=3)
-    read = [measured(index.shards.where(side), "Scan", "numOutputRows") for side in ("is_scout", "NOT is_scout")]
+    read = [measured(shards, "Scan", "numOutputRows") for shards in index.passes()]
     assert all(read) and sum(read) == index.shards.count()
 
 
