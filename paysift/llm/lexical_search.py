@@ -15,6 +15,8 @@ in full, never by a hash.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift.llm.ball_trees import BallTree, SparseRows, TopScores, grow_tree, spread_ranges
@@ -32,6 +34,7 @@ from paysift.llm.corpus import identified
 from paysift.operators.frames import literal_rows, union_all
 from paysift.skew.groups import Groups, per_group
 from paysift.skew.joins import Lookup, attach
+from paysift.sources.folders import Folder
 from paysift.sources.workspace import checkpoint, checkpoint_measuring, stored_copy
 
 _TERM_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in bytes(range(256)).lower()], "u1")
@@ -44,6 +47,7 @@ _PACKED = np.dtype("<i4")
 # What a query and each of its terms take in a block, beside the characters.
 _QUERY_BYTES, _ENTRY_BYTES = 1024, 16
 _SCOUT_SHARE = 1 / 16
+_MANIFEST = "index.json"
 
 
 @dataclass(frozen=True)
@@ -83,25 +87,44 @@ class LexicalIndex:
 
 
 def build_lexical_index(
-    docs: DataFrame, bm25: Bm25 = Bm25(), shard_bytes: int = 4 * 2**20, leaf_rows: int = 32
+    docs: DataFrame, bm25: Bm25 = Bm25(), shard_bytes: int = 4 * 2**20, leaf_rows: int = 32, path: str | None = None
 ) -> LexicalIndex:
     """Index every row with an id. The sizes of shards and leaves change only the work, never a result.
 
     A null text or one without terms is no document, and counts in no statistic. A repeated row is one more document.
+
+    The index lasts until the application ends. With a ``path`` it stays there, for ``open_lexical_index``. An index
+    that is already there is never replaced, but a build that stopped halfway can be started again.
     """
     if leaf_rows < 2:
         raise ValueError("A leaf needs room for two documents.")
+    folder = Folder(docs.sparkSession, str(path)) if path else None
+    if folder and (folder / _MANIFEST).exists():
+        raise FileExistsError(f"{path} already holds an index.")
     texts = identified(docs)
     sizes = map_blocks(texts, "documents long, terms long", _measure)
     documents, terms = sizes.agg(*(F.zeroifnull(F.sum(name)) for name in sizes.columns)).first()
     index_block = partial(_index_block, partial(bm25.damping, documents=documents, terms=terms), leaf_rows)
     shards = map_blocks(texts, _SHARD, index_block, block_bytes=shard_bytes)
-    shards = stored_copy(shards.withColumn("draw", F.hash(F.spark_partition_id())), "lexical-index")
+    shards, name = shards.withColumn("draw", F.hash(F.spark_partition_id())), f"shards-{uuid.uuid4().hex}"
+    shards = (folder / name).write(shards) if folder else stored_copy(shards, "lexical-index")
     # Many splits can be empty, so the scouts are chosen among the files that were stored.
     [last_scout] = shards.agg(F.zeroifnull(F.percentile_approx("draw", _SCOUT_SHARE))).first()
+    if folder:
+        manifest = {"shards": name, "documents": documents, "last_scout": last_scout}
+        (folder / _MANIFEST).publish_text(json.dumps(manifest))
     return LexicalIndex(shards, documents, last_scout)
 
 
+def open_lexical_index(spark: SparkSession, path: str) -> LexicalIndex:
+    """The index that was built in ``path``. It needs neither the documents nor the session that built it."""
+    folder = Folder(spark, str(path))
+    if not (folder / _MANIFEST).exists():
+        raise FileNotFoundError(f"{path} holds no complete index.")
+    manifest = json.loads((folder / _MANIFEST).read_text())
+    return LexicalIndex((folder / manifest["shards"]).read(), manifest["documents"], manifest["last_scout"])
+
+
 def search(index: LexicalIndex, queries: DataFrame, k: int = 20, block_bytes: int = 4 * 2**20) -> DataFrame:
     """The ``k`` best documents for each ``item_id`` and ``text``, as ``item_id``, ``rank``, ``doc_id`` and ``score``.
 

@@ -2,12 +2,14 @@ import math
 import random
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from paysift.llm.ball_trees import BallTree, SparseRows, TopScores, grow_tree
-from paysift.llm.lexical_search import Bm25, build_lexical_index, search
+from paysift.llm.lexical_search import Bm25, build_lexical_index, open_lexical_index, search
+from paysift.sources.folders import Folder
 from tests.helpers import measured, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -128,6 +130,20 @@ def test_long_texts_repeated_rows_and_other_settings(spark, large_scale_plans):
     assert rows_of(found) == brute_force(docs, items, k=2, saturation=20, share=100)
 
 
+def test_a_kept_index_opens_only_once_complete_and_survives_lost_executors(spark, tmp_path, executors_keep_dying):
+    docs, items = [(1, "red fox"), (2, "red red hen"), (3, None), (4, "blue")], [(1, "RED hen"), (2, "fox blue")]
+    with patch.object(Folder, "publish_text", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        build_lexical_index(documents(spark, [(9, "red")]), path=tmp_path)
+    with pytest.raises(FileNotFoundError):
+        open_lexical_index(spark, tmp_path)
+
+    build_lexical_index(documents(spark, docs), path=tmp_path)
+    with pytest.raises(FileExistsError):
+        build_lexical_index(documents(spark, []), path=tmp_path)
+    later = spark.newSession()
+    assert rows_of(search(open_lexical_index(later, tmp_path), items_of(later, items))) == brute_force(docs, items)
+
+
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a")]), ([(1, "...")], [(1, "a")]), ([(1, "a")], [])])
 def test_nothing_to_find(spark, docs, items):
     found = search(build_lexical_index(documents(spark, docs)), items_of(spark, items))
