@@ -29,13 +29,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift.llm.ball_trees import BallTree, SparseRows, TopScores, grow_tree, spread_ranges
-from paysift.llm.blocks import bytes_of, map_blocks, texts_of, words_of
+from paysift.llm.blocks import BLOCK_BYTES, bytes_of, map_blocks, texts_of, words_of
 from paysift.llm.corpus import identified
 from paysift.operators.frames import literal_rows, union_all
+from paysift.session import shuffle_partitions
 from paysift.skew.groups import Groups, per_group
 from paysift.skew.joins import Lookup, attach
 from paysift.sources.folders import Folder
-from paysift.sources.workspace import checkpoint, checkpoint_measuring, stored_copy
+from paysift.sources.workspace import checkpoint, checkpoint_measuring, estimated_bytes, stored_copy
 
 _TERM_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in bytes(range(256)).lower()], "u1")
 _SHARD = (
@@ -163,15 +164,17 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 def _query_vectors(index: LexicalIndex, queries: DataFrame) -> DataFrame:
     """Each ``item_id`` with the ``entries`` of its terms that some document holds: ``term`` and ``weight``."""
     named = queries.where(F.col("item_id").isNotNull()).groupBy(F.col("item_id").cast("long").alias("item_id"))
-    texts = named.agg(F.max("text").cast("string").alias("text"))
+    # The session's shuffles are sized for the corpus, and would start a Python task for every handful of queries.
+    tasks = min(1 + estimated_bytes(queries) // BLOCK_BYTES, shuffle_partitions(queries.sparkSession))
+    texts = named.agg(F.max("text").cast("string").alias("text")).coalesce(tasks)
     uses = checkpoint(map_blocks(texts, "item_id long, term string, uses long", _query_terms))
 
     held = index.shards.select(F.inline(F.arrays_zip("terms", "holders"))).toDF("term", "holders")
-    wanted = attach(held, Lookup.of(uses.select("term").distinct(), "term"), how="left_semi")
+    wanted = attach(held, Lookup.of(uses.select("term").distinct().coalesce(tasks), "term"), how="left_semi")
     rarity = F.floor(1000 * F.log((2 * index.documents + 2) / (2 * F.sum("holders") + 1))).alias("rarity")
     weighed = attach(uses, Lookup.of(wanted.groupBy("term").agg(rarity).where("rarity > 0"), "term"), how="inner")
     entry = F.struct("term", (F.col("uses") * F.col("rarity")).alias("weight"))
-    return weighed.groupBy("item_id").agg(F.collect_list(entry).alias("entries"))
+    return weighed.groupBy("item_id").agg(F.collect_list(entry).alias("entries")).coalesce(tasks)
 
 
 def _in_blocks(vectors: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
