@@ -3,7 +3,8 @@
 The search is breadth-first from all sources at once and has no depth limit. A level stores only the nodes that it
 reaches first. A few levels cover the core of a trade network. What is left then are thin chains, where a level for
 each step would be mostly waiting. They no longer touch each other, so each small one is finished inside a task and
-only large ones are searched on, for twice as many levels before each further split.
+only large ones are searched on. Once a run of levels fails to halve the edges, the rest is long rather than wide, and
+``paysift.graph.contraction`` finishes it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from paysift.columns import COMPANY
 from paysift.graph.adjacency import Adjacency
 from paysift.graph.components import COMPONENT
+from paysift.graph.contraction import NEAREST, shortest_routes
 from paysift.graph.edges import neighbours
 from paysift.graph.in_task import breadth_first
 from paysift.graph.network import Network
@@ -22,8 +24,6 @@ from paysift.operators.parties import flagged_companies
 from paysift.skew.joins import Lookup, attach
 from paysift.sources.workspace import checkpoint, checkpoint_counting
 
-NEAREST = "nearest_id"
-
 _LEVELS_BEFORE_SPLITTING = 10
 
 
@@ -40,10 +40,11 @@ def distances_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     edges, edge_count = checkpoint_counting(edges)
     nodes = checkpoint(neighbours(edges).select(COMPANY).distinct())
     frontier = Lookup.of(nodes.join(sources, COMPANY, "left_semi").withColumn(NEAREST, F.col(COMPANY)), COMPANY)
-    levels, remote, split_at = [frontier.table], [], _LEVELS_BEFORE_SPLITTING
+    levels, remote = [frontier.table], []
     while frontier.size and edge_count:
+        split_at = len(levels) + _LEVELS_BEFORE_SPLITTING
         with Adjacency(edges, edge_count) as adjacency:
-            while frontier.size and len(levels) <= split_at:
+            while frontier.size and len(levels) < split_at:
                 offers = adjacency.send(frontier).groupBy(COMPANY).agg(F.min(NEAREST).alias(NEAREST))
                 # A settled neighbour of the frontier can only lie in the last two levels.
                 frontier = Lookup.of(offers.join(union_all(levels[-2:]), COMPANY, "left_anti"), COMPANY)
@@ -51,8 +52,12 @@ def distances_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
         if frontier.size:
             found, large_remainders = _search_small_remainders(edges, levels)
             remote.append(found)
-            edges, edge_count = checkpoint_counting(large_remainders)
-            split_at *= 2
+            edges, edges_left = checkpoint_counting(large_remainders)
+            if 2 * edges_left > edge_count:
+                beyond = shortest_routes(edges, frontier.table).where("hops > 0")
+                remote.append(beyond.withColumn("hops", F.col("hops") + len(levels) - 1))
+                break
+            edge_count = edges_left
     reached = union_all([*(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)), *remote])
     return nodes.join(reached, COMPANY, "left").select(COMPANY, "hops", NEAREST)
 

@@ -368,7 +368,7 @@ def test_distances_have_no_depth_limit(spark):
         for node in sorted(adjacent)
     ]
     sources = companies(spark, [company("y"), company("z"), company("no node")])
-    # The chain is small enough to be finished in a task. The fan is not, so it is searched level by level.
+    # The chain is small enough to be finished in a task. The fan is not, so it is contracted.
     with session_settings(spark, {GROUP_ROWS_SETTING: "400"}):
         assert rows_of(distances_from(graph(spark, pairs), sources)) == expected
 
