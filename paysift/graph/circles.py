@@ -2,12 +2,13 @@
 
 Arrows that lie on no circle are cut away until the graph falls into parts that fit a task, where one depth-first
 search finishes each. A larger part is first trimmed of accounts that only pay or are only paid. Then every node learns
-the lowest hash that reaches it and the lowest that it reaches. Where the two are the same node, that node's group is
+the lowest node that reaches it and the lowest that it reaches. Where the two are the same node, that node's group is
 complete. No group spans nodes that differ in either, so the arrows between them go (Yan et al., "Pregel Algorithms for
 Graph Connectivity Problems", 2014).
 
 Whatever reaches a node's mark reaches the node too, so after each hop it jumps to the mark of its mark. Whole stretches
 of a path then change marks at once, and a long circle takes rounds in proportion to the logarithm of its length.
+The rounds work on small numbers in place of ids, and once few marks still improve, they shuffle only those.
 """
 
 from __future__ import annotations
@@ -20,15 +21,18 @@ from paysift.graph.components import COMPONENT
 from paysift.graph.edges import between_companies
 from paysift.graph.in_task import strong_components
 from paysift.graph.network import Network
+from paysift.graph.numbering import Numbering, by_name
 from paysift.graph.rings import with_standing
 from paysift.operators.frames import union_all
 from paysift.skew.joins import Lookup, attach
-from paysift.sources.workspace import checkpoint, checkpoint_counting, checkpoint_measuring, size_in_bytes
+from paysift.sources.workspace import checkpoint, checkpoint_counting, checkpoint_measuring
 
 GROUP = "group_id"
 
 # Trimming takes one hop off each loose end, so it goes on only while it removes this share of the arrows.
 _TRIMMED_SHARE = 0.1
+# The memory that a node's number and its mark take.
+_MARK_BYTES = 24
 
 
 def circular_payment_groups(payments: DataFrame, companies: DataFrame) -> DataFrame:
@@ -55,8 +59,8 @@ def circles(arrows: DataFrame) -> DataFrame:
         if not arrow_count:
             return union_all(found)
 
-        arrows = _trimmed(arrows, arrow_count)
-        marks = _lowest_both_ways(arrows)
+        arrows, arrow_count = _trimmed(arrows, arrow_count)
+        marks = _lowest_both_ways(arrows, arrow_count)
         is_complete = F.col("marks")[0] == F.col("marks")[1]
         groups = marks.where(is_complete).groupBy("marks").agg(F.min(COMPANY).alias(GROUP), F.count("*").alias("size"))
         names = Lookup.of(groups.where("size > 1").drop("size"), "marks")
@@ -64,43 +68,55 @@ def circles(arrows: DataFrame) -> DataFrame:
         arrows = _within(arrows, marks.where(~is_complete), "marks").drop("marks")
 
 
-def _trimmed(arrows: DataFrame, arrow_count: int) -> DataFrame:
-    """Without most arrows of nodes that have none coming in or none going out."""
+def _trimmed(arrows: DataFrame, arrow_count: int) -> tuple[DataFrame, int]:
+    """Without most arrows of nodes that have none coming in or none going out, and how many are left."""
     while True:
         ways = _both_ways(arrows).groupBy(COMPANY).agg((F.min("way") < F.max("way")).alias("passes_on"))
         arrows, left = checkpoint_counting(_within(arrows, ways.where("passes_on"), "passes_on").drop("passes_on"))
         if left >= (1 - _TRIMMED_SHARE) * arrow_count or not left:
-            return arrows
+            return arrows, left
         arrow_count = left
 
 
-def _lowest_both_ways(arrows: DataFrame) -> DataFrame:
-    """Each node with its two ``marks``. Only those that have just improved are passed on."""
-    arcs, keys = _both_ways(arrows), ("way", COMPANY)
-    own = F.struct(F.xxhash64(COMPANY).alias("hash"), COMPANY)
-    nodes = arcs.select(COMPANY).distinct().select(F.explode(F.lit([0, 1])).alias("way"), COMPANY, own.alias("mark"))
-    start = Lookup.of(nodes.withColumn("is_new", F.lit(True)), *keys)
-    marks = start.table
+def _lowest_both_ways(arrows: DataFrame, arrow_count: int) -> DataFrame:
+    """Each node with its two ``marks``: the lowest number that reaches it, and the lowest that it reaches."""
+    numbering = Numbering(_both_ways(arrows).select(COMPANY).distinct(), arrow_count)
+    # Even numbers stand for the nodes along the arrows, and odd ones for the same nodes against them.
+    ways = f"stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS ({COMPANY}, next)"
+    marks = _lowest_marks(checkpoint(numbering.edges(arrows).selectExpr(ways)))
+    node, mark = F.shiftright(COMPANY, 1), F.shiftright("mark", 1)
+    pair = F.array(F.min_by(mark, COMPANY), F.max_by(mark, COMPANY))
+    return checkpoint(by_name(numbering.with_names(marks.groupBy(node).agg(pair).toDF(COMPANY, "marks"))))
+
+
+def _lowest_marks(arcs: DataFrame) -> DataFrame:
+    """Each node with the lowest that reaches it as its ``mark``. Only marks that have just improved are passed on.
+
+    A node is ``beaten`` while some node has it as its mark although it has a lower one itself.
+    """
+    mark, own = F.col("mark"), F.col(COMPANY)
+    nodes = arcs.select(F.explode(F.array(COMPANY, "next")).alias(COMPANY)).distinct()
+    improved = Lookup.of(nodes.withColumn("mark", own), COMPANY)
+    marks, jumped_to = improved.table, []
     while True:
-        improved = Lookup(marks.where("is_new"), keys, start.size)
-        offers = attach(arcs, improved, how="inner").select("way", "next", "mark").toDF(*keys, "offer")
-        followed = marks.select("way", f"mark.{COMPANY}", F.lit(True).alias("is_followed"))
-        hopped = union_all([marks, offers, followed]).groupBy(*keys).agg(
-            F.least(F.min("mark"), F.min("offer")).alias("mark"),
-            (F.min("offer") < F.min("mark")).eqNullSafe(True).alias("is_new"),
-            F.bool_or("is_followed").alias("is_followed"),
-        )
-        gives_way = F.col("is_followed") & (F.col("mark") != own)
-        hopped, measured = checkpoint_measuring(hopped, new=F.count_if("is_new"), size=size_in_bytes(hopped, gives_way))
+        offers = attach(arcs, improved, how="inner").select("next", "mark").toDF(COMPANY, "offer")
+        news = union_all([offers.withColumn("is_followed", F.lit(False)), *jumped_to]).groupBy(COMPANY)
+        news = news.agg(F.min("offer").alias("offer"), F.bool_or("is_followed").alias("is_followed"))
+        # A mark in use is one that its own node still had before this hop, or one that the last jump led to.
+        is_beaten = ((mark == own) | F.col("is_followed")) & (F.least(mark, "offer") < own)
+        hop = {"mark": F.least(mark, "offer"), "is_new": F.col("offer") < mark, "is_beaten": is_beaten}
+        hopped = attach(marks, Lookup.of(news, COMPANY)).withColumns(hop).select(COMPANY, *hop)
+        hopped, measured = checkpoint_measuring(hopped, new=F.count_if("is_new"), beaten=F.count_if("is_beaten"))
         if not measured["new"]:
-            pair = F.array(F.min_by("mark", "way"), F.max_by("mark", "way"))
-            return checkpoint(hopped.groupBy(COMPANY).agg(pair.alias("marks")))
+            return hopped
 
-        # Every offer was some node's mark before the hop, so the marks in use are among those that were followed.
-        beaten = hopped.where(gives_way).select("way", own, "mark").toDF("way", "mark", "further")
-        jumped = attach(hopped, Lookup(beaten, ("way", "mark"), measured["size"]))
+        beaten = hopped.where("is_beaten").select(COMPANY, "mark").toDF("mark", "further")
+        jumps = Lookup(beaten, ("mark",), measured["beaten"] * _MARK_BYTES)
         is_new = F.col("is_new") | F.isnotnull("further")
-        marks = jumped.select(*keys, F.coalesce("further", "mark").alias("mark"), is_new.alias("is_new"))
+        marks = attach(hopped, jumps).select(own, F.coalesce("further", mark), is_new).toDF(COMPANY, "mark", "is_new")
+        marks = marks if jumps.fits_broadcast else checkpoint(marks)
+        improved = Lookup.of(marks.where("is_new").drop("is_new"), COMPANY)
+        jumped_to = [beaten.select("further", F.lit(True)).toDF(COMPANY, "is_followed")]
 
 
 def _both_ways(arrows: DataFrame) -> DataFrame:

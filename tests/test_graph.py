@@ -24,7 +24,17 @@ from paysift.plans import networks, networks_sql
 from paysift.queries import graphs, graphs_sql
 from paysift.session import GROUP_ROWS_SETTING, session_settings
 from paysift.sources.workspace import checkpoint_measuring
-from tests.helpers import companies, company, counting_jobs, payment, payments, rows_of, run_sql, write_data_folder
+from tests.helpers import (
+    companies,
+    company,
+    counting_jobs,
+    measured,
+    payment,
+    payments,
+    rows_of,
+    run_sql,
+    write_data_folder,
+)
 
 
 def graph(spark, pairs):
@@ -331,6 +341,16 @@ def test_a_long_circle_takes_logarithmically_many_rounds(spark):
     assert rounds <= 2.5 * np.log2(len(circle))
 
 
+def test_marks_travel_as_numbers_and_only_offers_are_shuffled(spark):
+    circle, rounds = names("n", 30), patch("paysift.graph.circles.checkpoint_measuring", wraps=checkpoint_measuring)
+    with session_settings(spark, {GROUP_ROWS_SETTING: "25"}), rounds as hops:
+        found = rows_of(circles(spark.createDataFrame(list(pairwise([*circle, circle[0]])), ["src", "dst"])))
+    assert found == [(node, "n0000") for node in circle]
+    [last_marks] = hops.call_args.args
+    assert {kind for _, kind in last_marks.dtypes} == {"bigint", "boolean"}
+    assert measured(last_marks, "Exchange", "shuffleRecordsWritten") == 0
+
+
 def test_trees_are_trimmed_away_before_any_mark_travels(spark, either_plan):
     tree = [(f"t{child // 2}", f"t{child}") for child in range(2, 64)]
     found, rounds = circles_and_rounds(spark, [("a", "b"), ("b", "a"), ("b", "t1"), *tree])
