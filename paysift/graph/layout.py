@@ -9,23 +9,28 @@
 
 Positions are whole numbers until the end. Their sums are exact, so the picture depends on the seed alone, and not on
 the partitions or the order of the rows.
+
+Components that fit a task go through all their rounds in one. The others share each round, which shuffles only sums.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.columns import COMPANY
 from paysift.functions.hilbert import hilbert_cell, hilbert_number
-from paysift.graph.adjacency import Adjacency
 from paysift.graph.components import COMPONENT
+from paysift.graph.neighbour_sums import NeighbourSums
 from paysift.graph.network import Network
+from paysift.graph.numbering import Numbering, by_name
+from paysift.graph.smoothing import RADIUS, REACH, pulled, rounded_out, shape_of, smoothed_in_task
 from paysift.operators.frames import stack
+from paysift.session import max_group_rows, task_count
 from paysift.skew.groups import Groups, per_group
+from paysift.skew.hot_keys import HotTable
 from paysift.skew.joins import Lookup, attach, attach_bounded
 from paysift.sources.workspace import checkpoint
 
@@ -34,12 +39,6 @@ ROUNDS = 24
 
 _PANEL = (GRAPH, "in_largest")
 _AXES = ("x", "y")
-# A component's root mean square radius, and how many times that its nodes stay within.
-_RADIUS, _REACH = 2**15, 2
-# How far a node moves towards its neighbours. From two thirds on, a star would swing to and fro.
-_PULL = 0.65
-# Each node keeps a small offset of its own, which parts those with the same neighbours.
-_SCATTER = 0.08
 # The radius of a component of n nodes is this many grid cells times the root of n.
 _ROOM = 4
 
@@ -58,10 +57,10 @@ def place_nodes(networks: Mapping[str, Network], seed: int = 42, rounds: int = R
     nodes = checkpoint(as_one_graph(nodes.withColumn("account", F.col(COMPANY)), COMPANY, COMPONENT))
     squares = Lookup.of(_squares(nodes), COMPONENT)
     edge_count = sum(network.edge_count for network in networks.values())
-    with Adjacency(as_one_graph(_all_edges(networks), "src", "dst"), edge_count) as adjacency:
-        drawn = attach(_smoothed(adjacency, nodes, squares.size, seed, rounds if edge_count else 0), squares)
+    edges = as_one_graph(_all_edges(networks), "src", "dst").select("src", "dst")
+    drawn = attach(_smoothed(nodes, edges, edge_count, seed, rounds), squares, before_shuffle=checkpoint)
 
-    cells_per_unit = _ROOM * F.sqrt("members") / _RADIUS
+    cells_per_unit = _ROOM * F.sqrt("members") / RADIUS
     wish = hilbert_number(*(F.floor(F.col("side") / 2 + F.col(axis) * cells_per_unit) for axis in _AXES))
     parted = per_group(checkpoint(drawn.withColumn("wish", wish).drop(*_AXES)), [COMPONENT], _parted)
     cells = parted.select(COMPANY, F.inline(F.array(hilbert_cell(F.col("first_cell") + F.col("cell")))))
@@ -84,7 +83,7 @@ def _all_edges(networks: Mapping[str, Network]) -> DataFrame:
 def _squares(nodes: DataFrame) -> DataFrame:
     """Each component's ``members``, the ``side`` of its square, and the ``first_cell`` of that in its panel."""
     sizes = nodes.select(COMPONENT, *_PANEL, F.col("component_size").alias("members")).distinct()
-    side = F.pow(F.lit(2), F.floor(F.log2(2 * _REACH * _ROOM * F.sqrt("members"))) + 1).cast("long")
+    side = F.pow(F.lit(2), F.floor(F.log2(2 * REACH * _ROOM * F.sqrt("members"))) + 1).cast("long")
 
     def pack(squares: DataFrame, panels: Groups) -> DataFrame:
         area = F.col("side") * F.col("side")
@@ -93,44 +92,51 @@ def _squares(nodes: DataFrame) -> DataFrame:
     return per_group(sizes.withColumn("side", side), _PANEL, pack).drop(*_PANEL)
 
 
-def _smoothed(adjacency: Adjacency, nodes: DataFrame, component_bytes: int, seed: int, rounds: int) -> DataFrame:
+def _smoothed(nodes: DataFrame, edges: DataFrame, edge_count: int, seed: int, rounds: int) -> DataFrame:
     """Each node's place around the centre of its own component."""
-    own = {axis: _RADIUS * (F.xxhash64("account", F.lit(axis), F.lit(seed)) / 2.0**63) for axis in _AXES}
-    start = nodes.select(COMPANY, COMPONENT, "account", "degree", *(own[axis].cast("long").alias(axis) for axis in own))
-    moved = {
-        axis: (1 - _PULL) * F.col(axis) + (_PULL * F.col(f"around_{axis}") + _SCATTER * own[axis]) / F.col("degree")
-        for axis in _AXES
-    }
-    state = Lookup.of(start, COMPANY)
-    for _ in range(rounds):
-        shaped = replace(state, table=_rounded_out(state.table, component_bytes))
-        pulled = adjacency.with_sums(shaped, **{f"around_{axis}": F.col(axis) for axis in _AXES})
-        pulled = pulled.withColumns({axis: place.cast("long") for axis, place in moved.items()})
-        state = replace(state, table=checkpoint(pulled.select(start.columns)))
-    return _rounded_out(state.table, component_bytes).drop("account", "degree")
+    tasks, limit = task_count(nodes.sparkSession, edge_count), max_group_rows(nodes.sparkSession)
+    sizes = nodes.groupBy(COMPONENT).agg((F.sum("degree") / 2).alias("edge_count"))
+    large = HotTable.of(sizes.where(F.col("edge_count") > limit), [COMPONENT])
+    task = F.when(F.isnull("edge_count"), F.pmod(F.xxhash64(COMPONENT), tasks)).cast("int").alias("task")
+    own = {f"own_{axis}": RADIUS * (F.xxhash64("account", F.lit(axis), F.lit(seed)) / 2.0**63) for axis in _AXES}
+    start = large.attach_to(nodes).withColumns(own).select(COMPANY, COMPONENT, "degree", *own, task)
+    numbering = Numbering(start, edge_count)
+    graph = numbering.nodes.select(start.columns), checkpoint(numbering.edges(edges, "task"))
+
+    members, links = (part.where(F.isnotnull("task")).repartitionById(tasks, "task").groupBy("task") for part in graph)
+    places = members.cogroup(links).applyInArrow(
+        lambda members, links: smoothed_in_task(members, links, rounds),
+        f"{COMPANY} long, {COMPONENT} string, x long, y long",
+    )
+    if large.size:
+        spread = (part.where(F.isnull("task")).drop("task") for part in graph)
+        places = places.unionByName(_smoothed_together(*spread, large.size, rounds))
+    return by_name(numbering.with_names(places))
 
 
-def _rounded_out(nodes: DataFrame, component_bytes: int) -> DataFrame:
-    """Centre each component, make its axes uncorrelated and equally spread, and draw its far nodes in."""
+def _smoothed_together(nodes: DataFrame, edges: DataFrame, component_bytes: int, rounds: int) -> DataFrame:
+    """The places in components of any size."""
+    moved = [pulled(*map(F.col, (axis, f"around_{axis}", f"own_{axis}", "degree"))) for axis in _AXES]
+    with NeighbourSums.along(edges) as graph:
+        nodes = graph.bucketed(nodes)
+        state = _with_places(nodes, *(F.col(f"own_{axis}") for axis in _AXES))
+        for _ in range(rounds):
+            around = graph.with_sums(_rounded_out(state, component_bytes), around_x=F.col("x"), around_y=F.col("y"))
+            around = around.join(nodes.drop(COMPONENT).hint("shuffle_hash"), COMPANY)
+            state = graph.store(_with_places(around, *moved))
+        return checkpoint(_rounded_out(state, component_bytes))
 
-    def mean(value: Column) -> Column:
-        return F.sum(value) / F.count("*")
 
+def _rounded_out(nodes: DataFrame, component_bytes: int) -> DataFrame:
     x, y = map(F.col, _AXES)
-    # The added unit keeps a pair of nodes, which has only one dimension, from dividing by zero.
-    variance, covariance = mean(x * x) - mean(x) ** 2 + 1, mean(x * y) - mean(x) * mean(y)
-    shapes = nodes.groupBy(COMPONENT).agg(
-        mean(x).alias("centre_x"),
-        mean(y).alias("centre_y"),
-        (covariance / variance).alias("slant"),
-        F.sqrt(2 * variance).alias("width"),
-        F.sqrt(2 * (mean(y * y) - mean(y) ** 2 + 1 - covariance**2 / variance)).alias("height"),
-    )
-    across, up = x - F.col("centre_x"), y - F.col("centre_y")
-    even = {"x": across / F.col("width"), "y": (up - F.col("slant") * across) / F.col("height")}
-    scale = _RADIUS / F.sqrt(F.hypot(F.lit(1), (x * x + y * y) / _REACH**2))
-    shaped = attach(nodes, Lookup(shapes, (COMPONENT,), 2 * component_bytes)).withColumns(even)
-    return shaped.withColumns({axis: (F.col(axis) * scale).cast("long") for axis in _AXES}).select(nodes.columns)
+    shape = shape_of(x, y, lambda value: F.sum(value) / F.count("*"), F)
+    shapes = nodes.groupBy(COMPONENT).agg(*(value.alias(name) for name, value in shape.items()))
+    shaped = HotTable(shapes, [COMPONENT], 2 * component_bytes).attach_to(nodes)
+    return _with_places(shaped, *rounded_out(x, y, {name: F.col(name) for name in shape}, F))
+
+
+def _with_places(nodes: DataFrame, x: Column, y: Column) -> DataFrame:
+    return nodes.select(COMPANY, COMPONENT, x.cast("long").alias("x"), y.cast("long").alias("y"))
 
 
 def _parted(nodes: DataFrame, components: Groups) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from paysift.session import bytes_setting, shuffle_partitions
 from paysift.skew.hot_keys import find_hot_keys
 from paysift.sources.folders import Folder
-from paysift.sources.workspace import estimated_bytes
+from paysift.sources.workspace import estimated_bytes, new_folder
 
 KEY_KIND = "key_kind"
 
@@ -60,6 +60,22 @@ class Buckets:
             return [source.spark.table(name), *([hot.read(schema)] if hot.exists() else [])]
 
 
+@contextmanager
+def staged_in_buckets(table: DataFrame, key: str, order: str, count: int) -> Iterator[DataFrame]:
+    """A bucketed copy of ``table`` for the length of the block. A task writes a file for each bucket that it has."""
+    spark, folder = table.sparkSession, new_folder(table.sparkSession, "staged")
+    # The second version of the format stores sorted numbers by their differences.
+    writer = table.write.options(**{"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"})
+    try:
+        with _catalog_entry(spark) as name:
+            writer.bucketBy(count, key).sortBy(order).saveAsTable(name, "parquet", path=folder.uri())
+            stored = spark.table(name)
+        yield stored
+    finally:
+        file_system, path = folder.resolve()
+        file_system.delete(path, True)
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """A name for an external table. Dropping it leaves its files, and the DataFrames made from it, as they are."""

@@ -1,3 +1,4 @@
+import re
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -6,11 +7,12 @@ from pyspark.sql import functions as F
 
 from paysift.functions.hilbert import hilbert_cell, hilbert_number
 from paysift.graph.layout import place_nodes
+from paysift.graph.neighbour_sums import NeighbourSums
 from paysift.graph.network import Network
 from paysift.plans import networks, networks_sql
 from paysift.queries import graphs_sql
 from paysift.session import session_settings
-from tests.helpers import LARGE_SCALE_SETTINGS, rows_of, run_sql
+from tests.helpers import LARGE_SCALE_SETTINGS, counting_jobs, plan_of, rows_of, run_sql
 from tests.test_graph import graph, names
 
 MARKS = ("company_id", "degree", "in_largest", "is_central")
@@ -66,3 +68,24 @@ def test_the_picture_depends_on_the_seed_but_not_on_the_plan(spark):
         assert positions(pairs[::-1]) == first
     assert positions(pairs, seed=1) != first
     assert len({place for node, place in first.items() if len(node) > 1}) == 73
+
+
+def test_small_components_take_no_more_jobs_for_more_rounds(spark):
+    network = Network(graph(spark, ["AB", "BC", "XY"]))
+
+    def job_count(rounds: int) -> int:
+        with counting_jobs(spark) as jobs:
+            place_nodes({"only": network}, rounds=rounds)
+        return len(jobs)
+
+    assert job_count(9) < job_count(1) + 8
+
+
+def test_a_round_around_a_hub_shuffles_only_the_sums(spark, large_scale_plans):
+    star = spark.range(1, 61).selectExpr("0L AS src", "id AS dst")
+    nodes = spark.range(61).selectExpr("id AS company_id", "id + 1 AS x")
+    with NeighbourSums.along(star) as sums:
+        around = sums.with_sums(sums.bucketed(nodes), around=F.col("x"))
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", re.sub(r"#\d+L?", "", plan_of(around)))
+        assert shuffled == ["company_id, sum", "company_id, around"]
+        assert rows_of(around) == [(0, 1, sum(range(2, 62))), *((leaf, leaf + 1, 1) for leaf in range(1, 61))]
