@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from paysift.columns import AMOUNT, BUYER, CREATED, PAYMENT_DETAILS, PAYMENT_ID,
 from paysift.functions.clock import seconds_between
 from paysift.functions.numeric import FENCE_WIDTH, as_flag, interquartile_range
 from paysift.functions.payments import has_buyer
-from paysift.skew.groups import Groups, per_group
+from paysift.skew.groups import Groups, Order, per_group
 from paysift.skew.joins import Lookup
 
 GAP = "time_diff"
@@ -73,20 +73,30 @@ def buyer_baselines(payments: DataFrame, rule: BurstRule = DEFAULT_RULE) -> Data
 
 
 def transaction_frequency_metrics(
-    payments: DataFrame, rule: BurstRule = DEFAULT_RULE, carried: Sequence[str] = ()
+    payments: DataFrame,
+    rule: BurstRule = DEFAULT_RULE,
+    carried: Sequence[str] = (),
+    within: Sequence[str] = (),
+    prepare: Callable[[DataFrame, Groups], DataFrame] | None = None,
+    last_ties: Order = (),
 ) -> DataFrame:
     """Every payment with its gap and with flags for coming too soon, too late or with an unusual amount.
 
     The baseline is the buyer's whole history, later payments included. Filter by period afterwards.
-    The ``carried`` columns are passed through.
+    The ``carried`` columns are passed through. So are those ``within``, which the buyer must determine: rows that are
+    partitioned by them are not shuffled again. ``prepare`` gets the rows of ordinary and of hot buyers first.
+    ``last_ties`` orders the payments that agree in all their details.
     """
+    kept = [*carried, *within]
 
     def measure(rows: DataFrame, buyers: Groups) -> DataFrame:
-        gaps = _with_gaps(rows.select(*PAYMENT_DETAILS, *carried), buyers)
+        rows = prepare(rows, buyers) if prepare else rows
+        gaps = _with_gaps(rows.select(*PAYMENT_DETAILS, *kept), buyers, last_ties)
         return buyers.with_summary(gaps, {}, quartiles=[GAP, AMOUNT])
 
-    measured = per_group(payments, [BUYER], measure).select(*PAYMENT_DETAILS, *carried, GAP, *_baseline_columns(rule))
-    return measured.select(*PAYMENT_DETAILS, GAP, *rule.flags(), *carried)
+    measured = per_group(payments, [*within, BUYER], measure)
+    measured = measured.select(*PAYMENT_DETAILS, *kept, GAP, *_baseline_columns(rule))
+    return measured.select(*PAYMENT_DETAILS, GAP, *rule.flags(), *kept)
 
 
 def prefilter_active(payments: DataFrame, is_recent: Column) -> DataFrame:
@@ -104,10 +114,10 @@ def is_suspicious() -> Column:
     return (F.col("burst_amount") == 1) & ((F.col("burst_activity") == 1) | (F.col("unusual_gap") == 1))
 
 
-def with_previous_payment(payments: DataFrame, buyers: Groups) -> DataFrame:
+def with_previous_payment(payments: DataFrame, buyers: Groups, last_ties: Order = ()) -> DataFrame:
     """Add ``previous_payment``, the created time of the buyer's payment before this one."""
     ties = [F.asc_nulls_last(column) for column in (PAYMENT_ID, SELLER, AMOUNT)]
-    return buyers.with_previous(payments, CREATED, ties, "previous_payment")
+    return buyers.with_previous(payments, CREATED, [*ties, *last_ties], "previous_payment")
 
 
 def gap_since(previous: Column) -> Column:
@@ -115,9 +125,9 @@ def gap_since(previous: Column) -> Column:
     return F.zeroifnull(F.when(has_buyer(), seconds_between(previous, F.col(CREATED))))
 
 
-def _with_gaps(payments: DataFrame, buyers: Groups) -> DataFrame:
+def _with_gaps(payments: DataFrame, buyers: Groups, last_ties: Order = ()) -> DataFrame:
     gap = gap_since(F.col("previous_payment")).alias(GAP)
-    return with_previous_payment(payments, buyers).select(*payments.columns, gap)
+    return with_previous_payment(payments, buyers, last_ties).select(*payments.columns, gap)
 
 
 def _baseline_columns(rule: BurstRule) -> list[Column]:

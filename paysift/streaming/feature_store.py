@@ -2,6 +2,7 @@
 
 A new payment moves its buyer's medians and spreads, so the flags of that buyer's older payments may change, but
 nobody else's. A delivery therefore reads only its own buyers' payments, and stores only the rows that changed.
+One shuffle, into the buckets of the table, serves to find the copies, to measure and to store.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from paysift.columns import BUYER, CREATED, PAYMENT_DETAILS, PAYMENT_ID
 from paysift.functions.payments import DIGEST, payment_digest
 from paysift.operators.behaviour import BURST_FLAGS, GAP, transaction_frequency_metrics
 from paysift.operators.frames import union_all
+from paysift.skew.groups import Groups, WholeGroups
 from paysift.skew.joins import Lookup, attach
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import SCHEMAS, TRANSACTIONS
-from paysift.sources.workspace import checkpoint, staged
-from paysift.streaming.keyed_table import KeyedTable
+from paysift.streaming.keyed_table import BUCKET, KeyedTable
 
 
 class FeatureStore:
@@ -41,15 +42,22 @@ class FeatureStore:
 
     def apply(self, delivery: DataFrame) -> None:
         """Add raw payments. Those that are stored already change nothing."""
-        held = checkpoint(self._table.read(near=delivery))
-        arrived = delivery.select(*PAYMENT_DETAILS, payment_digest()).distinct()
-        new = checkpoint(arrived.join(held, DIGEST, "left_anti"))
-        histories = _histories(held, new)
-
-        features = F.struct(GAP, *BURST_FLAGS)
-        with staged(union_all([new, histories.select(*new.columns, features.alias("stored"))])) as payments:
-            metrics = transaction_frequency_metrics(payments, carried=[DIGEST, "stored"])
-            self._table.commit("delivery", metrics.where(~features.eqNullSafe(F.col("stored"))))
+        stored = {name: f"stored_{name}" for name in (GAP, *BURST_FLAGS)}
+        held = self._table.read(near=delivery).withColumnsRenamed(stored)
+        payments = self._table.with_bucket(union_all([delivery.select(*PAYMENT_DETAILS, payment_digest()), held]))
+
+        def without_copies(rows: DataFrame, buyers: Groups) -> DataFrame:
+            rows = self._table.arrange(rows) if isinstance(buyers, WholeGroups) else rows
+            known = (F.max(name).alias(name) for name in stored.values())
+            return rows.groupBy(BUCKET, *PAYMENT_DETAILS, DIGEST).agg(*known)
+
+        carried = [DIGEST, *stored.values()]
+        # Of payments that agree in all details only the first has a gap, and it has to stay the first.
+        metrics = transaction_frequency_metrics(
+            payments, carried=carried, within=[BUCKET], prepare=without_copies, last_ties=[F.desc(stored[GAP])]
+        )
+        is_unchanged = F.struct(*stored).eqNullSafe(F.struct(*stored.values()))
+        self._table.commit("delivery", metrics.where(~is_unchanged), arranged=True)
 
 
 def _histories(held: DataFrame, payments: DataFrame) -> DataFrame:

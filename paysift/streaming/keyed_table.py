@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paysift.operators.frames import union_all
-from paysift.session import shuffle_partitions
+from paysift.session import max_pushed_keys, shuffle_partitions
 from paysift.skew.joins import Lookup, attach
 from paysift.sources import skipping
 from paysift.sources.folders import Folder
 from paysift.sources.skipping import KEY_HASH
-from paysift.sources.workspace import checkpoint_measuring, size_in_bytes
+from paysift.sources.workspace import checkpoint_measuring, estimated_bytes, size_in_bytes
 
 VERSION = "_version"
+BUCKET = "bucket"
 _DELETED = "_deleted"
 _FEWEST_BUCKETS = 8
 _LOW_BITS = 40
@@ -38,6 +39,15 @@ class _Manifest:
         return [f"{name}/{bucket}" for bucket in sorted(set(buckets)) for name, _ in self.parts.get(bucket, ())]
 
 
+@dataclass(frozen=True)
+class _Wanted:
+    """The key hashes of a batch, their number and their buckets."""
+
+    hashes: Lookup
+    count: int
+    buckets: list[str]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Each commit stores only the rows that changed, and a reader takes the newest row of each key.
@@ -61,24 +71,43 @@ class KeyedTable:
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those that share their ``bucket_by`` with a row of ``near``, and perhaps more."""
-        return self._newest(self.versions(near)).where(~F.col(_DELETED)).select(self.schema.names)
+        manifest = self._manifest()
+        if near is None or not manifest.parts:
+            rows = self._newest_in(self.versions(), manifest.parts)
+        elif (wanted := self._wanted(near, manifest)).count > max_pushed_keys(self.folder.spark):
+            nearby = self._newest_in(self._load(manifest.folders(wanted.buckets)), wanted.buckets)
+            rows = self._narrowed(nearby, wanted, manifest)
+        else:
+            rows = self._newest(self._rows_near(wanted, manifest))
+        return rows.where(~F.col(_DELETED)).select(self.schema.names)
 
     def versions(self, near: DataFrame | None = None) -> DataFrame:
         """Like ``read``, but with replaced rows and each row's ``VERSION``, for a caller that groups by key anyway."""
         manifest = self._manifest()
         if near is None or not manifest.parts:
             return self._load(manifest.folders(manifest.parts)).drop(KEY_HASH)
-        return self._rows_near(near, manifest).drop(KEY_HASH)
+        return self._rows_near(self._wanted(near, manifest), manifest).drop(KEY_HASH)
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the ``BUCKET`` in which each row would be stored."""
+        return rows.withColumn(BUCKET, F.shiftright(self._key_hash(self._manifest()), _LOW_BITS).cast("int"))
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Give each ``BUCKET`` a task. Work that groups by that column and the commit can then share this shuffle."""
+        return rows.repartitionById(self._manifest().buckets, BUCKET)
 
-    def commit(self, label: str, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """Insert or replace ``rows``, one for each key, and remove the keys of those in ``delete_where``."""
+    def commit(self, label: str, rows: DataFrame, delete_where: Column | None = None, arranged: bool = False) -> None:
+        """Insert or replace ``rows``, one for each key, and remove the keys of those in ``delete_where``.
+
+        Rows that are ``arranged`` already are written by the tasks that hold them.
+        """
         manifest = self._manifest()
         manifest.version += 1
         manifest.labels = [*manifest.labels, label] if self.keeps_all_labels else [label]
         added, merged = f"{manifest.version:010d}", f"{manifest.version:010d}-merged"
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         stamped = rows.select(*self.schema.names, F.lit(manifest.version).alias(VERSION), deleted.alias(_DELETED))
-        self._store(added, stamped, manifest)
+        self._store(added, stamped, manifest, arranged)
 
         to_merge = []
         for bucket in (self.folder / "data" / added).names():
@@ -113,37 +142,58 @@ class KeyedTable:
         plain = F.xxhash64(*self.bucket_by or self.keys)
         return F.shiftleft(F.pmod(plain, manifest.buckets), _LOW_BITS) + F.shiftrightunsigned(plain, 64 - _LOW_BITS)
 
-    def _rows_near(self, near: DataFrame, manifest: _Manifest) -> DataFrame:
-        """Few keys become filters of the scans, and more are broadcast. Either way no other row reaches a shuffle."""
-        key_hash = self._key_hash(manifest)
-        hashes = near.select(key_hash.alias(KEY_HASH)).distinct()
+    def _wanted(self, near: DataFrame, manifest: _Manifest) -> _Wanted:
+        hashes = near.select(self._key_hash(manifest).alias(KEY_HASH)).distinct()
         touched = F.concat_ws(" ", F.collect_set(F.format_string("bucket=%d", F.shiftright(KEY_HASH, _LOW_BITS))))
         hashes, measured = checkpoint_measuring(hashes, keys=F.count("*"), size=size_in_bytes(hashes), buckets=touched)
-        nearby = self._load(manifest.folders(measured["buckets"].split()))
+        return _Wanted(Lookup(hashes, (KEY_HASH,), measured["size"]), measured["keys"], measured["buckets"].split())
+
+    def _rows_near(self, wanted: _Wanted, manifest: _Manifest) -> DataFrame:
+        """Few keys become filters of the scans, and more are broadcast. Either way no other row reaches a shuffle."""
+        key_hash, nearby = self._key_hash(manifest), self._load(manifest.folders(wanted.buckets))
 
-        def scan(wanted: Sequence[int]) -> DataFrame:
-            own = manifest.folders(f"bucket={value >> _LOW_BITS}" for value in wanted)
-            return skipping.only_hashes(self._load(own), key_hash, wanted)
+        def scan(hashes: Sequence[int]) -> DataFrame:
+            own = manifest.folders(f"bucket={value >> _LOW_BITS}" for value in hashes)
+            return skipping.only_hashes(self._load(own), key_hash, hashes)
 
-        if skipping.pays_off(nearby, measured["keys"]):
-            return union_all(map(scan, skipping.scans_for(sorted(value for (value,) in hashes.collect()))))
-        lookup = Lookup(hashes, (KEY_HASH,), measured["size"])
-        if lookup.fits_broadcast:
-            return attach(nearby.withColumn(KEY_HASH, key_hash), lookup, how="left_semi")
+        if skipping.pays_off(nearby, wanted.count):
+            return union_all(map(scan, skipping.scans_for(sorted(value for (value,) in wanted.hashes.table.collect()))))
+        return self._narrowed(nearby, wanted, manifest)
+
+    def _narrowed(self, rows: DataFrame, wanted: _Wanted, manifest: _Manifest) -> DataFrame:
+        if wanted.hashes.fits_broadcast:
+            return attach(rows.withColumn(KEY_HASH, self._key_hash(manifest)), wanted.hashes, how="left_semi")
         # Picking the rows of so many keys would cost the very shuffle that it is meant to spare.
-        return nearby
+        return rows
 
-    def _store(self, name: str, rows: DataFrame, manifest: _Manifest) -> None:
-        # Rebalancing gives a bucket one file, but shares that of a hot key among tasks.
+    def _store(self, name: str, rows: DataFrame, manifest: _Manifest, arranged: bool = False) -> None:
         key_hash = self._key_hash(manifest)
-        bucketed = rows.withColumn("bucket", F.shiftright(key_hash, _LOW_BITS)).hint("rebalance", "bucket")
-        writer = skipping.sorted_writer(bucketed, key_hash, "bucket")
+        bucketed = rows.withColumn(BUCKET, F.shiftright(key_hash, _LOW_BITS))
+        # Rebalancing gives a bucket one file, but shares that of a hot key among tasks.
+        writer = skipping.sorted_writer(bucketed if arranged else bucketed.hint("rebalance", BUCKET), key_hash, BUCKET)
         writer.mode("overwrite").parquet((self.folder / "data" / name).path)
 
     def _load(self, parts: Iterable[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(VERSION, "integer").add(_DELETED, "boolean").add(KEY_HASH, "long")
         return self.folder.spark.read.schema(schema).parquet(*((self.folder / "data" / part).path for part in parts))
 
+    def _newest_in(self, versions: DataFrame, buckets: Iterable[str]) -> DataFrame:
+        """The newest of all ``versions`` in some buckets.
+
+        Where the first commit holds most rows, it only loses the keys that came again. A reader's filters then reach
+        its files, and without later commits nothing is shuffled at all.
+        """
+        manifest = self._manifest()
+        if manifest.version <= 1:
+            return versions
+        first = self._load(part for part in manifest.folders(buckets) if part.startswith(f"{1:010d}/"))
+        if 2 * estimated_bytes(first) < estimated_bytes(versions):
+            return self._newest(versions)
+        later = versions.where(F.col(VERSION) > 1)
+        again = later.select(*(F.col(key).alias(f"_again_{key}") for key in self.keys))
+        is_replaced = [F.col(key).eqNullSafe(F.col(f"_again_{key}")) for key in self.keys]
+        return versions.where(F.col(VERSION) == 1).join(again, is_replaced, "left_anti").union(self._newest(later))
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         # A key has at most one row in each part of its bucket.
         marked = versions.withColumn("_newest", F.max(VERSION).over(Window.partitionBy(*self.keys)))

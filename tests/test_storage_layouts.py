@@ -1,6 +1,7 @@
 """What the layouts of stored tables spare later jobs: pages skipped by key, months, and buckets by buyer."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from paysift.operators.behaviour import transaction_frequency_metrics
 from paysift.operators.frames import union_all
 from paysift.plans import analysis, ingestion, reporting
 from paysift.queries import features, fraud
-from paysift.session import GROUP_ROWS_SETTING, session_settings
+from paysift.session import GROUP_ROWS_SETTING, PUSHED_KEYS_SETTING, session_settings
 from paysift.sources import skipping
 from paysift.sources.folders import Folder
 from paysift.streaming.feature_store import FeatureStore
@@ -48,6 +49,30 @@ def test_a_delivery_costs_the_same_however_long_the_history_is(spark, tmp_path,
     assert_same_table(store.metrics().where(is_checked), expected)
 
 
+def test_a_large_delivery_shuffles_each_payment_once_and_a_reader_only_the_changed_ones(spark, tmp_path):
+    store = FeatureStore(Folder(spark, str(tmp_path)))
+    rows = [payment(f"b{n % 100}", at=n) for n in range(3100)]
+    writes = patch.object(skipping, "sorted_writer", wraps=skipping.sorted_writer)
+    with session_settings(spark, {PUSHED_KEYS_SETTING: "10"}), writes as written:
+        for delivery in (rows[:3000], rows[3000:]):
+            store.apply(payments(spark, delivery))
+    moved = [measured(call.args[0], "Exchange", "shuffleRecordsWritten") for call in written.call_args_list]
+    assert moved == [3000, 3100]
+    assert measured(store.metrics(), "Exchange", "shuffleRecordsWritten") == 100
+    assert_same_table(store.metrics(), transaction_frequency_metrics(payments(spark, rows)))
+
+
+def test_overlapping_deliveries_with_a_hot_buyer_give_the_features_of_all_payments(spark, tmp_path):
+    store = FeatureStore(Folder(spark, str(tmp_path)))
+    rows = [payment(("hot", None, f"b{n % 31}")[n % 3], amount=n % 17 * n, at=n * n) for n in range(600)]
+    settings = {GROUP_ROWS_SETTING: "100", PUSHED_KEYS_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        for delivery in (rows[30:] * 2, rows[:60]):
+            store.apply(payments(spark, delivery))
+        stored = store.metrics().toArrow()
+    assert_same_table(transaction_frequency_metrics(payments(spark, rows)), stored)
+
+
 @pytest.mark.parametrize("stores_hash", [True, False])
 def test_skipping_loses_no_row(spark, tmp_path, stores_hash):
     rows, key_hash = spark.range(20_000).selectExpr("id", "nullif(id % 900, 0) AS key", "0 AS part"), F.xxhash64("key")
