@@ -169,8 +169,7 @@ class KeyedTable:
     def _store(self, name: str, rows: DataFrame, manifest: _Manifest, arranged: bool = False) -> None:
         key_hash = self._key_hash(manifest)
         bucketed = rows.withColumn(BUCKET, F.shiftright(key_hash, _LOW_BITS))
-        # Rebalancing gives a bucket one file, but shares that of a hot key among tasks.
-        writer = skipping.sorted_writer(bucketed if arranged else bucketed.hint("rebalance", BUCKET), key_hash, BUCKET)
+        writer = skipping.sorted_writer(bucketed if arranged else _by_bucket(bucketed, manifest), key_hash, BUCKET)
         writer.mode("overwrite").parquet((self.folder / "data" / name).path)
 
     def _load(self, parts: Iterable[str]) -> DataFrame:
@@ -198,3 +197,12 @@ class KeyedTable:
         # A key has at most one row in each part of its bucket.
         marked = versions.withColumn("_newest", F.max(VERSION).over(Window.partitionBy(*self.keys)))
         return marked.where(F.col(VERSION) == F.col("_newest")).drop("_newest")
+
+
+def _by_bucket(rows: DataFrame, manifest: _Manifest) -> DataFrame:
+    """Bring each bucket's rows together, or every task would write a file into every bucket."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        # Rebalancing gives a bucket one file, but shares that of a hot key among tasks.
+        return rows.hint("rebalance", BUCKET)
+    # Spark ignores that hint without adaptive execution, which it turns off for every stream with state.
+    return rows.repartitionById(manifest.buckets, F.col(BUCKET).cast("int"))

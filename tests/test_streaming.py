@@ -194,6 +194,12 @@ def test_a_promotion_case_is_opened_updated_and_withdrawn(restartable):
     assert case_after(26) == []
 
 
+def test_a_batch_of_a_stream_with_state_writes_one_file_for_each_bucket(restartable, tmp_path):
+    run = restartable(monitoring.stream_promo_misuse)
+    assert run([payment(f"b{number % 200}", promotion="P") for number in range(600)]).count() == 200
+    assert [len(list(bucket.glob("part-*"))) for bucket in tmp_path.rglob("bucket=*")] == [1] * 8
+
+
 def test_a_late_payment_corrects_the_score_of_its_successor(restartable):
     history = [payment(at=f"2023-09-{day}") for day in range(21, 27)]
     run = restartable(monitoring.stream_baseline_scoring, payment_transactions=history)
