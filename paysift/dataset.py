@@ -18,6 +18,7 @@ from paysift.columns import BUYER, CREATED
 from paysift.operators.cleaning import clean, columns_of_distinct_rows
 from paysift.operators.frames import union_all
 from paysift.skew.hot_keys import note_no_copies
+from paysift.skew.joins import Step
 from paysift.sources.buckets import Buckets
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import COMPANIES, SCHEMAS, TRANSACTIONS
@@ -25,6 +26,8 @@ from paysift.sources.tables import locate_table, read_table
 from paysift.sources.workspace import staged
 
 _CLEANED_MARKER = "_CLEANED"
+# A task that also removes the copies holds its rows more than once, so it gets fewer.
+_RAW_BUCKETS_PER_SPLIT = 4
 
 
 def load_cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,18 +67,18 @@ def scannable_payments(spark: SparkSession, data_dir: str, *columns: str) -> Abs
     return nullcontext(payments) if is_cleaned(source) and not source.is_csv else staged(payments)
 
 
-def store_cleaned(cleaned: DataFrame, target: Folder) -> DataFrame:
-    """Write a cleaned table, mark it as such and return it as read back.
+def store_cleaned(table: DataFrame, target: Folder, cleaning: Step | None = None) -> DataFrame:
+    """Write a cleaned table, or a raw one after its ``cleaning``, mark it as cleaned and return it as read back.
 
     Parquet files of payments hold a bucket of buyers each. They are sorted by time, so that a filter on days or months
     skips most pages.
     """
-    if target.is_csv or BUYER not in cleaned.columns:
-        written, layout = target.write(cleaned), ""
+    if target.is_csv or BUYER not in table.columns:
+        written, layout = target.write(cleaning(table) if cleaning else table), ""
     else:
-        buckets = Buckets.sized_for(cleaned, BUYER, CREATED)
-        buckets.write(cleaned, target)
-        written, layout = union_all(buckets.read(target, cleaned.schema.toNullable())), json.dumps(asdict(buckets))
+        buckets = Buckets.sized_for(table, BUYER, CREATED, _RAW_BUCKETS_PER_SPLIT if cleaning else 1)
+        buckets.write(table, target, cleaning)
+        written, layout = union_all(buckets.read(target, table.schema.toNullable())), json.dumps(asdict(buckets))
     (target / _CLEANED_MARKER).write_text(layout)
     return note_no_copies(written)
 

@@ -15,10 +15,10 @@ from paysift.columns import AMOUNT, CREATED, PAIR, PAYMENT_DETAILS, PROMOTION
 from paysift.dataset import load_companies, scannable_payments
 from paysift.operators import amounts, audits, behaviour, exploration, findings, promotions, rules, scaling
 from paysift.operators.frames import side_by_side, stack, union_all
-from paysift.session import run_concurrently
+from paysift.session import plain_export_limit, run_concurrently
 from paysift.sources.feature_tables import store_features
 from paysift.sources.folders import Folder
-from paysift.sources.workspace import checkpoint, output_folder
+from paysift.sources.workspace import checkpoint, estimated_bytes, output_folder
 
 
 def integrity_audit_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,7 +30,12 @@ def integrity_audit_report(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def write_feature_tables(parts: Sequence[DataFrame], output: Folder, as_csv: bool = False) -> dict[str, DataFrame]:
-    """Store the pair, timing, promotion and scaled features of payments, given in ``parts`` that share no buyer."""
+    """Store the pair, timing, promotion and scaled features of payments, given in ``parts`` that share no buyer.
+
+    As CSV they take several times the room of the payments, so beyond ``spark.paysift.maxPlainExportBytes`` of those
+    the files are compressed with gzip.
+    """
+    gzip = as_csv and sum(map(estimated_bytes, parts)) > plain_export_limit(output.spark)
     features = {
         "relationship_score": lambda: scaling.relationship_score(union_all(parts)),
         "transaction_frequency_metrics": lambda: union_all(map(behaviour.transaction_frequency_metrics, parts)),
@@ -39,7 +44,7 @@ def write_feature_tables(parts: Sequence[DataFrame], output: Folder, as_csv: boo
     }
 
     def write(name: str) -> DataFrame:
-        return store_features(features[name](), output / f"{name}.{'csv' if as_csv else 'parquet'}")
+        return store_features(features[name](), output / f"{name}.{'csv' if as_csv else 'parquet'}", gzip)
 
     return run_concurrently(output.spark, {name: partial(write, name) for name in features})
 

@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paysift.columns import CREATED, NO_PROMOTION
-from paysift.dataset import load_cleaned, payment_parts, store_cleaned
+from paysift.dataset import is_cleaned, load_cleaned, payment_parts, store_cleaned
+from paysift.operators import cleaning
 from paysift.operators.parties import company_flags
 from paysift.operators.promotions import MISUSE_REASON
 from paysift.operators.rules import flagged_user_transactions
 from paysift.plans.analysis import write_feature_tables
-from paysift.session import run_concurrently
+from paysift.session import run_concurrently, session_settings
 from paysift.sources.feature_tables import CREATED_MONTH, FEATURE_SCHEMAS, read_features, store_features
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import COMPANIES, SCHEMAS, TRANSACTIONS
-from paysift.sources.tables import check_schemas
+from paysift.sources.tables import check_schemas, locate_table, read_table
 from paysift.sources.workspace import folder_apart
 
 SCRIPT = "open.sql"
@@ -31,6 +32,7 @@ SCRIPT = "open.sql"
 # The month before the platform's exports begin. Its empty report shows that the function takes any month.
 QUIET_MONTH = "2022-12"
 
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 _CLEANED_NAMES = {TRANSACTIONS: "cleaned_transactions", COMPANIES: "cleaned_companies"}
 _MONTH = f"date_format(date({CREATED}), 'yyyy-MM') AS month"
 _MONTHLY_OVERVIEW = f"""
@@ -62,7 +64,9 @@ def sql_analyst_handover(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     check_schemas(spark, data_dir, _CLEANED_NAMES)
     output = folder_apart(spark, data_dir, output_dir, "handover")
-    _publish(data_dir, output)
+    # Ids make up most of the tables, and Spark's default codec hardly shrinks them.
+    with session_settings(spark, {_CODEC_SETTING: spark.conf.get(_CODEC_SETTING, "zstd")}):
+        _publish(data_dir, output)
     open_handover(output)
     return spark.sql(_MONTHLY_OVERVIEW)
 
@@ -87,7 +91,10 @@ def _publish(data_dir: str, output: Folder) -> None:
     spark, export = output.spark, output / "export"
 
     def clean(name: str) -> DataFrame:
-        return store_cleaned(load_cleaned(spark, data_dir, name), output / f"{name}.parquet")
+        target = output / f"{name}.parquet"
+        if is_cleaned(locate_table(spark, data_dir, name)):
+            return store_cleaned(load_cleaned(spark, data_dir, name), target)
+        return store_cleaned(read_table(spark, data_dir, name), target, partial(cleaning.clean, name=name))
 
     def import_features(name: str) -> None:
         store_features(read_features(export, name), output / f"{name}.parquet")

@@ -21,6 +21,8 @@ HOT_TABLE_SETTING = "spark.paysift.maxHotTableBytes"
 DEFAULT_HOT_TABLE_BYTES = 32 * 2**20
 PUSHED_KEYS_SETTING = "spark.paysift.maxPushedKeys"
 DEFAULT_PUSHED_KEYS = 20_000
+PLAIN_EXPORT_SETTING = "spark.paysift.maxPlainExportBytes"
+DEFAULT_PLAIN_EXPORT_BYTES = 32 * 2**20
 
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -70,6 +72,11 @@ def max_pushed_keys(spark: SparkSession) -> int:
     return int(spark.conf.get(PUSHED_KEYS_SETTING, str(DEFAULT_PUSHED_KEYS)))
 
 
+def plain_export_limit(spark: SparkSession) -> int:
+    """The most bytes of stored payments whose features are exported as CSV without compression."""
+    return int(spark.conf.get(PLAIN_EXPORT_SETTING, str(DEFAULT_PLAIN_EXPORT_BYTES)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from paysift.session import bytes_setting, shuffle_partitions
 from paysift.skew.hot_keys import find_hot_keys
+from paysift.skew.joins import Step
 from paysift.sources.folders import Folder
 from paysift.sources.workspace import estimated_bytes, new_folder
 
@@ -32,20 +33,27 @@ class Buckets:
     count: int
 
     @classmethod
-    def sized_for(cls, table: DataFrame, key: str, order: str) -> Buckets:
-        """A bucket for each core or for each split of the table, but no more than there are shuffle partitions."""
+    def sized_for(cls, table: DataFrame, key: str, order: str, per_split: int = 1) -> Buckets:
+        """A bucket for each core or some for each split of the table, but no more than there are shuffle partitions."""
         spark = table.sparkSession
-        splits = estimated_bytes(table) // bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
-        return cls(key, order, min(max(splits, spark.sparkContext.defaultParallelism), shuffle_partitions(spark)))
-
-    def write(self, table: DataFrame, target: Folder) -> None:
-        """Store ``table`` in place of its earlier version, with one file for each bucket of ordinary keys."""
-        [hot] = find_hot_keys(table, [self.key])
+        shares = per_split * estimated_bytes(table) // bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+        return cls(key, order, min(max(shares, spark.sparkContext.defaultParallelism), shuffle_partitions(spark)))
+
+    def write(self, table: DataFrame, target: Folder, cleaning: Step | None = None) -> None:
+        """Store ``table`` in place of its earlier version, with one file for each bucket of ordinary keys.
+
+        Copies of a row meet in one task, so a ``cleaning`` that removes them needs no shuffle of its own. It gets one
+        only if some row has too many copies for a task.
+        """
+        hot, *hot_rows = find_hot_keys(table, [self.key], *([table.columns] if cleaning else []))
+        if any(hot_rows):
+            return self.write(cleaning(table), target)
         marked = hot.mark(table, KEY_KIND) if hot else table.withColumn(KEY_KIND, F.lit(None))
         # This is the hash that Spark's buckets go by, so each task gets one bucket and its share of the hot rows.
         task = F.pmod(F.nvl2(KEY_KIND, F.hash(*table.columns), F.hash(self.key)), self.count)
         kind = F.nvl2(KEY_KIND, F.lit("hot"), F.lit("ordinary"))
-        writer = marked.repartitionById(self.count, task).withColumn(KEY_KIND, kind).write
+        placed = marked.withColumn("_task", task).repartitionById(self.count, "_task")
+        writer = (cleaning(placed) if cleaning else placed).drop("_task").withColumn(KEY_KIND, kind).write
         with _catalog_entry(target.spark) as name:
             bucketed = writer.partitionBy(KEY_KIND).bucketBy(self.count, self.key).sortBy(self.order)
             bucketed.saveAsTable(name, "parquet", "overwrite", path=target.uri(), partitionOverwriteMode="static")

@@ -41,12 +41,12 @@ FEATURE_SCHEMAS = {
 }
 
 
-def store_features(table: DataFrame, target: Folder) -> DataFrame:
+def store_features(table: DataFrame, target: Folder, gzip: bool = False) -> DataFrame:
     """Write a feature table in place of its earlier version, all months included, and return it as read back."""
     if target.is_csv or CREATED not in table.columns:
-        return target.write(table)
+        return target.write(table, gzip=gzip)
     by_month = table.withColumn(CREATED_MONTH, month_name(day_of(F.col(CREATED))))
-    return target.write(by_month, partition_by=[CREATED_MONTH]).drop(CREATED_MONTH)
+    return target.write(by_month, partition_by=[CREATED_MONTH], gzip=gzip).drop(CREATED_MONTH)
 
 
 def read_features(folder: Folder, name: str, month: str | None = None) -> DataFrame:

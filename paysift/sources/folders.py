@@ -26,6 +26,7 @@ _CSV_DIALECT = {
 # A file with line breaks inside quotes cannot be split between tasks, so files are kept small instead.
 _CSV_ROWS_PER_FILE = 1_000_000
 _OWN_CSV_MARKER = "_KEEPS_EMPTY_TEXT"
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 @dataclass(frozen=True)
@@ -62,9 +63,11 @@ class Folder:
         strict = {"multiLine": True, "nullValue": unused_text, "mode": "FAILFAST", "enforceSchema": False}
         return reader.options(**_CSV_DIALECT, **strict).csv(self.path)
 
-    def write(self, table: DataFrame, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self, table: DataFrame, mode: str = "overwrite", partition_by: Sequence[str] = (), gzip: bool = False
+    ) -> DataFrame:
         """Store ``table`` here, by default in place of its earlier version, and return it as read back."""
-        writer = table.write.mode(mode)
+        writer = table.write.mode(mode).options(**_GZIP if gzip else {})
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         if self.is_csv:

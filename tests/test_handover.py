@@ -1,5 +1,6 @@
 """The published folder, as a later session sees it."""
 
+import gzip
 import shutil
 import subprocess
 import sys
@@ -9,10 +10,21 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from paysift.catalog import entry_points, sql_definition
+from paysift.dataset import store_cleaned
 from paysift.plans import handover, reporting_sql
 from paysift.sources.feature_tables import FEATURE_SCHEMAS
 from paysift.sources.folders import Folder
-from tests.helpers import assert_same_table, company, measured, payment, plan_of, rows_of, run_sql, write_data_folder
+from tests.helpers import (
+    assert_same_table,
+    company,
+    measured,
+    payment,
+    payments,
+    plan_of,
+    rows_of,
+    run_sql,
+    write_data_folder,
+)
 
 SAME_AS = {
     **{name: name for name in FEATURE_SCHEMAS},
@@ -105,3 +117,27 @@ def test_a_half_published_folder_cannot_be_opened(spark, small_dir, published, t
         handover.sql_analyst_handover(spark, small_dir, folder)
     with pytest.raises(FileNotFoundError):
         handover.run_sql(spark, folder, "SELECT 1")
+
+
+def test_a_large_export_is_compressed_and_imported_unchanged(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.paysift.maxPlainExportBytes", "0")
+    handover.sql_analyst_handover(session, awkward_dir, tmp_path)
+    for name, schema in FEATURE_SCHEMAS.items():
+        texts = (gzip.decompress(file.read_bytes()) for file in (tmp_path / "export" / f"{name}.csv").glob("part-*"))
+        assert {text.decode().partition("\n")[0] for text in texts} == {",".join(schema.names)}
+        assert_same_table(session.table(name), run_sql(sql_definition(entry_points()[name]), awkward_dir))
+
+
+@pytest.mark.parametrize("flood", [0, 500], ids=["few copies", "a hot row"])
+def test_copies_are_removed_in_the_shuffle_into_buckets_unless_they_flood_it(spark, tmp_path, large_scale_plans, flood):
+    rows, plans = [payment(f"b{number}" if number % 2 else "hot") for number in range(100)], []
+
+    def without_copies(table):
+        plans.append(plan_of(table.distinct()))
+        return table.distinct()
+
+    raw = payments(spark, rows * 2 + rows[:1] * flood)
+    assert_same_table(store_cleaned(raw, Folder(spark, str(tmp_path)), without_copies), payments(spark, rows))
+    [plan] = plans
+    assert plan.count(") Exchange") == 1 and ("_task" in plan) == (not flood)
