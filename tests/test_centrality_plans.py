@@ -34,3 +34,10 @@ def test_case_files_leave_the_vectors_in_place(spark, star_dir, vectors):
     members = rows_of(networks.ring_case_files(spark, star_dir), "company_id", "eigenvector_centrality")
     assert members == [("hub", HUB_SCORE), *((leaf, LEAF_SCORE) for leaf in LEAVES)]
     assert vectors == {("bigint", "in place")}
+
+
+def test_leaders_leave_the_vectors_in_place(spark, star_dir, vectors):
+    best = [(1, "hub", HUB_SCORE), *((rank, leaf, LEAF_SCORE) for rank, leaf in enumerate(LEAVES[:4], start=2))]
+    leaders = rows_of(graphs.eigenvector_centrality_leaders(spark, star_dir))
+    assert leaders == [(name, *leader) for name in ("fraud", "trade") for leader in best]
+    assert vectors == {("bigint", "in place")}
