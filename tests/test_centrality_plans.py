@@ -41,3 +41,9 @@ def test_leaders_leave_the_vectors_in_place(spark, star_dir, vectors):
     leaders = rows_of(graphs.eigenvector_centrality_leaders(spark, star_dir))
     assert leaders == [(name, *leader) for name in ("fraud", "trade") for leader in best]
     assert vectors == {("bigint", "in place")}
+
+
+def test_central_profiles_leave_the_vectors_in_place(spark, star_dir, vectors):
+    central = rows_of(graphs.central_node_profiles(spark, star_dir), "chosen_by", "company_id", "degree")
+    assert central == [("degree", "hub", 18), ("eigenvector", "hub", 18)]
+    assert vectors == {("bigint", "in place")}
