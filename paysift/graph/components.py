@@ -7,22 +7,23 @@ logarithm of its length. A pass is one shuffle and no join.
 Nodes point at the smallest node of their own block, and only that one points outside. So no node draws more
 than a link or two from each block, even as the root of a component with most of the graph in it. The idea is
 that of Park et al., "Partition Aware Connected Component Computation in Distributed Systems" (2016).
+
+Every pass moves a link for each node. The links therefore travel compressed (``paysift.graph.parcels``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from paysift.columns import COMPANY
-from paysift.graph.in_task import relink_block
+from paysift.graph.in_task import first_parcels, next_parcels, relink_block, roots_at_home
+from paysift.graph.parcels import PARCELS
 from paysift.sources.workspace import checkpoint_measuring
 
 COMPONENT = "component_id"
 
-# A link is adopted once the node's home block has made it the node's only parent. Any other is a proposal.
-_LINKS = "node {id}, target {id}, root {id}, is_adopted boolean, is_new boolean"
+_COUNTED_PARCELS = f"{PARCELS}, new_links long"
 _PASSES_PER_CHECKPOINT = 3
 
 
@@ -35,27 +36,21 @@ def connected_components(edges: DataFrame, blocks: int) -> DataFrame:
     def block_of(*columns: str) -> Column:
         return F.pmod(F.xxhash64(*columns), blocks).cast("int")
 
-    schema = StructType.fromDDL(_LINKS.format(id=dict(edges.dtypes)["src"]))
-    homes = {end: block_of(end) for end in ("node", "target")}
-    at_home = [(home == F.col("block")).alias(f"{end}_at_home") for end, home in homes.items()]
-
-    def relink(links: DataFrame, block: Column) -> DataFrame:
-        routed = links.select("node", "target", "is_adopted", block).select("*", *at_home)
-        return routed.repartitionById(blocks, "block").groupBy("block").applyInArrow(relink_block, schema)
-
-    # The edges start out in arbitrary blocks, which shares those of a hub among all of them.
+    # A link is adopted once the node's home block has made it the node's only parent. Any other is a proposal.
     proposals = edges.select("dst", "src", F.lit(False)).toDF("node", "target", "is_adopted")
-    links = relink(proposals, block_of("node", "target").alias("block"))
+    proposals = proposals.withColumns({f"{end}_home": block_of(end) for end in ("node", "target")})
+    labels = "node {id}, root {id}".format(id=dict(edges.dtypes)["src"])
     if blocks == 1:
-        return links.select("node", "root").toDF(COMPANY, COMPONENT)
+        only_block = proposals.repartitionById(1, "node_home").groupBy("node_home")
+        roots = only_block.applyInArrow(lambda links: relink_block(0, links).select(["node", "root"]), labels)
+        return roots.toDF(COMPANY, COMPONENT)
 
-    # A parent has to know its children in other blocks, to pass a smaller root on to them.
-    tells_parent = F.col("is_adopted") & (homes["node"] != homes["target"])
-    destinations = F.when(tells_parent, F.array(*homes.values())).otherwise(F.array(homes["node"]))
-    each_destination = F.explode(destinations).alias("block")
+    # The edges start out where they lie, which shares those of a hub among all tasks.
+    parcels = proposals.mapInArrow(first_parcels, _COUNTED_PARCELS)
     while True:
         for _ in range(_PASSES_PER_CHECKPOINT):
-            links = relink(links, each_destination)
-        links, measured = checkpoint_measuring(links, new_links=F.count_if("is_new"))
-        if measured["new_links"] == 0:
-            return links.select("node", "root").toDF(COMPANY, COMPONENT)
+            delivered = parcels.repartitionById(blocks, "block").groupBy("block")
+            parcels = delivered.applyInArrow(next_parcels, _COUNTED_PARCELS)
+        parcels, measured = checkpoint_measuring(parcels, new_links=F.sum("new_links"))
+        if not measured["new_links"]:
+            return parcels.mapInArrow(roots_at_home, labels).toDF(COMPANY, COMPONENT)

@@ -14,21 +14,34 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from paysift.graph.lanczos import QUICK, THOROUGH, Effort, Steps, gap_is_confirmed, settled_weights
+from paysift.graph.lanczos import (
+    PROOF_PASSES,
+    QUICK,
+    THOROUGH,
+    Effort,
+    Steps,
+    gap_ceiling,
+    gap_is_confirmed,
+    settled_weights,
+)
+from paysift.graph.parcels import packed, unpacked
 
 # These functions travel with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_EDGES_AT_ONCE = 1_000_000
+_NO_BLOCK = -1
 
-def relink_block(links: pa.Table) -> pa.Table:
+
+def relink_block(block: int, links: pa.Table) -> pa.Table:
     """A parent for each node at home in this block, and a proposal for each other node that can do better."""
     ids, node, target = _numbered(links["node"], links["target"])
     itself = np.arange(len(ids))
     root = smallest_connected(len(ids), node, target)
 
-    at_home = np.zeros(len(ids), dtype=bool)
-    at_home[node] = links["node_at_home"].to_numpy()
-    at_home[target] = links["target_at_home"].to_numpy()
+    home = np.zeros(len(ids), dtype=np.int32)
+    home[node], home[target] = links["node_home"].to_numpy(), links["target_home"].to_numpy()
+    at_home = home == block
     smallest_at_home = np.full(len(ids), len(ids))
     np.minimum.at(smallest_at_home, root[at_home], itself[at_home])
     leader = smallest_at_home[root]
@@ -38,8 +51,43 @@ def relink_block(links: pa.Table) -> pa.Table:
     old_parent = itself.copy()
     old_parent[node[adopted]] = target[adopted]
     is_new = parent != old_parent
-    columns = {"node": ids, "target": ids.take(parent), "root": ids.take(root)}
-    return pa.table({**columns, "is_adopted": at_home, "is_new": is_new}).filter(at_home | is_new)
+    columns = {"node": ids, "target": ids.take(parent), "root": ids.take(pa.array(root, mask=~at_home))}
+    homes = {"node_home": home, "target_home": home[parent]}
+    return pa.table({**columns, **homes, "is_adopted": at_home, "is_new": is_new}).filter(at_home | is_new)
+
+
+def first_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join up edges wherever they lie, a bounded share at a time, and propose the result to the nodes' homes."""
+    for batch in batches:
+        share, size = [batch], len(batch)
+        while size < _EDGES_AT_ONCE and (more := next(batches, None)) is not None:
+            share.append(more)
+            size += len(more)
+        yield from _packed_links(relink_block(_NO_BLOCK, pa.Table.from_batches(share))).to_batches()
+
+
+def next_parcels(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
+    """The answer of the block ``key`` to all its parcels."""
+    return _packed_links(relink_block(key[0].as_py(), unpacked(parcels["parcel"])))
+
+
+def roots_at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``node`` with its ``root``, from the parcels of a pass that found no new link."""
+    for parcels in batches:
+        for block, parcel in zip(parcels["block"], parcels["parcel"], strict=True):
+            links = unpacked([parcel])
+            yield from links.select(["node", "root"]).filter(pc.equal(links["node_home"], block)).to_batches()
+
+
+def _packed_links(links: pa.Table) -> pa.Table:
+    """The parcels for the blocks that have to hear of the ``links``, each with its number of ``new_links``."""
+    # A parent has to know its children in other blocks, to pass a smaller root on to them.
+    upwards = links.filter(pc.and_(links["is_adopted"], pc.not_equal(links["node_home"], links["target_home"])))
+    sent = pa.concat_tables([links, upwards])
+    destinations = np.concatenate([links["node_home"].to_numpy(), upwards["target_home"].to_numpy()])
+    parcels = packed(sent.drop_columns("is_new"), destinations)
+    new_links = np.bincount(destinations, sent["is_new"].to_numpy())[parcels["block"].to_numpy()]
+    return parcels.append_column("new_links", pa.array(new_links.astype(np.int64)))
 
 
 def principal_eigenvector(edges: pa.Table, max_steps: int) -> pa.Table:
@@ -126,9 +174,21 @@ class _HeldGraph:
         estimate = sum(weight * step[0] for weight, step in zip(weights, self._iterate(start, start, 0.0)))
         estimate /= np.linalg.norm(estimate)
         value, residual = next(self._steps(estimate, estimate, 0.0), (0.0, np.inf))
+        if self._gap_is_proven(np.abs(estimate).argmax(), gap_ceiling(value, residual)):
+            return estimate, True
         apart = self._steps(self._draws, estimate, value)
         return estimate, bool(gap_is_confirmed(apart, value, residual, len(estimate), effort.patience))
 
+    def _gap_is_proven(self, leader: int, ceiling: float) -> bool:
+        others = np.arange(len(self._draws)) != leader
+        current = others.astype(float)
+        for _ in range(PROOF_PASSES):
+            product = np.bincount(self._here, self._weights * current[self._there])
+            if np.max(product[others] / current[others], initial=0) < ceiling:
+                return True
+            current = np.sqrt(current * (current + product))
+        return False
+
     def _steps(self, start: np.ndarray, known: np.ndarray, value: float) -> Steps:
         return (step[1:] for _, step in zip(self._budget, self._iterate(start, known, value)))
 

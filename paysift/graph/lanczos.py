@@ -4,6 +4,10 @@ A small residual alone proves nothing: two hubs of almost equal weight leave any
 rest. The error is at most the residual over the gap to the second eigenvalue, so that gap is confirmed by a second
 iteration from a random vector (van Dorsselaer et al., "Computing probabilistic bounds for extreme eigenvalues of
 symmetric matrices with the Lanczos method", 2000). An estimate that fails the test is never returned.
+
+Where one node stands out, a few passes prove the gap and spare that second iteration. The second eigenvalue is at most
+the first of the graph without that node (Cauchy's interlacing), which is at most the largest factor by which a pass
+raises an entry of any positive vector (Collatz and Wielandt).
 """
 
 from __future__ import annotations
@@ -24,6 +28,9 @@ Steps = Iterator[tuple[float, float]]
 # The largest Euclidean distance of a confirmed estimate from the true vector.
 TOLERANCE = 1e-5
 
+# The passes after which the search for a proof of the gap gives way to the second iteration.
+PROOF_PASSES = 6
+
 # The chance that a random vector misses the second eigenvector by so much that the test passes wrongly.
 _RISK = 1e-5
 
@@ -60,13 +67,18 @@ def settled_weights(steps: Steps, aim: float) -> list[float] | None:
     return None
 
 
+def gap_ceiling(value: float, residual: float) -> float:
+    """What the second eigenvalue has to stay below, for an estimate of this ``value`` and ``residual``."""
+    return value - max(residual, math.ulp(value)) / TOLERANCE
+
+
 def gap_is_confirmed(steps: Steps, value: float, residual: float, node_count: int, patience: int | None) -> bool | None:
     """Whether an estimate of this ``value`` and ``residual`` is within the tolerance; ``None`` if the steps end before.
 
     The steps start at a random vector, for the matrix less ``value`` times the projection on the estimate. All its
     eigenvalues have to be below a ceiling, and the share of one above that would grow at least by ``growth``.
     """
-    ceiling = value - max(residual, math.ulp(value)) / TOLERANCE
+    ceiling = gap_ceiling(value, residual)
     earlier, growth, last_length = 0.0, 1.0, 0.0
     for taken, (entry, length) in enumerate(steps, start=1):
         grown = (ceiling - entry) * growth - last_length * earlier

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paysift.columns import COMPANY
 from paysift.graph.edges import NEIGHBOUR, neighbours
+from paysift.graph.parcels import PARCELS, packed_sums, unpacked_sums
 from paysift.session import max_group_rows, task_count
 from paysift.skew.hot_keys import HotTable, find_hot_keys
 from paysift.sources.buckets import staged_in_buckets
@@ -49,10 +50,21 @@ class NeighbourSums:
 
     def with_sums(self, nodes: DataFrame, **terms: Column) -> DataFrame:
         """Add to each of the bucketed ``nodes`` the sums of ``terms`` over the rows of its neighbours."""
+        sums = self._received(nodes, **terms).groupBy(COMPANY).agg(*(F.sum(name).alias(name) for name in terms))
+        return nodes.join(sums.repartition(self._buckets, COMPANY).hint("shuffle_hash"), COMPANY)
+
+    def with_product(self, nodes: DataFrame, term: Column) -> DataFrame:
+        """Like ``with_sums`` for one double that is never null. Its sums travel in parcels and are stored."""
+        # This is the hash that Spark's buckets go by, so each task gets the parcels of one bucket.
+        block = F.pmod(F.hash(COMPANY), self._buckets).alias("block")
+        terms = self._received(nodes, term=term).select(F.col(COMPANY).alias("node"), "term", block)
+        parcels = terms.mapInArrow(packed_sums, PARCELS).repartitionById(self._buckets, "block")
+        sums = parcels.mapInArrow(unpacked_sums, terms.drop("block").schema).toDF(COMPANY, "product")
+        return nodes.join(self.store(sums).hint("shuffle_hash"), COMPANY)
+
+    def _received(self, nodes: DataFrame, **terms: Column) -> DataFrame:
         sent = self._arcs.join(nodes.hint("shuffle_hash"), COMPANY)
         if self._hubs:
             hubs = HotTable(self._hubs.split(nodes)[1], [COMPANY], self._hubs.hashes.size * len(nodes.columns))
             sent = sent.unionByName(hubs.attach_to(self._from_hubs, "inner"))
-        received = sent.select(F.col(NEIGHBOUR).alias(COMPANY), *(term.alias(name) for name, term in terms.items()))
-        sums = received.groupBy(COMPANY).agg(*(F.sum(name).alias(name) for name in terms))
-        return nodes.join(sums.repartition(self._buckets, COMPANY).hint("shuffle_hash"), COMPANY)
+        return sent.select(F.col(NEIGHBOUR).alias(COMPANY), *(term.alias(name) for name, term in terms.items()))

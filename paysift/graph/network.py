@@ -115,8 +115,9 @@ class Component:
 
     def eigenvector_centrality(self, max_steps: int = MAX_STEPS) -> DataFrame:
         """Each member's score; see ``paysift.graph.eigenvector``."""
-        fits_task = self.edge_count <= max_group_rows(self.nodes.sparkSession)
-        return (small_ring_centrality if fits_task else eigenvector_centrality)(self.edges(), max_steps)
+        if self.edge_count <= max_group_rows(self.nodes.sparkSession):
+            return small_ring_centrality(self.edges(), max_steps)
+        return eigenvector_centrality(self._network.edges, max_steps, self.nodes)
 
 
 def best_connected() -> Column:
