@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.columns import BUYER, COMPANY, PAIR, SELLER
-from paysift.operators.parties import has_flagged_side, with_flags
+from paysift.columns import BLACKLIST_FLAG, BUYER, COMPANY, FRAUD_FLAG, PAIR, SELLER
+from paysift.operators.parties import company_flags, has_flagged_side, is_flagged, with_both_sides
+from paysift.session import hot_table_limit
+from paysift.skew.hot_keys import note_no_copies
+from paysift.skew.joins import Lookup
 
 NEIGHBOUR = "neighbour_id"
 
@@ -33,13 +36,29 @@ def fraud_edge_list(payments: DataFrame, companies: DataFrame) -> DataFrame:
     account that nobody vouches for. A buyer in that state is not.
     """
     seller_unknown = F.col("seller_fraud_flag").isNull() | F.col("seller_blacklist_flag").isNull()
-    flagged = with_flags(between_companies(payments), companies)
+    flags = Lookup.of(company_flags(companies), COMPANY)
+    flagged = with_both_sides(between_companies(payments), flags, lambda rows: _prefilter_suspects(rows, flags.table))
     return flagged.where(has_flagged_side() | seller_unknown).select(*PAIR)
 
 
 def fraud_edges(payments: DataFrame, companies: DataFrame) -> DataFrame:
     """The graph of the fraud edge list. Suspicion depends on the pair alone, so each is looked up once."""
-    return trade_edges(fraud_edge_list(payments.select(*PAIR).distinct(), companies))
+    return trade_edges(fraud_edge_list(note_no_copies(payments.select(*PAIR).distinct()), companies))
+
+
+def _prefilter_suspects(payments: DataFrame, flags: DataFrame) -> DataFrame:
+    """Drop payments without a side under suspicion before any shuffle. Equal hashes only let a few more pass.
+
+    The suspects' hashes are broadcast. If they exceed ``spark.paysift.maxHotTableBytes``, all payments are kept.
+    """
+    sellers = payments.select(SELLER).distinct().toDF(COMPANY)
+    is_suspect = is_flagged() | F.isnull(FRAUD_FLAG) | F.isnull(BLACKLIST_FLAG)
+    suspects = flags.join(sellers, COMPANY, "full").where(is_suspect)
+    hashes = Lookup.of(suspects.select(F.xxhash64(COMPANY).alias("id_hash")), "id_hash")
+    if hashes.size > hot_table_limit(payments.sparkSession):
+        return payments
+    listed = F.broadcast(hashes.table)
+    return payments.where(F.xxhash64(BUYER).isin(listed) | F.xxhash64(SELLER).isin(listed))
 
 
 def neighbours(edges: DataFrame, *carried: str) -> DataFrame:
