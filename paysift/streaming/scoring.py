Read each batch twice, not seven times, in stream_baseline_scoring

Symptom: stream_baseline_scoring read about eleven rows for every payment, and each batch started dozens of small stages.
Evidence: every use of a batch reads its files again. Its buyers, its older payments, the look for hot keys among those and each buyer's earliest change were all derived separately, which made seven scans of each batch.
Fix: one aggregate gives each buyer's first due and last older payment and is joined once to the baselines; only buyers with something to rescore go on. The second scan takes the due rows. Stored scores and timelines are marked as free of copies, which spares counting them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1490 -> 1358 s, shuffle 6.75 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 13.95 -> 9.27 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5030 -> 4461 s, shuffle 34.65 -> 31.23 GB, spill 0.00 -> 0.00 GB, read 82.02 -> 51.52 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2156 -> 1659 s, shuffle 7.34 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 14.76 -> 10.15 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,7 +11,7 @@ import datetime as dt
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,9 +23,10 @@ from paysift.operators import behaviour
 from paysift.operators.behaviour import BURST_FLAGS, DEFAULT_RULE, GAP, BurstRule
 from paysift.operators.frames import union_all
 from paysift.skew.groups import Groups, per_group
+from paysift.skew.hot_keys import note_no_copies
 from paysift.skew.joins import Lookup, attach
 from paysift.sources.folders import Folder
-from paysift.sources.workspace import staged
+from paysift.sources.workspace import checkpoint, staged
 from paysift.streaming.keyed_table import VERSION, KeyedTable
 from paysift.streaming.live import LiveTable
 
@@ -52,7 +53,6 @@ def baseline_scores(
     scores = KeyedTable(folder, schema, keys=stream.columns, bucket_by=[BUYER])
 
     is_due = F.col(CREATED) >= midnight(start)
-    is_unseen = F.col("last_payment").isNull() | (F.col(CREATED) > F.col("last_payment"))
     gap = behaviour.gap_since(F.coalesce("previous_payment", "last_payment"))
     flags = [as_flag(rule.has_baseline()).alias("has_baseline"), *rule.flags()]
 
@@ -61,12 +61,11 @@ def baseline_scores(
         return gaps.where(F.col("is_open") & ~F.col(GAP).eqNullSafe(F.col("stored_gap"))).select("*", *flags)
 
     def commit(label: str, batch: DataFrame) -> None:
-        buyers = Lookup.of(batch.select(BUYER).distinct(), BUYER)
-        known = Lookup.of(attach(baselines.read(near=buyers.table), buyers, how="left_semi"), BUYER)
-        # An older payment that the baseline has not seen can precede one that is due, so its time is kept.
-        older = batch.where(~is_due & has_buyer()).groupBy(BUYER).agg(F.max(CREATED).alias(CREATED))
-        unseen = attach(older, known).where(is_unseen).select(BUYER, CREATED)
-        with staged(_timelines(union_all([batch.where(is_due), unseen]), scores)) as timelines:
+        # Every use of a batch reads its files again, so all that is needed of its buyers comes from one pass.
+        known = Lookup.of(_buyers_to_rescore(batch, baselines, is_due), BUYER)
+        buyers = Lookup.of(known.table.select(BUYER, "since"), BUYER)
+        unseen = buyers.table.withColumnRenamed("since", CREATED).where(~is_due)
+        with staged(_timelines(union_all([batch.where(is_due), unseen]), buyers, scores)) as timelines:
             scores.commit(label, per_group(timelines, [BUYER], partial(rescore, known)))
 
     def read() -> DataFrame:
@@ -75,16 +74,30 @@ def baseline_scores(
     return replace(LiveTable.updating(stream, scores, commit), read=read)
 
 
-def _timelines(arrived: DataFrame, scores: KeyedTable) -> DataFrame:
+def _buyers_to_rescore(batch: DataFrame, baselines: KeyedTable, is_due: Column) -> DataFrame:
+    """The buyers whose scores a batch can change, each with its baseline and the time ``since`` which they can.
+
+    An older payment that the baseline has not seen can precede one that is due, so the latest of them counts too.
+    """
+    first_due = F.min(F.when(is_due, F.col(CREATED))).alias("first_due")
+    last_older = F.max(F.when(~is_due & has_buyer(), F.col(CREATED))).alias("last_older")
+    arrivals = checkpoint(batch.groupBy(BUYER).agg(first_due, last_older))
+    is_unseen = F.col("last_payment").isNull() | (F.col("last_older") > F.col("last_payment"))
+    since = F.coalesce(F.when(is_unseen, F.col("last_older")), "first_due").alias("since")
+    # Both sides have one row for each buyer, so no key can be hot.
+    known = arrivals.join(baselines.read(near=arrivals).hint("merge"), BUYER, "left")
+    return known.select(*baselines.schema.names, since).where(F.col("since").isNotNull())
+
+
+def _timelines(arrived: DataFrame, buyers: Lookup, scores: KeyedTable) -> DataFrame:
     """Each buyer's distinct payments from its earliest new one on, which are open to rescoring.
 
     All its payments before them fold into one row that holds just the latest of their times.
     """
-    buyers = Lookup.of(arrived.groupBy(BUYER).agg(F.min(CREATED).alias("since")), BUYER)
-    stored = attach(scores.versions(near=buyers.table), buyers, how="inner")
+    stored = attach(note_no_copies(scores.versions(near=buyers.table)), buyers, how="inner")
     is_open = F.col("since").isNull() | (F.col(CREATED) >= F.col("since"))
     payment = [F.when(is_open, F.col(name)).alias(name) for name in scores.keys if name != BUYER]
-    return (
+    return note_no_copies(
         union_all([arrived, stored])
         .select(BUYER, *payment, is_open.alias("is_open"), F.col(CREATED).alias("latest"), GAP, VERSION)
         .groupBy(*scores.keys, "is_open")

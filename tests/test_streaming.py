@@ -13,7 +13,7 @@ from paysift.plans import monitoring
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import TRANSACTIONS
 from paysift.sources.tables import read_table
-from paysift.streaming import monitors, upsert
+from paysift.streaming import monitors, scoring, upsert
 from paysift.streaming.inbox import HistoryChanged, Inbox
 from paysift.streaming.keyed_table import KeyedTable
 from tests.helpers import (
@@ -214,6 +214,35 @@ def test_a_late_payment_corrects_the_score_of_its_successor(restartable):
     assert scores_after(late) == [("due", 60, 1, 0), ("late", 2 * DAY - 60, 0, 1)]
 
 
+def test_scoring_reads_a_batch_only_twice(spark, tmp_path, either_plan):
+    rows = [payment(f"b{number}", at=day) for number in range(4) for day in ("2023-09-30", "2023-10-02")]
+    deliver(tmp_path / "inbox", "first", rows)
+    folder, stream = Folder(spark, str(tmp_path / "scores")), Inbox(Folder(spark, str(tmp_path / "inbox"))).stream()
+    baselines = scoring.stored_baselines(payments(spark, rows[:4]), monitoring.SCORING_START, folder)
+    scores = scoring.baseline_scores(stream, baselines, monitoring.SCORING_START, folder)
+    query = scores.start(availableNow=True)
+    query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 2 * len(rows)
+    assert rows_of(scores.read(), "time_diff") == [(2 * DAY,)] * 4
+
+
+def test_scoring_keeps_missing_buyers_and_restated_payments_and_drops_copies(restartable):
+    history = [payment(at="2023-09-20"), payment(None, at="2023-09-20")]
+    run = restartable(monitoring.stream_baseline_scoring, payment_transactions=history)
+    assert run(history).isEmpty()
+
+    rows = [payment(None, at="2023-10-02", id="nobody"), payment("", None, None, at="2023-10-02", id="blank")]
+    rows += [payment(amount=amount, at="2023-10-01", id="restated") for amount in (1, 2)]
+    run(rows * 2)
+    older = [payment(buyer, at=day) for buyer in (None, "") for day in ("2023-09-01", "2023-09-29")]
+    assert rows_of(run([*rows, *older, payment(at="2023-09-10")]), "dpt_id", "transaction_amount", "time_diff") == [
+        ("blank", None, 3 * DAY),
+        ("nobody", 100, 0),
+        ("restated", 1, 11 * DAY),
+        ("restated", 2, 0),
+    ]
+
+
 def test_the_newest_row_of_a_payment_wins_in_any_order(restartable):
     run = restartable(monitoring.upsert_latest_payments)
     undated, old, new, larger = (
