@@ -12,7 +12,7 @@ from paysift.columns import AMOUNT, BUYER, CREATED, PAYMENT_DETAILS, PAYMENT_ID,
 from paysift.functions.clock import seconds_between
 from paysift.functions.numeric import FENCE_WIDTH, as_flag, interquartile_range
 from paysift.functions.payments import has_buyer
-from paysift.skew.groups import Groups, Order, per_group
+from paysift.skew.groups import Groups, KnownHotKeys, Order, per_group
 from paysift.skew.joins import Lookup
 
 GAP = "time_diff"
@@ -79,13 +79,14 @@ def transaction_frequency_metrics(
     within: Sequence[str] = (),
     prepare: Callable[[DataFrame, Groups], DataFrame] | None = None,
     last_ties: Order = (),
+    known_hot: KnownHotKeys | None = None,
 ) -> DataFrame:
     """Every payment with its gap and with flags for coming too soon, too late or with an unusual amount.
 
     The baseline is the buyer's whole history, later payments included. Filter by period afterwards.
     The ``carried`` columns are passed through. So are those ``within``, which the buyer must determine: rows that are
     partitioned by them are not shuffled again. ``prepare`` gets the rows of ordinary and of hot buyers first.
-    ``last_ties`` orders the payments that agree in all their details.
+    ``last_ties`` orders the payments that agree in all their details. For ``known_hot`` see ``per_group``.
     """
     kept = [*carried, *within]
 
@@ -94,7 +95,7 @@ def transaction_frequency_metrics(
         gaps = _with_gaps(rows.select(*PAYMENT_DETAILS, *kept), buyers, last_ties)
         return buyers.with_summary(gaps, {}, quartiles=[GAP, AMOUNT])
 
-    measured = per_group(payments, [*within, BUYER], measure)
+    measured = per_group(payments, [*within, BUYER], measure, known_hot)
     measured = measured.select(*PAYMENT_DETAILS, *kept, GAP, *_baseline_columns(rule))
     return measured.select(*PAYMENT_DETAILS, GAP, *rule.flags(), *kept)
 

@@ -51,18 +51,24 @@ def daily_promo_activity(payments: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("promo_count"))
 
 
-def promo_usage(payments: DataFrame) -> DataFrame:
-    """How often each buyer used each promotion. Its payments without one get a row with a count of 0."""
+def promo_usage(payments: DataFrame, one_scan: bool = False) -> DataFrame:
+    """How often each buyer used each promotion. Its payments without one get a row with a count of 0.
+
+    ``one_scan`` suits payments that are stored cleaned. If their repeats have yet to be removed, two scans cost less.
+    """
+    if one_scan:
+        groups = payments.where(has_buyer()).groupBy(BUYER, F.coalesce(PROMOTION, F.lit(NO_PROMOTION)))
+        return groups.agg(F.count_if(uses_promotion())).toDF(COMPANY, PROMOTION, "promo_usage_count")
     counted = _buyer_uses(payments).groupBy(BUYER, PROMOTION).count()
     # Most payments have no promotion. As they are not counted, Spark skips removing their repeats.
     others = payments.where(has_buyer() & ~uses_promotion()).select(BUYER, F.lit(NO_PROMOTION), F.lit(0)).distinct()
     return counted.union(others).toDF(COMPANY, PROMOTION, "promo_usage_count")
 
 
-def promotion_exploitation(payments: DataFrame, above: int = 3) -> DataFrame:
-    """Every buyer, marked if it used any single promotion more than ``above`` times."""
+def promotion_exploitation(payments: DataFrame, above: int = 3, one_scan: bool = False) -> DataFrame:
+    """Every buyer, marked if it used any single promotion more than ``above`` times. See also ``promo_usage``."""
     exploits = as_flag(F.max("promo_usage_count") > above)
-    return promo_usage(payments).groupBy(COMPANY).agg(exploits.alias("is_promotion_exploitation"))
+    return promo_usage(payments, one_scan).groupBy(COMPANY).agg(exploits.alias("is_promotion_exploitation"))
 
 
 def buyers_by_promo_usage(payments: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from paysift.functions.clock import epoch_seconds
 from paysift.functions.numeric import min_max_scaled
 from paysift.operators.exploration import pair_frequency
 from paysift.operators.frames import overall
+from paysift.sources.workspace import checkpoint
 
 SCALED_AMOUNT = "normalized_transaction_amount"
 SCALED_TIME = "normalized_transaction_time"
@@ -30,8 +31,12 @@ def transaction_scaled(payments: DataFrame) -> DataFrame:
     return with_scaled(payments, {SCALED_AMOUNT: F.log1p(AMOUNT), SCALED_TIME: epoch_seconds(F.col(CREATED))})
 
 
-def relationship_score(payments: DataFrame, top_score: int = 5) -> DataFrame:
-    """Grade every pair from 1, for the rarest, to ``top_score``, for the most frequent."""
-    pairs = with_scaled(pair_frequency(payments), {"strength": F.log1p("frequency")})
+def relationship_score(payments: DataFrame, top_score: int = 5, bucketed: bool = False) -> DataFrame:
+    """Grade every pair from 1, for the rarest, to ``top_score``, for the most frequent.
+
+    The pairs' counts are needed twice. Payments ``bucketed`` by buyer leave no shuffle to reuse, so theirs are stored.
+    """
+    counts = pair_frequency(payments)
+    pairs = with_scaled(checkpoint(counts) if bucketed else counts, {"strength": F.log1p("frequency")})
     score = F.bround(1 + (top_score - 1) * F.col("strength"))
     return pairs.select(*PAIR, score.cast("int").alias("relationship_score"))

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.columns import AMOUNT, CREATED, PAIR, PAYMENT_DETAILS, PROMOTION
+from paysift.columns import AMOUNT, BUYER, CREATED, PAIR, PAYMENT_DETAILS, PROMOTION
 from paysift.dataset import load_companies, scannable_payments
 from paysift.operators import amounts, audits, behaviour, exploration, findings, promotions, rules, scaling
 from paysift.operators.frames import side_by_side, stack, union_all
@@ -29,17 +29,27 @@ def integrity_audit_report(spark: SparkSession, data_dir: str, output_dir: str |
         return (output / "integrity_audit_report.parquet").write(counts)
 
 
-def write_feature_tables(parts: Sequence[DataFrame], output: Folder, as_csv: bool = False) -> dict[str, DataFrame]:
+def write_feature_tables(
+    parts: Sequence[DataFrame], output: Folder, as_csv: bool = False, bucketed: bool = False
+) -> dict[str, DataFrame]:
     """Store the pair, timing, promotion and scaled features of payments, given in ``parts`` that share no buyer.
 
     As CSV they take several times the room of the payments, so beyond ``spark.paysift.maxPlainExportBytes`` of those
-    the files are compressed with gzip.
+    the files are compressed with gzip. ``bucketed`` parts are those that ``store_cleaned`` keeps in Parquet: the
+    buckets of the ordinary buyers, and then the hot buyers if there are any.
     """
     gzip = as_csv and sum(map(estimated_bytes, parts)) > plain_export_limit(output.spark)
+    first, *others = parts
+
+    def timing() -> DataFrame:
+        metrics = behaviour.transaction_frequency_metrics
+        return union_all([metrics(first, known_hot={(BUYER,): None} if bucketed else None), *map(metrics, others)])
+
+    exploitation = partial(promotions.promotion_exploitation, one_scan=bucketed)
     features = {
-        "relationship_score": lambda: scaling.relationship_score(union_all(parts)),
-        "transaction_frequency_metrics": lambda: union_all(map(behaviour.transaction_frequency_metrics, parts)),
-        "promotion_exploitation": lambda: union_all(map(promotions.promotion_exploitation, parts)),
+        "relationship_score": lambda: scaling.relationship_score(union_all(parts), bucketed=bucketed and not others),
+        "transaction_frequency_metrics": timing,
+        "promotion_exploitation": lambda: union_all(map(exploitation, parts)),
         "transaction_scaled": lambda: scaling.transaction_scaled(union_all(parts)),
     }
 

@@ -25,7 +25,7 @@ from paysift.sources.feature_tables import CREATED_MONTH, FEATURE_SCHEMAS, read_
 from paysift.sources.folders import Folder
 from paysift.sources.schemas import COMPANIES, SCHEMAS, TRANSACTIONS
 from paysift.sources.tables import check_schemas, locate_table, read_table
-from paysift.sources.workspace import folder_apart
+from paysift.sources.workspace import checkpoint, folder_apart
 
 SCRIPT = "open.sql"
 
@@ -35,7 +35,7 @@ QUIET_MONTH = "2022-12"
 _CODEC_SETTING = "spark.sql.parquet.compression.codec"
 _CLEANED_NAMES = {TRANSACTIONS: "cleaned_transactions", COMPANIES: "cleaned_companies"}
 _MONTH = f"date_format(date({CREATED}), 'yyyy-MM') AS month"
-_MONTHLY_OVERVIEW = f"""
+_MONTHLY_COUNTS = f"""
 WITH uses AS (
     SELECT {_MONTH}, buyer_id, dpt_promotion_id, count(*) AS payments FROM cleaned_transactions GROUP BY ALL
 ),
@@ -47,12 +47,13 @@ listed (month, scaled, flagged, misuse) AS (
     SELECT month, 0, 0, payments FROM uses SEMI JOIN promo_misuse_report() USING (buyer_id, dpt_promotion_id)
     UNION ALL
     SELECT '{QUIET_MONTH}', 0, 0, 0
-),
-months (month, scaled_payments, flagged_payments, misuse_payments) AS (
-    SELECT month, sum(scaled), sum(flagged), sum(misuse) FROM listed GROUP BY month
 )
+SELECT month, sum(scaled) AS scaled_payments, sum(flagged) AS flagged_payments, sum(misuse) AS misuse_payments
+FROM listed GROUP BY month
+"""
+_MONTHLY_OVERVIEW = """
 SELECT report.*, scaled_payments, flagged_payments, misuse_payments
-FROM months, LATERAL monthly_fraud_report(months.month) report
+FROM {months} months, LATERAL monthly_fraud_report(months.month) report
 """
 
 
@@ -68,7 +69,8 @@ def sql_analyst_handover(spark: SparkSession, data_dir: str, output_dir: str | N
     with session_settings(spark, {_CODEC_SETTING: spark.conf.get(_CODEC_SETTING, "zstd")}):
         _publish(data_dir, output)
     open_handover(output)
-    return spark.sql(_MONTHLY_OVERVIEW)
+    # Spark copies the left side of a lateral join into the call, and would count the months again for each copy.
+    return spark.sql(_MONTHLY_OVERVIEW, months=checkpoint(spark.sql(_MONTHLY_COUNTS)))
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
@@ -108,7 +110,7 @@ def _publish(data_dir: str, output: Folder) -> None:
             "flagged_users_transactions": partial(flagged_user_transactions, cleaned[TRANSACTIONS], cleaned[COMPANIES]),
         }
     )
-    write_feature_tables(payment_parts(spark, output.path), export, as_csv=True)
+    write_feature_tables(payment_parts(spark, output.path), export, as_csv=True, bucketed=True)
     run_concurrently(spark, {name: partial(import_features, name) for name in FEATURE_SCHEMAS})
 
     declarations = [

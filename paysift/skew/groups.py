@@ -8,34 +8,43 @@ calculations with the same results, and ``per_group`` sends every group to the o
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paysift.session import max_group_rows, shuffle_partitions
 from paysift.skew.distribution import QUARTILES, Aggregates, Distribution
-from paysift.skew.hot_keys import find_hot_keys
+from paysift.skew.hot_keys import HotKeys, find_hot_keys
 from paysift.skew.joins import Lookup, attach, attach_bounded
 from paysift.sources.workspace import checkpoint, checkpoint_counting
 
 Order = Sequence[Column | str]
+# What an earlier look at the same rows found for each set of key columns; ``None`` where no key is hot.
+KnownHotKeys = Mapping[tuple[str, ...], HotKeys | None]
 
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
 
 def per_group(
-    table: DataFrame, keys: Sequence[str], calculate: Callable[[DataFrame, Groups], DataFrame]
+    table: DataFrame,
+    keys: Sequence[str],
+    calculate: Callable[[DataFrame, Groups], DataFrame],
+    known_hot: KnownHotKeys | None = None,
 ) -> DataFrame:
     """Apply ``calculate`` to the ordinary groups and to the hot ones, and put the results together.
 
-    Without keys the table is one group, which is stored and counted to decide.
+    Finding the hot ones takes a scan, unless ``known_hot`` has them for these keys. Without keys the table is one
+    group, which is stored and counted to decide.
     """
     if not keys:
         stored, rows = checkpoint_counting(table)
         return calculate(stored, SlicedGroups([]) if rows > max_group_rows(table.sparkSession) else WholeGroups([]))
-    [hot] = find_hot_keys(table, keys)
+    if known_hot and tuple(keys) in known_hot:
+        hot = known_hot[tuple(keys)]
+    else:
+        [hot] = find_hot_keys(table, keys)
     if hot is None:
         return calculate(table, WholeGroups(keys))
     ordinary, oversized = hot.split(table)

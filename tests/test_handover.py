@@ -1,6 +1,7 @@
 """The published folder, as a later session sees it."""
 
 import gzip
+import re
 import shutil
 import subprocess
 import sys
@@ -11,7 +12,9 @@ from pyspark.errors import SparkRuntimeException
 
 from paysift.catalog import entry_points, sql_definition
 from paysift.dataset import store_cleaned
-from paysift.plans import handover, reporting_sql
+from paysift.operators.promotions import promo_usage
+from paysift.plans import analysis, handover, reporting_sql
+from paysift.skew import groups
 from paysift.sources.feature_tables import FEATURE_SCHEMAS
 from paysift.sources.folders import Folder
 from tests.helpers import (
@@ -107,6 +110,33 @@ def test_a_hand_worked_overview(spark, tmp_path):
     ]
 
 
+def test_no_feature_or_monthly_count_is_computed_twice(spark, awkward_dir, monkeypatch):
+    features, looks, store_features, find_hot_keys = {}, [], analysis.store_features, groups.find_hot_keys
+
+    def storing(table, target, compressed):
+        features[Path(target.path).stem] = table
+        return store_features(table, target, compressed)
+
+    def looking(table, keys):
+        looks.append(keys)
+        return find_hot_keys(table, keys)
+
+    monkeypatch.setattr(analysis, "store_features", storing)
+    monkeypatch.setattr(groups, "find_hot_keys", looking)
+    overview = handover.sql_analyst_handover(spark.newSession(), awkward_dir)
+    scans = {name: plan_of(table).count(") Scan parquet") for name, table in features.items()}
+    assert (scans["promotion_exploitation"], scans["relationship_score"], looks) == (1, 0, [])
+    read = set(re.findall(r"/(\w+)\.parquet/", " ".join(overview.inputFiles())))
+    assert read == {"transaction_frequency_metrics", "company_flags"}
+
+
+def test_one_scan_counts_missing_and_repeated_values_like_two(spark):
+    uses = [(buyer, promotion) for buyer in ("A", "", None) for promotion in ("P", "", "no promotion", None)]
+    rows = [payment(buyer, promotion=promotion, id="p") for buyer, promotion in uses]
+    for table in (payments(spark, rows * 2), payments(spark, [])):
+        assert_same_table(promo_usage(table, one_scan=True), promo_usage(table))
+
+
 def test_a_half_published_folder_cannot_be_opened(spark, small_dir, published, tmp_path, monkeypatch):
     def stop(*_):
         raise OSError("simulated crash")
