@@ -24,7 +24,7 @@ from paysift.operators.parties import (
     with_flags,
     with_raised_flags,
 )
-from paysift.skew.groups import Groups, per_group
+from paysift.skew.groups import Groups, KnownHotKeys, per_group
 from paysift.sources.workspace import checkpoint
 
 # This many payments within an hour are a burst.
@@ -52,8 +52,13 @@ def pair_amount_outliers(payments: DataFrame, width: float = FENCE_WIDTH) -> Dat
     return bounded.where(~F.col(AMOUNT).between(F.col("lower_bound"), F.col("upper_bound")))
 
 
-def pair_relationship_stats(payments: DataFrame, width: float = FENCE_WIDTH) -> DataFrame:
-    """Every pair's number of payments, largest amount, upper fence and payments above the unrounded fence."""
+def pair_relationship_stats(
+    payments: DataFrame, width: float = FENCE_WIDTH, known_hot: KnownHotKeys | None = None
+) -> DataFrame:
+    """Every pair's number of payments, largest amount, upper fence and payments above the unrounded fence.
+
+    For ``known_hot`` see ``per_group``.
+    """
     _, fence = fences(F.col(AMOUNT_QUARTILES), width)
 
     def profile(rows: DataFrame, pairs: Groups) -> DataFrame:
@@ -66,7 +71,7 @@ def pair_relationship_stats(payments: DataFrame, width: float = FENCE_WIDTH) ->
             F.count_if(F.col(AMOUNT) > fence).alias("count_above_upperbound"),
         )
 
-    return per_group(payments.where(has_both_parties()), PAIR, profile)
+    return per_group(payments.where(has_both_parties()), PAIR, profile, known_hot)
 
 
 def off_hours_traffic(payments: DataFrame, office_hours: tuple[int, int] = OFFICE_HOURS) -> DataFrame:

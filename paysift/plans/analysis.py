@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from paysift.columns import AMOUNT, BUYER, CREATED, PAIR, PAYMENT_DETAILS, PROMOTION
 from paysift.dataset import load_companies, scannable_payments
+from paysift.functions.payments import uses_promotion
 from paysift.operators import amounts, audits, behaviour, exploration, findings, promotions, rules, scaling
 from paysift.operators.frames import side_by_side, stack, union_all
 from paysift.session import plain_export_limit, run_concurrently
+from paysift.skew.groups import KnownHotKeys
+from paysift.skew.hot_keys import find_hot_keys
 from paysift.sources.feature_tables import store_features
 from paysift.sources.folders import Folder
-from paysift.sources.workspace import checkpoint, estimated_bytes, output_folder
+from paysift.sources.workspace import checkpoint, estimated_bytes, output_folder, staged
 
 
 def integrity_audit_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,16 +115,21 @@ def run_detection_rules(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def ranked_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All findings of six rules and reports, each ranked within its report from the worst."""
-    reports = {
-        "pair_relationship_stats": rules.pair_relationship_stats,
-        "short_window_promo_misuse": promotions.short_window_promo_misuse,
-        "flagged_connections": partial(rules.flagged_connections, companies=load_companies(spark, data_dir)),
-        "promo_misuse_report": promotions.promo_misuse_report,
-        "suspicious_pairs": _suspicious_pairs,
-        "off_hours_profile": rules.off_hours_profile,
-    }
+    companies = load_companies(spark, data_dir)
     with scannable_payments(spark, data_dir, *PAYMENT_DETAILS, PROMOTION) as payments:
-        return findings.ranked_findings({name: report(payments) for name, report in reports.items()})
+        # One look finds the hot buyers and the hot pairs, and one scan the few payments of both promotion reports.
+        key_sets = [(BUYER,), PAIR]
+        known_hot = dict(zip(key_sets, find_hot_keys(payments, *key_sets), strict=True))
+        with staged(payments.where(uses_promotion()).select(*PAIR, PROMOTION, CREATED)) as uses:
+            reports = {
+                "pair_relationship_stats": rules.pair_relationship_stats(payments, known_hot=known_hot),
+                "short_window_promo_misuse": promotions.short_window_promo_misuse(uses),
+                "flagged_connections": rules.flagged_connections(payments, companies),
+                "promo_misuse_report": promotions.promo_misuse_report(uses),
+                "suspicious_pairs": _suspicious_pairs(payments, known_hot),
+                "off_hours_profile": rules.off_hours_profile(payments),
+            }
+            return findings.ranked_findings(reports)
 
 
 def rule_effectiveness_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +150,8 @@ def rule_effectiveness_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return checkpoint(findings.rule_effectiveness(marked, companies))
 
 
-def _suspicious_pairs(payments: DataFrame) -> DataFrame:
-    return rules.suspicious_pairs(behaviour.transaction_frequency_metrics(payments))
+def _suspicious_pairs(payments: DataFrame, known_hot: KnownHotKeys | None = None) -> DataFrame:
+    return rules.suspicious_pairs(behaviour.transaction_frequency_metrics(payments, known_hot=known_hot))
 
 
 def _headlines(payments: DataFrame) -> DataFrame:
